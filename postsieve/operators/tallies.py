@@ -1,0 +1,30 @@
+"""Combining tables by one aggregation instead of by outer joins.
+
+An aggregation is reduced before its shuffle, so a key may repeat any number of times.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postsieve.operators.cleaning import stack
+
+
+def add_up(keys: Sequence[str], *counts: DataFrame) -> DataFrame:
+    """One row per key in any of the tables, with the sum of each other column; 0 if it has none."""
+    stacked = stack(*counts)
+    sums = [
+        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns if name not in keys
+    ]
+    return stacked.groupBy(*keys).agg(*sums)
+
+
+def url_membership(**sources: DataFrame) -> DataFrame:
+    """One row per `job_url` in any source, with a flag, named like the source, for each."""
+    flagged = [
+        rows.select("job_url", *(F.lit(name == source).alias(name) for name in sources))
+        for source, rows in sources.items()
+    ]
+    keyed = stack(*flagged).where(F.col("job_url").isNotNull())
+    return keyed.groupBy("job_url").agg(*(F.bool_or(name).alias(name) for name in sources))

@@ -1,0 +1,49 @@
+"""File metadata through the session's Hadoop settings, so any path that Spark reads will do."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the top of its file system, without scheme or host."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().getPath()
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last modified, in milliseconds since the epoch."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that does not exist yet, to be removed when the application ends."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.exists(location):
+        raise FileExistsError(folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)

@@ -1,0 +1,46 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, safe from the loss of executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from postsieve.sources import filesystem
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="postsieve-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create an empty shared folder that lasts as long as the application."""
+    folder = f"{_shared_folder(spark)}/postsieve-{purpose}-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a new Parquet table and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and read them back, cutting their lineage.
+
+    Unlike `checkpoint()`, a written table gives later steps column pruning and true sizes.
+    """
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
