@@ -9,7 +9,7 @@ therefore linear in the feed, however large a block is.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ MAX_FILLER_WORDS = 500
 
 MIN_SCORE = 0.5
 
+_WORDED = ("title", "company")
 _COMPARED = ("title_core", "company_core", "description", "salary", "job_type", "is_remote")
 _SHOWN = ("posting_id", "job_url", "title", "company")
 
@@ -37,46 +38,60 @@ def match_reworded(feed: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """
     postings = materialize(_described(feed), "postings")
     cores = {
-        f"{field}_core": F.sort_array(F.array_except(f"{field}_words", filler_words(postings, field)))
-        for field in ("title", "company")
+        f"{field}_core": _core(F.col(f"{field}_words"), filler)
+        for field, filler in _filler_words(postings).items()
     }
     pairs = materialize(_compared_pairs(postings.withColumns(cores)), "pairs")
-    pairs = pairs.withColumn("features", array_to_vector("features"))
     candidates = pairs.where("is_candidate")
     shown = [*_SHOWN, *(f"match_{name}" for name in _SHOWN), "score"]
 
     examples = pairs.where(F.col("label").isNotNull())
     if examples.select("label").distinct().count() < 2:
         return candidates.limit(0).withColumn("score", F.lit(0.0)).select(*shown)
-    model = LogisticRegression(maxIter=15, regParam=0.001).fit(examples)
-    scored = model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
+    scored = candidates.withColumn("score", _learned_score(examples))
     return scored.where(F.col("score") >= min_score).select(*shown)
 
 
-def filler_words(postings: DataFrame, field: str) -> Column:
-    """An array of the words in a `title` or `company` that say little about which opening it is."""
+def _learned_score(examples: DataFrame) -> Column:
+    """Logistic regression, trained on the few distinct feature rows and applied as an expression."""
+    weighted = examples.groupBy("features", "label").count()
+    model = LogisticRegression(weightCol="count", maxIter=12, regParam=0.001).fit(
+        weighted.withColumn("features", array_to_vector("features"))
+    )
+    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _filler_words(postings: DataFrame) -> dict[str, list[str]]:
+    """For titles and for companies, the words that say little about which opening it is."""
+    opening = ["apply_url", "field"]
     wordings = (
-        postings.where(F.col("apply_url").isNotNull() & (F.size(f"{field}_words") > 0))
-        .select("apply_url", F.col(f"{field}_words").alias("words"))
+        postings.where(F.col("apply_url").isNotNull())
+        .unpivot("apply_url", [F.col(f"{name}_words").alias(name) for name in _WORDED], "field", "words")
+        .where(F.size("words") > 0)
         .distinct()
     )
-    reworded = wordings.groupBy("apply_url").agg(F.count("*").alias("n_wordings"))
-    uses = wordings.select("apply_url", F.explode("words").alias("word")).groupBy("apply_url", "word")
-    reworded = reworded.where(F.col("n_wordings") > 1)
-    return (
-        spread_join(uses.count(), reworded, ["apply_url"], "inner", spread_by=["word"])
-        .groupBy("word")
+    reworded = wordings.groupBy(*opening).agg(F.count("*").alias("n_wordings")).where("n_wordings > 1")
+    uses = wordings.withColumn("word", F.explode("words")).groupBy(*opening, "word").count()
+    filler = (
+        spread_join(uses, reworded, opening, "inner", spread_by=["word"])
+        .groupBy("field", "word")
         .agg(
             F.count("*").alias("n_openings"),
             F.count_if(F.col("count") < F.col("n_wordings")).alias("n_varied"),
         )
         .where(F.col("n_varied") >= MIN_FILLER_OPENINGS)
         .where(F.col("n_varied") >= MIN_FILLER_SHARE * F.col("n_openings"))
-        .orderBy(F.desc("n_varied"), "word")
-        .limit(MAX_FILLER_WORDS)
-        .agg(F.collect_list("word"))
-        .scalar()
+        .orderBy(F.desc("n_varied"), "field", "word")
+        .take(MAX_FILLER_WORDS)
     )
+    return {name: [row.word for row in filler if row.field == name] for name in _WORDED}
+
+
+def _core(all_words: Column, filler: list[str]) -> Column:
+    """The words that are not filler; null if none is left."""
+    core = F.array_except(all_words, F.lit(filler).cast("array<string>"))
+    return F.when(F.size(core) > 0, core)
 
 
 def _described(feed: DataFrame) -> DataFrame:

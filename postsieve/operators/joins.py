@@ -13,6 +13,8 @@ MAX_SLICES = 20_000
 # Bounds the broadcast of hot keys at two numbers each. A key that is not among the hottest this
 # many holds under 0.01% of the rows and is joined unsliced.
 MAX_HOT_KEYS = 10_000
+# Bounds the broadcast of a small batch's keys, as 8-byte hashes.
+MAX_NARROWING_KEYS = 500_000
 
 
 def join_on(
@@ -27,6 +29,19 @@ def join_on(
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, n_rows: int, on: Sequence[str]) -> DataFrame:
+    """Shrink a large table to about the keys of `rows`, if these are few enough to broadcast.
+
+    An anti or left join cannot broadcast its left side, however small. After this, joining a small
+    batch to a huge table scans that table but does not shuffle it.
+    """
+    if n_rows > MAX_NARROWING_KEYS:
+        return table
+    key_hash = _hash_of(on, like=rows)
+    wanted = F.broadcast(rows.select(key_hash.alias("_key_hash")))
+    return table.join(wanted, key_hash == F.col("_key_hash"), "left_semi")
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -43,7 +58,7 @@ def spread_join(
     columns that tell the rows of one key apart. They decide a row's slice, so a task that is run
     again sends it to the same place.
     """
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key_hash = _hash_of(on, like=rows)
     n_slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     hot_keys = (
         rows.groupBy(key_hash.alias("_key_hash"))
@@ -64,3 +79,8 @@ def spread_join(
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_on(dealt, repeated, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+
+
+def _hash_of(key: Sequence[str], like: DataFrame) -> Column:
+    """A hash that is the same on both sides of a join, even if one has `int` and the other `long`."""
+    return F.xxhash64(*(F.col(name).cast(like.schema[name].dataType) for name in key))

@@ -55,6 +55,15 @@ def unseen(
     return join_on(rows, seen, key, "left_anti")
 
 
+def unseen_by_other_runs(
+    batches: DataFrame, entries: DataFrame, key: Sequence[str] = URL_KEY
+) -> DataFrame:
+    """Like `unseen`, but a key stays new for the run that is its entry's `first_run_id`."""
+    same_key = [F.col(f"rows.{name}") == F.col(f"seen.{name}") for name in key]
+    other_run = ~F.col("seen.first_run_id").eqNullSafe(F.col("rows.run_id"))
+    return batches.alias("rows").join(entries.alias("seen"), [*same_key, other_run], "left_anti")
+
+
 def first_sightings(batches: DataFrame, key: Sequence[str] = URL_KEY) -> DataFrame:
     """The rows of cleaned batches whose key is null or in no batch with a lower `run_id`."""
     marked = batches.withColumn("_first_run", _first_run(key))

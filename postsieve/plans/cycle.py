@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.dates import LOOK_BACKS, look_back_kind, report_label
 from postsieve.operators.cleaning import batch_label, clean_batch, clean_runs, label_runs
-from postsieve.operators.novelty import first_sightings
+from postsieve.operators.joins import narrow_to
+from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
 from postsieve.operators.search import SearchSpec, check_look_back, collect_batch, collect_runs
 from postsieve.plans.rebuild import History, absorb_history
 from postsieve.reports.collection import clean_stats
@@ -86,23 +87,17 @@ def store_results(store: Store, results: DataFrame, runs: DataFrame) -> Stored:
 
 def write_report(store: Store, batch: Stored) -> Stored:
     """Store the unseen rows of stored batches, leaving the ledger as it is."""
-    store.ledger.require()
-    new = store.ledger.unseen(batch.rows)
+    ledger = store.ledger
+    ledger.require()
+    entries = narrow_to(ledger.entries(), batch.rows, batch.n_rows, ledger.key)
+    new = unseen_by_other_runs(batch.rows, entries, ledger.key)
     if len(batch.ids) > 1:
-        new = first_sightings(new, store.ledger.key)
+        new = first_sightings(new, ledger.key)
     if "batch_label" in new.columns:
         new = new.withColumn("batch_label", report_label(F.col("batch_label")))
     return store.write_new_batch(new, batch.ids)
 
 
-def remember(store: Store, new: Stored, n_total: int) -> Report:
-    """Finish a filter by adding the keys of its stored report to the ledger."""
-    store.ledger.record(new.rows, new.ids)
-    report = Report(new.rows, n_total, new.n_rows)
-    log.info("%s", report)
-    return report
-
-
 def emit_new(store: Store, batch: Stored | None = None) -> Report:
     """Report the unseen rows of stored batches, by default the latest, and then remember them.
 
@@ -113,7 +108,11 @@ def emit_new(store: Store, batch: Stored | None = None) -> Report:
     if batch is None:
         store.ledger.require()
         batch = store.batches.stored(store.batches.ids()[-1:])
-    return remember(store, write_report(store, batch), batch.n_rows)
+    new = write_report(store, batch)
+    store.ledger.record(new.rows, new.ids)
+    report = Report(new.rows, batch.n_rows, new.n_rows)
+    log.info("filtered %s", report)
+    return report
 
 
 def run_cycle(

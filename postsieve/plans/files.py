@@ -1,16 +1,16 @@
 """Jobs on a data folder of CSV files: filter, view, import and audit."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import VIEW_COLUMNS
-from postsieve.operators.joins import join_on
-from postsieve.operators.novelty import first_file_sightings, unseen
+from postsieve.operators.joins import join_on, narrow_to
+from postsieve.operators.novelty import distinct_keys, first_file_sightings, unseen
 from postsieve.operators.settings import keep_listed
-from postsieve.plans.cycle import Report, remember
+from postsieve.plans.cycle import Report
 from postsieve.reports.files import audit_files
 from postsieve.reports.views import view_columns
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, latest_path, matches
@@ -40,8 +40,7 @@ def filter_batch(store: Store, batch: DataFrame, run_id: int | None = None) -> R
     """
     store.ledger.require()
     run_id = store.next_run_id() if run_id is None else run_id
-    new = unseen(batch, store.ledger.seen_by_others(batch, run_id))
-    return remember(store, store.file_reports.write(new, run_id), batch.count())
+    return _report_and_remember(store, batch, run_id, unseen)
 
 
 def filter_files(
@@ -63,9 +62,7 @@ def filter_files(
         records = materialize(read_records(chosen), "records")
         statuses = join_on(named, file_statuses(records), ["path"], "left").fillna("missing")
 
-    rows = only_records(records)
-    new = first_file_sightings(rows, store.ledger.seen_by_others(rows, run_id))
-    report = remember(store, store.file_reports.write(new, run_id), rows.count())
+    report = _report_and_remember(store, only_records(records), run_id, first_file_sightings)
     logged = store.file_log.write(statuses, run_id)
     if n_skipped := rejected(logged.rows).count():
         log.warning("skipped %d files, see %s", n_skipped, store.file_log.folder(run_id))
@@ -102,3 +99,15 @@ def audit_folder(files: DataFrame, folder: str) -> DataFrame:
     audit = write_table(audit_files(files), f"{folder}/audit")
     write_table(rejected(audit.where(F.col("status") != "ignored")), f"{folder}/rejected")
     return audit
+
+
+def _report_and_remember(
+    store: Store, records: DataFrame, run_id: int, keep: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Report:
+    n_total = records.count()
+    seen = narrow_to(store.ledger.seen_by_others(run_id), records, n_total, ["job_url"])
+    new = store.file_reports.write(keep(records, seen), run_id)
+    store.ledger.record(distinct_keys(new.rows, ["run_id", "job_url"]), [run_id])
+    report = Report(new.rows, n_total, new.n_rows)
+    log.info("filtered %s", report)
+    return report

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from postsieve.columns import FILES_SCHEMA
-from postsieve.operators.cleaning import stack
-from postsieve.operators.novelty import first_sightings
+from postsieve.operators.cleaning import union_results
+from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
 from postsieve.reports.files import source_breakdown
-from postsieve.sources.csv_folder import RAW_FILES, matches
+from postsieve.sources.csv_folder import RAW_FILES
 from postsieve.sources.csv_records import indexed_urls, rejected, url_index
 from postsieve.sources.scratch import materialize, no_rows
 from postsieve.sources.store import Store
@@ -35,44 +35,49 @@ class History:
 
 @dataclass(frozen=True)
 class Rebuild:
-    """What a rebuild did: its number, the files that it skipped and the URLs in each source."""
+    """What a rebuild found: the files that it skipped, and the URLs in each source."""
 
-    import_id: int
     rejects: DataFrame
     breakdown: DataFrame
 
 
-def absorb_history(store: Store, history: History) -> Rebuild:
+def absorb_history(store: Store, history: History = History()) -> None:
     """Add the URLs of the usable raw files and of the older ledger, and list the skipped files.
 
     With no history at all this creates an empty ledger. It also repairs the ledger from the runs
     that have a stored report but were never recorded. A stored batch that was never reported is
     left alone, so its postings are not lost.
     """
-    files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
-    older = no_rows(store.spark, "job_url string") if history.ledger is None else history.ledger
-    index = materialize(url_index(files.where(matches(RAW_FILES))), "urls")
-    before = stack(store.ledger.entries(), older)
-
-    added = store.ledger.absorb(stack(indexed_urls(index), older, _recover_runs(store)))
-    (import_id,) = added.ids
-    log.info("added %d URLs to the ledger", added.n_rows)
-    rejects = store.rejects.write(rejected(index), import_id)
-    if rejects.n_rows:
-        log.warning("skipped %d files, see %s", rejects.n_rows, store.rejects.folder(import_id))
-    return Rebuild(import_id, rejects.rows.drop("import_id"), source_breakdown(index, before))
+    _absorb(store, _index_of(history.files), history.ledger)
 
 
 def rebuild_ledger(store: Store, history: History = History()) -> Rebuild:
-    """`absorb_history`, which also counts the URLs per source and stores those counts."""
-    rebuild = absorb_history(store, history)
-    breakdown = store.breakdowns.write(rebuild.breakdown, rebuild.import_id)
-    return Rebuild(rebuild.import_id, rebuild.rejects, breakdown.rows.drop("import_id"))
+    """Do what `absorb_history` does, and also store how many URLs each source holds."""
+    files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
+    index, before = _index_of(files), union_results([store.ledger.entries(), history.ledger])
+    import_id = _absorb(store, index, history.ledger)
+    breakdown = store.breakdowns.write(source_breakdown(index, before), import_id)
+    return Rebuild(rejected(index), breakdown.rows.drop("import_id"))
 
 
 def record_runs(store: Store, batches: DataFrame, run_ids: Sequence[int]) -> None:
     """Add the missing URLs of cleaned batches to the ledger, each under its first run."""
-    store.ledger.record(first_sightings(store.ledger.unseen(batches)), run_ids)
+    new = first_sightings(unseen_by_other_runs(batches, store.ledger.entries()))
+    store.ledger.record(new, run_ids)
+
+
+def _index_of(files: DataFrame | None) -> DataFrame | None:
+    return None if files is None else materialize(url_index(files, RAW_FILES), "urls")
+
+
+def _absorb(store: Store, index: DataFrame | None, older: DataFrame | None) -> int:
+    file_urls = None if index is None else indexed_urls(index)
+    added = store.ledger.absorb(union_results([_recover_runs(store), file_urls, older]))
+    (import_id,) = added.ids
+    log.info("added %d URLs to the ledger", added.n_rows)
+    if index is not None and (n_skipped := store.rejects.write(rejected(index), import_id).n_rows):
+        log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(import_id))
+    return import_id
 
 
 def _recover_runs(store: Store) -> DataFrame:

@@ -54,7 +54,7 @@ def clean_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from nothing, and load all results as one first batch in which every posting is new."""
     store = fresh_store(spark)
-    absorb_history(store, History())
+    absorb_history(store)
     batch = clean_batch(Tables(spark, data_dir).results).withColumnRenamed("run_id", "found_in_run")
     stored = store.write_raw_batch(batch.withColumn("run_id", F.lit(1).cast("long")), [1])
     new = cycle.emit_new(store, stored).rows

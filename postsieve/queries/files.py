@@ -165,7 +165,7 @@ def skipped_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_index(tables: Tables) -> DataFrame:
-    return materialize(csv_records.url_index(tables.files.where(matches(RAW_FILES))), "urls")
+    return materialize(csv_records.url_index(tables.files, RAW_FILES), "urls")
 
 
 def _text_or_nothing(

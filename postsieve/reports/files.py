@@ -141,4 +141,4 @@ def unreported_urls(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _urls_in(files: DataFrame, glob: str) -> DataFrame:
-    return indexed_urls(url_index(files.where(matches(glob))))
+    return indexed_urls(url_index(files, glob))

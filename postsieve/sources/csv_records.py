@@ -95,12 +95,12 @@ def with_types(records: DataFrame) -> DataFrame:
     )
 
 
-def url_index(files: DataFrame) -> DataFrame:
-    """One row per file, with its `status` and its distinct `urls`; null if it is unusable."""
+def url_index(files: DataFrame, glob: str) -> DataFrame:
+    """One row per matching file, with its `status` and its distinct `urls`; null if it is unusable."""
     position = F.array_position("header", "job_url")
     fields = F.transform("records", lambda record: csv_text.field_at(record, position))
     urls = F.array_distinct(F.array_compact(F.transform(fields, csv_text.field_value)))
-    return parse_files(files).select(*_FILE_COLUMNS, _once(urls).alias("urls"))
+    return parse_files(files.where(matches(glob))).select(*_FILE_COLUMNS, _once(urls).alias("urls"))
 
 
 def indexed_urls(index: DataFrame) -> DataFrame:

@@ -53,24 +53,9 @@ class Ledger:
         entries = imported.unionByName(reported, allowMissingColumns=True)
         return entries.withColumnRenamed("run_id", "first_run_id")
 
-    def entries_for(self, rows: DataFrame) -> DataFrame:
-        """The entries for the keys of `rows`.
-
-        An anti join can broadcast only its ledger side. This semi join can broadcast the keys of a
-        small batch instead, and then a huge ledger is scanned but never shuffled.
-        """
-        return join_on(self.entries(), distinct_keys(rows, self.key), self.key, "left_semi")
-
-    def seen_by_others(self, rows: DataFrame, run_id: int) -> DataFrame:
-        """The keys of `rows` that count as seen for one run."""
-        return self.entries_for(rows).where(~F.col("first_run_id").eqNullSafe(run_id))
-
-    def unseen(self, batches: DataFrame) -> DataFrame:
-        """The rows of cleaned batches whose key is null, unknown or their own run's."""
-        rows, seen = batches.alias("rows"), self.entries_for(batches).alias("seen")
-        same_key = [F.col(f"rows.{name}") == F.col(f"seen.{name}") for name in self.key]
-        other_run = ~F.col("seen.first_run_id").eqNullSafe(F.col("rows.run_id"))
-        return rows.join(seen, [*same_key, other_run], "left_anti")
+    def seen_by_others(self, run_id: int) -> DataFrame:
+        """The entries that count as seen for one run."""
+        return self.entries().where(~F.col("first_run_id").eqNullSafe(run_id))
 
     def absorb(self, rows: DataFrame) -> Stored:
         """Add the keys of rows that were seen elsewhere, creating the ledger if need be."""
@@ -78,11 +63,11 @@ class Ledger:
         return self._imported.write(missing, max(self._imported.ids(), default=0) + 1)
 
     def record(self, reported: DataFrame, run_ids: Sequence[int]) -> None:
-        """Add the keys of rows that these runs found unseen and have reported."""
-        keys = reported.select("run_id", *self.key)
+        """Add the keys that these runs found unseen and have reported. None may come twice."""
+        keys = non_null_keys(reported, ["run_id", *self.key])
         if repeated := set(run_ids) & set(self.run_ids()):
-            keys = keys.unionByName(self._reported.read(repeated, keys.schema))
-        self._reported.write_all(distinct_keys(keys, keys.columns), run_ids)
+            keys = keys.unionByName(self._reported.read(repeated, keys.schema)).distinct()
+        self._reported.write_all(keys, run_ids)
 
 
 def write_ledger(ledger: DataFrame, path: str, file_format: str = "csv") -> None:
