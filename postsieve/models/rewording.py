@@ -36,7 +36,7 @@ def match_reworded(feed: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     The two share neither a URL nor an apply link. `score` is the model's probability. A feed that
     lacks examples of either kind gives no pairs.
     """
-    postings = materialize(_described(feed), "postings")
+    postings = materialize(distinct_postings(_described(feed)), "postings")
     cores = {
         f"{field}_core": _core(F.col(f"{field}_words"), filler)
         for field, filler in _filler_words(postings).items()
@@ -89,14 +89,14 @@ def _filler_words(postings: DataFrame) -> dict[str, list[str]]:
 
 
 def _core(all_words: Column, filler: list[str]) -> Column:
-    """The words that are not filler; null if none is left."""
-    core = F.array_except(all_words, F.lit(filler).cast("array<string>"))
-    return F.when(F.size(core) > 0, core)
+    """A hash of the words that are not filler; null if none is left."""
+    core = F.filter(all_words, lambda word: ~word.isin(filler))
+    return F.when(F.size(core) > 0, F.xxhash64(core))
 
 
 def _described(feed: DataFrame) -> DataFrame:
-    """Each posting once, with what is compared of it. A description is kept as its hash."""
-    described = feed.select(
+    """What is compared of each posting. A description is kept as its hash."""
+    return feed.select(
         *_SHOWN,
         F.nullif("apply_url", F.lit("")).alias("apply_url"),
         folded("location").alias("location"),
@@ -107,25 +107,20 @@ def _described(feed: DataFrame) -> DataFrame:
         "job_type",
         "is_remote",
     )
-    return distinct_postings(described)
 
 
 def _blocks() -> Column:
     """A hash for each block of a posting; null where it lacks one of the block's columns."""
-    blocks = [
-        ("apply_url",),  # Known matches.
-        ("description",),  # Look-alikes, mostly from elsewhere.
-        ("company_core",),
-        ("title_core",),
-        ("location", "description"),  # Likely matches.
-        ("location", "company_core", "title_core"),
-    ]
 
-    def key(number: int, names: tuple[str, ...]) -> Column:
+    def block(*names: str) -> Column:
         complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
-        return F.when(complete, F.xxhash64(F.lit(number), *names))
+        return F.when(complete, F.xxhash64(F.lit(",".join(names)), *names))
 
-    return F.array(*(key(number, names) for number, names in enumerate(blocks)))
+    known_match = block("apply_url")
+    likely_matches = [block("location", "description"), block("location", "company_core", "title_core")]
+    # These only supply training examples, mostly from elsewhere. One kind per posting is plenty.
+    look_alikes = F.array(block("description"), block("company_core"), block("title_core"))
+    return F.array(known_match, *likely_matches, F.get(look_alikes, F.pmod(F.hash("posting_id"), 3)))
 
 
 def _compared_pairs(postings: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def union_results(frames: Iterable[DataFrame | None]) -> DataFrame:
 
 def distinct_postings(feed: DataFrame) -> DataFrame:
     """The feed without repeated deliveries. Rows with one `posting_id` are copies, so any will do."""
-    return feed.dropDuplicates(["posting_id"])
+    return first_per_group(feed, ["posting_id"], ["posting_id"])
 
 
 def dedup_keep_first(

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.joins import spread_join
+from postsieve.operators.ranking import aggregate_by
 from postsieve.sources.scratch import materialize
 
 # Once no more edges than this are left, one task joins them up faster than another pass could start.
-MAX_FINISHING_EDGES = 100_000
+MAX_FINISHING_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _normalised(edges: DataFrame) -> DataFrame:
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["name"].alias("label"))
+    return aggregate_by(ends, ["node"], F.min("best")["name"].alias("label"))
 
 
 def _relabel(pairs: DataFrame, column: str, labels: DataFrame, other: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.columns import TRACKED_COLUMNS
-from postsieve.operators.ranking import sorted_slices
+from postsieve.operators.ranking import aggregate_by, sorted_slices, window_by
 from postsieve.operators.settings import look_up
 
 
@@ -17,19 +17,14 @@ def posting_versions(feed: DataFrame) -> DataFrame:
     """
     order = ["job_url", "listed_at", "posting_id"]
     rows = feed.where(F.col("job_url").isNotNull()).select(*order, *TRACKED_COLUMNS).distinct()
-    details = F.struct(*TRACKED_COLUMNS)
-    in_slice = Window.partitionBy("_slice", "job_url").orderBy("_place")
-    previous = F.lag(details).over(in_slice)
-    compared = sorted_slices(rows, order).withColumns(
-        {"details": details, "leads_slice": previous.isNull(), "is_edit": previous != details}
-    )
-
-    starts = compared.join(_seams(compared), ["_slice", "job_url"]).where(
-        F.col("is_edit") | (F.col("leads_slice") & F.col("opens_version"))
-    )
+    sliced = sorted_slices(rows, order)
+    # Only the first and the last URL of a slice have a seam, so there are two per partition.
+    stitched = _compared(sliced).join(F.broadcast(_seams(sliced)), ["_slice", "job_url"], "left")
+    starts = stitched.where(F.coalesce("is_edit", "opens_version", F.lit(True)))
+    in_slice = window_by("_slice", "job_url").orderBy("_place")
     return starts.select(
         "job_url",
-        (F.col("versions_before") + F.row_number().over(in_slice)).alias("version_no"),
+        (F.zeroifnull("versions_before") + F.row_number().over(in_slice)).alias("version_no"),
         "posting_id",
         *TRACKED_COLUMNS,
         F.col("listed_at").alias("valid_from"),
@@ -37,11 +32,22 @@ def posting_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def _seams(compared: DataFrame) -> DataFrame:
-    """What each slice of a URL must know of the URL's other slices."""
-    slices = compared.groupBy("_slice", "job_url").agg(
-        F.min_by("details", "_place").alias("first_details"),
-        F.max_by("details", "_place").alias("last_details"),
+def _compared(sliced: DataFrame) -> DataFrame:
+    """Add whether each row `is_edit` of the one before; null for a URL's first row in a slice."""
+    details = F.struct(*TRACKED_COLUMNS)
+    previous = F.lag(details).over(window_by("_slice", "job_url").orderBy("_place"))
+    return sliced.withColumn("is_edit", previous != details)
+
+
+def _seams(sliced: DataFrame) -> DataFrame:
+    """What the URLs at the ends of each slice must know of their rows in other slices."""
+    ends = sliced.groupBy("_slice").agg(F.min("job_url").alias("low"), F.max("job_url").alias("high"))
+    at_ends = sliced.join(F.broadcast(ends), "_slice").where("job_url IN (low, high)")
+    slices = aggregate_by(
+        _compared(at_ends),
+        ["_slice", "job_url"],
+        F.min_by(F.struct(*TRACKED_COLUMNS), "_place").alias("first_details"),
+        F.max_by(F.struct(*TRACKED_COLUMNS), "_place").alias("last_details"),
         F.min("listed_at").alias("first_listed_at"),
         F.min(F.when(F.col("is_edit"), F.col("listed_at"))).alias("first_edited_at"),
         F.count_if("is_edit").alias("n_edits"),

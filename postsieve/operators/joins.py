@@ -14,28 +14,34 @@ MAX_SLICES = 20_000
 # many holds under 0.01% of the rows and is joined unsliced.
 MAX_HOT_KEYS = 10_000
 # Bounds the broadcast of a small batch's keys, as 8-byte hashes.
-MAX_NARROWING_KEYS = 500_000
+MAX_NARROWING_KEYS = 1_000_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
 
 
 def join_on(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
     """Join on columns of the same name, leaving the columns of `rows` in their order."""
-    renamed = {name: f"_other_{name}" for name in on}
+    others = {name: f"_other_{name}" for name in on}
     equal = [
         F.col(name).eqNullSafe(F.col(other)) if null_safe else F.col(name) == F.col(other)
-        for name, other in renamed.items()
+        for name, other in others.items()
     ]
-    return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(others), equal, how).drop(*others.values())
 
 
-def narrow_to(table: DataFrame, rows: DataFrame, n_rows: int, on: Sequence[str]) -> DataFrame:
+def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Shrink a large table to about the keys of `rows`, if these are few enough to broadcast.
 
     An anti or left join cannot broadcast its left side, however small. After this, joining a small
-    batch to a huge table scans that table but does not shuffle it.
+    batch to a huge table scans that table but does not shuffle it. `rows` should be cheap to count.
     """
-    if n_rows > MAX_NARROWING_KEYS:
+    if fits_broadcast(table) or rows.count() > MAX_NARROWING_KEYS:
         return table
     key_hash = _hash_of(on, like=rows)
     wanted = F.broadcast(rows.select(key_hash.alias("_key_hash")))
@@ -53,11 +59,14 @@ def spread_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of `rows` are salted.
 
-    A pre-aggregated count finds the hot keys. The rows of each are dealt into slices in proportion
-    to their number, and the key's `lookup` rows are repeated once per slice. `spread_by` names
-    columns that tell the rows of one key apart. They decide a row's slice, so a task that is run
-    again sends it to the same place.
+    A `lookup` that Spark will broadcast needs no salt. Otherwise a pre-aggregated count finds the
+    hot keys. The rows of each are dealt into slices in proportion to their number, and the key's
+    `lookup` rows are repeated once per slice. `spread_by` names columns that tell the rows of one
+    key apart. They decide a row's slice, so a task that is run again sends it to the same place.
     """
+    if fits_broadcast(lookup):
+        return join_on(rows, lookup, on, how, null_safe=null_safe)
+
     key_hash = _hash_of(on, like=rows)
     n_slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     hot_keys = (
@@ -71,16 +80,17 @@ def spread_join(
     slices = F.coalesce("_n_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_key_hash", key_hash).join(
-            F.broadcast(hot_keys), "_key_hash", "left"
-        )
-        return sized.withColumn("_salt", salt).drop("_key_hash", "_n_slices")
+        hashed = side.withColumn("_key_hash", key_hash)
+        sized = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
+        return sized.withColumn("_salt", salt).drop("_n_slices")
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join_on(dealt, repeated, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+    joined = join_on(dealt, repeated, ["_key_hash", "_salt", *on], how, null_safe=null_safe)
+    return joined.drop("_key_hash", "_salt")
 
 
 def _hash_of(key: Sequence[str], like: DataFrame) -> Column:
     """A hash that is the same on both sides of a join, even if one has `int` and the other `long`."""
-    return F.xxhash64(*(F.col(name).cast(like.schema[name].dataType) for name in key))
+    kinds = dict(like.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'CAST(`{name}` AS {kinds[name]})' for name in key)})")

@@ -8,23 +8,21 @@ from postsieve.operators.cleaning import clean_runs
 from postsieve.operators.components import connected_components
 from postsieve.operators.joins import join_on, spread_join
 from postsieve.operators.novelty import distinct_keys, mark_novelty, new_postings
-from postsieve.operators.ranking import first_per_group
+from postsieve.operators.ranking import aggregate_by, first_per_group
 from postsieve.operators.tallies import url_membership
 from postsieve.sources.scratch import materialize
 
 
 def url_variant_groups(results: DataFrame, ledger: DataFrame) -> DataFrame:
     """The canonical URLs that the results and the ledger spell in more than one way."""
-    return (
-        url_membership(in_results=results, in_ledger=ledger)
-        .groupBy(canonical_url("job_url").alias("canonical_url"))
-        .agg(
-            F.count("*").alias("n_variants"),
-            F.count_if("in_ledger").alias("n_in_ledger"),
-            F.min("job_url").alias("first_variant"),
-        )
-        .where(F.col("n_variants") > 1)
-    )
+    urls = url_membership(in_results=results, in_ledger=ledger)
+    return aggregate_by(
+        urls.withColumn("canonical_url", canonical_url("job_url")),
+        ["canonical_url"],
+        F.count("*").alias("n_variants"),
+        F.count_if("in_ledger").alias("n_in_ledger"),
+        F.min("job_url").alias("first_variant"),
+    ).where(F.col("n_variants") > 1)
 
 
 def new_by_canonical_url(results: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -76,16 +74,8 @@ def _with_cluster(urls: DataFrame, feed: DataFrame) -> DataFrame:
 def _links(feed: DataFrame) -> DataFrame:
     """Edges from each URL to the least URL with the same clue: a star, not all pairs."""
     apply_link = F.when(F.col("apply_url") != "", F.concat(F.lit("apply "), "apply_url"))
-    clues = (
-        feed.select("job_url", F.explode(F.array(apply_link, F.to_json(content_key()))).alias("clue"))
-        .where(F.col("job_url").isNotNull() & F.col("clue").isNotNull())
-        .distinct()
-    )
-    clues = materialize(clues, "clues")
-    hubs = (
-        clues.groupBy("clue")
-        .agg(F.min("job_url").alias("b"), F.count("*").alias("n_urls"))
-        .where(F.col("n_urls") > 1)
-    )
-    linked = spread_join(clues, hubs, ["clue"], "inner", spread_by=["job_url"])
+    clue = F.explode(F.array(apply_link, F.to_json(content_key()))).alias("clue")
+    clues = materialize(feed.select("job_url", clue).dropna().distinct(), "clues")
+    hubs = aggregate_by(clues, ["clue"], F.min("job_url").alias("b"), F.count("*").alias("n_urls"))
+    linked = spread_join(clues, hubs.where("n_urls > 1"), ["clue"], "inner", spread_by=["job_url"])
     return linked.select(F.col("job_url").alias("a"), "b")

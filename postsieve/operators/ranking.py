@@ -1,8 +1,12 @@
-"""Ranking and numbering that never bring a whole group into one task."""
+"""Grouping, ranking and numbering that never bring a large group into one task.
+
+Spark's sort is fast only where the first eight bytes of a key decide, and URLs all begin alike. So
+groups are sorted by a hash of their key first, which changes no group.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postsieve.operators.joins import join_on
@@ -11,6 +15,17 @@ from postsieve.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
+def window_by(*keys: str) -> WindowSpec:
+    """A window over groups that are known to be small, led by a hash to make their sort cheap."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group for aggregates of text or structs, which Spark computes by sorting, led by a hash."""
+    hashed = rows.withColumn("_group_hash", F.xxhash64(*keys))
+    return hashed.groupBy("_group_hash", *keys).agg(*aggregates).drop("_group_hash")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str
 ) -> DataFrame:
@@ -23,8 +38,7 @@ def top_per_group(
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = number_rows(rows, order, rank, within=keys)
         return ranked.where(F.col(rank) <= n).withColumn(rank, F.col(rank).cast("int"))
-    # The hash changes no group. It lets the sort compare one number instead of long, similar URLs.
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    group = window_by(*keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(group)).where(F.col(rank) <= n)
 
 

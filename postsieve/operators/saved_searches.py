@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postsieve.columns import SEARCH_COLUMNS
 from postsieve.functions.dates import LOOK_BACKS, first_day, moment
 from postsieve.operators.cleaning import clean_batch
-from postsieve.operators.joins import spread_join
+from postsieve.operators.joins import fits_broadcast, spread_join
 from postsieve.operators.search import (
     EXCLUDED_SITES,
     RESULTS_PER_SEARCH,
@@ -24,6 +24,7 @@ from postsieve.operators.search import (
     searchable,
 )
 from postsieve.operators.settings import contains_join
+from postsieve.sources.scratch import materialize
 
 _SEARCH = ("spec_id", "title_pos", "location_pos")
 _LIST = ("hours_old", "site", "location_key", "term")
@@ -39,7 +40,7 @@ def collect_saved(feed: DataFrame, specs: DataFrame, times: Sequence[datetime])
     """
     searches = _searches(specs)
     largest_cap = searches.agg(F.max("cap")).first()[0] or 1
-    lists = _ranked_lists(feed, searches.select("term").distinct(), times, largest_cap)
+    lists = _ranked_lists(feed, searches, times, largest_cap)
 
     requests = searches.withColumn("site", F.explode("sites")).drop("sites")
     requests = requests.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("cap")))))
@@ -53,6 +54,8 @@ def collect_saved(feed: DataFrame, specs: DataFrame, times: Sequence[datetime])
         hits, ["title_pos", "location_pos", "hit_rank"], ["spec_id", "as_of", "job_url"]
     ).select("spec_id", "as_of", "posting_id", *SEARCH_COLUMNS)
     details = posting_details(_in_reach(feed, times))
+    if not fits_broadcast(details):
+        batches = materialize(batches, "hits")  # Salting reads them twice.
     return spread_join(batches, details, ["posting_id"], "inner", spread_by=["spec_id"])
 
 
@@ -81,9 +84,10 @@ def _in_reach(feed: DataFrame, times: Sequence[datetime]) -> DataFrame:
 
 
 def _ranked_lists(
-    feed: DataFrame, terms: DataFrame, times: Sequence[datetime], length: int
+    feed: DataFrame, searches: DataFrame, times: Sequence[datetime], length: int
 ) -> DataFrame:
     postings = searchable(_in_reach(feed, times), "site", "listed_at")
+    terms = searches.select("term").distinct()
     matched = (
         contains_join(postings, "title_key", terms, "term", spread_by=["posting_id"])
         .withColumn("as_of", F.explode(F.array(*map(moment, sorted(set(times))))))

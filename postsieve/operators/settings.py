@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from postsieve.operators.joins import join_on, spread_join
+from postsieve.operators.joins import fits_broadcast, join_on, spread_join
 from postsieve.operators.ranking import number_rows
 
 MAX_INLINE_ROWS = 512
@@ -43,7 +43,7 @@ def look_up(
     rows: DataFrame, settings: DataFrame, on: str, how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join rows to their narrow `settings` row: by broadcast if these are few, else salted."""
-    if settings.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(settings) or settings.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         return join_on(rows, F.broadcast(settings), [on], how)
     return spread_join(rows, settings, [on], how, spread_by=spread_by)
 

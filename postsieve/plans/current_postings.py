@@ -1,9 +1,10 @@
 """A stored table with the latest details of every posting, kept by upserting batches on their URL."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.joins import join_on
+from postsieve.operators.ranking import window_by
 from postsieve.sources.keyed_table import KeyedTable
 
 
@@ -35,7 +36,7 @@ def merge_batches(table: KeyedTable, batches: DataFrame, through_run_id: int) ->
 
 
 def _latest_rows(batches: DataFrame) -> DataFrame:
-    same_url = Window.partitionBy("job_url")  # At most one row per run.
+    same_url = window_by("job_url")  # At most one row per run.
     summarised = batches.withColumns(
         {
             "first_run_id": F.min("run_id").over(same_url),

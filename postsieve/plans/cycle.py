@@ -89,7 +89,7 @@ def write_report(store: Store, batch: Stored) -> Stored:
     """Store the unseen rows of stored batches, leaving the ledger as it is."""
     ledger = store.ledger
     ledger.require()
-    entries = narrow_to(ledger.entries(), batch.rows, batch.n_rows, ledger.key)
+    entries = narrow_to(ledger.entries(), batch.rows, ledger.key)
     new = unseen_by_other_runs(batch.rows, entries, ledger.key)
     if len(batch.ids) > 1:
         new = first_sightings(new, ledger.key)

@@ -104,10 +104,9 @@ def audit_folder(files: DataFrame, folder: str) -> DataFrame:
 def _report_and_remember(
     store: Store, records: DataFrame, run_id: int, keep: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> Report:
-    n_total = records.count()
-    seen = narrow_to(store.ledger.seen_by_others(run_id), records, n_total, ["job_url"])
+    seen = narrow_to(store.ledger.seen_by_others(run_id), records, ["job_url"])
     new = store.file_reports.write(keep(records, seen), run_id)
     store.ledger.record(distinct_keys(new.rows, ["run_id", "job_url"]), [run_id])
-    report = Report(new.rows, n_total, new.n_rows)
+    report = Report(new.rows, records.count(), new.n_rows)
     log.info("filtered %s", report)
     return report

@@ -1,10 +1,11 @@
 """What the boards returned in each run, and what cleaning did to it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.dates import first_day
 from postsieve.operators.cleaning import is_undated
+from postsieve.operators.ranking import window_by
 from postsieve.operators.settings import look_up
 from postsieve.operators.tallies import add_up
 
@@ -40,7 +41,7 @@ def lost_dated_postings(results: DataFrame) -> DataFrame:
         .where(F.col("dated_seq").isNotNull())
     )
     in_batch = F.col("dated_seq") == F.col("undated_seq")
-    from_the_last_run = Window.partitionBy("job_url").orderBy(F.desc("run_id"))
+    from_the_last_run = window_by("job_url").orderBy(F.desc("run_id"))
     recovered = F.min(F.when(in_batch, F.col("run_id"))).over(from_the_last_run)
     return per_run.withColumn("recovered_run_id", recovered).where(~in_batch)
 

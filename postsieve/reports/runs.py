@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postsieve.columns import TRACKED_COLUMNS
 from postsieve.functions.dates import DAILY_HOURS, WEEKLY_HOURS, first_day
 from postsieve.operators.novelty import distinct_keys, mark_novelty
+from postsieve.operators.ranking import window_by
 from postsieve.operators.settings import look_up
 from postsieve.operators.tallies import add_up
 
@@ -55,7 +56,7 @@ def run_to_run_diff(batches: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "job_url", F.struct(*TRACKED_COLUMNS).alias("details")
     )
 
-    same_url = Window.partitionBy("job_url", "hours_old").orderBy("run_id")
+    same_url = window_by("job_url", "hours_old").orderBy("run_id")
     kept = F.lag("run_id").over(same_url) == F.col("prev_run_id")
     changed = kept & (F.lag("details").over(same_url) != F.col("details"))
     per_run = (

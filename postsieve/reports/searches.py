@@ -10,7 +10,7 @@ from postsieve.functions.dates import hours_before
 from postsieve.operators.cleaning import stack
 from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import new_postings, unseen
-from postsieve.operators.ranking import top_per_group
+from postsieve.operators.ranking import aggregate_by, top_per_group
 from postsieve.operators.search import (
     SearchSpec,
     cap_per_search,
@@ -28,16 +28,18 @@ def search_yield(
 ) -> DataFrame:
     """The rows that each search found in each run, and its status: `found`, `error` or `empty`."""
     key = ["run_id", *SEARCH_COLUMNS]
-    tallied = add_up(
-        key,
-        for_each(searches, runs.select("run_id")).select(*key, F.lit(1).alias("n_planned")),
-        results.select(*key, F.lit(1).alias("n_found")),
-        errors.select(*key, F.lit(1).alias("n_errors")),
+    # A search that only failed in a run has a count of 0 there; one that came back empty has none.
+    counts = F.map_from_entries(F.collect_list(F.struct("run_id", "n_found"))).alias("counts")
+    per_search = (
+        add_up(key, results.select(*key, F.lit(1).alias("n_found")), errors.select(*key))
+        .groupBy(*SEARCH_COLUMNS)
+        .agg(counts)
     )
-    status = (
-        F.when(F.col("n_found") > 0, "found").when(F.col("n_errors") > 0, "error").otherwise("empty")
+    n_found = F.try_element_at("counts", "run_id")
+    status = F.when(n_found > 0, "found").when(n_found == 0, "error").otherwise("empty")
+    return for_each(searches.join(per_search, list(SEARCH_COLUMNS), "left"), runs.select("run_id")).select(
+        *key, F.zeroifnull(n_found).alias("n_found"), status.alias("status")
     )
-    return tallied.where(F.col("n_planned") > 0).select(*key, "n_found", status.alias("status"))
 
 
 def failed_search_recovery(errors: DataFrame, runs: DataFrame) -> DataFrame:
@@ -46,27 +48,21 @@ def failed_search_recovery(errors: DataFrame, runs: DataFrame) -> DataFrame:
     A run fills the hole if its look-back opens no later than that of the failed run. The lists
     built here hold at most one entry per run.
     """
-    windows = runs.select(
-        "run_id", hours_before(F.col("started_at"), F.col("hours_old")).alias("opens_at")
+    opens_at = hours_before(F.col("started_at"), F.col("hours_old")).alias("opens_at")
+    after = Window.orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
+    covering = F.filter("later", lambda run: run.opens_at <= F.col("opens_at"))
+    chances = (
+        runs.select("run_id", opens_at)
+        .withColumn("later", F.collect_list(F.struct("run_id", "opens_at")).over(after))
+        .select("run_id", F.col("later.run_id").alias("later"), covering.run_id.alias("covering"))
     )
-    calendar = windows.agg(F.sort_array(F.collect_list(F.struct("run_id", "opens_at")))).scalar()
-    failed = F.col("failed")
-    failures = (
-        errors.groupBy(*SEARCH_COLUMNS)
-        .agg(F.collect_set("run_id").alias("failed_ids"))
-        .withColumn("calendar", calendar)
-        .withColumn(
-            "working", F.filter("calendar", lambda run: ~F.array_contains("failed_ids", run.run_id))
-        )
-        .withColumn("failed", F.explode(F.array_except("calendar", "working")))
-        .withColumn("later", F.filter("working", lambda run: run.run_id > failed.run_id))
-    )
-    covering = F.filter("later", lambda run: run.opens_at <= failed.opens_at)
-    return failures.select(
-        "failed.run_id",
+    failures = aggregate_by(errors, SEARCH_COLUMNS, F.collect_set("run_id").alias("failed"))
+    per_run = failures.withColumn("run_id", F.explode("failed"))
+    return spread_join(per_run, chances, ["run_id"], "inner", spread_by=SEARCH_COLUMNS).select(
+        "run_id",
         *SEARCH_COLUMNS,
-        F.get("later", 0).run_id.alias("next_ok_run_id"),
-        F.get(covering, 0).run_id.alias("covering_run_id"),
+        F.array_min(F.array_except("later", "failed")).alias("next_ok_run_id"),
+        F.array_min(F.array_except("covering", "failed")).alias("covering_run_id"),
     )
 
 
@@ -99,17 +95,15 @@ def cap_losses(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -
 
 def search_contribution(results: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per search: its rows, its URLs, the URLs that only it finds, and the new rows it wins."""
-    search = F.struct(*SEARCH_COLUMNS)
-    found = results.groupBy(*SEARCH_COLUMNS).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("job_url").alias("n_urls")
-    )
-    exclusive = (
-        results.where(F.col("job_url").isNotNull())
-        .groupBy("job_url")
-        .agg(F.min(search).alias("first"), F.max(search).alias("last"))
-        .where(F.col("first") == F.col("last"))
-        .select("first.*", F.lit(1).alias("n_exclusive"))
+    per_url = results.groupBy(*SEARCH_COLUMNS, "job_url").agg(F.count("*").alias("n_rows"))
+    found = per_url.withColumn("n_urls", F.col("job_url").isNotNull().cast("int")).drop("job_url")
+    finders = aggregate_by(
+        per_url.where(F.col("job_url").isNotNull()),
+        ["job_url"],
+        F.count("*").alias("n_searches"),
+        F.min(F.struct(*SEARCH_COLUMNS)).alias("search"),
     )
+    exclusive = finders.where("n_searches = 1").select("search.*", F.lit(1).alias("n_exclusive"))
     new = new_postings(results, ledger).select(*SEARCH_COLUMNS, F.lit(1).alias("n_new"))
     return add_up(SEARCH_COLUMNS, found, exclusive, new)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postsieve.operators.cleaning import stack
 from postsieve.operators.joins import spread_join
-from postsieve.operators.ranking import first_per_group
+from postsieve.operators.ranking import aggregate_by, first_per_group
 from postsieve.sources.scratch import materialize
 
 # The most patterns of one location that are gathered into a single row.
@@ -64,13 +64,9 @@ def greedy_title_cover(results: DataFrame) -> DataFrame:
 
 
 def _patterns(results: DataFrame, within: Sequence[str]) -> DataFrame:
-    return (
-        results.where(F.col("job_url").isNotNull())
-        .groupBy("job_url", *within)
-        .agg(F.sort_array(F.collect_set("search_title")).alias("titles"))
-        .groupBy(*within, "titles")
-        .agg(F.count("*").alias("n_urls"))
-    )
+    titles = F.sort_array(F.collect_set("search_title")).alias("titles")
+    per_url = aggregate_by(results.where(F.col("job_url").isNotNull()), ["job_url", *within], titles)
+    return per_url.groupBy(*within, "titles").agg(F.count("*").alias("n_urls"))
 
 
 def _is_crowded(patterns: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from postsieve.operators.joins import join_on
 from postsieve.plans.cycle import backfill
 from postsieve.plans.files import filter_files
 from postsieve.sources.store import Store
-from postsieve.streaming.deliveries import Schedule, stored_before
+from postsieve.streaming.deliveries import Delivery, Schedule
 
 
 def stream_unseen(files: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -18,9 +18,10 @@ def stream_unseen(files: DataFrame, store: Store, schedule: Schedule) -> Streami
     """
     store.ledger.require()
 
-    def handle(arrived: DataFrame, delivery: int) -> None:
-        handled = stored_before(store.file_log, delivery, arrived.select("path"))
-        filter_files(store, join_on(arrived, handled, ["path"], "left_anti"), run_id=delivery)
+    def handle(delivery: Delivery) -> None:
+        handled = delivery.stored_before(store.file_log, delivery.rows.select("path"), "path")
+        fresh = join_on(delivery.rows, handled, ["path"], "left_anti")
+        filter_files(store, fresh, run_id=delivery.number)
 
     return schedule.start(files, handle)
 
@@ -28,4 +29,4 @@ def stream_unseen(files: DataFrame, store: Store, schedule: Schedule) -> Streami
 def stream_runs(results: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Clean, report and remember search results. Each delivery must hold whole runs."""
     store.ledger.require()
-    return schedule.start(results, lambda arrived, _delivery: backfill(store, arrived))
+    return schedule.start(results, lambda delivery: backfill(store, delivery.rows))

@@ -6,14 +6,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postsieve.operators.joins import join_on
+from postsieve.operators.joins import join_on, narrow_to
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.csv_folder import WATCH_OPTIONS
+from postsieve.sources.keyed_table import KeyedTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The rows of one micro-batch, and its number."""
+
+    rows: DataFrame
+    number: int
+
+    def stored_before(self, table: BatchTable, like: DataFrame, on: str) -> DataFrame:
+        """What earlier deliveries appended to a table whose rows are `like` these.
+
+        It may leave out the rows whose value of `on` is not in this delivery.
+        """
+        earlier = [number for number in table.ids() if number < self.number]
+        return narrow_to(table.read(earlier, like.schema).select(*like.columns), self.rows, [on])
+
+    def append_missing(self, table: BatchTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Append the distinct rows whose key no earlier delivery stored, and return them.
+
+        Rows with the same key must be equal, and the key must begin with a delivered column.
+        """
+        known = self.stored_before(table, rows.select(*key), key[0])
+        return table.write(join_on(rows.distinct(), known, key, "left_anti"), self.number).rows
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and when it looks for input.
@@ -27,38 +52,25 @@ class Schedule:
     every: str | None = None
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[Delivery], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call `handle` with the rows and the number of each delivery."""
+        """Start passing each delivery of a stream to `handle`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(lambda rows, number: handle(Delivery(rows, number)))
         # State that is never evicted belongs on disk. A stream copies the settings as it starts.
         settings = stream.sparkSession.conf
         provider = settings.get(_STATE_PROVIDER)
         settings.set(_STATE_PROVIDER, _ROCKSDB)
         try:
-            return writer.start(checkpointLocation=self.checkpoint)
+            return writer.trigger(**trigger).start(outputMode=mode, checkpointLocation=self.checkpoint)
         finally:
             settings.set(_STATE_PROVIDER, provider)
 
+    def upsert_into(self, table: KeyedTable, aggregated: DataFrame) -> StreamingQuery:
+        """Start keeping a table up to date with the groups of a streaming aggregation."""
+        return self.start(aggregated, lambda change: table.upsert(change.rows, change.number), "update")
+
 
 def watch_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that arrive in a folder or its subfolders, as a stream."""
     return spark.readStream.load(folder, "parquet", schema, **WATCH_OPTIONS)
-
-
-def stored_before(table: BatchTable, delivery: int, like: DataFrame) -> DataFrame:
-    """What earlier deliveries appended to a table whose rows are `like` these."""
-    earlier = [number for number in table.ids() if number < delivery]
-    return table.read(earlier, like.schema).select(*like.columns)
-
-
-def append_missing(table: BatchTable, rows: DataFrame, key: Sequence[str], delivery: int) -> DataFrame:
-    """Append the rows whose key no earlier delivery stored, once each, and return them.
-
-    The semi join lets Spark broadcast the keys of a small delivery and not shuffle the table.
-    """
-    rows = rows.dropDuplicates(list(key))
-    stored = stored_before(table, delivery, rows).select(*key)
-    known = join_on(stored, rows.select(*key), key, "left_semi")
-    return table.write(join_on(rows, known, key, "left_anti"), delivery).rows

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.columns import SEARCH_COLUMNS, TRACKED_COLUMNS
 from postsieve.operators.cleaning import drop_undated
-from postsieve.operators.joins import join_on
+from postsieve.operators.joins import join_on, narrow_to
 from postsieve.operators.novelty import distinct_keys, unseen
 from postsieve.operators.search import SearchSpec, filter_sites, search_match
 from postsieve.operators.tallies import add_up
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.streaming.deliveries import Schedule, append_missing
+from postsieve.sources.scratch import materialize
+from postsieve.streaming.deliveries import Delivery, Schedule
 
 
 class SearchAlerts:
@@ -28,14 +29,15 @@ class SearchAlerts:
         self, feed: DataFrame, spec: SearchSpec, ledger: DataFrame, schedule: Schedule
     ) -> StreamingQuery:
         """Start appending alerts from a feed stream. There is no cap and no look-back."""
+        postings = feed.select("posting_id", "site", "job_url", "title", "location", "date_posted")
 
-        def handle(arrived: DataFrame, delivery: int) -> None:
-            keyed = drop_undated(arrived).where(F.col("job_url").isNotNull())
-            hits = search_match(filter_sites(keyed, spec.sites), spec).select(*self.KEY).distinct()
-            alerts = unseen(hits, ledger, spread_by=SEARCH_COLUMNS)
-            append_missing(self._alerts, alerts, self.KEY, delivery)
+        def handle(delivery: Delivery) -> None:
+            matched = search_match(filter_sites(delivery.rows, spec.sites), spec)
+            hits = materialize(matched.select("posting_id", *self.KEY), "hits")
+            alerts = unseen(hits, narrow_to(ledger, hits, ["job_url"]), spread_by=["posting_id"])
+            delivery.append_missing(self._alerts, alerts.select(*self.KEY), self.KEY)
 
-        return schedule.start(feed.drop("description"), handle)
+        return schedule.start(drop_undated(postings).where(F.col("job_url").isNotNull()), handle)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
@@ -67,7 +69,7 @@ class PostingStates:
             .agg(F.min("listed_at").alias("first_listed_at"), latest.alias("latest"))
             .select("job_url", "first_listed_at", "latest.*")
         )
-        return schedule.start(states, self._states.upsert, "update")
+        return schedule.upsert_into(self._states, states)
 
     def read(self) -> DataFrame:
         """The current state of every URL."""
@@ -94,10 +96,11 @@ class DailySiteCounts:
             F.col("date_posted").isNull().alias("undated"),
         )
 
-        def handle(arrived: DataFrame, delivery: int) -> None:
-            fresh = append_missing(self._counted, arrived, ["posting_id"], delivery)
-            so_far = self._counts.read(self.SCHEMA, before=delivery)
-            self._counts.replace(add_up(self.KEY, so_far, self._per_url(fresh, ledger)), delivery)
+        def handle(delivery: Delivery) -> None:
+            fresh = delivery.append_missing(self._counted, delivery.rows, ["posting_id"])
+            so_far = self._counts.read(self.SCHEMA, before=delivery.number)
+            totals = add_up(self.KEY, so_far, self._per_url(fresh, ledger))
+            self._counts.replace(totals, delivery.number)
 
         return schedule.start(postings, handle)
 
@@ -110,9 +113,9 @@ class DailySiteCounts:
         counts = postings.groupBy(*self.KEY, "job_url").agg(
             F.count("*").alias("n_postings"), F.count_if("undated").alias("n_undated")
         )
-        seen = distinct_keys(ledger).withColumn("n_unseen", F.lit(0))
+        seen = distinct_keys(narrow_to(ledger, postings, ["job_url"]))
         return (
-            join_on(counts, seen, ["job_url"], "left")
+            join_on(counts, seen.withColumn("n_unseen", F.lit(0)), ["job_url"], "left")
             .withColumn("n_unseen", F.coalesce("n_unseen", "n_postings"))
             .drop("job_url")
         )

@@ -11,7 +11,7 @@ from postsieve.operators.joins import spread_join
 from postsieve.operators.settings import look_up
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.streaming.deliveries import Schedule, append_missing, stored_before
+from postsieve.streaming.deliveries import Delivery, Schedule
 
 
 class RunHealth:
@@ -39,7 +39,7 @@ class RunHealth:
             .when(F.col("n_failed") > 0, "some_failed")
             .otherwise("ok")
         )
-        return schedule.start(counts.withColumn("status", status), self._health.upsert, "update")
+        return schedule.upsert_into(self._health, counts.withColumn("status", status))
 
     def read(self) -> DataFrame:
         """The current status of every run."""
@@ -68,22 +68,22 @@ class PostingPickups:
             feed.select("job_url", "posting_id", "listed_at"), results.select("job_url", "run_id")
         ).where(F.col("job_url").isNotNull())
 
-        def handle(arrived: DataFrame, delivery: int) -> None:
-            listed = arrived.select("posting_id", "job_url", "listed_at").dropna()
-            returned = arrived.select("run_id", "job_url").dropna()
+        def handle(delivery: Delivery) -> None:
+            listed = delivery.rows.select("posting_id", "job_url", "listed_at").dropna()
+            returned = delivery.rows.select("run_id", "job_url").dropna()
             starts = runs.select("run_id", "started_at")
             timed = look_up(returned.distinct(), starts, "run_id", "inner", spread_by=["job_url"])
-            postings = append_missing(self._postings, listed, ["posting_id"], delivery)
-            sightings = append_missing(self._sightings, timed, ["run_id", "job_url"], delivery)
+            postings = delivery.append_missing(self._postings, listed, ["posting_id"])
+            sightings = delivery.append_missing(self._sightings, timed, ["job_url", "run_id"])
 
             # A pair is made once, in the delivery that brings its later half.
-            old_postings = stored_before(self._postings, delivery, postings)
-            old_sightings = stored_before(self._sightings, delivery, sightings)
+            old_postings = delivery.stored_before(self._postings, postings, "job_url")
+            old_sightings = delivery.stored_before(self._sightings, sightings, "job_url")
             pairs = stack(
                 self._pair(postings, stack(old_sightings, sightings)),
                 self._pair(old_postings, sightings),
             )
-            self._pickups.write(pairs, delivery)
+            self._pickups.write(pairs, delivery.number)
 
         return schedule.start(events, handle)
 
