@@ -12,11 +12,12 @@ from postsieve.sources import filesystem
 from postsieve.sources.scratch import no_rows
 
 # CSV that spreadsheets open and that reads back unchanged. Spark's defaults would trim spaces,
-# escape quotes with a backslash and split records at quoted line breaks.
+# escape quotes with a backslash, drop NUL characters and split records at quoted line breaks.
 CSV_OPTIONS = {
     "header": True,
     "quoteAll": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "enforceSchema": False,
     "ignoreLeadingWhiteSpace": False,
