@@ -143,9 +143,11 @@ def audit(spark: SparkSession, options: Options) -> None:
     verdicts.groupBy("status").count().orderBy("status").show()
 
 
-def _search(store: Store, options: Options) -> tuple[DataFrame | BoardClient, SearchSpec, cycle.Run]:
-    spark = store.spark
-    source = spark.read.parquet(options.feed) if options.feed else pkgutil.resolve_name(options.client)
+def _search(
+    store: Store, options: Options
+) -> tuple[DataFrame | BoardClient, SearchSpec, cycle.Run]:
+    spark, client = store.spark, options.client
+    source = pkgutil.resolve_name(client) if client else spark.read.parquet(options.feed)
     settings = tomllib.loads(options.searches.read_text(encoding="utf-8"))
     run_id = store.next_run_id() if options.run_id is None else options.run_id
     run = cycle.Run(run_id, options.as_of or datetime.now(), options.hours)

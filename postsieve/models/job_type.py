@@ -28,7 +28,8 @@ class JobTypeModel:
     def fit(cls, postings: DataFrame) -> "JobTypeModel | None":
         """Learn the commonest job types from the postings that have one; None if none has."""
         counts = postings.where(F.col("job_type").isNotNull()).groupBy("job_type").count()
-        types = [row.job_type for row in counts.orderBy(F.desc("count"), "job_type").take(MAX_TYPES)]
+        commonest = counts.orderBy(F.desc("count"), "job_type").take(MAX_TYPES)
+        types = [row.job_type for row in commonest]
         if not types:
             return None
         label = F.array_position(F.lit(types), F.col("job_type")) - 1
@@ -53,7 +54,9 @@ def predict_job_types(feed: DataFrame, trained_before: datetime) -> DataFrame:
 
 def _featurised(postings: DataFrame) -> DataFrame:
     title, description = (words(F.coalesce(name, F.lit(""))) for name in ("title", "description"))
-    # "Contract" means more in a title than in running text, so title words are features apart.
+    # "Trainee" means more in a title than in running text, so title words are features apart.
     tokens = F.concat(F.transform(title, lambda word: F.concat(F.lit("title:"), word)), description)
-    hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="tokens", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=N_FEATURES, binary=True, inputCol="tokens", outputCol="features"
+    )
     return hashing.transform(postings.withColumn("tokens", tokens))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.text import folded, words
 from postsieve.operators.cleaning import distinct_postings
+from postsieve.operators.components import link_to_first
 from postsieve.operators.joins import spread_join
 from postsieve.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def match_reworded(feed: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def _learned_score(examples: DataFrame) -> Column:
-    """Logistic regression, trained on the few distinct feature rows and applied as an expression."""
+    """Logistic regression on the few distinct rows of features, applied as an expression."""
     weighted = examples.groupBy("features", "label").count()
     model = LogisticRegression(weightCol="count", maxIter=12, regParam=0.001).fit(
         weighted.withColumn("features", array_to_vector("features"))
@@ -65,13 +66,15 @@ def _learned_score(examples: DataFrame) -> Column:
 def _filler_words(postings: DataFrame) -> dict[str, list[str]]:
     """For titles and for companies, the words that say little about which opening it is."""
     opening = ["apply_url", "field"]
+    fields = [F.col(f"{name}_words").alias(name) for name in _WORDED]
     wordings = (
         postings.where(F.col("apply_url").isNotNull())
-        .unpivot("apply_url", [F.col(f"{name}_words").alias(name) for name in _WORDED], "field", "words")
+        .unpivot("apply_url", fields, "field", "words")
         .where(F.size("words") > 0)
         .distinct()
     )
-    reworded = wordings.groupBy(*opening).agg(F.count("*").alias("n_wordings")).where("n_wordings > 1")
+    counted = wordings.groupBy(*opening).agg(F.count("*").alias("n_wordings"))
+    reworded = counted.where(F.col("n_wordings") > 1)
     uses = wordings.withColumn("word", F.explode("words")).groupBy(*opening, "word").count()
     filler = (
         spread_join(uses, reworded, opening, "inner", spread_by=["word"])
@@ -117,26 +120,23 @@ def _blocks() -> Column:
         return F.when(complete, F.xxhash64(F.lit(",".join(names)), *names))
 
     known_match = block("apply_url")
-    likely_matches = [block("location", "description"), block("location", "company_core", "title_core")]
+    likely_matches = [
+        block("location", "description"),
+        block("location", "company_core", "title_core"),
+    ]
     # These only supply training examples, mostly from elsewhere. One kind per posting is plenty.
     look_alikes = F.array(block("description"), block("company_core"), block("title_core"))
-    return F.array(known_match, *likely_matches, F.get(look_alikes, F.pmod(F.hash("posting_id"), 3)))
+    look_alike = F.get(look_alikes, F.pmod(F.hash("posting_id"), 3))
+    return F.array(known_match, *likely_matches, look_alike)
 
 
 def _compared_pairs(postings: DataFrame) -> DataFrame:
-    members = postings.select("posting_id", F.explode(_blocks()).alias("block")).dropna()
-    firsts = members.groupBy("block").agg(F.min("posting_id").alias("match_id"))
-    linked = (
-        spread_join(members, firsts, ["block"], "inner", spread_by=["posting_id"])
-        .where(F.col("posting_id") != F.col("match_id"))
-        .select("posting_id", "match_id")
-        .distinct()
-    )
-    packed = postings.select("posting_id", F.struct("*").alias("a"))
-    linked = materialize(linked, "links")
-    pairs = spread_join(
-        linked, packed.toDF("match_id", "b"), ["match_id"], "inner", spread_by=["posting_id"]
-    ).join(packed, "posting_id")
+    members = postings.select(F.col("posting_id").alias("a"), F.explode(_blocks()).alias("block"))
+    links = link_to_first(members.dropna(), ["block"]).distinct()
+    links = materialize(links.toDF("a_id", "b_id"), "links")
+    packed = postings.select("posting_id", F.struct("*"))
+    halves = spread_join(links, packed.toDF("b_id", "b"), ["b_id"], "inner", spread_by=["a_id"])
+    pairs = halves.join(packed.toDF("a_id", "a"), "a_id")
 
     a, b = F.col("a"), F.col("b")
     same_link, same_place = a.apply_url == b.apply_url, a.location == b.location

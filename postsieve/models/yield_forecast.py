@@ -2,7 +2,7 @@
 
 A forecast is the size of the run times the search's share of it. The size follows the trend of
 earlier runs with the same look-back. The share is what the search found so far, smoothed towards
-what its title and its location suggest, because most searches find too little to judge alone.
+what its title and its location suggest, because most searches find too little to stand alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,9 @@ def forecast_yield(searches: DataFrame, results: DataFrame, runs: DataFrame) ->
     last = runs.agg(F.max(F.struct("run_id", "started_at", "hours_old"))).scalar()
     is_past, is_target = F.col("run_id") < last.run_id, F.col("run_id") == last.run_id
     found = results.select(
-        *SEARCH_COLUMNS, is_past.cast("long").alias("n_past"), is_target.cast("long").alias("n_found")
+        *SEARCH_COLUMNS,
+        is_past.cast("long").alias("n_past"),
+        is_target.cast("long").alias("n_found"),
     )
     counts = add_up(SEARCH_COLUMNS, found, searches.withColumn("n_planned", F.lit(1)))
     counts = materialize(counts, "yields")
@@ -40,13 +42,12 @@ def forecast_yield(searches: DataFrame, results: DataFrame, runs: DataFrame) ->
     mean = F.coalesce(share * _run_size(results.where(is_past), runs, last), F.lit(0.0))
 
     planned = counts.where(F.col("n_planned") > 0).join(per_location, "search_location")
-    return look_up(planned, per_title, "search_title", "inner", spread_by=["search_location"]).select(
-        *SEARCH_COLUMNS, "n_found", mean.alias("predicted")
-    )
+    described = look_up(planned, per_title, "search_title", "inner", spread_by=["search_location"])
+    return described.select(*SEARCH_COLUMNS, "n_found", mean.alias("predicted"))
 
 
 def _run_size(past: DataFrame, runs: DataFrame, target: Column) -> Column:
-    """The rows expected of the target run. A run that found nothing was an outage and is ignored."""
+    """The rows expected of the target run. Runs that found nothing were outages; ignore them."""
     sizes = past.groupBy("run_id").count().join(runs, "run_id").withColumn("target", target)
     seconds_early = (F.col("started_at") - F.col("target.started_at")).cast("long")
     alike = F.when(F.col("hours_old") == F.col("target.hours_old"), F.col("count"))
@@ -54,5 +55,6 @@ def _run_size(past: DataFrame, runs: DataFrame, target: Column) -> Column:
     bounded = F.least(
         F.greatest(trend, F.min(alike) / MAX_TREND_FACTOR), F.max(alike) * MAX_TREND_FACTOR
     )
-    size = F.coalesce(F.when(F.count(alike) >= MIN_TREND_RUNS, bounded), F.avg(alike), F.avg("count"))
+    has_trend = F.count(alike) >= MIN_TREND_RUNS
+    size = F.coalesce(F.when(has_trend, bounded), F.avg(alike), F.avg("count"))
     return sizes.agg(size).scalar()

@@ -35,7 +35,7 @@ def screen_unseen(rows: DataFrame, summary: DataFrame) -> DataFrame:
     any_block = summary.select("n_blocks").first()
     if any_block is None:
         return distinct_keys(rows)
-    bits_set = (F.col(word).bitwiseAND(_mask(position)) != 0 for position, word in enumerate(_WORDS))
+    bits_set = (F.col(word).bitwiseAND(_mask(n)) != 0 for n, word in enumerate(_WORDS))
     return (
         _probes(distinct_keys(rows), any_block.n_blocks)
         .join(summary, "block", "left")

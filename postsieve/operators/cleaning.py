@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.dates import look_back_kind, run_label
@@ -34,8 +34,9 @@ def union_results(frames: Iterable[DataFrame | None]) -> DataFrame:
 
 
 def distinct_postings(feed: DataFrame) -> DataFrame:
-    """The feed without repeated deliveries. Rows with one `posting_id` are copies, so any will do."""
-    return first_per_group(feed, ["posting_id"], ["posting_id"])
+    """The feed without repeated deliveries, which are dropped on both sides of the shuffle."""
+    copy_no = F.row_number().over(Window.partitionBy("posting_id").orderBy("posting_id"))
+    return feed.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 
 def dedup_keep_first(

@@ -6,23 +6,33 @@ shrinks any graph by a constant factor, so even a chain of millions of reposts n
 each pass is cheaper than the one before.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.joins import spread_join
-from postsieve.operators.ranking import aggregate_by
 from postsieve.sources.scratch import materialize
 
-# Once no more edges than this are left, one task joins them up faster than another pass could start.
+# Once no more edges than this are left, 4 MB, one task joins them up sooner than a pass would.
 MAX_FINISHING_EDGES = 250_000
 
 
+def link_to_first(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Edges from each member `a` of a group to its least member `b`: a star, never all pairs."""
+    members = materialize(members.distinct(), "members")
+    hubs = members.groupBy(*group).agg(F.min("a").alias("b"), F.count("*").alias("size"))
+    linked = spread_join(members, hubs.where("size > 1"), group, "inner", spread_by=["a"])
+    return linked.where(F.col("a") != F.col("b")).select("a", "b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every `node` on an edge between `a` and `b`: its component's `least` node and `size`."""
+    """For every `node` on an edge between the numbers `a` and `b`, a `label`.
+
+    Two nodes have the same label exactly if they are connected. The label is one of those nodes.
+    """
     edges = materialize(_normalised(edges), "edges")
     passes = []
     while edges.count() > MAX_FINISHING_EDGES:
@@ -31,14 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_normalised(_relabel(half_done, "b", labels, "a")), "edges")
         passes.append(labels)
 
-    finished = materialize(_finish(edges), "components")
-    if not passes:
-        return finished
-    labels = finished.select("node", F.col("least").alias("label"))
+    labels = materialize(_finish(edges), "labels")
     for earlier in reversed(passes):
         labels = materialize(_relabel(earlier, "label", labels, "node"), "labels")
-    totals = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return spread_join(labels, totals, ["label"], "inner", spread_by=["node"]).drop("label")
+    return labels
 
 
 def _normalised(edges: DataFrame) -> DataFrame:
@@ -47,9 +53,10 @@ def _normalised(edges: DataFrame) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("best"))
-    return aggregate_by(ends, ["node"], F.min("best")["name"].alias("label"))
+    ends = F.explode(F.array("a", "b"))
+    choices = edges.withColumn("node", ends).withColumn("choice", ends)
+    label = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    return choices.groupBy("node").agg(label.alias("label"))
 
 
 def _relabel(pairs: DataFrame, column: str, labels: DataFrame, other: str) -> DataFrame:
@@ -60,31 +67,18 @@ def _relabel(pairs: DataFrame, column: str, labels: DataFrame, other: str) -> Da
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that are left."""
+    """Union-find over the few edges that are left: hook roots together, flatten, and repeat."""
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            roots = [root(node) for node in parent]
-            sizes = Counter(roots)
-            yield pa.record_batch(
-                {
-                    "node": pa.array(list(parent), node_type),
-                    "least": pa.array(roots, node_type),
-                    "size": [sizes[least] for least in roots],
-                }
-            )
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(join_up, f"node {kind}, least {kind}, size long")
+        pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+        if not pairs:
+            return
+        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+        (a, b), root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "label": nodes[root]})
+
+    return edges.coalesce(1).mapInArrow(join_up, "node long, label long")

@@ -41,7 +41,8 @@ def _compared(sliced: DataFrame) -> DataFrame:
 
 def _seams(sliced: DataFrame) -> DataFrame:
     """What the URLs at the ends of each slice must know of their rows in other slices."""
-    ends = sliced.groupBy("_slice").agg(F.min("job_url").alias("low"), F.max("job_url").alias("high"))
+    low, high = F.min("job_url").alias("low"), F.max("job_url").alias("high")
+    ends = sliced.groupBy("_slice").agg(low, high)
     at_ends = sliced.join(F.broadcast(ends), "_slice").where("job_url IN (low, high)")
     slices = aggregate_by(
         _compared(at_ends),

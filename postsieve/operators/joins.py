@@ -91,6 +91,6 @@ def spread_join(
 
 
 def _hash_of(key: Sequence[str], like: DataFrame) -> Column:
-    """A hash that is the same on both sides of a join, even if one has `int` and the other `long`."""
+    """A hash that is equal on both sides of a join, even if one has `int` and the other `long`."""
     kinds = dict(like.dtypes)
     return F.expr(f"xxhash64({', '.join(f'CAST(`{name}` AS {kinds[name]})' for name in key)})")

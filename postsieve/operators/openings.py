@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import canonical_url, content_key
-from postsieve.operators.cleaning import clean_runs
-from postsieve.operators.components import connected_components
-from postsieve.operators.joins import join_on, spread_join
+from postsieve.operators.cleaning import clean_runs, distinct_postings
+from postsieve.operators.components import connected_components, link_to_first
+from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import distinct_keys, mark_novelty, new_postings
 from postsieve.operators.ranking import aggregate_by, first_per_group
 from postsieve.operators.tallies import url_membership
@@ -46,36 +46,45 @@ def duplicate_clusters(feed: DataFrame) -> DataFrame:
     URLs are linked by a shared apply link or by the same company, title and location, and a
     cluster is all URLs that a chain of links joins.
     """
-    return _with_cluster(distinct_keys(feed), feed)
+    urls = _with_url(feed).groupBy("job_url").agg(F.min("posting_id").alias("posting_id"))
+    members = materialize(_with_cluster(urls, feed).drop("posting_id"), "clusters")
+    totals = members.groupBy("cluster").agg(
+        F.min("job_url").alias("cluster_url"), F.count("*").alias("cluster_size")
+    )
+    return spread_join(members, totals, ["cluster"], "inner", spread_by=["job_url"]).drop("cluster")
 
 
 def unseen_openings(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The first dated row of each cluster of which the ledger holds no URL, with its `n_urls`."""
-    dated_first = [F.col("date_posted").isNull(), "posting_id"]
-    per_url = first_per_group(feed.where(F.col("job_url").isNotNull()), ["job_url"], dated_first)
-    seen = distinct_keys(ledger).withColumn("_seen", F.lit(True))
-    marked = join_on(_with_cluster(per_url, feed), seen, ["job_url"], "left")
-    # A seen URL sorts first in its cluster, so one row decides whether the cluster is reported.
-    leaders = first_per_group(marked, ["cluster_url"], [F.col("_seen").isNull(), *dated_first])
-    unseen = leaders.where(F.col("_seen").isNull() & F.col("date_posted").isNotNull())
-    return unseen.withColumnRenamed("cluster_size", "n_urls").drop("_seen", "cluster_url")
-
-
-def _with_cluster(urls: DataFrame, feed: DataFrame) -> DataFrame:
-    components = connected_components(_links(feed)).withColumnRenamed("node", "job_url")
-    return (
-        join_on(urls, components, ["job_url"], "left")
-        .withColumn("cluster_url", F.coalesce("least", "job_url"))
-        .withColumn("cluster_size", F.coalesce("size", F.lit(1)))
-        .drop("least", "size")
+    dated_id = F.when(F.col("date_posted").isNotNull(), F.col("posting_id"))
+    urls = _with_url(feed).groupBy("job_url")
+    urls = urls.agg(F.min("posting_id").alias("posting_id"), F.min(dated_id).alias("dated_id"))
+    marked = urls.join(distinct_keys(ledger).withColumn("seen", F.lit(True)), "job_url", "left")
+    chosen = (
+        _with_cluster(marked, feed)
+        .groupBy("cluster")
+        .agg(
+            F.min("dated_id").alias("posting_id"),
+            F.count("*").alias("n_urls"),
+            F.count("seen").alias("n_seen"),
+        )
+        .where(F.col("n_seen") == 0)
     )
+    return distinct_postings(feed).join(chosen.select("posting_id", "n_urls"), "posting_id")
+
+
+def _with_url(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col("job_url").isNotNull())
+
+
+def _with_cluster(postings: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add each posting's `cluster`. The graph is of posting ids, far smaller than URLs."""
+    labels = connected_components(_links(feed)).withColumnRenamed("node", "posting_id")
+    labelled = postings.join(labels, "posting_id", "left")
+    return labelled.withColumn("cluster", F.coalesce("label", "posting_id")).drop("label")
 
 
 def _links(feed: DataFrame) -> DataFrame:
-    """Edges from each URL to the least URL with the same clue: a star, not all pairs."""
-    apply_link = F.when(F.col("apply_url") != "", F.concat(F.lit("apply "), "apply_url"))
-    clue = F.explode(F.array(apply_link, F.to_json(content_key()))).alias("clue")
-    clues = materialize(feed.select("job_url", clue).dropna().distinct(), "clues")
-    hubs = aggregate_by(clues, ["clue"], F.min("job_url").alias("b"), F.count("*").alias("n_urls"))
-    linked = spread_join(clues, hubs.where("n_urls > 1"), ["clue"], "inner", spread_by=["job_url"])
-    return linked.select(F.col("job_url").alias("a"), "b")
+    kinds = F.array("job_url", F.nullif("apply_url", F.lit("")), F.to_json(content_key()))
+    clues = _with_url(feed).select("posting_id", F.posexplode(kinds)).toDF("a", "kind", "clue")
+    return link_to_first(clues.dropna(), ["kind", "clue"])

@@ -64,7 +64,8 @@ class SearchSpec:
 
     def keyed_titles(self) -> DataFrame:
         """The titles, each with the `term` that a lower-case posting title must contain."""
-        return self.titles.select("title_pos", "search_title", F.lower("search_title").alias("term"))
+        term = F.lower("search_title").alias("term")
+        return self.titles.select("title_pos", "search_title", term)
 
     def keyed_locations(self) -> DataFrame:
         """The locations, each with the `location_key` that a lower-case location must equal."""
@@ -121,14 +122,19 @@ def filter_recent(feed: DataFrame, as_of: datetime | Column, hours: int | Column
     return recent.where(F.col("listed_at") <= moment(as_of))
 
 
+def with_match_keys(feed: DataFrame) -> DataFrame:
+    """Add `title_key` and `location_key`, the lower-case text that searches are matched against."""
+    return feed.withColumns({"title_key": F.lower("title"), "location_key": F.lower("location")})
+
+
 def searchable(feed: DataFrame, *extra: str) -> DataFrame:
     """Each posting once, with only the columns that decide a search and any `extra` ones.
 
     Descriptions stay out of the shuffles that rank and clean; `posting_details` has them.
     """
-    keys = [F.lower("title").alias("title_key"), F.lower("location").alias("location_key")]
-    located = feed.where(F.col("title").isNotNull() & F.col("location").isNotNull())
-    return located.select("posting_id", "job_url", "date_posted", *extra, *keys).distinct()
+    keyed = with_match_keys(feed.dropna(subset=["title", "location"]))
+    deciding = ("posting_id", "job_url", "date_posted", "title_key", "location_key")
+    return keyed.select(*deciding, *extra).distinct()
 
 
 def match_titles(postings: DataFrame, spec: SearchSpec) -> DataFrame:
@@ -138,16 +144,11 @@ def match_titles(postings: DataFrame, spec: SearchSpec) -> DataFrame:
 
 
 def search_match(feed: DataFrame, spec: SearchSpec) -> DataFrame:
-    """Every pair of a search and a distinct posting that answers it, with no cap.
-
-    Gives the search's positions and text, and the posting's id, URL and date.
-    """
-    matched = match_titles(searchable(feed), spec)
+    """Each distinct posting, whole, with the positions and text of every search that it answers."""
+    matched = match_titles(with_match_keys(distinct_postings(feed)), spec)
     locations = spec.keyed_locations()
     hits = spread_join(matched, locations, ["location_key"], "inner", spread_by=["posting_id"])
-    return hits.select(
-        "title_pos", "location_pos", *SEARCH_COLUMNS, "posting_id", "job_url", "date_posted"
-    )
+    return hits.drop("term", "title_key", "location_key")
 
 
 def cap_per_search(
@@ -156,7 +157,8 @@ def cap_per_search(
     search: Sequence[str] = ("title_pos", "location_pos"),
 ) -> DataFrame:
     """The `n` newest hits of each search with their `hit_rank`: undated last, ties by arrival."""
-    return top_per_group(hits, search, [F.desc_nulls_last("date_posted"), "posting_id"], n, "hit_rank")
+    order = [F.desc_nulls_last("date_posted"), "posting_id"]
+    return top_per_group(hits, search, order, n, "hit_rank")
 
 
 def capped_hits(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
@@ -170,7 +172,7 @@ def capped_hits(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int)
 
 
 def collect_batch(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
-    """The cleaned batch of one run: whole postings, each tagged with the first search to find it."""
+    """The cleaned batch of one run: whole postings, tagged with the first search to find them."""
     check_look_back(hours)
     recent = filter_recent(filter_sites(feed, spec.sites), as_of, hours)
     winners = _winning_hits(match_titles(searchable(recent), spec), spec, [])

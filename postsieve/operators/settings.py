@@ -43,7 +43,8 @@ def look_up(
     rows: DataFrame, settings: DataFrame, on: str, how: str, *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join rows to their narrow `settings` row: by broadcast if these are few, else salted."""
-    if fits_broadcast(settings) or settings.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    limit = MAX_BROADCAST_ROWS
+    if fits_broadcast(settings) or settings.limit(limit + 1).count() <= limit:
         return join_on(rows, F.broadcast(settings), [on], how)
     return spread_join(rows, settings, [on], how, spread_by=spread_by)
 

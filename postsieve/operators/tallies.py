@@ -14,9 +14,8 @@ from postsieve.operators.cleaning import stack
 def add_up(keys: Sequence[str], *counts: DataFrame) -> DataFrame:
     """One row per key in any of the tables, with the sum of each other column; 0 if it has none."""
     stacked = stack(*counts)
-    sums = [
-        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns if name not in keys
-    ]
+    summed = [name for name in stacked.columns if name not in keys]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
     return stacked.groupBy(*keys).agg(*sums)
 
 

@@ -1,4 +1,4 @@
-"""A stored table with the latest details of every posting, kept by upserting batches on their URL."""
+"""A stored table with the latest details of every posting, kept by upserting batches by URL."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

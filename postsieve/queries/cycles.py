@@ -24,12 +24,12 @@ def run_cycle_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cycle_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly run: rebuild the ledger, search the last seven days, report and remember the new."""
+    """The weekly run: rebuild the ledger, search the last 7 days, report and remember the new."""
     return _run_cycle(Tables(spark, data_dir), cycle.Run(1, AS_OF, WEEKLY_HOURS))
 
 
 def weekly_after_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily and then a weekly run on one store. The second reports only what the first did not."""
+    """A daily and then a weekly run on one store. The second reports what the first did not."""
     tables, store = Tables(spark, data_dir), fresh_store(spark)
     daily, weekly = (cycle.Run(n, AS_OF, hours) for n, hours in enumerate(LOOK_BACKS, start=1))
     cycle.run_cycle(store, tables.feed, tables.spec, daily, History(tables.files, tables.seen))

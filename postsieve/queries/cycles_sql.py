@@ -14,7 +14,9 @@ WITH {sql.WEEKLY_SEARCH}, {sql.CSV_RECORDS}
 SELECT posting_id, {sql.TAGGED_POSTING} FROM collected WHERE {_NEVER_SEEN}"""
 
 WEEKLY_AFTER_DAILY = f"""
-WITH runs (run_id, as_of, hours_old) AS (VALUES (1::BIGINT, {sql.AS_OF}, 24), (2, {sql.AS_OF}, 168)),
+WITH runs (run_id, as_of, hours_old) AS (
+    VALUES (1::BIGINT, {sql.AS_OF}, 24), (2, {sql.AS_OF}, 168)
+),
 {sql.SEARCHED}, {sql.CSV_RECORDS}
 SELECT run_id, posting_id, {sql.TAGGED_POSTING} FROM collected c
 WHERE {_NEVER_SEEN}

@@ -32,8 +32,9 @@ FILTERED_COLUMNS = tuple(
 
 def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after the URLs of all usable raw files are merged into the old one."""
-    tables, store = Tables(spark, data_dir), fresh_store(spark)
-    rebuild.rebuild_ledger(store, rebuild.History(tables.files, tables.seen))
+    tables = Tables(spark, data_dir)
+    store = seeded_store(tables)
+    rebuild.rebuild_ledger(store, rebuild.History(tables.files))
     return store.ledger.entries().select("job_url")
 
 
@@ -171,7 +172,7 @@ def _raw_index(tables: Tables) -> DataFrame:
 def _text_or_nothing(
     spark: SparkSession, read: Callable[[], DataFrame], columns: Sequence[str]
 ) -> DataFrame:
-    """The named columns from a job on one file. If the file is refused, log why and give no rows."""
+    """The named columns from a job on one file. A refused file is logged and gives no rows."""
     nothing = no_rows(spark, ", ".join(f"{name} string" for name in columns))
     try:
         rows = read()

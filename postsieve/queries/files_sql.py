@@ -24,11 +24,12 @@ FILTER_FILE_BACKLOG = f"WITH {sql.NEW_RECORDS} SELECT path, {_FILTERED} FROM new
 VIEW_LATEST_OUTPUT = f"""
 WITH {sql.CSV_RECORDS}
 SELECT location, job_url, company, title FROM records
-WHERE path = {_LATEST.format("is_output")} AND list_has_all(header, ['location', 'company', 'title'])
-"""
+WHERE path = {_LATEST.format("is_output")}
+  AND list_has_all(header, ['location', 'company', 'title'])"""
 
 VIEW_ALL_OUTPUTS = f"""
-WITH {sql.CSV_RECORDS} SELECT location, job_url, company, title, path FROM records WHERE is_output"""
+WITH {sql.CSV_RECORDS}
+SELECT location, job_url, company, title, path FROM records WHERE is_output"""
 
 IMPORT_CSV_HISTORY = rf"""
 WITH {sql.CSV_RECORDS}

@@ -21,7 +21,8 @@ def search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that the searched boards posted in the last week, and whether in the last day too."""
     tables = Tables(spark, data_dir)
-    recent = search.filter_recent(search.filter_sites(tables.feed, tables.sites), AS_OF, WEEKLY_HOURS)
+    on_sites = search.filter_sites(tables.feed, tables.sites)
+    recent = search.filter_recent(on_sites, AS_OF, WEEKLY_HOURS)
     within_24h = (F.col("date_posted") >= first_day(AS_OF, DAILY_HOURS)).alias("within_24h")
     return search.posting_details(recent).select("posting_id", *POSTING_COLUMNS, within_24h)
 
@@ -110,7 +111,9 @@ def narrowest_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting that answers each search, whatever its board or age."""
     tables = Tables(spark, data_dir)
-    return search.search_match(tables.feed, tables.spec)
+    return search.search_match(tables.feed, tables.spec).select(
+        "title_pos", "location_pos", *SEARCH_COLUMNS, "posting_id", "job_url", "date_posted"
+    )
 
 
 def newest_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ found AS (
     WHERE job_url IS NOT NULL
 )"""
 _IN_SEARCHED_LOCATION = "lower(location) IN (SELECT lower(search_location) FROM search_locations)"
-_HAS_SEARCHED_TITLE = "EXISTS (FROM search_titles WHERE contains(lower(title), lower(search_title)))"
+_HAS_SEARCHED_TITLE = """
+EXISTS (FROM search_titles WHERE contains(lower(title), lower(search_title)))"""
 
 SEARCH_GRID = """
 SELECT row_number() OVER (ORDER BY title_pos, location_pos) AS search_idx,

@@ -20,7 +20,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .withColumn("record", F.explode_outer("records"))
         .withColumn("fields", csv_text.split_fields(F.col("record")))
     )
-    url = F.try_element_at("fields", F.nullifzero(F.array_position("header", "job_url")).cast("int"))
+    url = F.get("fields", (F.array_position("header", "job_url") - 1).cast("int"))
     n_records = F.count("record")
     counts = {
         "n_records": n_records,

@@ -34,7 +34,7 @@ def novelty_summary(batches: DataFrame, ledger: DataFrame, runs: DataFrame) -> D
 
 
 def already_seen(batches: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows that their run held back: `seen_in` the starting `ledger`, or in an earlier `run`."""
+    """The rows that their run held back: `seen_in` the starting `ledger` or an earlier `run`."""
     held_back = mark_novelty(batches, ledger).where(~F.col("is_new"))
     return held_back.withColumns(
         {

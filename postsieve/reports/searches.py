@@ -18,6 +18,7 @@ from postsieve.operators.search import (
     filter_sites,
     match_titles,
     searchable,
+    with_match_keys,
 )
 from postsieve.operators.settings import for_each, mark_containing
 from postsieve.operators.tallies import add_up
@@ -37,7 +38,8 @@ def search_yield(
     )
     n_found = F.try_element_at("counts", "run_id")
     status = F.when(n_found > 0, "found").when(n_found == 0, "error").otherwise("empty")
-    return for_each(searches.join(per_search, list(SEARCH_COLUMNS), "left"), runs.select("run_id")).select(
+    planned = searches.join(per_search, list(SEARCH_COLUMNS), "left")
+    return for_each(planned, runs.select("run_id")).select(
         *key, F.zeroifnull(n_found).alias("n_found"), status.alias("status")
     )
 
@@ -161,6 +163,7 @@ def unsearched_titles(feed: DataFrame, spec: SearchSpec, n: int = 5) -> DataFram
 
 
 def _mark_searched_titles(feed: DataFrame, spec: SearchSpec) -> DataFrame:
-    keyed = feed.withColumns({"title_key": F.lower("title"), "location_key": F.lower("location")})
-    terms = spec.keyed_titles()
-    return mark_containing(keyed, "title_key", terms, "term", "is_searched", spread_by=["posting_id"])
+    keyed, terms = with_match_keys(feed), spec.keyed_titles()
+    return mark_containing(
+        keyed, "title_key", terms, "term", "is_searched", spread_by=["posting_id"]
+    )

@@ -65,7 +65,8 @@ def greedy_title_cover(results: DataFrame) -> DataFrame:
 
 def _patterns(results: DataFrame, within: Sequence[str]) -> DataFrame:
     titles = F.sort_array(F.collect_set("search_title")).alias("titles")
-    per_url = aggregate_by(results.where(F.col("job_url").isNotNull()), ["job_url", *within], titles)
+    keyed = results.where(F.col("job_url").isNotNull())
+    per_url = aggregate_by(keyed, ["job_url", *within], titles)
     return per_url.groupBy(*within, "titles").agg(F.count("*").alias("n_urls"))
 
 
@@ -110,9 +111,10 @@ def _pick_next(state: Column, _step: Column) -> Column:
         return F.struct(loss.alias("loss"), title.alias("title"))
 
     def after(best: Column) -> Column:
-        left = F.filter(state.uncovered, lambda pattern: ~F.array_contains(pattern.titles, best.title))
+        left = F.filter(state.uncovered, lambda found: ~F.array_contains(found.titles, best.title))
         return F.struct(left.alias("uncovered"), F.array_append(state.picks, best).alias("picks"))
 
     best = F.array_min(F.transform(_titles_in(state.uncovered), scored))
     # Passing `best` through a one-element array evaluates it once instead of once per pattern.
-    return F.when(F.size(state.uncovered) == 0, state).otherwise(F.transform(F.array(best), after)[0])
+    picked = F.transform(F.array(best), after)[0]
+    return F.when(F.size(state.uncovered) == 0, state).otherwise(picked)

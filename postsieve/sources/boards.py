@@ -60,8 +60,9 @@ def fetch_searches(
     answers = materialize(requests.mapInArrow(ask, answer_schema), "answers")
 
     postings = answers.select(*grid.columns, F.posexplode("postings"))
+    hit_rank = (F.col("pos") + 1).alias("hit_rank")
     return Fetched(
-        postings.select("search_idx", (F.col("pos") + 1).alias("hit_rank"), "col.*", *SEARCH_COLUMNS),
+        postings.select("search_idx", hit_rank, "col.*", *SEARCH_COLUMNS),
         answers.where(F.col("message").isNotNull()).drop("postings"),
     )
 

@@ -33,7 +33,7 @@ def matches(glob: str) -> Column:
 
 
 def latest_path(files: DataFrame, glob: str) -> str:
-    """The matching file that was modified last, whatever its name says; ties go to the last path."""
+    """The matching file modified last, whatever its name says; ties go to the greatest path."""
     candidates = files.where(matches(glob)).orderBy(F.desc("modified_at"), F.desc("path"))
     latest = candidates.select("path").first()
     if latest is None:
@@ -54,15 +54,17 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     # Spark lists zero-byte files but gives no row for them, and they must be reported as unusable.
     listed = spark.createDataFrame([(uri,) for uri in listing.inputFiles()], "uri string")
     zero_byte = listed.join(files, _decoded_path(listed.uri) == _decoded_path(files.uri), "anti")
+    uris = [row.uri for row in zero_byte.collect()]
     empties = spark.createDataFrame(
-        [(uri, filesystem.modified_millis(spark, unquote(uri)), "") for (uri,) in zero_byte.collect()],
-        files.schema,
+        [(uri, filesystem.modified_millis(spark, unquote(uri)), "") for uri in uris], files.schema
     )
     return _relative(files.unionByName(empties), root)
 
 
-def watch_folder(spark: SparkSession, root: str, files_per_delivery: int | None = None) -> DataFrame:
-    """The files under `root` as a stream, oldest first. Each file must appear whole, by a rename."""
+def watch_folder(
+    spark: SparkSession, root: str, files_per_delivery: int | None = None
+) -> DataFrame:
+    """The files under `root` as a stream, oldest first. Each must appear whole, by a rename."""
     pace = {"maxFilesPerTrigger": files_per_delivery} if files_per_delivery else {}
     listing = spark.readStream.load(root, "binaryFile", _BINARY_SCHEMA, **WATCH_OPTIONS, **pace)
     return _relative(_located(listing), root)

@@ -96,7 +96,7 @@ def with_types(records: DataFrame) -> DataFrame:
 
 
 def url_index(files: DataFrame, glob: str) -> DataFrame:
-    """One row per matching file, with its `status` and its distinct `urls`; null if it is unusable."""
+    """One row per matching file, with its `status` and, if it is usable, its distinct `urls`."""
     position = F.array_position("header", "job_url")
     fields = F.transform("records", lambda record: csv_text.field_at(record, position))
     urls = F.array_distinct(F.array_compact(F.transform(fields, csv_text.field_value)))

@@ -1,5 +1,8 @@
 """File metadata through the session's Hadoop settings, so any path that Spark reads will do."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -40,10 +43,20 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the application ends."""
+def make_temporary_folder(
+    spark: SparkSession, parent: str, prefix: str
+) -> tuple[str, Callable[[], None]]:
+    """Create a uniquely named folder that is removed when the application ends.
+
+    Returns its path and a function that removes it sooner. Nothing else can be removed this way.
+    """
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, folder)
-    if filesystem.exists(location):
-        raise FileExistsError(folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+
+    def release() -> None:
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+    return folder, release

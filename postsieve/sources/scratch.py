@@ -1,13 +1,17 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, safe from the loss of executors."""
+"""Intermediate tables in the shared checkpoint folder, safe from the loss of executors."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postsieve.sources import filesystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,12 +25,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder that lasts as long as the application."""
-    folder = f"{_shared_folder(spark)}/postsieve-{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    """Create an empty shared folder that lasts as long as its `scratch_scope` or application."""
+    parent = _shared_folder(spark)
+    folder, release = filesystem.make_temporary_folder(spark, parent, f"postsieve-{purpose}")
+    if scope := _scope.get():
+        scope.callback(release)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, as a long-lived job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return them as read from there."""
     rows.write.parquet(path)

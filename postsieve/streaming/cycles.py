@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postsieve.errors import InputError
 from postsieve.operators.joins import join_on
 from postsieve.plans.cycle import backfill
 from postsieve.plans.files import filter_files
+from postsieve.sources import filesystem
 from postsieve.sources.store import Store
 from postsieve.streaming.deliveries import Delivery, Schedule
 
@@ -17,6 +19,8 @@ def stream_unseen(files: DataFrame, store: Store, schedule: Schedule) -> Streami
     `store.file_log` already lists is not read again.
     """
     store.ledger.require()
+    if store.ledger.run_ids() and not filesystem.child_names(store.spark, schedule.checkpoint):
+        raise InputError(f"a new stream would overwrite the runs in {store.root}")
 
     def handle(delivery: Delivery) -> None:
         handled = delivery.stored_before(store.file_log, delivery.rows.select("path"), "path")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.operators.joins import join_on, narrow_to
+from postsieve.session import configured
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.csv_folder import WATCH_OPTIONS
 from postsieve.sources.keyed_table import KeyedTable
+from postsieve.sources.scratch import scratch_scope
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,29 +47,39 @@ class Schedule:
     Attributes:
         checkpoint: a shared folder that belongs to this stream for as long as its output does.
         every: an interval such as `1 minute`. If None, the stream handles what is there and stops.
+        state_partitions: how many tasks share the state of an aggregation, for the whole life of
+            the checkpoint. If None, `spark.sql.shuffle.partitions` applies.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, handle: Callable[[Delivery], object], mode: str = "append"
     ) -> StreamingQuery:
         """Start passing each delivery of a stream to `handle`."""
+
+        def deliver(rows: DataFrame, number: int) -> None:
+            with scratch_scope():
+                handle(Delivery(rows, number))
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda rows, number: handle(Delivery(rows, number)))
-        # State that is never evicted belongs on disk. A stream copies the settings as it starts.
-        settings = stream.sparkSession.conf
-        provider = settings.get(_STATE_PROVIDER)
-        settings.set(_STATE_PROVIDER, _ROCKSDB)
-        try:
-            return writer.trigger(**trigger).start(outputMode=mode, checkpointLocation=self.checkpoint)
-        finally:
-            settings.set(_STATE_PROVIDER, provider)
+        writer = stream.writeStream.foreachBatch(deliver).outputMode(mode).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint)
 
     def upsert_into(self, table: KeyedTable, aggregated: DataFrame) -> StreamingQuery:
         """Start keeping a table up to date with the groups of a streaming aggregation."""
-        return self.start(aggregated, lambda change: table.upsert(change.rows, change.number), "update")
+
+        def upsert(changed: Delivery) -> None:
+            table.upsert(changed.rows, changed.number)
+
+        # State that is never evicted belongs on disk. A stream copies the settings as it starts.
+        options = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+        if self.state_partitions:
+            options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with configured(aggregated.sparkSession, options):
+            return self.start(aggregated, upsert, "update")
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:

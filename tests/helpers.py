@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from postsieve.columns import FILES_SCHEMA
 from postsieve.operators import components, joins, settings
 from postsieve.reports import titles
+from postsieve.session import configured
 
 DAY = date(2025, 4, 2)
 NOON = datetime(2025, 4, 2, 12)
@@ -70,18 +71,6 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(values(rows, *columns))
 
 
-@contextmanager
-def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def beyond_every_limit(spark: SparkSession) -> Iterator[None]:
     """Make every size check fail, so that small rows take the ways meant for large data."""

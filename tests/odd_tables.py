@@ -24,7 +24,8 @@ URLS = [f"https://b.example/{n}" for n in range(70)] + [
     "https://b.example/～",
     "https://b.example/\U0001f680",
 ]
-TITLES = ["Data Engineer", "DATA ENGINEER ", "C++ Dev", "Ingénieur", "Cook", "Baker", "a.c", "", None]
+TITLES = ["Data Engineer", "DATA ENGINEER ", "C++ Dev", "Ingénieur", "Cook", "Baker", "a.c"]
+TITLES += ["", None]
 COMPANIES = ["Acme", " acme", "Söhne, Ltd.", 'The "Co"', "合同会社", "F", "G", " ", "", None]
 LOCATIONS = ["Port", "Port", "Port", "PORT", "Port ", "Ébrane", "ébrane", "Elsewhere", "", None]
 SITES = ["indeed", "indeed", "google", "google", "glassdoor", "Indeed", "other", "", None]
@@ -67,7 +68,8 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> None:
     """Write every input table; those that `rows` lacks are empty."""
     for name, columns in SCHEMAS.items():
         records = [dict(zip(columns, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def odd_rows(seed: int) -> dict[str, list[tuple]]:
@@ -91,7 +93,10 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
             (run_id, _time(rng), hours)
             for run_id, hours in zip([-2, 0, 1, 3, 9, 10, 2**40], [24, 168, 24, 24, 48, 24, 168])
         ],
-        "search_errors": [(*search(), pick(DESCRIPTIONS)) for _ in range(150)] + [(1, "a.", "", "")],
+        "search_errors": [
+            *((*search(), pick(DESCRIPTIONS)) for _ in range(150)),
+            (1, "a.", "", ""),
+        ],
         "search_titles": [(5 * n - 3, title) for n, title in enumerate(SEARCH_TITLES)],
         "search_locations": [(9 - 2 * n, place) for n, place in enumerate(SEARCH_LOCATIONS)],
         "search_sites": list(enumerate(["indeed", "glassdoor", "google", "indeed", "glassdoor"])),
@@ -117,13 +122,17 @@ def _time(rng: random.Random) -> datetime:
     return datetime(2025, 4, 2, 18) + offset
 
 
+def _common_url(rng: random.Random) -> str | None:
+    return rng.choice([rng.choice(URLS)] * 4 + ["hot", None])
+
+
 def _posting(rng: random.Random) -> tuple:
     pick = rng.choice
     rare = rng.random() < 0.3
     recent = date(2025, 4, 3) - timedelta(days=rng.randrange(12))
     return (
         pick(SITES),
-        f"https://rare.example/{rng.randrange(400)}" if rare else pick([pick(URLS)] * 4 + ["hot", None]),
+        f"https://rare.example/{rng.randrange(400)}" if rare else _common_url(rng),
         pick(TITLES),
         f"Rare {rng.randrange(20)}" if rare else pick(COMPANIES),
         pick(LOCATIONS),

@@ -19,7 +19,8 @@ def rows(spark):
     days = [3, None, 5, 4, 2, 6, 7, 3, 1]
     keys = ["u/a", "u/b", "u/a", "u/b", None, None, "u/A", "u/c", "u/a?ref=x"]
     numbered = enumerate(zip(keys, days), start=1)
-    return table(spark, SHORT_RESULTS, [(n, 1, url, d and date(2024, 1, d)) for n, (url, d) in numbered])
+    dated = [(seq, 1, url, day and date(2024, 1, day)) for seq, (url, day) in numbered]
+    return table(spark, SHORT_RESULTS, dated)
 
 
 @pytest.fixture

@@ -45,7 +45,8 @@ def test_moving_in_from_a_csv_folder_and_running_daily_and_weekly(spark, tmp_pat
 def test_filtering_and_viewing_csv_files(tmp_path, run):
     put_file(tmp_path, "data/raw/jobs_2.csv", "job_url\na\nb\n", modified=1)
     put_file(tmp_path, "data/raw/jobs_1.csv", "job_url\nb\n", modified=2)
-    put_file(tmp_path, "data/output/jobs_new_1.csv", "location,job_url,company,title\nPort", modified=1)
+    report = "location,job_url,company,title\nPort"
+    put_file(tmp_path, "data/output/jobs_new_1.csv", report, modified=1)
 
     assert "run `seen` first" in run("filter --store @store --data @data", status=1)
     run("seen --store @store")

@@ -92,7 +92,8 @@ def test_each_file_is_read_by_its_own_header(spark):
 
 
 def test_one_file_keeps_all_its_columns_under_names_that_spark_can_hold(spark):
-    batch = csv_records.scan_batch(files(spark, {"x": "Job_URL,job_url,run_id,,a.b\n1,2,3,4,5"}), "x")
+    folder = files(spark, {"x": "Job_URL,job_url,run_id,,a.b\n1,2,3,4,5"})
+    batch = csv_records.scan_batch(folder, "x")
     assert batch.first().asDict() == {"Job_URL_": "1", "job_url": "2", "run_id_": "3", "a.b": "5"}
 
 
@@ -104,7 +105,11 @@ def test_one_unusable_file_is_an_error(spark, content):
 
 def test_a_real_folder_gives_every_file_with_its_time(spark, tmp_path):
     root = tmp_path / "my data+%41"
-    contents = {"raw/jobs_b +%20.csv": f"{BOM}job_url\r\né", "raw/jobs_a 0.csv": "", "raw/old/x": "y"}
+    contents = {
+        "raw/jobs_b +%20.csv": f"{BOM}job_url\r\né",
+        "raw/jobs_a 0.csv": "",
+        "raw/old/x": "y",
+    }
     for path, text in contents.items():
         put_file(root, path, text, modified=3600 if text else 7200)
 
@@ -120,7 +125,9 @@ def test_a_missing_folder_has_no_files_and_so_no_latest(spark, tmp_path):
         csv_records.latest_batch(read_folder(spark, str(tmp_path / "absent")))
 
 
-@pytest.mark.parametrize("kept", [[], [" a,b ", " ", '"q"', "job_url", "x\ny", "x\r\ny", "#", "\\"]])
+@pytest.mark.parametrize(
+    "kept", [[], [" a,b ", " ", '"q"', "job_url", "x\ny", "x\r\ny", "#", "\\"]]
+)
 def test_a_ledger_survives_csv(spark, tmp_path, kept):
     write_ledger(urls(spark, *kept, *kept, None, ""), str(tmp_path / "ledger"))
     assert bag(scan_ledger(spark, str(tmp_path / "ledger")), "job_url") == Counter(kept)
@@ -132,7 +139,8 @@ def test_a_hand_edited_ledger_is_read_by_its_header(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "content, error", [(None, MissingLedgerError), ("", UnusableFileError), ("url\na", UnusableFileError)]
+    "content, error",
+    [(None, MissingLedgerError), ("", UnusableFileError), ("url\na", UnusableFileError)],
 )
 def test_an_unusable_ledger_is_refused_unless_it_is_optional(spark, tmp_path, content, error):
     if content is not None:

@@ -46,7 +46,9 @@ def test_a_cycle_stores_its_batch_report_and_urls_and_can_be_repeated(spark, sto
         ("in bad file", 2, "jobs_new_2025-04-02_12-00"): 1,
         (None, 3, "jobs_new_2025-04-02_12-00"): 1,
     }
-    assert bag(store.ledger.entries()) == Counter([("in ledger", None), ("in file", None), ("in bad file", 7)])
+    assert bag(store.ledger.entries()) == Counter(
+        [("in ledger", None), ("in file", None), ("in bad file", 7)]
+    )
 
 
 def test_a_run_that_finds_nothing_stores_an_empty_batch_and_report(spark, store, spec):
@@ -108,7 +110,8 @@ def test_a_backfill_can_be_repeated_and_the_ledger_never_shrinks(spark, store):
 
 
 def test_stored_results_keep_unknown_columns_and_need_no_dates(spark, store, caplog):
-    rows = table(spark, "seq long, run_id long, job_url string, note string", [(1, 1, "a", "x"), (2, 1, "a", "y")])
+    schema = "seq long, run_id long, job_url string, note string"
+    rows = table(spark, schema, [(1, 1, "a", "x"), (2, 1, "a", "y")])
     with caplog.at_level("INFO", "postsieve"):
         stored = cycle.store_results(store, rows, table(spark, RUNS, [(2, NOON, 24)]))
     assert stored.ids == [1, 2]
@@ -126,7 +129,8 @@ def test_live_searches_are_tagged_and_a_failed_one_is_logged(spark, store):
         found = {"job_url": ["both", title, "undated"], "date_posted": [DAY, DAY, float("nan")]}
         return pd.DataFrame(found).assign(site=f"{sites} {limit} {hours}", unknown=1)
 
-    spec = SearchSpec.from_lists(spark, ["cook", "baker", "chef"], ["Port", "Down"], ["glassdoor", "x"])
+    titles, sites = ["cook", "baker", "chef"], ["glassdoor", "x"]
+    spec = SearchSpec.from_lists(spark, titles, ["Port", "Down"], sites)
     report = cycle.run_cycle(store, client, spec, cycle.Run(1, NOON, 24))
 
     assert sorted(values(report.rows, "job_url", "search_title", "site")) == [

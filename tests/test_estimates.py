@@ -47,7 +47,8 @@ def url_sets(folder: str) -> tuple[set, dict[int, set]]:
 
 def numbered_urls(spark, start: int, stop: int, run_id: int = 0):
     return spark.range(start, stop).select(
-        F.lit(run_id).alias("run_id"), F.format_string("https://b.example/%d", "id").alias("job_url")
+        F.lit(run_id).alias("run_id"),
+        F.format_string("https://b.example/%d", "id").alias("job_url"),
     )
 
 
@@ -62,7 +63,8 @@ def test_the_summary_never_passes_a_seen_url(spark, folder):
 def test_a_large_summary_is_small_and_accurate(spark):
     summary = bloom.build_summary(numbered_urls(spark, 0, 100_000))
     assert summary.count() * len(summary.columns) * 8 <= 4 * 100_000
-    assert 99_900 < bloom.screen_unseen(numbered_urls(spark, 0, 200_000), summary).count() <= 100_000
+    passed = bloom.screen_unseen(numbered_urls(spark, 0, 200_000), summary)
+    assert 99_900 < passed.count() <= 100_000
 
 
 def test_ledger_growth_is_within_five_percent(spark, folder):
@@ -95,18 +97,16 @@ def test_sketches_stay_accurate_beyond_their_size(spark):
     assert values(growth, "est_total") == pytest.approx([0, 200_000, 300_000], rel=0.05)
 
 
-def assert_heavy_hitters(reported: dict, exact: dict) -> None:
+def test_frequent_companies_are_found(spark, folder):
+    sql = "SELECT company, count(*) FROM search_results WHERE company IS NOT NULL GROUP BY company"
+    exact = dict(ask(folder, sql))
     total = sum(exact.values())
+    reported = dict(values(estimates.approx_frequent_companies(spark, folder)))
     assert {name for name, count in exact.items() if count >= 0.005 * total} <= set(reported)
     for name, estimate in reported.items():
         assert exact[name] >= 0.004 * total and abs(estimate - exact[name]) <= 0.001 * total
 
 
-def test_frequent_companies_are_found(spark, folder):
-    exact = ask(folder, "SELECT company, count(*) FROM search_results WHERE company NOT NULL GROUP BY 1")
-    assert_heavy_hitters(dict(values(estimates.approx_frequent_companies(spark, folder))), dict(exact))
-
-
 def test_frequent_companies_are_found_among_more_than_can_be_tracked(spark):
     company = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END"
     found = spark.range(400_000).select(F.expr(company).alias("company"))
@@ -116,7 +116,7 @@ def test_frequent_companies_are_found_among_more_than_can_be_tracked(spark):
 def test_listing_delays_are_within_half_a_percent_of_their_rank(spark, folder):
     delays = dict(ask(folder, DELAYS))
     rows = estimates.approx_listing_delay(spark, folder).collect()
-    assert {row.site: row.n_postings for row in rows} == {site: len(d) for site, d in delays.items()}
+    assert {row[:2] for row in rows} == {(site, len(exact)) for site, exact in delays.items()}
     for site, n, *percentiles in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles):
             low, high = math.floor((share - 0.005) * n), math.ceil((share + 0.005) * n) + 1
@@ -124,14 +124,19 @@ def test_listing_delays_are_within_half_a_percent_of_their_rank(spark, folder):
 
 
 def test_job_types_beat_the_commonest_type(spark, sample_dir):
-    sql = "SELECT avg((job_type = predicted_type)::INT), avg((job_type = 'fulltime')::INT) FROM held_out"
-    ((accuracy, baseline),) = ask(sample_dir, sql, held_out=estimates.predict_job_type(spark, sample_dir))
+    sql = """
+    SELECT avg((job_type = predicted_type)::INT), avg((job_type = 'fulltime')::INT) FROM held_out"""
+    held_out = estimates.predict_job_type(spark, sample_dir)
+    ((accuracy, baseline),) = ask(sample_dir, sql, held_out=held_out)
     assert accuracy >= baseline + 0.15
 
 
 def test_a_job_type_comes_from_the_text_alone(spark):
     known = [("Cook Intern", "internship"), ("Head Cook", ""), ("Chef", "")]
-    feed = [posting(n, "u", title=t, job_type=kind, listed_at=EARLIER) for n, (t, kind) in enumerate(known)]
+    feed = [
+        posting(n, "u", title=title, job_type=job_type, listed_at=EARLIER)
+        for n, (title, job_type) in enumerate(known)
+    ]
     feed += [posting(7, "u", title="INTERN", job_type="other")] * 2 + [posting(8, "u", title=None)]
     predicted = predict_job_types(table(spark, FEED_SCHEMA, feed), NOON)
     assert sorted(values(predicted, "posting_id", "predicted_type")) == [(7, "internship"), (8, "")]
@@ -141,7 +146,8 @@ def test_estimated_dates_beat_the_day_of_listing(spark, sample_dir):
     sql = """
     SELECT avg(least(7, abs(date_posted - estimated_date))),
            avg(least(7, abs(date_posted - listed_at::DATE)))
-    FROM held_out JOIN (SELECT DISTINCT posting_id, listed_at FROM board_postings) USING (posting_id)
+    FROM held_out
+    JOIN (SELECT DISTINCT posting_id, listed_at FROM board_postings) USING (posting_id)
     WHERE date_posted IS NOT NULL"""
     held_out = estimates.estimate_missing_dates(spark, sample_dir)
     ((error, baseline),) = ask(sample_dir, sql, held_out=held_out)
@@ -154,7 +160,8 @@ def test_an_estimated_date_follows_the_board_and_is_never_in_the_future(spark):
         posting(n, "u", site=site, listed_at=EARLIER, date_posted=EARLIER.date() - timedelta(days))
         for n, (site, days) in enumerate(delays)
     ]
-    feed += [posting(10 + n, "u", site=site) for n, site in enumerate([" SLOW", "wrong", "new", None])]
+    sites = [" SLOW", "wrong", "new", None]
+    feed += [posting(10 + n, "u", site=site) for n, site in enumerate(sites)]
     estimated = estimate_dates(table(spark, FEED_SCHEMA, feed), NOON).orderBy("posting_id")
     assert [(DAY - day).days for day in values(estimated, "estimated_date")] == [4, 0, 4, 4]
 
@@ -162,7 +169,9 @@ def test_an_estimated_date_follows_the_board_and_is_never_in_the_future(spark):
 def test_the_forecast_beats_the_mean_yield(spark, sample_dir):
     sql = """
     WITH target AS (FROM scrape_runs ORDER BY run_id DESC LIMIT 1),
-    alike AS (SELECT r.run_id FROM scrape_runs r JOIN target t USING (hours_old) WHERE r.run_id < t.run_id),
+    alike AS (
+        SELECT r.run_id FROM scrape_runs r JOIN target t USING (hours_old) WHERE r.run_id < t.run_id
+    ),
     baseline AS (
         SELECT count(*) / (SELECT count(*) FROM held_out) / (SELECT count(*) FROM alike) AS mean
         FROM search_results SEMI JOIN alike USING (run_id)
@@ -176,8 +185,10 @@ def test_the_forecast_beats_the_mean_yield(spark, sample_dir):
 def test_the_forecast_does_not_see_the_run_that_it_predicts(spark):
     search = "search_title string, search_location string"
     searches = table(spark, search, [("cook", "Port"), ("new", "Port")])
-    runs = table(spark, "run_id long, started_at timestamp_ntz, hours_old int", [(1, EARLIER, 24), (2, NOON, 24)])
-    found = table(spark, f"run_id long, {search}", [(1, "cook", "Port")] * 3 + [(2, "new", "Port")] * 50)
+    starts = [(1, EARLIER, 24), (2, NOON, 24)]
+    runs = table(spark, "run_id long, started_at timestamp_ntz, hours_old int", starts)
+    rows = [(1, "cook", "Port")] * 3 + [(2, "new", "Port")] * 50
+    found = table(spark, f"run_id long, {search}", rows)
     assert sorted(values(forecast_yield(searches, found, runs))) == [
         ("cook", "Port", 0, pytest.approx(3)),
         ("new", "Port", 50, 0),
@@ -186,7 +197,11 @@ def test_the_forecast_does_not_see_the_run_that_it_predicts(spark):
 
 def test_titles_fall_into_families_named_by_their_role(spark):
     expected = {
-        "data engineer": ["Data Engineer", "Sr. Data Engineer (m/f/x)", "Big Data Engineer - Intake 2"],
+        "data engineer": [
+            "Data Engineer",
+            "Sr. Data Engineer (m/f/x)",
+            "Big Data Engineer - Intake 2",
+        ],
         "ux/ui designer": [" UX/UI Designer", "Lead UX/UI Designer, Payments"],
         "sr. test engineer": ["Sr. Test Engineer"],
     }
@@ -221,7 +236,8 @@ def test_reworded_postings_are_matched_without_their_apply_links(spark):
             feed.append(posting(2 * opening + copy, f"u/{opening}/{copy}", **details))
 
     matches = match_reworded(table(spark, FEED_SCHEMA, feed))
-    verdicts = Counter(a // 2 == b // 2 >= 200 for a, b in values(matches, "posting_id", "match_posting_id"))
+    pairs = values(matches, "posting_id", "match_posting_id")
+    verdicts = Counter(a // 2 == b // 2 >= 200 for a, b in pairs)
     assert verdicts[True] >= 0.9 * 200
     assert verdicts[False] <= 0.1 * verdicts[True]
 

@@ -31,7 +31,8 @@ def test_a_rebuild_merges_usable_files_and_reports_each_source(spark, store, fol
     first = rebuild_ledger(store, History(folder, urls(spark, "old", "file is gone", None)))
     rebuild_ledger(store, History(folder))
 
-    assert sorted(values(store.ledger.entries(), "job_url")) == ["a", "b", "c", "file is gone", "old"]
+    remembered = sorted(values(store.ledger.entries(), "job_url"))
+    assert remembered == ["a", "b", "c", "file is gone", "old"]
     assert values(first.rejects) == [("raw/jobs_5.csv", "malformed")]
     assert set(values(first.breakdown, "source", "n_urls", "n_files")) == {
         ("raw/jobs_9.csv", 2, 1),
@@ -89,4 +90,5 @@ def test_the_history_is_typed_and_the_skipped_files_are_listed(spark, folder, tm
     assert bag(history, "date_posted") == {date(2025, 1, 31): 1, None: 6}
     assert {"my note": "5"} in values(history, "extra_columns")
     for listing in ("skipped", "rejected"):
-        assert values(spark.read.parquet(str(tmp_path / listing))) == [("raw/jobs_5.csv", "malformed")]
+        listed = spark.read.parquet(str(tmp_path / listing))
+        assert values(listed) == [("raw/jobs_5.csv", "malformed")]

@@ -1,7 +1,7 @@
 """The operators that handle skew give exact results, and the plans have the intended shape."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
 
@@ -54,22 +54,28 @@ def test_rows_are_numbered_without_gaps_across_slices(skewed, as_if_large):
 def test_many_terms_match_as_if_tried_one_by_one(spark, as_if_large):
     rng = random.Random(1)
     texts = [None, "", *("".join(rng.choices("ab%🌱", k=rng.randrange(9))) for _ in range(60))]
-    terms = ["", "ab", "ab", *("".join(rng.choices("ab%🌱", k=rng.randrange(1, 5))) for _ in range(30))]
+    terms = ["".join(rng.choices("ab%🌱", k=rng.randrange(1, 5))) for _ in range(30)]
+    terms += ["", "ab", "ab"]
     rows = table(spark, "id long, text string", list(enumerate(texts)))
     listed = table(spark, "term string", [(term,) for term in [*terms, None]])
-    assert bag(contains_join(rows, "text", listed, "term", spread_by=["id"]), "text", "term") == Counter(
+    matched = contains_join(rows, "text", listed, "term", spread_by=["id"])
+    assert bag(matched, "text", "term") == Counter(
         (text, term) for text in texts[1:] for term in terms if term in text
     )
 
 
-def test_long_chains_and_large_stars_become_components(spark, as_if_large):
-    names = [f"n{n:03}" for n in range(400)]
-    random.Random(2).shuffle(names)
-    chain, star, pair = names[:150], names[150:398], names[398:]
+@pytest.mark.parametrize("large", [False, True])
+def test_long_chains_and_large_stars_become_components(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    nodes = random.Random(2).sample(range(-500, 500), 400)
+    chain, star, pair = nodes[:150], nodes[150:398], nodes[398:]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), tuple(pair), tuple(pair[::-1])]
-    assert bag(connected_components(table(spark, "a string, b string", edges))) == Counter(
-        (node, min(group), len(group)) for group in (chain, star, pair) for node in group
-    )
+    components = defaultdict(list)
+    for node, label in values(connected_components(table(spark, "a long, b long", edges))):
+        components[label].append(node)
+    assert sorted(map(sorted, components.values())) == sorted(map(sorted, (chain, star, pair)))
+    assert all(label in members for label, members in components.items())
 
 
 def test_versions_of_a_url_that_spans_many_slices(spark, as_if_large):
@@ -102,7 +108,9 @@ def test_sites_and_dates_reach_the_scan(spark, sample_dir):
 
 def test_a_large_ledger_is_not_shuffled_for_a_small_batch(spark, sample_dir, as_if_large):
     tables = Tables(spark, sample_dir)
-    assert "Exchange hashpartitioning" not in plan_of(narrow_to(tables.seen, tables.feed, ["job_url"]))
+    narrowed = narrow_to(tables.seen, tables.feed, ["job_url"])
+    assert "Exchange hashpartitioning" not in plan_of(narrowed)
+    assert narrowed.count() < tables.seen.count() / 2
 
 
 @pytest.mark.parametrize(

@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsieve.operators.cleaning import newest_first
+from postsieve.sources import filesystem
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.sources.scratch import scratch_folder
+from postsieve.sources.scratch import scratch_folder, scratch_scope
 from tests.helpers import DAY, SHORT_RESULTS, bag, results, table, urls, values
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_writing_a_batch_again_replaces_only_that_batch_even_with_nothing(spark, tmp_path, file_format):
+def test_writing_a_batch_again_replaces_only_it_even_with_nothing(spark, tmp_path, file_format):
     batches = BatchTable(spark, str(tmp_path), file_format=file_format)
     batches.write_all(results(spark, {1: ["a"], 2: ["b"], 3: ["c"]}))
     stored = batches.write_all(results(spark, {2: ["x"]}), ids=[2, 3])
@@ -50,7 +51,8 @@ def test_the_files_of_a_batch_hold_it_newest_first(spark, tmp_path, as_if_large)
 
     for batch_id, expected in enumerate([days[::2], days[1::2], days]):
         parts = sorted(Path(batches.folder(batch_id)).glob("*.parquet"))
-        stored = [day for part in parts for day in pq.ParquetFile(part).read()["date_posted"].to_pylist()]
+        columns = [pq.ParquetFile(part).read()["date_posted"] for part in parts]
+        stored = [day for column in columns for day in column.to_pylist()]
         assert len(parts) > 1
         assert stored == sorted(expected, reverse=True)
 
@@ -58,11 +60,13 @@ def test_the_files_of_a_batch_hold_it_newest_first(spark, tmp_path, as_if_large)
 def test_any_text_survives_csv(spark, tmp_path):
     rng = random.Random(3)
     pieces = ['"', ",", "\n", "\r\n", "\r", "\t", "\\", " ", "#", "é🌱", "N/A", "null", "\0"]
-    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 7))) for _ in range(2000)] + ["x" * 10**6]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 7))) for _ in range(2000)]
+    texts.append("x" * 10**6)
     rows = [(text, n / 7, n % 2 == 0, date(1500 + n, 1, 1), text) for n, text in enumerate(texts)]
     rows.append((None,) * 5)
     schema = "first string, number double, flag boolean, day date, last string"
-    stored = BatchTable(spark, str(tmp_path), file_format="csv").write(table(spark, schema, rows), 1)
+    exports = BatchTable(spark, str(tmp_path), file_format="csv")
+    stored = exports.write(table(spark, schema, rows), 1)
     assert bag(stored.rows.drop("run_id")) == Counter(rows)
 
 
@@ -83,6 +87,16 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(shared) and folder != scratch_folder(spark, "test")
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        within = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [path for path in (before, within, after) if not filesystem.exists(spark, path)] == [
+        within
+    ]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postsieve.columns import FEED_SCHEMA, FILES_SCHEMA
+from postsieve.errors import InputError
 from postsieve.operators.search import SearchSpec
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.csv_folder import watch_folder
@@ -93,6 +94,9 @@ def test_a_file_that_is_delivered_again_adds_no_rows(spark, tmp_path, store, sch
         stream_unseen(inbox.stream, store, schedule).awaitTermination()
     assert bag(store.file_reports.read(), "job_url") == {"a": 1, None: 1}
 
+    with pytest.raises(InputError, match="would overwrite"):
+        stream_unseen(inbox.stream, store, Schedule(str(tmp_path / "another checkpoint")))
+
 
 def test_runs_are_reported_once_despite_a_stop_between_the_writes(spark, store, found, schedule):
     store.ledger.absorb(urls(spark, "old"))
@@ -117,13 +121,17 @@ def test_an_edit_alerts_only_for_a_search_that_it_newly_matches(spark, tmp_path,
     assert sorted(values(alerts.read())) == [("a", "Chef", "port"), ("a", "cook", "port")]
 
 
-def test_a_late_row_lowers_the_first_listing_but_overwrites_nothing(spark, tmp_path, feed, schedule):
+def test_a_late_row_lowers_the_first_listing_and_nothing_else(spark, tmp_path, feed, schedule):
     states, later = PostingStates(spark, str(tmp_path)), NOON + timedelta(hours=1)
     feed.deliver(posting(1, "a"), posting(2, "b"), posting(3, "c"))
     states.follow(feed.stream, schedule).awaitTermination()
-    feed.deliver(posting(4, "a", title="Old", listed_at=LONG_AGO), posting(5, "b", title=None, listed_at=later))
+    feed.deliver(
+        posting(4, "a", title="Old", listed_at=LONG_AGO),
+        posting(5, "b", title=None, listed_at=later),
+    )
     crash_and_restart(lambda: states.follow(feed.stream, schedule), after_writing="changes")
-    assert sorted(values(states.read(), "job_url", "first_listed_at", "last_listed_at", "title")) == [
+    columns = ("job_url", "first_listed_at", "last_listed_at", "title")
+    assert sorted(values(states.read(), *columns)) == [
         ("a", LONG_AGO, NOON, "Cook"),
         ("b", NOON, later, None),
         ("c", NOON, NOON, "Cook"),
@@ -138,14 +146,22 @@ def test_a_posting_counts_once_on_its_own_day_however_late(spark, tmp_path, feed
 
     feed.deliver(posting(1, "a"), posting(1, "a"), posting(2, "seen"))
     start().awaitTermination()
-    feed.deliver(posting(1, "a"), posting(3, None, date_posted=None), posting(4, "a", listed_at=LONG_AGO, site=None))
+    feed.deliver(
+        posting(1, "a"),
+        posting(3, None, date_posted=None),
+        posting(4, "a", listed_at=LONG_AGO, site=None),
+    )
     crash_and_restart(start, after_writing="snapshots")
-    assert sorted(values(counts.read())) == [(LONG_AGO.date(), None, 1, 0, 1), (DAY, "indeed", 3, 1, 2)]
+    assert sorted(values(counts.read())) == [
+        (LONG_AGO.date(), None, 1, 0, 1),
+        (DAY, "indeed", 3, 1, 2),
+    ]
 
 
 def test_a_runs_status_follows_both_streams(spark, tmp_path, found, schedule):
     health = RunHealth(spark, str(tmp_path))
-    errors = Inbox(spark, tmp_path / "errors", "run_id long, search_title string, search_location string")
+    schema = "run_id long, search_title string, search_location string"
+    errors = Inbox(spark, tmp_path / "errors", schema)
 
     def start():
         return health.follow(found.stream, errors.stream, schedule)
@@ -166,7 +182,8 @@ def test_a_runs_status_follows_both_streams(spark, tmp_path, found, schedule):
 
 def test_pickups_are_paired_once_whichever_side_comes_first(spark, tmp_path, feed, found, schedule):
     pickups, week = PostingPickups(spark, str(tmp_path)), timedelta(hours=168)
-    starts = [(1, NOON + timedelta(seconds=119)), (2, NOON + week), (3, NOON + week + timedelta(seconds=1))]
+    second = timedelta(seconds=1)
+    starts = [(1, NOON + 119 * second), (2, NOON + week), (3, NOON + week + second)]
     runs = table(spark, "run_id long, started_at timestamp_ntz", starts)
 
     def start():
