@@ -17,10 +17,15 @@ MAX_HOT_KEYS = 10_000
 MAX_NARROWING_KEYS = 1_000_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows. It comes from file sizes, without running a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def join_on(

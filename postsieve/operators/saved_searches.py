@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postsieve.columns import SEARCH_COLUMNS
 from postsieve.functions.dates import LOOK_BACKS, first_day, moment
 from postsieve.operators.cleaning import clean_batch
-from postsieve.operators.joins import fits_broadcast, spread_join
+from postsieve.operators.joins import fits_broadcast, narrow_to, spread_join
 from postsieve.operators.search import (
     EXCLUDED_SITES,
     RESULTS_PER_SEARCH,
@@ -88,8 +88,9 @@ def _ranked_lists(
 ) -> DataFrame:
     postings = searchable(_in_reach(feed, times), "site", "listed_at")
     terms = searches.select("term").distinct()
+    titled = contains_join(postings, "title_key", terms, "term", spread_by=["posting_id"])
     matched = (
-        contains_join(postings, "title_key", terms, "term", spread_by=["posting_id"])
+        narrow_to(titled, searches, ["location_key", "term"])
         .withColumn("as_of", F.explode(F.array(*map(moment, sorted(set(times))))))
         .withColumn("hours_old", F.explode(F.lit(list(LOOK_BACKS))))
     )

@@ -17,7 +17,7 @@ from postsieve.operators.cleaning import batch_label, clean_batch, clean_runs, l
 from postsieve.operators.joins import narrow_to
 from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
 from postsieve.operators.search import SearchSpec, check_look_back, collect_batch, collect_runs
-from postsieve.plans.rebuild import History, absorb_history
+from postsieve.plans.rebuild import NO_HISTORY, History, absorb_history
 from postsieve.reports.collection import clean_stats
 from postsieve.sources.batch_table import Stored
 from postsieve.sources.boards import BoardClient, fetch_searches
@@ -120,7 +120,7 @@ def run_cycle(
     source: DataFrame | BoardClient,
     spec: SearchSpec,
     run: Run,
-    history: History = History(),
+    history: History = NO_HISTORY,
 ) -> Report:
     """Rebuild the ledger, collect a batch, report what is new and remember it.
 

@@ -1,13 +1,13 @@
 """Jobs on a data folder of CSV files: filter, view, import and audit."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import VIEW_COLUMNS
-from postsieve.operators.joins import join_on, narrow_to
+from postsieve.operators.joins import narrow_to
 from postsieve.operators.novelty import distinct_keys, first_file_sightings, unseen
 from postsieve.operators.settings import keep_listed
 from postsieve.plans.cycle import Report
@@ -15,15 +15,14 @@ from postsieve.reports.files import audit_files
 from postsieve.reports.views import view_columns
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, latest_path, matches
 from postsieve.sources.csv_records import (
-    file_statuses,
-    only_records,
-    read_records,
+    parse_fields,
     rejected,
     scan_batch,
     skip_bad_files,
+    stage_records,
     with_types,
 )
-from postsieve.sources.scratch import materialize, write_table
+from postsieve.sources.scratch import write_table
 from postsieve.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,7 +39,8 @@ def filter_batch(store: Store, batch: DataFrame, run_id: int | None = None) -> R
     """
     store.ledger.require()
     run_id = store.next_run_id() if run_id is None else run_id
-    return _report_and_remember(store, batch, run_id, unseen)
+    new = unseen(batch, _seen(store, batch, run_id))
+    return _report_and_remember(store, new, batch.count(), run_id)
 
 
 def filter_files(
@@ -54,15 +54,14 @@ def filter_files(
     store.ledger.require()
     run_id = store.next_run_id() if run_id is None else run_id
     if paths is None:
-        records = materialize(read_records(files.where(matches(RAW_FILES))), "records")
-        statuses = file_statuses(records)
+        records, statuses = stage_records(files.where(matches(RAW_FILES)))
     else:
         named = store.spark.createDataFrame([(path,) for path in set(paths)], "path string")
-        chosen = keep_listed(files, named, "path", spread_by=["path"])
-        records = materialize(read_records(chosen), "records")
-        statuses = join_on(named, file_statuses(records), ["path"], "left").fillna("missing")
+        records, found = stage_records(keep_listed(files, named, "path", spread_by=["path"]))
+        statuses = named.join(found, "path", "left").fillna({"status": "missing"})
 
-    report = _report_and_remember(store, only_records(records), run_id, first_file_sightings)
+    new = first_file_sightings(records, _seen(store, records, run_id))
+    report = _report_and_remember(store, parse_fields(new), records.count(), run_id)
     logged = store.file_log.write(statuses, run_id)
     if n_skipped := rejected(logged.rows).count():
         log.warning("skipped %d files, see %s", n_skipped, store.file_log.folder(run_id))
@@ -101,12 +100,13 @@ def audit_folder(files: DataFrame, folder: str) -> DataFrame:
     return audit
 
 
-def _report_and_remember(
-    store: Store, records: DataFrame, run_id: int, keep: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Report:
-    seen = narrow_to(store.ledger.seen_by_others(run_id), records, ["job_url"])
-    new = store.file_reports.write(keep(records, seen), run_id)
-    store.ledger.record(distinct_keys(new.rows, ["run_id", "job_url"]), [run_id])
-    report = Report(new.rows, records.count(), new.n_rows)
+def _seen(store: Store, records: DataFrame, run_id: int) -> DataFrame:
+    return narrow_to(store.ledger.seen_by_others(run_id), records, ["job_url"])
+
+
+def _report_and_remember(store: Store, new: DataFrame, n_total: int, run_id: int) -> Report:
+    stored = store.file_reports.write(new, run_id)
+    store.ledger.record(distinct_keys(stored.rows, ["run_id", "job_url"]), [run_id])
+    report = Report(stored.rows, n_total, stored.n_rows)
     log.info("filtered %s", report)
     return report

@@ -33,6 +33,9 @@ class History:
     ledger: DataFrame | None = None
 
 
+NO_HISTORY = History()
+
+
 @dataclass(frozen=True)
 class Rebuild:
     """What a rebuild found: the files that it skipped, and the URLs in each source."""
@@ -41,17 +44,20 @@ class Rebuild:
     breakdown: DataFrame
 
 
-def absorb_history(store: Store, history: History = History()) -> None:
+def absorb_history(store: Store, history: History = NO_HISTORY) -> None:
     """Add the URLs of the usable raw files and of the older ledger, and list the skipped files.
 
     With no history at all this creates an empty ledger. It also repairs the ledger from the runs
     that have a stored report but were never recorded. A stored batch that was never reported is
     left alone, so its postings are not lost.
     """
-    _absorb(store, _index_of(history.files), history.ledger)
+    index = None if history.files is None else _index_of(history.files)
+    has_history = index is not None or history.ledger is not None
+    if has_history or _unrecorded_runs(store) or not store.ledger.exists():
+        _absorb(store, index, history.ledger)
 
 
-def rebuild_ledger(store: Store, history: History = History()) -> Rebuild:
+def rebuild_ledger(store: Store, history: History = NO_HISTORY) -> Rebuild:
     """Do what `absorb_history` does, and also store how many URLs each source holds."""
     files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
     index, before = _index_of(files), union_results([store.ledger.entries(), history.ledger])
@@ -66,23 +72,24 @@ def record_runs(store: Store, batches: DataFrame, run_ids: Sequence[int]) -> Non
     store.ledger.record(new, run_ids)
 
 
-def _index_of(files: DataFrame | None) -> DataFrame | None:
-    return None if files is None else materialize(url_index(files, RAW_FILES), "urls")
+def _index_of(files: DataFrame) -> DataFrame:
+    return materialize(url_index(files, RAW_FILES), "urls")
+
+
+def _unrecorded_runs(store: Store) -> list[int]:
+    return sorted(set(store.reports.ids()) - set(store.ledger.run_ids()))
 
 
 def _absorb(store: Store, index: DataFrame | None, older: DataFrame | None) -> int:
+    if run_ids := _unrecorded_runs(store):
+        record_runs(store, store.reports.read(run_ids, _RUN_URLS), run_ids)
+    # What those runs held back was seen too, even if the ledger that said so is lost.
+    held_back = store.batches.read(set(run_ids) & set(store.batches.ids()), _RUN_URLS)
+
     file_urls = None if index is None else indexed_urls(index)
-    added = store.ledger.absorb(union_results([_recover_runs(store), file_urls, older]))
+    added = store.ledger.absorb(union_results([held_back, file_urls, older]))
     (import_id,) = added.ids
     log.info("added %d URLs to the ledger", added.n_rows)
     if index is not None and (n_skipped := store.rejects.write(rejected(index), import_id).n_rows):
         log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(import_id))
     return import_id
-
-
-def _recover_runs(store: Store) -> DataFrame:
-    """Record the reports that the ledger lacks, and return all the URLs that their runs saw."""
-    run_ids = sorted(set(store.reports.ids()) - set(store.ledger.run_ids()))
-    if run_ids:
-        record_runs(store, store.reports.read(run_ids, _RUN_URLS), run_ids)
-    return store.batches.read(set(run_ids) & set(store.batches.ids()), _RUN_URLS)

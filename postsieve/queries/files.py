@@ -143,7 +143,7 @@ def largest_raw_file(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Tables(spark, data_dir).files
 
     def records() -> DataFrame:
-        usable = csv_records.parse_files(files.where(matches(RAW_FILES))).where("status = 'ok'")
+        usable = csv_records.inspect_files(files.where(matches(RAW_FILES))).where("status = 'ok'")
         sizes = usable.select("path", F.size("records").alias("n_records"))
         largest = sizes.orderBy(F.desc("n_records"), "path").first()
         if largest is None:

@@ -9,14 +9,14 @@ from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import unseen
 from postsieve.operators.tallies import add_up, url_membership
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches
-from postsieve.sources.csv_records import indexed_urls, parse_files, url_index
+from postsieve.sources.csv_records import indexed_urls, inspect_files, url_index
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """The status of every file, and for usable ones their records, short records and null URLs."""
     relevant = matches(RAW_FILES) | matches(OUTPUT_FILES)
     records = (
-        parse_files(files.where(relevant))
+        inspect_files(files.where(relevant))
         .withColumn("record", F.explode_outer("records"))
         .withColumn("fields", csv_text.split_fields(F.col("record")))
     )
@@ -46,7 +46,7 @@ def header_drift(files: DataFrame) -> DataFrame:
         ),
     )
     per_column = (
-        parse_files(files.where(matches(RAW_FILES)))
+        inspect_files(files.where(matches(RAW_FILES)))
         .where(F.col("status") == "ok")
         .select("modified_at", "header", F.posexplode(n_filled).alias("index", "n_values"))
         .withColumns({"column_name": F.get("header", "index"), "position": F.col("index") + 1})

@@ -1,8 +1,12 @@
 """Reading the records of a table of CSV files, each file by its own header.
 
-Files are spread over the cluster and each is parsed where it is read, with no shuffle. A file is
-usable, with status `ok`, unless it is `empty`, `malformed` (an open quote, or a record with more
-fields than the header) or has `no_key` (no `job_url` column). An unusable file gives no records.
+A file is usable, with status `ok`, unless it is `empty`, `malformed` (an open quote, or a record
+with more fields than the header) or has `no_key` (no `job_url` column). An unusable file gives no
+records.
+
+Quoted line breaks mean that a file must be cut into records by the task that reads it. Parsing the
+fields is most of the work and a step of its own, so that a job can store the cut records and then
+parse them anywhere, or parse only those that it keeps.
 """
 
 from collections.abc import Sequence
@@ -13,57 +17,57 @@ from pyspark.sql import functions as F
 from postsieve.columns import BATCH_COLUMNS, POSTING_TYPES
 from postsieve.errors import MissingInputError, UnusableFileError
 from postsieve.functions import csv_text
+from postsieve.operators.joins import estimated_bytes
 from postsieve.sources.csv_folder import RAW_FILES, latest_path, matches
 from postsieve.sources.scratch import materialize
 
-_FILE_COLUMNS = ("path", "modified_at", "status")
+# Spark gives a task at least this much of a stored table.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame) -> DataFrame:
     """One row per file, with its `status`, its `header` names and the text of its `records`."""
-    content = F.col("content")
-    header = F.transform(
-        csv_text.split_fields(csv_text.first_record(content)), csv_text.field_value
-    )
-    split = files.withColumn("header", _once(header)).withColumn(
-        "lines", _once(csv_text.split_records(content, F.size("header")))
-    )
-    status = (
-        F.when(F.size("lines") == 0, "empty")
-        .when(F.element_at("lines", -1) == "", "malformed")
-        .when(F.array_contains("header", "job_url"), "ok")
-        .otherwise("no_key")
-    )
-    records = F.when(status == "ok", F.slice("lines", 2, F.size("lines")))
-    return split.select(
-        "path", "modified_at", status.alias("status"), "header", records.alias("records")
-    )
+    # Text compresses so well that a small archive is much parsing for very few tasks.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(files) < cores * _MIN_SPLIT_BYTES
+    return _inspect(files.repartition(cores, "path") if is_small else files)
 
 
-def read_records(
-    files: DataFrame, columns: Sequence[str] = BATCH_COLUMNS, null_tokens: Sequence[str] = ()
-) -> DataFrame:
-    """One row per record, with its file, its `record_no` from 0 and the named columns as text.
+def cut_records(files: DataFrame) -> DataFrame:
+    """One row per record, with its file, `record_no` from 0 and `job_url`, for `parse_fields`.
 
-    `extra_columns` maps the file's other columns to their text. Only empty fields are null, unless
-    `null_tokens` such as `N/A` are given. So that nothing about the files is lost, a file without
-    records still gives one row, whose `record_no` is null.
+    So that no file's status is lost, a file without records gives one row with a null `record_no`.
     """
-    unknown = F.array_except(F.array_compact("header"), F.lit(list(columns)))
-    extra = F.map_from_arrays("unknown", F.transform("unknown", _value_named))
-    records = _explode_values(parse_files(files).withColumn("unknown", unknown), null_tokens)
-    named = [_value_named(name).alias(name) for name in columns]
-    return records.select(*_FILE_COLUMNS, "record_no", *named, extra.alias("extra_columns"))
+    known = F.lit(list(BATCH_COLUMNS))
+    unknown = F.array_except(F.array_compact("header"), known)
+    extra = F.map_from_arrays(unknown, F.transform(unknown, _position))
+    return (
+        inspect_files(files)
+        .withColumns({"positions": F.transform(known, _position), "extra_positions": extra})
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumn("job_url", csv_text.field_at(F.col("record"), _position("job_url")))
+        .withColumn("job_url", csv_text.field_value(F.col("job_url")))
+        .drop("header", "records")
+    )
+
 
+def stage_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store `cut_records`, and return the records and the `path` and `status` of every file."""
+    staged = materialize(cut_records(files), "records")
+    statuses = staged.where(F.zeroifnull("record_no") == 0).select("path", "status")
+    return staged.where(F.col("record_no").isNotNull()), statuses
 
-def only_records(records: DataFrame) -> DataFrame:
-    """The rows of `read_records` that stand for a record."""
-    return records.where(F.col("record_no").isNotNull()).drop("status")
 
+def parse_fields(records: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """The batch columns of cut records as text, and a map of their file's `extra_columns`.
 
-def file_statuses(records: DataFrame) -> DataFrame:
-    """The `path` and `status` of every file behind the rows of `read_records`."""
-    return records.where(F.coalesce("record_no", F.lit(0)) == 0).select("path", "status")
+    Only empty fields are null, unless `null_tokens` such as `N/A` are given.
+    """
+    known = [_value(F.col("positions")[n]).alias(name) for n, name in enumerate(BATCH_COLUMNS)]
+    extra = F.transform_values("extra_positions", lambda _name, position: _value(position))
+    return _with_values(records.where(F.col("record_no").isNotNull()), null_tokens).select(
+        "path", "modified_at", "record_no", *known, extra.alias("extra_columns")
+    )
 
 
 def rejected(statuses: DataFrame) -> DataFrame:
@@ -75,13 +79,13 @@ def scan_history(
     files: DataFrame, glob: str = RAW_FILES, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
     """The records of all usable files that match `glob`, as text, each with its file's `path`."""
-    return only_records(read_records(files.where(matches(glob)), null_tokens=null_tokens))
+    return parse_fields(cut_records(files.where(matches(glob))), null_tokens)
 
 
 def skip_bad_files(files: DataFrame, glob: str = RAW_FILES) -> tuple[DataFrame, DataFrame]:
-    """What `scan_history` gives, and the files that it skips, from a single parse."""
-    records = materialize(read_records(files.where(matches(glob))), "records")
-    return only_records(records), rejected(file_statuses(records))
+    """What `scan_history` gives, and the files that it skips, from reading each file once."""
+    records, statuses = stage_records(files.where(matches(glob)))
+    return parse_fields(records), rejected(statuses)
 
 
 def with_types(records: DataFrame) -> DataFrame:
@@ -97,10 +101,10 @@ def with_types(records: DataFrame) -> DataFrame:
 
 def url_index(files: DataFrame, glob: str) -> DataFrame:
     """One row per matching file, with its `status` and, if it is usable, its distinct `urls`."""
-    position = F.array_position("header", "job_url")
-    fields = F.transform("records", lambda record: csv_text.field_at(record, position))
+    fields = F.transform("records", lambda record: csv_text.field_at(record, _position("job_url")))
     urls = F.array_distinct(F.array_compact(F.transform(fields, csv_text.field_value)))
-    return parse_files(files.where(matches(glob))).select(*_FILE_COLUMNS, _once(urls).alias("urls"))
+    inspected = inspect_files(files.where(matches(glob)))
+    return inspected.select("path", "modified_at", "status", _once(urls).alias("urls"))
 
 
 def indexed_urls(index: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ def indexed_urls(index: DataFrame) -> DataFrame:
     return index.select("path", "modified_at", F.explode("urls").alias("job_url"))
 
 
-def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ("job_url",)) -> DataFrame:
+def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> DataFrame:
     """The records of one file as text, under all the file's own columns.
 
     Spark cannot hold two columns whose names differ only in case, and `run_id` names the folder of
@@ -118,16 +122,19 @@ def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ("job_url"
         MissingInputError: there is no such file.
         UnusableFileError: the file is unusable or lacks one of the `required` columns.
     """
-    parsed = parse_files(files.where(F.col("path") == path))
-    file = parsed.select("status", "header").first()
+    inspected = _inspect(files.where(F.col("path") == path))
+    file = inspected.select("status", "header").first()
     if file is None:
         raise MissingInputError(f"{path} does not exist")
     if file.status in ("empty", "malformed"):
         raise UnusableFileError(f"{path} is {file.status}")
     if lacking := sorted({"job_url", *required} - set(file.header)):
         raise UnusableFileError(f"{path} has no column {', '.join(lacking)}")
-    values = [_value_named(name).alias(alias) for name, alias in _aliases(file.header).items()]
-    return _explode_values(parsed).where(F.col("record_no").isNotNull()).select(*values)
+    columns = [
+        _value(file.header.index(name) + 1).alias(alias)
+        for name, alias in _aliases(file.header).items()
+    ]
+    return _with_values(inspected.select(F.explode("records").alias("record"))).select(*columns)
 
 
 def latest_batch(files: DataFrame, glob: str = RAW_FILES) -> DataFrame:
@@ -135,21 +142,42 @@ def latest_batch(files: DataFrame, glob: str = RAW_FILES) -> DataFrame:
     return scan_batch(files, latest_path(files, glob))
 
 
+def _inspect(files: DataFrame) -> DataFrame:
+    content = F.col("content")
+    header_fields = csv_text.split_fields(csv_text.first_record(content))
+    headed = files.withColumn("header", _once(F.transform(header_fields, csv_text.field_value)))
+    lined = headed.withColumn("lines", _once(csv_text.split_records(content, F.size("header"))))
+    status = (
+        F.when(F.size("lines") == 0, "empty")
+        .when(F.element_at("lines", -1) == "", "malformed")
+        .when(F.array_contains("header", "job_url"), "ok")
+        .otherwise("no_key")
+    )
+    records = F.when(status == "ok", F.slice("lines", 2, F.size("lines")))
+    return lined.select(
+        "path", "modified_at", status.alias("status"), "header", records.alias("records")
+    )
+
+
 def _once(value: Column) -> Column:
     """Keep the optimizer from copying a costly expression into each filter that uses it."""
     return F.explode(F.array(value))
 
 
-def _explode_values(parsed: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+def _position(name: Column | str) -> Column:
+    """A column's first place in the header, from 1; 0 if the file lacks it."""
+    return F.array_position("header", name).cast("int")
+
+
+def _with_values(records: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
     values = F.transform(csv_text.split_fields(F.col("record")), csv_text.field_value)
     if null_tokens:
         values = F.transform(values, lambda value: F.when(~value.isin(*null_tokens), value))
-    records = parsed.select("*", F.posexplode_outer("records").alias("record_no", "record"))
     return records.withColumn("values", _once(values))
 
 
-def _value_named(name: Column | str) -> Column:
-    return F.get("values", (F.array_position("header", name) - 1).cast("int"))
+def _value(position: Column | int) -> Column:
+    return F.get("values", position - 1)
 
 
 def _aliases(header: Sequence[str | None]) -> dict[str, str]:

@@ -37,12 +37,6 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getModificationTime()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def make_temporary_folder(
     spark: SparkSession, parent: str, prefix: str
 ) -> tuple[str, Callable[[], None]]:

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.columns import FILES_SCHEMA
 from postsieve.operators.search import SearchSpec
-from postsieve.sources import filesystem
-
-# Spark gives a task at least this much of a file.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class Tables:
@@ -41,12 +37,7 @@ class Tables:
     @cached_property
     def files(self) -> DataFrame:
         """The data folder before the first run, one row per file."""
-        files = self._read("csv_files", FILES_SCHEMA)
-        # Text compresses so well that a small archive is much parsing for very few tasks.
-        cores = self.spark.sparkContext.defaultParallelism
-        if filesystem.total_bytes(self.spark, self.path("csv_files")) < cores * _MIN_SPLIT_BYTES:
-            return files.repartition(cores, "path")
-        return files
+        return self._read("csv_files", FILES_SCHEMA)
 
     @cached_property
     def runs(self) -> DataFrame:

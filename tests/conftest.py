@@ -27,6 +27,7 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
