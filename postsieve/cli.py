@@ -9,22 +9,22 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve.errors import InputError, MissingInputError
+from postsieve.errors import InputError, MissingInputError, UnusableFileError
 from postsieve.functions.dates import DAILY_HOURS, LOOK_BACKS, WEEKLY_HOURS
-from postsieve.operators.cleaning import newest_first, sort_newest
+from postsieve.operators.cleaning import sort_newest
 from postsieve.operators.search import SearchSpec
 from postsieve.plans import cycle, files
 from postsieve.plans.rebuild import History, rebuild_ledger
 from postsieve.reports.views import preview_top, view_columns
 from postsieve.session import build_session
 from postsieve.sources import filesystem
-from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.boards import BoardClient
 from postsieve.sources.csv_folder import LEDGER_FILE, read_folder, watch_folder
 from postsieve.sources.csv_records import latest_batch, scan_batch
-from postsieve.sources.ledger import scan_ledger, write_ledger
+from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from postsieve.sources.store import Store
 from postsieve.streaming.cycles import stream_unseen
 from postsieve.streaming.deliveries import Schedule
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("postsieve").setLevel(logging.INFO)
     try:
         options.job(build_session(), options)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"postsieve: {error}", file=sys.stderr)
         return 1
     return 0
@@ -113,9 +113,12 @@ def view(spark: SparkSession, options: Options) -> None:
 def export(spark: SparkSession, options: Options) -> None:
     """Write a stored report as CSV, newest first."""
     run_id, report = _stored_report(Store(spark, options.store), options.run_id)
-    exports = BatchTable(spark, options.to, file_format="csv")
-    exports.write(report, run_id, newest_first(report))
-    print(exports.folder(run_id))
+    print(f"wrote {files.export_csv(report, [run_id], options.to).n_rows} rows of run {run_id}")
+
+
+def compact_ledger(spark: SparkSession, options: Options) -> None:
+    """Bucket the ledger by URL, so that later runs do not shuffle it."""
+    Store(spark, options.store).ledger.compact(options.buckets)
 
 
 def export_ledger(spark: SparkSession, options: Options) -> None:
@@ -148,10 +151,13 @@ def _search(
 ) -> tuple[DataFrame | BoardClient, SearchSpec, cycle.Run]:
     spark, client = store.spark, options.client
     source = pkgutil.resolve_name(client) if client else spark.read.parquet(options.feed)
-    settings = tomllib.loads(options.searches.read_text(encoding="utf-8"))
+    try:
+        spec = SearchSpec.from_lists(spark, **tomllib.loads(options.searches.read_text("utf-8")))
+    except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+        raise UnusableFileError(f"cannot use {options.searches}: {error}") from error
     run_id = store.next_run_id() if options.run_id is None else options.run_id
     run = cycle.Run(run_id, options.as_of or datetime.now(), options.hours)
-    return source, SearchSpec.from_lists(spark, **settings), run
+    return source, spec, run
 
 
 def _history(spark: SparkSession, data: str | None) -> History:
@@ -213,6 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", nargs="?", help="a report within --data; the latest by default")
     sub.add_argument("--rows", type=int, default=200, help="how many rows to print")
     command("export", export, "--store --to", "--run-id")
+    sub = command("compact-ledger", compact_ledger, "--store")
+    sub.add_argument("--buckets", type=int, required=True, help="as many as shuffle partitions")
     command("export-ledger", export_ledger, "--store --to")
     command("import-ledger", import_ledger, "--store").add_argument("path", help="a CSV ledger")
     command("import-history", import_history, "--data --to")

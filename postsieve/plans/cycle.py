@@ -1,7 +1,7 @@
 """A run from search to report, for one run or for many at once.
 
-A run writes three things in order: its batch, its report, and its keys in the ledger. Each write
-replaces only what belongs to that run, so a run that stopped anywhere is simply run again.
+A run writes three things in order: its batch, its report, and its keys in the ledger. None of the
+writes does harm when repeated, so a run that stopped anywhere is simply run again.
 """
 
 import logging
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.dates import LOOK_BACKS, look_back_kind, report_label
 from postsieve.operators.cleaning import batch_label, clean_batch, clean_runs, label_runs
-from postsieve.operators.joins import narrow_to
-from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
+from postsieve.operators.novelty import first_sightings
 from postsieve.operators.search import SearchSpec, check_look_back, collect_batch, collect_runs
 from postsieve.plans.rebuild import NO_HISTORY, History, absorb_history
 from postsieve.reports.collection import clean_stats
@@ -87,12 +86,10 @@ def store_results(store: Store, results: DataFrame, runs: DataFrame) -> Stored:
 
 def write_report(store: Store, batch: Stored) -> Stored:
     """Store the unseen rows of stored batches, leaving the ledger as it is."""
-    ledger = store.ledger
-    ledger.require()
-    entries = narrow_to(ledger.entries(), batch.rows, ledger.key)
-    new = unseen_by_other_runs(batch.rows, entries, ledger.key)
+    store.ledger.require()
+    new = store.ledger.unseen(batch.rows)
     if len(batch.ids) > 1:
-        new = first_sightings(new, ledger.key)
+        new = first_sightings(new, store.ledger.key)
     if "batch_label" in new.columns:
         new = new.withColumn("batch_label", report_label(F.col("batch_label")))
     return store.write_new_batch(new, batch.ids)

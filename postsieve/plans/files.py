@@ -1,4 +1,4 @@
-"""Jobs on a data folder of CSV files: filter, view, import and audit."""
+"""Jobs on a data folder of CSV files: filter, view, import, export and audit."""
 
 import logging
 from collections.abc import Sequence
@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import VIEW_COLUMNS
+from postsieve.operators.cleaning import newest_first
 from postsieve.operators.joins import narrow_to
 from postsieve.operators.novelty import distinct_keys, first_file_sightings, unseen
 from postsieve.operators.settings import keep_listed
 from postsieve.plans.cycle import Report
 from postsieve.reports.files import audit_files
 from postsieve.reports.views import view_columns
+from postsieve.sources.batch_table import BatchTable, Stored
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, latest_path, matches
 from postsieve.sources.csv_records import (
     parse_fields,
@@ -93,6 +95,17 @@ def import_history(files: DataFrame, folder: str) -> DataFrame:
     return write_table(with_types(records), f"{folder}/history")
 
 
+def export_csv(batches: DataFrame, run_ids: Sequence[int], folder: str) -> Stored:
+    """Write the batches or reports of these runs as CSV, newest first, in one subfolder each.
+
+    CSV has no maps, so any `extra_columns` are written as JSON.
+    """
+    if "extra_columns" in batches.columns:
+        batches = batches.withColumn("extra_columns", F.to_json("extra_columns"))
+    exports = BatchTable(batches.sparkSession, folder, file_format="csv")
+    return exports.write_all(batches, run_ids, newest_first(batches))
+
+
 def audit_folder(files: DataFrame, folder: str) -> DataFrame:
     """Write every file's verdict to `folder/audit`, and the unusable files to `folder/rejected`."""
     audit = write_table(audit_files(files), f"{folder}/audit")

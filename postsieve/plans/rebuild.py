@@ -61,9 +61,9 @@ def rebuild_ledger(store: Store, history: History = NO_HISTORY) -> Rebuild:
     """Do what `absorb_history` does, and also store how many URLs each source holds."""
     files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
     index, before = _index_of(files), union_results([store.ledger.entries(), history.ledger])
-    import_id = _absorb(store, index, history.ledger)
-    breakdown = store.breakdowns.write(source_breakdown(index, before), import_id)
-    return Rebuild(rejected(index), breakdown.rows.drop("import_id"))
+    part = _absorb(store, index, history.ledger)
+    breakdown = store.breakdowns.write(source_breakdown(index, before), part)
+    return Rebuild(rejected(index), breakdown.rows.drop("part"))
 
 
 def record_runs(store: Store, batches: DataFrame, run_ids: Sequence[int]) -> None:
@@ -88,8 +88,8 @@ def _absorb(store: Store, index: DataFrame | None, older: DataFrame | None) -> i
 
     file_urls = None if index is None else indexed_urls(index)
     added = store.ledger.absorb(union_results([held_back, file_urls, older]))
-    (import_id,) = added.ids
+    (part,) = added.ids
     log.info("added %d URLs to the ledger", added.n_rows)
-    if index is not None and (n_skipped := store.rejects.write(rejected(index), import_id).n_rows):
-        log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(import_id))
-    return import_id
+    if index is not None and (n_skipped := store.rejects.write(rejected(index), part).n_rows):
+        log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(part))
+    return part

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postsieve.columns import BATCH_COLUMNS, RESULT_COLUMNS, VIEW_COLUMNS
 from postsieve.errors import InputError, MissingInputError
-from postsieve.operators.cleaning import clean_runs, newest_first, stack
+from postsieve.operators.cleaning import clean_runs, stack
 from postsieve.plans import files as file_jobs
 from postsieve.plans import rebuild
 from postsieve.plans.cycle import run_ids_of
@@ -16,9 +16,8 @@ from postsieve.queries.common import fresh_store, seeded_store
 from postsieve.reports import files as file_reports
 from postsieve.reports.views import view_columns
 from postsieve.sources import csv_records
-from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches
-from postsieve.sources.ledger import scan_ledger, write_ledger
+from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from postsieve.sources.scratch import materialize, no_rows, scratch_folder
 from postsieve.sources.tables import Tables
 
@@ -112,9 +111,8 @@ def unreported_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_batches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every cleaned batch as CSV, newest first, and read the files back with their types."""
     results = Tables(spark, data_dir).results
-    batches = clean_runs(results)
-    exports = BatchTable(spark, scratch_folder(spark, "export"), file_format="csv")
-    exported = exports.write_all(batches, run_ids_of(results), newest_first(batches))
+    folder = scratch_folder(spark, "export")
+    exported = file_jobs.export_csv(clean_runs(results), run_ids_of(results), folder)
     return exported.rows.select(*RESULT_COLUMNS)
 
 

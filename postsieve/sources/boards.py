@@ -46,15 +46,17 @@ def fetch_searches(
     """Run every search, at most `parallelism` at a time. A failed search does not stop the others.
 
     The answers are stored before they are used, so reading them twice does not ask the boards
-    twice. `schema` names the posting columns to keep; those that an answer lacks are null.
+    twice. `schema` names the typed columns, which are null where an answer lacks them. Any others
+    are kept as text in the map `extra_columns`.
     """
     grid = search_grid(spec.titles, spec.locations)
     sites = searched_sites(spec.sites).agg(F.sort_array(F.collect_set("site"))).scalar()
     tasks = parallelism or grid.sparkSession.sparkContext.defaultParallelism
     requests = grid.withColumn("sites", sites).repartition(tasks, "search_idx")
 
+    posting = f"struct<{schema}, extra_columns map<string, string>>"
     answer_schema = StructType.fromDDL(
-        f"{grid.schema.toDDL()}, message string, postings array<struct<{schema}>>"
+        f"{grid.schema.toDDL()}, message string, postings array<{posting}>"
     )
     ask = _asker(client, to_arrow_schema(answer_schema), spec.results_per_search, hours)
     answers = materialize(requests.mapInArrow(ask, answer_schema), "answers")
@@ -69,7 +71,8 @@ def fetch_searches(
 
 def _asker(client: BoardClient, answer_schema: pa.Schema, limit: int, hours: int) -> Callable:
     """The task that answers searches. As a closure it is sent to the executors by value."""
-    posting_schema = pa.schema(answer_schema.field("postings").type.value_type)
+    *typed_fields, _extra_columns = answer_schema.field("postings").type.value_type
+    typed = pa.schema(typed_fields)
 
     def postings_for(search: dict) -> list[dict]:
         found = client(
@@ -81,9 +84,13 @@ def _asker(client: BoardClient, answer_schema: pa.Schema, limit: int, hours: int
         )
         if found is None:
             return []
-        known = found.reindex(columns=posting_schema.names).astype(object)
+        known = found.reindex(columns=typed.names).astype(object)
         table = pa.Table.from_pandas(known.where(known.notna(), None), preserve_index=False)
-        return table.cast(posting_schema).to_pylist()
+        others = found.drop(columns=typed.names, errors="ignore").astype("string")
+        return [
+            {**posting, "extra_columns": extra.dropna().to_dict()}
+            for posting, (_, extra) in zip(table.cast(typed).to_pylist(), others.iterrows())
+        ]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

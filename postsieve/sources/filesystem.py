@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +25,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, which means the same from any working folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the top of its file system, without scheme or host."""
     filesystem, location = _locate(spark, path)
@@ -37,6 +43,12 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getModificationTime()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+
+
 def make_temporary_folder(
     spark: SparkSession, parent: str, prefix: str
 ) -> tuple[str, Callable[[], None]]:

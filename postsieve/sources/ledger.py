@@ -1,41 +1,56 @@
-"""The stored ledger of seen keys, and its exchange as a one-column table."""
+"""The stored ledger of seen keys."""
 
-import logging
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postsieve.errors import InputError, MissingLedgerError, UnusableFileError
-from postsieve.operators.joins import join_on
-from postsieve.operators.novelty import distinct_keys, non_null_keys
+from postsieve.errors import MissingLedgerError
+from postsieve.operators.cleaning import stack
+from postsieve.operators.joins import join_on, narrow_to
+from postsieve.operators.novelty import distinct_keys, non_null_keys, unseen_by_other_runs
 from postsieve.sources import filesystem
-from postsieve.sources.batch_table import FORMAT_OPTIONS, BatchTable, Stored
-from postsieve.sources.scratch import no_rows
+from postsieve.sources.batch_table import BatchTable, Stored
 
-log = logging.getLogger(__name__)
+
+class _Compaction(NamedTuple):
+    """A bucketed copy of the parts up to `last_part`. Its name serves for its folder and table."""
+
+    last_part: int
+    n_buckets: int
+    token: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Compaction":
+        _, last_part, n_buckets, token = name.split("_")
+        return cls(int(last_part), int(n_buckets), token)
+
+    @property
+    def name(self) -> str:
+        return f"ledger_{self.last_part}_{self.n_buckets}_{self.token}"
 
 
 class Ledger:
     """A set of keys that only grows, in which each key belongs to the run that first reported it.
 
-    Every change adds one folder with just the missing keys, so its cost does not grow with what is
-    already stored and a stop half-way leaves the ledger as it was. Because a run's own keys do not
-    count as seen for that run, running it again reports the same rows.
+    Every change appends one numbered part with just the missing keys, so nothing is rewritten and
+    a stop half-way leaves the ledger as it was. Because a run's own keys do not count as seen for
+    that run, running it again reports the same rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str = "job_url string"):
+        self.spark = spark
         self.path = path
         self.key = StructType.fromDDL(key_schema).fieldNames()
-        self._key_schema = key_schema
-        self._imported = BatchTable(spark, f"{path}/imported", "import_id")
-        self._reported = BatchTable(spark, f"{path}/reported", "run_id")
+        self._schema = f"{key_schema}, first_run_id long"
+        self._parts = BatchTable(spark, f"{path}/parts", "part")
 
     def exists(self) -> bool:
         """Whether the ledger has been created, even if empty."""
-        return bool(self._imported.ids())
+        return bool(self._parts.ids())
 
     def require(self) -> None:
         """Refuse to go on without a ledger."""
@@ -43,62 +58,82 @@ class Ledger:
             raise MissingLedgerError(f"there is no ledger in {self.path}; run `seen` first")
 
     def run_ids(self) -> list[int]:
-        """The runs that have been recorded."""
-        return self._reported.ids()
+        """The runs whose keys have all been recorded."""
+        return sorted(map(int, filesystem.child_names(self.spark, f"{self.path}/runs")))
 
     def entries(self) -> DataFrame:
         """Each key once, with the `first_run_id` that reported it; null for an imported key."""
-        imported = self._imported.read(schema=self._key_schema).drop("import_id")
-        reported = self._reported.read(schema=f"{self._key_schema}, run_id long")
-        entries = imported.unionByName(reported, allowMissingColumns=True)
-        return entries.withColumnRenamed("run_id", "first_run_id")
+        return stack(*self._sections())
 
     def seen_by_others(self, run_id: int) -> DataFrame:
         """The entries that count as seen for one run."""
         return self.entries().where(~F.col("first_run_id").eqNullSafe(run_id))
 
+    def unseen(self, batches: DataFrame) -> DataFrame:
+        """The rows of stored, cleaned batches whose key is null, unknown or their own run's."""
+        new = batches
+        for section in self._sections():
+            new = unseen_by_other_runs(new, narrow_to(section, batches, self.key), self.key)
+        return new
+
     def absorb(self, rows: DataFrame) -> Stored:
         """Add the keys of rows that were seen elsewhere, creating the ledger if need be."""
-        missing = join_on(distinct_keys(rows, self.key), self.entries(), self.key, "left_anti")
-        return self._imported.write(missing, max(self._imported.ids(), default=0) + 1)
+        missing = distinct_keys(rows, self.key)
+        for section in self._sections():
+            missing = join_on(missing, section, self.key, "left_anti")
+        return self._append(missing.withColumn("first_run_id", F.lit(None)))
 
     def record(self, reported: DataFrame, run_ids: Sequence[int]) -> None:
         """Add the keys that these runs found unseen and have reported. None may come twice."""
-        keys = non_null_keys(reported, ["run_id", *self.key])
-        if repeated := set(run_ids) & set(self.run_ids()):
-            keys = keys.unionByName(self._reported.read(repeated, keys.schema)).distinct()
-        self._reported.write_all(keys, run_ids)
-
-
-def write_ledger(ledger: DataFrame, path: str, file_format: str = "csv") -> None:
-    """Export the distinct URLs to a new folder. An empty URL is left out, as CSV cannot hold it."""
-    urls = distinct_keys(ledger).where(F.col("job_url") != "")
-    urls.write.save(path, file_format, **FORMAT_OPTIONS[file_format])
-
-
-def scan_ledger(
-    spark: SparkSession, path: str, file_format: str = "csv", *, strict: bool = True
-) -> DataFrame:
-    """The URLs in an exported ledger, which is one file or a folder of like files.
-
-    A ledger that is missing or has no `job_url` column is an error if `strict`, and else empty.
-    """
-    try:
-        return non_null_keys(_read_export(spark, path, file_format))
-    except InputError as error:
-        if strict:
-            raise
-        log.warning("going on without the exported ledger: %s", error)
-        return no_rows(spark, "job_url string")
-
-
-def _read_export(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    if not filesystem.exists(spark, path):
-        raise MissingLedgerError(f"{path} does not exist")
-    try:
-        rows = spark.read.load(path, file_format, **FORMAT_OPTIONS[file_format])
-    except AnalysisException as error:
-        raise UnusableFileError(f"{path} holds no {file_format} files") from error
-    if "job_url" not in rows.columns:
-        raise UnusableFileError(f"{path} has no column job_url")
-    return rows
+        keys = non_null_keys(reported, [*self.key, "run_id"]).toDF(*self.key, "first_run_id")
+        from_earlier_attempts = self.entries().where(F.col("first_run_id").isin(*run_ids))
+        self._append(join_on(keys, from_earlier_attempts, self.key, "left_anti"))
+        for run_id in run_ids:
+            filesystem.make_folder(self.spark, f"{self.path}/runs/{run_id}")
+
+    def compact(self, n_buckets: int) -> None:
+        """Copy all entries into one table that is bucketed by key, and read them there from now on.
+
+        A batch of any size is then joined to these entries without shuffling them, and thousands of
+        small parts are no longer opened. Spark keeps bucketing in its catalog, so the copy is
+        registered there as an external table.
+        """
+        self.require()
+        copy = _Compaction(self._parts.ids()[-1], n_buckets, uuid.uuid4().hex)
+        (
+            self.entries()
+            .repartition(n_buckets, *self.key)
+            .write.bucketBy(n_buckets, *self.key)
+            .sortBy(*self.key)
+            .saveAsTable(copy.name, "parquet", path=self._folder_of(copy))
+        )
+
+    def _append(self, entries: DataFrame) -> Stored:
+        typed = entries.withColumn("first_run_id", F.col("first_run_id").cast("long"))
+        return self._parts.write(typed, max(self._parts.ids(), default=0) + 1)
+
+    def _sections(self) -> list[DataFrame]:
+        """The latest complete compaction, if there is one, and the parts appended since."""
+        names = filesystem.child_names(self.spark, f"{self.path}/compacted")
+        for copy in sorted(map(_Compaction.named, names), reverse=True):
+            if filesystem.exists(self.spark, f"{self._folder_of(copy)}/_SUCCESS"):
+                return [self._open(copy), self._parts_after(copy.last_part)]
+        return [self._parts_after(0)]
+
+    def _parts_after(self, last_part: int) -> DataFrame:
+        later = [part for part in self._parts.ids() if part > last_part]
+        return self._parts.read(later, self._schema).drop("part")
+
+    def _open(self, copy: _Compaction) -> DataFrame:
+        """Read a compaction, declaring it anew if the catalog did not outlive its session."""
+        key = ", ".join(self.key)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {copy.name} ({self._schema}) USING parquet "
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {copy.n_buckets} BUCKETS "
+            "LOCATION :folder",
+            {"folder": self._folder_of(copy)},
+        )
+        return self.spark.table(copy.name)
+
+    def _folder_of(self, copy: _Compaction) -> str:
+        return filesystem.qualified_path(self.spark, f"{self.path}/compacted/{copy.name}")

@@ -18,8 +18,8 @@ class Store:
         file_reports: the same for runs that filtered CSV files, whose values stay text.
         file_log: the status of every file that such a run was given.
         search_errors: the searches that failed in each run on the live boards.
-        breakdowns: for each rebuild of the ledger, the URLs per source.
-        rejects: for each rebuild of the ledger, the files that it skipped.
+        breakdowns: for each part that a rebuild added to the ledger, the URLs per source.
+        rejects: for each such part, the files that the rebuild skipped.
         ledger: the keys seen so far.
     """
 
@@ -31,8 +31,8 @@ class Store:
         self.file_reports = BatchTable(spark, f"{root}/file_reports")
         self.file_log = BatchTable(spark, f"{root}/file_log")
         self.search_errors = BatchTable(spark, f"{root}/search_errors")
-        self.breakdowns = BatchTable(spark, f"{root}/breakdowns", "import_id")
-        self.rejects = BatchTable(spark, f"{root}/rejects", "import_id")
+        self.breakdowns = BatchTable(spark, f"{root}/breakdowns", "part")
+        self.rejects = BatchTable(spark, f"{root}/rejects", "part")
         self.ledger = Ledger(spark, f"{root}/ledger", key_schema)
 
     def next_run_id(self) -> int:

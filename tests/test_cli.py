@@ -35,6 +35,7 @@ def test_moving_in_from_a_csv_folder_and_running_daily_and_weekly(spark, tmp_pat
     (record,) = csv.DictReader(exported.read_text().splitlines())
     assert (record["job_url"], record["batch_label"]) == ("u/new", "jobs_new_2025-04-02_18-00")
 
+    run("compact-ledger --store @store --buckets 2")
     assert "run 2: stored 3 rows" in run(f"collect {search} --hours 168")
     assert "3 seen, 0 new" in run("filter --store @store")
     assert "no run is unfinished" in run("resume --store @store")
@@ -52,10 +53,18 @@ def test_filtering_and_viewing_csv_files(tmp_path, run):
     run("seen --store @store")
     assert "1 rows: 0 seen, 1 new" in run("filter --store @store --data @data")
     assert "3 rows: 2 seen, 1 new" in run("filter --store @store --data @data --all")
+    assert "wrote 1 rows of run 2" in run("export --store @store --to @out")
     assert "Port" in run("view --data @data")
     assert "does not exist" in run("view --data @data jobs_new_2.csv", status=1)
 
 
+def test_mistakes_are_explained_without_a_traceback(tmp_path, run):
+    put_file(tmp_path, "searches.toml", 'title = ["cook"]', modified=1)
+    daily = "24h --store @store --searches @searches.toml"
+    assert "does not exist" in run(f"{daily} --feed @absent", status=1)
+    assert "cannot use" in run(f"{daily} --client builtins:dict", status=1)
+
+
 def test_an_invalid_look_back_is_refused():
     with pytest.raises(SystemExit):
         main("collect --store s --searches s.toml --feed f --hours 48".split())

@@ -9,7 +9,7 @@ import pytest
 from postsieve.errors import MissingInputError, MissingLedgerError, UnusableFileError
 from postsieve.sources import csv_records
 from postsieve.sources.csv_folder import RAW_FILES, latest_path, read_folder
-from postsieve.sources.ledger import scan_ledger, write_ledger
+from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from tests.helpers import bag, files, put_file, urls, values
 
 BOM = "\N{BYTE ORDER MARK}"

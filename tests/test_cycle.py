@@ -13,6 +13,7 @@ from postsieve.operators.search import SearchSpec
 from postsieve.plans import cycle, subscriptions
 from postsieve.plans.current_postings import merge_batches
 from postsieve.plans.rebuild import History, absorb_history
+from postsieve.sources import filesystem
 from postsieve.sources.keyed_table import KeyedTable
 from postsieve.sources.ledger import Ledger
 from postsieve.sources.store import Store
@@ -72,7 +73,9 @@ def test_filtering_needs_a_ledger_and_a_batch(store):
         cycle.emit_new(store)
 
 
-@pytest.mark.parametrize("owner, step", [(Store, "write_new_batch"), (Ledger, "record")])
+@pytest.mark.parametrize(
+    "owner, step", [(Store, "write_new_batch"), (Ledger, "record"), (filesystem, "make_folder")]
+)
 def test_a_run_that_stopped_between_writes_resumes_to_the_same_report(spark, store, owner, step):
     store.ledger.absorb(urls(spark, "old"))
     cycle.backfill(store, results(spark, {1: ["old", "a"]}))
@@ -109,6 +112,19 @@ def test_a_backfill_can_be_repeated_and_the_ledger_never_shrinks(spark, store):
     assert bag(store.ledger.entries()) == Counter([("a", 1), ("b", 3), ("c", 1)])
 
 
+def test_a_compacted_ledger_gives_the_same_reports_in_any_session(spark, store):
+    store.ledger.absorb(urls(spark, "old"))
+    cycle.backfill(store, results(spark, {1: ["old", "a"]}))
+    store.ledger.compact(n_buckets=3)
+    for declared in spark.catalog.listTables(pattern="ledger_*"):
+        spark.sql(f"DROP TABLE {declared.name}")
+
+    cycle.backfill(store, results(spark, {2: ["old", "a", "b"]}))
+    cycle.backfill(store, results(spark, {1: ["old", "a"], 3: ["b", "c"]}))
+    assert reported(store) == Counter([(1, "a"), (2, "b"), (3, "c")])
+    assert bag(store.ledger.entries()) == Counter([("old", None), ("a", 1), ("b", 2), ("c", 3)])
+
+
 def test_stored_results_keep_unknown_columns_and_need_no_dates(spark, store, caplog):
     schema = "seq long, run_id long, job_url string, note string"
     rows = table(spark, schema, [(1, 1, "a", "x"), (2, 1, "a", "y")])
@@ -138,6 +154,7 @@ def test_live_searches_are_tagged_and_a_failed_one_is_logged(spark, store):
         ("chef", "chef", "['x'] 20 24"),
         ("cook", "cook", "['x'] 20 24"),
     ]
+    assert values(report.rows, "extra_columns") == [{"unknown": "1"}] * 3
     assert sorted(values(store.search_errors.read(), "search_idx", "message")) == [
         (search_idx, "TimeoutError: no answer") for search_idx in (2, 4, 6)
     ]

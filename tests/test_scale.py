@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import FEED_SCHEMA
+from postsieve.operators import joins
 from postsieve.operators.components import connected_components
 from postsieve.operators.history import posting_versions
 from postsieve.operators.joins import join_on, narrow_to, spread_join
@@ -17,7 +18,7 @@ from postsieve.operators.ranking import number_rows
 from postsieve.operators.settings import contains_join
 from postsieve.queries import cleaning, novelty, searches
 from postsieve.sources.tables import Tables
-from tests.helpers import NOON, bag, posting, table, values
+from tests.helpers import NOON, bag, posting, results, table, urls, values
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -113,6 +114,16 @@ def test_a_large_ledger_is_not_shuffled_for_a_small_batch(spark, sample_dir, as_
     assert narrowed.count() < tables.seen.count() / 2
 
 
+def test_a_compacted_ledger_is_never_shuffled(spark, store, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_NARROWING_KEYS", 0)
+    store.ledger.absorb(urls(spark, "a", "b"))
+    store.ledger.compact(n_buckets=8)
+    new = store.ledger.unseen(results(spark, {1: ["a", "c"]}))
+    batch_side, ledger_side = plan_of(new).split("LocalTableScan")
+    assert "Exchange" in batch_side and "Exchange" not in ledger_side
+    assert values(new, "job_url") == ["c"]
+
+
 @pytest.mark.parametrize(
     "query", [searches.weekly_batch, searches.saved_search_batches, searches.search_yield]
 )
