@@ -6,7 +6,7 @@ locations, so a large city shrinks to a few rows per task before any join.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +62,14 @@ class SearchSpec:
             results_per_search,
         )
 
+    def without_repeats(self) -> "SearchSpec":
+        """The spec with only the first entry of each exact title and location."""
+        return replace(
+            self,
+            titles=first_per_group(self.titles, ["search_title"], ["title_pos"]),
+            locations=first_per_group(self.locations, ["search_location"], ["location_pos"]),
+        )
+
     def keyed_titles(self) -> DataFrame:
         """The titles, each with the `term` that a lower-case posting title must contain."""
         term = F.lower("search_title").alias("term")

@@ -34,7 +34,8 @@ def already_seen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def novelty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: total, seen and new rows, and the ledger's size before and after."""
     tables = Tables(spark, data_dir)
-    return runs.novelty_summary(clean_runs(tables.results), tables.seen, tables.runs)
+    all_runs = tables.runs.select("run_id").union(tables.results.select("run_id"))
+    return runs.novelty_summary(clean_runs(tables.results), tables.seen, all_runs)
 
 
 def newest_first_listing(spark: SparkSession, data_dir: str) -> DataFrame:

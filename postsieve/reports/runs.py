@@ -12,7 +12,10 @@ from postsieve.operators.tallies import add_up
 
 
 def novelty_summary(batches: DataFrame, ledger: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run: its total, seen and new rows, and the size of the ledger before and after it."""
+    """Per run: its total, seen and new rows, and the size of the ledger before and after it.
+
+    A run with an empty batch is listed if `runs` has its `run_id`.
+    """
     per_run = (
         mark_novelty(batches, ledger)
         .groupBy("run_id")

@@ -32,7 +32,7 @@ class SearchAlerts:
         postings = feed.select("posting_id", "site", "job_url", "title", "location", "date_posted")
 
         def handle(delivery: Delivery) -> None:
-            matched = search_match(filter_sites(delivery.rows, spec.sites), spec)
+            matched = search_match(filter_sites(delivery.rows, spec.sites), spec.without_repeats())
             hits = materialize(matched.select("posting_id", *self.KEY), "hits")
             alerts = unseen(hits, narrow_to(ledger, hits, ["job_url"]), spread_by=["posting_id"])
             delivery.append_missing(self._alerts, alerts.select(*self.KEY), self.KEY)

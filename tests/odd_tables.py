@@ -112,6 +112,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
             for spec_id in range(60)
         ],
     }
+    only_undated = (-99, 5, "C++", "Port", "indeed", "hot", *[None] * 9)
+    rows["search_results"].append(only_undated)
     for table in rows.values():
         rng.shuffle(table)
     return rows
