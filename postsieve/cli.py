@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from postsieve import filesystem
 from postsieve.errors import InputError, MissingInputError, UnusableFileError
 from postsieve.functions.dates import DAILY_HOURS, LOOK_BACKS, WEEKLY_HOURS
 from postsieve.operators.cleaning import sort_newest
@@ -20,7 +21,6 @@ from postsieve.plans import cycle, files
 from postsieve.plans.rebuild import History, rebuild_ledger
 from postsieve.reports.views import preview_top, view_columns
 from postsieve.session import build_session
-from postsieve.sources import filesystem
 from postsieve.sources.boards import BoardClient
 from postsieve.sources.csv_folder import LEDGER_FILE, read_folder, watch_folder
 from postsieve.sources.csv_records import latest_batch, scan_batch

@@ -10,7 +10,7 @@ from postsieve.functions.dates import moment
 from postsieve.functions.text import folded
 from postsieve.operators.cleaning import distinct_postings
 from postsieve.operators.settings import look_up
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 
 HOURS_PER_DAY_PART = 3
 # A part of a board's day with fewer examples than this takes the board's delay.

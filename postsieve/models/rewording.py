@@ -17,7 +17,7 @@ from postsieve.functions.text import folded, words
 from postsieve.operators.cleaning import distinct_postings
 from postsieve.operators.components import link_to_first
 from postsieve.operators.joins import spread_join
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 
 # A word is filler if it comes and goes in this share of the reworded openings that use it at all.
 MIN_FILLER_SHARE = 0.25

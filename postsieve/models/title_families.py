@@ -12,7 +12,7 @@ from postsieve.functions.text import folded
 from postsieve.operators.joins import spread_join
 from postsieve.operators.ranking import first_per_group
 from postsieve.operators.settings import mark_containing
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 
 MAX_ROLE_WORDS = 4
 MIN_STANDALONE_SHARE = 0.02

@@ -5,56 +5,73 @@ earlier runs with the same look-back. The share is what the search found so far,
 what its title and its location suggest, because most searches find too little to stand alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import SEARCH_COLUMNS
+from postsieve.functions.dates import minutes_between, moment
 from postsieve.operators.settings import look_up
-from postsieve.operators.tallies import add_up
-from postsieve.sources.scratch import materialize
+from postsieve.operators.unions import add_up
+from postsieve.scratch import materialize
 
-# A search that its title and location expect to have found this many rows is judged half by those
-# and half by its own record.
+# A search that its title and location expect to have found this many rows is forecast half from
+# those and half from its own record.
 HALF_TRUST_ROWS = 5
 # A trend is fitted to no fewer runs than this, and followed to at most this factor beyond them.
 MIN_TREND_RUNS = 3
 MAX_TREND_FACTOR = 1.5
 
 
-def forecast_yield(searches: DataFrame, results: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per search, `n_found` in the last of `runs` and what the runs before it `predicted`."""
-    last = runs.agg(F.max(F.struct("run_id", "started_at", "hours_old"))).scalar()
-    is_past, is_target = F.col("run_id") < last.run_id, F.col("run_id") == last.run_id
-    found = results.select(
-        *SEARCH_COLUMNS,
-        is_past.cast("long").alias("n_past"),
-        is_target.cast("long").alias("n_found"),
-    )
+def forecast_yield(
+    searches: DataFrame, results: DataFrame, runs: DataFrame, at: datetime, hours: int
+) -> DataFrame:
+    """Per distinct search, the rows `predicted` for a run `at` a time, from the results so far."""
+    found = results.select(*SEARCH_COLUMNS, F.lit(1).alias("n_rows"))
     counts = add_up(SEARCH_COLUMNS, found, searches.withColumn("n_planned", F.lit(1)))
     counts = materialize(counts, "yields")
+    n_all = counts.agg(F.sum("n_rows")).first()[0] or 1
+    per_title = counts.groupBy("search_title").agg(F.sum("n_rows").alias("n_title"))
+    per_location = counts.groupBy("search_location").agg(F.sum("n_rows").alias("n_location"))
 
-    per_title = counts.groupBy("search_title").agg(F.sum("n_past").alias("n_title"))
-    per_location = counts.groupBy("search_location").agg(F.sum("n_past").alias("n_location"))
-    n_all = counts.agg(F.sum("n_past")).scalar()
-    expected = F.try_divide(F.col("n_title"), n_all) * F.col("n_location")
+    expected = F.col("n_title") / n_all * F.col("n_location")
     trust = expected / (expected + HALF_TRUST_ROWS)
-    share = F.try_divide(trust * F.col("n_past") + (1 - trust) * expected, n_all)
-    mean = F.coalesce(share * _run_size(results.where(is_past), runs, last), F.lit(0.0))
+    share = (trust * F.col("n_rows") + (1 - trust) * expected) / n_all
+    predicted = share * _run_size(results, runs, at, hours)
 
     planned = counts.where(F.col("n_planned") > 0).join(per_location, "search_location")
     described = look_up(planned, per_title, "search_title", "inner", spread_by=["search_location"])
-    return described.select(*SEARCH_COLUMNS, "n_found", mean.alias("predicted"))
+    return described.select(*SEARCH_COLUMNS, predicted.alias("predicted"))
 
 
-def _run_size(past: DataFrame, runs: DataFrame, target: Column) -> Column:
-    """The rows expected of the target run. Runs that found nothing were outages; ignore them."""
-    sizes = past.groupBy("run_id").count().join(runs, "run_id").withColumn("target", target)
-    seconds_early = (F.col("started_at") - F.col("target.started_at")).cast("long")
-    alike = F.when(F.col("hours_old") == F.col("target.hours_old"), F.col("count"))
-    trend = F.coalesce(F.regr_intercept(alike, seconds_early), F.avg(alike))
-    bounded = F.least(
-        F.greatest(trend, F.min(alike) / MAX_TREND_FACTOR), F.max(alike) * MAX_TREND_FACTOR
+def backtest_last_run(searches: DataFrame, results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per search, `n_found` in the last of `runs` and what the runs before it `predicted`."""
+    last = runs.orderBy(F.desc("run_id")).first()
+    if last is None:
+        unknown = {"n_found": F.lit(0).cast("long"), "predicted": F.lit(0.0)}
+        return searches.select(*SEARCH_COLUMNS).withColumns(unknown)
+    past = results.where(F.col("run_id") < last.run_id)
+    found = results.where(F.col("run_id") == last.run_id).groupBy(*SEARCH_COLUMNS).count()
+    return (
+        forecast_yield(searches, past, runs, last.started_at, last.hours_old)
+        .join(found, list(SEARCH_COLUMNS), "left")
+        .select(*SEARCH_COLUMNS, F.zeroifnull("count").alias("n_found"), "predicted")
     )
-    has_trend = F.count(alike) >= MIN_TREND_RUNS
-    size = F.coalesce(F.when(has_trend, bounded), F.avg(alike), F.avg("count"))
-    return sizes.agg(size).scalar()
+
+
+def _run_size(results: DataFrame, runs: DataFrame, at: datetime, hours: int) -> float:
+    """The rows expected of the whole run. Runs that found nothing were outages and do not count."""
+    sizes = results.groupBy("run_id").count().join(runs, "run_id")
+    alike = F.when(F.col("hours_old") == hours, F.col("count"))
+    fit = sizes.agg(
+        F.avg("count").alias("mean_of_all"),
+        F.avg(alike).alias("mean"),
+        F.count(alike).alias("n_runs"),
+        F.min(alike).alias("least"),
+        F.max(alike).alias("most"),
+        F.regr_intercept(alike, minutes_between(moment(at), F.col("started_at"))).alias("trend"),
+    ).first()
+    if fit.n_runs < MIN_TREND_RUNS or fit.trend is None:
+        return fit.mean or fit.mean_of_all or 0.0
+    return min(max(fit.trend, fit.least / MAX_TREND_FACTOR), fit.most * MAX_TREND_FACTOR)

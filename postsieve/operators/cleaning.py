@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +10,7 @@ from postsieve.functions.dates import look_back_kind, run_label
 from postsieve.operators.joins import spread_join
 from postsieve.operators.ranking import Order, first_per_group
 from postsieve.operators.settings import look_up
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of several tables. Columns align by name, and those a table lacks are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+from postsieve.operators.unions import stack
 
 
 def union_results(frames: Iterable[DataFrame | None]) -> DataFrame:

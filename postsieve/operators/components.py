@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.operators.joins import spread_join
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 
 # Once no more edges than this are left, 4 MB, one task joins them up sooner than a pass would.
 MAX_FINISHING_EDGES = 250_000

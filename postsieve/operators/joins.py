@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.frames import fits_broadcast
+
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 20_000
 # Bounds the broadcast of hot keys at two numbers each. A key that is not among the hottest this
@@ -17,17 +19,6 @@ MAX_HOT_KEYS = 10_000
 MAX_NARROWING_KEYS = 1_000_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows. It comes from file sizes, without running a job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 def join_on(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from postsieve.operators.components import connected_components, link_to_first
 from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import distinct_keys, mark_novelty, new_postings
 from postsieve.operators.ranking import aggregate_by, first_per_group
-from postsieve.operators.tallies import url_membership
-from postsieve.sources.scratch import materialize
+from postsieve.operators.unions import url_membership
+from postsieve.scratch import materialize
 
 
 def url_variant_groups(results: DataFrame, ledger: DataFrame) -> DataFrame:

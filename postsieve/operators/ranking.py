@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postsieve.operators.joins import join_on
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import SEARCH_COLUMNS
+from postsieve.frames import fits_broadcast
 from postsieve.functions.dates import LOOK_BACKS, first_day, moment
 from postsieve.operators.cleaning import clean_batch
-from postsieve.operators.joins import fits_broadcast, narrow_to, spread_join
+from postsieve.operators.joins import narrow_to, spread_join
 from postsieve.operators.search import (
     EXCLUDED_SITES,
     RESULTS_PER_SEARCH,
@@ -24,7 +25,7 @@ from postsieve.operators.search import (
     searchable,
 )
 from postsieve.operators.settings import contains_join
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 
 _SEARCH = ("spec_id", "title_pos", "location_pos")
 _LIST = ("hours_old", "site", "location_key", "term")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.columns import SEARCH_COLUMNS
+from postsieve.frames import small_table
 from postsieve.functions.dates import LOOK_BACKS, first_day, moment
 from postsieve.operators.cleaning import clean_batch, distinct_postings
 from postsieve.operators.joins import spread_join
@@ -53,7 +54,7 @@ class SearchSpec:
         """A spec from plain lists, such as those of a settings file."""
 
         def listed(values: Sequence[str], position: str, name: str) -> DataFrame:
-            return spark.createDataFrame(list(enumerate(values)), f"{position} long, {name} string")
+            return small_table(spark, f"{position} long, {name} string", enumerate(values))
 
         return cls(
             listed(titles, "title_pos", "search_title"),

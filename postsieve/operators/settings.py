@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from postsieve.operators.joins import fits_broadcast, join_on, spread_join
+from postsieve.frames import fits_broadcast
+from postsieve.operators.joins import join_on, spread_join
 from postsieve.operators.ranking import number_rows
 
 MAX_INLINE_ROWS = 512

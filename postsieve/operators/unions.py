@@ -1,14 +1,18 @@
-"""Combining tables by one aggregation instead of by outer joins.
+"""Combining tables by a union and one aggregation, instead of by outer joins.
 
 An aggregation is reduced before its shuffle, so a key may repeat any number of times.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.cleaning import stack
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of several tables. Columns align by name, and those a table lacks are null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def add_up(keys: Sequence[str], *counts: DataFrame) -> DataFrame:

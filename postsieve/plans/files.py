@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import VIEW_COLUMNS
+from postsieve.frames import small_table
 from postsieve.operators.cleaning import newest_first
 from postsieve.operators.joins import narrow_to
 from postsieve.operators.novelty import distinct_keys, first_file_sightings, unseen
@@ -14,6 +15,7 @@ from postsieve.operators.settings import keep_listed
 from postsieve.plans.cycle import Report
 from postsieve.reports.files import audit_files
 from postsieve.reports.views import view_columns
+from postsieve.scratch import write_table
 from postsieve.sources.batch_table import BatchTable, Stored
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, latest_path, matches
 from postsieve.sources.csv_records import (
@@ -24,7 +26,6 @@ from postsieve.sources.csv_records import (
     stage_records,
     with_types,
 )
-from postsieve.sources.scratch import write_table
 from postsieve.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def filter_files(
     if paths is None:
         records, statuses = stage_records(files.where(matches(RAW_FILES)))
     else:
-        named = store.spark.createDataFrame([(path,) for path in set(paths)], "path string")
+        named = small_table(store.spark, "path string", zip(set(paths)))
         records, found = stage_records(keep_listed(files, named, "path", spread_by=["path"]))
         statuses = named.join(found, "path", "left").fillna({"status": "missing"})
 

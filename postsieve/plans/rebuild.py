@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from postsieve.columns import FILES_SCHEMA
+from postsieve.frames import no_rows
 from postsieve.operators.cleaning import union_results
 from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
 from postsieve.reports.files import source_breakdown
+from postsieve.scratch import materialize
 from postsieve.sources.csv_folder import RAW_FILES
 from postsieve.sources.csv_records import indexed_urls, rejected, url_index
-from postsieve.sources.scratch import materialize, no_rows
 from postsieve.sources.store import Store
 
 log = logging.getLogger(__name__)

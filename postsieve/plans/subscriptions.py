@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.frames import no_rows
 from postsieve.functions.dates import moment
 from postsieve.operators.saved_searches import collect_saved
 from postsieve.plans.cycle import Report, emit_new
-from postsieve.sources.scratch import no_rows
 from postsieve.sources.store import Store
 
 USER_KEY_SCHEMA = "spec_id long, job_url string"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postsieve.columns import POSTING_COLUMNS, SEARCH_COLUMNS
 from postsieve.operators import cleaning
 from postsieve.reports import collection, views
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 from postsieve.sources.tables import Tables
 
 _BOTH_SOURCES = ("seq", "run_id", *SEARCH_COLUMNS, "posting_id", "listed_at", *POSTING_COLUMNS)

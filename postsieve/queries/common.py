@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from postsieve.sources.scratch import scratch_folder
+from postsieve.scratch import scratch_folder
 from postsieve.sources.store import Store
 from postsieve.sources.tables import Tables
 

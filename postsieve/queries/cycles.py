@@ -13,8 +13,8 @@ from postsieve.plans import cycle, subscriptions
 from postsieve.plans.current_postings import merge_batches
 from postsieve.plans.rebuild import History, absorb_history, record_runs
 from postsieve.queries.common import AS_OF, fresh_store, seeded_store
+from postsieve.scratch import scratch_folder
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.sources.scratch import scratch_folder
 from postsieve.sources.tables import Tables
 
 

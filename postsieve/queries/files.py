@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from postsieve.columns import BATCH_COLUMNS, RESULT_COLUMNS, VIEW_COLUMNS
 from postsieve.errors import InputError, MissingInputError
-from postsieve.operators.cleaning import clean_runs, stack
+from postsieve.frames import no_rows
+from postsieve.operators.cleaning import clean_runs
+from postsieve.operators.unions import stack
 from postsieve.plans import files as file_jobs
 from postsieve.plans import rebuild
 from postsieve.plans.cycle import run_ids_of
 from postsieve.queries.common import fresh_store, seeded_store
 from postsieve.reports import files as file_reports
 from postsieve.reports.views import view_columns
+from postsieve.scratch import materialize, scratch_folder
 from postsieve.sources import csv_records
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
-from postsieve.sources.scratch import materialize, no_rows, scratch_folder
 from postsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)

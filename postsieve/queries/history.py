@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postsieve.operators import history
 from postsieve.operators.cleaning import clean_runs
 from postsieve.reports import runs
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 from postsieve.sources.tables import Tables
 
 

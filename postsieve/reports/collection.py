@@ -7,7 +7,7 @@ from postsieve.functions.dates import first_day
 from postsieve.operators.cleaning import is_undated
 from postsieve.operators.ranking import window_by
 from postsieve.operators.settings import look_up
-from postsieve.operators.tallies import add_up
+from postsieve.operators.unions import add_up
 
 
 def clean_stats(results: DataFrame, runs: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import csv_text
-from postsieve.operators.cleaning import stack
 from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import unseen
-from postsieve.operators.tallies import add_up, url_membership
+from postsieve.operators.unions import add_up, stack, url_membership
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches
 from postsieve.sources.csv_records import indexed_urls, inspect_files, url_index
 

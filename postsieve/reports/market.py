@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsieve.functions.text import content_key, folded
 from postsieve.operators.ranking import top_per_group
-from postsieve.operators.tallies import add_up
+from postsieve.operators.unions import add_up
 
 
 def postings_rollup(new: DataFrame) -> DataFrame:

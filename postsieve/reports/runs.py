@@ -8,7 +8,7 @@ from postsieve.functions.dates import DAILY_HOURS, WEEKLY_HOURS, first_day
 from postsieve.operators.novelty import distinct_keys, mark_novelty
 from postsieve.operators.ranking import window_by
 from postsieve.operators.settings import look_up
-from postsieve.operators.tallies import add_up
+from postsieve.operators.unions import add_up
 
 
 def novelty_summary(batches: DataFrame, ledger: DataFrame, runs: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postsieve.columns import SEARCH_COLUMNS
 from postsieve.functions.dates import hours_before
-from postsieve.operators.cleaning import stack
 from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import new_postings, unseen
 from postsieve.operators.ranking import aggregate_by, top_per_group
@@ -21,7 +20,7 @@ from postsieve.operators.search import (
     with_match_keys,
 )
 from postsieve.operators.settings import for_each, mark_containing
-from postsieve.operators.tallies import add_up
+from postsieve.operators.unions import add_up, stack
 
 
 def search_yield(

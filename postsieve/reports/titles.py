@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.operators.cleaning import stack
 from postsieve.operators.joins import spread_join
 from postsieve.operators.ranking import aggregate_by, first_per_group
-from postsieve.sources.scratch import materialize
+from postsieve.operators.unions import stack
+from postsieve.scratch import materialize
 
 # The most patterns of one location that are gathered into a single row.
 MAX_GATHERED_PATTERNS = 1024

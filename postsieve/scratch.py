@@ -6,9 +6,8 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from postsieve.sources import filesystem
+from postsieve import filesystem
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -53,8 +52,3 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike `checkpoint()`, a written table gives later steps column pruning and true sizes.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table. The limit lets the optimizer see that it is empty."""
-    return spark.createDataFrame([], schema).limit(0)

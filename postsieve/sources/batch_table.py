@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve import filesystem
 from postsieve.errors import MissingInputError
-from postsieve.sources import filesystem
-from postsieve.sources.scratch import no_rows
+from postsieve.frames import no_rows
 
 # CSV that spreadsheets open and that reads back unchanged. Spark's defaults would trim spaces,
 # escape quotes with a backslash, drop NUL characters and split records at quoted line breaks.

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from postsieve.columns import POSTING_SCHEMA, SEARCH_COLUMNS
 from postsieve.operators.search import SearchSpec, search_grid, searched_sites
-from postsieve.sources.scratch import materialize
+from postsieve.scratch import materialize
 
 BoardClient = Callable[..., pd.DataFrame | None]
 

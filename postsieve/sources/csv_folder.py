@@ -10,10 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve import filesystem
 from postsieve.columns import FILES_SCHEMA
 from postsieve.errors import MissingInputError
-from postsieve.sources import filesystem
-from postsieve.sources.scratch import no_rows
+from postsieve.frames import no_rows, small_table
 
 # Where a data folder keeps its batches, its reports and its ledger.
 RAW_FILES = "raw/jobs_*.csv"
@@ -49,16 +49,7 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     if not filesystem.exists(spark, root):
         return no_rows(spark, FILES_SCHEMA)
     listing = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    files = _located(listing)
-
-    # Spark lists zero-byte files but gives no row for them, and they must be reported as unusable.
-    listed = spark.createDataFrame([(uri,) for uri in listing.inputFiles()], "uri string")
-    zero_byte = listed.join(files, _decoded_path(listed.uri) == _decoded_path(files.uri), "anti")
-    uris = [row.uri for row in zero_byte.collect()]
-    empties = spark.createDataFrame(
-        [(uri, filesystem.modified_millis(spark, unquote(uri)), "") for uri in uris], files.schema
-    )
-    return _relative(files.unionByName(empties), root)
+    return _relative(_located(listing).unionByName(_zero_byte_files(listing)), root)
 
 
 def watch_folder(
@@ -78,6 +69,16 @@ def _located(listing: DataFrame) -> DataFrame:
     )
 
 
+def _zero_byte_files(listing: DataFrame) -> DataFrame:
+    """Spark lists these files but gives no row for them, and they must be reported as unusable."""
+    spark, read = listing.sparkSession, _located(listing)
+    listed = small_table(spark, "uri string", zip(listing.inputFiles()))
+    unread = listed.join(read, _decoded_path(listed.uri) == _decoded_path(read.uri), "left_anti")
+    uris = [row.uri for row in unread.collect()]
+    rows = [(uri, filesystem.modified_millis(spark, unquote(uri)), "") for uri in uris]
+    return small_table(spark, "uri string, millis long, content string", rows)
+
+
 def _decoded_path(uri: Column) -> Column:
     without_host = F.regexp_replace(uri, r"\A[^/]*:(?://[^/]*)?", "")
     return F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B")))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from postsieve.columns import BATCH_COLUMNS, POSTING_TYPES
 from postsieve.errors import MissingInputError, UnusableFileError
+from postsieve.frames import estimated_bytes
 from postsieve.functions import csv_text
-from postsieve.operators.joins import estimated_bytes
+from postsieve.scratch import materialize
 from postsieve.sources.csv_folder import RAW_FILES, latest_path, matches
-from postsieve.sources.scratch import materialize
 
 # Spark gives a task at least this much of a stored table.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024

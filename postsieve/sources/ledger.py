@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve import filesystem
 from postsieve.errors import MissingLedgerError
-from postsieve.operators.cleaning import stack
 from postsieve.operators.joins import join_on, narrow_to
 from postsieve.operators.novelty import distinct_keys, non_null_keys, unseen_by_other_runs
-from postsieve.sources import filesystem
+from postsieve.operators.unions import stack
 from postsieve.sources.batch_table import BatchTable, Stored
 
 

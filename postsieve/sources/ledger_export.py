@@ -6,11 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve import filesystem
 from postsieve.errors import InputError, MissingLedgerError, UnusableFileError
+from postsieve.frames import no_rows
 from postsieve.operators.novelty import distinct_keys, non_null_keys
-from postsieve.sources import filesystem
 from postsieve.sources.batch_table import FORMAT_OPTIONS
-from postsieve.sources.scratch import no_rows
 
 log = logging.getLogger(__name__)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postsieve import filesystem
 from postsieve.errors import InputError
 from postsieve.operators.joins import join_on
 from postsieve.plans.cycle import backfill
 from postsieve.plans.files import filter_files
-from postsieve.sources import filesystem
 from postsieve.sources.store import Store
 from postsieve.streaming.deliveries import Delivery, Schedule
 

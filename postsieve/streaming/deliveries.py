@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.operators.joins import join_on, narrow_to
+from postsieve.scratch import scratch_scope
 from postsieve.session import configured
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.csv_folder import WATCH_OPTIONS
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.sources.scratch import scratch_scope
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

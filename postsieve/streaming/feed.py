@@ -9,10 +9,10 @@ from postsieve.operators.cleaning import drop_undated
 from postsieve.operators.joins import join_on, narrow_to
 from postsieve.operators.novelty import distinct_keys, unseen
 from postsieve.operators.search import SearchSpec, filter_sites, search_match
-from postsieve.operators.tallies import add_up
+from postsieve.operators.unions import add_up
+from postsieve.scratch import materialize
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.sources.scratch import materialize
 from postsieve.streaming.deliveries import Delivery, Schedule
 
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.columns import SEARCH_COLUMNS
 from postsieve.functions.dates import WEEKLY_HOURS, hours_before, minutes_between
-from postsieve.operators.cleaning import stack
 from postsieve.operators.joins import spread_join
 from postsieve.operators.settings import look_up
+from postsieve.operators.unions import stack
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
 from postsieve.streaming.deliveries import Delivery, Schedule

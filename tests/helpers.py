@@ -7,13 +7,12 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postsieve.columns import FILES_SCHEMA
+from postsieve.frames import small_table
 from postsieve.operators import components, joins, settings
 from postsieve.reports import titles
 from postsieve.session import configured
@@ -25,9 +24,9 @@ SHORT_RESULTS = "seq long, run_id long, job_url string, date_posted date"
 
 def table(spark: SparkSession, schema: str, rows: list[tuple] | list[dict]) -> DataFrame:
     """A DataFrame from tuples, or from dictionaries in which absent columns are null."""
-    struct = StructType.fromDDL(schema)
-    named = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    names = StructType.fromDDL(schema).names
+    ordered = [tuple(map(row.get, names)) if isinstance(row, dict) else row for row in rows]
+    return small_table(spark, schema, ordered)
 
 
 def urls(spark: SparkSession, *values: str | None) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pandas as pd
 import pytest
 
+from postsieve import filesystem
 from postsieve.columns import FEED_SCHEMA
 from postsieve.errors import MissingInputError, MissingLedgerError
 from postsieve.operators.cleaning import clean_runs
@@ -13,7 +14,6 @@ from postsieve.operators.search import SearchSpec
 from postsieve.plans import cycle, subscriptions
 from postsieve.plans.current_postings import merge_batches
 from postsieve.plans.rebuild import History, absorb_history
-from postsieve.sources import filesystem
 from postsieve.sources.keyed_table import KeyedTable
 from postsieve.sources.ledger import Ledger
 from postsieve.sources.store import Store

@@ -14,7 +14,7 @@ from postsieve.models import title_families
 from postsieve.models.job_type import predict_job_types
 from postsieve.models.posting_dates import estimate_dates
 from postsieve.models.rewording import match_reworded
-from postsieve.models.yield_forecast import forecast_yield
+from postsieve.models.yield_forecast import backtest_last_run
 from postsieve.operators import bloom, sketches
 from postsieve.queries import estimates
 from tests.comparison import duckdb_over
@@ -189,7 +189,7 @@ def test_the_forecast_does_not_see_the_run_that_it_predicts(spark):
     runs = table(spark, "run_id long, started_at timestamp_ntz, hours_old int", starts)
     rows = [(1, "cook", "Port")] * 3 + [(2, "new", "Port")] * 50
     found = table(spark, f"run_id long, {search}", rows)
-    assert sorted(values(forecast_yield(searches, found, runs))) == [
+    assert sorted(values(backtest_last_run(searches, found, runs))) == [
         ("cook", "Port", 0, pytest.approx(3)),
         ("new", "Port", 50, 0),
     ]

@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postsieve import filesystem
 from postsieve.operators.cleaning import newest_first
-from postsieve.sources import filesystem
+from postsieve.scratch import scratch_folder, scratch_scope
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.sources.scratch import scratch_folder, scratch_scope
 from tests.helpers import DAY, SHORT_RESULTS, bag, results, table, urls, values
 
 
