@@ -19,6 +19,7 @@ from postsieve.operators.cleaning import sort_newest
 from postsieve.operators.search import SearchSpec
 from postsieve.plans import cycle, files
 from postsieve.plans.rebuild import History, rebuild_ledger
+from postsieve.queries.catalogue import all_queries
 from postsieve.reports.views import preview_top, view_columns
 from postsieve.session import build_session
 from postsieve.sources.boards import BoardClient
@@ -51,6 +52,8 @@ def run_cycle(spark: SparkSession, options: Options) -> None:
     source, spec, run = _search(store, options)
     report = cycle.run_cycle(store, source, spec, run, _history(spark, options.data))
     preview_top(report.rows).show(truncate=False)
+    if options.to:
+        files.export_csv(report.rows, [run.run_id], options.to)
     print(f"run {run.run_id}: {report}")
 
 
@@ -72,18 +75,14 @@ def seen(spark: SparkSession, options: Options) -> None:
 def filter_new(spark: SparkSession, options: Options) -> None:
     """Report and remember the unseen rows of the latest stored batch, or of CSV files."""
     store = Store(spark, options.store)
-    if options.data is None:
-        if options.paths or options.all:
-            raise MissingInputError("name the folder of these files with --data")
-        batch = None if options.run_id is None else store.batches.stored([options.run_id])
-        print(cycle.emit_new(store, batch))
-        return
-    folder = read_folder(spark, options.data)
-    if options.all or len(options.paths) > 1:
-        print(files.filter_files(store, folder, options.paths or None, options.run_id))
+    if options.data:
+        report = _filter_csv(store, read_folder(spark, options.data), options)
+    elif options.paths or options.all:
+        raise MissingInputError("name the folder of these files with --data")
     else:
-        records = scan_batch(folder, options.paths[0]) if options.paths else latest_batch(folder)
-        print(files.filter_batch(store, records, options.run_id))
+        batch = None if options.run_id is None else store.batches.stored([options.run_id])
+        report = cycle.emit_new(store, batch)
+    print(report)
 
 
 def resume(spark: SparkSession, options: Options) -> None:
@@ -146,6 +145,22 @@ def audit(spark: SparkSession, options: Options) -> None:
     verdicts.groupBy("status").count().orderBy("status").show()
 
 
+def query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query over a folder of input tables, and print or write its result."""
+    result = all_queries()[options.name](spark, options.tables)
+    if options.to:
+        result.write.parquet(options.to)
+    else:
+        result.show()
+
+
+def _filter_csv(store: Store, folder: DataFrame, options: Options) -> cycle.Report:
+    if options.all or len(options.paths) > 1:
+        return files.filter_files(store, folder, options.paths or None, options.run_id)
+    records = scan_batch(folder, options.paths[0]) if options.paths else latest_batch(folder)
+    return files.filter_batch(store, records, options.run_id)
+
+
 def _search(
     store: Store, options: Options
 ) -> tuple[DataFrame | BoardClient, SearchSpec, cycle.Run]:
@@ -182,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--store": {"help": "the folder of stored batches, reports and the ledger"},
         "--data": {"help": "a folder of CSV files, with raw/, output/ and seen_jobs.csv"},
+        "--tables": {"help": "a folder of input tables in Parquet"},
         "--to": {"help": "the folder to write"},
         "--run-id": {"type": int, "help": "a particular run; naming a finished run repeats it"},
     }
@@ -190,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
         for flag in (*needs.split(), *takes.split()):
-            sub.add_argument(flag, required=flag in needs, **shared[flag])
+            sub.add_argument(flag, required=flag in needs.split(), **shared[flag])
         return sub
 
     def searching(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -202,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     for name, hours in (("24h", DAILY_HOURS), ("7d", WEEKLY_HOURS)):
-        searching(command(name, run_cycle, "--store", "--data --run-id")).set_defaults(hours=hours)
+        sub = searching(command(name, run_cycle, "--store", "--data --run-id --to"))
+        sub.set_defaults(hours=hours)
     sub = searching(command("collect", collect, "--store", "--run-id"))
     sub.add_argument("--hours", type=int, choices=LOOK_BACKS, required=True, help="the look-back")
     command("seen", seen, "--store", "--data")
@@ -225,4 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     command("import-ledger", import_ledger, "--store").add_argument("path", help="a CSV ledger")
     command("import-history", import_history, "--data --to")
     command("audit", audit, "--data --to")
+    sub = command("query", query, "--tables", "--to")
+    names = sub.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in all_queries().items():
+        names.add_parser(name, help=function.__doc__)
     return parser

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postsieve.columns import FILES_SCHEMA
 from postsieve.frames import no_rows
 from postsieve.operators.cleaning import union_results
 from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
-from postsieve.reports.files import source_breakdown
+from postsieve.reports.files import breakdown_rows
 from postsieve.scratch import materialize
+from postsieve.sources.batch_table import Stored
 from postsieve.sources.csv_folder import RAW_FILES
 from postsieve.sources.csv_records import indexed_urls, rejected, url_index
 from postsieve.sources.store import Store
@@ -52,18 +54,25 @@ def absorb_history(store: Store, history: History = NO_HISTORY) -> None:
     that have a stored report but were never recorded. A stored batch that was never reported is
     left alone, so its postings are not lost.
     """
-    index = None if history.files is None else _index_of(history.files)
-    has_history = index is not None or history.ledger is not None
-    if has_history or _unrecorded_runs(store) or not store.ledger.exists():
-        _absorb(store, index, history.ledger)
+    _absorb_older_state(store, history.ledger)
+    if history.files is not None:
+        _absorb_files(store, history.files)
 
 
 def rebuild_ledger(store: Store, history: History = NO_HISTORY) -> Rebuild:
     """Do what `absorb_history` does, and also store how many URLs each source holds."""
+    _absorb_older_state(store, history.ledger)
+    # Entries are distinct, so the ledger's sizes need a count and no second shuffle.
+    n_before = store.ledger.entries().count()
     files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
-    index, before = _index_of(files), union_results([store.ledger.entries(), history.ledger])
-    part = _absorb(store, index, history.ledger)
-    breakdown = store.breakdowns.write(source_breakdown(index, before), part)
+    index, added = _absorb_files(store, files)
+
+    totals = indexed_urls(index).agg(
+        F.count_distinct("job_url").alias("raw"),
+        F.lit(n_before).alias("ledger"),
+        F.lit(n_before + added.n_rows).alias("total"),
+    )
+    breakdown = store.breakdowns.write(breakdown_rows(index, totals), added.ids[0])
     return Rebuild(rejected(index), breakdown.rows.drop("part"))
 
 
@@ -73,24 +82,22 @@ def record_runs(store: Store, batches: DataFrame, run_ids: Sequence[int]) -> Non
     store.ledger.record(new, run_ids)
 
 
-def _index_of(files: DataFrame) -> DataFrame:
-    return materialize(url_index(files, RAW_FILES), "urls")
-
-
-def _unrecorded_runs(store: Store) -> list[int]:
-    return sorted(set(store.reports.ids()) - set(store.ledger.run_ids()))
-
-
-def _absorb(store: Store, index: DataFrame | None, older: DataFrame | None) -> int:
-    if run_ids := _unrecorded_runs(store):
+def _absorb_older_state(store: Store, older_ledger: DataFrame | None) -> None:
+    run_ids = sorted(set(store.reports.ids()) - set(store.ledger.run_ids()))
+    if run_ids:
         record_runs(store, store.reports.read(run_ids, _RUN_URLS), run_ids)
-    # What those runs held back was seen too, even if the ledger that said so is lost.
-    held_back = store.batches.read(set(run_ids) & set(store.batches.ids()), _RUN_URLS)
+    if run_ids or older_ledger is not None or not store.ledger.exists():
+        # What those runs held back was seen too, even if the ledger that said so is lost.
+        batches = store.batches.read(set(run_ids) & set(store.batches.ids()), _RUN_URLS)
+        store.ledger.absorb(union_results([batches, older_ledger]))
+
 
-    file_urls = None if index is None else indexed_urls(index)
-    added = store.ledger.absorb(union_results([held_back, file_urls, older]))
+def _absorb_files(store: Store, files: DataFrame) -> tuple[DataFrame, Stored]:
+    """Return the `url_index` of the raw files, and the part that they added to the ledger."""
+    index = materialize(url_index(files, RAW_FILES), "urls")
+    added = store.ledger.absorb(indexed_urls(index))
+    log.info("the raw files added %d URLs to the ledger", added.n_rows)
     (part,) = added.ids
-    log.info("added %d URLs to the ledger", added.n_rows)
-    if index is not None and (n_skipped := store.rejects.write(rejected(index), part).n_rows):
+    if n_skipped := store.rejects.write(rejected(index), part).n_rows:
         log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(part))
-    return part
+    return index, added

@@ -4,5 +4,5 @@ A job that stores something does so in a fresh folder under `spark.checkpoint.di
 read from there. To keep state between runs, call `postsieve.plans` with a `Store` of your own.
 
 Each `*_sql` module restates the exact queries of its neighbour in plain DuckDB SQL, with no regard
-for scale. The tests compare the two.
+for scale. The tests compare the two. `python -m postsieve query --help` lists all the queries.
 """

@@ -71,24 +71,25 @@ def source_breakdown(index: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Sources overlap, so the counts need not add up. The `raw` row counts unusable files too.
     """
+    totals = url_membership(in_raw=indexed_urls(index), in_ledger=ledger).agg(
+        F.count_if("in_raw").alias("raw"),
+        F.count_if("in_ledger").alias("ledger"),
+        F.count("*").alias("total"),
+    )
+    return breakdown_rows(index, totals)
+
+
+def breakdown_rows(index: DataFrame, totals: DataFrame) -> DataFrame:
+    """Lay out a `source_breakdown` whose `raw`, `ledger` and `total` counts are one known row."""
     per_file = index.where(F.col("status") == "ok").select(
         F.lit("file").alias("kind"),
         F.col("path").alias("source"),
         F.size("urls").cast("long").alias("n_urls"),
         F.lit(1).cast("long").alias("n_files"),
     )
-    n_files = index.agg(F.count("*")).scalar()
-    totals = (
-        url_membership(in_raw=indexed_urls(index), in_ledger=ledger)
-        .agg(
-            F.count_if("in_raw").alias("raw"),
-            F.count_if("in_ledger").alias("ledger"),
-            F.count("*").alias("total"),
-        )
-        .unpivot([], None, "kind", "n_urls")
-        .withColumns({"source": F.col("kind"), "n_files": F.when(F.col("kind") == "raw", n_files)})
-    )
-    return per_file.unionByName(totals)
+    n_files = F.when(F.col("kind") == "raw", index.agg(F.count("*")).scalar())
+    overall = totals.unpivot([], ["raw", "ledger", "total"], "kind", "n_urls")
+    return per_file.unionByName(overall.withColumns({"source": F.col("kind"), "n_files": n_files}))
 
 
 def removable_files(index: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -132,17 +132,16 @@ def feed_coverage(
         "dropped_undated": returned.where(~F.col("dated")),
         "missed": findable,
         "no_matching_search": on_sites,
-        "site_not_searched": feed,
     }
     ranked = [
-        rows.select("job_url", F.lit(rank).alias("rank"), *(["listed_at"] if rows is feed else []))
+        rows.select("job_url", F.lit(rank).alias("rank"))
         for rank, rows in enumerate(evidence.values())
     ]
-    outcome = F.get(F.lit(list(evidence)), F.min("rank")).alias("outcome")
+    outcome = F.coalesce(F.get(F.lit(list(evidence)), F.min("rank")), F.lit("site_not_searched"))
     return (
-        stack(*ranked)
+        stack(feed.select("job_url", "listed_at"), *ranked)
         .groupBy("job_url")
-        .agg(F.min("listed_at").alias("first_listed_at"), outcome)
+        .agg(F.min("listed_at").alias("first_listed_at"), outcome.alias("outcome"))
         .where(F.col("job_url").isNotNull() & F.col("first_listed_at").isNotNull())
     )
 

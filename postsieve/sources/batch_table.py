@@ -90,12 +90,10 @@ class BatchTable:
         """Store rows that carry their batch id, replacing those batches and no others.
 
         Each of `ids` that has no rows is stored as an empty batch. With an `order`, the files of a
-        batch hold its rows in that order when taken by name. A large batch spans many tasks.
+        batch hold its rows in that order when taken by name; a large batch then spans many tasks,
+        and a small one makes one file. Without it there is no shuffle.
         """
-        if order:
-            placed = rows.repartitionByRange(self.id_column, *order)
-        else:
-            placed = rows if len(ids) == 1 else rows.hint("rebalance", self.id_column)
+        placed = rows.repartitionByRange(self.id_column, *order) if order else rows
         tally = Observation()
         placed = placed.observe(
             tally, F.collect_set(self.id_column).alias("ids"), F.count("*").alias("n_rows")

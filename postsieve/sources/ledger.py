@@ -80,7 +80,7 @@ class Ledger:
         """Add the keys of rows that were seen elsewhere, creating the ledger if need be."""
         missing = distinct_keys(rows, self.key)
         for section in self._sections():
-            missing = join_on(missing, section, self.key, "left_anti")
+            missing = join_on(missing, narrow_to(section, rows, self.key), self.key, "left_anti")
         return self._append(missing.withColumn("first_run_id", F.lit(None)))
 
     def record(self, reported: DataFrame, run_ids: Sequence[int]) -> None:

@@ -36,9 +36,11 @@ class Store:
         self.ledger = Ledger(spark, f"{root}/ledger", key_schema)
 
     def next_run_id(self) -> int:
-        """An id above that of every run with a stored batch or report."""
-        tables = (self.batches, self.reports, self.file_reports)
-        return max((run_id for table in tables for run_id in table.ids()), default=0) + 1
+        """An id above that of every run that stored a batch or finished.
+
+        A filter of files that stopped half-way has done neither, so its retry replaces its report.
+        """
+        return max(self.batches.ids() + self.ledger.run_ids(), default=0) + 1
 
     def write_raw_batch(self, batches: DataFrame, run_ids: Sequence[int]) -> Stored:
         """Store the cleaned batches of these runs, newest first, replacing only those runs."""
@@ -46,4 +48,6 @@ class Store:
 
     def write_new_batch(self, new: DataFrame, run_ids: Sequence[int]) -> Stored:
         """Store the reports of these runs, even the empty ones, replacing only those runs."""
-        return self.reports.write_all(new, run_ids)
+        # Unsorted, every task would write a small file for every run.
+        order = newest_first(new) if len(run_ids) > 1 else []
+        return self.reports.write_all(new, run_ids, order)

@@ -8,7 +8,7 @@ from postsieve.columns import SEARCH_COLUMNS
 from postsieve.functions.dates import WEEKLY_HOURS, hours_before, minutes_between
 from postsieve.operators.joins import spread_join
 from postsieve.operators.settings import look_up
-from postsieve.operators.unions import stack
+from postsieve.operators.unions import add_up, stack
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
 from postsieve.streaming.deliveries import Delivery, Schedule
@@ -20,18 +20,15 @@ class RunHealth:
     SCHEMA = "run_id long, n_rows long, n_undated long, n_failed long, status string"
 
     def __init__(self, spark: SparkSession, root: str):
+        self._failures = BatchTable(spark, f"{root}/failures", "delivery")
         self._health = KeyedTable(spark, f"{root}/health", ["run_id"])
 
     def follow(self, results: DataFrame, errors: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following a stream of results and one of errors, in any interleaving."""
+        failure = ["run_id", *SEARCH_COLUMNS]
+        n_undated = F.col("date_posted").isNull().cast("int").alias("n_undated")
         events = stack(
-            results.select("run_id", F.col("date_posted").isNull().alias("undated")),
-            errors.select("run_id", *SEARCH_COLUMNS).dropDuplicates(),
-        )
-        counts = events.groupBy("run_id").agg(
-            F.count("undated").alias("n_rows"),
-            F.count_if("undated").alias("n_undated"),
-            F.count("search_title").alias("n_failed"),
+            results.select("run_id", F.lit(1).alias("n_rows"), n_undated), errors.select(*failure)
         )
         status = (
             F.when(F.col("n_rows") == 0, "no_results")
@@ -39,7 +36,19 @@ class RunHealth:
             .when(F.col("n_failed") > 0, "some_failed")
             .otherwise("ok")
         )
-        return schedule.upsert_into(self._health, counts.withColumn("status", status))
+
+        def handle(delivery: Delivery) -> None:
+            failed = delivery.rows.select(*failure).dropna()
+            newly_failed = delivery.append_missing(self._failures, failed, failure)
+            counts = add_up(
+                ["run_id"],
+                self._health.read(self.SCHEMA, before=delivery.number).drop("status"),
+                delivery.rows.select("run_id", "n_rows", "n_undated"),
+                newly_failed.select("run_id", F.lit(1).alias("n_failed")),
+            )
+            self._health.replace(counts.withColumn("status", status), delivery.number)
+
+        return schedule.start(events, handle)
 
     def read(self) -> DataFrame:
         """The current status of every run."""

@@ -22,6 +22,15 @@ NOON = datetime(2025, 4, 2, 12)
 SHORT_RESULTS = "seq long, run_id long, job_url string, date_posted date"
 
 
+class Stopped(Exception):
+    """A crash that is made up for a test."""
+
+
+def stop(*_args, **_kwargs) -> None:
+    """Stands in for a step at which the job is to crash."""
+    raise Stopped
+
+
 def table(spark: SparkSession, schema: str, rows: list[tuple] | list[dict]) -> DataFrame:
     """A DataFrame from tuples, or from dictionaries in which absent columns are null."""
     names = StructType.fromDDL(schema).names

@@ -28,9 +28,8 @@ def test_moving_in_from_a_csv_folder_and_running_daily_and_weekly(spark, tmp_pat
     table(spark, FEED_SCHEMA, feed).write.parquet(str(tmp_path / "feed"))
     search = "--store @store --searches @searches.toml --feed @feed --as-of 2025-04-02T18:00"
 
-    assert "run 1: 3 rows: 2 seen, 1 new" in run(f"24h {search} --data @data")
+    assert "run 1: 3 rows: 2 seen, 1 new" in run(f"24h {search} --data @data --to @out")
     assert "u/new" in run("view --store @store")
-    run("export --store @store --to @out")
     (exported,) = tmp_path.glob("out/run_id=1/*.csv")
     (record,) = csv.DictReader(exported.read_text().splitlines())
     assert (record["job_url"], record["batch_label"]) == ("u/new", "jobs_new_2025-04-02_18-00")
@@ -58,6 +57,12 @@ def test_filtering_and_viewing_csv_files(tmp_path, run):
     assert "does not exist" in run("view --data @data jobs_new_2.csv", status=1)
 
 
+def test_a_ready_made_query_is_printed_or_written(spark, tmp_path, odd_dir, run):
+    assert "n_duplicates" in run(f"query --tables {odd_dir} clean_stats")
+    run(f"query --tables {odd_dir} --to @grid search_grid")
+    assert spark.read.parquet(str(tmp_path / "grid")).count() == 7 * 6
+
+
 def test_mistakes_are_explained_without_a_traceback(tmp_path, run):
     put_file(tmp_path, "searches.toml", 'title = ["cook"]', modified=1)
     daily = "24h --store @store --searches @searches.toml"

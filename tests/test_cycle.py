@@ -17,7 +17,19 @@ from postsieve.plans.rebuild import History, absorb_history
 from postsieve.sources.keyed_table import KeyedTable
 from postsieve.sources.ledger import Ledger
 from postsieve.sources.store import Store
-from tests.helpers import DAY, NOON, bag, files, posting, results, table, urls, values
+from tests.helpers import (
+    DAY,
+    NOON,
+    Stopped,
+    bag,
+    files,
+    posting,
+    results,
+    stop,
+    table,
+    urls,
+    values,
+)
 
 RUNS = "run_id long, started_at timestamp_ntz, hours_old int"
 
@@ -79,8 +91,8 @@ def test_filtering_needs_a_ledger_and_a_batch(store):
 def test_a_run_that_stopped_between_writes_resumes_to_the_same_report(spark, store, owner, step):
     store.ledger.absorb(urls(spark, "old"))
     cycle.backfill(store, results(spark, {1: ["old", "a"]}))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(owner, step, None)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, step, stop)
         cycle.backfill(store, results(spark, {2: ["a", "b", "b", None]}))
 
     restarted = Store(spark, store.root)
@@ -103,6 +115,14 @@ def test_a_rebuild_and_a_later_run_neither_lose_nor_repeat_a_stopped_runs_postin
     assert reported(store) == Counter([(1, "only 1"), (2, "2 and 3"), (3, "1 and 3")])
 
 
+def test_a_lost_ledger_is_rebuilt_from_the_stored_runs(spark, store, tmp_path):
+    store.ledger.absorb(urls(spark, "old"))
+    cycle.backfill(store, results(spark, {1: ["old", "a"], 2: ["a", "b", None]}))
+    store.ledger = Ledger(spark, str(tmp_path / "replacement"))
+    absorb_history(store)
+    assert bag(store.ledger.entries()) == Counter([("old", None), ("a", 1), ("b", 2)])
+
+
 def test_a_backfill_can_be_repeated_and_the_ledger_never_shrinks(spark, store):
     absorb_history(store)
     for _attempt in range(2):

@@ -9,7 +9,7 @@ from postsieve.errors import MissingInputError, MissingLedgerError, UnusableFile
 from postsieve.plans import files as jobs
 from postsieve.plans.rebuild import History, rebuild_ledger
 from postsieve.sources.csv_records import latest_batch
-from tests.helpers import bag, files, urls, values
+from tests.helpers import Stopped, bag, files, stop, urls, values
 
 
 @pytest.fixture
@@ -63,6 +63,15 @@ def test_filtering_the_latest_file_keeps_repeats_and_columns_and_remembers(spark
     assert sorted(values(store.ledger.entries(), "job_url")) == ["b", "c", "old"]
 
 
+def test_a_filter_that_stopped_before_the_ledger_is_replaced_by_its_retry(spark, store, folder):
+    store.ledger.absorb(urls(spark, "old"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store.ledger, "record", stop)
+        jobs.filter_batch(store, latest_batch(folder))
+    jobs.filter_batch(store, latest_batch(folder))
+    assert store.file_reports.read().count() == 4
+
+
 def test_named_files_are_filtered_from_the_oldest_and_the_others_are_listed(spark, store, folder):
     store.ledger.absorb(urls(spark, "old", "c"))
     paths = ["raw/jobs_1.csv", "raw/jobs_9.csv", "raw/jobs_5.csv", "raw/typo.csv"]

@@ -16,7 +16,18 @@ from postsieve.streaming.cycles import stream_runs, stream_unseen
 from postsieve.streaming.deliveries import Schedule, watch_table
 from postsieve.streaming.feed import DailySiteCounts, PostingStates, SearchAlerts
 from postsieve.streaming.runs import PostingPickups, RunHealth
-from tests.helpers import DAY, NOON, SHORT_RESULTS, bag, posting, put_file, table, urls, values
+from tests.helpers import (
+    DAY,
+    NOON,
+    SHORT_RESULTS,
+    bag,
+    posting,
+    put_file,
+    stop,
+    table,
+    urls,
+    values,
+)
 
 LONG_AGO = NOON - timedelta(days=400)
 
@@ -53,12 +64,12 @@ def crash_and_restart(start, after_writing: str) -> None:
     def write_then_crash(self, *args, **kwargs):
         stored = write_all(self, *args, **kwargs)
         if self.path.endswith(after_writing):
-            raise ConnectionError("a crash made up for the test")
+            stop()
         return stored
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchTable, "write_all", write_then_crash)
-        with pytest.raises(StreamingQueryException, match="made up for the test"):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
             start().awaitTermination()
     start().awaitTermination()
 
@@ -171,7 +182,7 @@ def test_a_runs_status_follows_both_streams(spark, tmp_path, found, schedule):
     start().awaitTermination()
     errors.deliver((1, "cook", "Port"))
     found.deliver((3, 1, "a", DAY), (4, 4, "a", DAY))
-    crash_and_restart(start, after_writing="changes")
+    crash_and_restart(start, after_writing="snapshots")
     assert sorted(values(health.read())) == [
         (1, 1, 0, 1, "some_failed"),
         (2, 0, 0, 1, "no_results"),
