@@ -4,8 +4,8 @@ The feed supplies its own labels. Postings that share an apply link are one open
 postings in different locations are not. From these the model learns which words come and go in
 rewording, and how much each kind of agreement between two postings is worth.
 
-Postings are compared only with the first posting of each block that they fall into. The work is
-therefore linear in the feed, however large a block is.
+A posting falls into a few *blocks* of postings that agree exactly in some columns, and is compared
+with the first posting of each. The work is therefore linear in the feed, however large a block is.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -38,51 +38,49 @@ def match_reworded(feed: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     lacks examples of either kind gives no pairs.
     """
     postings = materialize(distinct_postings(_described(feed)), "postings")
-    cores = {
-        f"{field}_core": _core(F.col(f"{field}_words"), filler)
-        for field, filler in _filler_words(postings).items()
-    }
-    pairs = materialize(_compared_pairs(postings.withColumns(cores)), "pairs")
-    candidates = pairs.where("is_candidate")
-    shown = [*_SHOWN, *(f"match_{name}" for name in _SHOWN), "score"]
-
-    examples = pairs.where(F.col("label").isNotNull())
-    if examples.select("label").distinct().count() < 2:
-        return candidates.limit(0).withColumn("score", F.lit(0.0)).select(*shown)
-    scored = candidates.withColumn("score", _learned_score(examples))
-    return scored.where(F.col("score") >= min_score).select(*shown)
+    postings = _with_cores(postings, _filler_words(postings))
+    pairs = materialize(_compared(_paired_within_blocks(postings)), "pairs")
+    score = _learned_score(pairs.where(F.col("label").isNotNull()))
+    return (
+        pairs.where("is_candidate")
+        .select(*_SHOWN, *(f"match_{name}" for name in _SHOWN), score.alias("score"))
+        .where(F.col("score") >= min_score)
+    )
 
 
-def _learned_score(examples: DataFrame) -> Column:
-    """Logistic regression on the few distinct rows of features, applied as an expression."""
-    weighted = examples.groupBy("features", "label").count()
-    model = LogisticRegression(weightCol="count", maxIter=12, regParam=0.001).fit(
-        weighted.withColumn("features", array_to_vector("features"))
+def _described(feed: DataFrame) -> DataFrame:
+    """What is compared of each posting. A description is kept as its hash."""
+    return feed.select(
+        *_SHOWN,
+        F.nullif("apply_url", F.lit("")).alias("apply_url"),
+        folded("location").alias("location"),
+        *(F.sort_array(F.array_distinct(words(name))).alias(f"{name}_words") for name in _WORDED),
+        F.when(F.trim("description") != "", F.xxhash64(F.trim("description"))).alias("description"),
+        "salary",
+        "job_type",
+        "is_remote",
     )
-    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _filler_words(postings: DataFrame) -> dict[str, list[str]]:
     """For titles and for companies, the words that say little about which opening it is."""
-    opening = ["apply_url", "field"]
+    opening = ["link", "field"]
     fields = [F.col(f"{name}_words").alias(name) for name in _WORDED]
     wordings = (
         postings.where(F.col("apply_url").isNotNull())
-        .unpivot("apply_url", fields, "field", "words")
+        .unpivot(F.xxhash64("apply_url").alias("link"), fields, "field", "words")
         .where(F.size("words") > 0)
         .distinct()
     )
     counted = wordings.groupBy(*opening).agg(F.count("*").alias("n_wordings"))
     reworded = counted.where(F.col("n_wordings") > 1)
-    uses = wordings.withColumn("word", F.explode("words")).groupBy(*opening, "word").count()
     filler = (
-        spread_join(uses, reworded, opening, "inner", spread_by=["word"])
+        spread_join(wordings, reworded, opening, "inner", spread_by=["words"])
+        .withColumn("word", F.explode("words"))
+        .groupBy(*opening, "word")
+        .agg((F.count("*") < F.max("n_wordings")).alias("varies"))
         .groupBy("field", "word")
-        .agg(
-            F.count("*").alias("n_openings"),
-            F.count_if(F.col("count") < F.col("n_wordings")).alias("n_varied"),
-        )
+        .agg(F.count("*").alias("n_openings"), F.count_if("varies").alias("n_varied"))
         .where(F.col("n_varied") >= MIN_FILLER_OPENINGS)
         .where(F.col("n_varied") >= MIN_FILLER_SHARE * F.col("n_openings"))
         .orderBy(F.desc("n_varied"), "field", "word")
@@ -91,25 +89,14 @@ def _filler_words(postings: DataFrame) -> dict[str, list[str]]:
     return {name: [row.word for row in filler if row.field == name] for name in _WORDED}
 
 
-def _core(all_words: Column, filler: list[str]) -> Column:
-    """A hash of the words that are not filler; null if none is left."""
-    core = F.filter(all_words, lambda word: ~word.isin(filler))
-    return F.when(F.size(core) > 0, F.xxhash64(core))
+def _with_cores(postings: DataFrame, filler: dict[str, list[str]]) -> DataFrame:
+    """Add a hash of the title's and of the company's words less filler; null if none is left."""
 
+    def core(name: str) -> Column:
+        kept = F.filter(f"{name}_words", lambda word: ~word.isin(filler[name]))
+        return F.when(F.size(kept) > 0, F.xxhash64(kept))
 
-def _described(feed: DataFrame) -> DataFrame:
-    """What is compared of each posting. A description is kept as its hash."""
-    return feed.select(
-        *_SHOWN,
-        F.nullif("apply_url", F.lit("")).alias("apply_url"),
-        folded("location").alias("location"),
-        F.sort_array(F.array_distinct(words("title"))).alias("title_words"),
-        F.sort_array(F.array_distinct(words("company"))).alias("company_words"),
-        F.when(F.trim("description") != "", F.xxhash64(F.trim("description"))).alias("description"),
-        "salary",
-        "job_type",
-        "is_remote",
-    )
+    return postings.withColumns({f"{name}_core": core(name) for name in _WORDED})
 
 
 def _blocks() -> Column:
@@ -124,20 +111,24 @@ def _blocks() -> Column:
         block("location", "description"),
         block("location", "company_core", "title_core"),
     ]
-    # These only supply training examples, mostly from elsewhere. One kind per posting is plenty.
+    # These mostly supply examples of different openings, so one kind per posting is plenty.
     look_alikes = F.array(block("description"), block("company_core"), block("title_core"))
-    look_alike = F.get(look_alikes, F.pmod(F.hash("posting_id"), 3))
+    look_alike = F.get(look_alikes, F.pmod(F.hash("posting_id"), F.size(look_alikes)))
     return F.array(known_match, *likely_matches, look_alike)
 
 
-def _compared_pairs(postings: DataFrame) -> DataFrame:
+def _paired_within_blocks(postings: DataFrame) -> DataFrame:
+    """Each posting `a` beside the first posting `b` of each of its blocks, as structs."""
     members = postings.select(F.col("posting_id").alias("a"), F.explode(_blocks()).alias("block"))
     links = link_to_first(members.dropna(), ["block"]).distinct()
     links = materialize(links.toDF("a_id", "b_id"), "links")
     packed = postings.select("posting_id", F.struct("*"))
     halves = spread_join(links, packed.toDF("b_id", "b"), ["b_id"], "inner", spread_by=["a_id"])
-    pairs = halves.join(packed.toDF("a_id", "a"), "a_id")
+    return halves.join(packed.toDF("a_id", "a"), "a_id")
 
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Each pair's `features`, its `label` if the feed tells it, and whether it `is_candidate`."""
     a, b = F.col("a"), F.col("b")
     same_link, same_place = a.apply_url == b.apply_url, a.location == b.location
     linked_already = F.coalesce(same_link | (a.job_url == b.job_url), F.lit(False))
@@ -153,11 +144,26 @@ def _compared_pairs(postings: DataFrame) -> DataFrame:
 
 def _features(a: Column, b: Column) -> Column:
     """Word overlaps, and for each compared column whether it agrees and whether it disagrees."""
-    overlaps = [
-        F.try_divide(
-            F.size(F.array_intersect(a[name], b[name])), F.size(F.array_union(a[name], b[name]))
-        )
-        for name in ("title_words", "company_words")
-    ]
+
+    def overlap(name: str) -> Column:
+        shared, either = F.array_intersect(a[name], b[name]), F.array_union(a[name], b[name])
+        return F.try_divide(F.size(shared), F.size(either))
+
+    overlaps = [overlap(f"{name}_words") for name in _WORDED]
     agreements = [test for name in _COMPARED for test in (a[name] == b[name], a[name] != b[name])]
-    return F.array(*(F.coalesce(x.cast("double"), F.lit(0.0)) for x in overlaps + agreements))
+    return F.array(*(F.zeroifnull(value.cast("double")) for value in overlaps + agreements))
+
+
+def _learned_score(examples: DataFrame) -> Column:
+    """Logistic regression as an expression; null unless there are examples of both kinds.
+
+    Few rows of features are distinct, so it is trained on those, weighted by their counts.
+    """
+    if examples.select("label").distinct().count() < 2:
+        return F.lit(None).cast("double")
+    weighted = examples.groupBy("features", "label").count()
+    model = LogisticRegression(weightCol="count", maxIter=12, regParam=0.001).fit(
+        weighted.withColumn("features", array_to_vector("features"))
+    )
+    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -21,6 +21,8 @@ from postsieve.functions import csv_text
 from postsieve.scratch import materialize
 from postsieve.sources.csv_folder import RAW_FILES, latest_path, matches
 
+# A single file with more records is dealt out, in order, before its fields are parsed.
+RECORDS_PER_TASK = 10_000
 # Spark gives a task at least this much of a stored table.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -123,7 +125,7 @@ def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> Dat
         UnusableFileError: the file is unusable or lacks one of the `required` columns.
     """
     inspected = _inspect(files.where(F.col("path") == path))
-    file = inspected.select("status", "header").first()
+    file = inspected.select("status", "header", F.size("records").alias("n_records")).first()
     if file is None:
         raise MissingInputError(f"{path} does not exist")
     if file.status in ("empty", "malformed"):
@@ -134,7 +136,11 @@ def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> Dat
         _value(file.header.index(name) + 1).alias(alias)
         for name, alias in _aliases(file.header).items()
     ]
-    return _with_values(inspected.select(F.explode("records").alias("record"))).select(*columns)
+    records = inspected.select(F.posexplode("records").alias("record_no", "record"))
+    if file.n_records > RECORDS_PER_TASK:
+        task = (F.col("record_no") / RECORDS_PER_TASK).cast("int")
+        records = records.repartitionById(file.n_records // RECORDS_PER_TASK + 1, task)
+    return _with_values(records).select(*columns)
 
 
 def latest_batch(files: DataFrame, glob: str = RAW_FILES) -> DataFrame:

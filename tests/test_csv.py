@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from postsieve.errors import MissingInputError, MissingLedgerError, UnusableFileError
 from postsieve.sources import csv_records
@@ -65,8 +66,13 @@ def test_huge_fields_and_many_records_are_read_whole(spark):
     text = 'say "hi",\r\n' * 100_000
     quoted = '"' + text.replace('"', '""') + '"'
     content = f"job_url,description\nbig,{quoted}\n" + "small,x\n" * 50_000
-    records = csv_records.scan_history(files(spark, {"raw/jobs_1.csv": content}))
-    assert bag(records, "job_url", "description") == {("big", text): 1, ("small", "x"): 50_000}
+    folder = files(spark, {"raw/jobs_1.csv": content})
+    expected = [("big", text)] + [("small", "x")] * 50_000
+    assert bag(csv_records.scan_history(folder), "job_url", "description") == Counter(expected)
+
+    batch = csv_records.latest_batch(folder)
+    assert values(batch) == expected
+    assert max(bag(batch.select(F.spark_partition_id())).values()) == csv_records.RECORDS_PER_TASK
 
 
 def test_each_file_is_read_by_its_own_header(spark):
