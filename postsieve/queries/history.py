@@ -20,6 +20,12 @@ def run_to_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_to_run_diff(clean_runs(tables.results), tables.runs)
 
 
+def ledger_expiry_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings would be reported twice if the ledger forgot URLs after so many days."""
+    tables = Tables(spark, data_dir)
+    return runs.expiry_cost(clean_runs(tables.results), tables.runs)
+
+
 def url_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each posting stays in the results, and when it disappears and comes back."""
     return history.presence_spells(Tables(spark, data_dir).results)

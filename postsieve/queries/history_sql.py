@@ -35,6 +35,20 @@ SELECT run_id, prev_run_id,
        count(previous) FILTER (this IS NULL) AS n_gone
 FROM steps LEFT JOIN compared USING (run_id) GROUP BY run_id, prev_run_id"""
 
+LEDGER_EXPIRY_COST = f"""
+WITH {sql.BATCHES},
+sightings AS (
+    SELECT job_url, run_id, started_at::DATE AS day FROM batches JOIN scrape_runs USING (run_id)
+),
+gaps AS (
+    SELECT (s.day - arg_max(e.day, e.run_id))::INT AS gap_days
+    FROM sightings s JOIN sightings e ON e.job_url = s.job_url AND e.run_id < s.run_id
+    GROUP BY s.job_url, s.run_id, s.day
+)
+SELECT gap_days, count(*) AS n_returns,
+       (SELECT count(*) FROM gaps longer WHERE longer.gap_days > g.gap_days) AS n_repeated
+FROM gaps g GROUP BY gap_days"""
+
 URL_PRESENCE_SPELLS = """
 WITH present AS (
     SELECT job_url, run_id, count(*) AS n, dense_rank() OVER (ORDER BY run_id) AS run_no

@@ -56,6 +56,11 @@ def failed_search_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.failed_search_recovery(tables.errors, tables.runs)
 
 
+def search_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why searches failed in each run, to tell an outage from rate limits or blocking."""
+    return searches.error_causes(Tables(spark, data_dir).errors)
+
+
 def cap_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches of a weekly run that overflow their cap, and the postings that this costs."""
     tables = Tables(spark, data_dir)

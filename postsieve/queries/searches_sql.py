@@ -62,6 +62,15 @@ FROM failed f LEFT JOIN working w
  AND w.run_id > f.run_id
 GROUP BY ALL"""
 
+SEARCH_ERROR_CAUSES = r"""
+SELECT run_id,
+       coalesce(
+           nullif(lower(trim(regexp_replace(message, '[ \t\r\n]+', ' ', 'g'), ' ')), ''), 'unknown'
+       ) AS cause,
+       count(DISTINCT (search_title, search_location)) AS n_searches,
+       count(DISTINCT search_location) AS n_locations
+FROM search_errors GROUP BY 1, 2"""
+
 CAP_LOSSES = f"""
 WITH {sql.WEEKLY_SEARCH}
 SELECT title_pos, location_pos, search_title, search_location, count(*) AS n_matches,

@@ -87,6 +87,27 @@ def run_to_run_diff(batches: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def expiry_cost(batches: DataFrame, runs: DataFrame) -> DataFrame:
+    """How often URLs come back after so many days, and so what a ledger that forgets would cost.
+
+    `n_returns` counts the batch rows whose URL was last in a batch `gap_days` days before.
+    `n_repeated` counts those with a longer gap, which would be reported again if the ledger kept a
+    URL for only `gap_days` days after it was last seen.
+    """
+    days = runs.select("run_id", F.col("started_at").cast("date").alias("day"))
+    keyed = batches.where(F.col("job_url").isNotNull())
+    last_seen = F.lag("day").over(window_by("job_url").orderBy("run_id"))
+    returns = (
+        look_up(keyed, days, "run_id", "inner", spread_by=["job_url"])
+        .select(F.datediff("day", last_seen).alias("gap_days"))
+        .dropna()
+        .groupBy("gap_days")
+        .agg(F.count("*").alias("n_returns"))
+    )
+    this_long_or_longer = F.sum("n_returns").over(Window.orderBy(F.desc("gap_days")))
+    return returns.withColumn("n_repeated", this_long_or_longer - F.col("n_returns"))
+
+
 def discovery_lag(new: DataFrame, runs: DataFrame) -> DataFrame:
     """Per board, the distribution of days between a posting's date and the run that reports it."""
     lag_days = F.datediff(F.col("started_at").cast("date"), "date_posted").alias("lag_days")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postsieve.columns import SEARCH_COLUMNS
 from postsieve.functions.dates import hours_before
+from postsieve.functions.text import folded
 from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import new_postings, unseen
 from postsieve.operators.ranking import aggregate_by, top_per_group
@@ -67,6 +68,20 @@ def failed_search_recovery(errors: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def error_causes(errors: DataFrame) -> DataFrame:
+    """Per run and cause, the searches that failed and the locations that they were in.
+
+    A cause is a message in lower case with its spacing evened out, or `unknown` if there is none.
+    """
+    cause = F.coalesce(folded(F.regexp_replace("message", r"[ \t\r\n]+", " ")), F.lit("unknown"))
+    return (
+        errors.groupBy("run_id", cause.alias("cause"), "search_location")
+        .agg(F.count_distinct("search_title").alias("n_searches"))
+        .groupBy("run_id", "cause")
+        .agg(F.sum("n_searches").alias("n_searches"), F.count("*").alias("n_locations"))
+    )
+
+
 def cap_losses(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
     """The searches that overflow their cap: matches, rows cut, and URLs that no search keeps."""
     cap, search = spec.results_per_search, ["title_pos", "search_title", "location_key"]

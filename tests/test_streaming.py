@@ -78,12 +78,12 @@ def test_a_watched_folder_reports_each_url_from_its_first_file(spark, tmp_path,
     data = tmp_path / "data"
     store.ledger.absorb(urls(spark))
 
-    def start():
-        return stream_unseen(watch_folder(spark, str(data)), store, schedule)
+    def start(files_per_delivery=None):
+        return stream_unseen(watch_folder(spark, str(data), files_per_delivery), store, schedule)
 
     put_file(data, "raw/jobs_z.csv", 'job_url\na\nb\n""', modified=10**9)
     put_file(data, "raw/jobs_y.csv", "title,job_url\n,b\n,c\n,c\nx", modified=10**9 + 1)
-    start().awaitTermination()
+    start(files_per_delivery=1).awaitTermination()
     put_file(data, "raw/jobs_very_old.csv", "job_url\na\nc\nd", modified=1)
     put_file(data, "raw/jobs_bad.csv", "link\ne", modified=2)
     crash_and_restart(start, after_writing="file_reports")
@@ -149,6 +149,19 @@ def test_a_late_row_lowers_the_first_listing_and_nothing_else(spark, tmp_path, f
     ]
 
 
+def test_a_stream_with_an_interval_keeps_following(spark, tmp_path, feed):
+    states, settings = PostingStates(spark, str(tmp_path)), spark.conf.getAll
+    query = states.follow(feed.stream, Schedule(str(tmp_path / "checkpoint"), "1 second", 2))
+    try:
+        for posting_id, url in enumerate("ab"):
+            feed.deliver(posting(posting_id, url))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(values(states.read(), "job_url")) == ["a", "b"]
+    assert spark.conf.getAll == settings
+
+
 def test_a_posting_counts_once_on_its_own_day_however_late(spark, tmp_path, feed, schedule):
     counts = DailySiteCounts(spark, str(tmp_path))
 
