@@ -3,22 +3,18 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 In each pass every node takes the name of the neighbour, or itself, with the least hash. That
 shrinks any graph by a constant factor, so even a chain of millions of reposts needs few passes, and
-each pass is cheaper than the one before.
+each pass is cheaper than the one before. The passes go on until no edge is left.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.frames import no_rows
 from postsieve.operators.joins import spread_join
 from postsieve.scratch import materialize
 
-# Once no more edges than this are left, 4 MB, one task joins them up sooner than a pass would.
-MAX_FINISHING_EDGES = 250_000
-
 
 def link_to_first(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Edges from each member `a` of a group to its least member `b`: a star, never all pairs."""
@@ -29,19 +25,21 @@ def link_to_first(members: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every `node` on an edge between the numbers `a` and `b`, a `label`.
+    """For every `node` on an edge between two different numbers `a` and `b`, a `label`.
 
     Two nodes have the same label exactly if they are connected. The label is one of those nodes.
     """
     edges = materialize(_normalised(edges), "edges")
     passes = []
-    while edges.count() > MAX_FINISHING_EDGES:
+    while not edges.isEmpty():
         labels = materialize(_choose_labels(edges, seed=len(passes)), "labels")
-        half_done = _relabel(edges, "a", labels, "b").distinct()
-        edges = materialize(_normalised(_relabel(half_done, "b", labels, "a")), "edges")
+        half_done = _relabel(edges.withColumn("old_a", F.col("a")), "a", labels, "b")
+        edges = materialize(_normalised(_relabel(half_done, "b", labels, "old_a")), "edges")
         passes.append(labels)
 
-    labels = materialize(_finish(edges), "labels")
+    if not passes:
+        return no_rows(edges.sparkSession, "node long, label long")
+    labels = passes.pop()
     for earlier in reversed(passes):
         labels = materialize(_relabel(earlier, "label", labels, "node"), "labels")
     return labels
@@ -53,32 +51,15 @@ def _normalised(edges: DataFrame) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+    """The first pass picks the least number, which folds a star around its least member at once."""
     ends = F.explode(F.array("a", "b"))
     choices = edges.withColumn("node", ends).withColumn("choice", ends)
-    label = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    return choices.groupBy("node").agg(label.alias("label"))
+    priority = F.xxhash64(F.lit(seed), "choice") if seed else F.col("choice")
+    return choices.groupBy("node").agg(F.min_by("choice", priority).alias("label"))
 
 
 def _relabel(pairs: DataFrame, column: str, labels: DataFrame, other: str) -> DataFrame:
-    """Rename one column of distinct pairs where `labels` has a new name."""
+    """Rename `column` where `labels` has a new name. `other` tells the rows of one name apart."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
     joined = spread_join(pairs, lookup, [column], "left", spread_by=[other])
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that are left: hook roots together, flatten, and repeat."""
-
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        (a, b), root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(join_up, "node long, label long")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from postsieve.columns import FILES_SCHEMA
 from postsieve.frames import small_table
-from postsieve.operators import components, joins, settings
+from postsieve.operators import joins, settings
 from postsieve.reports import titles
 from postsieve.session import configured
 
@@ -90,6 +90,5 @@ def beyond_every_limit(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "ROWS_PER_SLICE", 5)
         patch.setattr(settings, "MAX_INLINE_ROWS", 1)
         patch.setattr(settings, "MAX_BROADCAST_ROWS", 1)
-        patch.setattr(components, "MAX_FINISHING_EDGES", 10)
         patch.setattr(titles, "MAX_GATHERED_PATTERNS", 8)
         yield
