@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; it is an error if the file exists."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_temporary_folder(
     spark: SparkSession, parent: str, prefix: str
 ) -> tuple[str, Callable[[], None]]:

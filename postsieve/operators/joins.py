@@ -52,6 +52,7 @@ def spread_join(
     *,
     spread_by: Sequence[str],
     null_safe: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of `rows` are salted.
 
@@ -59,16 +60,19 @@ def spread_join(
     hot keys. The rows of each are dealt into slices in proportion to their number, and the key's
     `lookup` rows are repeated once per slice. `spread_by` names columns that tell the rows of one
     key apart. They decide a row's slice, so a task that is run again sends it to the same place.
+    A caller who has counted the rows already passes the keys and their `count` as `counts`.
     """
     if fits_broadcast(lookup):
         return join_on(rows, lookup, on, how, null_safe=null_safe)
 
     key_hash = _hash_of(on, like=rows)
     n_slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    if counts is None:
+        sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    else:
+        sizes = counts.select(key_hash.alias("_key_hash"), "count")
     hot_keys = (
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SLICE)
+        sizes.where(F.col("count") > ROWS_PER_SLICE)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .select("_key_hash", n_slices.alias("_n_slices"))

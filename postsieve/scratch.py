@@ -1,6 +1,5 @@
 """Intermediate tables in the shared checkpoint folder, safe from the loss of executors."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -12,20 +11,21 @@ from postsieve import filesystem
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`; where that is unset, one in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    warehouse = filesystem.qualified_path(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postsieve-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty shared folder that lasts as long as its `scratch_scope` or application."""
-    parent = _shared_folder(spark)
+    parent = shared_folder(spark)
     folder, release = filesystem.make_temporary_folder(spark, parent, f"postsieve-{purpose}")
     if scope := _scope.get():
         scope.callback(release)
