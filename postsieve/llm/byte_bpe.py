@@ -81,7 +81,7 @@ class Codec:
 
     def decode(self, ids: Ragged) -> list[str]:
         texts = []
-        for row in np.split(ids.values, ids.offsets[1:-1]):
+        for row in ids.rows():
             steps = (row[at : at + DECODE_STEP] for at in range(0, len(row), DECODE_STEP))
             texts.append("".join(self.decode_stream(steps)))
         return texts

@@ -84,6 +84,9 @@ class Ragged:
     def sums(self) -> np.ndarray:
         return np.diff(offsets_of(self.values)[self.offsets])
 
+    def rows(self) -> list[np.ndarray]:
+        return np.split(self.values, self.offsets[1:])[:-1]
+
     def with_values(self, values: np.ndarray) -> "Ragged":
         return Ragged(values, self.offsets)
 

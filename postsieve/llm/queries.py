@@ -4,10 +4,23 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark`
 `labels` (doc_id, toxic). Vocabulary files are found in `TOKENIZER_DIR`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm import byte_bpe, quality, token_counts, token_shards
+from postsieve.llm import (
+    byte_bpe,
+    decontamination,
+    pii,
+    quality,
+    repeated_spans,
+    secret_scan,
+    simhash,
+    token_counts,
+    token_shards,
+    toxicity,
+)
+from postsieve.llm.pii_labelers import BASE_KINDS, KINDS
+from postsieve.llm.secret_examples import starter_findings
 from postsieve.llm.vocabulary import Vocabulary
 from postsieve.scratch import scratch_folder
 
@@ -15,6 +28,7 @@ BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", BYTE_VOCABULARY)
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -27,6 +41,11 @@ def fertility_vocabularies() -> list[Vocabulary]:
     return [Vocabulary.read(name) for name in FERTILITY_VOCABULARIES]
 
 
+def starter_secret_model(spark: SparkSession) -> secret_scan.SecretModel:
+    """The forest that the built-in labelled findings give."""
+    return secret_scan.train_secret_model(starter_findings(spark))
+
+
 def with_digests(round_trip: DataFrame) -> DataFrame:
     """The result of `byte_bpe.round_trip` as a count and two digests, and the packed ids."""
     return round_trip.select(
@@ -68,3 +87,70 @@ def token_shard_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("packed_ids").alias("ids_crc32"),
     )
+
+
+def redacted_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of secrets, their places as `start:end`, and its redacted text."""
+    docs = read_table(spark, sf_dir, "documents")
+    return secret_scan.scan_secrets(docs, starter_secret_model(spark)).select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("long").alias("n_secrets"),
+        _listed(F.col("secrets"), "start", "end").alias("spans"),
+        "text",
+    )
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document less the runs of sentences that the corpus has had before."""
+    return repeated_spans.remove_repeated_spans(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds half or more of a benchmark item, and of which."""
+    docs = read_table(spark, sf_dir, "documents")
+    return decontamination.mark_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the rule-based ones."""
+
+    def of_kind(spans: str, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def by_kind(spans: str) -> Column:
+        return _listed(F.concat(*(of_kind(spans, kind) for kind in KINDS)), "kind", "start", "end")
+
+    found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span["base"])).select(
+        "doc_id",
+        *(F.size(of_kind("base", kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(by_kind("base"), 256).alias("base_sha256"),
+        by_kind("spans").alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the least id among its exact and near copies."""
+    docs = read_table(spark, sf_dir, "documents")
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the labels are held out, to measure it by."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(spelled, ",")
