@@ -64,11 +64,15 @@ class Terms:
         terms = by_word.take(self.words.values[places])
         return places[terms.row_numbers], terms.values
 
-    def counts(self, lexicon: Sequence[str] | pa.Array) -> tuple[np.ndarray, ...]:
-        """`(text, term, count)` wherever a text has a term, in that order."""
+    def counts(self, lexicon: Sequence[str] | pa.Array, *, even: bool = False) -> tuple:
+        """`(text, term, count)` wherever a text has a term, in that order.
+
+        If `even`, the terms of each word make a unit vector, so long words weigh no more than short.
+        """
         places, entries = self.occurrences(lexicon)
-        keys, counts = np.unique(self.words.row_at(places) << 32 | entries, return_counts=True)
-        return keys >> 32, keys & 0xFFFFFFFF, counts
+        keys, cells = np.unique(self.words.row_at(places) << 32 | entries, return_inverse=True)
+        shares = np.bincount(places)[places] ** -0.5 if even else None
+        return keys >> 32, keys & 0xFFFFFFFF, np.bincount(cells, shares)
 
 
 class Evidence:

@@ -192,7 +192,7 @@ def _fit_label_model(voted: DataFrame, lexicons: Sequence[str]) -> tuple[VoteTre
 def _features(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, ...]:
     """`(text, term, value)`. Counts are damped by length, as long texts have more chance hits."""
     terms = Terms(texts)
-    rows, entries, counts = terms.counts(vocabulary)
+    rows, entries, counts = terms.counts(vocabulary, even=True)
     return rows, entries, counts / np.sqrt(1 + terms.words.lengths[rows] / 100)
 
 
