@@ -3,44 +3,69 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.dates import moment
 from postsieve.functions.text import words
 from postsieve.operators.cleaning import distinct_postings
+from postsieve.operators.joins import spread_join
+from postsieve.scratch import materialize
 
-# Together these bound the model, which is sent to every executor, at 32 MB.
-N_FEATURES = 1 << 16
-MAX_TYPES = 64
+SMOOTHING = 0.01
 
 
 @dataclass(frozen=True)
 class JobTypeModel:
-    """Naive Bayes over hashed words. It takes a single pass to train, however large the feed."""
+    """Naive Bayes kept as two tables, so that it can have any number of words and of types.
 
-    types: list[str]
-    classifier: NaiveBayesModel
+    Attributes:
+        weights: for each `word` and `type` that occur together, how much that favours the type.
+            The `share`s of a word add up to one, so that summing them counts words.
+        types: each `type` with its `prior`, and what a word costs it that it has never had.
+        commonest: the answer for a posting without any known word.
+    """
+
+    weights: DataFrame
+    types: DataFrame
+    commonest: str
 
     @classmethod
     def fit(cls, postings: DataFrame) -> "JobTypeModel | None":
-        """Learn the commonest job types from the postings that have one; None if none has."""
-        counts = postings.where(F.col("job_type").isNotNull()).groupBy("job_type").count()
-        commonest = counts.orderBy(F.desc("count"), "job_type").take(MAX_TYPES)
-        types = [row.job_type for row in commonest]
-        if not types:
+        """Learn from the postings that have a job type; None if none has."""
+        typed = postings.where(F.col("job_type").isNotNull())
+        # The null word, which every posting has once, counts the postings of a type.
+        word = F.explode(F.array_append(_words(), None)).alias("word")
+        counts = typed.select(F.col("job_type").alias("type"), word).groupBy("type", "word").count()
+        counts = materialize(counts, "word-counts")
+        sizes, uses = counts.where("word IS NULL"), counts.where("word IS NOT NULL")
+        if (commonest := sizes.orderBy(F.desc("count"), "type").first()) is None:
             return None
-        label = F.array_position(F.lit(types), F.col("job_type")) - 1
-        examples = _featurised(postings.where(F.col("job_type").isin(types)))
-        return cls(types, NaiveBayes(smoothing=0.01).fit(examples.withColumn("label", label)))
+
+        smoothed = F.sum("count") + SMOOTHING * uses.select("word").distinct().count()
+        costs = uses.groupBy("type").agg(F.log(SMOOTHING / smoothed).alias("word_cost"))
+        types = costs.join(sizes.select("type", F.log("count").alias("prior")), "type")
+        # Sums of decimals do not depend on their order, so neither do the predictions.
+        weight = F.log1p(F.col("count") / SMOOTHING).cast("decimal(8, 5)").alias("weight")
+        share = (1 / F.count("*").over(Window.partitionBy("word"))).alias("share")
+        weights = materialize(uses.select("word", "type", weight, share), "weights")
+        return cls(weights, materialize(types, "types"), commonest.type)
 
     def predict(self, postings: DataFrame) -> DataFrame:
-        """Add `predicted_type`, which depends on the title and description alone."""
-        predicted = F.get(F.lit(self.types), F.col("prediction").cast("int"))
-        scored = self.classifier.transform(_featurised(postings))
-        return scored.select(*postings.columns, predicted.alias("predicted_type"))
+        """Add to distinct postings the likeliest `predicted_type` that shares a word with them."""
+        by_posting = ["posting_id"]
+        used = postings.select("posting_id", F.explode(_words()).alias("word"))
+        known = spread_join(used, self.weights, ["word"], "inner", spread_by=by_posting)
+        sums = known.groupBy("posting_id", "type").agg(
+            F.sum("weight").alias("weight"), F.sum("share").alias("share")
+        )
+        scored = spread_join(sums, self.types, ["type"], "inner", spread_by=by_posting)
+        n_known = F.round(F.sum("share").over(Window.partitionBy("posting_id")))
+        loss = -(F.col("prior") + F.col("weight") + n_known * F.col("word_cost"))
+        best = F.min(F.struct("loss", "type"))["type"].alias("predicted_type")
+        predicted = scored.withColumn("loss", loss).groupBy("posting_id").agg(best)
+        filled = postings.join(predicted, "posting_id", "left")
+        return filled.fillna({"predicted_type": self.commonest})
 
 
 def predict_job_types(feed: DataFrame, trained_before: datetime) -> DataFrame:
@@ -52,11 +77,8 @@ def predict_job_types(feed: DataFrame, trained_before: datetime) -> DataFrame:
     return model.predict(distinct_postings(feed.where(~is_example)))
 
 
-def _featurised(postings: DataFrame) -> DataFrame:
+def _words() -> Column:
     title, description = (words(F.coalesce(name, F.lit(""))) for name in ("title", "description"))
     # "Trainee" means more in a title than in running text, so title words are features apart.
-    tokens = F.concat(F.transform(title, lambda word: F.concat(F.lit("title:"), word)), description)
-    hashing = HashingTF(
-        numFeatures=N_FEATURES, binary=True, inputCol="tokens", outputCol="features"
-    )
-    return hashing.transform(postings.withColumn("tokens", tokens))
+    marked = F.transform(title, lambda word: F.concat(F.lit("title:"), word))
+    return F.array_distinct(F.concat(marked, description))

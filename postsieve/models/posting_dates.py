@@ -15,8 +15,6 @@ from postsieve.scratch import materialize
 HOURS_PER_DAY_PART = 3
 # A part of a board's day with fewer examples than this takes the board's delay.
 MIN_EXAMPLES = 10
-# Longer delays are wrong dates or renewals. Clipping them also keeps the exact median small.
-MAX_DELAY_DAYS = 30
 
 
 @dataclass(frozen=True)
@@ -34,7 +32,7 @@ class DelayModel:
     def fit(cls, postings: DataFrame) -> "DelayModel":
         """Learn from the postings that have a date."""
         days = F.datediff(F.col("listed_at").cast("date"), "date_posted")
-        delay = F.least(F.greatest(days, F.lit(0)), F.lit(MAX_DELAY_DAYS)).alias("delay")
+        delay = F.greatest(days, F.lit(0)).alias("delay")
         dated = postings.where(F.col("date_posted").isNotNull())
         counts = materialize(dated.groupBy(_board(), _day_part(), delay).count(), "delays")
 

@@ -1,77 +1,126 @@
 """Recognising one opening under reworded titles and company spellings.
 
-The feed supplies its own labels. Postings that share an apply link are one opening, and look-alike
-postings in different locations are not. From these the model learns which words come and go in
-rewording, and how much each kind of agreement between two postings is worth.
-
-A posting falls into a few *blocks* of postings that agree exactly in some columns, and is compared
-with the first posting of each. The work is therefore linear in the feed, however large a block is.
+The feed supplies its own labels: postings that share an apply link are one opening. From them the
+model learns which words come and go in rewording, and which *rules* can be trusted. A rule says that
+postings are one opening if they agree in certain columns. Agreement is transitive, so linking every
+posting to the first that agrees with it loses no match, and the work is linear in the feed.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import folded, words
 from postsieve.operators.cleaning import distinct_postings
-from postsieve.operators.components import link_to_first
+from postsieve.operators.components import connected_components, link_to_first
 from postsieve.operators.joins import spread_join
+from postsieve.operators.ranking import first_per_group
 from postsieve.scratch import materialize
 
+Rule = tuple[str, ...]
+
+# The rules to choose from. Salaries are round numbers, and chain openings together unless dated.
+RULES: tuple[Rule, ...] = (
+    ("location", "description"),
+    ("company_core", "description"),
+    ("title_core", "description"),
+    ("location", "company_core", "description"),
+    ("location", "company_core", "title_core"),
+    ("location", "company_core", "title_core", "date_posted"),
+    ("location", "company_core", "title_core", "job_type"),
+    ("location", "title_core", "salary", "date_posted"),
+)
+MIN_SCORE = 0.75
+
 # A word is filler if it comes and goes in this share of the reworded openings that use it at all.
 MIN_FILLER_SHARE = 0.25
 MIN_FILLER_OPENINGS = 3
-MAX_FILLER_WORDS = 500
-
-MIN_SCORE = 0.5
 
 _WORDED = ("title", "company")
-_COMPARED = ("title_core", "company_core", "description", "salary", "job_type", "is_remote")
-_SHOWN = ("posting_id", "job_url", "title", "company")
 
 
 def match_reworded(feed: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Pairs of a posting and an earlier one that advertise the same opening in other words.
+    """Every distinct posting with its `opening_id`, the least `posting_id` of the same opening.
 
-    The two share neither a URL nor an apply link. `score` is the model's probability. A feed that
-    lacks examples of either kind gives no pairs.
+    `opening_title` and `opening_company` are that first posting's, and `is_reworded` tells whether
+    this one words them otherwise. Which postings belong together does not depend on their ids.
     """
     postings = materialize(distinct_postings(_described(feed)), "postings")
-    postings = _with_cores(postings, _filler_words(postings))
-    pairs = materialize(_compared(_paired_within_blocks(postings)), "pairs")
-    score = _learned_score(pairs.where(F.col("label").isNotNull()))
-    return (
-        pairs.where("is_candidate")
-        .select(*_SHOWN, *(f"match_{name}" for name in _SHOWN), score.alias("score"))
-        .where(F.col("score") >= min_score)
+    postings = materialize(_with_cores(postings, _filler_words(postings)), "postings")
+    trusted = [rule for rule, score in score_rules(postings).items() if score >= min_score]
+
+    members = postings.select(F.col("posting_id").alias("a"), _blocks([("link",), *trusted]))
+    labels = connected_components(link_to_first(members.dropna(), ["rule", "block"]))
+    labelled = postings.join(labels.withColumnRenamed("node", "posting_id"), "posting_id", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "posting_id"))
+    shown = ["posting_id", "job_url", *_WORDED]
+    labelled = materialize(labelled.select(*shown, "wording", "label"), "openings")
+
+    firsts = first_per_group(labelled, ["label"], ["posting_id"]).select(
+        "label",
+        F.col("posting_id").alias("opening_id"),
+        *(F.col(name).alias(f"opening_{name}") for name in (*_WORDED, "wording")),
+    )
+    return spread_join(labelled, firsts, ["label"], "inner", spread_by=["posting_id"]).select(
+        *shown,
+        "opening_id",
+        *(f"opening_{name}" for name in _WORDED),
+        (F.col("wording") != F.col("opening_wording")).alias("is_reworded"),
     )
 
 
+def score_rules(postings: DataFrame) -> dict[Rule, float]:
+    """For each rule with examples, how often the reworded pairs that it joins share their link.
+
+    An opening gets new links over time, so even a perfect rule falls short of always. The rates are
+    therefore divided by the best (Elkan and Noto, 2008), each lowered by its doubt if examples are
+    few. Pairs are counted from the sizes of groups, and never formed.
+    """
+    linked = postings.select("link", "wording", _blocks(RULES)).dropna()
+    block = ["rule", "block"]
+    groups = [block, [*block, "link"], [*block, "wording"], [*block, "link", "wording"]]
+    sizes = linked.groupingSets(groups, *groups[-1]).agg(F.count("*").cast("double").alias("n"))
+    reworded_pairs = F.when(F.col("wording").isNull(), 1).otherwise(-1) * F.col("n") ** 2
+    per_block = sizes.groupBy(*block).agg(
+        F.sum(F.when(F.col("link").isNotNull(), reworded_pairs)).alias("n_sharing"),
+        F.sum(F.when(F.col("link").isNull(), reworded_pairs)).alias("n_pairs"),
+    )
+    rate = F.round(F.sum(F.col("n_sharing") / F.col("n_pairs")) / (F.count("*") + 2), 6)
+    rates = dict(per_block.where("n_pairs > 0").groupBy("rule").agg(rate).collect())
+    best = max(rates.values(), default=0)
+    return {RULES[rule]: rate / best for rule, rate in sorted(rates.items()) if best}
+
+
 def _described(feed: DataFrame) -> DataFrame:
-    """What is compared of each posting. A description is kept as its hash."""
+    """What is compared of each posting. Long values are kept as hashes."""
+
+    def hashed(text: Column) -> Column:
+        return F.when(text != "", F.xxhash64(text))
+
     return feed.select(
-        *_SHOWN,
-        F.nullif("apply_url", F.lit("")).alias("apply_url"),
-        folded("location").alias("location"),
+        "posting_id",
+        "job_url",
+        *_WORDED,
         *(F.sort_array(F.array_distinct(words(name))).alias(f"{name}_words") for name in _WORDED),
-        F.when(F.trim("description") != "", F.xxhash64(F.trim("description"))).alias("description"),
+        F.xxhash64(*map(folded, _WORDED)).alias("wording"),
+        hashed(F.col("apply_url")).alias("link"),
+        hashed(F.trim("description")).alias("description"),
+        hashed(folded("location")).alias("location"),
         "salary",
         "job_type",
-        "is_remote",
+        "date_posted",
     )
 
 
-def _filler_words(postings: DataFrame) -> dict[str, list[str]]:
-    """For titles and for companies, the words that say little about which opening it is."""
-    opening = ["link", "field"]
+def _wordings(postings: DataFrame, *keep: str) -> DataFrame:
     fields = [F.col(f"{name}_words").alias(name) for name in _WORDED]
-    wordings = (
-        postings.where(F.col("apply_url").isNotNull())
-        .unpivot(F.xxhash64("apply_url").alias("link"), fields, "field", "words")
-        .where(F.size("words") > 0)
-        .distinct()
-    )
+    return postings.unpivot(list(keep), fields, "field", "words").where("size(words) > 0").distinct()
+
+
+def _filler_words(postings: DataFrame) -> DataFrame:
+    """Each `field` and `word` that says little about which opening it is."""
+    opening, wordings = ["link", "field"], _wordings(postings.where("link IS NOT NULL"), "link")
     counted = wordings.groupBy(*opening).agg(F.count("*").alias("n_wordings"))
     reworded = counted.where(F.col("n_wordings") > 1)
     filler = (
@@ -83,87 +132,30 @@ def _filler_words(postings: DataFrame) -> dict[str, list[str]]:
         .agg(F.count("*").alias("n_openings"), F.count_if("varies").alias("n_varied"))
         .where(F.col("n_varied") >= MIN_FILLER_OPENINGS)
         .where(F.col("n_varied") >= MIN_FILLER_SHARE * F.col("n_openings"))
-        .orderBy(F.desc("n_varied"), "field", "word")
-        .take(MAX_FILLER_WORDS)
     )
-    return {name: [row.word for row in filler if row.field == name] for name in _WORDED}
+    return materialize(filler.select("field", "word"), "filler")
 
 
-def _with_cores(postings: DataFrame, filler: dict[str, list[str]]) -> DataFrame:
+def _with_cores(postings: DataFrame, filler: DataFrame) -> DataFrame:
     """Add a hash of the title's and of the company's words less filler; null if none is left."""
-
-    def core(name: str) -> Column:
-        kept = F.filter(f"{name}_words", lambda word: ~word.isin(filler[name]))
-        return F.when(F.size(kept) > 0, F.xxhash64(kept))
-
-    return postings.withColumns({f"{name}_core": core(name) for name in _WORDED})
-
-
-def _blocks() -> Column:
-    """A hash for each block of a posting; null where it lacks one of the block's columns."""
-
-    def block(*names: str) -> Column:
-        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
-        return F.when(complete, F.xxhash64(F.lit(",".join(names)), *names))
-
-    known_match = block("apply_url")
-    likely_matches = [
-        block("location", "description"),
-        block("location", "company_core", "title_core"),
-    ]
-    # These mostly supply examples of different openings, so one kind per posting is plenty.
-    look_alikes = F.array(block("description"), block("company_core"), block("title_core"))
-    look_alike = F.get(look_alikes, F.pmod(F.hash("posting_id"), F.size(look_alikes)))
-    return F.array(known_match, *likely_matches, look_alike)
-
-
-def _paired_within_blocks(postings: DataFrame) -> DataFrame:
-    """Each posting `a` beside the first posting `b` of each of its blocks, as structs."""
-    members = postings.select(F.col("posting_id").alias("a"), F.explode(_blocks()).alias("block"))
-    links = link_to_first(members.dropna(), ["block"]).distinct()
-    links = materialize(links.toDF("a_id", "b_id"), "links")
-    packed = postings.select("posting_id", F.struct("*"))
-    halves = spread_join(links, packed.toDF("b_id", "b"), ["b_id"], "inner", spread_by=["a_id"])
-    return halves.join(packed.toDF("a_id", "a"), "a_id")
-
-
-def _compared(pairs: DataFrame) -> DataFrame:
-    """Each pair's `features`, its `label` if the feed tells it, and whether it `is_candidate`."""
-    a, b = F.col("a"), F.col("b")
-    same_link, same_place = a.apply_url == b.apply_url, a.location == b.location
-    linked_already = F.coalesce(same_link | (a.job_url == b.job_url), F.lit(False))
-    reworded = (folded(a.title) != folded(b.title)) | (folded(a.company) != folded(b.company))
-    return pairs.select(
-        *(a[name].alias(name) for name in _SHOWN),
-        *(b[name].alias(f"match_{name}") for name in _SHOWN),
-        _features(a, b).alias("features"),
-        F.when(same_link, 1.0).when(~same_place, 0.0).alias("label"),
-        (same_place & reworded & ~linked_already).alias("is_candidate"),
+    used = _wordings(postings).select(
+        "field", F.xxhash64("words").alias("_words"), F.explode("words").alias("word")
     )
+    telling = spread_join(used, filler, ["field", "word"], "left_anti", spread_by=["_words"])
+    cores = telling.groupBy("field", "_words").agg(F.bit_xor(F.xxhash64("word")).alias("core"))
+    cores = materialize(cores, "cores")
+    for name in _WORDED:
+        own = cores.where(F.col("field") == name).drop("field").toDF("_words", f"{name}_core")
+        keyed = postings.withColumn("_words", F.xxhash64(f"{name}_words")).drop(f"{name}_words")
+        postings = spread_join(keyed, own, ["_words"], "left", spread_by=["posting_id"])
+    return postings.drop("_words")
 
 
-def _features(a: Column, b: Column) -> Column:
-    """Word overlaps, and for each compared column whether it agrees and whether it disagrees."""
+def _blocks(rules: Sequence[Rule]) -> Column:
+    """Each `rule` by number, and as `block` a hash of its columns; null if one is lacking."""
 
-    def overlap(name: str) -> Column:
-        shared, either = F.array_intersect(a[name], b[name]), F.array_union(a[name], b[name])
-        return F.try_divide(F.size(shared), F.size(either))
+    def block(rule: Rule) -> Column:
+        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in rule))
+        return F.when(complete, F.xxhash64(*rule))
 
-    overlaps = [overlap(f"{name}_words") for name in _WORDED]
-    agreements = [test for name in _COMPARED for test in (a[name] == b[name], a[name] != b[name])]
-    return F.array(*(F.zeroifnull(value.cast("double")) for value in overlaps + agreements))
-
-
-def _learned_score(examples: DataFrame) -> Column:
-    """Logistic regression as an expression; null unless there are examples of both kinds.
-
-    Few rows of features are distinct, so it is trained on those, weighted by their counts.
-    """
-    if examples.select("label").distinct().count() < 2:
-        return F.lit(None).cast("double")
-    weighted = examples.groupBy("features", "label").count()
-    model = LogisticRegression(weightCol="count", maxIter=12, regParam=0.001).fit(
-        weighted.withColumn("features", array_to_vector("features"))
-    )
-    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return F.posexplode(F.array(*map(block, rules))).alias("rule", "block")

@@ -14,7 +14,6 @@ from postsieve.operators.ranking import first_per_group
 from postsieve.operators.settings import mark_containing
 from postsieve.scratch import materialize
 
-MAX_ROLE_WORDS = 4
 MIN_STANDALONE_SHARE = 0.02
 PROPOSED_TITLES = 25
 
@@ -30,7 +29,9 @@ def title_families(feed: DataFrame, search_titles: DataFrame) -> DataFrame:
         .where(F.col("title").isNotNull())
     )
     titles = materialize(titles, "titles")
-    phrases = titles.withColumn("family", F.explode(_phrases(F.col("title"))))
+    # A role is somebody's whole title, so only phrases as long as some title can be one.
+    lengths = titles.agg(F.collect_set(F.regexp_count("title", F.lit(r"\S+")))).first()[0]
+    phrases = titles.withColumn("family", F.explode(_phrases(F.col("title"), lengths)))
     standalone = F.sum(F.when(F.col("family") == F.col("title"), F.col("n_postings")))
     roles = (
         phrases.groupBy("family")
@@ -63,13 +64,14 @@ def propose_titles(families: DataFrame, n: int = PROPOSED_TITLES) -> DataFrame:
     return largest.select(F.row_number().over(Window.orderBy(*order)).alias("title_rank"), "*")
 
 
-def _phrases(title: Column) -> Column:
-    """The distinct runs of up to `MAX_ROLE_WORDS` words in a title."""
+def _phrases(title: Column, lengths: list[int]) -> Column:
+    """The distinct runs of so many words in a title."""
 
     def runs_in(tokens: Column) -> Column:
         def starting_at(_token: Column, index: Column) -> Column:
-            lengths = range(1, MAX_ROLE_WORDS + 1)
-            return F.array(*(F.array_join(F.slice(tokens, index + 1, n), " ") for n in lengths))
+            sizes = F.lit(lengths).cast("array<int>")
+            fitting = F.filter(sizes, lambda n: n.between(1, F.size(tokens) - index))
+            return F.transform(fitting, lambda n: F.array_join(F.slice(tokens, index + 1, n), " "))
 
         return F.flatten(F.transform(tokens, starting_at))
 
