@@ -13,21 +13,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve import filesystem
+from postsieve.columns import SEARCH_COLUMNS, VIEW_COLUMNS
 from postsieve.errors import InputError, MissingInputError, UnusableFileError
 from postsieve.functions.dates import DAILY_HOURS, LOOK_BACKS, WEEKLY_HOURS
 from postsieve.operators.cleaning import sort_newest
 from postsieve.operators.search import SearchSpec
-from postsieve.plans import cycle, files
+from postsieve.plans import audit_trail, cycle, files, summaries
+from postsieve.plans.publish import publish_runs
 from postsieve.plans.rebuild import History, rebuild_ledger
+from postsieve.plans.retry import retry_searches
 from postsieve.queries.catalogue import all_queries
 from postsieve.reports.views import preview_top, view_columns
 from postsieve.session import build_session
 from postsieve.sources.boards import BoardClient
-from postsieve.sources.csv_folder import LEDGER_FILE, read_folder, watch_folder
+from postsieve.sources.csv_folder import LEDGER_FILE, read_files, read_folder
 from postsieve.sources.csv_records import latest_batch, scan_batch
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from postsieve.sources.store import Store
-from postsieve.streaming.cycles import stream_unseen
+from postsieve.streaming.cycles import watch_folder
 from postsieve.streaming.deliveries import Schedule
 
 Options = argparse.Namespace
@@ -51,9 +54,10 @@ def run_cycle(spark: SparkSession, options: Options) -> None:
     store = Store(spark, options.store)
     source, spec, run = _search(store, options)
     report = cycle.run_cycle(store, source, spec, run, _history(spark, options.data))
+    _print_collection(store, run.run_id)
     preview_top(report.rows).show(truncate=False)
     if options.to:
-        files.export_csv(report.rows, [run.run_id], options.to)
+        publish_runs(store, options.to, [run.run_id])
     print(f"run {run.run_id}: {report}")
 
 
@@ -62,14 +66,39 @@ def collect(spark: SparkSession, options: Options) -> None:
     store = Store(spark, options.store)
     source, spec, run = _search(store, options)
     batch = cycle.collect(store, source, spec, run)
+    _print_collection(store, run.run_id)
     preview_top(batch.rows).show(truncate=False)
     print(f"run {run.run_id}: stored {batch.n_rows} rows")
 
 
+def clean(spark: SparkSession, options: Options) -> None:
+    """Store recorded search results as batches, and what cleaning removes in the quarantine."""
+    store, results = Store(spark, options.store), spark.read.parquet(options.results)
+    stored = cycle.store_results(store, results, spark.read.parquet(options.runs))
+    removed = audit_trail.quarantine_removed(store, results)
+    print(f"stored {stored.n_rows} rows, and put {removed.n_rows} in {store.quarantine.path}")
+
+
+def retry(spark: SparkSession, options: Options) -> None:
+    """Run failed searches again on a feed, and report and remember what no run delivered."""
+    store, spec = Store(spark, options.store), _spec(spark, options.searches)
+    errors = spark.read.parquet(options.errors) if options.errors else store.search_errors.read()
+    runs = spark.read.parquet(options.runs) if options.runs else store.run_records()
+    feed, run_id = spark.read.parquet(options.feed), _run_id(store, options)
+    report = retry_searches(store, feed, spec.sites, errors, runs, run_id, spec.results_per_search)
+    print(f"run {run_id}: {report}")
+
+
+def log(spark: SparkSession, options: Options) -> None:
+    """Show each run's time, labels and counts."""
+    _print_rows(Store(spark, options.store).run_records().orderBy("run_id"))
+
+
 def seen(spark: SparkSession, options: Options) -> None:
     """Create the ledger, or merge a data folder's raw files and CSV ledger into it."""
     rebuild = rebuild_ledger(Store(spark, options.store), _history(spark, options.data))
-    rebuild.breakdown.where("kind != 'file'").orderBy("kind").show(truncate=False)
+    is_total = rebuild.breakdown.kind != "file"
+    _print_rows(rebuild.breakdown.orderBy(is_total, "source").select("source", "n_urls", "n_files"))
 
 
 def filter_new(spark: SparkSession, options: Options) -> None:
@@ -77,7 +106,9 @@ def filter_new(spark: SparkSession, options: Options) -> None:
     store = Store(spark, options.store)
     if options.data:
         report = _filter_csv(store, read_folder(spark, options.data), options)
-    elif options.paths or options.all:
+    elif options.paths:
+        report = _filter_csv(store, read_files(spark, options.paths), options)
+    elif options.all:
         raise MissingInputError("name the folder of these files with --data")
     else:
         batch = None if options.run_id is None else store.batches.stored([options.run_id])
@@ -93,8 +124,7 @@ def resume(spark: SparkSession, options: Options) -> None:
 def watch(spark: SparkSession, options: Options) -> None:
     """Filter raw CSV files as they arrive, into a store that only this command writes."""
     schedule = Schedule(f"{options.store}/checkpoint", options.every)
-    arriving = watch_folder(spark, options.data)
-    stream_unseen(arriving, Store(spark, options.store), schedule).awaitTermination()
+    watch_folder(options.data, Store(spark, options.store), schedule).awaitTermination()
 
 
 def view(spark: SparkSession, options: Options) -> None:
@@ -102,11 +132,44 @@ def view(spark: SparkSession, options: Options) -> None:
     if options.data:
         rows = files.view_output(read_folder(spark, options.data), options.name)
     elif options.name:
-        raise MissingInputError("name the folder of this file with --data")
+        file = read_files(spark, [options.name])
+        rows = view_columns(scan_batch(file, options.name, required=VIEW_COLUMNS))
+    elif not options.store:
+        raise MissingInputError("name a file, a --data folder or a --store")
     else:
         _, report = _stored_report(Store(spark, options.store), options.run_id)
         rows = view_columns(sort_newest(report))
-    rows.show(options.rows, truncate=False)
+    _print_rows(rows if options.rows is None else rows.limit(options.rows))
+
+
+def publish(spark: SparkSession, options: Options) -> None:
+    """Write stored batches, reports and the ledger as a data folder of labelled CSV files."""
+    run_ids = None if options.run_id is None else [options.run_id]
+    publish_runs(Store(spark, options.store), options.to, run_ids)
+
+
+def versions(spark: SparkSession, options: Options) -> None:
+    """Store the change history of every posting of a feed."""
+    store = Store(spark, options.store)
+    history = audit_trail.store_versions(store, spark.read.parquet(options.feed))
+    print(f"wrote {history.n_rows} versions to {store.versions.folder(*history.ids)}")
+
+
+def summarise(spark: SparkSession, options: Options) -> None:
+    """Store small summaries of the ledger, or with --results of runs, and show the growth."""
+    store = Store(spark, options.store)
+    if not options.results or not store.ledger_sketches.ids():
+        store.ledger.require()
+        summaries.summarise_ledger(store, store.ledger.entries())
+    if options.results:
+        summaries.summarise_runs(store, spark.read.parquet(options.results))
+    _print_rows(summaries.ledger_growth(store).orderBy("run_id"))
+
+
+def screen(spark: SparkSession, options: Options) -> None:
+    """Write the URLs of results that the ledger's stored summary proves unseen."""
+    results = spark.read.parquet(options.results)
+    summaries.screen_unseen(Store(spark, options.store), results).write.parquet(options.to)
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -116,7 +179,7 @@ def export(spark: SparkSession, options: Options) -> None:
 
 
 def compact_ledger(spark: SparkSession, options: Options) -> None:
-    """Bucket the ledger by URL, so that later runs do not shuffle it."""
+    """Bucket the ledger by URL now, instead of when its parts have piled up."""
     Store(spark, options.store).ledger.compact(options.buckets)
 
 
@@ -166,13 +229,34 @@ def _search(
 ) -> tuple[DataFrame | BoardClient, SearchSpec, cycle.Run]:
     spark, client = store.spark, options.client
     source = pkgutil.resolve_name(client) if client else spark.read.parquet(options.feed)
+    run = cycle.Run(_run_id(store, options), options.as_of or datetime.now(), options.hours)
+    return source, _spec(spark, options.searches), run
+
+
+def _spec(spark: SparkSession, searches: Path) -> SearchSpec:
     try:
-        spec = SearchSpec.from_lists(spark, **tomllib.loads(options.searches.read_text("utf-8")))
+        return SearchSpec.from_lists(spark, **tomllib.loads(searches.read_text("utf-8")))
     except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
-        raise UnusableFileError(f"cannot use {options.searches}: {error}") from error
-    run_id = store.next_run_id() if options.run_id is None else options.run_id
-    run = cycle.Run(run_id, options.as_of or datetime.now(), options.hours)
-    return source, spec, run
+        raise UnusableFileError(f"cannot use {searches}: {error}") from error
+
+
+def _run_id(store: Store, options: Options) -> int:
+    return store.next_run_id() if options.run_id is None else options.run_id
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """Print all rows, fetching one partition at a time."""
+    print(*rows.columns, sep=" | ")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep=" | ")
+
+
+def _print_collection(store: Store, run_id: int) -> None:
+    if run_id in store.search_counts.ids():
+        counts = store.search_counts.read([run_id]).orderBy("title_pos", "location_pos")
+        _print_rows(counts.select(*SEARCH_COLUMNS, "n_found"))
+    run = store.runs.read([run_id]).first()
+    print(f"found {run.n_found} rows; removed {run.n_duplicates} duplicates, {run.n_undated} undated")
 
 
 def _history(spark: SparkSession, data: str | None) -> History:
@@ -198,6 +282,11 @@ def _parser() -> argparse.ArgumentParser:
         "--store": {"help": "the folder of stored batches, reports and the ledger"},
         "--data": {"help": "a folder of CSV files, with raw/, output/ and seen_jobs.csv"},
         "--tables": {"help": "a folder of input tables in Parquet"},
+        "--feed": {"help": "a Parquet table of postings to search"},
+        "--results": {"help": "a Parquet table of what the boards returned to each run"},
+        "--errors": {"help": "a Parquet table of failed searches; by default the store's"},
+        "--runs": {"help": "a Parquet table with each run's start and look-back"},
+        "--searches": {"type": Path, "help": "a TOML file of searches"},
         "--to": {"help": "the folder to write"},
         "--run-id": {"type": int, "help": "a particular run; naming a finished run repeats it"},
     }
@@ -210,10 +299,10 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     def searching(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        sub.add_argument("--searches", type=Path, required=True, help="a TOML file of searches")
+        sub.add_argument("--searches", required=True, **shared["--searches"])
         sub.add_argument("--as-of", type=datetime.fromisoformat, help="the time; now by default")
         source = sub.add_mutually_exclusive_group(required=True)
-        source.add_argument("--feed", help="a Parquet table of postings to search")
+        source.add_argument("--feed", **shared["--feed"])
         source.add_argument("--client", help="a board client, as module:function")
         return sub
 
@@ -222,19 +311,26 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(hours=hours)
     sub = searching(command("collect", collect, "--store", "--run-id"))
     sub.add_argument("--hours", type=int, choices=LOOK_BACKS, required=True, help="the look-back")
+    command("clean", clean, "--store --results --runs")
+    command("retry", retry, "--store --searches --feed", "--errors --runs --run-id")
+    command("log", log, "--store")
     command("seen", seen, "--store", "--data")
     sub = command("filter", filter_new, "--store", "--data --run-id")
-    sub.add_argument("paths", nargs="*", help="files within --data; the latest raw file by default")
+    sub.add_argument("paths", nargs="*", help="CSV files, within --data if that is given")
     sub.add_argument("--all", action="store_true", help="all raw files, from the oldest")
     command("resume", resume, "--store")
     sub = command("watch", watch, "--store --data")
     sub.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     sub = command("view", view, "", "--run-id")
-    place = sub.add_mutually_exclusive_group(required=True)
+    place = sub.add_mutually_exclusive_group()
     for flag in ("--store", "--data"):
         place.add_argument(flag, **shared[flag])
-    sub.add_argument("name", nargs="?", help="a report within --data; the latest by default")
-    sub.add_argument("--rows", type=int, default=200, help="how many rows to print")
+    sub.add_argument("name", nargs="?", help="a CSV report, within --data if that is given")
+    sub.add_argument("--rows", type=int, help="how many rows to print; all by default")
+    command("publish", publish, "--store --to", "--run-id")
+    command("versions", versions, "--store --feed")
+    command("summarise", summarise, "--store", "--results")
+    command("screen", screen, "--store --results --to")
     command("export", export, "--store --to", "--run-id")
     sub = command("compact-ledger", compact_ledger, "--store")
     sub.add_argument("--buckets", type=int, required=True, help="as many as shuffle partitions")

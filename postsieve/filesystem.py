@@ -4,7 +4,11 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop prints the status of a file.
+_STATUS = r"(?s)\{path=(.*); isDirectory=false; length=(\d+);.*? modification_time=(\d+);"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -18,6 +22,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, as opposed to a folder or nothing, has this path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def list_files(spark: SparkSession, glob: str) -> DataFrame:
+    """The `location`, `length` and modification `millis` of the files at or under a glob.
+
+    The listing goes from Hadoop into a table within the JVM, with one call for each level.
+    """
+    java, (filesystem, level) = spark._jvm.java, _locate(spark, glob)
+    as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toStringArray
+
+    def as_objects(array):
+        objects = spark.sparkContext._gateway.new_array(java.lang.Object, len(array))
+        java.lang.System.arraycopy(array, 0, objects, 0, len(array))
+        return objects
+
+    statuses = java.util.ArrayList()
+    while found := filesystem.globStatus(level):
+        java.util.Collections.addAll(statuses, as_objects(as_text(as_objects(found))))
+        level = level.suffix("/*")
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(statuses, text).toDF(), spark)
+    location, *numbers = (F.regexp_extract("value", _STATUS, group) for group in (1, 2, 3))
+    files = listed.where(location != "").select(location, *(n.try_cast("long") for n in numbers))
+    return files.toDF("location", "length", "millis")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -38,10 +78,20 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last modified, in milliseconds since the epoch."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getFileStatus(location).getModificationTime()
+def move_into_place(spark: SparkSession, finished: str, path: str, modified_millis: int) -> None:
+    """Give a finished file its name in one step, superseding an older edition of it."""
+    (filesystem, source), (_, target) = _locate(spark, finished), _locate(spark, path)
+    if filesystem.getUri().getScheme() == "file":
+        # Leave Hadoop's checksum behind, or the file could not be read after an edit by hand.
+        filesystem = filesystem.getRawFileSystem()
+    filesystem.setTimes(source, modified_millis, -1)
+    if not filesystem.rename(source, target):
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(filesystem.getUri(), filesystem.getConf())
+        context.rename(source, target, options)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -50,6 +100,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
+def copy_folder(spark: SparkSession, folder: str, new_folder: str) -> None:
+    """Copy a small folder to a place where there is nothing yet."""
+    (filesystem, source), (_, target) = _locate(spark, folder), _locate(spark, new_folder)
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(filesystem, source, filesystem, target, False, False, filesystem.getConf())
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file; it is an error if the file exists."""
     filesystem, location = _locate(spark, path)

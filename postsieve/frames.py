@@ -22,6 +22,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that dots and backticks in it cannot confuse."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows. It comes from file sizes, without running a job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

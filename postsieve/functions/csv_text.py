@@ -8,8 +8,11 @@ Spark's CSV source binds the columns of all files to one header by position, and
 that was cut off inside a quote from a whole one. These expressions can do both, file by file.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BooleanType, DataType, DoubleType, NumericType
 
 # Groups repeat possessively, so that matching takes linear time and constant stack space.
 _FIELD = r'(?:"[^"]*")*+(?!")(?:[^,\r\n]+|\r(?!\n))*+'
@@ -79,3 +82,19 @@ def typed_value(text: Column, kind: str) -> Column:
     if kind in _SPELLINGS:
         text = F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text)
     return text.try_cast(kind)
+
+
+def record_of(values: Iterable[tuple[Column, DataType]]) -> Column:
+    """A record of typed values: numbers and booleans bare, nested values as JSON, text quoted."""
+
+    def field(value: Column, kind: DataType) -> Column:
+        text = value.cast("string") if isinstance(kind, AtomicType) else F.to_json(value)
+        if isinstance(kind, DoubleType):
+            plain = text.try_cast("decimal(38, 10)").cast("string")
+            same = plain.try_cast("double") == value
+            return F.when(text.contains("E") & same, plain).otherwise(text)
+        if isinstance(kind, NumericType | BooleanType):
+            return text
+        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    return F.array_join(F.array(*(field(*typed) for typed in values)), ",", "")

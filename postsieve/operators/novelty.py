@@ -74,11 +74,10 @@ def first_file_sightings(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """The records whose URL is null, or in neither the ledger nor an earlier file.
 
     Files are ordered by `modified_at`, then `path`, and repeats within a URL's first file all stay.
-    The records are joined by URL and file together, so no key holds more rows than one file does.
     """
     first_file = F.min(F.struct("modified_at", "path"))["path"].alias("path")
-    firsts = unseen(records.groupBy("job_url").agg(first_file), ledger)
-    marked = join_on(records, firsts.withColumn("_first", F.lit(True)), ["job_url", "path"], "left")
+    firsts = unseen(records.groupBy("job_url").agg(first_file, F.lit(True).alias("_first")), ledger)
+    marked = spread_join(records, firsts, ["job_url", "path"], "left", spread_by=["record_no"])
     return marked.where(_lacks(URL_KEY) | F.col("_first")).drop("_first")
 
 

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from postsieve.columns import SEARCH_COLUMNS
 from postsieve.frames import small_table
 from postsieve.functions.dates import LOOK_BACKS, first_day, moment
-from postsieve.operators.cleaning import clean_batch, distinct_postings
+from postsieve.operators.cleaning import clean_batch, distinct_postings, drop_undated, is_undated
 from postsieve.operators.joins import spread_join
 from postsieve.operators.ranking import first_per_group, number_rows, top_per_group
-from postsieve.operators.settings import contains_join, for_each, keep_listed
+from postsieve.operators.settings import contains_join, for_each, keep_listed, look_up
+from postsieve.scratch import materialize
 
 # The boards searched unless others are named, the board never searched, and the cap on a search.
 DEFAULT_SITES = ("linkedin", "indeed", "zip_recruiter", "google")
 EXCLUDED_SITES = ("glassdoor",)
 RESULTS_PER_SEARCH = 20
 
+# The order in which the hits of a run arrive, and so which of them wins a URL.
+HIT_ORDER = ("title_pos", "location_pos", "hit_rank")
+
 
 @dataclass(frozen=True)
 class SearchSpec:
@@ -88,10 +92,10 @@ def check_look_back(hours: int) -> None:
         raise ValueError(f"the look-back must be one of {LOOK_BACKS} hours, not {hours}")
 
 
-def search_grid(titles: DataFrame, locations: DataFrame) -> DataFrame:
+def search_grid(titles: DataFrame, locations: DataFrame, *keep: str) -> DataFrame:
     """One search per title and location, with `search_idx` counting from 1, title by title."""
     numbered = number_rows(for_each(locations, titles), ["title_pos", "location_pos"], "search_idx")
-    return numbered.select("search_idx", *SEARCH_COLUMNS)
+    return numbered.select("search_idx", *keep, *SEARCH_COLUMNS)
 
 
 def distinct_searches(titles: DataFrame, locations: DataFrame) -> DataFrame:
@@ -106,6 +110,13 @@ def tag_search(rows: DataFrame, title: str | Column, location: str | Column) ->
     return rows.withColumns({"search_title": F.lit(title), "search_location": F.lit(location)})
 
 
+def single_search(feed: DataFrame, title: str | Column, location: str | Column) -> DataFrame:
+    """The distinct postings, from any board and of any age, that answer one search, tagged."""
+    in_place = F.lower("location") == F.lower(F.lit(location))
+    found = feed.where(in_place & F.lower("title").contains(F.lower(F.lit(title))))
+    return tag_search(distinct_postings(found), title, location)
+
+
 def searched_sites(sites: DataFrame, exclude: Sequence[str] = EXCLUDED_SITES) -> DataFrame:
     """The configured sites that are really searched."""
     return sites.select("site").where(~F.col("site").isin(*exclude))
@@ -180,22 +191,65 @@ def capped_hits(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int)
     return hits.drop("term", "title_key", "location_key")
 
 
-def collect_batch(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
-    """The cleaned batch of one run: whole postings, tagged with the first search to find them."""
+def run_hits(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
+    """What the searches of one run return, as narrow rows.
+
+    A location that is listed again returns the same postings later, so it never wins a URL. Its hits
+    are given once, under its first listing.
+    """
     check_look_back(hours)
     recent = filter_recent(filter_sites(feed, spec.sites), as_of, hours)
-    winners = _winning_hits(match_titles(searchable(recent), spec), spec, [])
-    return posting_details(recent).join(winners, "posting_id")
+    return _capped_and_located(match_titles(searchable(recent), spec), spec, [])
 
 
-def collect_runs(feed: DataFrame, spec: SearchSpec, runs: DataFrame) -> DataFrame:
-    """`collect_batch` for all `runs` in one pass. Runs with an invalid look-back find nothing."""
-    runs = runs.select("run_id", "started_at", "hours_old")
-    on_sites = filter_sites(feed, spec.sites)
-    matched = match_titles(searchable(on_sites, "listed_at"), spec)
-    per_run = for_each(matched, runs.where(F.col("hours_old").isin(*LOOK_BACKS)))
-    recent = filter_recent(per_run, F.col("started_at"), F.col("hours_old"))
-    return posting_details(on_sites).join(_winning_hits(recent, spec, ["run_id"]), "posting_id")
+def all_run_hits(feed: DataFrame, spec: SearchSpec, runs: DataFrame) -> DataFrame:
+    """`run_hits` for all `runs` in one pass, each with its `run_id`."""
+    matched = match_titles(searchable(filter_sites(feed, spec.sites), "listed_at"), spec)
+    per_run = _within_runs(matched, runs, ["title_pos", "location_key"], spec.results_per_search)
+    return _capped_and_located(per_run, spec, ["run_id"])
+
+
+def count_per_search(hits: DataFrame, spec: SearchSpec, runs: DataFrame) -> DataFrame:
+    """Every search of every run with its `n_found` among the hits, zeros included."""
+    key = ["run_id", "title_pos", "location_key"]
+    found = hits.groupBy(*key).agg(F.count("*").alias("n_found"))
+    grid = for_each(for_each(spec.keyed_locations(), spec.titles), runs.select("run_id"))
+    counted = grid.join(found, key, "left").fillna({"n_found": 0})
+    return counted.select("run_id", "title_pos", "location_pos", *SEARCH_COLUMNS, "n_found")
+
+
+def batch_of(hits: DataFrame, feed: DataFrame) -> DataFrame:
+    """The cleaned batch of each run of the hits: whole postings, tagged by their first search."""
+    run = ["run_id"] if "run_id" in hits.columns else []
+    winners = clean_batch(hits, HIT_ORDER, [*run, "job_url"])
+    return _whole(winners.select(*run, "posting_id", *SEARCH_COLUMNS), feed)
+
+
+def collect_batch(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
+    """The cleaned batch of one run, as one plan."""
+    return batch_of(run_hits(feed, spec, as_of, hours), filter_recent(feed, as_of, hours))
+
+
+def collect_retries(
+    feed: DataFrame,
+    sites: DataFrame,
+    errors: DataFrame,
+    runs: DataFrame,
+    results_per_search: int = RESULTS_PER_SEARCH,
+) -> DataFrame:
+    """One cleaned batch of what each failed search would have returned at the time of its run."""
+    retry, search = ["run_id", *SEARCH_COLUMNS], ["term", "location_key"]
+    keys = {"term": F.lower("search_title"), "location_key": F.lower("search_location")}
+    retries = materialize(errors.select(*retry).distinct().withColumns(keys), "retries")
+    postings = searchable(filter_sites(feed, sites), "listed_at")
+    terms = retries.select("term").distinct()
+    matched = contains_join(postings, "title_key", terms, "term", spread_by=["posting_id"])
+
+    failed_runs = runs.join(retries.select("run_id").distinct(), "run_id")
+    per_run = _within_runs(matched, failed_runs, search, results_per_search)
+    best = cap_per_search(per_run, results_per_search, ["run_id", *search])
+    winners = clean_batch(best.join(retries, ["run_id", *search]), [*retry, "hit_rank"])
+    return _whole(winners.select("posting_id", *retry), feed)
 
 
 def posting_details(feed: DataFrame) -> DataFrame:
@@ -203,10 +257,36 @@ def posting_details(feed: DataFrame) -> DataFrame:
     return distinct_postings(feed).drop("listed_at")
 
 
-def _winning_hits(matched: DataFrame, spec: SearchSpec, run: Sequence[str]) -> DataFrame:
+def _whole(winners: DataFrame, feed: DataFrame) -> DataFrame:
+    return posting_details(drop_undated(feed)).join(winners, "posting_id")
+
+
+def _capped_and_located(matched: DataFrame, spec: SearchSpec, run: Sequence[str]) -> DataFrame:
     best = cap_per_search(matched, spec.results_per_search, [*run, "title_pos", "location_key"])
-    # A location that is listed again returns the same postings later, so it never wins a URL.
-    locations = first_per_group(spec.keyed_locations(), ["location_key"], ["location_pos"])
-    hits = best.join(locations, "location_key")
-    batch = clean_batch(hits, ["title_pos", "location_pos", "hit_rank"], [*run, "job_url"])
-    return batch.select(*run, "posting_id", *SEARCH_COLUMNS)
+    locations = spec.keyed_locations().groupBy("location_key")
+    firsts = locations.agg(
+        F.min("location_pos").alias("location_pos"),
+        F.min_by("search_location", "location_pos").alias("search_location"),
+    )
+    return best.join(firsts, "location_key").drop("term", "title_key")
+
+
+def _within_runs(matched: DataFrame, runs: DataFrame, search: Sequence[str], cap: int) -> DataFrame:
+    """Repeat each matched posting with the `run_id` of every run whose capped search may keep it.
+
+    A dated posting meets only the runs that look at its day. An undated one is recent for every
+    later run, so those that cannot make any run's cap are dropped before they meet the runs.
+    """
+    runs = runs.select("run_id", "started_at", "hours_old")
+    opens = first_day(F.col("started_at"), F.col("hours_old"))
+    closes = F.col("started_at").cast("date")
+    days = runs.where(opens <= closes).withColumn("date_posted", F.explode(F.sequence(opens, closes)))
+    dated = look_up(drop_undated(matched), days, "date_posted", "inner", spread_by=["posting_id"])
+
+    undated = materialize(matched.where(is_undated(matched)), "undated")
+    leaders = top_per_group(undated, search, ["posting_id"], cap, "_rank").groupBy(*search)
+    bounds = leaders.agg(F.max("posting_id").alias("_last_id"), F.max("listed_at").alias("_full_at"))
+    bounded = spread_join(undated, bounds, search, "inner", spread_by=["posting_id"])
+    contenders = bounded.where("posting_id <= _last_id OR listed_at < _full_at")
+    per_run = dated.unionByName(for_each(contenders.select(*matched.columns), runs))
+    return per_run.where("listed_at <= started_at").drop("listed_at", "started_at", "hours_old")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions.dates import minutes_between
+from postsieve.operators.ranking import number_rows
+from postsieve.scratch import materialize
 
 # 2^14 registers or entries give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -31,8 +33,18 @@ def ledger_sketch(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_growth(runs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """From sketches alone: the URLs of each run, and of the ledger and all runs up to it."""
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy("run_id"))
+    """From sketches alone: the URLs of each run, and of the ledger and all runs up to it.
+
+    Runs are merged within stretches of `MERGE_GROUPS`, and only one sketch of each meets the others.
+    """
+    stretch = F.floor(F.col("run_no") / MERGE_GROUPS)
+    placed = _numbered(runs).withColumn("stretch", stretch)
+    through = F.hll_union_agg("sketch").over(Window.orderBy("stretch")).alias("before")
+    stretches = placed.groupBy("stretch").agg(F.hll_union_agg("sketch").alias("sketch"))
+    earlier = stretches.select((F.col("stretch") + 1).alias("next"), through).toDF("stretch", "before")
+    within = F.hll_union_agg("sketch").over(Window.partitionBy("stretch").orderBy("run_id"))
+    runs = placed.withColumn("within", within).join(earlier, "stretch", "left")
+    so_far = F.coalesce(F.hll_union("within", "before"), "within")
     # An empty sketch has Spark's default size, and a union would shrink to that.
     start = ledger.where(F.hll_sketch_estimate("sketch") > 0).select("sketch").scalar()
     total = F.coalesce(F.hll_union("so_far", start), "so_far")
@@ -49,12 +61,9 @@ def run_overlap(results: DataFrame) -> DataFrame:
 
     The results are read once, into one Theta sketch per run. Only those sketches are compared.
     """
-    sketches = (
-        results.where(F.col("job_url").isNotNull())
-        .groupBy("run_id")
-        .agg(F.theta_sketch_agg(_url_hash(), SKETCH_BITS).alias("sketch"))
-        .withColumn("run_no", F.row_number().over(Window.orderBy("run_id")))
-    )
+    keyed = results.where(F.col("job_url").isNotNull())
+    sketch = F.theta_sketch_agg(_url_hash(), SKETCH_BITS).alias("sketch")
+    sketches = _numbered(materialize(keyed.groupBy("run_id").agg(sketch), "sketches"))
     earlier = sketches.select(F.col("run_id").alias("run_a"), F.col("sketch").alias("a"), "run_no")
     later = sketches.where(F.col("run_no") > 1).select(
         F.col("run_id").alias("run_b"),
@@ -108,6 +117,11 @@ def listing_delay(feed: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(runs: DataFrame) -> DataFrame:
+    """Add `run_no`, which is worked out on the ids alone."""
+    return runs.join(number_rows(runs.select("run_id"), ["run_id"], "run_no"), "run_id")
+
+
 def _url_hash() -> Column:
     """Sketches pass over an empty string, but not over its hash."""
     return F.when(F.col("job_url").isNotNull(), F.xxhash64("job_url"))

@@ -1,47 +1,62 @@
 """A stored table with the latest details of every posting, kept by upserting batches by URL."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.frames import small_table
 from postsieve.operators.joins import join_on
 from postsieve.operators.ranking import window_by
+from postsieve.operators.unions import stack
+from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
 
 
-def merge_batches(table: KeyedTable, batches: DataFrame, through_run_id: int) -> None:
-    """Bring the table up to a run, from cleaned batches that hold all the runs it still lacks.
-
-    A URL takes its whole row from its latest batch, and keeps `first_run_id`, `last_run_id` and
-    `n_runs`. The table's version is the last run merged, so no run is ever counted twice.
-    """
-    merged_through = table.latest_version()
-    if merged_through is not None and through_run_id <= merged_through:
-        return
-    due = batches.where(F.col("job_url").isNotNull() & (F.col("run_id") <= through_run_id))
-    if merged_through is None:
-        table.upsert(_latest_rows(due), through_run_id)
-        return
-
-    known = table.read().select(
-        "job_url", F.col("first_run_id").alias("_first"), F.col("n_runs").alias("_n_runs")
-    )
-    latest = _latest_rows(due.where(F.col("run_id") > merged_through))
-    updated = join_on(latest, known, ["job_url"], "left").withColumns(
-        {
-            "first_run_id": F.coalesce("_first", "first_run_id"),
-            "n_runs": F.zeroifnull("_n_runs") + F.col("n_runs"),
-        }
-    )
-    table.upsert(updated.drop("_first", "_n_runs"), through_run_id)
-
-
-def _latest_rows(batches: DataFrame) -> DataFrame:
+class CurrentPostings:
+    """Each URL with its whole row from its latest run, `first_run_id`, `last_run_id` and `n_runs`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._postings = KeyedTable(spark, root, ["job_url"])
+        self._merged = BatchTable(spark, f"{root}/merged_runs", "version")
+
+    def merged_run_ids(self) -> set[int]:
+        """The runs that the table reflects."""
+        if (version := self._postings.latest_version()) is None:
+            return set()
+        return {row.run_id for row in self._merged.read([version], "run_id long").collect()}
+
+    def merge(self, batches: DataFrame, run_ids: Sequence[int]) -> None:
+        """Merge the cleaned batches of these runs, in any order. No run is ever counted twice."""
+        merged, previous = self.merged_run_ids(), self._postings.latest_version()
+        due = set(run_ids) - merged
+        if not due and previous is not None:
+            return
+        run_id = F.col("run_id")
+        rows = batches.where(F.col("job_url").isNotNull() & run_id.isin(due)).withColumns(
+            {"first_run_id": run_id, "last_run_id": run_id, "n_runs": F.lit(1).cast("long")}
+        )
+        if previous is not None:
+            known = join_on(self.read(), rows.select("job_url"), ["job_url"], "left_semi")
+            rows = stack(rows, known)
+
+        # The list counts only once the version of the postings that it describes is written.
+        version = (previous or 0) + 1
+        self._merged.write(small_table(rows.sparkSession, "run_id long", zip(merged | due)), version)
+        self._postings.upsert(_combined(rows.drop("run_id")), version)
+
+    def read(self) -> DataFrame:
+        """The current row of every URL."""
+        return self._postings.read()
+
+
+def _combined(rows: DataFrame) -> DataFrame:
     same_url = window_by("job_url")  # At most one row per run.
-    summarised = batches.withColumns(
+    summarised = rows.withColumns(
         {
-            "first_run_id": F.min("run_id").over(same_url),
-            "last_run_id": F.max("run_id").over(same_url),
-            "n_runs": F.count("*").over(same_url),
+            "first_run_id": F.min("first_run_id").over(same_url),
+            "n_runs": F.sum("n_runs").over(same_url),
+            "_last": F.max("last_run_id").over(same_url),
         }
     )
-    return summarised.where(F.col("run_id") == F.col("last_run_id")).drop("run_id")
+    return summarised.where(F.col("last_run_id") == F.col("_last")).drop("_last")

@@ -1,6 +1,6 @@
 """A run from search to report, for one run or for many at once.
 
-A run writes three things in order: its batch, its report, and its keys in the ledger. None of the
+A run writes in order its batch and its record, its report, and its keys in the ledger. None of the
 writes does harm when repeated, so a run that stopped anywhere is simply run again.
 """
 
@@ -9,18 +9,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve.frames import small_table
 from postsieve.functions.dates import LOOK_BACKS, look_back_kind, report_label
-from postsieve.operators.cleaning import batch_label, clean_batch, clean_runs, label_runs
+from postsieve.operators import search
+from postsieve.operators.cleaning import (
+    batch_label,
+    clean_batch,
+    clean_runs,
+    dedup_keep_first,
+    is_undated,
+    label_runs,
+)
 from postsieve.operators.novelty import first_sightings
-from postsieve.operators.search import SearchSpec, check_look_back, collect_batch, collect_runs
+from postsieve.operators.search import SearchSpec, check_look_back
+from postsieve.operators.unions import add_up
 from postsieve.plans.rebuild import NO_HISTORY, History, absorb_history
-from postsieve.reports.collection import clean_stats
+from postsieve.reports.collection import collection_totals
+from postsieve.scratch import materialize_with
+from postsieve.session import meanwhile
 from postsieve.sources.batch_table import Stored
 from postsieve.sources.boards import BoardClient, fetch_searches
-from postsieve.sources.store import Store
+from postsieve.sources.store import OUTCOMES_SCHEMA, Store
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +48,16 @@ class Run:
     def __post_init__(self) -> None:
         check_look_back(self.hours)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """This run as a table of runs."""
+        row = (self.run_id, self.as_of.replace(tzinfo=None), self.hours)
+        return small_table(spark, "run_id long, started_at timestamp_ntz, hours_old int", [row])
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """Add this run's `run_id` and `batch_label` to rows."""
+        labelled = batch_label(rows, look_back_kind(self.hours), self.as_of)
+        return labelled.withColumn("run_id", F.lit(self.run_id).cast("long"))
+
 
 @dataclass(frozen=True)
 class Report:
@@ -55,33 +77,50 @@ class Report:
 
 
 def collect(store: Store, source: DataFrame | BoardClient, spec: SearchSpec, run: Run) -> Stored:
-    """Search a feed, or the live boards, and store the run's cleaned, labelled batch."""
+    """Search a feed, or the live boards, and store the run's cleaned batch and its record."""
+    runs = run.as_table(store.spark)
     if isinstance(source, DataFrame):
-        batch = collect_batch(source, spec, run.as_of, run.hours)
-    else:
-        fetched = fetch_searches(source, spec, run.hours)
-        if n_failed := store.search_errors.write(fetched.errors, run.run_id).n_rows:
-            log.warning("%d searches failed, see %s", n_failed, store.search_errors.path)
-        batch = clean_batch(fetched.results, ["search_idx", "hit_rank"])
-    labelled = batch_label(batch, look_back_kind(run.hours), run.as_of)
-    with_id = labelled.withColumn("run_id", F.lit(run.run_id).cast("long"))
-    return store.write_raw_batch(with_id, [run.run_id])
+        hits = search.run_hits(source, spec, run.as_of, run.hours)
+        hits, found = materialize_with(run.own(hits), "hits", n_hits=F.count("*"))
+        with meanwhile(store.spark, lambda: _record_hits(store, hits, spec, runs)):
+            batch = search.batch_of(hits, search.filter_recent(source, run.as_of, run.hours))
+            return store.write_raw_batch(run.own(batch), [run.run_id], found["n_hits"])
+
+    fetched, order = fetch_searches(source, spec, run.hours), ["search_idx", "hit_rank"]
+    if n_failed := store.search_errors.write(fetched.errors, run.run_id).n_rows:
+        log.warning("%d searches failed, see %s", n_failed, store.search_errors.path)
+    counts = store.search_counts.write(fetched.counts, run.run_id).rows
+    firsts = run.own(dedup_keep_first(fetched.results, order))
+    _record(store, collection_totals(counts, firsts, runs), runs)
+    return store.write_raw_batch(run.own(clean_batch(fetched.results, order)), [run.run_id])
 
 
 def collect_all(store: Store, feed: DataFrame, spec: SearchSpec, runs: DataFrame) -> Stored:
-    """Search the feed for every recorded run with a valid look-back, and store their batches."""
+    """`collect` for every recorded run with a valid look-back, in one pass over the feed."""
     valid = runs.where(F.col("hours_old").isin(*LOOK_BACKS))
-    batches = label_runs(collect_runs(feed, spec, valid), valid)
-    return store.write_raw_batch(batches, run_ids_of(valid))
+    hits = search.all_run_hits(feed, spec, valid)
+    hits, found = materialize_with(hits, "hits", n_hits=F.count("*"))
+    with meanwhile(store.spark, lambda: _record_hits(store, hits, spec, valid)):
+        batches = label_runs(search.batch_of(hits, feed), valid)
+        return store.write_raw_batch(batches, run_ids_of(valid), found["n_hits"])
 
 
 def store_results(store: Store, results: DataFrame, runs: DataFrame) -> Stored:
-    """Clean what the boards returned, store each run's labelled batch and log what was removed."""
-    stats = sorted(clean_stats(results, runs).collect())
-    for row in stats:
-        log.info("run %d: %d rows in, %d duplicates, %d undated, %d kept", *row)
-    batches = label_runs(clean_runs(results), runs)
-    return store.write_raw_batch(batches, [row.run_id for row in stats])
+    """Clean what the boards returned, and store each run's labelled batch and its record."""
+    n_found = run_sizes(results, runs)
+    firsts = label_runs(dedup_keep_first(results, ["seq"], ["run_id", "job_url"]), runs)
+    largest = max(n_found.values(), default=0)
+    stored = store.write_raw_batch(firsts, list(n_found), largest, keep=~is_undated(firsts))
+
+    totals = []
+    for run_id, n_in in n_found.items():
+        n_undated, n_kept = stored.n_left_out[run_id], stored.sizes[run_id]
+        counts = (run_id, n_in, n_in - n_undated - n_kept, n_undated)
+        log.info("run %d: %d rows in, %d duplicates, %d undated, %d kept", *counts, n_kept)
+        totals.append((*counts, None))
+    schema = "run_id long, n_found long, n_duplicates long, n_undated long, n_empty_searches long"
+    _record(store, small_table(store.spark, schema, totals), runs)
+    return stored
 
 
 def write_report(store: Store, batch: Stored) -> Stored:
@@ -92,7 +131,11 @@ def write_report(store: Store, batch: Stored) -> Stored:
         new = first_sightings(new, store.ledger.key)
     if "batch_label" in new.columns:
         new = new.withColumn("batch_label", report_label(F.col("batch_label")))
-    return store.write_new_batch(new, batch.ids)
+    report = store.write_new_batch(new, batch.ids, max(batch.sizes.values(), default=0))
+    if recorded := set(batch.ids) & set(store.runs.ids()):
+        outcomes = [(n, batch.sizes[n] - report.sizes[n], report.sizes[n]) for n in recorded]
+        store.outcomes.write_all(small_table(store.spark, OUTCOMES_SCHEMA, outcomes))
+    return report
 
 
 def emit_new(store: Store, batch: Stored | None = None) -> Report:
@@ -129,7 +172,9 @@ def run_cycle(
 
 def backfill(store: Store, results: DataFrame) -> Report:
     """Clean, store and filter all the runs in `results`, as if one by one but in a single pass."""
-    return emit_new(store, store.write_raw_batch(clean_runs(results), run_ids_of(results)))
+    sizes = run_sizes(results)
+    largest = max(sizes.values(), default=0)
+    return emit_new(store, store.write_raw_batch(clean_runs(results), list(sizes), largest))
 
 
 def unfinished_runs(store: Store) -> list[int]:
@@ -146,4 +191,25 @@ def resume(store: Store) -> Report | None:
 
 def run_ids_of(rows: DataFrame) -> Sequence[int]:
     """The runs that rows belong to: one number for each folder that is about to be written."""
-    return sorted(row.run_id for row in rows.select("run_id").distinct().collect())
+    return list(run_sizes(rows))
+
+
+def run_sizes(rows: DataFrame, runs: DataFrame | None = None) -> dict[int, int]:
+    """The rows of each run in ascending order, with 0 for those of `runs` that have none."""
+    tallies = [rows.select("run_id", F.lit(1).alias("n_rows"))]
+    tallies += [] if runs is None else [runs.select("run_id")]
+    return dict(sorted(add_up(["run_id"], *tallies).collect()))
+
+
+def _record_hits(store: Store, hits: DataFrame, spec: SearchSpec, runs: DataFrame) -> None:
+    counts = store.search_counts.write_all(search.count_per_search(hits, spec, runs)).rows
+    firsts = dedup_keep_first(hits, search.HIT_ORDER, ["run_id", "job_url"])
+    _record(store, collection_totals(counts, firsts, runs), runs)
+
+
+def _record(store: Store, totals: DataFrame, runs: DataFrame) -> None:
+    """Store the totals of some runs with their times and labels, if `runs` has those."""
+    timed = runs.select("run_id", "started_at", "hours_old")
+    labelled = batch_label(timed, look_back_kind(F.col("hours_old")), F.col("started_at"))
+    labelled = labelled.withColumn("report_label", report_label(F.col("batch_label")))
+    store.runs.write_all(totals.join(labelled, "run_id", "left"))

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.columns import VIEW_COLUMNS
-from postsieve.frames import small_table
+from postsieve.frames import quoted, small_table
 from postsieve.operators.cleaning import newest_first
-from postsieve.operators.joins import narrow_to
 from postsieve.operators.novelty import distinct_keys, first_file_sightings, unseen
 from postsieve.operators.settings import keep_listed
 from postsieve.plans.cycle import Report
 from postsieve.reports.files import audit_files
 from postsieve.reports.views import view_columns
-from postsieve.scratch import write_table
+from postsieve.scratch import materialize_with, write_table
 from postsieve.sources.batch_table import BatchTable, Stored
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, latest_path, matches
 from postsieve.sources.csv_records import (
@@ -42,8 +41,10 @@ def filter_batch(store: Store, batch: DataFrame, run_id: int | None = None) -> R
     """
     store.ledger.require()
     run_id = store.next_run_id() if run_id is None else run_id
-    new = unseen(batch, _seen(store, batch, run_id))
-    return _report_and_remember(store, new, batch.count(), run_id)
+    batch, found = materialize_with(batch, "batch", n_total=F.count("*"))
+    seen = store.ledger.seen_among(batch, run_id)
+    new = unseen(batch, seen, spread_by=list(map(quoted, batch.columns)))
+    return _report_and_remember(store, new, found["n_total"], run_id)
 
 
 def filter_files(
@@ -63,7 +64,7 @@ def filter_files(
         records, found = stage_records(keep_listed(files, named, "path", spread_by=["path"]))
         statuses = named.join(found, "path", "left").fillna({"status": "missing"})
 
-    new = first_file_sightings(records, _seen(store, records, run_id))
+    new = first_file_sightings(records, store.ledger.seen_among(records, run_id))
     report = _report_and_remember(store, parse_fields(new), records.count(), run_id)
     logged = store.file_log.write(statuses, run_id)
     if n_skipped := rejected(logged.rows).count():
@@ -114,12 +115,9 @@ def audit_folder(files: DataFrame, folder: str) -> DataFrame:
     return audit
 
 
-def _seen(store: Store, records: DataFrame, run_id: int) -> DataFrame:
-    return narrow_to(store.ledger.seen_by_others(run_id), records, ["job_url"])
-
-
 def _report_and_remember(store: Store, new: DataFrame, n_total: int, run_id: int) -> Report:
-    stored = store.file_reports.write(new, run_id)
+    new = new.withColumn("run_id", F.lit(run_id).cast("long"))
+    stored = store.file_reports.write_all(new, [run_id], newest_first(new), n_total)
     store.ledger.record(distinct_keys(stored.rows, ["run_id", "job_url"]), [run_id])
     report = Report(stored.rows, n_total, stored.n_rows)
     log.info("filtered %s", report)

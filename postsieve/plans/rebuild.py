@@ -54,14 +54,17 @@ def absorb_history(store: Store, history: History = NO_HISTORY) -> None:
     that have a stored report but were never recorded. A stored batch that was never reported is
     left alone, so its postings are not lost.
     """
-    _absorb_older_state(store, history.ledger)
+    older = _older_state(store, history.ledger)
     if history.files is not None:
-        _absorb_files(store, history.files)
+        _absorb_files(store, history.files, older)
+    elif older is not None:
+        store.ledger.absorb(older)
 
 
 def rebuild_ledger(store: Store, history: History = NO_HISTORY) -> Rebuild:
     """Do what `absorb_history` does, and also store how many URLs each source holds."""
-    _absorb_older_state(store, history.ledger)
+    if (older := _older_state(store, history.ledger)) is not None:
+        store.ledger.absorb(older)
     # Entries are distinct, so the ledger's sizes need a count and no second shuffle.
     n_before = store.ledger.entries().count()
     files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
@@ -82,21 +85,25 @@ def record_runs(store: Store, batches: DataFrame, run_ids: Sequence[int]) -> Non
     store.ledger.record(new, run_ids)
 
 
-def _absorb_older_state(store: Store, older_ledger: DataFrame | None) -> None:
+def _older_state(store: Store, older_ledger: DataFrame | None) -> DataFrame | None:
+    """Record the reported runs that the ledger lacks, and return what else it has to absorb."""
     run_ids = sorted(set(store.reports.ids()) - set(store.ledger.run_ids()))
     if run_ids:
         record_runs(store, store.reports.read(run_ids, _RUN_URLS), run_ids)
-    if run_ids or older_ledger is not None or not store.ledger.exists():
-        # What those runs held back was seen too, even if the ledger that said so is lost.
-        batches = store.batches.read(set(run_ids) & set(store.batches.ids()), _RUN_URLS)
-        store.ledger.absorb(union_results([batches, older_ledger]))
+    elif older_ledger is not None or store.ledger.exists():
+        return older_ledger
+    # What those runs held back was seen too, even if the ledger that said so is lost.
+    batches = store.batches.read(set(run_ids) & set(store.batches.ids()), _RUN_URLS)
+    return union_results([batches, older_ledger])
 
 
-def _absorb_files(store: Store, files: DataFrame) -> tuple[DataFrame, Stored]:
-    """Return the `url_index` of the raw files, and the part that they added to the ledger."""
+def _absorb_files(
+    store: Store, files: DataFrame, older: DataFrame | None = None
+) -> tuple[DataFrame, Stored]:
+    """Return the `url_index` of the raw files, and the part that they and `older` URLs added."""
     index = materialize(url_index(files, RAW_FILES), "urls")
-    added = store.ledger.absorb(indexed_urls(index))
-    log.info("the raw files added %d URLs to the ledger", added.n_rows)
+    added = store.ledger.absorb(union_results([indexed_urls(index), older]))
+    log.info("added %d URLs to the ledger", added.n_rows)
     (part,) = added.ids
     if n_skipped := store.rejects.write(rejected(index), part).n_rows:
         log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(part))

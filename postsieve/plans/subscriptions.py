@@ -35,5 +35,4 @@ def run_saved_searches(
     run_id = (F.col("as_of") - moment(_EPOCH)).cast("long")
     batches = collect_saved(feed, specs, times).withColumn("run_id", run_id)
     run_ids = sorted({(time - _EPOCH) // timedelta(seconds=1) for time in times})
-    # One popular posting reaches many users; its long text stays in the feed, under `posting_id`.
-    return emit_new(store, store.write_raw_batch(batches.drop("description"), run_ids))
+    return emit_new(store, store.write_raw_batch(batches, run_ids))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from postsieve.columns import POSTING_COLUMNS, SEARCH_COLUMNS
 from postsieve.operators import cleaning
+from postsieve.plans.audit_trail import quarantine_removed
+from postsieve.queries.common import fresh_store
 from postsieve.reports import collection, views
-from postsieve.scratch import materialize
 from postsieve.sources.tables import Tables
 
 _BOTH_SOURCES = ("seq", "run_id", *SEARCH_COLUMNS, "posting_id", "listed_at", *POSTING_COLUMNS)
@@ -33,7 +34,7 @@ def preview_newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every row that cleaning removes into a quarantine table, and list them with reasons."""
-    quarantine = materialize(cleaning.removed_rows(Tables(spark, data_dir).results), "quarantine")
+    quarantine = quarantine_removed(fresh_store(spark), Tables(spark, data_dir).results).rows
     return quarantine.select("seq", "run_id", "job_url", *SEARCH_COLUMNS, "reason", "first_seq")
 
 

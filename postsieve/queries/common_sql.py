@@ -156,3 +156,4 @@ new_records AS (
 )"""
 
 BATCH_LABEL = "'jobs_' || hours_old || 'h_' || strftime(started_at, '%Y-%m-%d_%H-%M')"
+REPORT_LABEL = "'jobs_new_' || strftime(started_at, '%Y-%m-%d_%H-%M')"

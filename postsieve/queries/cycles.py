@@ -5,16 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.columns import BATCH_COLUMNS, POSTING_COLUMNS, RESULT_COLUMNS
+from postsieve.columns import BATCH_COLUMNS, POSTING_COLUMNS, RESULT_COLUMNS, SEARCH_COLUMNS
 from postsieve.functions.dates import DAILY_HOURS, LOOK_BACKS, WEEKLY_HOURS
 from postsieve.operators.cleaning import clean_batch, clean_runs
 from postsieve.operators.novelty import new_postings
 from postsieve.plans import cycle, subscriptions
-from postsieve.plans.current_postings import merge_batches
+from postsieve.plans.current_postings import CurrentPostings
 from postsieve.plans.rebuild import History, absorb_history, record_runs
+from postsieve.plans.retry import retry_searches
 from postsieve.queries.common import AS_OF, fresh_store, seeded_store
 from postsieve.scratch import scratch_folder
-from postsieve.sources.keyed_table import KeyedTable
 from postsieve.sources.tables import Tables
 
 
@@ -44,6 +44,26 @@ def collect_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.rows.select("run_id", "batch_label", "posting_id", *BATCH_COLUMNS)
 
 
+def run_cycle_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole cycle on the feed for every recorded run, and return the record of each."""
+    tables = Tables(spark, data_dir)
+    store = seeded_store(tables)
+    cycle.emit_new(store, cycle.collect_all(store, tables.feed, tables.spec, tables.runs))
+    return store.run_records().drop("hours_old")
+
+
+def retry_failed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the failed searches again on the feed, and mark the postings that no run delivered."""
+    tables, store = Tables(spark, data_dir), fresh_store(spark)
+    delivered = clean_runs(tables.results).select("job_url")
+    store.ledger.absorb(tables.seen.unionByName(delivered))
+    report = retry_searches(store, tables.feed, tables.sites, tables.errors, tables.runs, run_id=1)
+    new = report.rows.select("posting_id", F.lit(True).alias("recovered"))
+    marked = store.batches.read().join(new, "posting_id", "left").fillna({"recovered": False})
+    failed_run = F.col("failed_run_id").alias("run_id")
+    return marked.select(failed_run, *SEARCH_COLUMNS, "posting_id", *POSTING_COLUMNS, "recovered")
+
+
 def clean_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn what the boards returned into stored, labelled batches."""
     tables = Tables(spark, data_dir)
@@ -78,11 +98,11 @@ def advance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest details of every posting: stored up to the last run, which is then merged in."""
     results = Tables(spark, data_dir).results
-    table = KeyedTable(spark, scratch_folder(spark, "postings"), ["job_url"])
+    table = CurrentPostings(spark, scratch_folder(spark, "postings"))
     batches = clean_runs(results).select("run_id", *POSTING_COLUMNS)
-    last_run_id = max(cycle.run_ids_of(results), default=0)
-    merge_batches(table, batches, last_run_id - 1)
-    merge_batches(table, batches, last_run_id)
+    run_ids = cycle.run_ids_of(results)
+    table.merge(batches, run_ids[:-1])
+    table.merge(batches, run_ids[-1:])
     return table.read().select(*POSTING_COLUMNS, "first_run_id", "last_run_id", "n_runs")
 
 

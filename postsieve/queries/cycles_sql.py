@@ -27,6 +27,52 @@ WITH runs AS (SELECT *, started_at AS as_of FROM scrape_runs WHERE hours_old IN
 {sql.SEARCHED}
 SELECT run_id, {sql.BATCH_LABEL} AS batch_label, posting_id, {sql.TAGGED_POSTING} FROM collected"""
 
+RUN_CYCLE_LOG = f"""
+WITH runs AS (SELECT *, started_at AS as_of FROM scrape_runs WHERE hours_old IN (24, 168)),
+{sql.SEARCHED},
+found AS (
+    SELECT run_id, count(*) AS n_hits, count(DISTINCT (title_pos, location_pos)) AS n_searches,
+           count(DISTINCT [job_url]) AS n_urls
+    FROM hits GROUP BY run_id
+),
+kept AS (
+    SELECT run_id, count(*) AS n_kept, count(*) FILTER (
+        job_url IN (FROM {sql.SEEN})
+        OR EXISTS (FROM collected e WHERE e.job_url = c.job_url AND e.run_id < c.run_id)
+    ) AS n_held
+    FROM collected c GROUP BY run_id
+)
+SELECT run_id, started_at, {sql.BATCH_LABEL} AS batch_label, {sql.REPORT_LABEL} AS report_label,
+       (SELECT count(*) FROM search_titles) * (SELECT count(*) FROM search_locations)
+           - coalesce(n_searches, 0) AS n_empty_searches,
+       coalesce(n_hits, 0) AS n_found, coalesce(n_hits - n_urls, 0) AS n_duplicates,
+       coalesce(n_urls, 0) - coalesce(n_kept, 0) AS n_undated,
+       coalesce(n_held, 0) AS n_seen, coalesce(n_kept - n_held, 0) AS n_new
+FROM runs LEFT JOIN found USING (run_id) LEFT JOIN kept USING (run_id)"""
+
+RETRY_FAILED_SEARCHES = f"""
+WITH {sql.BATCHES},
+retries AS (
+    SELECT DISTINCT run_id, search_title, search_location, started_at AS as_of, hours_old
+    FROM search_errors JOIN scrape_runs USING (run_id)
+),
+hits AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY run_id, search_title, search_location ORDER BY {sql.NEWEST_HIT_FIRST}
+    ) AS hit_rank
+    FROM retries JOIN {sql.DISTINCT_FEED} ON lower(location) = lower(search_location)
+    WHERE contains(lower(title), lower(search_title))
+      AND {sql.ON_SEARCHED_SITE} AND {sql.IN_LOOK_BACK}
+    QUALIFY hit_rank <= 20
+),
+known AS (SELECT job_url FROM seen_jobs UNION SELECT job_url FROM batches)
+SELECT run_id, search_title, search_location, posting_id, {sql.POSTING},
+       NOT EXISTS (FROM known WHERE known.job_url = hits.job_url) AS recovered
+FROM hits
+QUALIFY date_posted IS NOT NULL AND row_number() OVER (
+    PARTITION BY job_url ORDER BY run_id, search_title, search_location, hit_rank
+) = 1"""
+
 CLEAN_SEARCH_RESULTS = f"""
 WITH {sql.BATCHES}
 SELECT batches.*, {sql.BATCH_LABEL} AS batch_label FROM batches LEFT JOIN scrape_runs USING (run_id)

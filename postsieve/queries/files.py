@@ -6,20 +6,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.columns import BATCH_COLUMNS, RESULT_COLUMNS, VIEW_COLUMNS
+from postsieve.columns import BATCH_COLUMNS, POSTING_TYPES, RESULT_COLUMNS, VIEW_COLUMNS
 from postsieve.errors import InputError, MissingInputError
 from postsieve.frames import no_rows
 from postsieve.operators.cleaning import clean_runs
+from postsieve.operators.settings import keep_listed
 from postsieve.operators.unions import stack
 from postsieve.plans import files as file_jobs
 from postsieve.plans import rebuild
-from postsieve.plans.cycle import run_ids_of
+from postsieve.plans.cycle import emit_new, run_ids_of, store_results
+from postsieve.plans.publish import publish_runs
 from postsieve.queries.common import fresh_store, seeded_store
 from postsieve.reports import files as file_reports
 from postsieve.reports.views import view_columns
 from postsieve.scratch import materialize, scratch_folder
 from postsieve.sources import csv_records
-from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches
+from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches, read_folder
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from postsieve.sources.tables import Tables
 
@@ -118,6 +120,24 @@ def export_batches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.rows.select(*RESULT_COLUMNS)
 
 
+def publish_data_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and filter all recorded runs, write them as a data folder, and read every file back."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "published")
+    store = seeded_store(tables)
+    results = keep_listed(tables.results, tables.runs, "run_id", spread_by=["seq"])
+    # CSV cannot tell an empty URL from none, so the two must not differ in cleaning either.
+    results = results.withColumn("job_url", F.nullif("job_url", F.lit("")))
+    runs = tables.runs.where(F.col("run_id").isin(run_ids_of(results)))
+    emit_new(store, store_results(store, results, runs))
+    publish_runs(store, folder)
+
+    cut = materialize(csv_records.cut_records(read_folder(spark, folder)), "records")
+    typed = (F.col(name).try_cast(POSTING_TYPES.get(name, "string")) for name in BATCH_COLUMNS)
+    number = (F.col("record_no") + 1).cast("long").alias("record_no")
+    records = csv_records.parse_fields(cut).select("path", number, *typed)
+    return stack(records, cut.where(F.col("record_no").isNull()).select("path"))
+
+
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger as CSV and import it into another store."""
     export, store = f"{scratch_folder(spark, 'export')}/ledger", fresh_store(spark)

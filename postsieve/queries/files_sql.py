@@ -117,7 +117,7 @@ LEDGER_CSV_ROUND_TRIP = "SELECT DISTINCT job_url FROM seen_jobs WHERE job_url <>
 
 LEDGER_URLS = f"SELECT job_url FROM {sql.SEEN}"
 
-RESULT_URLS_AS_LEDGER = "SELECT DISTINCT job_url FROM search_results WHERE job_url <> ''"
+RESULT_URLS_AS_LEDGER = "SELECT DISTINCT job_url FROM search_results WHERE job_url IS NOT NULL"
 
 LARGEST_RAW_FILE = f"""
 WITH {sql.CSV_RECORDS}
@@ -131,3 +131,48 @@ SELECT {sql.TAGGED_POSTING} FROM records WHERE path = {_LATEST.format("is_raw")}
 
 SKIPPED_RAW_FILES = f"""
 WITH {sql.CSV_RECORDS} SELECT path, status FROM files WHERE is_raw AND status <> 'ok'"""
+
+_AS_READ_BACK = ", ".join(
+    f"nullif({name}, '') AS {name}" if POSTING_TYPES.get(name, "string") == "string" else name
+    for name in BATCH_COLUMNS
+)
+
+PUBLISH_DATA_FOLDER = f"""
+WITH results AS (
+    SELECT seq, run_id, {_AS_READ_BACK} FROM search_results SEMI JOIN scrape_runs USING (run_id)
+),
+batches AS (
+    FROM results
+    WHERE seq IN (SELECT min(seq) FROM results GROUP BY run_id, job_url) AND date_posted IS NOT NULL
+),
+contents AS (
+    SELECT *, true AS is_raw FROM batches
+    UNION ALL
+    SELECT *, false FROM batches b
+    WHERE NOT EXISTS (FROM seen_jobs s WHERE s.job_url = b.job_url)
+      AND NOT EXISTS (FROM batches e WHERE e.job_url = b.job_url AND e.run_id < b.run_id)
+),
+paths AS (
+    SELECT path, prefix(path, 'raw/') AS is_raw, max(run_id) AS run_id
+    FROM (
+        SELECT run_id,
+               unnest(['raw/' || {sql.BATCH_LABEL}, 'output/' || {sql.REPORT_LABEL}])
+                   || '.csv' AS path
+        FROM scrape_runs SEMI JOIN results USING (run_id)
+    )
+    GROUP BY path
+),
+urls AS (SELECT job_url FROM seen_jobs UNION SELECT job_url FROM batches),
+written AS (
+    SELECT path, seq IS NOT NULL AS is_record, {sql.TAGGED_POSTING}
+    FROM paths LEFT JOIN contents USING (run_id, is_raw)
+    UNION ALL BY NAME
+    SELECT path, job_url IS NOT NULL AS is_record, job_url
+    FROM (SELECT 'seen_jobs.csv' AS path) LEFT JOIN urls ON job_url <> ''
+)
+SELECT path,
+       CASE WHEN is_record
+            THEN row_number() OVER (PARTITION BY path ORDER BY {sql.NEWEST_ROW_FIRST})
+       END AS record_no,
+       {sql.TAGGED_POSTING}
+FROM written"""

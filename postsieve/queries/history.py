@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators import history
 from postsieve.operators.cleaning import clean_runs
+from postsieve.plans.audit_trail import store_versions
+from postsieve.queries.common import fresh_store
 from postsieve.reports import runs
-from postsieve.scratch import materialize
 from postsieve.sources.tables import Tables
 
 
 def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the change history of each posting: the edits and renewals that a ledger hides."""
-    return materialize(history.posting_versions(Tables(spark, data_dir).feed), "versions")
+    return store_versions(fresh_store(spark), Tables(spark, data_dir).feed).rows.drop("edition")
 
 
 def run_to_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,11 +106,13 @@ def feed_of_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.filter_recent(Tables(spark, data_dir).feed, AS_OF, DAILY_HOURS)
 
 
-def narrowest_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting, tagged with the narrowest search that would find it."""
-    postings = search.searchable(Tables(spark, data_dir).feed)
-    tagged = search.tag_search(postings, F.col("title_key"), F.col("location_key"))
-    return tagged.select("posting_id", "job_url", *SEARCH_COLUMNS)
+def first_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try out one search, the first of the grid: all postings that answer it, tagged with it."""
+    tables = Tables(spark, data_dir)
+    title = tables.titles.agg(F.min_by("search_title", "title_pos")).scalar()
+    location = tables.locations.agg(F.min_by("search_location", "location_pos")).scalar()
+    found = search.single_search(tables.feed, title, location)
+    return found.select("posting_id", *BATCH_COLUMNS)
 
 
 def all_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:

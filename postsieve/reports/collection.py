@@ -24,6 +24,17 @@ def clean_stats(results: DataFrame, runs: DataFrame) -> DataFrame:
     return add_up(["run_id"], per_run, runs.select("run_id"))
 
 
+def collection_totals(counts: DataFrame, firsts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, from its rows per search and the first row of each URL: what was found and removed."""
+    searches = counts.select(
+        "run_id", (F.col("n_found") == 0).cast("int").alias("n_empty_searches"), "n_found"
+    )
+    n_undated = is_undated(firsts).cast("int").alias("n_undated")
+    urls = firsts.select("run_id", F.lit(1).alias("n_urls"), n_undated)
+    totals = add_up(["run_id"], searches, urls, runs.select("run_id"))
+    return totals.withColumn("n_duplicates", F.col("n_found") - F.col("n_urls")).drop("n_urls")
+
+
 def lost_dated_postings(results: DataFrame) -> DataFrame:
     """The URLs that a run dropped as undated although a later row of theirs had a date.
 

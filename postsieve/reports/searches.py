@@ -10,7 +10,7 @@ from postsieve.functions.dates import hours_before
 from postsieve.functions.text import folded
 from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import new_postings, unseen
-from postsieve.operators.ranking import aggregate_by, top_per_group
+from postsieve.operators.ranking import aggregate_by, number_rows, top_per_group
 from postsieve.operators.search import (
     SearchSpec,
     cap_per_search,
@@ -20,8 +20,9 @@ from postsieve.operators.search import (
     searchable,
     with_match_keys,
 )
-from postsieve.operators.settings import for_each, mark_containing
+from postsieve.operators.settings import for_each, look_up, mark_containing
 from postsieve.operators.unions import add_up, stack
+from postsieve.scratch import materialize
 
 
 def search_yield(
@@ -47,25 +48,41 @@ def search_yield(
 def failed_search_recovery(errors: DataFrame, runs: DataFrame) -> DataFrame:
     """Per failed search: the next run in which it worked, and the next that also filled the hole.
 
-    A run fills the hole if its look-back opens no later than that of the failed run. The lists
-    built here hold at most one entry per run.
+    A run fills the hole if its look-back opens no later than that of the failed run.
     """
     opens_at = hours_before(F.col("started_at"), F.col("hours_old")).alias("opens_at")
-    after = Window.orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
-    covering = F.filter("later", lambda run: run.opens_at <= F.col("opens_at"))
-    chances = (
-        runs.select("run_id", opens_at)
-        .withColumn("later", F.collect_list(F.struct("run_id", "opens_at")).over(after))
-        .select("run_id", F.col("later.run_id").alias("later"), covering.run_id.alias("covering"))
-    )
-    failures = aggregate_by(errors, SEARCH_COLUMNS, F.collect_set("run_id").alias("failed"))
-    per_run = failures.withColumn("run_id", F.explode("failed"))
-    return spread_join(per_run, chances, ["run_id"], "inner", spread_by=SEARCH_COLUMNS).select(
-        "run_id",
-        *SEARCH_COLUMNS,
-        F.array_min(F.array_except("later", "failed")).alias("next_ok_run_id"),
-        F.array_min(F.array_except("covering", "failed")).alias("covering_run_id"),
-    )
+    numbered = materialize(number_rows(runs.select("run_id", opens_at), ["run_id"], "run_no"), "runs")
+    search, failure = list(SEARCH_COLUMNS), [*SEARCH_COLUMNS, "run_no"]
+
+    def with_runs(rows: DataFrame, some_runs: DataFrame, on: str, how: str) -> DataFrame:
+        return look_up(rows, some_runs, on, how, spread_by=search)
+
+    distinct = errors.select(*search, "run_id").distinct()
+    failures = with_runs(distinct, numbered.drop("opens_at"), "run_id", "inner")
+    streak = F.col("run_no") - F.row_number().over(Window.partitionBy(*search).orderBy("run_no"))
+    after_streak = F.max("run_no").over(Window.partitionBy(*search, "streak")) + 1
+    failures = failures.withColumn("streak", streak).withColumn("next_no", after_streak)
+    failures = materialize(failures, "failures")
+
+    chances = with_runs(failures.select(*failure), _covering_runs(numbered), "run_no", "inner")
+    working = chances.join(failures.select(*search, "run_id"), [*search, "run_id"], "left_anti")
+    covering = working.groupBy(*failure).agg(F.min("run_id").alias("covering_run_id"))
+    following = numbered.select("run_no", "run_id").toDF("next_no", "next_ok_run_id")
+    recovered = with_runs(failures, following, "next_no", "left").join(covering, failure, "left")
+    return recovered.select("run_id", *search, "next_ok_run_id", "covering_run_id")
+
+
+def _covering_runs(numbered: DataFrame) -> DataFrame:
+    """Each `run_no` with the `run_id` of every later run whose look-back opens no later.
+
+    Only the runs up to the last such are tried, which for runs in order of time is a week of them.
+    """
+    last = F.max("run_no").over(Window.orderBy("opens_at"))
+    later = F.explode(F.sequence(F.col("run_no") + 1, "last")).alias("later_no")
+    covered = numbered.withColumn("last", last).where("last > run_no")
+    tried = covered.select("run_no", "opens_at", later)
+    others = numbered.select("run_no", "run_id", "opens_at").toDF("later_no", "run_id", "reaches")
+    return tried.join(others, "later_no").where("reaches <= opens_at").select("run_no", "run_id")
 
 
 def error_causes(errors: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postsieve import filesystem
 
@@ -52,3 +53,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike `checkpoint()`, a written table gives later steps column pruning and true sizes.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def materialize_with(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and some aggregates of all the rows, which cost no second job."""
+    seen, named = Observation(), (value.alias(name) for name, value in aggregates.items())
+    return materialize(rows.observe(seen, *named), purpose), seen.get

@@ -1,8 +1,11 @@
 """A Spark session for the command line. The library itself works with any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -40,3 +43,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+    """Run an independent job beside a block. The block's end waits for it and raises its error."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+        yield
+        running.result()

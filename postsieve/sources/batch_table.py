@@ -1,7 +1,9 @@
 """A table with one folder per batch, in which a batch is always replaced as a whole."""
 
+import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from postsieve import filesystem
 from postsieve.errors import MissingInputError
-from postsieve.frames import no_rows
+from postsieve.frames import no_rows, quoted
 
 # CSV that spreadsheets open and that reads back unchanged. Spark's defaults would trim spaces,
 # escape quotes with a backslash, drop NUL characters and split records at quoted line breaks.
@@ -26,14 +28,32 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {"mergeSchema": True}, "csv": CSV_OPTIONS}
 
+# Batches known to be no larger than this are sorted whole, which saves sampling them first.
+ROWS_PER_TASK = 200_000
+# A frequency sketch with this many counters counts the rows of up to as many batches exactly.
+MAX_BATCHES_PER_WRITE = 99_999
+
 
 @dataclass(frozen=True)
 class Stored:
-    """What one write stored. `rows` reads the written files and does not compute them again."""
+    """What one write stored. `rows` reads the written files and does not compute them again.
+
+    `sizes` has the rows of each batch, and `n_left_out` those that the write was told not to keep.
+    """
 
     rows: DataFrame
-    ids: list[int]
-    n_rows: int
+    sizes: dict[int, int]
+    n_left_out: Counter[int] = field(default_factory=Counter)
+
+    @property
+    def ids(self) -> list[int]:
+        """The batches, empty ones included, in ascending order."""
+        return sorted(self.sizes)
+
+    @property
+    def n_rows(self) -> int:
+        """The rows of all the batches."""
+        return sum(self.sizes.values())
 
 
 @dataclass(frozen=True)
@@ -77,7 +97,16 @@ class BatchTable:
         if missing := sorted(set(ids) - set(self.ids())):
             raise MissingInputError(f"{self.folder(missing[0])} does not exist")
         rows = self.read(ids)
-        return Stored(rows, sorted(ids), rows.count())
+        counts = rows.groupBy(self.id_column).count().collect()
+        return Stored(rows, dict.fromkeys(ids, 0) | dict(counts))
+
+    def read_latest(self) -> DataFrame:
+        """The batch with the greatest id, without that id. There must be one."""
+        return self.read(self.ids()[-1:]).drop(self.id_column)
+
+    def write_next(self, rows: DataFrame) -> Stored:
+        """Store rows as a batch with an id above all others."""
+        return self.write(rows, max(self.ids(), default=0) + 1)
 
     def write(self, rows: DataFrame, batch_id: int, order: Sequence[Column] = ()) -> Stored:
         """Store rows, even none, as one batch."""
@@ -85,37 +114,61 @@ class BatchTable:
         return self.write_all(batch, [batch_id], order)
 
     def write_all(
-        self, rows: DataFrame, ids: Sequence[int] = (), order: Sequence[Column] = ()
+        self,
+        rows: DataFrame,
+        ids: Sequence[int] = (),
+        order: Sequence[Column] = (),
+        largest: float = math.inf,
+        keep: Column | None = None,
     ) -> Stored:
         """Store rows that carry their batch id, replacing those batches and no others.
 
         Each of `ids` that has no rows is stored as an empty batch. With an `order`, the files of a
         batch hold its rows in that order when taken by name; a large batch then spans many tasks,
-        and a small one makes one file. Without it there is no shuffle.
+        and a small one makes one file. Without it there is no shuffle. `largest` bounds the rows
+        of any one batch, if the caller knows. Rows that fail `keep` are counted and left out.
         """
-        placed = rows.repartitionByRange(self.id_column, *order) if order else rows
-        tally = Observation()
-        placed = placed.observe(
-            tally, F.collect_set(self.id_column).alias("ids"), F.count("*").alias("n_rows")
+        if len(ids) > MAX_BATCHES_PER_WRITE:
+            raise ValueError(f"write at most {MAX_BATCHES_PER_WRITE} batches at a time")
+        keep, tally = F.lit(True) if keep is None else keep, Observation()
+        placed = self._placed(rows, order, largest).observe(
+            tally, self._count_by_id(keep).alias("kept"), self._count_by_id(~keep).alias("left_out")
         )
         (
-            self._writer(placed.sortWithinPartitions(self.id_column, *order))
+            self._writer(placed.where(keep).sortWithinPartitions(self.id_column, *order))
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.id_column)
             .save(self.path)
         )
-        written = tally.get
-        for batch_id in set(ids) - set(written["ids"]):
-            self._writer(rows.drop(self.id_column).limit(0)).save(self.folder(batch_id))
-
-        stored_ids = sorted({*ids, *written["ids"]})
-        stored = self.read(stored_ids, rows.schema).select(*map(_quoted, rows.columns))
-        return Stored(stored, stored_ids, written["n_rows"])
+        sizes, left_out = (
+            {batch_id: n for batch_id, n in tally.get[name] if batch_id is not None}
+            for name in ("kept", "left_out")
+        )
+        self._write_empty(rows, sorted(set(ids) - set(sizes)))
+        sizes = dict.fromkeys(ids, 0) | sizes
+        stored = self.read(sorted(sizes), rows.schema).select(*map(quoted, rows.columns))
+        return Stored(stored, sizes, Counter(left_out))
+
+    def _placed(self, rows: DataFrame, order: Sequence[Column], largest: float) -> DataFrame:
+        if not order:
+            return rows
+        if largest <= ROWS_PER_TASK:
+            return rows.repartition(self.id_column)
+        return rows.repartitionByRange(self.id_column, *order)
+
+    def _count_by_id(self, counted: Column) -> Column:
+        room = F.lit(MAX_BATCHES_PER_WRITE + 1)
+        return F.call_function("approx_top_k", F.when(counted, F.col(self.id_column)), room, room)
+
+    def _write_empty(self, like: DataFrame, ids: Sequence[int]) -> None:
+        """One job makes the first empty batch, and further new ones are copies of it."""
+        existing = set(self.ids()) if len(ids) > 1 else set()
+        for batch_id in ids:
+            if batch_id == ids[0] or batch_id in existing:
+                self._writer(like.drop(self.id_column).limit(0)).save(self.folder(batch_id))
+            else:
+                filesystem.copy_folder(self.spark, self.folder(ids[0]), self.folder(batch_id))
 
     def _writer(self, rows: DataFrame):
         options = FORMAT_OPTIONS[self.file_format]
         return rows.write.format(self.file_format).options(**options).mode("overwrite")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -29,10 +29,12 @@ class Fetched:
     Attributes:
         results: the postings, tagged with their search and ordered by `search_idx`, `hit_rank`.
         errors: the searches that failed, each with a `message`.
+        counts: every search with its `n_found`.
     """
 
     results: DataFrame
     errors: DataFrame
+    counts: DataFrame
 
 
 def fetch_searches(
@@ -49,7 +51,7 @@ def fetch_searches(
     twice. `schema` names the typed columns, which are null where an answer lacks them. Any others
     are kept as text in the map `extra_columns`.
     """
-    grid = search_grid(spec.titles, spec.locations)
+    grid = search_grid(spec.titles, spec.locations, "title_pos", "location_pos")
     sites = searched_sites(spec.sites).agg(F.sort_array(F.collect_set("site"))).scalar()
     tasks = parallelism or grid.sparkSession.sparkContext.defaultParallelism
     requests = grid.withColumn("sites", sites).repartition(tasks, "search_idx")
@@ -63,9 +65,11 @@ def fetch_searches(
 
     postings = answers.select(*grid.columns, F.posexplode("postings"))
     hit_rank = (F.col("pos") + 1).alias("hit_rank")
+    n_found = F.zeroifnull(F.array_size("postings")).cast("long").alias("n_found")
     return Fetched(
         postings.select("search_idx", hit_rank, "col.*", *SEARCH_COLUMNS),
         answers.where(F.col("message").isNotNull()).drop("postings"),
+        answers.select("title_pos", "location_pos", *SEARCH_COLUMNS, n_found),
     )
 
 

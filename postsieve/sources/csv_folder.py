@@ -5,7 +5,7 @@ and on a folder that was archived into Parquet. Paths are relative to the folder
 """
 
 import re
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from postsieve import filesystem
 from postsieve.columns import FILES_SCHEMA
 from postsieve.errors import MissingInputError
-from postsieve.frames import no_rows, small_table
+from postsieve.frames import no_rows
+from postsieve.operators.unions import stack
 
 # Where a data folder keeps its batches, its reports and its ledger.
 RAW_FILES = "raw/jobs_*.csv"
@@ -48,46 +49,58 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     if not filesystem.exists(spark, root):
         return no_rows(spark, FILES_SCHEMA)
-    listing = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    return _relative(_located(listing).unionByName(_zero_byte_files(listing)), root)
+    listing = spark.read.load(_literally(root), "binaryFile", recursiveFileLookup=True)
+    return _relative(_located(listing), root).unionByName(zero_byte_files(spark, root))
 
 
-def watch_folder(
-    spark: SparkSession, root: str, files_per_delivery: int | None = None
-) -> DataFrame:
-    """The files under `root` as a stream, oldest first. Each must appear whole, by a rename."""
-    pace = {"maxFilesPerTrigger": files_per_delivery} if files_per_delivery else {}
-    listing = spark.readStream.load(root, "binaryFile", _BINARY_SCHEMA, **WATCH_OPTIONS, **pace)
-    return _relative(_located(listing), root)
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Single files from anywhere, each under the path by which it is named here.
+
+    Raises:
+        MissingInputError: one of the paths is not a file.
+    """
+    for path in paths:
+        if not filesystem.is_file(spark, path):
+            raise MissingInputError(f"the file {path} does not exist")
+    return stack(*(read_folder(spark, path).withColumn("path", F.lit(path)) for path in set(paths)))
+
+
+def watch_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """The raw files of a folder as a stream; no other file is opened.
+
+    Each must appear whole, by a rename. A delivery has all that have arrived, because Spark would
+    cut between files of equal time in no particular order.
+    """
+    name = RAW_FILES.rpartition("/")[2]
+    reader = spark.readStream.options(pathGlobFilter=name, **WATCH_OPTIONS)
+    listing = reader.load(f"{_literally(root)}/{RAW_FILES}", "binaryFile", _BINARY_SCHEMA)
+    return _relative(_located(listing), root).where(matches(RAW_FILES))
+
+
+def zero_byte_files(spark: SparkSession, root: str, glob: str = "") -> DataFrame:
+    """The empty files at or under `glob`. Spark gives no row for them, yet they must be reported."""
+    empty = filesystem.list_files(spark, f"{_literally(root)}/{glob}").where("length = 0")
+    files = _relative(empty.withColumn("content", F.lit("")), root)
+    return files.where(~F.col("path").rlike(r"(?:\A|/)[_.]"))
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _located(listing: DataFrame) -> DataFrame:
     return listing.select(
-        F.col("_metadata.file_path").alias("uri"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("location"),
         F.unix_millis("modificationTime").alias("millis"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
-def _zero_byte_files(listing: DataFrame) -> DataFrame:
-    """Spark lists these files but gives no row for them, and they must be reported as unusable."""
-    spark, read = listing.sparkSession, _located(listing)
-    listed = small_table(spark, "uri string", zip(listing.inputFiles()))
-    unread = listed.join(read, _decoded_path(listed.uri) == _decoded_path(read.uri), "left_anti")
-    uris = [row.uri for row in unread.collect()]
-    rows = [(uri, filesystem.modified_millis(spark, unquote(uri)), "") for uri in uris]
-    return small_table(spark, "uri string, millis long, content string", rows)
-
-
-def _decoded_path(uri: Column) -> Column:
-    without_host = F.regexp_replace(uri, r"\A[^/]*:(?://[^/]*)?", "")
-    return F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B")))
-
-
 def _relative(files: DataFrame, root: str) -> DataFrame:
     prefix = filesystem.absolute_path(files.sparkSession, root).rstrip("/") + "/"
+    without_host = F.regexp_replace("location", r"\A[^/]*:(?://[^/]*)?", "")
     return files.select(
-        F.substr(_decoded_path(F.col("uri")), F.lit(len(prefix) + 1)).alias("path"),
+        F.substr(without_host, F.lit(len(prefix) + 1)).alias("path"),
         F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL 1 MILLISECOND").alias("modified_at"),
         "content",
     )

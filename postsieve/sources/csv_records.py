@@ -18,7 +18,7 @@ from postsieve.columns import BATCH_COLUMNS, POSTING_TYPES
 from postsieve.errors import MissingInputError, UnusableFileError
 from postsieve.frames import estimated_bytes
 from postsieve.functions import csv_text
-from postsieve.scratch import materialize
+from postsieve.scratch import materialize, materialize_with
 from postsieve.sources.csv_folder import RAW_FILES, latest_path, matches
 
 # A single file with more records is dealt out, in order, before its fields are parsed.
@@ -115,7 +115,7 @@ def indexed_urls(index: DataFrame) -> DataFrame:
 
 
 def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """The records of one file as text, under all the file's own columns.
+    """The records of one file as text, under all the file's own columns. The file is cut once.
 
     Spark cannot hold two columns whose names differ only in case, and `run_id` names the folder of
     a stored batch, so a column whose name is taken gets underscores appended.
@@ -124,9 +124,12 @@ def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> Dat
         MissingInputError: there is no such file.
         UnusableFileError: the file is unusable or lacks one of the `required` columns.
     """
-    inspected = _inspect(files.where(F.col("path") == path))
-    file = inspected.select("status", "header", F.size("records").alias("n_records")).first()
-    if file is None:
+    cut = _inspect(files.where(F.col("path") == path)).select(
+        F.struct("status", "header").alias("file"),
+        F.posexplode_outer("records").alias("record_no", "record"),
+    )
+    cut, found = materialize_with(cut, "records", file=F.max("file"), n_records=F.count("record"))
+    if (file := found["file"]) is None:
         raise MissingInputError(f"{path} does not exist")
     if file.status in ("empty", "malformed"):
         raise UnusableFileError(f"{path} is {file.status}")
@@ -136,10 +139,10 @@ def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> Dat
         _value(file.header.index(name) + 1).alias(alias)
         for name, alias in _aliases(file.header).items()
     ]
-    records = inspected.select(F.posexplode("records").alias("record_no", "record"))
-    if file.n_records > RECORDS_PER_TASK:
+    records = cut.where(F.col("record_no").isNotNull()).drop("file")
+    if found["n_records"] > RECORDS_PER_TASK:
         task = (F.col("record_no") / RECORDS_PER_TASK).cast("int")
-        records = records.repartitionById(file.n_records // RECORDS_PER_TASK + 1, task)
+        records = records.repartitionById(found["n_records"] // RECORDS_PER_TASK + 1, task)
     return _with_values(records).select(*columns)
 
 

@@ -1,8 +1,6 @@
 """The stored ledger of seen keys."""
 
-import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,27 +8,12 @@ from pyspark.sql.types import StructType
 
 from postsieve import filesystem
 from postsieve.errors import MissingLedgerError
+from postsieve.frames import fits_broadcast
 from postsieve.operators.joins import join_on, narrow_to
 from postsieve.operators.novelty import distinct_keys, non_null_keys, unseen_by_other_runs
 from postsieve.operators.unions import stack
 from postsieve.sources.batch_table import BatchTable, Stored
-
-
-class _Compaction(NamedTuple):
-    """A bucketed copy of the parts up to `last_part`. Its name serves for its folder and table."""
-
-    last_part: int
-    n_buckets: int
-    token: str
-
-    @classmethod
-    def named(cls, name: str) -> "_Compaction":
-        _, last_part, n_buckets, token = name.split("_")
-        return cls(int(last_part), int(n_buckets), token)
-
-    @property
-    def name(self) -> str:
-        return f"ledger_{self.last_part}_{self.n_buckets}_{self.token}"
+from postsieve.sources.compacting_table import CompactingTable
 
 
 class Ledger:
@@ -38,15 +21,16 @@ class Ledger:
 
     Every change appends one numbered part with just the missing keys, so nothing is rewritten and
     a stop half-way leaves the ledger as it was. Because a run's own keys do not count as seen for
-    that run, running it again reports the same rows.
+    that run, running it again reports the same rows. The parts are compacted as they pile up.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str = "job_url string"):
         self.spark = spark
         self.path = path
         self.key = StructType.fromDDL(key_schema).fieldNames()
-        self._schema = f"{key_schema}, first_run_id long"
         self._parts = BatchTable(spark, f"{path}/parts", "part")
+        schema = f"{key_schema}, first_run_id long"
+        self._table = CompactingTable(self._parts, f"{path}/compacted", schema, self.key)
 
     def exists(self) -> bool:
         """Whether the ledger has been created, even if empty."""
@@ -63,23 +47,30 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """Each key once, with the `first_run_id` that reported it; null for an imported key."""
-        return stack(*self._sections())
+        return stack(*self._table.sections())
+
+    def seen_among(self, rows: DataFrame, run_id: int) -> DataFrame:
+        """Keys that count as seen for a run: all those that `rows` have, and others only if few."""
 
-    def seen_by_others(self, run_id: int) -> DataFrame:
-        """The entries that count as seen for one run."""
-        return self.entries().where(~F.col("first_run_id").eqNullSafe(run_id))
+        def among_rows(section: DataFrame) -> DataFrame:
+            seen = section.where(~F.col("first_run_id").eqNullSafe(run_id)).select(*self.key)
+            if fits_broadcast(seen):
+                return seen
+            return join_on(seen, distinct_keys(rows, self.key), self.key, "left_semi")
+
+        return stack(*map(among_rows, self._table.sections()))
 
     def unseen(self, batches: DataFrame) -> DataFrame:
         """The rows of stored, cleaned batches whose key is null, unknown or their own run's."""
         new = batches
-        for section in self._sections():
+        for section in self._table.sections():
             new = unseen_by_other_runs(new, narrow_to(section, batches, self.key), self.key)
         return new
 
     def absorb(self, rows: DataFrame) -> Stored:
         """Add the keys of rows that were seen elsewhere, creating the ledger if need be."""
         missing = distinct_keys(rows, self.key)
-        for section in self._sections():
+        for section in self._table.sections():
             missing = join_on(missing, narrow_to(section, rows, self.key), self.key, "left_anti")
         return self._append(missing.withColumn("first_run_id", F.lit(None)))
 
@@ -92,48 +83,12 @@ class Ledger:
             filesystem.make_folder(self.spark, f"{self.path}/runs/{run_id}")
 
     def compact(self, n_buckets: int) -> None:
-        """Copy all entries into one table that is bucketed by key, and read them there from now on.
-
-        A batch of any size is then joined to these entries without shuffling them, and thousands of
-        small parts are no longer opened. Spark keeps bucketing in its catalog, so the copy is
-        registered there as an external table.
-        """
+        """Compact now, into a chosen number of buckets."""
         self.require()
-        copy = _Compaction(self._parts.ids()[-1], n_buckets, uuid.uuid4().hex)
-        (
-            self.entries()
-            .repartition(n_buckets, *self.key)
-            .write.bucketBy(n_buckets, *self.key)
-            .sortBy(*self.key)
-            .saveAsTable(copy.name, "parquet", path=self._folder_of(copy))
-        )
+        self._table.compact(n_buckets)
 
     def _append(self, entries: DataFrame) -> Stored:
         typed = entries.withColumn("first_run_id", F.col("first_run_id").cast("long"))
-        return self._parts.write(typed, max(self._parts.ids(), default=0) + 1)
-
-    def _sections(self) -> list[DataFrame]:
-        """The latest complete compaction, if there is one, and the parts appended since."""
-        names = filesystem.child_names(self.spark, f"{self.path}/compacted")
-        for copy in sorted(map(_Compaction.named, names), reverse=True):
-            if filesystem.exists(self.spark, f"{self._folder_of(copy)}/_SUCCESS"):
-                return [self._open(copy), self._parts_after(copy.last_part)]
-        return [self._parts_after(0)]
-
-    def _parts_after(self, last_part: int) -> DataFrame:
-        later = [part for part in self._parts.ids() if part > last_part]
-        return self._parts.read(later, self._schema).drop("part")
-
-    def _open(self, copy: _Compaction) -> DataFrame:
-        """Read a compaction, declaring it anew if the catalog did not outlive its session."""
-        key = ", ".join(self.key)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {copy.name} ({self._schema}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {copy.n_buckets} BUCKETS "
-            "LOCATION :folder",
-            {"folder": self._folder_of(copy)},
-        )
-        return self.spark.table(copy.name)
-
-    def _folder_of(self, copy: _Compaction) -> str:
-        return filesystem.qualified_path(self.spark, f"{self.path}/compacted/{copy.name}")
+        added = self._parts.write_next(typed)
+        self._table.compact_if_due()
+        return added

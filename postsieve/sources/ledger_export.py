@@ -10,40 +10,67 @@ from postsieve import filesystem
 from postsieve.errors import InputError, MissingLedgerError, UnusableFileError
 from postsieve.frames import no_rows
 from postsieve.operators.novelty import distinct_keys, non_null_keys
+from postsieve.scratch import materialize
 from postsieve.sources.batch_table import FORMAT_OPTIONS
+from postsieve.sources.csv_folder import read_folder
+from postsieve.sources.csv_records import indexed_urls, rejected, url_index
 
 log = logging.getLogger(__name__)
 
+# Keeps each file of an export small enough to be checked and read by one task.
+URLS_PER_FILE = 250_000
+
+_FAULTS = {
+    "empty": "no header",
+    "malformed": "an open quote or an over-long record",
+    "no_key": "no column job_url",
+}
+
 
 def write_ledger(ledger: DataFrame, path: str, file_format: str = "csv") -> None:
-    """Export the distinct URLs to a new folder. An empty URL is left out, as CSV cannot hold it."""
-    urls = distinct_keys(ledger).where(F.col("job_url") != "")
-    urls.write.save(path, file_format, **FORMAT_OPTIONS[file_format])
+    """Export the distinct URLs to a new folder. CSV cannot hold an empty URL and leaves it out."""
+    urls = distinct_keys(ledger)
+    if file_format == "csv":
+        urls = urls.where(F.col("job_url") != "")
+    options = FORMAT_OPTIONS[file_format]
+    urls.write.save(path, file_format, maxRecordsPerFile=URLS_PER_FILE, **options)
 
 
 def scan_ledger(
     spark: SparkSession, path: str, file_format: str = "csv", *, strict: bool = True
 ) -> DataFrame:
-    """The URLs in an exported ledger, which is one file or a folder of like files.
+    """The URLs in an exported ledger, which is one file or a folder of files.
 
-    A ledger that is missing or has no `job_url` column is an error if `strict`, and else empty.
+    If `strict`, it is an error if the ledger is missing, or if a file has no `job_url` column, an
+    open quote or an over-long record. Otherwise that is a warning, and the sound files are read.
     """
-    try:
-        return non_null_keys(_read_export(spark, path, file_format))
-    except InputError as error:
+
+    def object_to(error: InputError) -> None:
         if strict:
-            raise
-        log.warning("going on without the exported ledger: %s", error)
+            raise error
+        log.warning("going on without part or all of the exported ledger: %s", error)
+
+    if not filesystem.exists(spark, path):
+        object_to(MissingLedgerError(f"{path} does not exist"))
         return no_rows(spark, "job_url string")
+    urls, fault = (_read_csv if file_format == "csv" else _read_parquet)(spark, path)
+    if fault:
+        object_to(UnusableFileError(f"cannot use the ledger {path}: {fault}"))
+    return non_null_keys(urls)
 
 
-def _read_export(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    if not filesystem.exists(spark, path):
-        raise MissingLedgerError(f"{path} does not exist")
+def _read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:
+    index = materialize(url_index(read_folder(spark, path), "*"), "ledger")
+    if damaged := rejected(index).orderBy("path").first():
+        return indexed_urls(index), f"{damaged.path or 'it'} has {_FAULTS[damaged.status]}"
+    return indexed_urls(index), "no files" if index.isEmpty() else None
+
+
+def _read_parquet(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:
     try:
-        rows = spark.read.load(path, file_format, **FORMAT_OPTIONS[file_format])
-    except AnalysisException as error:
-        raise UnusableFileError(f"{path} holds no {file_format} files") from error
+        rows = spark.read.load(path, "parquet", **FORMAT_OPTIONS["parquet"])
+    except AnalysisException:
+        return no_rows(spark, "job_url string"), "no files"
     if "job_url" not in rows.columns:
-        raise UnusableFileError(f"{path} has no column job_url")
-    return rows
+        return no_rows(spark, "job_url string"), _FAULTS["no_key"]
+    return rows, None

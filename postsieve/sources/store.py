@@ -1,13 +1,20 @@
 """Everything that one installation keeps between runs."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from postsieve.operators.cleaning import newest_first
 from postsieve.sources.batch_table import BatchTable, Stored
 from postsieve.sources.ledger import Ledger
 
+RUNS_SCHEMA = (
+    "run_id long, started_at timestamp_ntz, hours_old int, batch_label string, report_label string, "
+    "n_empty_searches long, n_found long, n_duplicates long, n_undated long"
+)
+OUTCOMES_SCHEMA = "run_id long, n_seen long, n_new long"
+
 
 class Store:
     """Parquet tables under one root folder, for one writer at a time.
@@ -15,12 +22,19 @@ class Store:
     Attributes:
         batches: the cleaned batch of each run.
         reports: the rows that each run reported as new.
-        file_reports: the same for runs that filtered CSV files, whose values stay text.
+        runs: each collected run's time, labels and cleaning counts, even if it found nothing.
+        outcomes: how many rows the filter held back and reported, for each of those runs.
+        search_counts: the rows that each search of each run found, zeros included.
+        file_reports: the reports of runs that filtered CSV files, whose values stay text.
         file_log: the status of every file that such a run was given.
         search_errors: the searches that failed in each run on the live boards.
         breakdowns: for each part that a rebuild added to the ledger, the URLs per source.
         rejects: for each such part, the files that the rebuild skipped.
+        quarantine: the rows that cleaning removed from each run.
+        versions: editions of the change history of all postings.
         ledger: the keys seen so far.
+        ledger_filters, ledger_sketches: editions of two small summaries of the ledger.
+        run_sketches: a summary of the URLs of each run.
     """
 
     def __init__(self, spark: SparkSession, root: str, key_schema: str = "job_url string"):
@@ -28,12 +42,30 @@ class Store:
         self.root = root
         self.batches = BatchTable(spark, f"{root}/batches")
         self.reports = BatchTable(spark, f"{root}/reports")
+        self.runs = BatchTable(spark, f"{root}/runs")
+        self.outcomes = BatchTable(spark, f"{root}/outcomes")
+        self.search_counts = BatchTable(spark, f"{root}/search_counts")
         self.file_reports = BatchTable(spark, f"{root}/file_reports")
         self.file_log = BatchTable(spark, f"{root}/file_log")
         self.search_errors = BatchTable(spark, f"{root}/search_errors")
         self.breakdowns = BatchTable(spark, f"{root}/breakdowns", "part")
         self.rejects = BatchTable(spark, f"{root}/rejects", "part")
+        self.quarantine = BatchTable(spark, f"{root}/quarantine")
+        self.versions = BatchTable(spark, f"{root}/versions", "edition")
         self.ledger = Ledger(spark, f"{root}/ledger", key_schema)
+        self.ledger_filters = BatchTable(spark, f"{root}/ledger_filters", "edition")
+        self.ledger_sketches = BatchTable(spark, f"{root}/ledger_sketches", "edition")
+        self.run_sketches = BatchTable(spark, f"{root}/run_sketches")
+
+    def run_records(self, run_ids: Sequence[int] | None = None) -> DataFrame:
+        """One row for each of the given runs, or all. An unfiltered run has no `n_seen` or `n_new`."""
+
+        def read(table: BatchTable, schema: str) -> DataFrame:
+            wanted = None if run_ids is None else sorted(set(run_ids) & set(table.ids()))
+            return table.read(wanted, schema)
+
+        outcomes = read(self.outcomes, OUTCOMES_SCHEMA)
+        return read(self.runs, RUNS_SCHEMA).join(outcomes, "run_id", "left")
 
     def next_run_id(self) -> int:
         """An id above that of every run that stored a batch or finished.
@@ -42,12 +74,18 @@ class Store:
         """
         return max(self.batches.ids() + self.ledger.run_ids(), default=0) + 1
 
-    def write_raw_batch(self, batches: DataFrame, run_ids: Sequence[int]) -> Stored:
+    def write_raw_batch(
+        self,
+        batches: DataFrame,
+        run_ids: Sequence[int],
+        largest: float = math.inf,
+        keep: Column | None = None,
+    ) -> Stored:
         """Store the cleaned batches of these runs, newest first, replacing only those runs."""
-        return self.batches.write_all(batches, run_ids, newest_first(batches))
+        return self.batches.write_all(batches, run_ids, newest_first(batches), largest, keep)
 
-    def write_new_batch(self, new: DataFrame, run_ids: Sequence[int]) -> Stored:
-        """Store the reports of these runs, even the empty ones, replacing only those runs."""
-        # Unsorted, every task would write a small file for every run.
-        order = newest_first(new) if len(run_ids) > 1 else []
-        return self.reports.write_all(new, run_ids, order)
+    def write_new_batch(
+        self, new: DataFrame, run_ids: Sequence[int], largest: float = math.inf
+    ) -> Stored:
+        """Store the reports of these runs, even the empty ones, in the same way."""
+        return self.reports.write_all(new, run_ids, newest_first(new), largest)

@@ -1,13 +1,16 @@
 """Filtering against the ledger as files or runs arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve import filesystem
 from postsieve.errors import InputError
-from postsieve.operators.joins import join_on
 from postsieve.plans.cycle import backfill
 from postsieve.plans.files import filter_files
+from postsieve.sources.compacting_table import CompactingTable
+from postsieve.sources.csv_folder import RAW_FILES, watch_raw_files, zero_byte_files
 from postsieve.sources.store import Store
 from postsieve.streaming.deliveries import Delivery, Schedule
 
@@ -18,19 +21,34 @@ def stream_unseen(files: DataFrame, store: Store, schedule: Schedule) -> Streami
     The number of a delivery is its run id, so the stream must have the store to itself. A path that
     `store.file_log` already lists is not read again.
     """
-    store.ledger.require()
-    if store.ledger.run_ids() and not filesystem.child_names(store.spark, schedule.checkpoint):
-        raise InputError(f"a new stream would overwrite the runs in {store.root}")
+    return schedule.start(files, _file_filter(store, schedule))
+
+
+def watch_folder(root: str, store: Store, schedule: Schedule) -> StreamingQuery:
+    """`stream_unseen` for the raw files that arrive in a real folder, zero-byte ones included."""
+    filter_delivery = _file_filter(store, schedule)
 
     def handle(delivery: Delivery) -> None:
-        handled = delivery.stored_before(store.file_log, delivery.rows.select("path"), "path")
-        fresh = join_on(delivery.rows, handled, ["path"], "left_anti")
-        filter_files(store, fresh, run_id=delivery.number)
+        empty = zero_byte_files(store.spark, root, RAW_FILES)
+        filter_delivery(Delivery(delivery.rows.unionByName(empty), delivery.number))
 
-    return schedule.start(files, handle)
+    return schedule.start(watch_raw_files(store.spark, root), handle)
 
 
 def stream_runs(results: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Clean, report and remember search results. Each delivery must hold whole runs."""
     store.ledger.require()
     return schedule.start(results, lambda delivery: backfill(store, delivery.rows))
+
+
+def _file_filter(store: Store, schedule: Schedule) -> Callable[[Delivery], None]:
+    store.ledger.require()
+    if store.ledger.run_ids() and not filesystem.child_names(store.spark, schedule.checkpoint):
+        raise InputError(f"a new stream would overwrite the runs in {store.root}")
+    log = store.file_log
+    handled = CompactingTable(log, f"{log.path}_compacted", "path string", ["path"])
+
+    def handle(delivery: Delivery) -> None:
+        filter_files(store, delivery.missing_from(handled, delivery.rows), run_id=delivery.number)
+
+    return handle

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postsieve.operators.joins import join_on, narrow_to
+from postsieve.operators.unions import stack
 from postsieve.scratch import scratch_scope
 from postsieve.session import configured
 from postsieve.sources.batch_table import BatchTable
+from postsieve.sources.compacting_table import CompactingTable
 from postsieve.sources.csv_folder import WATCH_OPTIONS
 from postsieve.sources.keyed_table import KeyedTable
 
@@ -23,21 +25,31 @@ class Delivery:
     rows: DataFrame
     number: int
 
-    def stored_before(self, table: BatchTable, like: DataFrame, on: str) -> DataFrame:
-        """What earlier deliveries appended to a table whose rows are `like` these.
+    def stored_before(self, table: CompactingTable, on: str) -> DataFrame:
+        """What earlier deliveries appended, perhaps less the rows whose `on` is not in this one."""
+        return narrow_to(stack(*table.sections(before=self.number)), self.rows, [on])
 
-        It may leave out the rows whose value of `on` is not in this delivery.
-        """
-        earlier = [number for number in table.ids() if number < self.number]
-        return narrow_to(table.read(earlier, like.schema).select(*like.columns), self.rows, [on])
-
-    def append_missing(self, table: BatchTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append the distinct rows whose key no earlier delivery stored, and return them.
+    def missing_from(self, table: CompactingTable, rows: DataFrame) -> DataFrame:
+        """The rows whose key no earlier delivery stored. The key must begin with a delivered column.
 
-        Rows with the same key must be equal, and the key must begin with a delivered column.
+        Earlier deliveries are never replayed, so this is also when their parts are compacted.
         """
-        known = self.stored_before(table, rows.select(*key), key[0])
-        return table.write(join_on(rows.distinct(), known, key, "left_anti"), self.number).rows
+        table.compact_if_due(before=self.number)
+        for section in table.sections(before=self.number):
+            known = narrow_to(section.select(*table.key), self.rows, table.key[:1])
+            rows = join_on(rows, known, table.key, "left_anti")
+        return rows
+
+    def append_missing(self, table: CompactingTable, rows: DataFrame) -> DataFrame:
+        """Append and return the distinct rows that are missing. Rows with one key must be equal."""
+        return table.parts.write(self.missing_from(table, rows.distinct()), self.number).rows
+
+
+def delivery_table(
+    spark: SparkSession, path: str, schema: str, key: Sequence[str]
+) -> CompactingTable:
+    """A table to which each delivery of a stream appends."""
+    return CompactingTable(BatchTable(spark, path, "delivery"), f"{path}_compacted", schema, key)
 
 
 @dataclass(frozen=True)

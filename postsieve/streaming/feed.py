@@ -9,11 +9,10 @@ from postsieve.operators.cleaning import drop_undated
 from postsieve.operators.joins import join_on, narrow_to
 from postsieve.operators.novelty import distinct_keys, unseen
 from postsieve.operators.search import SearchSpec, filter_sites, search_match
-from postsieve.operators.unions import add_up
+from postsieve.operators.unions import add_up, stack
 from postsieve.scratch import materialize
-from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.streaming.deliveries import Delivery, Schedule
+from postsieve.streaming.deliveries import Delivery, Schedule, delivery_table
 
 
 class SearchAlerts:
@@ -23,7 +22,7 @@ class SearchAlerts:
     SCHEMA = "job_url string, search_title string, search_location string"
 
     def __init__(self, spark: SparkSession, root: str):
-        self._alerts = BatchTable(spark, f"{root}/alerts", "delivery")
+        self._alerts = delivery_table(spark, f"{root}/alerts", self.SCHEMA, self.KEY)
 
     def follow(
         self, feed: DataFrame, spec: SearchSpec, ledger: DataFrame, schedule: Schedule
@@ -35,13 +34,13 @@ class SearchAlerts:
             matched = search_match(filter_sites(delivery.rows, spec.sites), spec.without_repeats())
             hits = materialize(matched.select("posting_id", *self.KEY), "hits")
             alerts = unseen(hits, narrow_to(ledger, hits, ["job_url"]), spread_by=["posting_id"])
-            delivery.append_missing(self._alerts, alerts.select(*self.KEY), self.KEY)
+            delivery.append_missing(self._alerts, alerts.select(*self.KEY))
 
         return schedule.start(drop_undated(postings).where(F.col("job_url").isNotNull()), handle)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self._alerts.read(schema=self.SCHEMA).select(*self.KEY)
+        return stack(*self._alerts.sections())
 
 
 class PostingStates:
@@ -83,7 +82,7 @@ class DailySiteCounts:
     SCHEMA = "listed_day date, site string, n_postings long, n_undated long, n_unseen long"
 
     def __init__(self, spark: SparkSession, root: str):
-        self._counted = BatchTable(spark, f"{root}/counted", "delivery")
+        self._counted = delivery_table(spark, f"{root}/counted", "posting_id long", ["posting_id"])
         self._counts = KeyedTable(spark, f"{root}/counts", self.KEY)
 
     def follow(self, feed: DataFrame, ledger: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -97,7 +96,7 @@ class DailySiteCounts:
         )
 
         def handle(delivery: Delivery) -> None:
-            fresh = delivery.append_missing(self._counted, delivery.rows, ["posting_id"])
+            fresh = delivery.append_missing(self._counted, delivery.rows)
             so_far = self._counts.read(self.SCHEMA, before=delivery.number)
             totals = add_up(self.KEY, so_far, self._per_url(fresh, ledger))
             self._counts.replace(totals, delivery.number)

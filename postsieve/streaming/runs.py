@@ -11,7 +11,7 @@ from postsieve.operators.settings import look_up
 from postsieve.operators.unions import add_up, stack
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
-from postsieve.streaming.deliveries import Delivery, Schedule
+from postsieve.streaming.deliveries import Delivery, Schedule, delivery_table
 
 
 class RunHealth:
@@ -20,12 +20,14 @@ class RunHealth:
     SCHEMA = "run_id long, n_rows long, n_undated long, n_failed long, status string"
 
     def __init__(self, spark: SparkSession, root: str):
-        self._failures = BatchTable(spark, f"{root}/failures", "delivery")
+        failure = "run_id long, search_title string, search_location string"
+        key = ["run_id", *SEARCH_COLUMNS]
+        self._failures = delivery_table(spark, f"{root}/failures", failure, key)
         self._health = KeyedTable(spark, f"{root}/health", ["run_id"])
 
     def follow(self, results: DataFrame, errors: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following a stream of results and one of errors, in any interleaving."""
-        failure = ["run_id", *SEARCH_COLUMNS]
+        failure = self._failures.key
         n_undated = F.col("date_posted").isNull().cast("int").alias("n_undated")
         events = stack(
             results.select("run_id", F.lit(1).alias("n_rows"), n_undated), errors.select(*failure)
@@ -39,7 +41,7 @@ class RunHealth:
 
         def handle(delivery: Delivery) -> None:
             failed = delivery.rows.select(*failure).dropna()
-            newly_failed = delivery.append_missing(self._failures, failed, failure)
+            newly_failed = delivery.append_missing(self._failures, failed)
             counts = add_up(
                 ["run_id"],
                 self._health.read(self.SCHEMA, before=delivery.number).drop("status"),
@@ -65,8 +67,10 @@ class PostingPickups:
     SCHEMA = "posting_id long, run_id long, job_url string, delay_minutes long"
 
     def __init__(self, spark: SparkSession, root: str):
-        self._postings = BatchTable(spark, f"{root}/postings", "delivery")
-        self._sightings = BatchTable(spark, f"{root}/sightings", "delivery")
+        posting = "posting_id long, job_url string, listed_at timestamp_ntz"
+        seen = "run_id long, job_url string, started_at timestamp_ntz"
+        self._postings = delivery_table(spark, f"{root}/postings", posting, ["posting_id"])
+        self._sightings = delivery_table(spark, f"{root}/sightings", seen, ["job_url", "run_id"])
         self._pickups = BatchTable(spark, f"{root}/pickups", "delivery")
 
     def follow(
@@ -82,12 +86,12 @@ class PostingPickups:
             returned = delivery.rows.select("run_id", "job_url").dropna()
             starts = runs.select("run_id", "started_at")
             timed = look_up(returned.distinct(), starts, "run_id", "inner", spread_by=["job_url"])
-            postings = delivery.append_missing(self._postings, listed, ["posting_id"])
-            sightings = delivery.append_missing(self._sightings, timed, ["job_url", "run_id"])
+            postings = delivery.append_missing(self._postings, listed)
+            sightings = delivery.append_missing(self._sightings, timed)
 
             # A pair is made once, in the delivery that brings its later half.
-            old_postings = delivery.stored_before(self._postings, postings, "job_url")
-            old_sightings = delivery.stored_before(self._sightings, sightings, "job_url")
+            old_postings = delivery.stored_before(self._postings, "job_url")
+            old_sightings = delivery.stored_before(self._sightings, "job_url")
             pairs = stack(
                 self._pair(postings, stack(old_sightings, sightings)),
                 self._pair(old_postings, sightings),

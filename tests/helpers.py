@@ -16,6 +16,7 @@ from postsieve.frames import small_table
 from postsieve.operators import joins, settings
 from postsieve.reports import titles
 from postsieve.session import configured
+from postsieve.sources import batch_table
 
 DAY = date(2025, 4, 2)
 NOON = datetime(2025, 4, 2, 12)
@@ -90,5 +91,6 @@ def beyond_every_limit(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "ROWS_PER_SLICE", 5)
         patch.setattr(settings, "MAX_INLINE_ROWS", 1)
         patch.setattr(settings, "MAX_BROADCAST_ROWS", 1)
+        patch.setattr(batch_table, "ROWS_PER_TASK", 0)
         patch.setattr(titles, "MAX_GATHERED_PATTERNS", 8)
         yield

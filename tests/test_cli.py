@@ -24,19 +24,26 @@ def test_moving_in_from_a_csv_folder_and_running_daily_and_weekly(spark, tmp_pat
     put_file(tmp_path, "data/seen_jobs.csv", "job_url\nu/ledger\n", modified=1)
     put_file(tmp_path, "data/raw/jobs_1.csv", "job_url\nu/file\n", modified=1)
     put_file(tmp_path, "searches.toml", 'titles = ["cook"]\nlocations = ["Port"]\n', modified=1)
-    feed = [posting(n, url) for n, url in enumerate(["u/ledger", "u/file", "u/new"])]
+    feed = [posting(n, url) for n, url in enumerate(["u/ledger", "u/file", "u/new", "u/new"])]
+    feed.append(posting(9, "u/undated", date_posted=None))
     table(spark, FEED_SCHEMA, feed).write.parquet(str(tmp_path / "feed"))
     search = "--store @store --searches @searches.toml --feed @feed --as-of 2025-04-02T18:00"
 
-    assert "run 1: 3 rows: 2 seen, 1 new" in run(f"24h {search} --data @data --to @out")
-    assert "u/new" in run("view --store @store")
-    (exported,) = tmp_path.glob("out/run_id=1/*.csv")
-    (record,) = csv.DictReader(exported.read_text().splitlines())
+    printed = run(f"24h {search} --data @data --to @out")
+    assert "cook | Port | 5\nfound 5 rows; removed 1 duplicates, 1 undated" in printed
+    assert "run 1: 3 rows: 2 seen, 1 new" in printed
+    report = "out/output/jobs_new_2025-04-02_18-00.csv"
+    (record,) = csv.DictReader((tmp_path / report).read_text().splitlines())
     assert (record["job_url"], record["batch_label"]) == ("u/new", "jobs_new_2025-04-02_18-00")
+    for place in ("--store @store", "--data @out", f"@{report}"):
+        assert "Port | u/new |  | Cook" in run(f"view {place}")
+    printed = run("seen --store @copy --data @out")
+    assert "raw/jobs_24h_2025-04-02_18-00.csv | 3 | 1" in printed and "total | 3" in printed
 
     run("compact-ledger --store @store --buckets 2")
     assert "run 2: stored 3 rows" in run(f"collect {search} --hours 168")
     assert "3 seen, 0 new" in run("filter --store @store")
+    assert "jobs_168h_2025-04-02_18-00 | jobs_new_" in run("log --store @store")
     assert "no run is unfinished" in run("resume --store @store")
     run("export-ledger --store @store --to @ledger")
     assert "added 3 URLs" in run("import-ledger --store @other @ledger")
@@ -57,6 +64,36 @@ def test_filtering_and_viewing_csv_files(tmp_path, run):
     assert "does not exist" in run("view --data @data jobs_new_2.csv", status=1)
 
 
+def test_any_file_is_filtered_and_viewed_whole_by_its_own_path(tmp_path, run):
+    records = "".join(f"Port,u{n},,\n" for n in range(300))
+    put_file(tmp_path, "mail/list[1].csv", f"location,job_url,company,title\n{records}", modified=1)
+    run("seen --store @store")
+    assert "300 rows: 0 seen, 300 new" in run("filter --store @store @mail/list[1].csv")
+    assert run("view @mail/list[1].csv").count("Port") == 300
+    for command in ("view", "filter --store @store @mail/list[1].csv"):
+        assert "does not exist" in run(f"{command} @mail/absent.csv", status=1)
+
+
+def test_recorded_runs_are_cleaned_repaired_summarised_and_published(tmp_path, odd_dir, run):
+    put_file(tmp_path, "searches.toml", "titles = []\nlocations = []", modified=1)
+    results, feed = (f"{odd_dir}/{name}.parquet" for name in ("search_results", "board_postings"))
+    runs, errors = (f"{odd_dir}/{name}.parquet" for name in ("scrape_runs", "search_errors"))
+    run("seen --store @store")
+    assert "store/quarantine" in run(f"clean --store @store --results {results} --runs {runs}")
+    run("resume --store @store")
+    failed = f"--searches @searches.toml --errors {errors} --runs {runs}"
+    assert " new" in run(f"retry --store @store --feed {feed} {failed}")
+    assert "edition=1" in run(f"versions --store @store --feed {feed}")
+    assert "est_total" in run(f"summarise --store @store --results {results}")
+    run(f"screen --store @store --results {results} --to @unseen")
+    run("publish --store @store --to @out")
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == [
+        "output",
+        "raw",
+        "seen_jobs.csv",
+    ]
+
+
 def test_a_ready_made_query_is_printed_or_written(spark, tmp_path, odd_dir, run):
     assert "n_duplicates" in run(f"query --tables {odd_dir} clean_stats")
     run(f"query --tables {odd_dir} --to @grid search_grid")

@@ -154,3 +154,18 @@ def test_an_unusable_ledger_is_refused_unless_it_is_optional(spark, tmp_path, co
     with pytest.raises(error):
         scan_ledger(spark, str(tmp_path / "seen.csv"))
     assert scan_ledger(spark, str(tmp_path / "seen.csv"), strict=False).isEmpty()
+
+
+@pytest.mark.parametrize("records", ['a\n"b\nc\nd', "a\nhttp://x/?a=1,2"])
+def test_a_damaged_ledger_is_refused_or_reported(spark, tmp_path, caplog, records):
+    put_file(tmp_path, "ledger/sound.csv", "job_url\nz", modified=1)
+    put_file(tmp_path, "ledger/damaged.csv", f"job_url\n{records}", modified=1)
+    with pytest.raises(UnusableFileError, match="open quote or an over-long record"):
+        scan_ledger(spark, str(tmp_path / "ledger/damaged.csv"))
+    assert values(scan_ledger(spark, str(tmp_path / "ledger"), strict=False), "job_url") == ["z"]
+    assert "damaged.csv" in caplog.text
+
+
+def test_an_empty_url_survives_parquet(spark, tmp_path):
+    write_ledger(urls(spark, "", "a", None), str(tmp_path / "ledger"), "parquet")
+    assert bag(scan_ledger(spark, str(tmp_path / "ledger"), "parquet"), "job_url") == {"": 1, "a": 1}

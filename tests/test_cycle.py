@@ -2,19 +2,23 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from postsieve import filesystem
 from postsieve.columns import FEED_SCHEMA
-from postsieve.errors import MissingInputError, MissingLedgerError
+from postsieve.errors import MissingInputError, MissingLedgerError, UnusableFileError
 from postsieve.operators.cleaning import clean_runs
 from postsieve.operators.search import SearchSpec
-from postsieve.plans import cycle, subscriptions
-from postsieve.plans.current_postings import merge_batches
+from postsieve.plans import cycle, subscriptions, summaries
+from postsieve.plans.current_postings import CurrentPostings
+from postsieve.plans.publish import publish_runs
 from postsieve.plans.rebuild import History, absorb_history
-from postsieve.sources.keyed_table import KeyedTable
+from postsieve.plans.retry import retry_searches
+from postsieve.sources import compacting_table
 from postsieve.sources.ledger import Ledger
 from postsieve.sources.store import Store
 from tests.helpers import (
@@ -54,6 +58,10 @@ def test_a_cycle_stores_its_batch_report_and_urls_and_can_be_repeated(spark, sto
         report = cycle.run_cycle(store, feed, spec, cycle.Run(7, NOON, 24), history)
         assert (report.n_total, report.n_seen, report.n_new) == (4, 2, 2)
 
+    counts = ("n_empty_searches", "n_found", "n_duplicates", "n_undated", "n_seen", "n_new")
+    assert values(store.run_records(), *counts) == [(1, 4, 0, 0, 2, 2)]
+    per_search = values(store.search_counts.read(), "search_title", "n_found")
+    assert sorted(per_search) == [("baker", 0), ("cook", 4)]
     assert bag(store.batches.read(), "batch_label") == {"jobs_24h_2025-04-02_12-00": 4}
     assert bag(store.reports.read(), "job_url", "rating", "batch_label") == {
         ("in bad file", 2, "jobs_new_2025-04-02_12-00"): 1,
@@ -69,6 +77,8 @@ def test_a_run_that_finds_nothing_stores_an_empty_batch_and_report(spark, store,
     assert report.n_total == 0
     assert store.batches.read([1]).isEmpty() and store.reports.read([1]).isEmpty()
     assert cycle.unfinished_runs(store) == []
+    labels = ("jobs_168h_2025-04-02_12-00", "jobs_new_2025-04-02_12-00")
+    assert values(store.run_records()) == [(1, NOON, 168, *labels, 2, 0, 0, 0, 0, 0)]
 
 
 def test_only_a_day_or_a_week_can_be_searched():
@@ -174,6 +184,8 @@ def test_live_searches_are_tagged_and_a_failed_one_is_logged(spark, store):
         ("chef", "chef", "['x'] 20 24"),
         ("cook", "cook", "['x'] 20 24"),
     ]
+    counts = ("n_empty_searches", "n_found", "n_duplicates", "n_undated")
+    assert values(store.run_records(), *counts) == [(4, 6, 2, 1)]
     assert values(report.rows, "extra_columns") == [{"unknown": "1"}] * 3
     assert sorted(values(store.search_errors.read(), "search_idx", "message")) == [
         (search_idx, "TimeoutError: no answer") for search_idx in (2, 4, 6)
@@ -193,6 +205,7 @@ def test_each_user_has_a_ledger_and_repeating_a_day_changes_nothing(spark, tmp_p
         store = subscriptions.open_user_store(spark, str(tmp_path))
         subscriptions.run_saved_searches(store, feed, users, [day])
 
+    assert "description" in store.reports.read().columns
     assert sorted(values(store.reports.read(), "spec_id", "as_of", "job_url")) == [
         (1, NOON, "a"),
         (1, tomorrow, "b"),
@@ -201,14 +214,78 @@ def test_each_user_has_a_ledger_and_repeating_a_day_changes_nothing(spark, tmp_p
     ]
 
 
-def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
-    current = KeyedTable(spark, str(tmp_path), ["job_url"])
-    batches = clean_runs(results(spark, {1: ["a", "b"], 2: ["a", "c", None]}))
-    for through_run_id in (1, 2, 2, 1):
-        merge_batches(current, batches, through_run_id)
+def test_runs_are_merged_once_each_in_any_order(spark, tmp_path):
+    batches = clean_runs(results(spark, {1: ["a", "b"], 2: ["a", "b", "c", None], 3: ["a"]}))
+    for run_id in (1, 3, 2, 2, 1):
+        CurrentPostings(spark, str(tmp_path)).merge(batches, [run_id])
     columns = ("job_url", "seq", "first_run_id", "last_run_id", "n_runs")
-    assert sorted(values(current.read(), *columns)) == [
-        ("a", 2, 1, 2, 2),
-        ("b", 1, 1, 1, 1),
-        ("c", 3, 2, 2, 1),
+    assert sorted(values(CurrentPostings(spark, str(tmp_path)).read(), *columns)) == [
+        ("a", 6, 1, 3, 3),
+        ("b", 3, 1, 2, 2),
+        ("c", 4, 2, 2, 1),
     ]
+
+
+def test_a_single_report_is_newest_first_without_broadcasts(spark, store, spec, as_if_large):
+    days = [DAY - timedelta(days=n * 5 % 7) for n in range(20)]
+    feed = [posting(n, f"u{n}", date_posted=day) for n, day in enumerate(days)]
+    history = History(ledger=urls(spark, "old"))
+    cycle.run_cycle(store, table(spark, FEED_SCHEMA, feed), spec, cycle.Run(1, NOON, 168), history)
+    parts = sorted(Path(store.reports.folder(1)).glob("*.parquet"))
+    stored = [day.as_py() for part in parts for day in pq.ParquetFile(part).read()["date_posted"]]
+    assert stored == sorted(days, reverse=True)
+
+
+def test_the_ledger_compacts_itself(spark, store, monkeypatch):
+    monkeypatch.setattr(compacting_table, "MAX_LOOSE_PARTS", 2)
+    for url in "abcd":
+        store.ledger.absorb(urls(spark, "a", url))
+    assert sorted(values(store.ledger.entries(), "job_url")) == list("abcd")
+    assert len({Path(file).parent for file in store.ledger.entries().inputFiles()}) == 2
+
+
+def test_a_retry_reports_what_failed_searches_missed_and_can_be_repeated(spark, store, spec):
+    store.ledger.absorb(urls(spark, "delivered"))
+    later = NOON + timedelta(seconds=1)
+    feed = [posting(1, "delivered"), posting(2, "missed"), posting(3, "later", listed_at=later)]
+    feed = table(spark, FEED_SCHEMA, [*feed, posting(4, "other search", title="Baker")])
+    failed = [(1, "COOK", "port")] * 2 + [(9, "baker", "port")]
+    errors = table(spark, "run_id long, search_title string, search_location string", failed)
+    runs = table(spark, RUNS, [(1, NOON, 24)])
+    for _attempt in range(2):
+        report = retry_searches(store, feed, spec.sites, errors, runs, run_id=2)
+        recovered = values(report.rows, "failed_run_id", "search_title", "job_url")
+        assert (report.n_total, recovered) == (2, [(1, "COOK", "missed")])
+    assert bag(store.ledger.entries()) == Counter([("delivered", None), ("missed", 2)])
+
+
+def test_a_reopened_store_screens_and_estimates_from_its_summaries_alone(spark, store):
+    summaries.summarise_ledger(store, urls(spark, "a", "b"))
+    summaries.summarise_runs(store, results(spark, {1: ["a", "c", "c"]}))
+
+    reopened, latest = Store(spark, store.root), results(spark, {2: ["b", "c", "d", None]})
+    assert sorted(values(summaries.screen_unseen(reopened, latest), "job_url")) == ["c", "d"]
+    summaries.summarise_runs(reopened, latest)
+    assert sorted(values(summaries.ledger_growth(reopened))) == [(1, 3, 2, 3), (2, 4, 3, 4)]
+
+
+def test_publishing_keeps_the_last_run_of_a_label_and_a_hand_edited_ledger(spark, store, tmp_path):
+    absorb_history(store)
+    runs = table(spark, RUNS, [(1, NOON, 24), (2, NOON + timedelta(seconds=30), 168)])
+    found = results(spark, {1: ['a,"1"'], 2: ['a,"1"']})
+    cycle.emit_new(store, cycle.store_results(store, found, runs))
+    publish_runs(store, str(tmp_path / "out"))
+    ledger = tmp_path / "out/seen_jobs.csv"
+    ledger.write_text("job_url\nby hand\n")
+    publish_runs(store, str(tmp_path / "out"), [2])
+
+    header, stamp = '"seq","job_url","date_posted","batch_label"\n', "2025-04-02_12-00"
+    assert {path.name: path.read_text() for path in tmp_path.glob("out/**/*.*")} == {
+        f"jobs_24h_{stamp}.csv": f'{header}0,"a,""1""","2025-04-02","jobs_24h_{stamp}"\n',
+        f"jobs_168h_{stamp}.csv": f'{header}1,"a,""1""","2025-04-02","jobs_168h_{stamp}"\n',
+        f"jobs_new_{stamp}.csv": header,
+        "seen_jobs.csv": '"job_url"\n"a,""1"""\n"by hand"\n',
+    }
+    ledger.write_text('job_url\n"open')
+    with pytest.raises(UnusableFileError):
+        publish_runs(store, str(tmp_path / "out"))

@@ -17,8 +17,9 @@ from postsieve.models.rewording import match_reworded
 from postsieve.models.yield_forecast import backtest_last_run
 from postsieve.operators import bloom, sketches
 from postsieve.queries import estimates
+from postsieve.sources.tables import Tables
 from tests.comparison import duckdb_over
-from tests.helpers import DAY, NOON, posting, table, values
+from tests.helpers import DAY, NOON, posting, results, table, urls, values
 
 EARLIER = NOON - timedelta(days=20)
 DELAYS = """
@@ -142,6 +143,22 @@ def test_a_job_type_comes_from_the_text_alone(spark):
     assert sorted(values(predicted, "posting_id", "predicted_type")) == [(7, "internship"), (8, "")]
 
 
+def test_any_number_of_job_types_is_learned(spark, as_if_large):
+    def job(posting_id: int, kind: int, **changes) -> dict:
+        return posting(posting_id, "u", title=f"Cook k{kind}", job_type=f"type {kind}", **changes)
+
+    feed = [job(n, n, listed_at=EARLIER) for n in range(100)] + [job(100 + n, n) for n in range(100)]
+    predicted = predict_job_types(table(spark, FEED_SCHEMA, feed), NOON)
+    assert predicted.where("predicted_type = job_type").count() == 100
+
+
+def test_growth_adds_up_across_stretches_of_runs(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_GROUPS", 3)
+    runs = sketches.run_sketches(results(spark, {10 * n: ["old", f"u{n}"] for n in range(8)}))
+    growth = sketches.ledger_growth(runs, sketches.ledger_sketch(urls(spark, "old")))
+    assert sorted(values(growth, "run_id", "est_total")) == [(10 * n, n + 2) for n in range(8)]
+
+
 def test_estimated_dates_beat_the_day_of_listing(spark, sample_dir):
     sql = """
     SELECT avg(least(7, abs(date_posted - estimated_date))),
@@ -155,15 +172,15 @@ def test_estimated_dates_beat_the_day_of_listing(spark, sample_dir):
 
 
 def test_an_estimated_date_follows_the_board_and_is_never_in_the_future(spark):
-    delays = [("slow", 4), ("slow", 4), ("slow", 9000), ("wrong", -50), (None, 4)]
+    delays = [("slow", 4), ("slow", 4), ("slow", 9000), ("wrong", -50), (None, 4), ("late", 90)]
     feed = [
         posting(n, "u", site=site, listed_at=EARLIER, date_posted=EARLIER.date() - timedelta(days))
         for n, (site, days) in enumerate(delays)
     ]
-    sites = [" SLOW", "wrong", "new", None]
+    sites = [" SLOW", "wrong", "new", None, "late"]
     feed += [posting(10 + n, "u", site=site) for n, site in enumerate(sites)]
     estimated = estimate_dates(table(spark, FEED_SCHEMA, feed), NOON).orderBy("posting_id")
-    assert [(DAY - day).days for day in values(estimated, "estimated_date")] == [4, 0, 4, 4]
+    assert [(DAY - day).days for day in values(estimated, "estimated_date")] == [4, 0, 4, 4, 90]
 
 
 def test_the_forecast_beats_the_mean_yield(spark, sample_dir):
@@ -204,6 +221,10 @@ def test_titles_fall_into_families_named_by_their_role(spark):
         ],
         "ux/ui designer": [" UX/UI Designer", "Lead UX/UI Designer, Payments"],
         "sr. test engineer": ["Sr. Test Engineer"],
+        "vice head of research and development": [
+            "Vice Head of Research and Development",
+            "Acting Vice Head of Research and Development",
+        ],
     }
     titles = [title for members in expected.values() for title in members] + [" ", None]
     feed = table(spark, FEED_SCHEMA, [posting(n, "u", title=t) for n, t in enumerate(titles)] * 2)
@@ -236,12 +257,47 @@ def test_reworded_postings_are_matched_without_their_apply_links(spark):
             feed.append(posting(2 * opening + copy, f"u/{opening}/{copy}", **details))
 
     matches = match_reworded(table(spark, FEED_SCHEMA, feed))
-    pairs = values(matches, "posting_id", "match_posting_id")
-    verdicts = Counter(a // 2 == b // 2 >= 200 for a, b in pairs)
+    pairs = values(matches.where("is_reworded AND posting_id >= 400"), "posting_id", "opening_id")
+    verdicts = Counter(a // 2 == b // 2 for a, b in pairs)
     assert verdicts[True] >= 0.9 * 200
     assert verdicts[False] <= 0.1 * verdicts[True]
 
 
+def test_hidden_links_of_the_feed_are_recovered_whatever_the_ids(spark, sample_dir):
+    def partly_hidden(name: str, one_in: int):
+        return F.when(F.hash(F.lit(name), "posting_id") % one_in != 0, F.col(name))
+
+    # The hidden links measure recall, and the hidden descriptions precision.
+    hidden = {name: partly_hidden(name, n) for name, n in (("apply_url", 3), ("description", 20))}
+    feed = Tables(spark, sample_dir).feed.withColumns(hidden)
+    matched = match_reworded(feed)
+    sql = """
+    WITH postings AS (
+        SELECT DISTINCT posting_id, opening_id, b.job_url, nullif(b.apply_url, '') AS link,
+               [lower(trim(b.title)), lower(trim(b.company))] AS wording,
+               nullif(trim(b.description), '') AS text, shown.description IS NULL AS text_hidden
+        FROM board_postings b JOIN matched USING (posting_id) JOIN shown USING (posting_id)
+        WHERE trim(b.title) <> '' AND trim(b.company) <> ''
+    )
+    SELECT (
+        SELECT avg((a.opening_id = b.opening_id)::INT) FROM postings a JOIN postings b USING (link)
+        WHERE a.wording < b.wording AND a.job_url <> b.job_url
+          AND b.posting_id IN (SELECT posting_id FROM shown WHERE apply_url IS NULL)
+    ), (
+        SELECT avg((a.text = b.text)::INT) FROM postings a JOIN postings b USING (opening_id)
+        WHERE a.wording <> b.wording AND a.text_hidden
+    )"""
+    ((recall, precision),) = ask(sample_dir, sql, matched=matched, shown=feed)
+    assert recall >= 0.85 and precision >= 0.85
+
+    def openings(rows, offset: int) -> set[frozenset]:
+        members = rows.groupBy("opening_id").agg(F.collect_list("posting_id").alias("ids"))
+        return {frozenset(n - offset for n in ids) for ids in values(members, "ids")}
+
+    shifted = match_reworded(feed.withColumn("posting_id", F.col("posting_id") + 1))
+    assert openings(shifted, 1) == openings(matched, 0)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -22,12 +22,13 @@ from tests.helpers import DAY, SHORT_RESULTS, bag, results, table, urls, values
 def test_writing_a_batch_again_replaces_only_it_even_with_nothing(spark, tmp_path, file_format):
     batches = BatchTable(spark, str(tmp_path), file_format=file_format)
     batches.write_all(results(spark, {1: ["a"], 2: ["b"], 3: ["c"]}))
-    stored = batches.write_all(results(spark, {2: ["x"]}), ids=[2, 3])
+    stored = batches.write_all(results(spark, {2: ["x"]}), ids=[2, 3, 4])
 
-    assert (stored.ids, stored.n_rows) == ([2, 3], 1)
+    assert stored.sizes == {2: 1, 3: 0, 4: 0}
     assert sorted(values(batches.read(), "run_id", "job_url")) == [(1, "a"), (2, "x")]
-    emptied = spark.read.load(batches.folder(3), file_format, header=True)
-    assert emptied.isEmpty() and "job_url" in emptied.columns
+    for batch_id in (3, 4):
+        emptied = spark.read.load(batches.folder(batch_id), file_format, header=True)
+        assert emptied.isEmpty() and "job_url" in emptied.columns
 
 
 def test_a_failed_write_leaves_the_stored_batches_as_they_were(spark, tmp_path):
@@ -97,7 +98,12 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
     ]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_only_a_shared_warehouse_will_do(spark, tmp_path):
+    def session_on(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+        return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert scratch_folder(session_on("local[2]"), "test").startswith(f"file:{tmp_path}/scratch")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+        scratch_folder(session_on("yarn"), "test")

@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from postsieve.columns import FEED_SCHEMA, FILES_SCHEMA
 from postsieve.errors import InputError
 from postsieve.operators.search import SearchSpec
+from postsieve.session import configured
+from postsieve.sources import compacting_table
 from postsieve.sources.batch_table import BatchTable
-from postsieve.sources.csv_folder import watch_folder
-from postsieve.streaming.cycles import stream_runs, stream_unseen
-from postsieve.streaming.deliveries import Schedule, watch_table
+from postsieve.streaming.cycles import stream_runs, stream_unseen, watch_folder
+from postsieve.streaming.deliveries import Delivery, Schedule, delivery_table, watch_table
 from postsieve.streaming.feed import DailySiteCounts, PostingStates, SearchAlerts
 from postsieve.streaming.runs import PostingPickups, RunHealth
 from tests.helpers import (
@@ -78,12 +79,12 @@ def test_a_watched_folder_reports_each_url_from_its_first_file(spark, tmp_path,
     data = tmp_path / "data"
     store.ledger.absorb(urls(spark))
 
-    def start(files_per_delivery=None):
-        return stream_unseen(watch_folder(spark, str(data), files_per_delivery), store, schedule)
+    def start():
+        return watch_folder(str(data), store, schedule)
 
     put_file(data, "raw/jobs_z.csv", 'job_url\na\nb\n""', modified=10**9)
     put_file(data, "raw/jobs_y.csv", "title,job_url\n,b\n,c\n,c\nx", modified=10**9 + 1)
-    start(files_per_delivery=1).awaitTermination()
+    start().awaitTermination()
     put_file(data, "raw/jobs_very_old.csv", "job_url\na\nc\nd", modified=1)
     put_file(data, "raw/jobs_bad.csv", "link\ne", modified=2)
     crash_and_restart(start, after_writing="file_reports")
@@ -97,6 +98,34 @@ def test_a_watched_folder_reports_each_url_from_its_first_file(spark, tmp_path,
     assert ("raw/jobs_bad.csv", "no_key") in values(store.file_log.read(), "path", "status")
 
 
+def test_a_watch_opens_only_raw_files_breaks_ties_by_path_and_lists_empty_files(
+    spark, tmp_path, store, schedule
+):
+    data = tmp_path / "data"
+    store.ledger.absorb(urls(spark))
+    for name in "dbac":
+        put_file(data, f"raw/jobs_{name}.csv", "job_url\nu", modified=1)
+    for other in ("seen_jobs.csv", "raw/notes.txt", "raw/jobs_x.csv/jobs_y.csv"):
+        put_file(data, other, "job_url\n" + "too large to open\n" * 100, modified=1)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        watch_folder(str(data), store, schedule).awaitTermination()
+        put_file(data, "raw/jobs_zero.csv", "", modified=2)
+        watch_folder(str(data), store, schedule).awaitTermination()
+
+    assert values(store.file_reports.read(), "path", "job_url") == [("raw/jobs_a.csv", "u")]
+    assert bag(store.file_log.read(), "status") == {"ok": 4, "empty": 1}
+
+
+def test_a_delivery_opens_few_files_however_many_came_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compacting_table, "MAX_LOOSE_PARTS", 2)
+    keys = delivery_table(spark, str(tmp_path / "keys"), "job_url string", ["job_url"])
+    for number in [0, 1, 2, 3, 3, 4, 5, 6]:
+        delivery = Delivery(urls(spark, "u0", f"u{number}"), number)
+        assert values(delivery.append_missing(keys, delivery.rows), "job_url") == [f"u{number}"]
+        opened = [file for section in keys.sections(number) for file in section.inputFiles()]
+        assert len({Path(file).parent for file in opened}) <= 3
+
+
 def test_a_file_that_is_delivered_again_adds_no_rows(spark, tmp_path, store, schedule):
     store.ledger.absorb(urls(spark))
     inbox = Inbox(spark, tmp_path / "files", FILES_SCHEMA)
