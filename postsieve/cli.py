@@ -256,7 +256,8 @@ def _print_collection(store: Store, run_id: int) -> None:
         counts = store.search_counts.read([run_id]).orderBy("title_pos", "location_pos")
         _print_rows(counts.select(*SEARCH_COLUMNS, "n_found"))
     run = store.runs.read([run_id]).first()
-    print(f"found {run.n_found} rows; removed {run.n_duplicates} duplicates, {run.n_undated} undated")
+    removed = f"{run.n_duplicates} duplicates, {run.n_undated} undated"
+    print(f"found {run.n_found} rows; removed {removed}")
 
 
 def _history(spark: SparkSession, data: str | None) -> History:

@@ -1,9 +1,9 @@
 """Recognising one opening under reworded titles and company spellings.
 
 The feed supplies its own labels: postings that share an apply link are one opening. From them the
-model learns which words come and go in rewording, and which *rules* can be trusted. A rule says that
-postings are one opening if they agree in certain columns. Agreement is transitive, so linking every
-posting to the first that agrees with it loses no match, and the work is linear in the feed.
+model learns which words come and go in rewording, and which *rules* can be trusted. A rule says
+that postings are one opening if they agree in certain columns. Agreement is transitive, so linking
+every posting to the first that agrees with it loses no match, and the work is linear in the feed.
 """
 
 from collections.abc import Sequence
@@ -115,7 +115,8 @@ def _described(feed: DataFrame) -> DataFrame:
 
 def _wordings(postings: DataFrame, *keep: str) -> DataFrame:
     fields = [F.col(f"{name}_words").alias(name) for name in _WORDED]
-    return postings.unpivot(list(keep), fields, "field", "words").where("size(words) > 0").distinct()
+    wordings = postings.unpivot(list(keep), fields, "field", "words")
+    return wordings.where("size(words) > 0").distinct()
 
 
 def _filler_words(postings: DataFrame) -> DataFrame:

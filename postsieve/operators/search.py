@@ -194,8 +194,8 @@ def capped_hits(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int)
 def run_hits(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
     """What the searches of one run return, as narrow rows.
 
-    A location that is listed again returns the same postings later, so it never wins a URL. Its hits
-    are given once, under its first listing.
+    A location that is listed again returns the same postings later, so it never wins a URL. Its
+    hits are given once, under its first listing.
     """
     check_look_back(hours)
     recent = filter_recent(filter_sites(feed, spec.sites), as_of, hours)
@@ -280,13 +280,14 @@ def _within_runs(matched: DataFrame, runs: DataFrame, search: Sequence[str], cap
     runs = runs.select("run_id", "started_at", "hours_old")
     opens = first_day(F.col("started_at"), F.col("hours_old"))
     closes = F.col("started_at").cast("date")
-    days = runs.where(opens <= closes).withColumn("date_posted", F.explode(F.sequence(opens, closes)))
+    day = F.explode(F.sequence(opens, closes))
+    days = runs.where(opens <= closes).withColumn("date_posted", day)
     dated = look_up(drop_undated(matched), days, "date_posted", "inner", spread_by=["posting_id"])
 
     undated = materialize(matched.where(is_undated(matched)), "undated")
     leaders = top_per_group(undated, search, ["posting_id"], cap, "_rank").groupBy(*search)
-    bounds = leaders.agg(F.max("posting_id").alias("_last_id"), F.max("listed_at").alias("_full_at"))
+    bounds = leaders.agg(F.max("posting_id").alias("_last"), F.max("listed_at").alias("_full_at"))
     bounded = spread_join(undated, bounds, search, "inner", spread_by=["posting_id"])
-    contenders = bounded.where("posting_id <= _last_id OR listed_at < _full_at")
+    contenders = bounded.where("posting_id <= _last OR listed_at < _full_at")
     per_run = dated.unionByName(for_each(contenders.select(*matched.columns), runs))
     return per_run.where("listed_at <= started_at").drop("listed_at", "started_at", "hours_old")

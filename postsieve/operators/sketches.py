@@ -35,13 +35,13 @@ def ledger_sketch(ledger: DataFrame) -> DataFrame:
 def ledger_growth(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     """From sketches alone: the URLs of each run, and of the ledger and all runs up to it.
 
-    Runs are merged within stretches of `MERGE_GROUPS`, and only one sketch of each meets the others.
+    Runs are merged in stretches of `MERGE_GROUPS`, and only one sketch of each meets the others.
     """
     stretch = F.floor(F.col("run_no") / MERGE_GROUPS)
     placed = _numbered(runs).withColumn("stretch", stretch)
-    through = F.hll_union_agg("sketch").over(Window.orderBy("stretch")).alias("before")
+    through = F.hll_union_agg("sketch").over(Window.orderBy("stretch"))
     stretches = placed.groupBy("stretch").agg(F.hll_union_agg("sketch").alias("sketch"))
-    earlier = stretches.select((F.col("stretch") + 1).alias("next"), through).toDF("stretch", "before")
+    earlier = stretches.select(F.col("stretch") + 1, through).toDF("stretch", "before")
     within = F.hll_union_agg("sketch").over(Window.partitionBy("stretch").orderBy("run_id"))
     runs = placed.withColumn("within", within).join(earlier, "stretch", "left")
     so_far = F.coalesce(F.hll_union("within", "before"), "within")

@@ -14,7 +14,7 @@ from postsieve.sources.keyed_table import KeyedTable
 
 
 class CurrentPostings:
-    """Each URL with its whole row from its latest run, `first_run_id`, `last_run_id` and `n_runs`."""
+    """Each URL's whole row from its latest run, with `first_run_id`, `last_run_id` and `n_runs`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._postings = KeyedTable(spark, root, ["job_url"])
@@ -42,7 +42,8 @@ class CurrentPostings:
 
         # The list counts only once the version of the postings that it describes is written.
         version = (previous or 0) + 1
-        self._merged.write(small_table(rows.sparkSession, "run_id long", zip(merged | due)), version)
+        listed = small_table(rows.sparkSession, "run_id long", zip(merged | due))
+        self._merged.write(listed, version)
         self._postings.upsert(_combined(rows.drop("run_id")), version)
 
     def read(self) -> DataFrame:

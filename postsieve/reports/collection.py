@@ -25,7 +25,7 @@ def clean_stats(results: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def collection_totals(counts: DataFrame, firsts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run, from its rows per search and the first row of each URL: what was found and removed."""
+    """What each run found and removed, from its rows per search and each URL's first row."""
     searches = counts.select(
         "run_id", (F.col("n_found") == 0).cast("int").alias("n_empty_searches"), "n_found"
     )

@@ -51,7 +51,8 @@ def failed_search_recovery(errors: DataFrame, runs: DataFrame) -> DataFrame:
     A run fills the hole if its look-back opens no later than that of the failed run.
     """
     opens_at = hours_before(F.col("started_at"), F.col("hours_old")).alias("opens_at")
-    numbered = materialize(number_rows(runs.select("run_id", opens_at), ["run_id"], "run_no"), "runs")
+    numbered = number_rows(runs.select("run_id", opens_at), ["run_id"], "run_no")
+    numbered = materialize(numbered, "runs")
     search, failure = list(SEARCH_COLUMNS), [*SEARCH_COLUMNS, "run_no"]
 
     def with_runs(rows: DataFrame, some_runs: DataFrame, on: str, how: str) -> DataFrame:

@@ -40,9 +40,9 @@ class _Compaction(NamedTuple):
 class CompactingTable:
     """Numbered `parts`, most of which are read from one copy in `folder` that is bucketed by `key`.
 
-    A batch of any size is joined to that copy without shuffling it, and thousands of small parts are
-    no longer opened. Spark keeps bucketing in its catalog, so the copy is registered there as an
-    external table. A part must not be written again once it is compacted.
+    A batch of any size is joined to that copy without shuffling it, and thousands of small parts
+    are no longer opened. Spark keeps bucketing in its catalog, so the copy is registered there as
+    an external table. A part must not be written again once it is compacted.
     """
 
     parts: BatchTable
@@ -68,7 +68,7 @@ class CompactingTable:
             self.compact(max(by_size, spark.sparkContext.defaultParallelism), before)
 
     def compact(self, n_buckets: int, before: float = math.inf) -> None:
-        """Copy the parts `before` a number, of which there must be one, into `n_buckets` buckets."""
+        """Copy the parts `before` a number, of which there must be one, into buckets."""
         last_part = max(part for part in self.parts.ids() if part < before)
         copy = _Compaction(last_part, n_buckets, uuid.uuid4().hex)
         (

@@ -78,7 +78,7 @@ def watch_raw_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zero_byte_files(spark: SparkSession, root: str, glob: str = "") -> DataFrame:
-    """The empty files at or under `glob`. Spark gives no row for them, yet they must be reported."""
+    """The empty files at or under `glob`. Spark gives no row for them."""
     empty = filesystem.list_files(spark, f"{_literally(root)}/{glob}").where("length = 0")
     files = _relative(empty.withColumn("content", F.lit("")), root)
     return files.where(~F.col("path").rlike(r"(?:\A|/)[_.]"))

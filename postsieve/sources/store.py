@@ -10,8 +10,8 @@ from postsieve.sources.batch_table import BatchTable, Stored
 from postsieve.sources.ledger import Ledger
 
 RUNS_SCHEMA = (
-    "run_id long, started_at timestamp_ntz, hours_old int, batch_label string, report_label string, "
-    "n_empty_searches long, n_found long, n_duplicates long, n_undated long"
+    "run_id long, started_at timestamp_ntz, hours_old int, batch_label string, "
+    "report_label string, n_empty_searches long, n_found long, n_duplicates long, n_undated long"
 )
 OUTCOMES_SCHEMA = "run_id long, n_seen long, n_new long"
 
@@ -58,7 +58,7 @@ class Store:
         self.run_sketches = BatchTable(spark, f"{root}/run_sketches")
 
     def run_records(self, run_ids: Sequence[int] | None = None) -> DataFrame:
-        """One row for each of the given runs, or all. An unfiltered run has no `n_seen` or `n_new`."""
+        """A row for each given run, or for all. An unfiltered run has no `n_seen` or `n_new`."""
 
         def read(table: BatchTable, schema: str) -> DataFrame:
             wanted = None if run_ids is None else sorted(set(run_ids) & set(table.ids()))

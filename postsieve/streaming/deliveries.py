@@ -30,7 +30,7 @@ class Delivery:
         return narrow_to(stack(*table.sections(before=self.number)), self.rows, [on])
 
     def missing_from(self, table: CompactingTable, rows: DataFrame) -> DataFrame:
-        """The rows whose key no earlier delivery stored. The key must begin with a delivered column.
+        """The rows whose key no earlier delivery stored. It must begin with a delivered column.
 
         Earlier deliveries are never replayed, so this is also when their parts are compacted.
         """

@@ -168,4 +168,5 @@ def test_a_damaged_ledger_is_refused_or_reported(spark, tmp_path, caplog, record
 
 def test_an_empty_url_survives_parquet(spark, tmp_path):
     write_ledger(urls(spark, "", "a", None), str(tmp_path / "ledger"), "parquet")
-    assert bag(scan_ledger(spark, str(tmp_path / "ledger"), "parquet"), "job_url") == {"": 1, "a": 1}
+    imported = scan_ledger(spark, str(tmp_path / "ledger"), "parquet")
+    assert bag(imported, "job_url") == {"": 1, "a": 1}

@@ -147,7 +147,8 @@ def test_any_number_of_job_types_is_learned(spark, as_if_large):
     def job(posting_id: int, kind: int, **changes) -> dict:
         return posting(posting_id, "u", title=f"Cook k{kind}", job_type=f"type {kind}", **changes)
 
-    feed = [job(n, n, listed_at=EARLIER) for n in range(100)] + [job(100 + n, n) for n in range(100)]
+    feed = [job(n, n, listed_at=EARLIER) for n in range(100)]
+    feed += [job(100 + n, n) for n in range(100)]
     predicted = predict_job_types(table(spark, FEED_SCHEMA, feed), NOON)
     assert predicted.where("predicted_type = job_type").count() == 100
 

@@ -101,8 +101,8 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
 def test_without_a_checkpoint_folder_only_a_shared_warehouse_will_do(spark, tmp_path):
     def session_on(master: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        settings = {"spark.sql.warehouse.dir": str(tmp_path)}
-        return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+        conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+        return SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
 
     assert scratch_folder(session_on("local[2]"), "test").startswith(f"file:{tmp_path}/scratch")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

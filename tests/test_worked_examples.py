@@ -79,8 +79,8 @@ def test_failed_search_recovery(answer):
     failed = [(1, "a"), (1, "a"), (2, "a"), (4, "a"), (8, "a"), (2, "b"), (3, "b")]
     errors = [(run_id, title, "port", None) for run_id, title in failed]
     columns = ("run_id", "search_title", "next_ok_run_id", "covering_run_id")
-    found = answer(searches.failed_search_recovery, *columns, scrape_runs=runs, search_errors=errors)
-    assert found == Counter(
+    tables = {"scrape_runs": runs, "search_errors": errors}
+    assert answer(searches.failed_search_recovery, *columns, **tables) == Counter(
         [(1, "a", 5, None), (2, "a", 5, 7), (4, "a", 5, None), (8, "a", None, None), (2, "b", 4, 4)]
     )
 
@@ -198,7 +198,9 @@ def test_unseen_openings(answer):
 
 
 VARIANTS = {
-    "search_results": returned((1, ["x/1/", "x?id=2&utm_a", "X?id=2", "x?id=3"]), (2, ["x?id=3#b"])),
+    "search_results": returned(
+        (1, ["x/1/", "x?id=2&utm_a", "X?id=2", "x?id=3"]), (2, ["x?id=3#b"])
+    ),
     "seen_jobs": [(" X/1?utm_z",)],
 }
 
