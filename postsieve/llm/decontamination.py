@@ -110,7 +110,7 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 def _probes(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """Each item's seeds, less its commonest as long as those alone cannot cover enough of it.
 
-    So a phrase that many items and many documents share does not pair them all, and no leak is lost.
+    A phrase that many items and documents share then does not pair them all, yet no leak is lost.
     """
     places = items.select(
         "item",

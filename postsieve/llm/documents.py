@@ -50,7 +50,7 @@ def with_text(rows: DataFrame) -> DataFrame:
 def blocks_of(
     batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks with about `size` bytes or list items in a column; rows stay whole."""
+    """Cut batches between rows, into blocks with about `size` bytes or list items in a column."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -32,7 +32,7 @@ class Reliabilities:
 def fit_reliabilities(
     votes: np.ndarray, counts: np.ndarray, prior: float = 0.85, prior_weight: float = 20
 ) -> Reliabilities:
-    """Fit to distinct rows of votes and their counts. No labeler is taken to be worse than chance."""
+    """Fit to distinct rows of votes and their counts. No labeler counts as worse than chance."""
     model = Reliabilities(np.full(votes.shape[1], prior))
     for _ in range(ITERATIONS):
         positive = counts * model.posterior(votes)

@@ -112,7 +112,8 @@ def _scored(candidates: DataFrame) -> DataFrame:
     )
     classifier = fit_soft_labels(hashing.transform(examples))
     scored = classifier.transform(hashing.transform(candidates.withColumn("terms", terms)))
-    return scored.select(*candidates.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    score = vector_to_array(F.col("probability"))[1]
+    return scored.select(*candidates.columns, score.alias("score"))
 
 
 def _spans(docs: DataFrame, threshold: float) -> DataFrame:

@@ -12,10 +12,11 @@ from postsieve.llm.spans import any_of
 
 # Gazetteers: common names in English, French, German and Spanish, and words that are not names.
 GIVEN_NAMES = """
-    Alice Andrew Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily
-    Emma Hans Isabel James Jane Javier Jean Jennifer Jessica John Jose José Joseph Juan Julia Jürgen
-    Karen Klaus Laura Linda Louis Lucas Luis Maria María Marie Mark Mary Matthew Michael Miguel
-    Mohammed Olivia Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan Susan Thomas William
+    Alice Andrew Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth
+    Emily Emma Hans Isabel James Jane Javier Jean Jennifer Jessica John Jose José Joseph Juan Julia
+    Jürgen Karen Klaus Laura Linda Louis Lucas Luis Maria María Marie Mark Mary Matthew Michael
+    Miguel Mohammed Olivia Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan Susan
+    Thomas William
 """.split()
 FAMILY_NAMES = """
     Anderson Becker Bernard Brown Chen Davis Doe Dubois Dupont Durand Fernandez Fernández Fischer

@@ -142,7 +142,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity. A quarter of the labels are held out, to measure it by."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = toxicity.train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    model = toxicity.train_toxicity_model(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

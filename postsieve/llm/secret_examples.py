@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 # Words of prose and of code, from which harmless names are made and by which they are recognised.
 DICTIONARY = """
     access account action add admin and api app application array auth base buffer build cache call
-    change check class client code com config connection content context controller count create data
-    date default description document dummy element enter env error event example exception factory
-    field file filter for form format from function get group handler header here home http image
-    index info input insert instance item key label length lib line list load local log main manager
-    map message method model module name new none number object option order output page password
-    path placeholder process product property provider query read replace request resource response
-    result sample secret server service session set size source src start state status store stream
-    string system table target test text the this time token type update url user util value version
-    view with write your
+    change check class client code com config connection content context controller count create
+    data date default description document dummy element enter env error event example exception
+    factory field file filter for form format from function get group handler header here home http
+    image index info input insert instance item key label length lib line list load local log main
+    manager map message method model module name new none number object option order output page
+    password path placeholder process product property provider query read replace request resource
+    response result sample secret server service session set size source src start state status
+    store stream string system table target test text the this time token type update url user util
+    value version view with write your
 """.split()
 
 # What precedes a finding: a credential's name, the name of something public, a sample, or prose.

@@ -40,7 +40,7 @@ _SAMPLE = any_of("example dummy fake sample placeholder".split())
 
 @dataclass(frozen=True)
 class SecretModel:
-    """Trees as SQL over the array `f`, each giving 0 or 1, and the dictionary they were fit with."""
+    """Trees as SQL over the array `f`, each giving 0 or 1, and the dictionary that they assume."""
 
     trees: tuple[str, ...]
     dictionary: tuple[str, ...]
@@ -53,9 +53,10 @@ def train_secret_model(
     max_depth: int = 9,
     max_findings: int = 100_000,
 ) -> SecretModel:
-    """Fit the forest on up to `max_findings` rows of `value`, `before`, `after`, `path`, `is_secret`.
+    """Fit the forest on findings: `value`, the text `before` and `after`, `path` and `is_secret`.
 
-    Rows without a value or a label are left out, and it is an error if none remains.
+    At most `max_findings` are used. Rows without a value or a label are left out, and it is an
+    error if none remains.
     """
     labelled = findings.where((F.length("value") > 0) & F.col("is_secret").isNotNull())
     columns = ["value", "before", "after", "path"]
@@ -76,10 +77,10 @@ def train_secret_model(
 def scan_secrets(
     docs: DataFrame, model: SecretModel, path_column: str = "source", threshold: float = 0.5
 ) -> DataFrame:
-    """Every row's `doc_id`, `n_candidates`, `secrets` (`start`, `end`, `score`) and redacted `text`.
+    """Every row's `doc_id`, `n_candidates`, `secrets` and redacted `text`.
 
-    A candidate is a secret if at least `threshold` of the trees say so. A null text is empty, and
-    so is a null or absent path. Ids may be null or repeat.
+    A secret has a `start`, an `end` and a `score`, the share of trees that accept it, of at least
+    `threshold`. A null text is empty, and so is a null or absent path. Ids may be null or repeat.
     """
     scanned = _scanned(docs, model, path_column, threshold)
     return scanned.select("row.doc_id", "n_candidates", "secrets", F.col("new_text").alias("text"))
@@ -96,9 +97,12 @@ def _scanned(docs: DataFrame, model: SecretModel, path_column: str, threshold: f
     path = F.concat_ws("", F.col(path_column)) if path_column in docs.columns else F.lit("")
 
     def candidate(span: Column) -> Column:
+        def described(parts: Column) -> Column:
+            return _features(parts[0], parts[1], span["after"], path, model.dictionary)
+
         lead = F.regexp_extract(span["value"], f"^{_ASSIGNMENT}", 0)
-        parts = F.array(F.substr(span["value"], F.length(lead) + 1), F.concat(span["before"], lead))
-        features = bind(parts, lambda p: _features(p[0], p[1], span["after"], path, model.dictionary))
+        value, before = F.substr(span["value"], F.length(lead) + 1), F.concat(span["before"], lead)
+        features = bind(F.array(value, before), described)
         start = span["start"] + F.length(lead)
         return F.struct(start.alias("start"), span["end"].alias("end"), features.alias("f"))
 
@@ -106,11 +110,11 @@ def _scanned(docs: DataFrame, model: SecretModel, path_column: str, threshold: f
     score = f"transform(array(c.f), f -> ({' + '.join(model.trees)}) / {len(model.trees)})[0]"
     scored = F.expr(f"transform(candidates, c -> struct(c.start, c.end, {score} AS score))")
     secrets = F.filter("scored", lambda found: found["score"] >= threshold)
-    text = F.coalesce("row.text", F.lit(""))
+    text, n_candidates = F.coalesce("row.text", F.lit("")), F.size("scored").cast("long")
     return (
         docs.select(F.struct("*").alias("row"), candidates.alias("candidates"))
         .select("row", scored.alias("scored"))
-        .select("row", F.size("scored").cast("long").alias("n_candidates"), secrets.alias("secrets"))
+        .select("row", n_candidates.alias("n_candidates"), secrets.alias("secrets"))
         .withColumn("new_text", replace_spans(text, F.col("secrets"), lambda _: F.lit(MARKER)))
     )
 

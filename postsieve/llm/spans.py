@@ -12,7 +12,7 @@ CONTEXT_CHARS = 40
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once. Spark would otherwise inline it in every lambda."""
+    """`use(value)` with the value computed once. Spark would inline it in every lambda."""
     return F.transform(F.array(value), use)[0]
 
 

@@ -18,7 +18,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 # Everyday terms of abuse. Those peculiar to a corpus are mined from its labelled documents.
 LEXICONS = {
-    "insults": "idiot idiot* moron moron* stupid dumb imbecile fool loser losers clown jerk".split(),
+    "names": "idiot idiot* moron moron* stupid dumb imbecile fool loser losers clown jerk".split(),
     "contempt": "pathetic worthless disgusting useless despicable repulsive vile".split(),
     "dehumanising": "scum scum* trash garbage filth vermin parasite subhuman".split(),
     "profanity": "fuck fuck* shit shitty bitch bitch* bastard asshole crap dickhead".split(),
@@ -29,7 +29,7 @@ LEXICONS = {
 COURTESIES = "thanks thank please welcome kindly sincerely merci danke gracias".split()
 
 PATTERNS = {
-    "direct_attack": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|joke|disgrace)",
+    "attack": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|joke|disgrace)",
     "threat": r"(?i)\b(?:kill|hurt|destroy) (?:you|yourself)\b|\byou (?:should|deserve to) die\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|nobody likes you|i hate you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)\b",
@@ -67,7 +67,7 @@ class Terms:
     def counts(self, lexicon: Sequence[str] | pa.Array, *, even: bool = False) -> tuple:
         """`(text, term, count)` wherever a text has a term, in that order.
 
-        If `even`, the terms of each word make a unit vector, so long words weigh no more than short.
+        If `even`, a word's terms make a unit vector, so that long words weigh no more than short.
         """
         places, entries = self.occurrences(lexicon)
         keys, cells = np.unique(self.words.row_at(places) << 32 | entries, return_inverse=True)
@@ -112,7 +112,7 @@ class Voter(NamedTuple):
 
 
 def voters(lexicons: Sequence[str]) -> dict[str, Voter]:
-    """One voter for each named lexicon of abuse and each pattern, and some on how abuse is spread."""
+    """A voter for each named lexicon and each pattern, and some on how abuse is spread."""
     return {
         **{name: Voter(1, lambda found, name=name: found.has(name)) for name in lexicons},
         **{name: Voter(1, lambda found, p=p: found.matches(p)) for name, p in PATTERNS.items()},

@@ -179,14 +179,14 @@ def _votes(texts: DataFrame, lexicons: Mapping[str, Sequence[str]]) -> DataFrame
 
 
 def _fit_label_model(voted: DataFrame, lexicons: Sequence[str]) -> tuple[VoteTree, DataFrame]:
-    """The model, and the `posterior` of each combination of `votes`, of which the voters allow few."""
+    """The model, and the `posterior` of each combination of `votes`. The voters bound those."""
     votes_for = np.array([voter.toxic for voter in voters(lexicons).values()])
     counted = voted.groupBy("votes", "known").count().toArrow()
     votes, known, counts = (column.to_numpy() for column in counted.columns)
     fired = (votes[:, None] >> np.arange(len(votes_for)) & 1).astype(np.bool_)
     model = fit_vote_tree(fired, counts, known, votes_for)
-    posteriors = dict(zip(votes.tolist(), model.posterior(fired).tolist()))
-    return model, small_table(voted.sparkSession, "votes long, posterior double", posteriors.items())
+    posteriors = dict(zip(votes.tolist(), model.posterior(fired).tolist())).items()
+    return model, small_table(voted.sparkSession, "votes long, posterior double", posteriors)
 
 
 def _features(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, ...]:

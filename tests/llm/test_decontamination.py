@@ -23,7 +23,8 @@ def greedy_tiles(item: list, text: list, min_match: int) -> list[tuple[int, int,
         return next(n for n, (a, b) in enumerate(pairs) if a is None or a != b)
 
     while item and text:
-        length, i, t = min((-common(i, t), i, t) for i in range(len(item)) for t in range(len(text)))
+        starts = product(range(len(item)), range(len(text)))
+        length, i, t = min((-common(i, t), i, t) for i, t in starts)
         if -length < min_match:
             break
         tiles.append((i, t, -length))

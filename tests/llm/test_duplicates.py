@@ -108,7 +108,8 @@ def without_repeats(rows: list[tuple[int, list[str]]], least: int, size: int) ->
 
 @pytest.mark.parametrize(("least", "size"), [(2, 14), (3, 0)])
 def test_the_shortest_spans_remove_what_all_runs_would(spark, as_if_large, least, size):
-    rng, stock = random.Random(size), ["No.", "So it is!", "Why?", "It rained all day.", "Well, yes."]
+    rng = random.Random(size)
+    stock = ["No.", "So it is!", "Why?", "It rained all day.", "Well, yes."]
     rows = [(doc_id, rng.choices(stock, k=rng.randrange(12))) for doc_id in range(40, -20, -1)]
     docs = documents(spark, [(n, "".join(f"{one} " for one in sentences)) for n, sentences in rows])
     found = remove_repeated_spans(docs, least, size)

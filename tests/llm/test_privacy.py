@@ -14,7 +14,7 @@ from postsieve.llm.pii import find_personal_data, redact_personal_data
 from postsieve.llm.secret_examples import starter_findings
 from postsieve.llm.secret_scan import MARKER, redact_secrets, scan_secrets, train_secret_model
 from tests.helpers import bag, values
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows
 
 HEX = hashlib.sha1(b"made up").hexdigest()
 RANDOM = re.sub(r"\W", "", base64.b64encode(hashlib.sha512(b"made up").digest()).decode())

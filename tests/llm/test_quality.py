@@ -46,7 +46,8 @@ def base_counts(text: str | None) -> tuple:
 
 def test_counts_of_odd_rows(spark, vocabularies, as_if_large):
     half = "p q r " * 9 + prose(1, 27)
-    more = ["a b\na b\n \n \na b\r\nc", "a b c", "a b c", "a a a a", "#*$ %&|<>!", half, half + " p q r"]
+    more = ["a b\na b\n \n \na b\r\nc", "a b c", "a b c", "a a a a", "#*$ %&|<>!"]
+    more += [half, half + " p q r"]
     rows = [*odd_rows(), *enumerate(more, start=60)]
     assessed = assess_quality(documents(spark, rows), vocabularies)
     assert bag(assessed, "doc_id", *COUNTS, "base_failed") == Counter(
@@ -85,7 +86,8 @@ def test_each_language_has_its_own_band(spark, vocabularies):
     docs = documents(spark, [*map(prose, range(20)), *spaced])
     docs = docs.withColumn("lang", F.when(F.col("doc_id") > 20, "xx").otherwise("en"))
     bands = fit_bands(measure_documents(docs, vocabularies))
-    assert values(assess_quality(docs, vocabularies, bands=bands).where("NOT kept"), "doc_id") == [20]
+    assessed = assess_quality(docs, vocabularies, bands=bands)
+    assert values(assessed.where("NOT kept"), "doc_id") == [20]
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabularies):
