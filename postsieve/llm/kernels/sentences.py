@@ -17,7 +17,7 @@ _WIDE_STOPS = [ord(stop) for stop in "。！？।؟"]
 class Sentences:
     """The sentences of a block.
 
-    A sentence ends at a line break, or at `.`, `!` or `?` before white space, perhaps with a
+    A sentence ends at a line break, or at one of some `marks` before white space, perhaps with a
     closing quote or bracket between. `letters` has each without white space. `starts` has, for each
     text, the places in the block at which its sentences begin.
     """
@@ -27,10 +27,10 @@ class Sentences:
     starts: Ragged
 
     @classmethod
-    def of(cls, texts: Ragged) -> Self:
+    def of(cls, texts: Ragged, marks: str) -> Self:
         data = texts.values
         spaces = mark(data, is_space)
-        stops = np.flatnonzero(mark_ascii(data, ".!?".__contains__)) + 1
+        stops = np.flatnonzero(mark_ascii(data, marks.__contains__)) + 1
         text_ends = texts.offsets[texts.row_at(stops - 1) + 1]
         stops += np.isin(data.take(stops, mode="clip"), list(b"\"')]"))
         stops = stops[(stops < text_ends) & spaces.take(stops, mode="clip")]

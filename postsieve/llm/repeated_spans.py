@@ -1,6 +1,7 @@
 """Substring deduplication: a run of sentences stays only where it first occurs in the corpus."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +19,31 @@ SETTLED_TOGETHER = 1 << 20
 _SPAN = ["high", "low", "salt"]
 
 
-def remove_repeated_spans(
-    docs: DataFrame, min_sentences: int = 2, min_bytes: int = 100
-) -> DataFrame:
+@dataclass(frozen=True)
+class SpanRule:
+    """A span is a run of at least `min_sentences` sentences with `min_bytes` besides white space.
+
+    That is usually three or four sentences, so stock phrases are left alone. By default the `marks`
+    that end a sentence include those that end a clause. A passage that is pasted into running text
+    seldom holds enough whole sentences, and `marks=".!?"` would often miss it.
+    """
+
+    min_sentences: int = 2
+    min_bytes: int = 100
+    marks: str = ".!?;:,"
+
+
+def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Every row's `doc_id`, `n_removed` sentences, `n_sentences` and remaining `text`.
 
-    A span is a run of at least `min_sentences` sentences that holds at least `min_bytes` besides
-    white space, usually three or four sentences, so that short stock phrases are left alone. Spans
-    are compared without white space. A sentence goes if it is in a span that occurs in a document
-    with a lesser id, or earlier in its own.
+    A sentence goes if it is in a span that occurs in a document with a lesser id, or earlier in its
+    own. Spans are compared without white space.
 
     Rows with one id do not count against each other. A row with a null id has no place in the order
     and loses only its own repeats. A null text comes back empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    spans = _spans(texts.where(F.col("doc_id").isNotNull()), min_sentences, min_bytes)
+    spans = _spans(texts.where(F.col("doc_id").isNotNull()), rule)
 
     # Both sides of the join read this one shuffle.
     spans = spans.repartition(*_SPAN)
@@ -43,8 +54,8 @@ def remove_repeated_spans(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches, "text"):
-            sentences = Sentences.of(Ragged.from_arrow(block["text"]))
-            removed = _covered(sentences, Ragged.from_arrow(block["lost"]), min_sentences, min_bytes)
+            sentences = Sentences.of(Ragged.from_arrow(block["text"]), rule.marks)
+            removed = _covered(sentences, Ragged.from_arrow(block["lost"]), rule)
             yield {
                 "doc_id": block["doc_id"],
                 "n_removed": sentences.starts.count(removed),
@@ -60,7 +71,7 @@ def remove_repeated_spans(
     return map_batches(marked, cut, "doc_id long, n_removed long, n_sentences long, text string")
 
 
-def _spans(texts: DataFrame, min_sentences: int, min_bytes: int) -> DataFrame:
+def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     """All spans by `doc_id` and hash. `salt` is 0 unless the task knows an earlier document.
 
     However common a span is, a task sends it unsalted once per `SETTLED_TOGETHER` spans.
@@ -69,8 +80,8 @@ def _spans(texts: DataFrame, min_sentences: int, min_bytes: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting: list[np.ndarray] = []
         for block in blocks_of(batches, "text"):
-            sentences = Sentences.of(Ragged.from_arrow(block["text"]))
-            first, stop = sentences.spans(min_sentences, min_bytes)
+            sentences = Sentences.of(Ragged.from_arrow(block["text"]), rule.marks)
+            first, stop = sentences.spans(rule.min_sentences, rule.min_bytes)
             ids = block["doc_id"].to_numpy()[sentences.starts.row_at(first)]
             waiting.append(np.column_stack([sentences.hashes(first, stop), ids]))
             if sum(map(len, waiting)) >= SETTLED_TOGETHER:
@@ -91,9 +102,9 @@ def _settled(spans: np.ndarray) -> Columns:
     return {"high": high, "low": low, "salt": (ids > least) * (1 + ids % 65521), "doc_id": ids}
 
 
-def _covered(sentences: Sentences, lost: Ragged, min_sentences: int, min_bytes: int) -> np.ndarray:
+def _covered(sentences: Sentences, lost: Ragged, rule: SpanRule) -> np.ndarray:
     """For each sentence, whether a span that its text lost or had before includes it."""
-    first, stop = sentences.spans(min_sentences, min_bytes)
+    first, stop = sentences.spans(rule.min_sentences, rule.min_bytes)
     keys = sentences.hashes(first, stop)[:, 0] + sentences.starts.row_at(first)
     repeated = np.ones(len(keys), np.bool_)
     repeated[np.unique(keys, return_index=True)[1]] = False

@@ -11,7 +11,7 @@ import xxhash
 
 from postsieve.llm import simhash
 from postsieve.llm.kernels import golay
-from postsieve.llm.repeated_spans import remove_repeated_spans
+from postsieve.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.helpers import bag, table, values
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -112,7 +112,7 @@ def test_the_shortest_spans_remove_what_all_runs_would(spark, as_if_large, least
     stock = ["No.", "So it is!", "Why?", "It rained all day.", "Well, yes."]
     rows = [(doc_id, rng.choices(stock, k=rng.randrange(12))) for doc_id in range(40, -20, -1)]
     docs = documents(spark, [(n, "".join(f"{one} " for one in sentences)) for n, sentences in rows])
-    found = remove_repeated_spans(docs, least, size)
+    found = remove_repeated_spans(docs, SpanRule(least, size, ".!?"))
     assert sorted(values(found)) == without_repeats(rows, least, size)
 
 
@@ -133,6 +133,14 @@ def test_a_passage_stays_only_in_its_first_document(spark):
     assert dict(values(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")) == expected
 
 
+def test_a_passage_within_one_long_sentence_is_found_by_its_clauses(spark):
+    passage = prose(25, 56).lower().replace(".", ",").rstrip(",")
+    first, *_, last = passage.split(", ")
+    texts = [f"He said {passage} and left.", f"She wrote {passage} today."]
+    found = remove_repeated_spans(documents(spark, texts)).orderBy("doc_id")
+    assert values(found, "text") == [texts[0], f"She wrote {first}, {last} today."]
+
+
 def test_odd_rows_without_repeats_are_left_alone(spark):
     rows = [*odd_rows(), (None, prose(2))]
     found = bag(remove_repeated_spans(documents(spark, rows)), "doc_id", "n_removed", "text")
