@@ -109,7 +109,9 @@ def near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     partners = F.explode(F.sequence("slice", F.col("n_slices") - 1)).alias("slice")
     meetings = slices.select("key", partners, F.col("right").alias("left"))
     meetings = meetings.join(slices, ["key", "slice"]).select("left", "right")
-    return map_batches(meetings, verify, "a long, b long")
+    # A task that is run again may pick other links for the same groups. Storing them before any
+    # shuffle keeps the halves of two attempts from being mixed.
+    return materialize(map_batches(meetings, verify, "a long, b long"), "links")
 
 
 def _shingle_hashes(text: bytes, width: int) -> np.ndarray:
