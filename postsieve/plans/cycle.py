@@ -109,8 +109,9 @@ def store_results(store: Store, results: DataFrame, runs: DataFrame) -> Stored:
     """Clean what the boards returned, and store each run's labelled batch and its record."""
     n_found = run_sizes(results, runs)
     firsts = label_runs(dedup_keep_first(results, ["seq"], ["run_id", "job_url"]), runs)
+    flagged = firsts.withColumn("_is_dated", ~is_undated(firsts))
     largest = max(n_found.values(), default=0)
-    stored = store.write_raw_batch(firsts, list(n_found), largest, keep=~is_undated(firsts))
+    stored = store.write_raw_batch(flagged, list(n_found), largest, keep="_is_dated")
 
     totals = []
     for run_id, n_in in n_found.items():

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postsieve.columns import FILES_SCHEMA
-from postsieve.frames import no_rows
+from postsieve.frames import no_rows, small_table
 from postsieve.operators.cleaning import union_results
 from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
 from postsieve.reports.files import breakdown_rows
 from postsieve.scratch import materialize
+from postsieve.session import meanwhile
 from postsieve.sources.batch_table import Stored
 from postsieve.sources.csv_folder import RAW_FILES
 from postsieve.sources.csv_records import indexed_urls, rejected, url_index
@@ -70,11 +70,8 @@ def rebuild_ledger(store: Store, history: History = NO_HISTORY) -> Rebuild:
     files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
     index, added = _absorb_files(store, files)
 
-    totals = indexed_urls(index).agg(
-        F.count_distinct("job_url").alias("raw"),
-        F.lit(n_before).alias("ledger"),
-        F.lit(n_before + added.n_rows).alias("total"),
-    )
+    sizes = (added.n_rows + added.n_left_out.total(), n_before, n_before + added.n_rows)
+    totals = small_table(store.spark, "raw long, ledger long, total long", [sizes])
     breakdown = store.breakdowns.write(breakdown_rows(index, totals), added.ids[0])
     return Rebuild(rejected(index), breakdown.rows.drop("part"))
 
@@ -101,10 +98,13 @@ def _absorb_files(
     store: Store, files: DataFrame, older: DataFrame | None = None
 ) -> tuple[DataFrame, Stored]:
     """Return the `url_index` of the raw files, and the part that they and `older` URLs added."""
-    index = materialize(url_index(files, RAW_FILES), "urls")
-    added = store.ledger.absorb(union_results([indexed_urls(index), older]))
+    index, part = materialize(url_index(files, RAW_FILES), "urls"), store.ledger.next_part()
+
+    def list_skipped() -> None:
+        if n_skipped := store.rejects.write(rejected(index), part).n_rows:
+            log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(part))
+
+    with meanwhile(store.spark, list_skipped):
+        added = store.ledger.absorb(union_results([indexed_urls(index), older]))
     log.info("added %d URLs to the ledger", added.n_rows)
-    (part,) = added.ids
-    if n_skipped := store.rejects.write(rejected(index), part).n_rows:
-        log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(part))
     return index, added

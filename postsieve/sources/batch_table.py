@@ -104,14 +104,20 @@ class BatchTable:
         """The batch with the greatest id, without that id. There must be one."""
         return self.read(self.ids()[-1:]).drop(self.id_column)
 
-    def write_next(self, rows: DataFrame) -> Stored:
-        """Store rows as a batch with an id above all others."""
-        return self.write(rows, max(self.ids(), default=0) + 1)
+    def next_id(self) -> int:
+        """An id above that of every stored batch."""
+        return max(self.ids(), default=0) + 1
 
-    def write(self, rows: DataFrame, batch_id: int, order: Sequence[Column] = ()) -> Stored:
+    def write_next(self, rows: DataFrame, keep: str | None = None) -> Stored:
+        """Store rows as a further batch."""
+        return self.write(rows, self.next_id(), keep=keep)
+
+    def write(
+        self, rows: DataFrame, batch_id: int, order: Sequence[Column] = (), keep: str | None = None
+    ) -> Stored:
         """Store rows, even none, as one batch."""
         batch = rows.withColumn(self.id_column, F.lit(batch_id).cast("long"))
-        return self.write_all(batch, [batch_id], order)
+        return self.write_all(batch, [batch_id], order, keep=keep)
 
     def write_all(
         self,
@@ -119,35 +125,37 @@ class BatchTable:
         ids: Sequence[int] = (),
         order: Sequence[Column] = (),
         largest: float = math.inf,
-        keep: Column | None = None,
+        keep: str | None = None,
     ) -> Stored:
         """Store rows that carry their batch id, replacing those batches and no others.
 
-        Each of `ids` that has no rows is stored as an empty batch. With an `order`, the files of a
-        batch hold its rows in that order when taken by name; a large batch then spans many tasks,
-        and a small one makes one file. Without it there is no shuffle. `largest` bounds the rows
-        of any one batch, if the caller knows. Rows that fail `keep` are counted and left out.
+        `ids`, if given, names all the batches, and those without rows are stored empty. With an
+        `order`, the files of a batch hold its rows in that order when taken by name; a large batch
+        then spans many tasks, and a small one makes one file. Without it there is no shuffle.
+        `largest` bounds the rows of any one batch, if the caller knows. `keep` names a flag, which
+        is not stored; the rows in which it is false are counted and left out.
         """
         if len(ids) > MAX_BATCHES_PER_WRITE:
             raise ValueError(f"write at most {MAX_BATCHES_PER_WRITE} batches at a time")
-        keep, tally = F.lit(True) if keep is None else keep, Observation()
-        placed = self._placed(rows, order, largest).observe(
-            tally, self._count_by_id(keep).alias("kept"), self._count_by_id(~keep).alias("left_out")
-        )
+        tally, counted = Observation(), [keep, f"NOT {keep}"] if keep else ["true"]
+        counts = (F.expr(self._count_by_id(condition, ids)) for condition in counted)
+        placed = self._placed(rows, order, largest).observe(tally, F.array(*counts).alias("counts"))
+        if keep:
+            rows, placed = rows.drop(keep), placed.where(keep).drop(keep)
         (
-            self._writer(placed.where(keep).sortWithinPartitions(self.id_column, *order))
+            self._writer(placed.sortWithinPartitions(self.id_column, *order))
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.id_column)
             .save(self.path)
         )
-        sizes, left_out = (
-            {batch_id: n for batch_id, n in tally.get[name] if batch_id is not None}
-            for name in ("kept", "left_out")
+        sizes, *left_out = (
+            {batch_id: n for batch_id, n in pairs if batch_id is not None and n}
+            for pairs in tally.get["counts"]
         )
         self._write_empty(rows, sorted(set(ids) - set(sizes)))
         sizes = dict.fromkeys(ids, 0) | sizes
-        stored = self.read(sorted(sizes), rows.schema).select(*map(quoted, rows.columns))
-        return Stored(stored, sizes, Counter(left_out))
+        stored = self.read(sorted(sizes), rows.schema).selectExpr(*map(quoted, rows.columns))
+        return Stored(stored, sizes, Counter(*left_out))
 
     def _placed(self, rows: DataFrame, order: Sequence[Column], largest: float) -> DataFrame:
         if not order:
@@ -156,13 +164,16 @@ class BatchTable:
             return rows.repartition(self.id_column)
         return rows.repartitionByRange(self.id_column, *order)
 
-    def _count_by_id(self, counted: Column) -> Column:
-        room = F.lit(MAX_BATCHES_PER_WRITE + 1)
-        return F.call_function("approx_top_k", F.when(counted, F.col(self.id_column)), room, room)
+    def _count_by_id(self, condition: str, ids: Sequence[int]) -> str:
+        """SQL for an array of each batch's id and number of rows that meet a condition."""
+        if len(ids) == 1:
+            return f"array(struct({ids[0]}L AS id, count_if({condition}) AS n))"
+        room = MAX_BATCHES_PER_WRITE + 1
+        return f"approx_top_k(IF({condition}, {self.id_column}, NULL), {room}, {room})"
 
     def _write_empty(self, like: DataFrame, ids: Sequence[int]) -> None:
         """One job makes the first empty batch, and further new ones are copies of it."""
-        existing = set(self.ids()) if len(ids) > 1 else set()
+        existing = set(self.ids()) if ids[1:] else set()
         for batch_id in ids:
             if batch_id == ids[0] or batch_id in existing:
                 self._writer(like.drop(self.id_column).limit(0)).save(self.folder(batch_id))

@@ -1,5 +1,6 @@
 """The stored ledger of seen keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,18 +68,36 @@ class Ledger:
             new = unseen_by_other_runs(new, narrow_to(section, batches, self.key), self.key)
         return new
 
+    def next_part(self) -> int:
+        """The number that the next change will have."""
+        return self._parts.next_id()
+
     def absorb(self, rows: DataFrame) -> Stored:
-        """Add the keys of rows that were seen elsewhere, creating the ledger if need be."""
-        missing = distinct_keys(rows, self.key)
-        for section in self._table.sections():
-            missing = join_on(missing, narrow_to(section, rows, self.key), self.key, "left_anti")
-        return self._append(missing.withColumn("first_run_id", F.lit(None)))
+        """Add the keys of rows that were seen elsewhere, creating the ledger if need be.
+
+        The result's `n_left_out` counts the distinct keys that the ledger had already.
+        """
+        keys = distinct_keys(rows, self.key).withColumn("_is_new", F.lit(True))
+        for section in self._table.sections() if self.exists() else ():
+            known = narrow_to(section, rows, self.key).selectExpr(*self.key, "true AS _known")
+            keys = join_on(keys, known, self.key, "left")
+            keys = keys.selectExpr(*self.key, "_is_new AND _known IS NULL AS _is_new")
+        return self._append(keys.withColumn("first_run_id", F.lit(None)), keep="_is_new")
 
     def record(self, reported: DataFrame, run_ids: Sequence[int]) -> None:
-        """Add the keys that these runs found unseen and have reported. None may come twice."""
+        """Add the keys that these runs found unseen and have reported. None may come twice.
+
+        Only a run that has come this far before can have keys here, so only then are they read.
+        """
         keys = non_null_keys(reported, [*self.key, "run_id"]).toDF(*self.key, "first_run_id")
-        from_earlier_attempts = self.entries().where(F.col("first_run_id").isin(*run_ids))
-        self._append(join_on(keys, from_earlier_attempts, self.key, "left_anti"))
+        reached = filesystem.child_names(self.spark, f"{self.path}/reached")
+        highest = max([*map(int, reached), *self.run_ids()], default=-math.inf)
+        if repeated := [run_id for run_id in run_ids if run_id <= highest]:
+            from_earlier_attempts = self.entries().where(F.col("first_run_id").isin(repeated))
+            keys = join_on(keys, from_earlier_attempts, self.key, "left_anti")
+        if run_ids:
+            filesystem.make_folder(self.spark, f"{self.path}/reached/{max(run_ids)}")
+        self._append(keys)
         for run_id in run_ids:
             filesystem.make_folder(self.spark, f"{self.path}/runs/{run_id}")
 
@@ -87,8 +106,8 @@ class Ledger:
         self.require()
         self._table.compact(n_buckets)
 
-    def _append(self, entries: DataFrame) -> Stored:
+    def _append(self, entries: DataFrame, keep: str | None = None) -> Stored:
         typed = entries.withColumn("first_run_id", F.col("first_run_id").cast("long"))
-        added = self._parts.write_next(typed)
+        added = self._parts.write_next(typed, keep)
         self._table.compact_if_due()
         return added

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators.cleaning import newest_first
 from postsieve.sources.batch_table import BatchTable, Stored
@@ -79,7 +79,7 @@ class Store:
         batches: DataFrame,
         run_ids: Sequence[int],
         largest: float = math.inf,
-        keep: Column | None = None,
+        keep: str | None = None,
     ) -> Stored:
         """Store the cleaned batches of these runs, newest first, replacing only those runs."""
         return self.batches.write_all(batches, run_ids, newest_first(batches), largest, keep)
