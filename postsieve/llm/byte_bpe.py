@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from postsieve.llm.documents import Columns, map_column, whole_text
+from postsieve.llm.blocks import Columns, map_column
+from postsieve.llm.documents import whole_text
 from postsieve.llm.kernels.pieces import Memo, split_chunks
 from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.kernels.transducer import Transducer

@@ -11,15 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.documents import (
-    Columns,
-    blocks_of,
-    document_key,
-    map_batches,
-    map_column,
-    whole_text,
-    without_documents,
-)
+from postsieve.llm.blocks import Columns, blocks_of, map_batches, map_column
+from postsieve.llm.documents import document_key, whole_text, without_documents
 from postsieve.llm.kernels.pieces import plain_words, window_hashes
 from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.kernels.tiling import Tile, tile

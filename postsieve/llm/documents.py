@@ -1,23 +1,9 @@
-"""What all operators do with a table of documents: name its rows, and map over its texts."""
+"""Reading the texts of a table of documents, and applying decisions to its rows."""
 
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from postsieve.llm.kernels.ragged import cuts_by_size
 from postsieve.scratch import materialize
-from postsieve.shipping import ship_package
-
-# A task works on this much text at a time, and needs some tens of times as much memory for it.
-BLOCK_BYTES = 2 << 20
-
-Columns = Mapping[str, Any]
 
 
 def whole_text() -> Column:
@@ -45,54 +31,3 @@ def with_text(rows: DataFrame) -> DataFrame:
     if "n_chars" in fields.names:
         row = row.withField("n_chars", F.length("new_text").cast(fields["n_chars"].dataType))
     return rows.select(F.when(changed, row).otherwise(F.col("row")).alias("row")).select("row.*")
-
-
-def blocks_of(
-    batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into blocks with about `size` bytes or list items in a column."""
-    for batch in batches:
-        values = batch[column]
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        for start, stop in cuts_by_size(measure(values).to_numpy() + 1, size):
-            yield batch.slice(start, stop - start)
-
-
-def map_batches(
-    rows: DataFrame,
-    work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
-    schema: str | StructType,
-) -> DataFrame:
-    """`mapInArrow` for a function that yields columns by name, as any arrays or lists."""
-    ship_package(rows.sparkSession)
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(struct)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
-
-    return rows.mapInArrow(run, struct)
-
-
-def map_column(
-    rows: DataFrame,
-    column: str,
-    work: Callable[[pa.Array], Columns],
-    added: str | StructType,
-    block_size: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Replace a column without nulls by the `added` columns that `work` makes of each block."""
-    kept = [field for field in rows.schema if field.name != column]
-    added = StructType.fromDDL(added) if isinstance(added, str) else added
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in blocks_of(batches, column, block_size):
-            yield {**{field.name: block[field.name] for field in kept}, **work(block[column])}
-
-    return map_batches(rows, run, StructType([*kept, *added]))
-
-
-def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
-    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

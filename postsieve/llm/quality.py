@@ -13,13 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.documents import (
-    Columns,
-    document_key,
-    map_column,
-    whole_text,
-    without_documents,
-)
+from postsieve.llm.blocks import Columns, map_column
+from postsieve.llm.documents import document_key, whole_text, without_documents
 from postsieve.llm.kernels import text_measures
 from postsieve.llm.kernels.pieces import is_ascii_space, mark_ascii, split_words
 from postsieve.llm.kernels.ragged import Ragged

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.documents import Columns, blocks_of, map_batches, whole_text
+from postsieve.llm.blocks import Columns, blocks_of, map_batches
+from postsieve.llm.documents import whole_text
 from postsieve.llm.kernels.ragged import Ragged, ranges
 from postsieve.llm.kernels.sentences import Sentences
 

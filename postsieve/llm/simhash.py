@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.documents import Columns, document_key, map_batches, map_column, whole_text
+from postsieve.llm.blocks import Columns, map_batches, map_column
+from postsieve.llm.documents import document_key, whole_text
 from postsieve.llm.kernels import golay
 from postsieve.llm.kernels.ragged import Ragged, cuts_by_size
 from postsieve.operators.components import connected_components

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.documents import Columns, blocks_of, map_batches, whole_text
+from postsieve.llm.blocks import Columns, blocks_of, map_batches
+from postsieve.llm.documents import whole_text
 from postsieve.llm.kernels.grammar import Grammar, compress
 from postsieve.llm.kernels.pieces import split_chunks
 from postsieve.llm.kernels.ragged import Ragged, offsets_of

@@ -17,14 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postsieve.frames import no_rows, small_table
-from postsieve.llm.documents import (
-    Columns,
-    blocks_of,
-    document_key,
-    map_batches,
-    map_column,
-    whole_text,
-)
+from postsieve.llm.blocks import Columns, blocks_of, map_batches, map_column
+from postsieve.llm.documents import document_key, whole_text
 from postsieve.llm.label_models import VoteTree, fit_vote_tree, sigmoid
 from postsieve.llm.toxic_voters import LEXICONS, Evidence, Terms, voters
 from postsieve.llm.training import bounded_sample, fit_soft_labels
