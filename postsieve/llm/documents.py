@@ -7,8 +7,8 @@ from postsieve.scratch import materialize
 
 
 def whole_text() -> Column:
-    """The `text` column, with null as the empty text."""
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+    """The `text` column, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def document_key() -> Column:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from postsieve.llm import simhash
+from postsieve.llm import repeated_spans, simhash
 from postsieve.llm.kernels import golay
 from postsieve.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.helpers import bag, table, values
@@ -141,6 +141,13 @@ def test_a_passage_within_one_long_sentence_is_found_by_its_clauses(spark):
     assert values(found, "text") == [texts[0], f"She wrote {first}, {last} today."]
 
 
+def test_thousands_of_copies_meet_in_no_one_task_and_only_the_first_stays(spark):
+    docs = documents(spark, [prose(26, 24)] * 3000)
+    sent = repeated_spans._spans(docs.select("doc_id", "text"), SpanRule())
+    assert max(bag(sent, "high", "low", "salt").values()) <= 2
+    assert values(remove_repeated_spans(docs).where("text != ''"), "doc_id") == [0]
+
+
 def test_odd_rows_without_repeats_are_left_alone(spark):
     rows = [*odd_rows(), (None, prose(2))]
     found = bag(remove_repeated_spans(documents(spark, rows)), "doc_id", "n_removed", "text")

@@ -118,6 +118,12 @@ def test_odd_rows_encode_and_decode(spark, byte_vocabulary, byte_ids):
     assert values(decoded) == [(doc_id, text or "") for doc_id, text in odd_rows()]
 
 
+def test_bytes_that_are_not_text_are_replaced(spark, byte_vocabulary):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, cast(X'61FF20C3' AS string) AS text")
+    assert values(byte_bpe.round_trip(docs, byte_vocabulary), "decoded") == ["a\ufffd \ufffd"]
+
+
 def test_unknown_and_missing_ids_decode_to_replacements(spark, byte_vocabulary, byte_ids):
     rows = [(1, None), (2, [*byte_ids("ok"), None, -5, 10**6])]
     decoded = byte_bpe.decode(table(spark, "doc_id long, ids array<int>", rows), byte_vocabulary)
