@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from postsieve.columns import VIEW_COLUMNS
 from postsieve.frames import quoted, small_table
 from postsieve.operators.cleaning import newest_first
-from postsieve.operators.novelty import distinct_keys, first_file_sightings, unseen
+from postsieve.operators.joins import spread_join
+from postsieve.operators.novelty import distinct_keys, first_file_sightings
 from postsieve.operators.settings import keep_listed
 from postsieve.plans.cycle import Report
 from postsieve.reports.files import audit_files
@@ -43,7 +44,8 @@ def filter_batch(store: Store, batch: DataFrame, run_id: int | None = None) -> R
     run_id = store.next_run_id() if run_id is None else run_id
     batch, found = materialize_with(batch, "batch", n_total=F.count("*"))
     seen = store.ledger.seen_among(batch, run_id)
-    new = unseen(batch, seen, spread_by=list(map(quoted, batch.columns)))
+    whole_row = list(map(quoted, batch.columns))
+    new = spread_join(batch, seen, ["job_url"], "left_anti", spread_by=whole_row)
     return _report_and_remember(store, new, found["n_total"], run_id)
 
 
