@@ -11,6 +11,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
+def whole_row() -> Column:
+    """All columns as the struct `row`, in which their names cannot clash with any others."""
+    return F.struct("*").alias("row")
+
+
 def document_key() -> Column:
     """A `document` struct that is never null and tells rows with one id but other texts apart."""
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("digest")).alias("document")
@@ -19,7 +24,7 @@ def document_key() -> Column:
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose key is not in `unwanted.document`."""
     keys = materialize(unwanted.select("document"), "unwanted")
-    wrapped = docs.select(document_key(), F.struct("*").alias("row"))
+    wrapped = docs.select(document_key(), whole_row())
     return wrapped.join(keys, "document", "left_anti").select("row.*")
 
 

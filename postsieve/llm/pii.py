@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsieve.llm.documents import document_key, whole_text, with_text
+from postsieve.llm.documents import document_key, whole_row, whole_text, with_text
 from postsieve.llm.label_models import fit_reliabilities
 from postsieve.llm.pii_labelers import BASE_KINDS, KINDS, is_valid, labelers
 from postsieve.llm.spans import find_spans, replace_spans
@@ -36,7 +36,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
 
 def redact_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     """All rows and columns of `docs`, with markers such as `<EMAIL>` and `n_chars` to match."""
-    wrapped = docs.select(document_key(), F.struct("*").alias("row"))
+    wrapped = docs.select(document_key(), whole_row())
     found = wrapped.join(_spans(docs, threshold), "document", "left")
     text = replace_spans(
         F.coalesce("row.text", F.lit("")),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.blocks import Columns, map_column
-from postsieve.llm.documents import document_key, whole_text, without_documents
+from postsieve.llm.documents import document_key, whole_row, whole_text
 from postsieve.llm.kernels import text_measures
 from postsieve.llm.kernels.pieces import is_ascii_space, mark_ascii, split_words
 from postsieve.llm.kernels.ragged import Ragged
@@ -73,9 +73,7 @@ def assess_quality(
     Rows with a null or absent `lang` are banded by script alone. Null and empty texts fail the base
     rules. Ids may be null or repeat.
     """
-    measures = materialize(measure_documents(docs, vocabularies), "measures")
-    bands = materialize(fit_bands(measures, rules), "bands") if bands is None else bands
-    banded = spread_join(measures, bands, GROUP, "left", spread_by=["document"], null_safe=True)
+    banded = _with_bands(measure_documents(docs, vocabularies), rules, bands)
     reason = _reason(rules)
     return banded.select(
         "document.doc_id",
@@ -92,11 +90,17 @@ def assess_quality(
 def drop_low_quality(
     docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows of `docs` that `assess_quality` keeps, with all their columns."""
-    return without_documents(docs, assess_quality(docs, vocabularies, rules).where(~F.col("kept")))
+    """The rows of `docs` that `assess_quality` keeps, with all their columns.
+
+    The rows wait beside their measures until the bands are known, so that no text is shuffled.
+    """
+    banded = _with_bands(measure_documents(docs, vocabularies, whole_row()), rules)
+    return banded.where(_reason(rules).isNull()).select("row.*")
 
 
-def measure_documents(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
+def measure_documents(
+    docs: DataFrame, vocabularies: Sequence[Vocabulary], *carried: Column
+) -> DataFrame:
     """`COUNTS`, `script` and `FERTILITY`, the last as means over the vocabularies.
 
     Words are tokenized one by one, so that the kind and amount of white space do not count.
@@ -121,7 +125,7 @@ def measure_documents(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> Da
         }
 
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select(document_key(), lang.cast("string").alias("lang"), whole_text())
+    texts = docs.select(document_key(), lang.cast("string").alias("lang"), *carried, whole_text())
     added = [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in FERTILITY)]
     return map_column(texts, "text", work, ", ".join([*added, "script string"]))
 
@@ -151,6 +155,14 @@ def fit_bands(measures: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
+def _with_bands(
+    measures: DataFrame, rules: QualityRules, bands: DataFrame | None = None
+) -> DataFrame:
+    measures = materialize(measures, "measures")
+    bands = materialize(fit_bands(measures, rules), "bands") if bands is None else bands
+    return spread_join(measures, bands, GROUP, "left", spread_by=["document"], null_safe=True)
+
+
 def _fertility(characters: np.ndarray, tokens: Ragged, vocabulary: Vocabulary) -> list[np.ndarray]:
     n_tokens = np.maximum(tokens.lengths, 1)
     n_fallbacks = tokens.count(byte_fallbacks(vocabulary)[tokens.values])

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.llm.documents import whole_text, with_text
+from postsieve.llm.documents import whole_row, whole_text, with_text
 from postsieve.llm.secret_examples import DICTIONARY
 from postsieve.llm.spans import any_of, bind, find_spans, replace_spans
 from postsieve.llm.training import bounded_sample
@@ -112,7 +112,7 @@ def _scanned(docs: DataFrame, model: SecretModel, path_column: str, threshold: f
     secrets = F.filter("scored", lambda found: found["score"] >= threshold)
     text, n_candidates = F.coalesce("row.text", F.lit("")), F.size("scored").cast("long")
     return (
-        docs.select(F.struct("*").alias("row"), candidates.alias("candidates"))
+        docs.select(whole_row(), candidates.alias("candidates"))
         .select("row", scored.alias("scored"))
         .select("row", n_candidates.alias("n_candidates"), secrets.alias("secrets"))
         .withColumn("new_text", replace_spans(text, F.col("secrets"), lambda _: F.lit(MARKER)))

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.blocks import Columns, map_batches, map_column
-from postsieve.llm.documents import document_key, whole_text
+from postsieve.llm.documents import document_key, whole_row, whole_text
 from postsieve.llm.kernels import golay
 from postsieve.llm.kernels.ragged import Ragged, cuts_by_size
 from postsieve.operators.components import connected_components
 from postsieve.operators.joins import spread_join
 from postsieve.operators.ranking import first_per_group
+from postsieve.operators.unions import stack
 from postsieve.scratch import materialize
 
 HASH_SEED = 42
@@ -58,10 +59,13 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: one that has the group's least id."""
     groups = near_duplicates(docs, shingle_words, max_distance)
     least = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    winners = first_per_group(least, ["group"], ["document"]).select("document")
-    wrapped = docs.select(document_key(), F.struct("*").alias("row"))
-    once = wrapped.groupBy("document").agg(F.first("row").alias("row"))
-    return once.join(materialize(winners, "winners"), "document", "left_semi").select("row.*")
+    winners = materialize(first_per_group(least, ["group"], ["document"]), "winners")
+    # One grouping both meets the winners and folds repeated rows, so the texts are shuffled once.
+    both = stack(docs.select(document_key(), whole_row()), winners.select("document", "group"))
+    met = both.groupBy("document").agg(
+        F.first("row", ignorenulls=True).alias("row"), F.count("group").alias("n_won")
+    )
+    return met.where("n_won > 0").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
