@@ -17,6 +17,7 @@ from postsieve.llm.documents import whole_row, whole_text, with_text
 from postsieve.llm.secret_examples import DICTIONARY
 from postsieve.llm.spans import any_of, bind, find_spans, replace_spans
 from postsieve.llm.training import bounded_sample
+from postsieve.scratch import materialize
 
 MARKER = "<SECRET>"
 
@@ -58,8 +59,11 @@ def train_secret_model(
     At most `max_findings` are used. Rows without a value or a label are left out, and it is an
     error if none remains.
     """
-    labelled = findings.where((F.length("value") > 0) & F.col("is_secret").isNotNull())
     columns = ["value", "before", "after", "path"]
+    # Spark copies the expressions of computed columns into each filter on them, which for findings
+    # made by rule is more code than the JVM takes in one method.
+    findings = materialize(findings.select(*columns, "is_secret"), "findings")
+    labelled = findings.where((F.length("value") > 0) & F.col("is_secret").isNotNull())
     sample = bounded_sample(labelled.fillna("", columns), F.xxhash64(*columns), max_findings)
     examples = sample.select(
         array_to_vector(_features(*map(F.col, columns), dictionary)).alias("features"),
