@@ -78,12 +78,16 @@ def _text_starts(texts: Ragged) -> np.ndarray:
     return texts.offsets[:-1][texts.lengths > 0]
 
 
-def split_words(texts: Ragged, separators: np.ndarray) -> Pieces:
-    """The runs of bytes that are not marked as separators."""
-    inside = ~separators
+def mark_word_starts(texts: Ragged, separators: np.ndarray) -> np.ndarray:
+    """For every byte, whether it is the first of a run that is not marked as separators."""
     opens = np.roll(separators, 1)
     opens[_text_starts(texts)] = True
-    opens &= inside
+    return opens & ~separators
+
+
+def split_words(texts: Ragged, separators: np.ndarray) -> Pieces:
+    """The runs of bytes that are not marked as separators."""
+    inside, opens = ~separators, mark_word_starts(texts, separators)
     letters = texts.values[inside]
     words = Ragged(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
     return _numbered(words, np.searchsorted(np.flatnonzero(opens), texts.offsets))

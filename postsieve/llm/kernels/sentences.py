@@ -6,7 +6,15 @@ from typing import Self
 import numpy as np
 import xxhash
 
-from postsieve.llm.kernels.pieces import is_space, mark, mark_ascii, wide_characters
+from postsieve.llm.kernels.pieces import (
+    is_space,
+    mark,
+    mark_ascii,
+    mark_word_starts,
+    split_words,
+    wide_characters,
+    window_starts,
+)
 from postsieve.llm.kernels.ragged import Ragged, ranges
 
 # Marks that end a sentence with no space after them, in Chinese, Japanese, Devanagari and Arabic.
@@ -18,8 +26,9 @@ class Sentences:
     """The sentences of a block.
 
     A sentence ends at a line break, or at one of some `marks` before white space, perhaps with a
-    closing quote or bracket between. `letters` has each without white space. `starts` has, for each
-    text, the places in the block at which its sentences begin.
+    closing quote or bracket between. One of over `max_words` words is cut into several. `letters`
+    has each without white space. `starts` has, for each text, the places in the block at which its
+    sentences begin.
     """
 
     texts: Ragged
@@ -27,7 +36,7 @@ class Sentences:
     starts: Ragged
 
     @classmethod
-    def of(cls, texts: Ragged, marks: str) -> Self:
+    def of(cls, texts: Ragged, marks: str, max_words: int | None) -> Self:
         data = texts.values
         spaces = mark(data, is_space)
         stops = np.flatnonzero(mark_ascii(data, marks.__contains__)) + 1
@@ -37,6 +46,9 @@ class Sentences:
         wide, widths, points = wide_characters(data)
         wide_stops = (wide + widths)[np.isin(points, _WIDE_STOPS)]
         breaks = np.concatenate([texts.offsets, stops, wide_stops, np.flatnonzero(data == 10)])
+        if max_words:
+            whole = Ragged(data, np.sort(breaks))
+            breaks = np.append(breaks, _run_on_breaks(whole, spaces, max_words))
 
         gaps = np.flatnonzero(spaces)
         packed = breaks - np.searchsorted(gaps, breaks)
@@ -76,3 +88,22 @@ class Sentences:
         sizes = (np.minimum(following, self.texts.offsets[text + 1]) - starts) * removed
         kept = np.delete(self.texts.values, ranges(starts, sizes))
         return Ragged.from_lengths(kept, self.texts.lengths - self.starts.with_values(sizes).sums())
+
+
+def _run_on_breaks(sentences: Ragged, spaces: np.ndarray, max_words: int) -> np.ndarray:
+    """Places to cut so that no sentence keeps over `max_words` words.
+
+    Of every `max_words` words in a row, the one with the least hash begins a sentence (Schleimer,
+    Wilkerson and Aiken, "Winnowing", 2003). Copies of a passage are thus cut alike wherever they
+    stand, except within `max_words` of their ends.
+    """
+    starts = np.flatnonzero(mark_word_starts(sentences, spaces))
+    words = Ragged(starts, np.searchsorted(starts, sentences.offsets))
+    run_on = np.flatnonzero(words.lengths > max_words)
+    separators = sentences.with_values(spaces).take(run_on).values
+    hashes = split_words(sentences.take(run_on), separators).hashes()
+
+    firsts = least = window_starts(hashes, max_words + 1).values + 1
+    for step in range(1, max_words):
+        least = np.where(hashes.values[firsts + step] < hashes.values[least], firsts + step, least)
+    return words.take(run_on).values[least]

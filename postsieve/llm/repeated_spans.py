@@ -27,11 +27,18 @@ class SpanRule:
     That is usually three or four sentences, so stock phrases are left alone. By default the `marks`
     that end a sentence include those that end a clause. A passage that is pasted into running text
     seldom holds enough whole sentences, and `marks=".!?"` would often miss it.
+
+    Transcripts, tables and lists may have no marks at all. A sentence of over `max_words` words is
+    therefore cut into several, at places that its own words decide. `None` leaves it whole.
     """
 
     min_sentences: int = 2
     min_bytes: int = 100
     marks: str = ".!?;:,"
+    max_words: int | None = 16
+
+    def sentences(self, texts: pa.Array) -> Sentences:
+        return Sentences.of(Ragged.from_arrow(texts), self.marks, self.max_words)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -55,7 +62,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches, "text"):
-            sentences = Sentences.of(Ragged.from_arrow(block["text"]), rule.marks)
+            sentences = rule.sentences(block["text"])
             removed = _covered(sentences, Ragged.from_arrow(block["lost"]), rule)
             yield {
                 "doc_id": block["doc_id"],
@@ -81,7 +88,7 @@ def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting: list[np.ndarray] = []
         for block in blocks_of(batches, "text"):
-            sentences = Sentences.of(Ragged.from_arrow(block["text"]), rule.marks)
+            sentences = rule.sentences(block["text"])
             first, stop = sentences.spans(rule.min_sentences, rule.min_bytes)
             ids = block["doc_id"].to_numpy()[sentences.starts.row_at(first)]
             waiting.append(np.column_stack([sentences.hashes(first, stop), ids]))
@@ -96,9 +103,12 @@ def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _settled(spans: np.ndarray) -> Columns:
-    high, low, ids = spans[np.argsort(spans[:, 0])].T
+    """Salt the spans that have an earlier document here, and list each once per document."""
+    high, low, ids = spans[np.argsort(spans[:, 0], kind="stable")].T
     opens = np.ones(len(high), np.bool_)
     opens[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    distinct = opens | (ids != np.roll(ids, 1))
+    high, low, ids, opens = (column[distinct] for column in (high, low, ids, opens))
     least = np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
     return {"high": high, "low": low, "salt": (ids > least) * (1 + ids % 65521), "doc_id": ids}
 

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -141,6 +142,46 @@ def test_a_passage_within_one_long_sentence_is_found_by_its_clauses(spark):
     assert values(found, "text") == [texts[0], f"She wrote {first}, {last} today."]
 
 
+def test_a_passage_without_any_punctuation_is_found_wherever_it_stands(spark):
+    def unpunctuated(seed: int, n_words: int) -> str:
+        return prose(seed, n_words).lower().replace(".", "")
+
+    parts = [
+        (unpunctuated(1000 + n, 1 + n % 23), unpunctuated(n // 2, 51), unpunctuated(2000 + n, 9))
+        for n in range(200)
+    ]
+    texts = [" ".join(own) for own in parts]
+    found = values(remove_repeated_spans(documents(spark, texts)).orderBy("doc_id"), "text")
+    assert found[::2] == texts[::2]
+    for text, (before, _, after) in zip(found[1::2], parts[1::2]):
+        assert text.startswith(before) and text.endswith(after)
+        assert len(text.removeprefix(before).removesuffix(after).split()) <= 2 * 16
+
+    whole = remove_repeated_spans(documents(spark, texts), SpanRule(max_words=None))
+    assert set(values(whole, "n_removed")) == {0}
+
+
+@pytest.mark.parametrize("max_words", [1, 3, 16])
+def test_run_on_sentences_are_cut_as_word_by_word(max_words):
+    rng, expected = random.Random(max_words), []
+    texts = [rng.choices(["a", "bé", "日本", "dd", "e"], k=size) for size in range(60)]
+    for words in filter(None, texts):
+        hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words]
+        windows = (range(at, at + max_words) for at in range(1, len(words) - max_words + 1))
+        cuts = sorted({0, len(words), *(min(window, key=hashes.__getitem__) for window in windows)})
+        assert max(np.diff(cuts)) <= max_words
+        expected += ["".join(words[start:stop]).encode() for start, stop in zip(cuts, cuts[1:])]
+    found = SpanRule(max_words=max_words).sentences(pa.array(map(" \xa0".join, texts)))
+    assert found.letters.to_binary().to_pylist() == expected
+
+
+def test_a_span_that_one_text_repeats_is_sent_once(spark):
+    docs = documents(spark, ["again " * 50_000])
+    sent = repeated_spans._spans(docs.select("doc_id", "text"), SpanRule())
+    assert sent.count() <= 16
+    assert len(values(remove_repeated_spans(docs), "text")[0]) < 200
+
+
 def test_thousands_of_copies_meet_in_no_one_task_and_only_the_first_stays(spark):
     docs = documents(spark, [prose(26, 24)] * 3000)
     sent = repeated_spans._spans(docs.select("doc_id", "text"), SpanRule())
