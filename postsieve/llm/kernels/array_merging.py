@@ -10,20 +10,26 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 class MergeTable:
-    """Merges `(left, right, merged)` of symbol ids, in order of rank."""
+    """Merges `(left, right, merged)` of symbol ids, ranked by their order or by given `costs`.
 
-    def __init__(self, merges: Sequence[tuple[int, int, int]]):
-        left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
+    Of pairs with equal costs, the leftmost goes first.
+    """
+
+    def __init__(
+        self, merges: Sequence[tuple[int, int, int]], costs: Sequence[float] | None = None
+    ):
+        left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
+        ranks = np.arange(len(left)) if costs is None else np.unique_inverse(costs).inverse_indices
         order = np.argsort(left << 32 | right, kind="stable")
         self._pairs = np.append(-1, (left << 32 | right)[order])
-        self._ranks = np.append(_NO_MERGE, order).astype(np.int32)
+        self._ranks = np.append(_NO_MERGE, ranks[order]).astype(np.int32)
+        self._merged = np.append(-1, merged[order])
 
-        # If a merge can create a pair of lower rank, that pair must go before the merge's next
-        # occurrence. Trained tables are rarely like that, and otherwise all can go at once.
-        rank = np.arange(len(order))
-        made_at = np.full(int(np.max([left, right, self._merged], initial=0)) + 1, -1)
-        np.maximum.at(made_at, self._merged, rank)
-        self._all_at_once = (np.maximum(made_at[left], made_at[right]) < rank).all()
+        # If a merge can create a pair of no higher rank, that pair must go before the merge's next
+        # occurrence. Few ranks are like that, and of the others all occurrences can go at once.
+        used_at = np.full(int(np.max([left, right, merged], initial=0)) + 1, _NO_MERGE)
+        np.minimum.at(used_at, np.append(left, right), np.tile(ranks, 2))
+        self._one_by_one = np.bincount(ranks, used_at[merged] <= ranks) > 0
 
     def count_survivors(self, sequences: Ragged) -> np.ndarray:
         """How many symbols each sequence has when no merge is left to apply.
@@ -44,9 +50,10 @@ class MergeTable:
             least = np.minimum.reduceat(ranks, offsets[:-1])
             going_on = least < _NO_MERGE
             kept = np.repeat(going_on, lengths)
-            at = self._apart(np.flatnonzero(kept & (ranks == np.repeat(least, lengths))), offsets)
+            at = np.flatnonzero(kept & (ranks == np.repeat(least, lengths)))
+            at = _apart(at, offsets, self._one_by_one[ranks[at]])
 
-            symbols[at], is_last[at] = self._merged[ranks[at]], is_last[at + 1]
+            symbols[at], is_last[at] = self._merged[self._find(at, symbols)], is_last[at + 1]
             counts[live] -= np.diff(np.searchsorted(at, offsets))
             stale = np.zeros(len(symbols), np.bool_)
             stale[at] = stale[at - 1] = True
@@ -58,15 +65,18 @@ class MergeTable:
             live = live[going_on]
         return counts
 
-    def _rank_at(self, places: np.ndarray, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+    def _find(self, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The table's entry for the pair that begins at each place; 0 if it has none."""
         pairs = symbols[places] << 32 | symbols.take(places + 1, mode="clip")
         found = np.searchsorted(self._pairs, pairs, side="right") - 1
-        known = (self._pairs[found] == pairs) & ~is_last[places]
-        return np.where(known, self._ranks[found], _NO_MERGE)
-
-    def _apart(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The occurrences to merge in this step; in a run such as `aaaaa`, every other one."""
-        if not self._all_at_once:
-            return places[np.diff(np.searchsorted(offsets, places, side="right"), prepend=0) > 0]
-        run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-        return places[(places - run_starts) % 2 == 0]
+        return found * (self._pairs[found] == pairs)
+
+    def _rank_at(self, places: np.ndarray, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        return np.where(is_last[places], _NO_MERGE, self._ranks[self._find(places, symbols)])
+
+
+def _apart(places: np.ndarray, offsets: np.ndarray, one_by_one: np.ndarray) -> np.ndarray:
+    """The occurrences to merge in this step; in a run such as `aaaaa`, every other one."""
+    is_first = np.diff(np.searchsorted(offsets, places, side="right"), prepend=0) > 0
+    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+    return places[np.where(one_by_one, is_first, (places - run_starts) % 2 == 0)]

@@ -101,12 +101,12 @@ def plain_words(texts: Ragged) -> Pieces:
     return Pieces(lowered.dictionary, words.codes.with_values(codes))
 
 
-def split_chunks(texts: Ragged) -> Pieces:
+def split_chunks(texts: Ragged, is_blank: Callable[[str], bool] = is_space) -> Pieces:
     """Cut wherever white space follows something else, and drop nothing.
 
     The usual pre-tokenizers never join across such a cut, so chunks can be tokenized apart.
     """
-    spaces = mark(texts.values, is_space)
+    spaces = mark(texts.values, is_blank)
     opens = spaces & ~np.roll(spaces, 1)
     opens[_text_starts(texts)] = True
     starts = np.flatnonzero(opens)

@@ -12,26 +12,30 @@ from pyspark.sql import functions as F
 from postsieve.llm.blocks import Columns, map_column
 from postsieve.llm.documents import whole_text
 from postsieve.llm.kernels.array_merging import MergeTable
-from postsieve.llm.kernels.pieces import Memo, split_chunks
+from postsieve.llm.kernels.pieces import Memo, Pieces, split_chunks
 from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.vocabulary import Vocabulary
 
 _UNSUPPORTED_MODEL = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback")
 _UNSUPPORTED_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
 
+# How sentencepiece writes a space.
+_BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
+
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 2048) -> DataFrame:
-    """`doc_id`, `n_bytes`, `n_tokens` and `over_limit` of every row, by a BPE `.json` vocabulary.
+    """`doc_id`, `n_bytes`, `n_tokens` and `over_limit` of every row, by a BPE vocabulary.
 
-    The counts are those of the tokenizers library with no special tokens added; a special string
-    inside a text is one token. A null or empty text has none. Ids may be null or repeat, and
-    nothing is shuffled.
+    The counts are those of the tokenizers library for a `.json` file and of sentencepiece for a
+    `.model`, with no special tokens added. As there, a special string inside a text is one token to
+    the first and plain text to the second. A null or empty text has none. Ids may be null or
+    repeat, and nothing is shuffled.
     """
 
     def work(texts: pa.Array) -> Columns:
-        data = Ragged.from_arrow(texts)
-        counts = _counter(vocabulary).apply(split_chunks(data))
-        return {"n_bytes": data.lengths, "n_tokens": counts.sums()}
+        counter, memo = _counter(vocabulary)
+        counts = memo.apply(counter.chunks(texts))
+        return {"n_bytes": Ragged.from_arrow(texts).lengths, "n_tokens": counts.sums()}
 
     texts = docs.select("doc_id", whole_text())
     counted = map_column(texts, "text", work, "n_bytes long, n_tokens long")
@@ -60,6 +64,9 @@ class ChunkCounter:
         self._table = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self._inner, self._final = _symbols(ids, ""), _symbols(ids, suffix)
 
+    def chunks(self, texts: pa.Array) -> Pieces:
+        return split_chunks(Ragged.from_arrow(texts))
+
     def __call__(self, chunks: list[str]) -> Ragged:
         """One count for each chunk."""
         words, ends, n_specials = [], [0], []
@@ -76,16 +83,60 @@ class ChunkCounter:
 
     def _spelled(self, words: pa.Array) -> Ragged:
         """Words as their first symbols. Like the library, this skips characters without one."""
-        strings = words.to_numpy(zero_copy_only=False)
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-        letters = Ragged.from_lengths(points, np.fromiter(map(len, strings), np.int64))
-        symbols = self._inner.take(points, mode="clip")
+        letters = _code_points(words.to_pylist())
+        symbols = self._inner.take(letters.values, mode="clip")
         lasts = letters.offsets[1:] - 1
-        symbols[lasts] = self._final.take(points[lasts], mode="clip")
+        symbols[lasts] = self._final.take(letters.values[lasts], mode="clip")
         return Ragged.from_lengths(symbols[symbols >= 0], letters.count(symbols >= 0))
 
 
-def _symbols(ids: dict[str, int], suffix: str) -> np.ndarray:
+class PieceCounter:
+    """Counts tokens by a sentencepiece BPE model with byte fallback.
+
+    Such a model lists no merges. Any two pieces merge if they spell a third, the best-scored first.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        model = vocabulary.processor()
+        reserved = (model.is_byte, model.is_control, model.is_unknown)
+        numbers = [n for n in range(len(model)) if not any(test(n) for test in reserved)]
+        ids = {model.id_to_piece(number): number for number in numbers}
+        scores = {piece: model.get_score(n) for piece, n in ids.items() if len(piece) > 1}
+        # Unigram models score in fractions, and user-defined pieces all score 0.
+        if (
+            not model.is_byte(model.piece_to_id("<0x00>"))
+            or not all(score.is_integer() for score in scores.values())
+            or list(scores.values()).count(0) > 1
+            or any(model.is_unused(n) or _BLANK in piece.lstrip(_BLANK) for piece, n in ids.items())
+        ):
+            raise ValueError(f"{vocabulary.name} is not a plain BPE model with byte fallback")
+
+        halves = ((piece[:at], piece[at:]) for piece in scores for at in range(1, len(piece)))
+        pairs = [(a, b) for a, b in halves if a in ids and b in ids]
+        merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        self._table = MergeTable(merges, [-scores[a + b] for a, b in pairs])
+        self._normalise, self._symbols, self._raw_byte = model.normalize, _symbols(ids), len(model)
+
+    def chunks(self, texts: pa.Array) -> Pieces:
+        normal = pa.array(map(self._normalise, texts.to_pylist()), pa.large_string())
+        return split_chunks(Ragged.from_arrow(normal), _BLANK.__eq__)
+
+    def __call__(self, chunks: list[str]) -> Ragged:
+        """One count for each chunk. A character without a piece is a token for each byte."""
+        letters = _code_points(chunks)
+        symbols = self._symbols.take(letters.values, mode="clip")
+        further_bytes = np.digitize(letters.values, [0x80, 0x800, 0x10000]) * (symbols < 0)
+        spelled = letters.with_values(np.where(symbols < 0, self._raw_byte, symbols))
+        counts = self._table.count_survivors(spelled) + letters.with_values(further_bytes).sums()
+        return Ragged(counts.astype(np.int32), np.arange(len(chunks) + 1))
+
+
+def _code_points(strings: list[str]) -> Ragged:
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    return Ragged.from_lengths(points, np.fromiter(map(len, strings), np.int64))
+
+
+def _symbols(ids: dict[str, int], suffix: str = "") -> np.ndarray:
     """By code point, the id of a character followed by `suffix`; -1 elsewhere and at the end."""
     known = {ord(token[0]): number for token, number in ids.items() if token[1:] == suffix}
     table = np.full(max(known) + 2, -1)
@@ -94,5 +145,6 @@ def _symbols(ids: dict[str, int], suffix: str) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _counter(vocabulary: Vocabulary) -> Memo:
-    return Memo(ChunkCounter(vocabulary))
+def _counter(vocabulary: Vocabulary) -> tuple[ChunkCounter | PieceCounter, Memo]:
+    counter = (PieceCounter if vocabulary.name.endswith(".model") else ChunkCounter)(vocabulary)
+    return counter, Memo(counter)

@@ -26,6 +26,7 @@ from postsieve.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from tests.helpers import bag, table, values
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 AWKWARD = st.text(st.sampled_from(" \n\t\x1c\xa0'stlé́Σ1.<|>日🌱") | st.characters(codec="utf-8"))
 
 
@@ -154,6 +155,29 @@ def test_merging_in_step_equals_merging_one_by_one_in_any_order_of_ranks(seed):
     assert counts.tolist() == [len(library.tokenize(word)) for word in words]
 
 
+@pytest.fixture(scope="module")
+def piece_counter_and_library():
+    vocabulary = Vocabulary.read(PIECE_VOCABULARY)
+    return token_counts.PieceCounter(vocabulary), vocabulary.processor()
+
+
+@settings(max_examples=200)
+@given(st.lists(AWKWARD | st.text(" ▁\r;=-ab<s>"), min_size=1, max_size=5))
+def test_any_text_counts_as_in_sentencepiece(piece_counter_and_library, texts):
+    counter, library = piece_counter_and_library
+    counts = Memo(counter).apply(counter.chunks(pa.array(texts))).sums()
+    assert counts.tolist() == [len(library.encode(text)) for text in texts]
+
+
+def test_odd_rows_and_all_documents_count_as_in_sentencepiece(spark, sample_dir):
+    vocabulary = Vocabulary.read(PIECE_VOCABULARY)
+    encode = vocabulary.processor().encode
+    for docs in (documents(spark, odd_rows()), queries.read_table(spark, sample_dir, "documents")):
+        rows = values(docs, "doc_id", "text")
+        counted = bag(token_counts.count_tokens(docs, vocabulary), "doc_id", "n_tokens")
+        assert counted == Counter((doc_id, len(encode(text or ""))) for doc_id, text in rows)
+
+
 def test_odd_rows_are_counted(spark, word_vocabulary, word_ids):
     counted = token_counts.count_tokens(documents(spark, odd_rows()), word_vocabulary, limit=1)
     assert values(counted) == [
