@@ -29,6 +29,11 @@ class Tables:
         """What the boards list, with edits, late rows and repeated deliveries."""
         return self._read("board_postings")
 
+    @cached_property
+    def partner_feed(self) -> DataFrame:
+        """What partner boards list, in their own words and under their own URLs."""
+        return self._read("partner_postings")
+
     @cached_property
     def seen(self) -> DataFrame:
         """The ledger before the first run. It may hold nulls and repeats."""

@@ -48,6 +48,7 @@ _SEARCH = {"run_id": pa.int64(), "search_title": _TEXT, "search_location": _TEXT
 SCHEMAS = {
     "search_results": {"seq": pa.int64(), **_SEARCH, **_POSTING},
     "board_postings": {"posting_id": pa.int64(), "listed_at": _TIME, **_POSTING},
+    "partner_postings": {"posting_id": pa.int64(), "listed_at": _TIME, **_POSTING},
     "seen_jobs": {"job_url": _TEXT},
     "csv_files": {"path": _TEXT, "modified_at": _TIME, "content": _TEXT},
     "scrape_runs": {"run_id": pa.int64(), "started_at": _TIME, "hours_old": pa.int32()},
@@ -116,7 +117,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     rows["search_results"].append(only_undated)
     for table in rows.values():
         rng.shuffle(table)
-    return rows
+    partners = [(2 * n - 9, _time(rng), *_posting(rng)) for n in range(200)]
+    return rows | {"partner_postings": partners + rng.choices(partners, k=20)}
 
 
 def _time(rng: random.Random) -> datetime:
