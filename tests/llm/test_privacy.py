@@ -13,6 +13,7 @@ from postsieve.llm import queries
 from postsieve.llm.pii import find_personal_data, redact_personal_data
 from postsieve.llm.secret_examples import starter_findings
 from postsieve.llm.secret_scan import MARKER, redact_secrets, scan_secrets, train_secret_model
+from postsieve.session import configured
 from tests.helpers import bag, values
 from tests.llm.corpus import documents, odd_rows
 
@@ -48,7 +49,9 @@ def runs_in_the_jvm(rows) -> bool:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return queries.starter_secret_model(spark)
+    """Trained so that generated code which does not compile is an error, not a slow fallback."""
+    with configured(spark, {"spark.sql.codegen.fallback": "false"}):
+        return queries.starter_secret_model(spark)
 
 
 def test_secrets_are_redacted_and_look_alikes_are_not(spark, model):
