@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +32,9 @@ def find_leaks(
 ) -> DataFrame:
     """`document`, `item_id`, `coverage` and `tiles` wherever tiles cover enough of an item.
 
-    Words are runs of letters and digits in lower case, and tiles count in words. An item shorter
-    than `min_match` words, or null, matches nothing. Items with the same words are reported once,
-    by the least id, and so are repeated rows of `docs`.
+    Words are runs of letters and digits in lower case, or single Chinese characters, and tiles
+    count in words. An item shorter than `min_match` words, or null, matches nothing. Items with the
+    same words are reported once, by the least id, and so are repeated rows of `docs`.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
@@ -88,9 +89,15 @@ def drop_contaminated(
     return without_documents(docs, find_leaks(docs, benchmark, min_match, min_coverage))
 
 
+def _word_hashes(texts: pa.Array) -> Ragged:
+    """Chinese and Japanese have no spaces, and a whole clause would otherwise be one word."""
+    spaced = pc.replace_substring_regex(texts, r"\p{Han}", r" \0 ")
+    return plain_words(Ragged.from_arrow(spaced)).hashes()
+
+
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def work(texts: pa.Array) -> Columns:
-        words = plain_words(Ragged.from_arrow(texts)).hashes()
+        words = _word_hashes(texts)
         hashed = {"words": words, "seeds": window_hashes(words, min_match)}
         return {name: _signed(rows).to_lists() for name, rows in hashed.items()}
 
@@ -137,8 +144,7 @@ def _screened_seeds(docs: DataFrame, items: DataFrame, min_match: int) -> DataFr
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches, "text"):
-            words = plain_words(Ragged.from_arrow(block["text"])).hashes()
-            seeds = window_hashes(words, min_match)
+            seeds = window_hashes(_word_hashes(block["text"]), min_match)
             slots = seeds.values >> 64 - bits
             at = np.flatnonzero(screen.value[slots >> 6] >> (slots & 63) & 1)
             rows = seeds.row_at(at)

@@ -82,3 +82,13 @@ def test_empty_tables_have_no_leaks(spark):
     assert values(mark_contaminated(documents(spark, []), benchmark)) == []
     unmatched = mark_contaminated(documents(spark, [prose(1)]), benchmark.limit(0))
     assert values(unmatched, "contaminated") == [False]
+
+
+def test_items_without_spaces_are_found_even_if_reordered(spark):
+    first, second = "一列火车每小时行驶六十公里", "请问三小时后它走了多远"
+    japanese = "太郎は毎朝学校まで歩いて行きますか"
+    items = [(1, f"{first}，{second}？"), (2, japanese)]
+    benchmark = table(spark, "item_id long, text string", items)
+    texts = [f"老师说{second}如果{first}呢", f"先生が{japanese}と聞いた", "火车很快，三小时就到了。"]
+    marked = mark_contaminated(documents(spark, texts), benchmark).orderBy("doc_id")
+    assert values(marked, "item_id") == [1, 2, None]
