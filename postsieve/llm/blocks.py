@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postsieve.llm.kernels.ragged import cuts_by_size
+from postsieve.llm.worker_state import turn_to
 from postsieve.shipping import ship_package
 
 # A task works on this much text at a time, and needs some tens of times as much memory for it.
@@ -33,16 +34,23 @@ def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
     schema: str | StructType,
+    operator: str | None = None,
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields columns by name, as any arrays or lists."""
+    """`mapInArrow` for a function that yields columns by name, as any arrays or lists.
+
+    Tasks of one `operator`, by default the module of `work`, share what their worker keeps.
+    """
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(struct)
+    fields, operator = to_arrow_schema(struct), operator or work.__module__
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn_to(operator)
         for columns in work(batches):
             arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+            # Arrow's allocator would otherwise hold on to the freed buffers of many blocks.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -62,7 +70,7 @@ def map_column(
         for block in blocks_of(batches, column, block_size):
             yield {**{field.name: block[field.name] for field in kept}, **work(block[column])}
 
-    return map_batches(rows, run, StructType([*kept, *added]))
+    return map_batches(rows, run, StructType([*kept, *added]), work.__module__)
 
 
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:

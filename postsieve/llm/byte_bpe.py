@@ -4,7 +4,6 @@ All three operators give one row for every input row, whatever its `doc_id`, and
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.kernels.transducer import Transducer
 from postsieve.llm.kernels.utf8 import Utf8Stream
 from postsieve.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from postsieve.llm.worker_state import kept_between_tasks
 
 # A text is decoded in steps of this many ids, so that its length does not decide the memory used.
 DECODE_STEP = 4096
@@ -111,7 +111,7 @@ class Codec:
         return [piece for piece, _ in self._splitter.pre_tokenize_str(chunk)]
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks(maxsize=1)
 def _codec(vocabulary: Vocabulary) -> Codec:
     """A worker keeps the transitions that it has compiled from one task to the next."""
     return Codec(vocabulary)

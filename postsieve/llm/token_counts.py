@@ -2,7 +2,6 @@
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from postsieve.llm.kernels.array_merging import MergeTable
 from postsieve.llm.kernels.pieces import Memo, Pieces, split_chunks
 from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.vocabulary import Vocabulary
+from postsieve.llm.worker_state import kept_between_tasks
 
 _UNSUPPORTED_MODEL = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback")
 _UNSUPPORTED_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
@@ -144,7 +144,7 @@ def _symbols(ids: dict[str, int], suffix: str = "") -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks(maxsize=1)
 def _counter(vocabulary: Vocabulary) -> tuple[ChunkCounter | PieceCounter, Memo]:
     counter = (PieceCounter if vocabulary.name.endswith(".model") else ChunkCounter)(vocabulary)
     return counter, Memo(counter)

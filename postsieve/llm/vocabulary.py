@@ -3,7 +3,6 @@
 import base64
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 from typing import Self
 
@@ -14,6 +13,7 @@ from tokenizers import Tokenizer
 
 from postsieve.llm.kernels.pieces import Memo
 from postsieve.llm.kernels.ragged import Ragged
+from postsieve.llm.worker_state import kept_between_tasks
 
 MAX_FILE_BYTES = 64 << 20
 
@@ -57,7 +57,7 @@ class Vocabulary:
         return tokenizer
 
 
-@lru_cache(maxsize=2)
+@kept_between_tasks(maxsize=2)
 def library_encoder(vocabulary: Vocabulary) -> Memo:
     """Token ids of pieces, from the file's own library. A worker keeps this between its tasks."""
     if vocabulary.name.endswith(".model"):
@@ -84,7 +84,7 @@ def library_encoder(vocabulary: Vocabulary) -> Memo:
     return Memo(encode_all)
 
 
-@lru_cache(maxsize=4)
+@kept_between_tasks(maxsize=4)
 def byte_fallbacks(vocabulary: Vocabulary) -> np.ndarray:
     """For every id, whether it stands for raw bytes because the vocabulary lacks a character."""
     if vocabulary.name.endswith(".model"):
