@@ -1,7 +1,7 @@
 """File metadata through the session's Hadoop settings, so any path that Spark reads will do."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +114,16 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def join_files(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Stream the bytes of `parts`, in order, into a new file on the same file system."""
+    filesystem, location = _locate(spark, path)
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(filesystem.create(location, False)) as whole:
+        for part in parts:
+            with closing(filesystem.open(_locate(spark, part)[1])) as stream:
+                copy(stream, whole, filesystem.getConf(), False)
+
+
 def make_temporary_folder(
     spark: SparkSession, parent: str, prefix: str
 ) -> tuple[str, Callable[[], None]]:

@@ -39,6 +39,11 @@ def split_records(content: Column, max_fields: Column) -> Column:
     return F.regexp_extract_all(content, pattern, 1)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+(?:\r?\n)?\z")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record as they are written, with their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

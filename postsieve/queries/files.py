@@ -21,7 +21,8 @@ from postsieve.reports import files as file_reports
 from postsieve.reports.views import view_columns
 from postsieve.scratch import materialize, scratch_folder
 from postsieve.sources import csv_records
-from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches, read_folder
+from postsieve.sources.csv_folder import LEDGER_FILE, OUTPUT_FILES, RAW_FILES, matches, read_folder
+from postsieve.sources.csv_lines import scan_urls
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from postsieve.sources.tables import Tables
 
@@ -131,11 +132,15 @@ def publish_data_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     emit_new(store, store_results(store, results, runs))
     publish_runs(store, folder)
 
-    cut = materialize(csv_records.cut_records(read_folder(spark, folder)), "records")
+    run_files = read_folder(spark, folder).where(F.col("path") != LEDGER_FILE)
+    cut = materialize(csv_records.cut_records(run_files), "records")
     typed = (F.col(name).try_cast(POSTING_TYPES.get(name, "string")) for name in BATCH_COLUMNS)
     number = (F.col("record_no") + 1).cast("long").alias("record_no")
     records = csv_records.parse_fields(cut).select("path", number, *typed)
-    return stack(records, cut.where(F.col("record_no").isNull()).select("path"))
+    urls, ledger_file = scan_urls(spark, f"{folder}/{LEDGER_FILE}")
+    path = F.lit(LEDGER_FILE).alias("path")
+    ledger = ledger_file.select(path) if urls.isEmpty() else urls.select(path, number, "job_url")
+    return stack(records, cut.where(F.col("record_no").isNull()).select("path"), ledger)
 
 
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from postsieve import filesystem
 from postsieve.columns import FILES_SCHEMA
 from postsieve.errors import MissingInputError
 from postsieve.frames import no_rows
+from postsieve.operators.joins import spread_join
 from postsieve.operators.unions import stack
+from postsieve.scratch import materialize
 
 # Where a data folder keeps its batches, its reports and its ledger.
 RAW_FILES = "raw/jobs_*.csv"
@@ -53,6 +55,28 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     return _relative(_located(listing), root).unionByName(zero_byte_files(spark, root))
 
 
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The `text` of every line under `root` with its line break, read by many tasks per file.
+
+    `offset` and then `line` give the order within a `path`. A byte-order mark is left out.
+    """
+    scanned = spark.read.text(_literally(root), lineSep="\n", recursiveFileLookup=True).select(
+        _relative_path(spark, _location(), root).alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    lines, place = materialize(scanned, "lines"), F.struct("offset", "line")
+    # Only a file's size, with or without three bytes of mark, shows if its last line has a break.
+    lacks_break = (F.max("size") - F.sum(F.octet_length("value") + 1)).isin(-1, 2)
+    ends = lines.groupBy("path").agg(F.when(lacks_break, F.max(place)).alias("unbroken"))
+    lines = spread_join(lines, materialize(ends, "files"), ["path"], "inner", spread_by=["line"])
+    ending = F.when(place == F.col("unbroken"), "").otherwise("\n")
+    text = F.concat(F.make_valid_utf8("value"), ending)
+    return lines.select("path", "offset", "line", text.alias("text"))
+
+
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Single files from anywhere, each under the path by which it is named here.
 
@@ -88,19 +112,27 @@ def _literally(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def _location() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _located(listing: DataFrame) -> DataFrame:
     return listing.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("location"),
+        _location().alias("location"),
         F.unix_millis("modificationTime").alias("millis"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def _relative_path(spark: SparkSession, location: Column, root: str) -> Column:
+    prefix = filesystem.absolute_path(spark, root).rstrip("/") + "/"
+    without_host = F.regexp_replace(location, r"\A[^/]*:(?://[^/]*)?", "")
+    return F.substr(without_host, F.lit(len(prefix) + 1))
+
+
 def _relative(files: DataFrame, root: str) -> DataFrame:
-    prefix = filesystem.absolute_path(files.sparkSession, root).rstrip("/") + "/"
-    without_host = F.regexp_replace("location", r"\A[^/]*:(?://[^/]*)?", "")
     return files.select(
-        F.substr(without_host, F.lit(len(prefix) + 1)).alias("path"),
+        _relative_path(files.sparkSession, F.col("location"), root).alias("path"),
         F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL 1 MILLISECOND").alias("modified_at"),
         "content",
     )

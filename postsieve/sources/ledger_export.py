@@ -10,10 +10,9 @@ from postsieve import filesystem
 from postsieve.errors import InputError, MissingLedgerError, UnusableFileError
 from postsieve.frames import no_rows
 from postsieve.operators.novelty import distinct_keys, non_null_keys
-from postsieve.scratch import materialize
 from postsieve.sources.batch_table import FORMAT_OPTIONS
-from postsieve.sources.csv_folder import read_folder
-from postsieve.sources.csv_records import indexed_urls, rejected, url_index
+from postsieve.sources.csv_lines import scan_urls
+from postsieve.sources.csv_records import rejected
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +59,12 @@ def scan_ledger(
 
 
 def _read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:
-    index = materialize(url_index(read_folder(spark, path), "*"), "ledger")
-    if damaged := rejected(index).orderBy("path").first():
-        return indexed_urls(index), f"{damaged.path or 'it'} has {_FAULTS[damaged.status]}"
-    return indexed_urls(index), "no files" if index.isEmpty() else None
+    records, statuses = scan_urls(spark, path)
+    firsts = records.groupBy("path", "job_url").agg(F.min("record_no").alias("record_no"))
+    urls = firsts.orderBy("path", "record_no")
+    if damaged := rejected(statuses).orderBy("path").first():
+        return urls, f"{damaged.path or 'it'} has {_FAULTS[damaged.status]}"
+    return urls, "no files" if statuses.isEmpty() else None
 
 
 def _read_parquet(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:

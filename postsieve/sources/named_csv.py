@@ -1,5 +1,6 @@
 """Writing rows as single CSV files with given names, as a data folder has them."""
 
+import re
 import time
 from collections.abc import Mapping, Sequence
 
@@ -17,8 +18,9 @@ def write_named_files(
 ) -> None:
     """Write one file for each id in `names`, with a header and that id's rows, if any, in `order`.
 
-    All files are written by one job, each by one task. They are then moved into place, so that a
-    reader never sees half a file, and a file with a greater id counts as modified later.
+    One job writes the sorted lines as parts of about equal size, which are then joined byte by
+    byte. The files are moved into place, so that a reader never sees half a file, and a file with a
+    greater id counts as modified later.
     """
     spark, fields = rows.sparkSession, [field for field in rows.schema if field.name != id_column]
     record = record_of((F.col(quoted(field.name)), field.dataType) for field in fields)
@@ -28,15 +30,23 @@ def write_named_files(
         rows.withColumns({"_line": record, "_is_record": F.lit(True)}),
         headers.withColumns({"_line": F.lit(header), "_is_record": F.lit(False)}),
     )
-    lines = lines.repartition(id_column).sortWithinPartitions(id_column, "_is_record", *order)
+    place = [id_column, "_is_record", *(order or ["_line"])]
+    lines = lines.repartitionByRange(*place).sortWithinPartitions(*place)
 
     staging, release = filesystem.make_temporary_folder(spark, folder, "_staging")
     try:
         lines.select(id_column, "_line").write.partitionBy(id_column).text(f"{staging}/files")
         first_millis = time.time_ns() // 10**6 - len(names)
         for millis, (number, name) in enumerate(sorted(names.items()), start=first_millis):
-            written = f"{staging}/files/{id_column}={number}"
-            (part,) = filesystem.child_names(spark, written)
-            filesystem.move_into_place(spark, f"{written}/{part}", f"{folder}/{name}", millis)
+            written, whole = f"{staging}/files/{id_column}={number}", f"{staging}/{number}"
+            parts = sorted(filesystem.child_names(spark, written), key=_part_number)
+            filesystem.join_files(spark, [f"{written}/{part}" for part in parts], whole)
+            filesystem.move_into_place(spark, whole, f"{folder}/{name}", millis)
     finally:
         release()
+
+
+def _part_number(name: str) -> tuple[int, int]:
+    """The task that wrote a part, and the part's place among that task's files."""
+    task, file = re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()
+    return int(task), int(file)

@@ -7,10 +7,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from postsieve import filesystem
 from postsieve.errors import MissingInputError, MissingLedgerError, UnusableFileError
-from postsieve.sources import csv_records
+from postsieve.session import configured
+from postsieve.sources import csv_lines, csv_records
 from postsieve.sources.csv_folder import RAW_FILES, latest_path, read_folder
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
+from postsieve.sources.named_csv import write_named_files
 from tests.helpers import bag, files, put_file, urls, values
 
 BOM = "\N{BYTE ORDER MARK}"
@@ -139,6 +142,44 @@ def test_a_ledger_survives_csv(spark, tmp_path, kept):
     assert bag(scan_ledger(spark, str(tmp_path / "ledger")), "job_url") == Counter(kept)
 
 
+def test_one_file_is_written_in_order_by_many_tasks(spark, tmp_path, monkeypatch, as_if_large):
+    parts, child_names = [], filesystem.child_names
+
+    def noting(*args) -> list[str]:
+        parts.extend(names := child_names(*args))
+        return names
+
+    monkeypatch.setattr(filesystem, "child_names", noting)
+    listed = [f"u{n}" for n in range(500)]
+    rows = urls(spark, *listed).withColumn("file", F.lit(0).cast("long"))
+    write_named_files(rows, "file", {0: "seen.csv"}, str(tmp_path), [F.col("job_url")])
+    lines = (tmp_path / "seen.csv").read_text().splitlines()
+    assert lines == [f'"{text}"' for text in ("job_url", *sorted(listed))]
+    assert len(parts) > 1
+
+
+def test_a_ledger_too_large_for_one_value_is_read(spark, tmp_path):
+    listed = [f"u{n}" + "\nmore" * (n % 3) for n in range(500)]
+    put_file(tmp_path, "seen.csv", "".join(f'"{url}"\n' for url in ("job_url", *listed)), 1)
+    limits = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    with configured(spark, dict.fromkeys(limits, "2000")):
+        assert values(scan_ledger(spark, str(tmp_path / "seen.csv")), "job_url") == listed
+
+
+def test_reading_by_lines_agrees_with_reading_whole_files(spark, tmp_path, monkeypatch):
+    rng, bits = random.Random(1), ["a", "é", '"', '"', '""', ",", "\n", "\n", "\r\n", "\r"]
+    headers = ["job_url\n", f'{BOM}\r\n"a\nb",job_url,c\r\n', "job_url,b,c\n", BOM, ""]
+    for n in range(80):
+        body = "".join(rng.choices(bits, k=rng.choice([0, 5, 20, 40])))
+        put_file(tmp_path, f"{n}.csv", headers[n % 5] + body, modified=1)
+    whole, whole_statuses = csv_records.stage_records(read_folder(spark, str(tmp_path)))
+
+    monkeypatch.setattr(csv_lines, "LINES_PER_STRETCH", 3)
+    records, statuses = csv_lines.scan_urls(spark, str(tmp_path))
+    assert bag(statuses) == bag(whole_statuses)
+    assert bag(records) == bag(whole, *records.columns)
+
+
 def test_a_hand_edited_ledger_is_read_by_its_header(spark, tmp_path):
     put_file(tmp_path, "seen.csv", f"{BOM}note,job_url\r\nx,a\r\n\r\ny,\r\n,b", modified=1)
     assert values(scan_ledger(spark, str(tmp_path / "seen.csv")), "job_url") == ["a", "b"]
