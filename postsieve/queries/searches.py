@@ -106,13 +106,12 @@ def feed_of_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.filter_recent(Tables(spark, data_dir).feed, AS_OF, DAILY_HOURS)
 
 
-def first_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try out one search, the first of the grid: all postings that answer it, tagged with it."""
+def tagged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting, whole, once for every search of the grid that it answers, tagged with it."""
     tables = Tables(spark, data_dir)
-    title = tables.titles.agg(F.min_by("search_title", "title_pos")).scalar()
-    location = tables.locations.agg(F.min_by("search_location", "location_pos")).scalar()
-    found = search.single_search(tables.feed, title, location)
-    return found.select("posting_id", *BATCH_COLUMNS)
+    hits = search.search_match(tables.feed, tables.spec)
+    tagged = search.tag_search(hits, F.col("search_title"), F.col("search_location"))
+    return tagged.select("posting_id", *BATCH_COLUMNS)
 
 
 def all_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,13 +151,11 @@ SELECT * EXCLUDE (as_of, hours_old)
 FROM (SELECT *, {sql.AS_OF} AS as_of, 24 AS hours_old FROM board_postings)
 WHERE {sql.IN_LOOK_BACK}"""
 
-FIRST_SEARCH = f"""
+TAGGED_POSTINGS = f"""
 SELECT posting_id, {sql.TAGGED_POSTING}
 FROM {sql.DISTINCT_FEED}
-JOIN (FROM search_locations ORDER BY location_pos LIMIT 1)
-    ON lower(location) = lower(search_location)
-JOIN (FROM search_titles ORDER BY title_pos LIMIT 1) ON contains(lower(title), lower(search_title))
-"""
+JOIN search_locations ON lower(location) = lower(search_location)
+JOIN search_titles ON contains(lower(title), lower(search_title))"""
 
 ALL_SEARCH_HITS = f"""
 SELECT title_pos, location_pos, search_title, search_location, posting_id, job_url, date_posted

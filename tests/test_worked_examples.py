@@ -251,3 +251,17 @@ def test_an_undated_posting_counts_until_twenty_lower_ids_are_listed(answer):
     runs = [run_on(1, 5), run_on(2, 0)]
     log = answer(cycles.run_cycle_log, *COUNTS, scrape_runs=runs, board_postings=feed)
     assert log == Counter([(1, 1, 1, 0, 1, 0, 0), (2, 1, 20, 0, 20, 0, 0)])
+
+
+def test_postings_are_tagged_with_every_search_that_they_answer(answer):
+    feed = [
+        posting(1, "a", title="Head Cook"),
+        posting(1, "a", title="Head Cook"),
+        posting(2, "b", location="BAY"),
+        posting(3, "c", title="Waiter"),
+    ]
+    columns = ("posting_id", "search_title", "search_location")
+    tables = {"board_postings": feed, "search_locations": [(1, "port"), (2, "Bay")]}
+    assert answer(searches.tagged_postings, *columns, **tables) == Counter(
+        [(1, "cook", "port"), (1, "head", "port"), (2, "cook", "Bay")]
+    )
