@@ -15,26 +15,44 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.documents import whole_row, whole_text, with_text
 from postsieve.llm.secret_examples import DICTIONARY
-from postsieve.llm.spans import any_of, bind, find_spans, replace_spans
+from postsieve.llm.spans import CONTEXT_CHARS, any_of, bind, find_spans, replace_spans
 from postsieve.llm.training import bounded_sample
 from postsieve.scratch import materialize
 
 MARKER = "<SECRET>"
 
-_ASSIGNMENT = r"""(?:=|:(?!//))[ \t]{0,4}+["']?+"""
+_CREDENTIAL = any_of("key token secret password passwd pwd bearer credential auth".split())
+# A word that names a credential, or the place after one that was itself the last candidate.
+_NAME = (
+    rf"(?:(?<!\w)(?=\w*?(?i:{_CREDENTIAL}))\w++"
+    rf"|\G(?<=(?i:{_CREDENTIAL})\w{{0,{CONTEXT_CHARS}}}))"
+)
+_GAP = r"""["']?+\s++"""
+_ASSIGNMENT = r"""(?:=|:(?!//))[ \t]*+["']?+"""
+_STATEMENT = r"""(?:(?i:is)\s++)?+["'`]?+"""
+_CHARACTER = r"""[^\s"'`,;:=<>]"""
+_VALUE = _CHARACTER + "{8,}+"
+# The start of any long token with a digit or an inner capital.
+_LONG = r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]|AKIA))"
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+_ASSIGNED = _ASSIGNMENT + _VALUE + "={0,2}"
+# A value without a sign must not swallow the start of another candidate.
+_STATED = (
+    rf"{_STATEMENT}(?!{_CHARACTER}*?(?:{_LONG}|{_PRIVATE_KEY})){_VALUE}(?:(?!{_ASSIGNED})=){{0,2}}"
+)
 _CANDIDATE = "|".join(
     (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]{1,32}-----)?",
-        _ASSIGNMENT + r"""[^\s"'`,;:=<>]{8,}+={0,2}""",
-        # Any long token with a digit or an inner capital.
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]|AKIA))"
-        r"[\w+/-]++(?:\.[\w-]{8,}+)*+(?:={1,2}+(?![\w+/-]))?",
+        _PRIVATE_KEY + r"[\w+/=\s]*+(?:-----END [A-Z ]{1,32}-----)?",
+        _ASSIGNED,
+        _LONG + r"[\w+/-]++(?:\.[\w-]{8,}+)*+(?:={1,2}+(?![\w+/-]))?",
+        rf"{_NAME}{_GAP}(?:{_ASSIGNED}|{_STATED})",
     )
 )
+# The part of a candidate that comes before its value.
+_LEAD = rf"^(?:\w*+{_GAP}(?:{_ASSIGNMENT}|{_STATEMENT})|{_ASSIGNMENT})"
 
 # How the keys of well-known providers begin.
 _BRANDED = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abp]-|eyJ|-----B)"
-_CREDENTIAL = any_of("key token secret password passwd pwd bearer credential auth".split())
 _PUBLIC = any_of("commit sha1 sha256 sha512 md5 hash checksum digest etag id uuid version".split())
 _SAMPLE = any_of("example dummy fake sample placeholder".split())
 
@@ -104,9 +122,10 @@ def _scanned(docs: DataFrame, model: SecretModel, path_column: str, threshold: f
         def described(parts: Column) -> Column:
             return _features(parts[0], parts[1], span["after"], path, model.dictionary)
 
-        lead = F.regexp_extract(span["value"], f"^{_ASSIGNMENT}", 0)
+        lead = F.regexp_extract(span["value"], _LEAD, 0)
         value, before = F.substr(span["value"], F.length(lead) + 1), F.concat(span["before"], lead)
-        features = bind(F.array(value, before), described)
+        # However far a value is indented or aligned, the forest sees it next to its name.
+        features = bind(F.array(value, F.regexp_replace(before, r"\s{2,}", " ")), described)
         start = span["start"] + F.length(lead)
         return F.struct(start.alias("start"), span["end"].alias("end"), features.alias("f"))
 

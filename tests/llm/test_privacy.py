@@ -76,6 +76,30 @@ def test_secrets_are_redacted_and_look_alikes_are_not(spark, model):
     assert runs_in_the_jvm(scanned)
 
 
+def test_short_secrets_are_found_after_a_credential_word_or_any_blanks(spark, model):
+    # Passwords and tokens that are made up for this test.
+    secrets = [
+        ("the password is {} for now", "Tr0ub4dor#3x"),
+        ("Authorization: Bearer {}", "x7Kq2Zp9Lm"),
+        ("my secret password is '{}'", "x7Kq2Zp9"),
+        ("password:" + " " * 60 + "{}", "Tr0ub4dor#3x"),
+        ("password" + " " * 60 + "=\t\t\t\t\t{}", "Tr0ub4dor#3x"),
+        ("auth password={}", "Tr0ub4dor#3x"),
+        ("a token ({}) leaked", f"ghp_{RANDOM[:36]}"),
+        ("the key {}", f"-----BEGIN PRIVATE KEY-----\n{RANDOM}\n-----END PRIVATE KEY-----"),
+    ]
+    harmless = [
+        "the password is incorrect.",
+        "a key difference between them",
+        "the author Jonathan wrote it",
+        "a secret (optional) can be given",
+        "the token well-known to all",
+    ]
+    texts = [*(frame.format(value) for frame, value in secrets), *harmless]
+    scanned = scan_secrets(documents(spark, texts), model)
+    assert values(scanned, "text") == [*(frame.format(MARKER) for frame, _ in secrets), *harmless]
+
+
 def test_the_forest_is_right_on_findings_that_it_never_saw(spark, model):
     fresh = starter_findings(spark, 7000).offset(6000)
     docs = fresh.select(
