@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from postsieve.llm import (
     byte_bpe,
     decontamination,
+    minhash,
+    periodic_runs,
     pii,
     quality,
     repeated_spans,
@@ -138,6 +140,29 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def resembling_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of 4-word shingles, and the least id that 80% overlaps lead to."""
+    docs = read_table(spark, sf_dir, "documents")
+    return minhash.near_duplicates(docs, minhash.Resemblance(shingle_words=4)).drop("document")
+
+
+def summarise_runs(found: DataFrame) -> DataFrame:
+    """From `find_periodic_runs`: the longest run, and digests of all runs and the kept words."""
+    listed = F.transform("runs", lambda run: F.printf(F.lit("%d,%d,%d\n"), *_run_fields(run)))
+    kept_words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    start, length, period = _run_fields(F.col("longest"))
+    return found.withColumn("longest", periodic_runs.longest_run("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(kept_words, " "), 256).alias("collapsed_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity. A quarter of the labels are held out, to measure it by."""
     docs = read_table(spark, sf_dir, "documents")
@@ -155,3 +180,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _listed(spans: Column, *fields: str) -> Column:
     spelled = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
     return F.array_join(spelled, ",")
+
+
+def _run_fields(run: Column) -> list[Column]:
+    return [run["start"], run["length"], run["period"]]
