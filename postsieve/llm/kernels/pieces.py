@@ -11,6 +11,11 @@ import xxhash
 
 from postsieve.llm.kernels.ragged import Ragged, ranges
 
+# The punctuation of ordinary prose, less the apostrophe, for which pre-tokenizers have own rules.
+PLAIN_MARKS = '!"(),-.:;?'
+# The lower-case Latin, Greek and Cyrillic letters.
+PLAIN_LETTERS = frozenset(c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll")
+
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,6 +119,26 @@ def split_chunks(texts: Ragged, is_blank: Callable[[str], bool] = is_space) -> P
     return _numbered(chunks, np.searchsorted(starts, texts.offsets))
 
 
+def split_pre_tokens(texts: Ragged) -> Pieces:
+    """Cut at ASCII white space, and cut plain words further into lower-case letters and marks.
+
+    A word is plain if it has only A to Z, `PLAIN_LETTERS` and `PLAIN_MARKS`. Others stay whole.
+    """
+    data = texts.values
+    spaces, capitals = mark_ascii(data, is_ascii_space), mark_ascii(data, str.isupper)
+    letters = capitals | mark(data, PLAIN_LETTERS.__contains__)
+    unusual = np.flatnonzero(~(spaces | letters | mark_ascii(data, PLAIN_MARKS.__contains__)))
+    opens, plain = mark_word_starts(texts, spaces), ~spaces
+    words = Ragged(data, np.append(np.flatnonzero(opens), len(data)))
+    whole = np.flatnonzero(np.bincount(words.row_at(unusual)))
+    plain[ranges(words.offsets[whole], words.lengths[whole])] = False
+
+    opens |= plain & (letters != np.roll(letters, 1))
+    lowered = (data | (plain & capitals).view(np.uint8) * 0x20)[~spaces]
+    pieces = Ragged(lowered, np.append(np.flatnonzero(opens[~spaces]), len(lowered)))
+    return _numbered(pieces, np.searchsorted(np.flatnonzero(opens), texts.offsets))
+
+
 def window_starts(rows: Ragged, width: int) -> Ragged:
     """The places in `rows.values` at which `width` values of one row follow each other."""
     counts = np.maximum(rows.lengths - width + 1, 0)

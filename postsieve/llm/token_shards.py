@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from postsieve.llm.blocks import Columns, blocks_of, map_batches
 from postsieve.llm.documents import whole_text
 from postsieve.llm.kernels.grammar import Grammar, compress
-from postsieve.llm.kernels.pieces import split_chunks
 from postsieve.llm.kernels.ragged import Ragged, offsets_of
-from postsieve.llm.vocabulary import Vocabulary, library_encoder
+from postsieve.llm.vocabulary import Vocabulary, text_encoder
 
 SHARD_SCHEMA = """
     part int, part_offset long, n_tokens long, first_doc_id long, last_doc_id long,
@@ -49,7 +48,8 @@ def write_shards(
 
     A shard holds the documents of about `shard_bytes` of text. A null or empty text is the end id
     alone. Every row is written: null ids come last, and equal ids in the order of a hash of their
-    texts. The texts are shuffled once.
+    texts. A text longer than a shard stays whole, other columns are ignored, and an empty table
+    gives a data set without shards. The texts are shuffled once.
     """
     if vocabulary.name.endswith(".model"):
         raise ValueError("shards need a .json or .tiktoken vocabulary")
@@ -57,7 +57,7 @@ def write_shards(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         written = 0
         for block in blocks_of(batches, "text", shard_bytes):
-            ids = library_encoder(vocabulary).apply(split_chunks(Ragged.from_arrow(block["text"])))
+            ids = text_encoder(vocabulary)(Ragged.from_arrow(block["text"]))
             ended = np.insert(ids.values, ids.offsets[1:], end_id)
             shard = {
                 "part": block["part"][0].as_py(),

@@ -1,17 +1,27 @@
 """Files of public tokenizers. They are read where the job starts and travel with its tasks."""
 
 import base64
+import codecs
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
+from string import ascii_letters, whitespace
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from postsieve.llm.kernels.pieces import Memo
+from postsieve.llm.kernels.pieces import (
+    PLAIN_LETTERS,
+    PLAIN_MARKS,
+    Memo,
+    split_chunks,
+    split_pre_tokens,
+)
 from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.worker_state import kept_between_tasks
 
@@ -20,6 +30,12 @@ MAX_FILE_BYTES = 64 << 20
 # How byte-level BPE vocabularies in the style of GPT-2 cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# How byte-level tokenizers spell bytes: printable ones as in Latin-1, the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(0x100)
+)
+
 _PROBE_CHUNKS = ("It's", " one", " of", " the", "  12", " 345,", "\n\nor", " so.", "\n (é)", " ")
 
 
@@ -84,6 +100,19 @@ def library_encoder(vocabulary: Vocabulary) -> Memo:
     return Memo(encode_all)
 
 
+@kept_between_tasks(maxsize=1)
+def text_encoder(vocabulary: Vocabulary) -> Callable[[Ragged], Ragged]:
+    """The ids that the library of a `.json` or `.tiktoken` file gives whole texts.
+
+    Three quarters of the library's time go into normalising and cutting text. For a tokenizer that
+    ignores case and white space, plain words are therefore cut by array operations and handed
+    straight to its model, once each however they are capitalised or punctuated.
+    """
+    if vocabulary.name.endswith(".json") and (memo := _pre_token_encoder(vocabulary.tokenizer())):
+        return lambda texts: memo.apply(split_pre_tokens(texts))
+    return lambda texts: library_encoder(vocabulary).apply(split_chunks(texts))
+
+
 @kept_between_tasks(maxsize=4)
 def byte_fallbacks(vocabulary: Vocabulary) -> np.ndarray:
     """For every id, whether it stands for raw bytes because the vocabulary lacks a character."""
@@ -97,3 +126,24 @@ def byte_fallbacks(vocabulary: Vocabulary) -> np.ndarray:
         tokenizer = vocabulary.tokenizer()
         texts = {token: tokenizer.decode([token]) for token in tokenizer.get_vocab().values()}
     return np.array(["�" in texts.get(token, "") for token in range(max(texts) + 1)])
+
+
+def _pre_token_encoder(tokenizer: Tokenizer) -> Memo | None:
+    """An encoder for `split_pre_tokens`, unless a trial shows that the tokenizer cuts otherwise."""
+
+    def encode_all(pieces: list[str]) -> Ragged:
+        merge, ids, ends = tokenizer.model.tokenize, [], [0]
+        for piece in pieces:
+            if PLAIN_LETTERS.issuperset(piece):
+                spelled, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTE_ALPHABET)
+                ids += [token.id for token in merge(spelled)]
+            else:
+                ids += tokenizer.encode(piece, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(ends))
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    parts = [*added, *PLAIN_LETTERS, *PLAIN_MARKS, PLAIN_MARKS, *whitespace, 3 * ascii_letters]
+    memo, trial = Memo(encode_all), " ".join(f"{part}The{part}s{part}{part}" for part in parts)
+    ids = memo.apply(split_pre_tokens(Ragged.from_arrow(pa.array([trial])))).values.tolist()
+    return memo if ids == tokenizer.encode(trial, add_special_tokens=False).ids else None

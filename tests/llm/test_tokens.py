@@ -22,7 +22,7 @@ from postsieve.llm.kernels.pieces import Memo, split_chunks
 from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.kernels.transducer import Transducer
 from postsieve.llm.kernels.utf8 import Utf8Stream
-from postsieve.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from postsieve.llm.vocabulary import SPLIT_PATTERN, Vocabulary, text_encoder
 from tests.helpers import bag, table, values
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 
@@ -199,6 +199,17 @@ def test_any_range_of_a_grammar_can_be_expanded(ids):
         assert grammar.expand(start, stop).tolist() == ids[start:stop]
 
 
+@pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
+def test_texts_cut_by_arrays_encode_as_the_library_encodes_them_whole(name):
+    rng, vocabulary = random.Random(5), Vocabulary.read(name)
+    parts = [*"aZsTJ'.,-(\"<|1 \n\x0b\x1c\xa0\u030c\u0338İ", "ll", "RE", "<|endoftext|>"]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
+    encoded = text_encoder(vocabulary)(Ragged.from_arrow(pa.array(texts)))
+    whole = Tokenizer.from_buffer(vocabulary.content).encode_batch(texts, add_special_tokens=False)
+    assert [row.tolist() for row in encoded.rows()] == [encoding.ids for encoding in whole]
+
+
 def test_shards_hold_odd_rows_in_order_and_give_single_documents(
     spark, tmp_path, word_vocabulary, word_ids, as_if_large
 ):
