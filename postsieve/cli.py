@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsieve import filesystem
 from postsieve.columns import SEARCH_COLUMNS, VIEW_COLUMNS
-from postsieve.errors import InputError, MissingInputError, UnusableFileError
+from postsieve.errors import BusyError, InputError, MissingInputError, UnusableFileError
 from postsieve.functions.dates import DAILY_HOURS, LOOK_BACKS, WEEKLY_HOURS
 from postsieve.operators.cleaning import sort_newest
 from postsieve.operators.search import SearchSpec
-from postsieve.plans import audit_trail, cycle, files, summaries
+from postsieve.plans import audit_trail, cycle, feed_ledger, files, in_place, summaries
 from postsieve.plans.publish import publish_runs
-from postsieve.plans.rebuild import History, rebuild_ledger
+from postsieve.plans.rebuild import History, rebuild_ledger, sync_raw_files
 from postsieve.plans.retry import retry_searches
 from postsieve.queries.catalogue import all_queries
 from postsieve.reports.views import preview_top, view_columns
 from postsieve.session import build_session
 from postsieve.sources.boards import BoardClient
-from postsieve.sources.csv_folder import LEDGER_FILE, read_files, read_folder
-from postsieve.sources.csv_records import latest_batch, scan_batch
+from postsieve.sources.csv_folder import LEDGER_FILE, DataFolder, read_files, read_folder
+from postsieve.sources.csv_records import scan_batch
+from postsieve.sources.daily_feed import DailyFeed
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from postsieve.sources.store import Store
 from postsieve.streaming.cycles import watch_folder
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("postsieve").setLevel(logging.INFO)
     try:
         options.job(build_session(), options)
-    except (InputError, AnalysisException) as error:
+    except (InputError, BusyError, AnalysisException) as error:
         print(f"postsieve: {error}", file=sys.stderr)
         return 1
     return 0
@@ -52,8 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def run_cycle(spark: SparkSession, options: Options) -> None:
     """Rebuild the ledger, search, store the batch, report what is new and remember it."""
     store = Store(spark, options.store)
-    source, spec, run = _search(store, options)
-    report = cycle.run_cycle(store, source, spec, run, _history(spark, options.data))
+    with store.lease.held():
+        source, spec, run = _search(store, options)
+        report = cycle.run_cycle(store, source, spec, run, _history(spark, options.data))
     _print_collection(store, run.run_id)
     preview_top(report.rows).show(truncate=False)
     if options.to:
@@ -64,8 +66,9 @@ def run_cycle(spark: SparkSession, options: Options) -> None:
 def collect(spark: SparkSession, options: Options) -> None:
     """Search and store the cleaned batch, without filtering it."""
     store = Store(spark, options.store)
-    source, spec, run = _search(store, options)
-    batch = cycle.collect(store, source, spec, run)
+    with store.lease.held():
+        source, spec, run = _search(store, options)
+        batch = cycle.collect(store, source, spec, run)
     _print_collection(store, run.run_id)
     preview_top(batch.rows).show(truncate=False)
     print(f"run {run.run_id}: stored {batch.n_rows} rows")
@@ -84,8 +87,10 @@ def retry(spark: SparkSession, options: Options) -> None:
     store, spec = Store(spark, options.store), _spec(spark, options.searches)
     errors = spark.read.parquet(options.errors) if options.errors else store.search_errors.read()
     runs = spark.read.parquet(options.runs) if options.runs else store.run_records()
-    feed, run_id = spark.read.parquet(options.feed), _run_id(store, options)
-    report = retry_searches(store, feed, spec.sites, errors, runs, run_id, spec.results_per_search)
+    feed, cap = spark.read.parquet(options.feed), spec.results_per_search
+    with store.lease.held():
+        run_id = _run_id(store, options)
+        report = retry_searches(store, feed, spec.sites, errors, runs, run_id, cap)
     print(f"run {run_id}: {report}")
 
 
@@ -95,24 +100,38 @@ def log(spark: SparkSession, options: Options) -> None:
 
 
 def seen(spark: SparkSession, options: Options) -> None:
-    """Create the ledger, or merge a data folder's raw files and CSV ledger into it."""
-    rebuild = rebuild_ledger(Store(spark, options.store), _history(spark, options.data))
+    """Create the ledger, or merge a data folder's new and changed raw files into it."""
+    if options.data:
+        rebuild = in_place.rebuild_folder(DataFolder(spark, options.data), _store(spark, options))
+    else:
+        rebuild = rebuild_ledger(_store(spark, options))
     is_total = rebuild.breakdown.kind != "file"
     _print_rows(rebuild.breakdown.orderBy(is_total, "source").select("source", "n_urls", "n_files"))
 
 
+def sync(spark: SparkSession, options: Options) -> None:
+    """Bring a store's ledger in step with a raw folder, and show the files that have changed."""
+    store = Store(spark, options.store)
+    changes = sync_raw_files(store, DataFolder(spark, options.data)).per_file()
+    shown = changes.select("path", "change", "status", "n_urls", "n_added")
+    _print_rows(shown.where("change != 'unchanged'").orderBy("path"))
+    print(f"the ledger has {store.ledger.size()} URLs")
+
+
 def filter_new(spark: SparkSession, options: Options) -> None:
     """Report and remember the unseen rows of the latest stored batch, or of CSV files."""
-    store = Store(spark, options.store)
+    store, paths, run_id = _store(spark, options), options.paths, options.run_id
     if options.data:
-        report = _filter_csv(store, read_folder(spark, options.data), options)
-    elif options.paths:
-        report = _filter_csv(store, read_files(spark, options.paths), options)
+        folder, at = DataFolder(spark, options.data), options.as_of or datetime.now()
+        report = in_place.filter_folder(folder, at, None if options.all else paths, store, run_id)
     elif options.all:
         raise MissingInputError("name the folder of these files with --data")
+    elif paths[1:]:
+        report = files.filter_files(store, read_files(spark, paths), paths, run_id)
+    elif paths:
+        report = files.filter_batch(store, scan_batch(read_files(spark, paths), *paths), run_id)
     else:
-        batch = None if options.run_id is None else store.batches.stored([options.run_id])
-        report = cycle.emit_new(store, batch)
+        report = cycle.emit_new(store, None if run_id is None else store.batches.stored([run_id]))
     print(report)
 
 
@@ -130,7 +149,7 @@ def watch(spark: SparkSession, options: Options) -> None:
 def view(spark: SparkSession, options: Options) -> None:
     """Show location, URL, company and title from a stored report or a CSV report."""
     if options.data:
-        rows = files.view_output(read_folder(spark, options.data), options.name)
+        rows = in_place.view_folder(DataFolder(spark, options.data), options.name)
     elif options.name:
         file = read_files(spark, [options.name])
         rows = view_columns(scan_batch(file, options.name, required=VIEW_COLUMNS))
@@ -178,9 +197,26 @@ def export(spark: SparkSession, options: Options) -> None:
     print(f"wrote {files.export_csv(report, [run_id], options.to).n_rows} rows of run {run_id}")
 
 
+def store_feed(spark: SparkSession, options: Options) -> None:
+    """Add a feed's postings to a copy that is stored by day, of which a run opens only its days."""
+    feed = DailyFeed(spark, options.to)
+    feed.add(spark.read.parquet(options.feed))
+    print(f"{options.to} has {len(feed.days() - {None})} days")
+
+
+def remember_feed(spark: SparkSession, options: Options) -> None:
+    """Add every URL of a feed to the ledger, under the day of its first listing."""
+    store = Store(spark, options.store)
+    feed_ledger.remember_feed(store, spark.read.parquet(options.feed))
+    print(f"the ledger has {store.ledger.size()} URLs")
+
+
 def compact_ledger(spark: SparkSession, options: Options) -> None:
-    """Bucket the ledger by URL now, instead of when its parts have piled up."""
-    Store(spark, options.store).ledger.compact(options.buckets)
+    """Merge the ledger's loose parts now, and list the folders that are no longer needed."""
+    ledger = Store(spark, options.store).ledger
+    for folder in ledger.compact(options.buckets):
+        print(f"superseded: {folder}")
+    print(f"the ledger has {ledger.size()} URLs in {len(ledger.layout().segments)} segments")
 
 
 def export_ledger(spark: SparkSession, options: Options) -> None:
@@ -217,19 +253,24 @@ def query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
-def _filter_csv(store: Store, folder: DataFrame, options: Options) -> cycle.Report:
-    if options.all or len(options.paths) > 1:
-        return files.filter_files(store, folder, options.paths or None, options.run_id)
-    records = scan_batch(folder, options.paths[0]) if options.paths else latest_batch(folder)
-    return files.filter_batch(store, records, options.run_id)
+def _store(spark: SparkSession, options: Options) -> Store | None:
+    """The store of a command that can also do with a data folder alone."""
+    if not options.store and not options.data:
+        raise MissingInputError("name a --store, a --data folder or both")
+    return Store(spark, options.store) if options.store else None
 
 
 def _search(
     store: Store, options: Options
 ) -> tuple[DataFrame | BoardClient, SearchSpec, cycle.Run]:
-    spark, client = store.spark, options.client
-    source = pkgutil.resolve_name(client) if client else spark.read.parquet(options.feed)
+    spark = store.spark
     run = cycle.Run(_run_id(store, options), options.as_of or datetime.now(), options.hours)
+    if options.client:
+        source = pkgutil.resolve_name(options.client)
+    elif (by_day := DailyFeed(spark, options.feed)).days():
+        source = by_day.recent(run.as_of, run.hours)
+    else:
+        source = spark.read.parquet(options.feed)
     return source, _spec(spark, options.searches), run
 
 
@@ -265,7 +306,7 @@ def _history(spark: SparkSession, data: str | None) -> History:
         return History()
     path = f"{data}/{LEDGER_FILE}"
     ledger = scan_ledger(spark, path, strict=False) if filesystem.exists(spark, path) else None
-    return History(read_folder(spark, data), ledger)
+    return History(DataFolder(spark, data), ledger)
 
 
 def _stored_report(store: Store, run_id: int | None) -> tuple[int, DataFrame]:
@@ -288,6 +329,7 @@ def _parser() -> argparse.ArgumentParser:
         "--errors": {"help": "a Parquet table of failed searches; by default the store's"},
         "--runs": {"help": "a Parquet table with each run's start and look-back"},
         "--searches": {"type": Path, "help": "a TOML file of searches"},
+        "--as-of": {"type": datetime.fromisoformat, "help": "the time; now by default"},
         "--to": {"help": "the folder to write"},
         "--run-id": {"type": int, "help": "a particular run; naming a finished run repeats it"},
     }
@@ -301,7 +343,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def searching(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub.add_argument("--searches", required=True, **shared["--searches"])
-        sub.add_argument("--as-of", type=datetime.fromisoformat, help="the time; now by default")
+        sub.add_argument("--as-of", **shared["--as-of"])
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--feed", **shared["--feed"])
         source.add_argument("--client", help="a board client, as module:function")
@@ -315,8 +357,9 @@ def _parser() -> argparse.ArgumentParser:
     command("clean", clean, "--store --results --runs")
     command("retry", retry, "--store --searches --feed", "--errors --runs --run-id")
     command("log", log, "--store")
-    command("seen", seen, "--store", "--data")
-    sub = command("filter", filter_new, "--store", "--data --run-id")
+    command("seen", seen, "", "--store --data")
+    command("sync", sync, "--store --data")
+    sub = command("filter", filter_new, "", "--store --data --run-id --as-of")
     sub.add_argument("paths", nargs="*", help="CSV files, within --data if that is given")
     sub.add_argument("--all", action="store_true", help="all raw files, from the oldest")
     command("resume", resume, "--store")
@@ -333,8 +376,10 @@ def _parser() -> argparse.ArgumentParser:
     command("summarise", summarise, "--store", "--results")
     command("screen", screen, "--store --results --to")
     command("export", export, "--store --to", "--run-id")
+    command("store-feed", store_feed, "--feed --to")
+    command("remember-feed", remember_feed, "--store --feed")
     sub = command("compact-ledger", compact_ledger, "--store")
-    sub.add_argument("--buckets", type=int, required=True, help="as many as shuffle partitions")
+    sub.add_argument("--buckets", type=int, help="rewrite all of it, into this many buckets")
     command("export-ledger", export_ledger, "--store --to")
     command("import-ledger", import_ledger, "--store").add_argument("path", help="a CSV ledger")
     command("import-history", import_history, "--data --to")

@@ -15,3 +15,7 @@ class MissingInputError(InputError):
 
 class UnusableFileError(InputError):
     """A file does not parse, or lacks a column that the job needs."""
+
+
+class BusyError(Exception):
+    """Another job is writing to the same store or data folder, or may have taken it over."""

@@ -1,8 +1,11 @@
-"""File metadata through the session's Hadoop settings, so any path that Spark reads will do."""
+"""File metadata through the session's Hadoop settings, so any path that Spark reads will do.
+
+Nothing here can remove a file or folder other than one that this process has made.
+"""
 
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +13,23 @@ from pyspark.sql import functions as F
 # How Hadoop prints the status of a file.
 _STATUS = r"(?s)\{path=(.*); isDirectory=false; length=(\d+);.*? modification_time=(\d+);"
 
+# The paths that this process has made through `making`, each with its scheme and host.
+_made_here: dict[str, str] = {}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _as_objects(spark: SparkSession, array):
+    """A Java array as an `Object[]`, for which alone Py4J finds the methods that take any array."""
+    lang, size = spark._jvm.java.lang, len(array)
+    objects = spark.sparkContext._gateway.new_array(lang.Object, size)
+    lang.System.arraycopy(array, 0, objects, 0, size)
+    return objects
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     filesystem, location = _locate(spark, path)
@@ -35,35 +49,45 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 
 def list_files(spark: SparkSession, glob: str) -> DataFrame:
-    """The `location`, `length` and modification `millis` of the files at or under a glob.
+    """The `location`, `size` and modification `millis` of the files at or under a glob.
 
-    The listing goes from Hadoop into a table within the JVM, with one call for each level.
+    The listing goes from Hadoop into a table within the driver's JVM, with one call for each level.
     """
     java, (filesystem, level) = spark._jvm.java, _locate(spark, glob)
     as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toStringArray
-
-    def as_objects(array):
-        objects = spark.sparkContext._gateway.new_array(java.lang.Object, len(array))
-        java.lang.System.arraycopy(array, 0, objects, 0, len(array))
-        return objects
-
     statuses = java.util.ArrayList()
     while found := filesystem.globStatus(level):
-        java.util.Collections.addAll(statuses, as_objects(as_text(as_objects(found))))
+        texts = as_text(_as_objects(spark, found))
+        java.util.Collections.addAll(statuses, _as_objects(spark, texts))
         level = level.suffix("/*")
     text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(statuses, text).toDF(), spark)
     location, *numbers = (F.regexp_extract("value", _STATUS, group) for group in (1, 2, 3))
     files = listed.where(location != "").select(location, *(n.try_cast("long") for n in numbers))
-    return files.toDF("location", "length", "millis")
+    return files.toDF("location", "size", "millis")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+    """The names directly inside a folder, fetched as one text; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    as_paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join
+    paths = join(_as_objects(spark, as_paths(filesystem.listStatus(location))), "///")
+    return [path.rpartition("/")[2] for path in paths.split("///") if path]
+
+
+def modification_times(spark: SparkSession, folder: str, prefix: str) -> dict[str, float]:
+    """When each file of a folder whose name has a prefix was modified, in seconds since 1970."""
+    filesystem, pattern = _locate(spark, f"{literally(f'{folder}/{prefix}')}*")
+    statuses = filesystem.globStatus(pattern) or ()
+    return {status.getPath().getName(): status.getModificationTime() / 1000 for status in statuses}
+
+
+def literally(path: str) -> str:
+    """A glob that matches just this path."""
+    return "".join(f"\\{character}" if character in "[]{}*?\\" else character for character in path)
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
@@ -78,12 +102,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path by which plain file calls reach this one; None on HDFS or an object store."""
+    filesystem, location = _locate(spark, path)
+    address = filesystem.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def move_into_place(spark: SparkSession, finished: str, path: str, modified_millis: int) -> None:
     """Give a finished file its name in one step, superseding an older edition of it."""
     (filesystem, source), (_, target) = _locate(spark, finished), _locate(spark, path)
-    if filesystem.getUri().getScheme() == "file":
-        # Leave Hadoop's checksum behind, or the file could not be read after an edit by hand.
-        filesystem = filesystem.getRawFileSystem()
+    # Leave Hadoop's checksum behind, or the file could not be read after an edit by hand.
+    filesystem = _without_checksums(filesystem)
     filesystem.setTimes(source, modified_millis, -1)
     if not filesystem.rename(source, target):
         option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
@@ -94,6 +124,11 @@ def move_into_place(spark: SparkSession, finished: str, path: str, modified_mill
         context.rename(source, target, options)
 
 
+def _without_checksums(filesystem):
+    is_local = filesystem.getUri().getScheme() == "file"
+    return filesystem.getRawFileSystem() if is_local else filesystem
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, location = _locate(spark, folder)
@@ -114,16 +149,63 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def create_mark(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists. Of several callers at once, only one is told True."""
+    if mounted := mounted_path(spark, path):
+        # Hadoop's local file system looks first and creates afterwards.
+        file = spark._jvm.java.io.File(mounted)
+        file.getParentFile().mkdirs()
+        return file.createNewFile()
+    filesystem, location = _locate(spark, path)
+    return filesystem.createNewFile(location)
+
+
+def renew_mark(spark: SparkSession, path: str) -> None:
+    """Write a mark that this process has made again, which updates its time on any file system."""
+    filesystem, location = _locate(spark, _made_here[path])
+    with closing(_without_checksums(filesystem).create(location, True)) as stream:
+        stream.write(b"\n")
+
+
 def join_files(spark: SparkSession, parts: Sequence[str], path: str) -> None:
-    """Stream the bytes of `parts`, in order, into a new file on the same file system."""
+    """Join some files of a folder, in order, into a new one in that folder.
+
+    HDFS does so by relinking their blocks. Elsewhere the bytes stream through the driver's JVM.
+    """
     filesystem, location = _locate(spark, path)
+    sources = [_locate(spark, part)[1] for part in parts]
+    if filesystem.hasPathCapability(location, "fs.capability.paths.concat"):
+        kind = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        listed = spark.sparkContext._gateway.new_array(kind, len(sources))
+        listed[:] = sources
+        filesystem.createNewFile(location)
+        filesystem.concat(location, listed)
+        return
     copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
     with closing(filesystem.create(location, False)) as whole:
-        for part in parts:
-            with closing(filesystem.open(_locate(spark, part)[1])) as stream:
+        for source in sources:
+            with closing(filesystem.open(source)) as stream:
                 copy(stream, whole, filesystem.getConf(), False)
 
 
+@contextmanager
+def making(spark: SparkSession, path: str) -> Iterator[None]:
+    """Note that the block creates a path, so that it can be removed. One that exists never can."""
+    is_new = not exists(spark, path)
+    yield
+    if is_new:
+        _made_here[path] = qualified_path(spark, path)
+
+
+def remove_if_made_here(spark: SparkSession, path: str) -> bool:
+    """Remove a path if this process created it within `making`, and tell whether it did."""
+    if (made := _made_here.pop(path, None)) is None:
+        return False
+    filesystem, location = _locate(spark, made)
+    filesystem.delete(location, True)
+    return True
+
+
 def make_temporary_folder(
     spark: SparkSession, parent: str, prefix: str
 ) -> tuple[str, Callable[[], None]]:

@@ -102,4 +102,6 @@ def record_of(values: Iterable[tuple[Column, DataType]]) -> Column:
             return text
         return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
-    return F.array_join(F.array(*(field(*typed) for typed in values)), ",", "")
+    fields = [field(*typed) for typed in values]
+    # A lone null must not make an empty line, which is no record.
+    return F.array_join(F.array(*fields), ",", "" if fields[1:] else '""')

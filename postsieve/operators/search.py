@@ -16,7 +16,7 @@ from postsieve.columns import SEARCH_COLUMNS
 from postsieve.frames import small_table
 from postsieve.functions.dates import LOOK_BACKS, first_day, moment
 from postsieve.operators.cleaning import clean_batch, distinct_postings, drop_undated, is_undated
-from postsieve.operators.joins import spread_join
+from postsieve.operators.joins import narrow_to, spread_join
 from postsieve.operators.ranking import first_per_group, number_rows, top_per_group
 from postsieve.operators.settings import contains_join, for_each, keep_listed, look_up
 from postsieve.scratch import materialize
@@ -106,17 +106,10 @@ def distinct_searches(titles: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def tag_search(rows: DataFrame, title: str | Column, location: str | Column) -> DataFrame:
-    """Record on each row the search that found it."""
+    """Record on each row the search that found it, in the place of any earlier tags."""
     return rows.withColumns({"search_title": F.lit(title), "search_location": F.lit(location)})
 
 
-def single_search(feed: DataFrame, title: str | Column, location: str | Column) -> DataFrame:
-    """The distinct postings, from any board and of any age, that answer one search, tagged."""
-    in_place = F.lower("location") == F.lower(F.lit(location))
-    found = feed.where(in_place & F.lower("title").contains(F.lower(F.lit(title))))
-    return tag_search(distinct_postings(found), title, location)
-
-
 def searched_sites(sites: DataFrame, exclude: Sequence[str] = EXCLUDED_SITES) -> DataFrame:
     """The configured sites that are really searched."""
     return sites.select("site").where(~F.col("site").isin(*exclude))
@@ -165,10 +158,13 @@ def match_titles(postings: DataFrame, spec: SearchSpec) -> DataFrame:
 
 def search_match(feed: DataFrame, spec: SearchSpec) -> DataFrame:
     """Each distinct posting, whole, with the positions and text of every search that it answers."""
-    matched = match_titles(with_match_keys(distinct_postings(feed)), spec)
-    locations = spec.keyed_locations()
+    postings = with_match_keys(distinct_postings(feed))
+    titles = spec.keyed_titles().withColumnRenamed("search_title", "_title")
+    locations = spec.keyed_locations().withColumnRenamed("search_location", "_location")
+    matched = contains_join(postings, "title_key", titles, "term", spread_by=["posting_id"])
     hits = spread_join(matched, locations, ["location_key"], "inner", spread_by=["posting_id"])
-    return hits.drop("term", "title_key", "location_key")
+    tagged = tag_search(hits, F.col("_title"), F.col("_location"))
+    return tagged.drop("term", "title_key", "location_key", "_title", "_location")
 
 
 def cap_per_search(
@@ -219,15 +215,19 @@ def count_per_search(hits: DataFrame, spec: SearchSpec, runs: DataFrame) -> Data
 
 
 def batch_of(hits: DataFrame, feed: DataFrame) -> DataFrame:
-    """The cleaned batch of each run of the hits: whole postings, tagged by their first search."""
+    """The cleaned batch of each run of the hits: whole postings, tagged by their first search.
+
+    The hits are read twice, and should be stored.
+    """
     run = ["run_id"] if "run_id" in hits.columns else []
     winners = clean_batch(hits, HIT_ORDER, [*run, "job_url"])
-    return _whole(winners.select(*run, "posting_id", *SEARCH_COLUMNS), feed)
+    return _whole(winners.select(*run, "posting_id", *SEARCH_COLUMNS), feed, hits)
 
 
 def collect_batch(feed: DataFrame, spec: SearchSpec, as_of: datetime, hours: int) -> DataFrame:
-    """The cleaned batch of one run, as one plan."""
-    return batch_of(run_hits(feed, spec, as_of, hours), filter_recent(feed, as_of, hours))
+    """The cleaned batch of one run."""
+    hits = materialize(run_hits(feed, spec, as_of, hours), "hits")
+    return batch_of(hits, filter_recent(feed, as_of, hours))
 
 
 def collect_retries(
@@ -249,7 +249,8 @@ def collect_retries(
     per_run = _within_runs(matched, failed_runs, search, results_per_search)
     best = cap_per_search(per_run, results_per_search, ["run_id", *search])
     winners = clean_batch(best.join(retries, ["run_id", *search]), [*retry, "hit_rank"])
-    return _whole(winners.select("posting_id", *retry), feed)
+    winners = materialize(winners.select("posting_id", *retry), "winners")
+    return _whole(winners, feed, winners)
 
 
 def posting_details(feed: DataFrame) -> DataFrame:
@@ -257,8 +258,10 @@ def posting_details(feed: DataFrame) -> DataFrame:
     return distinct_postings(feed).drop("listed_at")
 
 
-def _whole(winners: DataFrame, feed: DataFrame) -> DataFrame:
-    return posting_details(drop_undated(feed)).join(winners, "posting_id")
+def _whole(winners: DataFrame, feed: DataFrame, hits: DataFrame) -> DataFrame:
+    """The feed is narrowed to the hits as it is scanned, so no other description is shuffled."""
+    wanted = narrow_to(drop_undated(feed), hits, ["posting_id"])
+    return posting_details(wanted).join(winners, "posting_id")
 
 
 def _capped_and_located(matched: DataFrame, spec: SearchSpec, run: Sequence[str]) -> DataFrame:

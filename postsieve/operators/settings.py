@@ -12,10 +12,13 @@ from pyspark.sql.types import ArrayType
 
 from postsieve.frames import fits_broadcast
 from postsieve.operators.joins import join_on, spread_join
-from postsieve.operators.ranking import number_rows
+from postsieve.operators.ranking import first_per_group, number_rows
+from postsieve.scratch import materialize_with
 
 MAX_INLINE_ROWS = 512
 MAX_BROADCAST_ROWS = 100_000
+# A term is indexed by an n-gram of the first of these widths that it is long enough for.
+GRAM_WIDTHS = (16, 8, 4, 2, 1, 0)
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -66,29 +69,40 @@ def contains_join(
 ) -> DataFrame:
     """Pair each row with every row of `terms` whose `term` its `text` literally contains.
 
-    Many terms are not tried one by one. Each distinct text is cut into its substrings of the
-    lengths that terms have, and these are joined to the terms by equality.
+    Many terms are not tried one by one. Each is indexed under the n-gram of it that the fewest
+    other terms have, and a distinct text is tried only on the terms that its own n-grams lead to.
     """
     constant = _as_constant(terms)
     if constant is not None:
         return rows.select("*", F.inline(constant)).where(F.col(text).contains(F.col(term)))
 
-    lengths = terms.agg(F.collect_set(F.length(term))).scalar()
-    last_start = F.length(text) - F.col("_length") + 1
-    substrings = F.transform(
-        F.sequence(F.lit(1), last_start), lambda start: F.substring(text, start, "_length")
-    )
-    contained = (
-        rows.select(text)
-        .distinct()
-        .withColumn("_length", F.explode(lengths))
-        .where(last_start >= 1)
-        .select(text, F.explode(F.array_distinct(substrings)).alias(term))
-        .join(terms, term)
-    )
+    index, widths = _by_rarest_gram(terms, term)
+    probes = rows.select(text).distinct().withColumn("_width", F.explode(widths))
+    tried = look_up(_with_grams(probes, text), index, "_gram", "inner", spread_by=[text])
+    contained = tried.where(F.col(text).contains(F.col(term))).drop("_width", "_gram")
     return spread_join(rows, contained, [text], "inner", spread_by=spread_by)
 
 
+def _by_rarest_gram(terms: DataFrame, term: str) -> tuple[DataFrame, Column]:
+    """The terms, each with one `_gram`, and the widths of these. Longer grams are rarer."""
+    width = F.coalesce(*(F.when(F.length(term) >= width, width) for width in GRAM_WIDTHS))
+    grams = _with_grams(terms.select(term).distinct().withColumn("_width", width), term)
+    counts = grams.groupBy("_gram").count()
+    counted = spread_join(grams, counts, ["_gram"], "inner", spread_by=[term], counts=counts)
+    rarest = first_per_group(counted, [term], ["count", "_gram"]).drop("count")
+    index = join_on(terms, rarest, [term], "inner")
+    index, found = materialize_with(index, "terms", widths=F.collect_set("_width"))
+    return index.drop("_width"), F.lit(found["widths"]).cast("array<int>")
+
+
+def _with_grams(rows: DataFrame, text: str) -> DataFrame:
+    """Repeat each row with the hash `_gram` of every distinct stretch of `_width` characters."""
+    last_start = F.length(text) - F.col("_width") + 1
+    starts = F.sequence(F.lit(1), last_start)
+    grams = F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, "_width")))
+    return rows.where(last_start >= 1).withColumn("_gram", F.explode(F.array_distinct(grams)))
+
+
 def mark_containing(
     rows: DataFrame, text: str, terms: DataFrame, term: str, flag: str, *, spread_by: Sequence[str]
 ) -> DataFrame:

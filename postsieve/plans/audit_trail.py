@@ -7,9 +7,10 @@ from postsieve.operators.cleaning import removed_rows
 from postsieve.operators.history import posting_versions
 from postsieve.plans.cycle import run_sizes
 from postsieve.sources.batch_table import Stored
-from postsieve.sources.store import Store
+from postsieve.sources.store import Store, as_only_writer
 
 
+@as_only_writer
 def quarantine_removed(store: Store, results: DataFrame) -> Stored:
     """Store the rows that cleaning removes from each run, whole and with their reasons."""
     sizes = run_sizes(results)
@@ -17,6 +18,7 @@ def quarantine_removed(store: Store, results: DataFrame) -> Stored:
     return store.quarantine.write_all(removed_rows(results), list(sizes), [F.col("seq")], largest)
 
 
+@as_only_writer
 def store_versions(store: Store, feed: DataFrame) -> Stored:
     """Store the change history of the feed's postings, superseding earlier histories."""
     return store.versions.write_next(posting_versions(feed))

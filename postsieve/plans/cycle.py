@@ -32,7 +32,7 @@ from postsieve.scratch import materialize_with
 from postsieve.session import meanwhile
 from postsieve.sources.batch_table import Stored
 from postsieve.sources.boards import BoardClient, fetch_searches
-from postsieve.sources.store import OUTCOMES_SCHEMA, Store
+from postsieve.sources.store import OUTCOMES_SCHEMA, Store, as_only_writer
 
 log = logging.getLogger(__name__)
 
@@ -61,11 +61,13 @@ class Run:
 
 @dataclass(frozen=True)
 class Report:
-    """The stored new rows of a filter, and how many rows it was given."""
+    """The stored new rows of a filter, how many rows it was given, and how the ledger grew."""
 
     rows: DataFrame
     n_total: int
     n_new: int
+    ledger_before: int
+    ledger_after: int
 
     @property
     def n_seen(self) -> int:
@@ -73,16 +75,18 @@ class Report:
         return self.n_total - self.n_new
 
     def __str__(self) -> str:
-        return f"{self.n_total} rows: {self.n_seen} seen, {self.n_new} new"
+        ledger = f"the ledger went from {self.ledger_before} to {self.ledger_after}"
+        return f"{self.n_total} rows: {self.n_seen} seen, {self.n_new} new; {ledger}"
 
 
+@as_only_writer
 def collect(store: Store, source: DataFrame | BoardClient, spec: SearchSpec, run: Run) -> Stored:
     """Search a feed, or the live boards, and store the run's cleaned batch and its record."""
     runs = run.as_table(store.spark)
     if isinstance(source, DataFrame):
         hits = search.run_hits(source, spec, run.as_of, run.hours)
         hits, found = materialize_with(run.own(hits), "hits", n_hits=F.count("*"))
-        with meanwhile(store.spark, lambda: _record_hits(store, hits, spec, runs)):
+        with meanwhile(store.spark, lambda: _record_hits(store, hits, spec, runs, [run.run_id])):
             batch = search.batch_of(hits, search.filter_recent(source, run.as_of, run.hours))
             return store.write_raw_batch(run.own(batch), [run.run_id], found["n_hits"])
 
@@ -91,20 +95,22 @@ def collect(store: Store, source: DataFrame | BoardClient, spec: SearchSpec, run
         log.warning("%d searches failed, see %s", n_failed, store.search_errors.path)
     counts = store.search_counts.write(fetched.counts, run.run_id).rows
     firsts = run.own(dedup_keep_first(fetched.results, order))
-    _record(store, collection_totals(counts, firsts, runs), runs)
+    _record(store, collection_totals(counts, firsts, runs), runs, [run.run_id])
     return store.write_raw_batch(run.own(clean_batch(fetched.results, order)), [run.run_id])
 
 
+@as_only_writer
 def collect_all(store: Store, feed: DataFrame, spec: SearchSpec, runs: DataFrame) -> Stored:
     """`collect` for every recorded run with a valid look-back, in one pass over the feed."""
     valid = runs.where(F.col("hours_old").isin(*LOOK_BACKS))
-    hits = search.all_run_hits(feed, spec, valid)
+    hits, run_ids = search.all_run_hits(feed, spec, valid), run_ids_of(valid)
     hits, found = materialize_with(hits, "hits", n_hits=F.count("*"))
-    with meanwhile(store.spark, lambda: _record_hits(store, hits, spec, valid)):
+    with meanwhile(store.spark, lambda: _record_hits(store, hits, spec, valid, run_ids)):
         batches = label_runs(search.batch_of(hits, feed), valid)
-        return store.write_raw_batch(batches, run_ids_of(valid), found["n_hits"])
+        return store.write_raw_batch(batches, run_ids, found["n_hits"])
 
 
+@as_only_writer
 def store_results(store: Store, results: DataFrame, runs: DataFrame) -> Stored:
     """Clean what the boards returned, and store each run's labelled batch and its record."""
     n_found = run_sizes(results, runs)
@@ -120,10 +126,11 @@ def store_results(store: Store, results: DataFrame, runs: DataFrame) -> Stored:
         log.info("run %d: %d rows in, %d duplicates, %d undated, %d kept", *counts, n_kept)
         totals.append((*counts, None))
     schema = "run_id long, n_found long, n_duplicates long, n_undated long, n_empty_searches long"
-    _record(store, small_table(store.spark, schema, totals), runs)
+    _record(store, small_table(store.spark, schema, totals), runs, list(n_found))
     return stored
 
 
+@as_only_writer
 def write_report(store: Store, batch: Stored) -> Stored:
     """Store the unseen rows of stored batches, leaving the ledger as it is."""
     store.ledger.require()
@@ -133,12 +140,13 @@ def write_report(store: Store, batch: Stored) -> Stored:
     if "batch_label" in new.columns:
         new = new.withColumn("batch_label", report_label(F.col("batch_label")))
     report = store.write_new_batch(new, batch.ids, max(batch.sizes.values(), default=0))
-    if recorded := set(batch.ids) & set(store.runs.ids()):
+    if recorded := sorted(set(batch.ids) & set(store.runs.ids())):
         outcomes = [(n, batch.sizes[n] - report.sizes[n], report.sizes[n]) for n in recorded]
-        store.outcomes.write_all(small_table(store.spark, OUTCOMES_SCHEMA, outcomes))
+        store.outcomes.write_all(small_table(store.spark, OUTCOMES_SCHEMA, outcomes), recorded)
     return report
 
 
+@as_only_writer
 def emit_new(store: Store, batch: Stored | None = None) -> Report:
     """Report the unseen rows of stored batches, by default the latest, and then remember them.
 
@@ -150,12 +158,19 @@ def emit_new(store: Store, batch: Stored | None = None) -> Report:
         store.ledger.require()
         batch = store.batches.stored(store.batches.ids()[-1:])
     new = write_report(store, batch)
-    store.ledger.record(new.rows, new.ids)
-    report = Report(new.rows, batch.n_rows, new.n_rows)
+    return remember(store, new, new.rows, batch.n_rows)
+
+
+def remember(store: Store, new: Stored, keys: DataFrame, n_total: int) -> Report:
+    """Add the distinct `keys` of a stored report to the ledger, which finishes its runs."""
+    n_before = store.ledger.size()
+    n_added = store.ledger.record(keys, new.ids)
+    report = Report(new.rows, n_total, new.n_rows, n_before, n_before + n_added)
     log.info("filtered %s", report)
     return report
 
 
+@as_only_writer
 def run_cycle(
     store: Store,
     source: DataFrame | BoardClient,
@@ -171,6 +186,7 @@ def run_cycle(
     return emit_new(store, collect(store, source, spec, run))
 
 
+@as_only_writer
 def backfill(store: Store, results: DataFrame) -> Report:
     """Clean, store and filter all the runs in `results`, as if one by one but in a single pass."""
     sizes = run_sizes(results)
@@ -184,6 +200,7 @@ def unfinished_runs(store: Store) -> list[int]:
     return [run_id for run_id in store.batches.ids() if run_id not in finished]
 
 
+@as_only_writer
 def resume(store: Store) -> Report | None:
     """Finish the unfinished runs, if any, from the stored state alone."""
     run_ids = unfinished_runs(store)
@@ -202,15 +219,17 @@ def run_sizes(rows: DataFrame, runs: DataFrame | None = None) -> dict[int, int]:
     return dict(sorted(add_up(["run_id"], *tallies).collect()))
 
 
-def _record_hits(store: Store, hits: DataFrame, spec: SearchSpec, runs: DataFrame) -> None:
-    counts = store.search_counts.write_all(search.count_per_search(hits, spec, runs)).rows
+def _record_hits(
+    store: Store, hits: DataFrame, spec: SearchSpec, runs: DataFrame, run_ids: Sequence[int]
+) -> None:
+    counts = store.search_counts.write_all(search.count_per_search(hits, spec, runs), run_ids).rows
     firsts = dedup_keep_first(hits, search.HIT_ORDER, ["run_id", "job_url"])
-    _record(store, collection_totals(counts, firsts, runs), runs)
+    _record(store, collection_totals(counts, firsts, runs), runs, run_ids)
 
 
-def _record(store: Store, totals: DataFrame, runs: DataFrame) -> None:
+def _record(store: Store, totals: DataFrame, runs: DataFrame, run_ids: Sequence[int]) -> None:
     """Store the totals of some runs with their times and labels, if `runs` has those."""
     timed = runs.select("run_id", "started_at", "hours_old")
     labelled = batch_label(timed, look_back_kind(F.col("hours_old")), F.col("started_at"))
     labelled = labelled.withColumn("report_label", report_label(F.col("batch_label")))
-    store.runs.write_all(totals.join(labelled, "run_id", "left"))
+    store.runs.write_all(totals.join(labelled, "run_id", "left"), run_ids)

@@ -12,7 +12,7 @@ from postsieve.operators.cleaning import newest_first
 from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import distinct_keys, first_file_sightings
 from postsieve.operators.settings import keep_listed
-from postsieve.plans.cycle import Report
+from postsieve.plans.cycle import Report, remember
 from postsieve.reports.files import audit_files
 from postsieve.reports.views import view_columns
 from postsieve.scratch import materialize_with, write_table
@@ -26,11 +26,12 @@ from postsieve.sources.csv_records import (
     stage_records,
     with_types,
 )
-from postsieve.sources.store import Store
+from postsieve.sources.store import Store, as_only_writer
 
 log = logging.getLogger(__name__)
 
 
+@as_only_writer
 def filter_batch(store: Store, batch: DataFrame, run_id: int | None = None) -> Report:
     """Report and remember the unseen records of one file, from `scan_batch` or `latest_batch`.
 
@@ -49,6 +50,7 @@ def filter_batch(store: Store, batch: DataFrame, run_id: int | None = None) -> R
     return _report_and_remember(store, new, found["n_total"], run_id)
 
 
+@as_only_writer
 def filter_files(
     store: Store, files: DataFrame, paths: Sequence[str] | None = None, run_id: int | None = None
 ) -> Report:
@@ -74,19 +76,23 @@ def filter_files(
     return report
 
 
-def view_output(files: DataFrame, name: str | None = None) -> DataFrame:
+def view_output(
+    files: DataFrame, name: str | None = None, required: Sequence[str] = VIEW_COLUMNS
+) -> DataFrame:
     """Location, URL, company and title from a report file, by default the latest.
 
-    A bare file name is looked for in the output folder.
+    A bare file name is looked for in the output folder. Columns that the file lacks are null.
 
     Raises:
-        InputError: the file is missing or unusable, or lacks one of the four columns.
+        InputError: the file is missing or unusable, or lacks one of the `required` columns.
     """
     if name is None:
         path = latest_path(files, OUTPUT_FILES)
     else:
         path = name if "/" in name else f"output/{name}"
-    return view_columns(scan_batch(files, path, required=VIEW_COLUMNS))
+    records = scan_batch(files, path, required)
+    lacking = [column for column in VIEW_COLUMNS if column not in records.columns]
+    return view_columns(records.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))))
 
 
 def import_history(files: DataFrame, folder: str) -> DataFrame:
@@ -120,7 +126,4 @@ def audit_folder(files: DataFrame, folder: str) -> DataFrame:
 def _report_and_remember(store: Store, new: DataFrame, n_total: int, run_id: int) -> Report:
     new = new.withColumn("run_id", F.lit(run_id).cast("long"))
     stored = store.file_reports.write_all(new, [run_id], newest_first(new), n_total)
-    store.ledger.record(distinct_keys(stored.rows, ["run_id", "job_url"]), [run_id])
-    report = Report(stored.rows, n_total, stored.n_rows)
-    log.info("filtered %s", report)
-    return report
+    return remember(store, stored, distinct_keys(stored.rows, ["run_id", "job_url"]), n_total)

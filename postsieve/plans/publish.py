@@ -11,7 +11,8 @@ from postsieve.operators.cleaning import newest_first
 from postsieve.operators.novelty import ledger_merge
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.csv_folder import LEDGER_FILE
-from postsieve.sources.ledger_export import scan_ledger
+from postsieve.sources.lease import Lease
+from postsieve.sources.ledger_export import scan_ledger, write_ledger_file
 from postsieve.sources.named_csv import write_named_files
 from postsieve.sources.store import Store
 
@@ -31,19 +32,19 @@ def publish_runs(store: Store, folder: str, run_ids: Sequence[int] | None = None
     runs = sorted(labelled.select("run_id", "batch_label", "report_label").collect())
     if unknown := sorted(set(run_ids or ()) - {run.run_id for run in runs}):
         raise MissingInputError(f"{store.root} has no labels for run {unknown[0]}")
-    seen = _all_seen(store, f"{folder}/{LEDGER_FILE}")
 
-    _publish(store.batches, {run.run_id: run.batch_label for run in runs}, f"{folder}/raw")
-    _publish(store.reports, {run.run_id: run.report_label for run in runs}, f"{folder}/output")
-    numbered = seen.withColumn("file", F.lit(0).cast("long"))
-    write_named_files(numbered, "file", {0: LEDGER_FILE}, folder, [F.col("job_url")])
+    with Lease(store.spark, folder).held():
+        seen = _all_seen(store, f"{folder}/{LEDGER_FILE}")
+        _publish(store.batches, {run.run_id: run.batch_label for run in runs}, f"{folder}/raw")
+        _publish(store.reports, {run.run_id: run.report_label for run in runs}, f"{folder}/output")
+        write_ledger_file(seen, folder)
 
 
 def _all_seen(store: Store, ledger_file: str) -> DataFrame:
     seen = store.ledger.entries().select("job_url")
     if filesystem.exists(store.spark, ledger_file):
         seen = ledger_merge(seen, scan_ledger(store.spark, ledger_file))
-    return seen.where(F.col("job_url") != "")
+    return seen
 
 
 def _publish(table: BatchTable, labels: dict[int, str], folder: str) -> None:

@@ -1,22 +1,28 @@
-"""The `seen` job: bring everything that was seen before into the stored ledger."""
+"""The `seen` job: bring everything that was seen before into the stored ledger.
+
+The ledger keeps a manifest of the raw files that it has absorbed, so the work of a rebuild grows
+with the files that are new or changed, and not with all history.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postsieve.columns import FILES_SCHEMA
-from postsieve.frames import no_rows, small_table
+from postsieve.frames import small_table
 from postsieve.operators.cleaning import union_results
-from postsieve.operators.novelty import first_sightings, unseen_by_other_runs
+from postsieve.operators.novelty import distinct_keys, first_sightings
+from postsieve.operators.unions import add_up
 from postsieve.reports.files import breakdown_rows
 from postsieve.scratch import materialize
 from postsieve.session import meanwhile
 from postsieve.sources.batch_table import Stored
-from postsieve.sources.csv_folder import RAW_FILES
-from postsieve.sources.csv_records import indexed_urls, rejected, url_index
-from postsieve.sources.store import Store
+from postsieve.sources.csv_folder import Archive, DataFolder
+from postsieve.sources.csv_records import indexed_urls, rejected
+from postsieve.sources.manifest import Scan
+from postsieve.sources.store import Store, as_only_writer
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +34,37 @@ class History:
     """What was seen outside the store. Either part may be missing.
 
     Attributes:
-        files: a data folder, of which the raw files count.
+        files: a data folder, or a table of its files. The raw files count.
         ledger: an older ledger, as a table with `job_url`.
     """
 
-    files: DataFrame | None = None
+    files: DataFolder | DataFrame | None = None
     ledger: DataFrame | None = None
 
 
 NO_HISTORY = History()
 
 
+@dataclass(frozen=True)
+class Sync:
+    """What a sync found, and the part that it `added` to the ledger; None if it had no need to."""
+
+    scan: Scan
+    added: Stored | None
+
+    def per_file(self) -> DataFrame:
+        """The scan's files with `n_added`, each added URL counting for the least path that has it.
+
+        Ask before the ledger changes again, since a compaction may retire the added part.
+        """
+        credited = indexed_urls(self.scan.index).groupBy("job_url").agg(F.min("path").alias("path"))
+        if self.added:
+            credited = credited.join(self.added.rows, "job_url", "left_semi")
+        files = self.scan.files
+        counts = add_up(["path"], files.select("path"), credited.selectExpr("path", "1 AS n_added"))
+        return materialize(files.join(counts, "path").drop("scan"), "changes")
+
+
 @dataclass(frozen=True)
 class Rebuild:
     """What a rebuild found: the files that it skipped, and the URLs in each source."""
@@ -47,6 +73,34 @@ class Rebuild:
     breakdown: DataFrame
 
 
+@as_only_writer
+def sync_raw_files(
+    store: Store, files: DataFolder | DataFrame, older: DataFrame | None = None
+) -> Sync:
+    """Add the URLs of the usable raw files that are new or changed, and any `older` ones.
+
+    Unchanged files are not read, and the URLs of removed ones stay. Unusable files are skipped
+    whole and listed in `store.rejects`. The manifest is written last, so a sync that stops part-way
+    reads the same files again. If nothing has changed, nothing is written.
+    """
+    ledger = store.ledger
+    scan = ledger.manifest.scan(Archive(files) if isinstance(files, DataFrame) else files)
+    if not scan.has_changes:
+        return Sync(scan, None if older is None else ledger.absorb(older))
+    part = ledger.next_part()
+
+    def list_skipped() -> None:
+        if n_skipped := store.rejects.write(rejected(scan.files), part).n_rows:
+            log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(part))
+
+    with meanwhile(store.spark, list_skipped):
+        added = ledger.absorb(union_results([indexed_urls(scan.index), older]))
+        ledger.manifest.commit(scan)
+    log.info("added %d URLs to the ledger", added.n_rows)
+    return Sync(scan, added)
+
+
+@as_only_writer
 def absorb_history(store: Store, history: History = NO_HISTORY) -> None:
     """Add the URLs of the usable raw files and of the older ledger, and list the skipped files.
 
@@ -56,55 +110,45 @@ def absorb_history(store: Store, history: History = NO_HISTORY) -> None:
     """
     older = _older_state(store, history.ledger)
     if history.files is not None:
-        _absorb_files(store, history.files, older)
+        sync_raw_files(store, history.files, older)
     elif older is not None:
         store.ledger.absorb(older)
 
 
+@as_only_writer
 def rebuild_ledger(store: Store, history: History = NO_HISTORY) -> Rebuild:
-    """Do what `absorb_history` does, and also store how many URLs each source holds."""
-    if (older := _older_state(store, history.ledger)) is not None:
-        store.ledger.absorb(older)
-    # Entries are distinct, so the ledger's sizes need a count and no second shuffle.
-    n_before = store.ledger.entries().count()
-    files = no_rows(store.spark, FILES_SCHEMA) if history.files is None else history.files
-    index, added = _absorb_files(store, files)
+    """Do what `absorb_history` does, and also store how many URLs each source holds.
 
-    sizes = (added.n_rows + added.n_left_out.total(), n_before, n_before + added.n_rows)
+    The raw files are those of the last sync, which is this one if `history` has files.
+    """
+    ledger = store.ledger
+    absorb_history(store, History(ledger=history.ledger))
+    n_before = ledger.size()
+    sync = None if history.files is None else sync_raw_files(store, history.files)
+    if sync and sync.scan.number == 1:
+        n_raw = sync.added.n_rows + sync.added.n_left_out.total()
+    else:
+        n_raw = distinct_keys(ledger.manifest.urls()).count()
+
+    files, sizes = ledger.manifest.files(), (n_raw, n_before, ledger.size())
     totals = small_table(store.spark, "raw long, ledger long, total long", [sizes])
-    breakdown = store.breakdowns.write(breakdown_rows(index, totals), added.ids[0])
-    return Rebuild(rejected(index), breakdown.rows.drop("part"))
+    breakdown = store.breakdowns.write_next(breakdown_rows(files, totals))
+    return Rebuild(rejected(files), breakdown.rows.drop("edition"))
 
 
+@as_only_writer
 def record_runs(store: Store, batches: DataFrame, run_ids: Sequence[int]) -> None:
     """Add the missing URLs of cleaned batches to the ledger, each under its first run."""
-    new = first_sightings(unseen_by_other_runs(batches, store.ledger.entries()))
-    store.ledger.record(new, run_ids)
+    store.ledger.record(first_sightings(store.ledger.unseen(batches)), run_ids)
 
 
 def _older_state(store: Store, older_ledger: DataFrame | None) -> DataFrame | None:
     """Record the reported runs that the ledger lacks, and return what else it has to absorb."""
     run_ids = sorted(set(store.reports.ids()) - set(store.ledger.run_ids()))
+    if not run_ids and (older_ledger is not None or store.ledger.exists()):
+        return older_ledger
     if run_ids:
         record_runs(store, store.reports.read(run_ids, _RUN_URLS), run_ids)
-    elif older_ledger is not None or store.ledger.exists():
-        return older_ledger
     # What those runs held back was seen too, even if the ledger that said so is lost.
     batches = store.batches.read(set(run_ids) & set(store.batches.ids()), _RUN_URLS)
     return union_results([batches, older_ledger])
-
-
-def _absorb_files(
-    store: Store, files: DataFrame, older: DataFrame | None = None
-) -> tuple[DataFrame, Stored]:
-    """Return the `url_index` of the raw files, and the part that they and `older` URLs added."""
-    index, part = materialize(url_index(files, RAW_FILES), "urls"), store.ledger.next_part()
-
-    def list_skipped() -> None:
-        if n_skipped := store.rejects.write(rejected(index), part).n_rows:
-            log.warning("skipped %d files, see %s", n_skipped, store.rejects.folder(part))
-
-    with meanwhile(store.spark, list_skipped):
-        added = store.ledger.absorb(union_results([indexed_urls(index), older]))
-    log.info("added %d URLs to the ledger", added.n_rows)
-    return index, added

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from postsieve.operators.search import RESULTS_PER_SEARCH, collect_retries
 from postsieve.plans.cycle import Report, emit_new
-from postsieve.sources.store import Store
+from postsieve.sources.store import Store, as_only_writer
 
 
+@as_only_writer
 def retry_searches(
     store: Store,
     feed: DataFrame,

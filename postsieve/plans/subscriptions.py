@@ -10,7 +10,7 @@ from postsieve.frames import no_rows
 from postsieve.functions.dates import moment
 from postsieve.operators.saved_searches import collect_saved
 from postsieve.plans.cycle import Report, emit_new
-from postsieve.sources.store import Store
+from postsieve.sources.store import Store, as_only_writer
 
 USER_KEY_SCHEMA = "spec_id long, job_url string"
 
@@ -25,6 +25,7 @@ def open_user_store(spark: SparkSession, root: str) -> Store:
     return store
 
 
+@as_only_writer
 def run_saved_searches(
     store: Store, feed: DataFrame, specs: DataFrame, times: Sequence[datetime]
 ) -> Report:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from postsieve.operators import bloom, sketches
-from postsieve.sources.store import Store
+from postsieve.sources.store import Store, as_only_writer
 
 
+@as_only_writer
 def summarise_ledger(store: Store, ledger: DataFrame) -> None:
     """Store a Bloom filter and a distinct-count sketch of a ledger, superseding earlier ones."""
     store.ledger_filters.write_next(bloom.build_summary(ledger))
@@ -17,6 +18,7 @@ def screen_unseen(store: Store, rows: DataFrame) -> DataFrame:
     return bloom.screen_unseen(rows, store.ledger_filters.read_latest())
 
 
+@as_only_writer
 def summarise_runs(store: Store, results: DataFrame) -> None:
     """Store a sketch for each whole run in `results`, replacing only those runs."""
     store.run_sketches.write_all(sketches.run_sketches(results))

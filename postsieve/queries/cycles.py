@@ -9,12 +9,13 @@ from postsieve.columns import BATCH_COLUMNS, POSTING_COLUMNS, RESULT_COLUMNS, SE
 from postsieve.functions.dates import DAILY_HOURS, LOOK_BACKS, WEEKLY_HOURS
 from postsieve.operators.cleaning import clean_batch, clean_runs
 from postsieve.operators.novelty import new_postings
-from postsieve.plans import cycle, subscriptions
+from postsieve.plans import cycle, feed_ledger, subscriptions
 from postsieve.plans.current_postings import CurrentPostings
 from postsieve.plans.rebuild import History, absorb_history, record_runs
 from postsieve.plans.retry import retry_searches
 from postsieve.queries.common import AS_OF, fresh_store, seeded_store
 from postsieve.scratch import scratch_folder
+from postsieve.sources.daily_feed import DailyFeed
 from postsieve.sources.tables import Tables
 
 
@@ -95,6 +96,24 @@ def advance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.ledger.entries()
 
 
+def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after an append for each day of the feed, compacted on the way and at the end."""
+    tables = Tables(spark, data_dir)
+    store = seeded_store(tables)
+    feed_ledger.remember_feed(store, tables.feed)
+    store.ledger.compact()
+    return feed_ledger.first_days(store)
+
+
+def cycle_on_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed by day, and do a daily run that opens only its own days and the undated."""
+    tables, feed = Tables(spark, data_dir), DailyFeed(spark, scratch_folder(spark, "feed"))
+    feed.add(tables.feed)
+    run = cycle.Run(1, AS_OF, DAILY_HOURS)
+    report = cycle.run_cycle(seeded_store(tables), feed.recent(AS_OF, run.hours), tables.spec, run)
+    return report.rows.select("posting_id", *BATCH_COLUMNS)
+
+
 def upsert_current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest details of every posting: stored up to the last run, which is then merged in."""
     results = Tables(spark, data_dir).results

@@ -89,6 +89,16 @@ WITH {sql.NEW_ROWS}
 SELECT job_url, NULL::BIGINT AS first_run_id FROM {sql.SEEN}
 UNION SELECT job_url, run_id FROM new_rows WHERE job_url IS NOT NULL"""
 
+COMPACT_LEDGER = f"""
+SELECT job_url, NULL::DATE AS first_day FROM {sql.SEEN}
+UNION
+SELECT job_url, min(listed_at)::DATE FROM board_postings ANTI JOIN seen_jobs USING (job_url)
+WHERE job_url IS NOT NULL GROUP BY job_url"""
+
+CYCLE_ON_DAILY_FEED = f"""
+WITH {sql.DAILY_SEARCH}
+SELECT posting_id, {sql.TAGGED_POSTING} FROM collected ANTI JOIN seen_jobs USING (job_url)"""
+
 UPSERT_CURRENT_POSTINGS = f"""
 WITH {sql.BATCHES}
 SELECT {sql.POSTING}, first_run_id, last_run_id, n_runs

@@ -109,9 +109,7 @@ def feed_of_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def tagged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting, whole, once for every search of the grid that it answers, tagged with it."""
     tables = Tables(spark, data_dir)
-    hits = search.search_match(tables.feed, tables.spec)
-    tagged = search.tag_search(hits, F.col("search_title"), F.col("search_location"))
-    return tagged.select("posting_id", *BATCH_COLUMNS)
+    return search.search_match(tables.feed, tables.spec).select("posting_id", *BATCH_COLUMNS)
 
 
 def all_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from postsieve.operators.joins import spread_join
 from postsieve.operators.novelty import unseen
 from postsieve.operators.unions import add_up, stack, url_membership
 from postsieve.sources.csv_folder import OUTPUT_FILES, RAW_FILES, matches
-from postsieve.sources.csv_records import indexed_urls, inspect_files, url_index
+from postsieve.sources.csv_records import file_facts, indexed_urls, inspect_files, url_index
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -47,12 +47,12 @@ def header_drift(files: DataFrame) -> DataFrame:
     per_column = (
         inspect_files(files.where(matches(RAW_FILES)))
         .where(F.col("status") == "ok")
-        .select("modified_at", "header", F.posexplode(n_filled).alias("index", "n_values"))
+        .select("*", F.posexplode(n_filled).alias("index", "n_values"))
         .withColumns({"column_name": F.get("header", "index"), "position": F.col("index") + 1})
         .where(F.array_position("header", F.col("column_name")) == F.col("position"))
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("n_files"),
+            F.count_if(F.col("first_record") == 0).alias("n_files"),
             F.min("position").alias("min_position"),
             F.max("position").alias("max_position"),
             F.sum("n_values").alias("n_values"),
@@ -71,23 +71,28 @@ def source_breakdown(index: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Sources overlap, so the counts need not add up. The `raw` row counts unusable files too.
     """
-    totals = url_membership(in_raw=indexed_urls(index), in_ledger=ledger).agg(
+    totals = source_totals(url_membership(in_raw=indexed_urls(index), in_ledger=ledger))
+    return breakdown_rows(file_facts(index), totals)
+
+
+def source_totals(urls: DataFrame) -> DataFrame:
+    """One row with how many distinct URLs are `in_raw` files, `in_ledger`, and there in total."""
+    return urls.agg(
         F.count_if("in_raw").alias("raw"),
         F.count_if("in_ledger").alias("ledger"),
         F.count("*").alias("total"),
     )
-    return breakdown_rows(index, totals)
 
 
-def breakdown_rows(index: DataFrame, totals: DataFrame) -> DataFrame:
-    """Lay out a `source_breakdown` whose `raw`, `ledger` and `total` counts are one known row."""
-    per_file = index.where(F.col("status") == "ok").select(
+def breakdown_rows(files: DataFrame, totals: DataFrame) -> DataFrame:
+    """Lay out a `source_breakdown` from `file_facts` and `source_totals`."""
+    per_file = files.where(F.col("status") == "ok").select(
         F.lit("file").alias("kind"),
         F.col("path").alias("source"),
-        F.size("urls").cast("long").alias("n_urls"),
+        "n_urls",
         F.lit(1).cast("long").alias("n_files"),
     )
-    n_files = F.when(F.col("kind") == "raw", index.agg(F.count("*")).scalar())
+    n_files = F.when(F.col("kind") == "raw", files.agg(F.count("*")).scalar())
     overall = totals.unpivot([], ["raw", "ledger", "total"], "kind", "n_urls")
     return per_file.unionByName(overall.withColumns({"source": F.col("kind"), "n_files": n_files}))
 

@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 from postsieve import filesystem
 from postsieve.errors import MissingInputError
 from postsieve.frames import no_rows, quoted
+from postsieve.scratch import materialize
 
 # CSV that spreadsheets open and that reads back unchanged. Spark's defaults would trim spaces,
 # escape quotes with a backslash, drop NUL characters and split records at quoted line breaks.
@@ -33,6 +36,18 @@ ROWS_PER_TASK = 200_000
 # A frequency sketch with this many counters counts the rows of up to as many batches exactly.
 MAX_BATCHES_PER_WRITE = 99_999
 
+_RECORDS = "_commits"
+_IS_RECORDED = "_RECORDED"
+_BEING_REPLACED = -1
+
+
+class _Record(NamedTuple):
+    """What an attempt has stored of a batch. It is the name of an empty file."""
+
+    batch_id: int
+    attempt: int
+    n_rows: int
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -60,20 +75,32 @@ class Stored:
 class BatchTable:
     """Batches under `path/<id_column>=<id>`, for one writer at a time.
 
-    Spark stages a write and moves each folder into place when the job commits. A failed write
-    therefore leaves the stored batches as they were, and writing a batch again is always safe.
+    A batch counts only once it has a commit record, which is made after Spark has moved its folder
+    into place. A folder that was half moved, as it can be on an object store, is therefore ignored.
+    A write that fails before that leaves the stored batches as they were, and writing a batch again
+    is always safe. If the table `is_disposable`, the process that writes a batch can `discard` it.
     """
 
     spark: SparkSession
     path: str
     id_column: str = "run_id"
     file_format: str = "parquet"
+    is_disposable: bool = False
+
+    def sizes(self) -> dict[int, int]:
+        """The rows of each complete batch, in ascending order of ids. It takes no job."""
+        prefix, names = f"{self.id_column}=", filesystem.child_names(self.spark, self.path)
+        ids = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        if ids and _IS_RECORDED not in names:
+            # Folders that were written without any records are taken as they are.
+            counts = self.read(ids).groupBy(self.id_column).count().collect()
+            return dict.fromkeys(ids, 0) | dict(counts)
+        recorded = {record.batch_id: record.n_rows for record in self._records()} if ids else {}
+        return {n: recorded[n] for n in ids if recorded.get(n, _BEING_REPLACED) != _BEING_REPLACED}
 
     def ids(self) -> list[int]:
-        """The ids of the stored batches, empty ones included, in ascending order."""
-        prefix = f"{self.id_column}="
-        names = filesystem.child_names(self.spark, self.path)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        """The ids of the complete batches, empty ones included, in ascending order."""
+        return list(self.sizes())
 
     def folder(self, batch_id: int) -> str:
         """The folder of one batch, which any reader of the file format can open."""
@@ -89,16 +116,15 @@ class BatchTable:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.options(basePath=self.path, **FORMAT_OPTIONS[self.file_format])
-        rows = reader.load(folders, self.file_format, schema)
+        rows = reader.load(list(map(filesystem.literally, folders)), self.file_format, schema)
         return rows.withColumn(self.id_column, F.col(self.id_column).cast("long"))
 
     def stored(self, ids: Sequence[int]) -> Stored:
         """Open batches that an earlier job wrote."""
-        if missing := sorted(set(ids) - set(self.ids())):
-            raise MissingInputError(f"{self.folder(missing[0])} does not exist")
-        rows = self.read(ids)
-        counts = rows.groupBy(self.id_column).count().collect()
-        return Stored(rows, dict.fromkeys(ids, 0) | dict(counts))
+        sizes = self.sizes()
+        if missing := sorted(set(ids) - set(sizes)):
+            raise MissingInputError(f"{self.folder(missing[0])} does not exist or is incomplete")
+        return Stored(self.read(ids), {batch_id: sizes[batch_id] for batch_id in ids})
 
     def read_latest(self) -> DataFrame:
         """The batch with the greatest id, without that id. There must be one."""
@@ -135,15 +161,46 @@ class BatchTable:
         `largest` bounds the rows of any one batch, if the caller knows. `keep` names a flag, which
         is not stored; the rows in which it is false are counted and left out.
         """
-        if len(ids) > MAX_BATCHES_PER_WRITE:
-            raise ValueError(f"write at most {MAX_BATCHES_PER_WRITE} batches at a time")
+        complete = self._keep_records()
+        if not ids or len(ids) > MAX_BATCHES_PER_WRITE or complete.intersection(ids):
+            # Computing the rows is what usually fails, so that comes before any batch is touched.
+            rows = materialize(rows, "batches")
+            ids = ids or [found for (found,) in rows.select(self.id_column).distinct().collect()]
+
+        ids, sizes, n_left_out = sorted(ids), {}, Counter()
+        for start in range(0, len(ids), MAX_BATCHES_PER_WRITE):
+            some = ids[start : start + MAX_BATCHES_PER_WRITE]
+            within = F.col(self.id_column).between(some[0], some[-1])
+            self._record(dict.fromkeys(complete.intersection(some), _BEING_REPLACED))
+            with self._making(map(self.folder, some)):
+                placed = self._placed(rows if some == ids else rows.where(within), order, largest)
+                written, left_out = self._write(placed, some, order, keep)
+            self._record(written)
+            sizes, n_left_out = sizes | written, n_left_out + left_out
+        kept = rows.drop(keep) if keep else rows
+        stored = self.read(sorted(sizes), kept.schema).selectExpr(*map(quoted, kept.columns))
+        return Stored(stored, sizes, n_left_out)
+
+    def discard(self, ids: Sequence[int]) -> list[int]:
+        """Remove those of some batches that this process has written, and return the others."""
+        left = [n for n in ids if not filesystem.remove_if_made_here(self.spark, self.folder(n))]
+        if gone := set(ids) - set(left):
+            for record in self._records():
+                if record.batch_id in gone:
+                    filesystem.remove_if_made_here(self.spark, self._record_path(record))
+        return left
+
+    def _write(
+        self, rows: DataFrame, ids: Sequence[int], order: Sequence[Column], keep: str | None
+    ) -> tuple[dict[int, int], Counter[int]]:
+        """Have Spark replace the folders of some batches; count the kept and the other rows."""
         tally, counted = Observation(), [keep, f"NOT {keep}"] if keep else ["true"]
         counts = (F.expr(self._count_by_id(condition, ids)) for condition in counted)
-        placed = self._placed(rows, order, largest).observe(tally, F.array(*counts).alias("counts"))
+        kept = rows.observe(tally, F.array(*counts).alias("counts"))
         if keep:
-            rows, placed = rows.drop(keep), placed.where(keep).drop(keep)
+            kept = kept.where(keep).drop(keep)
         (
-            self._writer(placed.sortWithinPartitions(self.id_column, *order))
+            self._writer(kept.sortWithinPartitions(self.id_column, *order))
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.id_column)
             .save(self.path)
@@ -152,10 +209,38 @@ class BatchTable:
             {batch_id: n for batch_id, n in pairs if batch_id is not None and n}
             for pairs in tally.get["counts"]
         )
-        self._write_empty(rows, sorted(set(ids) - set(sizes)))
-        sizes = dict.fromkeys(ids, 0) | sizes
-        stored = self.read(sorted(sizes), rows.schema).selectExpr(*map(quoted, rows.columns))
-        return Stored(stored, sizes, Counter(*left_out))
+        if empty := sorted(set(ids) - set(sizes)):
+            self._write_empty(no_rows(self.spark, kept.schema), empty)
+        return dict.fromkeys(ids, 0) | sizes, Counter(*left_out)
+
+    def _keep_records(self) -> set[int]:
+        """From now on, let no batch count without its record. Returns the complete batches."""
+        sizes, flag = self.sizes(), f"{self.path}/{_IS_RECORDED}"
+        if not sizes or not filesystem.exists(self.spark, flag):
+            self._record(sizes)
+            filesystem.create_mark(self.spark, flag)
+        return set(sizes)
+
+    def _records(self) -> list[_Record]:
+        """All records, so ordered that a batch's latest comes last."""
+        names = filesystem.child_names(self.spark, f"{self.path}/{_RECORDS}")
+        return sorted(_Record(*map(int, name.split("_"))) for name in names)
+
+    def _record(self, sizes: Mapping[int, int]) -> None:
+        attempts = {record.batch_id: record.attempt for record in self._records()} if sizes else {}
+        records = (_Record(n, attempts.get(n, 0) + 1, n_rows) for n, n_rows in sizes.items())
+        with self._making(paths := list(map(self._record_path, records))):
+            for path in paths:
+                filesystem.create_mark(self.spark, path)
+
+    def _record_path(self, record: _Record) -> str:
+        return f"{self.path}/{_RECORDS}/{'_'.join(map(str, record))}"
+
+    def _making(self, paths: Iterable[str]) -> ExitStack:
+        noting = ExitStack()
+        for path in paths if self.is_disposable else ():
+            noting.enter_context(filesystem.making(self.spark, path))
+        return noting
 
     def _placed(self, rows: DataFrame, order: Sequence[Column], largest: float) -> DataFrame:
         if not order:
@@ -173,10 +258,9 @@ class BatchTable:
 
     def _write_empty(self, like: DataFrame, ids: Sequence[int]) -> None:
         """One job makes the first empty batch, and further new ones are copies of it."""
-        existing = set(self.ids()) if ids[1:] else set()
         for batch_id in ids:
-            if batch_id == ids[0] or batch_id in existing:
-                self._writer(like.drop(self.id_column).limit(0)).save(self.folder(batch_id))
+            if batch_id == ids[0] or filesystem.exists(self.spark, self.folder(batch_id)):
+                self._writer(like.drop(self.id_column)).save(self.folder(batch_id))
             else:
                 filesystem.copy_folder(self.spark, self.folder(ids[0]), self.folder(batch_id))
 

@@ -1,103 +1,132 @@
-"""A table that only grows and is looked up by key, and that stays cheap to look up."""
+"""A table that grows by many small parts and is looked up by key, and that stays cheap to look up.
+
+Compaction is size-tiered. Loose parts are merged into a segment, and an older segment joins a merge
+only once the rows after it are twice its own. Small appends therefore never rewrite a large base, a
+row is rewritten a logarithmic number of times, and there are logarithmically many segments.
+"""
 
 import math
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from postsieve import filesystem
 from postsieve.operators.unions import stack
 from postsieve.sources.batch_table import BatchTable
+from postsieve.sources.segments import Segment, Segments
 
-# Parts are compacted once there are more than this many,
-MAX_LOOSE_PARTS = 24
-# or once they take more than this, and more than a quarter of what is compacted already.
-MAX_LOOSE_BYTES = 1 << 30
-BUCKET_BYTES = 128 << 20
+# Loose parts are merged once there are more than this many, or once they have more rows than this.
+MAX_LOOSE_PARTS = 8
+MAX_LOOSE_ROWS = 500_000
+# A segment is merged again once the rows after it are this many times its own.
+GROWTH = 2
+# About 100 MB of URLs.
+BUCKET_ROWS = 4_000_000
 
 
-class _Compaction(NamedTuple):
-    """A bucketed copy of the parts up to `last_part`. Its name serves for its folder and table."""
+class Layout(NamedTuple):
+    """Where a table's rows are: in `segments`, from the oldest, and in the `loose` parts since."""
 
-    last_part: int
-    n_buckets: int
-    token: str
+    segments: list[Segment]
+    loose: dict[int, int]
 
-    @classmethod
-    def named(cls, name: str) -> "_Compaction":
-        _, last_part, n_buckets, token = name.split("_")
-        return cls(int(last_part), int(n_buckets), token)
+    @property
+    def n_rows(self) -> int:
+        return sum(segment.n_rows for segment in self.segments) + sum(self.loose.values())
 
     @property
-    def name(self) -> str:
-        return f"ledger_{self.last_part}_{self.n_buckets}_{self.token}"
+    def parts(self) -> range:
+        """The numbers from the first part to the last."""
+        ends = [end for segment in self.segments for end in (segment.first_part, segment.last_part)]
+        ends += self.loose
+        return range(min(ends, default=0), max(ends, default=-1) + 1)
+
+
+def n_left_alone(segment_sizes: Sequence[int], n_loose_rows: int) -> int:
+    """How many of the oldest segments stay as they are when the loose parts are merged."""
+    for place, size in enumerate(segment_sizes):
+        if size * GROWTH <= sum(segment_sizes[place + 1 :]) + n_loose_rows:
+            return place
+    return len(segment_sizes)
 
 
-@dataclass(frozen=True)
 class CompactingTable:
-    """Numbered `parts`, most of which are read from one copy in `folder` that is bucketed by `key`.
+    """Numbered `parts`, most of which are read from the merged segments in `folder`.
 
-    A batch of any size is joined to that copy without shuffling it, and thousands of small parts
-    are no longer opened. Spark keeps bucketing in its catalog, so the copy is registered there as
-    an external table. A part must not be written again once it is compacted.
+    A segment takes the place of its sources only once it is complete, so a compaction can stop at
+    any point. A part must not be written again once it is merged.
     """
 
-    parts: BatchTable
-    folder: str
-    schema: str
-    key: Sequence[str]
-
-    def sections(self, before: float = math.inf) -> list[DataFrame]:
-        """The rows of the parts `before` a number: the latest copy, if any, and the parts since."""
-        copy, loose = self._layout(before)
-        since = self.parts.read(loose, self.schema).drop(self.parts.id_column)
-        return [self._open(copy), since] if copy else [since]
+    def __init__(self, parts: BatchTable, folder: str, schema: str, key: Sequence[str]):
+        self.parts = parts
+        self.schema = schema
+        self.key = key
+        self._segments = Segments(parts.spark, folder, schema, key)
+
+    def layout(self, before: float = math.inf) -> Layout:
+        """Where the parts `before` a number are. It takes a few listings and no job."""
+        sizes, segments, covered_from = self.parts.sizes(), [], before
+        for segment in self._segments.all():
+            if segment.last_part < covered_from and self._segments.is_complete(segment):
+                segments.insert(0, segment)
+                covered_from = segment.first_part
+        merged = segments[-1].last_part if segments else -math.inf
+        return Layout(segments, {part: n for part, n in sizes.items() if merged < part < before})
+
+    def sections(self, before: float = math.inf, near: DataFrame | None = None) -> list[DataFrame]:
+        """The rows of the parts `before` a number: each large segment, and then all the rest.
+
+        If `near` has few rows, the large segments give little more than the rows with its keys.
+        """
+        layout = self.layout(before)
+        large = [s for s in layout.segments if s.n_rows > MAX_LOOSE_ROWS or s.n_buckets > 1]
+        rest = self._rows(layout._replace(segments=[s for s in layout.segments if s not in large]))
+        found = self._segments.look_up(large, near) if large and near is not None else None
+        return [*map(self._segments.read, large), rest] if found is None else [found, rest]
 
     def compact_if_due(self, before: float = math.inf) -> None:
-        """Compact the parts `before` a number if the loose ones have become many or large."""
-        spark, (copy, loose) = self.parts.spark, self._layout(before)
-        loose_bytes = sum(filesystem.size_of(spark, self.parts.folder(part)) for part in loose)
-        if len(loose) <= MAX_LOOSE_PARTS and loose_bytes <= MAX_LOOSE_BYTES:
-            return
-        copied_bytes = filesystem.size_of(spark, self._folder_of(copy)) if copy else 0
-        if len(loose) > MAX_LOOSE_PARTS or loose_bytes > copied_bytes / 4:
-            by_size = (loose_bytes + copied_bytes) // BUCKET_BYTES
-            self.compact(max(by_size, spark.sparkContext.defaultParallelism), before)
-
-    def compact(self, n_buckets: int, before: float = math.inf) -> None:
-        """Copy the parts `before` a number, of which there must be one, into buckets."""
-        last_part = max(part for part in self.parts.ids() if part < before)
-        copy = _Compaction(last_part, n_buckets, uuid.uuid4().hex)
-        (
-            stack(*self.sections(before))
-            .repartition(n_buckets, *self.key)
-            .write.bucketBy(n_buckets, *self.key)
-            .sortBy(*self.key)
-            .saveAsTable(copy.name, "parquet", path=self._folder_of(copy))
-        )
-
-    def _layout(self, before: float) -> tuple[_Compaction | None, list[int]]:
-        """The latest complete copy of parts before a number, and the parts between the two."""
-        spark, parts = self.parts.spark, [part for part in self.parts.ids() if part < before]
-        copies = map(_Compaction.named, filesystem.child_names(spark, self.folder))
-        for copy in sorted((copy for copy in copies if copy.last_part < before), reverse=True):
-            if filesystem.exists(spark, f"{self._folder_of(copy)}/_SUCCESS"):
-                return copy, [part for part in parts if part > copy.last_part]
-        return None, parts
-
-    def _open(self, copy: _Compaction) -> DataFrame:
-        """Read a copy, declaring it anew if the catalog did not outlive its session."""
-        key = ", ".join(self.key)
-        self.parts.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {copy.name} ({self.schema}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {copy.n_buckets} BUCKETS "
-            "LOCATION :folder",
-            {"folder": self._folder_of(copy)},
-        )
-        return self.parts.spark.table(copy.name)
-
-    def _folder_of(self, copy: _Compaction) -> str:
-        return filesystem.qualified_path(self.parts.spark, f"{self.folder}/{copy.name}")
+        """Merge the loose parts `before` a number if they have become many or large.
+
+        What a merge supersedes is retired by the next call, which lets running readers finish.
+        """
+        layout = self.layout(before)
+        if layout.segments:
+            self.retire()
+        if len(layout.loose) > MAX_LOOSE_PARTS or sum(layout.loose.values()) > MAX_LOOSE_ROWS:
+            self.compact(before)
+
+    def compact(self, before: float = math.inf) -> None:
+        """Merge the loose parts `before` a number, if any, and the segments that they outgrow."""
+        segments, loose = self.layout(before)
+        if not segments and (first := min(loose, default=None)) is not None:
+            # The first part is usually an imported base, which later merges are to leave alone.
+            if loose[first] > GROWTH * (sum(loose.values()) - loose[first]):
+                self._merge(Layout([], {first: loose.pop(first)}))
+        if loose:
+            n_kept = n_left_alone([segment.n_rows for segment in segments], sum(loose.values()))
+            self._merge(Layout(segments[n_kept:], loose))
+
+    def rewrite(self, n_buckets: int) -> None:
+        """Merge everything, of which there must be a part, into a chosen number of buckets."""
+        self._merge(self.layout(), n_buckets)
+
+    def retire(self) -> list[str]:
+        """Remove the superseded parts and segments that this process wrote, and name the others.
+
+        Nothing reads those folders any more, so their owner may delete them.
+        """
+        current = self.layout().segments
+        merged = current[-1].last_part if current else -math.inf
+        parts = [part for part in self.parts.ids() if part <= merged]
+        segments = [segment for segment in self._segments.all() if segment not in current]
+        left = [segment for segment in segments if not self._segments.discard(segment)]
+        parts = self.parts.discard(parts)
+        return [*map(self.parts.folder, parts), *map(self._segments.folder, left)]
+
+    def _merge(self, sources: Layout, n_buckets: int | None = None) -> None:
+        n_buckets = n_buckets or 1 << (sources.n_rows // BUCKET_ROWS).bit_length()
+        self._segments.write(self._rows(sources), sources.parts, sources.n_rows, n_buckets)
+
+    def _rows(self, sources: Layout) -> DataFrame:
+        loose = self.parts.read(sources.loose, self.schema).drop(self.parts.id_column)
+        return stack(*map(self._segments.read, sources.segments), loose)

@@ -1,11 +1,15 @@
 """A data folder of CSV files as a table with one row per file: `path`, `modified_at`, `content`.
 
 The file jobs take such a table, so they run alike on a real folder, on a stream of arriving files
-and on a folder that was archived into Parquet. Paths are relative to the folder.
+and on a folder that was archived into Parquet. Paths are relative to the folder, and times in UTC.
+
+Real files also have their `size`. One that is too large for a single task has no `content` but a
+`location`, from which `csv_records` reads it with many.
 """
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +17,11 @@ from pyspark.sql import functions as F
 from postsieve import filesystem
 from postsieve.columns import FILES_SCHEMA
 from postsieve.errors import MissingInputError
-from postsieve.frames import no_rows
-from postsieve.operators.joins import spread_join
+from postsieve.filesystem import literally
+from postsieve.frames import no_rows, small_table
+from postsieve.operators.joins import narrow_to
 from postsieve.operators.unions import stack
-from postsieve.scratch import materialize
+from postsieve.sources.listing import list_files
 
 # Where a data folder keeps its batches, its reports and its ledger.
 RAW_FILES = "raw/jobs_*.csv"
@@ -26,7 +31,66 @@ LEDGER_FILE = "seen_jobs.csv"
 # By default a stream would pass over a file that is a week older than the newest it has seen.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+# A larger file is read by many tasks, which takes more steps.
+WHOLE_FILE_BYTES = 32 << 20
+# Up to this many files are opened by name. More are picked out of a scan of the whole folder.
+MAX_NAMED_FILES = 20_000
+
+_REAL_FILES_SCHEMA = f"{FILES_SCHEMA}, size long, location string"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
+
+@dataclass(frozen=True)
+class DataFolder:
+    """A real folder, of which a job can list the files and then open only those that it needs."""
+
+    spark: SparkSession
+    root: str
+
+    def listing(self, glob: str) -> DataFrame:
+        """The `path`, `modified_at` and `size` of the files that match. None is opened."""
+        files = list_files(self.spark, f"{self.root}/{glob.rpartition('/')[0]}")
+        return _described(files, self.root).where(matches(glob))
+
+    def read(self, glob: str, listed: DataFrame | None = None) -> DataFrame:
+        """The files that match, or just those that are `listed`, which is a part of the listing."""
+        if listed is None:
+            return read_folder(self.spark, self.root).where(matches(glob))
+        millis = F.expr(f"timestampdiff(MILLISECOND, {_EPOCH}, modified_at)")
+        named = listed.select("path", "size", millis).take(MAX_NAMED_FILES + 1)
+        if len(named) > MAX_NAMED_FILES:
+            return _only(self.read(glob), listed)
+        root = filesystem.qualified_path(self.spark, self.root)
+        empty = [(f"{root}/{path}", size, millis) for path, size, millis in named if not size]
+        empty = small_table(self.spark, "location string, size long, millis long", empty)
+        filled = [f"{root}/{path}" for path, size, _ in named if size]
+        return stack(_with_content(self.spark, self.root, filled), _empty_ones(empty, self.root))
+
+    def latest(self, glob: str) -> DataFrame:
+        """The matching file that was modified last, as a table of one file or of none."""
+        return self.read(glob, _latest_first(self.listing(glob)).limit(1))
+
+
+@dataclass(frozen=True)
+class Archive:
+    """A table of files, to be used like a `DataFolder`."""
+
+    files: DataFrame
+
+    def listing(self, glob: str) -> DataFrame:
+        """The `path`, `modified_at` and `size` of the files that match. None is parsed."""
+        return self.read(glob).select("path", "modified_at", "size")
+
+    def read(self, glob: str, listed: DataFrame | None = None) -> DataFrame:
+        """The files that match, or just those that are `listed`, which is a part of the listing."""
+        files = with_sizes(self.files).where(matches(glob))
+        return files if listed is None else _only(files, listed)
+
+
+def with_sizes(files: DataFrame) -> DataFrame:
+    """A table of files with the `size` of each in bytes."""
+    return files if "size" in files.columns else files.withColumn("size", _content_size())
 
 
 def matches(glob: str) -> Column:
@@ -37,102 +101,94 @@ def matches(glob: str) -> Column:
 
 def latest_path(files: DataFrame, glob: str) -> str:
     """The matching file modified last, whatever its name says; ties go to the greatest path."""
-    candidates = files.where(matches(glob)).orderBy(F.desc("modified_at"), F.desc("path"))
-    latest = candidates.select("path").first()
+    latest = _latest_first(files.where(matches(glob))).select("path").first()
     if latest is None:
         raise MissingInputError(f"no file matches {glob}")
     return latest.path
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files under `root`, with times in UTC. A missing folder has no files.
+    """All files under `root`, or the one file there. A missing folder has no files.
 
     A filter on `path` is applied to the listing, so the files that it excludes are never opened.
     """
     if not filesystem.exists(spark, root):
-        return no_rows(spark, FILES_SCHEMA)
-    listing = spark.read.load(_literally(root), "binaryFile", recursiveFileLookup=True)
-    return _relative(_located(listing), root).unionByName(zero_byte_files(spark, root))
-
-
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The `text` of every line under `root` with its line break, read by many tasks per file.
-
-    `offset` and then `line` give the order within a `path`. A byte-order mark is left out.
-    """
-    scanned = spark.read.text(_literally(root), lineSep="\n", recursiveFileLookup=True).select(
-        _relative_path(spark, _location(), root).alias("path"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    lines, place = materialize(scanned, "lines"), F.struct("offset", "line")
-    # Only a file's size, with or without three bytes of mark, shows if its last line has a break.
-    lacks_break = (F.max("size") - F.sum(F.octet_length("value") + 1)).isin(-1, 2)
-    ends = lines.groupBy("path").agg(F.when(lacks_break, F.max(place)).alias("unbroken"))
-    lines = spread_join(lines, materialize(ends, "files"), ["path"], "inner", spread_by=["line"])
-    ending = F.when(place == F.col("unbroken"), "").otherwise("\n")
-    text = F.concat(F.make_valid_utf8("value"), ending)
-    return lines.select("path", "offset", "line", text.alias("text"))
+        return no_rows(spark, _REAL_FILES_SCHEMA)
+    return stack(_with_content(spark, root, [root]), _empty_ones(list_files(spark, root), root))
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Single files from anywhere, each under the path by which it is named here.
+def read_files(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> DataFrame:
+    """Single files from anywhere, or from `root`, each under the path by which it is named here.
 
     Raises:
         MissingInputError: one of the paths is not a file.
     """
-    for path in paths:
-        if not filesystem.is_file(spark, path):
-            raise MissingInputError(f"the file {path} does not exist")
-    return stack(*(read_folder(spark, path).withColumn("path", F.lit(path)) for path in set(paths)))
+    places = {path: f"{root}/{path}" if root else path for path in paths}
+    for place in places.values():
+        if not filesystem.is_file(spark, place):
+            raise MissingInputError(f"the file {place} does not exist")
+    return stack(*(read_folder(spark, places[p]).withColumn("path", F.lit(p)) for p in places))
 
 
 def watch_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    """The raw files of a folder as a stream; no other file is opened.
+    """The listing of a folder's raw files as a stream, less the empty ones. No file is opened.
 
     Each must appear whole, by a rename. A delivery has all that have arrived, because Spark would
     cut between files of equal time in no particular order.
     """
     name = RAW_FILES.rpartition("/")[2]
     reader = spark.readStream.options(pathGlobFilter=name, **WATCH_OPTIONS)
-    listing = reader.load(f"{_literally(root)}/{RAW_FILES}", "binaryFile", _BINARY_SCHEMA)
-    return _relative(_located(listing), root).where(matches(RAW_FILES))
+    arriving = reader.load(f"{literally(root)}/{RAW_FILES}", "binaryFile", _BINARY_SCHEMA)
+    return _described(_located(arriving), root).where(matches(RAW_FILES))
 
 
-def zero_byte_files(spark: SparkSession, root: str, glob: str = "") -> DataFrame:
-    """The empty files at or under `glob`. Spark gives no row for them."""
-    empty = filesystem.list_files(spark, f"{_literally(root)}/{glob}").where("length = 0")
-    files = _relative(empty.withColumn("content", F.lit("")), root)
-    return files.where(~F.col("path").rlike(r"(?:\A|/)[_.]"))
+def scanned_location() -> Column:
+    """Where the file that a scanned row comes from is, in the form that Spark's readers take."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def _literally(path: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+def _content_size() -> Column:
+    return F.octet_length("content").cast("long")
 
 
-def _location() -> Column:
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+def _latest_first(files: DataFrame) -> DataFrame:
+    return files.orderBy(F.desc("modified_at"), F.desc("path"))
+
 
+def _only(files: DataFrame, listed: DataFrame) -> DataFrame:
+    return narrow_to(files, listed, ["path"]).join(listed, "path", "left_semi")
 
-def _located(listing: DataFrame) -> DataFrame:
-    return listing.select(
-        _location().alias("location"),
-        F.unix_millis("modificationTime").alias("millis"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+
+def _with_content(spark: SparkSession, root: str, places: Sequence[str]) -> DataFrame:
+    """The files at or under some places. Spark gives no row for an empty one."""
+    if not places:
+        return no_rows(spark, _REAL_FILES_SCHEMA)
+    globs = list(map(literally, places))
+    files = _located(spark.read.load(globs, "binaryFile", recursiveFileLookup=True))
+    limit = min(WHOLE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    return stack(
+        _described(files.where(F.col("size") <= limit), root, content),
+        _described(files.where(F.col("size") > limit), root, F.col("location")),
     )
 
 
-def _relative_path(spark: SparkSession, location: Column, root: str) -> Column:
-    prefix = filesystem.absolute_path(spark, root).rstrip("/") + "/"
-    without_host = F.regexp_replace(location, r"\A[^/]*:(?://[^/]*)?", "")
-    return F.substr(without_host, F.lit(len(prefix) + 1))
+def _empty_ones(files: DataFrame, root: str) -> DataFrame:
+    empty = _described(files.where(F.col("size") == 0), root, F.lit("").alias("content"))
+    return empty.where(~F.col("path").rlike(r"(?:\A|/)[_.]"))
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    millis = F.unix_millis("modificationTime")
+    return scan.withColumns({"location": scanned_location(), "size": scan.length, "millis": millis})
 
 
-def _relative(files: DataFrame, root: str) -> DataFrame:
+def _described(files: DataFrame, root: str, *further: Column) -> DataFrame:
+    prefix = filesystem.absolute_path(files.sparkSession, root).rstrip("/") + "/"
+    without_host = F.regexp_replace("location", r"\A[^/]*:(?://[^/]*)?", "")
     return files.select(
-        _relative_path(files.sparkSession, F.col("location"), root).alias("path"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL 1 MILLISECOND").alias("modified_at"),
-        "content",
+        F.substr(without_host, F.lit(len(prefix) + 1)).alias("path"),
+        F.expr(f"{_EPOCH} + millis * INTERVAL 1 MILLISECOND").alias("modified_at"),
+        "size",
+        *further,
     )

@@ -1,59 +1,91 @@
-"""Reading the URLs of CSV files of any size, each file by many tasks.
+"""Cutting CSV files of any size into records, each file by many tasks.
 
 Whether a line starts a record depends on whether the lines before it leave a quote open. So each
 stretch of lines is traced both ways, as if entered outside a quote (0) and inside one (1). One row
 per stretch then settles which way is true and how many records came before.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from postsieve.filesystem import literally
 from postsieve.functions import csv_text
 from postsieve.operators.joins import spread_join
 from postsieve.operators.unions import stack
 from postsieve.scratch import materialize
-from postsieve.sources.csv_folder import read_folder, read_lines
+from postsieve.sources.csv_folder import scanned_location
 
 LINES_PER_STRETCH = 1000
+RECORDS_PER_ROW = 500
 
-_STRETCH = ["path", "offset", "stretch"]
+_STRETCH = ["location", "offset", "stretch"]
 _WAYS = (0, 1)
 
 
-def scan_urls(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The `path`, `record_no` and `job_url` of all records, and every file's `path` and `status`.
-
-    `root` is a file or a folder. Numbers and statuses are those of `csv_records.cut_records`, and
-    an unusable file gives no records.
-    """
-    records, cut_off = _records(read_lines(spark, root))
-    fields, is_header = F.col("fields"), F.col("record_no") < 0
-    headers = records.where(is_header).select("path", fields.alias("header"))
-    widths = records.groupBy("path").agg(F.max(F.size(fields)).alias("width"))
-    files = read_folder(spark, root).select("path")
+def inspect_large_files(files: DataFrame) -> DataFrame | None:
+    """What `csv_records.inspect_files` gives, for the files with a `location`; None if none has."""
+    if "location" not in files.columns:
+        return None
+    large = files.where(F.col("location").isNotNull()).drop("content")
+    if not (locations := {location for (location,) in large.select("location").collect()}):
+        return None
+    scan = files.sparkSession.read.text(sorted(map(literally, locations)), lineSep="\n")
+    records, cut_off = _records(_lines(scan))
+
+    fields, number = csv_text.split_fields(F.col("record")), F.col("record_no")
+    header = F.transform(fields, csv_text.field_value).alias("header")
+    headers = records.where(number < 0).select("location", header)
+    widths = records.groupBy("location").agg(F.max(F.size(fields)).alias("width"))
     for facts in (cut_off, headers, widths):
-        files = files.join(facts, "path", "left")
-
-    position = F.array_position("header", "job_url").cast("int")
+        large = large.join(facts, "location", "left")
     status = (
         F.when(F.col("is_cut_off") | (F.col("width") > F.size("header")), "malformed")
         .when(F.isnull("header"), "empty")
-        .when(position > 0, "ok")
+        .when(F.array_contains("header", "job_url"), "ok")
         .otherwise("no_key")
     )
-    files = materialize(files.select("path", status.alias("status"), position.alias("at")), "files")
-    usable = files.where(F.col("status") == "ok")
-    kept = spread_join(records, usable, ["path"], "inner", spread_by=["record_no"])
-    url = F.get(fields, F.col("at") - 1).alias("job_url")
-    return kept.where(~is_header).select("path", "record_no", url), files.drop("at")
+    large = materialize(large.withColumn("status", status), "files")
+
+    first_record = (number - number % RECORDS_PER_ROW).alias("first_record")
+    texts = F.sort_array(F.collect_list(F.struct(number, "record")))["record"].alias("records")
+    rows = records.where(number >= 0).groupBy("location", first_record).agg(texts)
+    usable = large.where(F.col("status") == "ok")
+    rows = spread_join(rows, usable, ["location"], "inner", spread_by=["first_record"])
+    filled = usable.join(records.where(number == 0), "location", "left_semi")
+    no_records = F.when(F.col("status") == "ok", F.array()).cast("array<string>")
+    rest = large.join(filled, "path", "left_anti")
+    return stack(rows, rest.withColumns({"first_record": F.lit(0), "records": no_records}))
+
+
+def _lines(scan: DataFrame) -> DataFrame:
+    """The `text` of every line of a text scan, with its line break and without a byte-order mark.
+
+    `offset` and then `line` give the order within a `location`.
+    """
+    scanned = scan.select(
+        scanned_location().alias("location"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    lines, place = materialize(scanned, "lines"), F.struct("offset", "line")
+    # Only a file's size, with or without three bytes of mark, shows if its last line has a break.
+    lacks_break = (F.max("size") - F.sum(F.octet_length("value") + 1)).isin(-1, 2)
+    ends = lines.groupBy("location").agg(F.when(lacks_break, F.max(place)).alias("unbroken"))
+    ends = materialize(ends, "files")
+    lines = spread_join(lines, ends, ["location"], "inner", spread_by=["line"])
+    ending = F.when(place == F.col("unbroken"), "").otherwise("\n")
+    text = F.concat(F.make_valid_utf8("value"), ending)
+    return lines.select("location", "offset", "line", text.alias("text"))
 
 
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `fields` of each record, numbered from the header's -1, and if a file `is_cut_off`."""
+    """The text of each `record`, numbered from the header's -1, and if a file `is_cut_off`."""
     traced = materialize(_traced(lines), "lines")
     stretches = materialize(_stretches(traced), "stretches")
     sound = stretches.where(~F.col("is_cut_off"))
-    way, key = F.col("way"), ["path", "record_no"]
+    way, key = F.col("way"), ["location", "record_no"]
     placed = spread_join(traced, sound, _STRETCH, "inner", spread_by=["line"])
     placed = placed.withColumn("record_no", F.col("n_earlier") + F.col("n_begun")[way] - 2)
 
@@ -61,10 +93,9 @@ def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     whole = placed.where(~is_piece & ~_is_blank()).select(*key, "text")
     pieces = F.sort_array(F.collect_list(F.struct("offset", "line", "text")))["text"]
     joined = placed.where(is_piece).groupBy(*key).agg(F.array_join(pieces, "").alias("text"))
-    fields = csv_text.split_fields(F.regexp_replace("text", r"\r?\n\z", ""))
-    values = F.transform(fields, csv_text.field_value).alias("fields")
-    records = materialize(stack(whole, joined).select(*key, values), "records")
-    return records, stretches.select("path", "is_cut_off").distinct()
+    record = F.regexp_replace("text", r"\r?\n\z", "").alias("record")
+    records = materialize(stack(whole, joined).select(*key, record), "records")
+    return records, stretches.select("location", "is_cut_off").distinct()
 
 
 def _traced(lines: DataFrame) -> DataFrame:
@@ -85,7 +116,7 @@ def _traced(lines: DataFrame) -> DataFrame:
 
 def _stretches(traced: DataFrame) -> DataFrame:
     """Each stretch's true `way`, its `n_earlier` records, and whether its file `is_cut_off`."""
-    window = Window.partitionBy("path").orderBy("offset", "stretch")
+    window = Window.partitionBy("location").orderBy("offset", "stretch")
     whole_file = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_own = F.col("n_begun")[F.col("way")]
     return (

@@ -4,9 +4,9 @@ A file is usable, with status `ok`, unless it is `empty`, `malformed` (an open q
 with more fields than the header) or has `no_key` (no `job_url` column). An unusable file gives no
 records.
 
-Quoted line breaks mean that a file must be cut into records by the task that reads it. Parsing the
-fields is most of the work and a step of its own, so that a job can store the cut records and then
-parse them anywhere, or parse only those that it keeps.
+With quoted line breaks, it is cheapest to have the task that reads a file cut it into records.
+Large files are left to `csv_lines`. Parsing the fields is most of the work and a step of its own,
+so that a job can store the cut records and then parse them anywhere, or only those that it keeps.
 """
 
 from collections.abc import Sequence
@@ -18,21 +18,28 @@ from postsieve.columns import BATCH_COLUMNS, POSTING_TYPES
 from postsieve.errors import MissingInputError, UnusableFileError
 from postsieve.frames import estimated_bytes
 from postsieve.functions import csv_text
+from postsieve.operators.unions import stack
 from postsieve.scratch import materialize, materialize_with
-from postsieve.sources.csv_folder import RAW_FILES, latest_path, matches
+from postsieve.sources.csv_folder import RAW_FILES, latest_path, matches, with_sizes
+from postsieve.sources.csv_lines import inspect_large_files
 
 # A single file with more records is dealt out, in order, before its fields are parsed.
 RECORDS_PER_TASK = 10_000
+_MAX_TASKS = 20_000
 # Spark gives a task at least this much of a stored table.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# The key in a column's metadata of the name that the column had in its file.
+HEADER_NAME = "header_name"
+
+_FACTS = ("path", "modified_at", "size", "status")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """One row per file, with its `status`, its `header` names and the text of its `records`."""
-    # Text compresses so well that a small archive is much parsing for very few tasks.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(files) < cores * _MIN_SPLIT_BYTES
-    return _inspect(files.repartition(cores, "path") if is_small else files)
+    """Each file's `size`, `status` and `header` names, and the text of its `records`.
+
+    A large file takes several rows. `first_record` counts the records in its rows before this one.
+    """
+    return _with_large(_inspect(_dealt_out(files)), files)
 
 
 def cut_records(files: DataFrame) -> DataFrame:
@@ -47,9 +54,10 @@ def cut_records(files: DataFrame) -> DataFrame:
         inspect_files(files)
         .withColumns({"positions": F.transform(known, _position), "extra_positions": extra})
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumn("record_no", F.col("first_record") + F.col("record_no"))
         .withColumn("job_url", csv_text.field_at(F.col("record"), _position("job_url")))
         .withColumn("job_url", csv_text.field_value(F.col("job_url")))
-        .drop("header", "records")
+        .drop("size", "header", "records", "first_record")
     )
 
 
@@ -102,11 +110,25 @@ def with_types(records: DataFrame) -> DataFrame:
 
 
 def url_index(files: DataFrame, glob: str) -> DataFrame:
-    """One row per matching file, with its `status` and, if it is usable, its distinct `urls`."""
+    """Each matching file's `size` and `status` and, if it is usable, its distinct `urls`.
+
+    A large file takes several rows, of which no two share a URL.
+    """
     fields = F.transform("records", lambda record: csv_text.field_at(record, _position("job_url")))
     urls = F.array_distinct(F.array_compact(F.transform(fields, csv_text.field_value)))
-    inspected = inspect_files(files.where(matches(glob)))
-    return inspected.select("path", "modified_at", "status", _once(urls).alias("urls"))
+    files = files.where(matches(glob))
+    index = _inspect(_dealt_out(files)).select(*_FACTS, _once(urls).alias("urls"))
+    if (large := inspect_large_files(files)) is None:
+        return index
+    share = F.pmod(F.xxhash64("url"), F.ceil(F.col("size") / _MIN_SPLIT_BYTES))
+    shares = large.select(*_FACTS, F.explode_outer(urls).alias("url")).groupBy(*_FACTS, share)
+    return stack(index, shares.agg(F.collect_set("url").alias("urls")).select(index.columns))
+
+
+def file_facts(index: DataFrame) -> DataFrame:
+    """One row per file of a `url_index`, with `n_urls` for its URLs; null if it is unusable."""
+    n_urls = F.when(F.col("status") == "ok", F.sum(F.array_size("urls")))
+    return index.groupBy(*_FACTS).agg(n_urls.alias("n_urls"))
 
 
 def indexed_urls(index: DataFrame) -> DataFrame:
@@ -124,8 +146,10 @@ def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> Dat
         MissingInputError: there is no such file.
         UnusableFileError: the file is unusable or lacks one of the `required` columns.
     """
-    cut = _inspect(files.where(F.col("path") == path)).select(
+    named = files.where(F.col("path") == path)
+    cut = _with_large(_inspect(named), named).select(
         F.struct("status", "header").alias("file"),
+        "first_record",
         F.posexplode_outer("records").alias("record_no", "record"),
     )
     cut, found = materialize_with(cut, "records", file=F.max("file"), n_records=F.count("record"))
@@ -136,13 +160,15 @@ def scan_batch(files: DataFrame, path: str, required: Sequence[str] = ()) -> Dat
     if lacking := sorted({"job_url", *required} - set(file.header)):
         raise UnusableFileError(f"{path} has no column {', '.join(lacking)}")
     columns = [
-        _value(file.header.index(name) + 1).alias(alias)
+        _value(file.header.index(name) + 1).alias(alias, metadata={HEADER_NAME: name})
         for name, alias in _aliases(file.header).items()
     ]
     records = cut.where(F.col("record_no").isNotNull()).drop("file")
     if found["n_records"] > RECORDS_PER_TASK:
-        task = (F.col("record_no") / RECORDS_PER_TASK).cast("int")
-        records = records.repartitionById(found["n_records"] // RECORDS_PER_TASK + 1, task)
+        number = F.col("first_record") + F.col("record_no")
+        per_task = max(RECORDS_PER_TASK, found["n_records"] // _MAX_TASKS)
+        task, n_tasks = (number / per_task).cast("int"), found["n_records"] // per_task + 1
+        records = records.repartitionById(n_tasks, task).sortWithinPartitions(number)
     return _with_values(records).select(*columns)
 
 
@@ -151,8 +177,22 @@ def latest_batch(files: DataFrame, glob: str = RAW_FILES) -> DataFrame:
     return scan_batch(files, latest_path(files, glob))
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Text compresses so well that a small archive is much parsing for very few tasks."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(files) < cores * _MIN_SPLIT_BYTES
+    return files.repartition(cores, "path") if is_small else files
+
+
+def _with_large(inspected: DataFrame, files: DataFrame) -> DataFrame:
+    large = inspect_large_files(files)
+    return inspected if large is None else stack(inspected, large.select(inspected.columns))
+
+
 def _inspect(files: DataFrame) -> DataFrame:
+    """`inspect_files` for the files that have their `content`."""
     content = F.col("content")
+    files = with_sizes(files.where(F.isnull("location")) if "location" in files.columns else files)
     header_fields = csv_text.split_fields(csv_text.first_record(content))
     headed = files.withColumn("header", _once(F.transform(header_fields, csv_text.field_value)))
     lined = headed.withColumn("lines", _once(csv_text.split_records(content, F.size("header"))))
@@ -163,9 +203,8 @@ def _inspect(files: DataFrame) -> DataFrame:
         .otherwise("no_key")
     )
     records = F.when(status == "ok", F.slice("lines", 2, F.size("lines")))
-    return lined.select(
-        "path", "modified_at", status.alias("status"), "header", records.alias("records")
-    )
+    found = lined.withColumns({"status": status, "records": records, "first_record": F.lit(0)})
+    return found.select(*_FACTS, "header", "records", "first_record")
 
 
 def _once(value: Column) -> Column:

@@ -22,8 +22,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 30):
         self.key = key
         self.max_changes = max_changes
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", "version")
-        self._changes = BatchTable(spark, f"{path}/changes", "version")
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", "version", is_disposable=True)
+        self._changes = BatchTable(spark, f"{path}/changes", "version", is_disposable=True)
 
     def latest_version(self) -> int | None:
         """The version written last; None before the first upsert."""
@@ -52,8 +52,14 @@ class KeyedTable:
             self.replace(self._overlay(self.read(before=version), changed), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make these rows the whole table."""
+        """Make these rows the whole table.
+
+        A repeat of this version needs the snapshot before it. What this process wrote earlier goes.
+        """
         self._snapshots.write(rows, version)
+        for needed in self._versions(before=version)[0]:
+            for table in (self._snapshots, self._changes):
+                table.discard([older for older in table.ids() if older < needed])
 
     def _versions(self, before: float) -> tuple[list[int], list[int]]:
         """The last snapshot before a version, if any, and the changes between the two."""

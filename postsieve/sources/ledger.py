@@ -14,28 +14,50 @@ from postsieve.operators.joins import join_on, narrow_to
 from postsieve.operators.novelty import distinct_keys, non_null_keys, unseen_by_other_runs
 from postsieve.operators.unions import stack
 from postsieve.sources.batch_table import BatchTable, Stored
-from postsieve.sources.compacting_table import CompactingTable
+from postsieve.sources.compacting_table import CompactingTable, Layout
+from postsieve.sources.lease import Lease
+from postsieve.sources.manifest import Manifest
 
 
 class Ledger:
     """A set of keys that only grows, in which each key belongs to the run that first reported it.
 
-    Every change appends one numbered part with just the missing keys, so nothing is rewritten and
-    a stop half-way leaves the ledger as it was. Because a run's own keys do not count as seen for
-    that run, running it again reports the same rows. The parts are compacted as they pile up.
+    Every change appends one numbered part with just the missing keys, so a stop half-way leaves the
+    ledger as it was. Because a run's own keys do not count as seen for that run, running it again
+    reports the same rows. The parts are compacted as they pile up. Each change is made under a
+    `lease`, so two writers cannot take the same number.
+
+    Attributes:
+        manifest: the raw files whose URLs the ledger has absorbed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key_schema: str = "job_url string"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key_schema: str = "job_url string",
+        lease: Lease | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = StructType.fromDDL(key_schema).fieldNames()
-        self._parts = BatchTable(spark, f"{path}/parts", "part")
+        self.manifest = Manifest(spark, f"{path}/manifest")
+        self._lease = lease or Lease(spark, path)
+        parts = BatchTable(spark, f"{path}/parts", "part", is_disposable=True)
         schema = f"{key_schema}, first_run_id long"
-        self._table = CompactingTable(self._parts, f"{path}/compacted", schema, self.key)
+        self._table = CompactingTable(parts, f"{path}/compacted", schema, self.key)
 
     def exists(self) -> bool:
         """Whether the ledger has been created, even if empty."""
-        return bool(self._parts.ids())
+        return bool(self.layout().parts)
+
+    def layout(self) -> Layout:
+        """The segments and loose parts that hold the keys."""
+        return self._table.layout()
+
+    def size(self) -> int:
+        """The number of keys, which is known without reading any."""
+        return self.layout().n_rows
 
     def require(self) -> None:
         """Refuse to go on without a ledger."""
@@ -59,18 +81,18 @@ class Ledger:
                 return seen
             return join_on(seen, distinct_keys(rows, self.key), self.key, "left_semi")
 
-        return stack(*map(among_rows, self._table.sections()))
+        return stack(*map(among_rows, self._table.sections(near=rows)))
 
     def unseen(self, batches: DataFrame) -> DataFrame:
         """The rows of stored, cleaned batches whose key is null, unknown or their own run's."""
         new = batches
-        for section in self._table.sections():
+        for section in self._table.sections(near=batches):
             new = unseen_by_other_runs(new, narrow_to(section, batches, self.key), self.key)
         return new
 
     def next_part(self) -> int:
         """The number that the next change will have."""
-        return self._parts.next_id()
+        return max(self.layout().parts.stop, 1)
 
     def absorb(self, rows: DataFrame) -> Stored:
         """Add the keys of rows that were seen elsewhere, creating the ledger if need be.
@@ -78,36 +100,49 @@ class Ledger:
         The result's `n_left_out` counts the distinct keys that the ledger had already.
         """
         keys = distinct_keys(rows, self.key).withColumn("_is_new", F.lit(True))
-        for section in self._table.sections() if self.exists() else ():
-            known = narrow_to(section, rows, self.key).selectExpr(*self.key, "true AS _known")
-            keys = join_on(keys, known, self.key, "left")
-            keys = keys.selectExpr(*self.key, "_is_new AND _known IS NULL AS _is_new")
-        return self._append(keys.withColumn("first_run_id", F.lit(None)), keep="_is_new")
+        with self._lease.held():
+            for section in self._table.sections(near=rows) if self.exists() else ():
+                known = narrow_to(section, rows, self.key).selectExpr(*self.key, "true AS _known")
+                keys = join_on(keys, known, self.key, "left")
+                keys = keys.selectExpr(*self.key, "_is_new AND _known IS NULL AS _is_new")
+            return self._append(keys.withColumn("first_run_id", F.lit(None)), keep="_is_new")
 
-    def record(self, reported: DataFrame, run_ids: Sequence[int]) -> None:
-        """Add the keys that these runs found unseen and have reported. None may come twice.
+    def record(self, reported: DataFrame, run_ids: Sequence[int]) -> int:
+        """Add and count the keys that these runs found unseen and reported. None may come twice.
 
         Only a run that has come this far before can have keys here, so only then are they read.
         """
         keys = non_null_keys(reported, [*self.key, "run_id"]).toDF(*self.key, "first_run_id")
-        reached = filesystem.child_names(self.spark, f"{self.path}/reached")
-        highest = max([*map(int, reached), *self.run_ids()], default=-math.inf)
-        if repeated := [run_id for run_id in run_ids if run_id <= highest]:
-            from_earlier_attempts = self.entries().where(F.col("first_run_id").isin(repeated))
-            keys = join_on(keys, from_earlier_attempts, self.key, "left_anti")
-        if run_ids:
-            filesystem.make_folder(self.spark, f"{self.path}/reached/{max(run_ids)}")
-        self._append(keys)
-        for run_id in run_ids:
-            filesystem.make_folder(self.spark, f"{self.path}/runs/{run_id}")
-
-    def compact(self, n_buckets: int) -> None:
-        """Compact now, into a chosen number of buckets."""
+        with self._lease.held():
+            reached = filesystem.child_names(self.spark, f"{self.path}/reached")
+            highest = max([*map(int, reached), *self.run_ids()], default=-math.inf)
+            if repeated := [run_id for run_id in run_ids if run_id <= highest]:
+                earlier = stack(*self._table.sections(near=reported))
+                earlier = earlier.where(F.col("first_run_id").isin(repeated))
+                keys = join_on(keys, earlier, self.key, "left_anti")
+            if run_ids:
+                filesystem.make_folder(self.spark, f"{self.path}/reached/{max(run_ids)}")
+            added = self._append(keys)
+            for run_id in run_ids:
+                filesystem.create_mark(self.spark, f"{self.path}/runs/{run_id}")
+        return added.n_rows
+
+    def compact(self, n_buckets: int | None = None) -> list[str]:
+        """Merge the loose parts now, or with `n_buckets` everything, and retire what that replaces.
+
+        A process removes only what it has written itself. The superseded folders that others wrote
+        are returned; nothing reads them, and they can be deleted.
+        """
         self.require()
-        self._table.compact(n_buckets)
+        with self._lease.held():
+            if n_buckets:
+                self._table.rewrite(n_buckets)
+            else:
+                self._table.compact()
+            return self._table.retire()
 
     def _append(self, entries: DataFrame, keep: str | None = None) -> Stored:
         typed = entries.withColumn("first_run_id", F.col("first_run_id").cast("long"))
-        added = self._parts.write_next(typed, keep)
+        added = self._table.parts.write(typed, self.next_part(), keep=keep)
         self._table.compact_if_due()
         return added

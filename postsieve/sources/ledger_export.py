@@ -11,8 +11,9 @@ from postsieve.errors import InputError, MissingLedgerError, UnusableFileError
 from postsieve.frames import no_rows
 from postsieve.operators.novelty import distinct_keys, non_null_keys
 from postsieve.sources.batch_table import FORMAT_OPTIONS
-from postsieve.sources.csv_lines import scan_urls
-from postsieve.sources.csv_records import rejected
+from postsieve.sources.csv_folder import LEDGER_FILE, read_folder
+from postsieve.sources.csv_records import rejected, stage_records
+from postsieve.sources.named_csv import write_named_files
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,12 @@ def write_ledger(ledger: DataFrame, path: str, file_format: str = "csv") -> None
     urls.write.save(path, file_format, maxRecordsPerFile=URLS_PER_FILE, **options)
 
 
+def write_ledger_file(urls: DataFrame, folder: str) -> None:
+    """Make distinct URLs, less the empty one, the `seen_jobs.csv` of a data folder, in one step."""
+    rows = urls.where(F.col("job_url") != "").select("job_url", F.lit(0).alias("file"))
+    write_named_files(rows, "file", {0: LEDGER_FILE}, folder, [F.col("job_url")])
+
+
 def scan_ledger(
     spark: SparkSession, path: str, file_format: str = "csv", *, strict: bool = True
 ) -> DataFrame:
@@ -59,7 +66,7 @@ def scan_ledger(
 
 
 def _read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]:
-    records, statuses = scan_urls(spark, path)
+    records, statuses = stage_records(read_folder(spark, path))
     firsts = records.groupBy("path", "job_url").agg(F.min("record_no").alias("record_no"))
     urls = firsts.orderBy("path", "record_no")
     if damaged := rejected(statuses).orderBy("path").first():

@@ -1,30 +1,44 @@
 """Writing rows as single CSV files with given names, as a data folder has them."""
 
+import os
 import re
+import shutil
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve import filesystem
 from postsieve.frames import quoted, small_table
 from postsieve.functions.csv_text import record_of
 from postsieve.operators.unions import stack
+from postsieve.shipping import ship_package
+from postsieve.sources.csv_records import HEADER_NAME
+from postsieve.sources.listing import list_files
 
 
 def write_named_files(
-    rows: DataFrame, id_column: str, names: Mapping[int, str], folder: str, order: Sequence[Column]
+    rows: DataFrame,
+    id_column: str,
+    names: Mapping[int, str],
+    folder: str,
+    order: Sequence[Column],
+    as_latest: bool = False,
 ) -> None:
     """Write one file for each id in `names`, with a header and that id's rows, if any, in `order`.
 
-    One job writes the sorted lines as parts of about equal size, which are then joined byte by
-    byte. The files are moved into place, so that a reader never sees half a file, and a file with a
-    greater id counts as modified later.
+    One job writes the sorted lines as parts of about equal size. A file's only part is renamed, and
+    several are joined first. The files are moved into place, so that a reader never sees half a
+    file, and a file with a greater id counts as modified later. With `as_latest` they also count as
+    later than all that the folder holds, whatever clock stamped those.
     """
     spark, fields = rows.sparkSession, [field for field in rows.schema if field.name != id_column]
     record = record_of((F.col(quoted(field.name)), field.dataType) for field in fields)
-    header = ",".join('"' + field.name.replace('"', '""') + '"' for field in fields)
+    titles = (field.metadata.get(HEADER_NAME, field.name) for field in fields)
+    header = ",".join('"' + title.replace('"', '""') + '"' for title in titles)
     headers = small_table(spark, f"{id_column} long", zip(names))
     lines = stack(
         rows.withColumns({"_line": record, "_is_record": F.lit(True)}),
@@ -36,16 +50,58 @@ def write_named_files(
     staging, release = filesystem.make_temporary_folder(spark, folder, "_staging")
     try:
         lines.select(id_column, "_line").write.partitionBy(id_column).text(f"{staging}/files")
-        first_millis = time.time_ns() // 10**6 - len(names)
-        for millis, (number, name) in enumerate(sorted(names.items()), start=first_millis):
-            written, whole = f"{staging}/files/{id_column}={number}", f"{staging}/{number}"
-            parts = sorted(filesystem.child_names(spark, written), key=_part_number)
-            filesystem.join_files(spark, [f"{written}/{part}" for part in parts], whole)
-            filesystem.move_into_place(spark, whole, f"{folder}/{name}", millis)
+        numbers = sorted(names)
+        wholes = _whole_files(spark, [f"{staging}/files/{id_column}={n}" for n in numbers])
+        millis = time.time_ns() // 10**6 - len(names)
+        if as_latest:
+            millis = max(millis, list_files(spark, folder).agg(F.max("millis")).first()[0] or 0)
+        for later, (number, whole) in enumerate(zip(numbers, wholes), start=1):
+            filesystem.move_into_place(spark, whole, f"{folder}/{names[number]}", millis + later)
     finally:
         release()
 
 
+def _whole_files(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """For each folder of parts, a file that holds them all in order."""
+    wholes, to_join = [], {}
+    for folder in folders:
+        names = sorted(filesystem.child_names(spark, folder), key=_part_number)
+        wholes.append(f"{folder}/{'whole' if names[1:] else names[0]}")
+        if names[1:]:
+            to_join[wholes[-1]] = [f"{folder}/{name}" for name in names]
+    if to_join and filesystem.mounted_path(spark, folders[0]):
+        _join_on_executors(spark, to_join)
+    else:
+        for whole, parts in to_join.items():
+            filesystem.join_files(spark, parts, whole)
+    return wholes
+
+
+def _join_on_executors(spark: SparkSession, to_join: Mapping[str, Sequence[str]]) -> None:
+    """Each part has its own stretch of its file, so tasks can fill them at once, and repeatedly."""
+    copies, n_bytes = [], 0
+    for whole, parts in to_join.items():
+        filesystem.create_mark(spark, whole)
+        target, *sources = (filesystem.mounted_path(spark, path) for path in (whole, *parts))
+        *offsets, size = accumulate(map(os.path.getsize, sources), initial=0)
+        copies += [(source, target, offset) for source, offset in zip(sources, offsets)]
+        n_bytes += size
+    ship_package(spark)
+    copies = small_table(spark, "source string, target string, offset long", copies)
+    (n_copied,) = copies.mapInArrow(_copy_parts, "n_bytes long").agg(F.sum("n_bytes")).first()
+    if n_copied != n_bytes:
+        raise OSError(f"the executors joined {n_copied} bytes of {n_bytes}")
+
+
+def _copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for copy in (row for batch in batches for row in batch.to_pylist()):
+        with open(copy["source"], "rb") as part, open(copy["target"], "r+b") as whole:
+            whole.seek(copy["offset"])
+            shutil.copyfileobj(part, whole)
+            n_bytes = part.tell()
+        yield pa.record_batch({"n_bytes": [n_bytes]})
+
+
 def _part_number(name: str) -> tuple[int, int]:
     """The task that wrote a part, and the part's place among that task's files."""
     task, file = re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()

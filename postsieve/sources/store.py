@@ -1,12 +1,15 @@
 """Everything that one installation keeps between runs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
+from typing import Concatenate, ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postsieve.operators.cleaning import newest_first
 from postsieve.sources.batch_table import BatchTable, Stored
+from postsieve.sources.lease import Lease
 from postsieve.sources.ledger import Ledger
 
 RUNS_SCHEMA = (
@@ -15,11 +18,15 @@ RUNS_SCHEMA = (
 )
 OUTCOMES_SCHEMA = "run_id long, n_seen long, n_new long"
 
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
+
 
 class Store:
     """Parquet tables under one root folder, for one writer at a time.
 
     Attributes:
+        lease: the right to write, which every job that does so holds while it runs.
         batches: the cleaned batch of each run.
         reports: the rows that each run reported as new.
         runs: each collected run's time, labels and cleaning counts, even if it found nothing.
@@ -28,8 +35,8 @@ class Store:
         file_reports: the reports of runs that filtered CSV files, whose values stay text.
         file_log: the status of every file that such a run was given.
         search_errors: the searches that failed in each run on the live boards.
-        breakdowns: for each part that a rebuild added to the ledger, the URLs per source.
-        rejects: for each such part, the files that the rebuild skipped.
+        breakdowns: for each rebuild of the ledger, the URLs per source.
+        rejects: for each part that raw files added to the ledger, the files that were skipped.
         quarantine: the rows that cleaning removed from each run.
         versions: editions of the change history of all postings.
         ledger: the keys seen so far.
@@ -40,6 +47,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, key_schema: str = "job_url string"):
         self.spark = spark
         self.root = root
+        self.lease = Lease(spark, f"{root}/writers")
         self.batches = BatchTable(spark, f"{root}/batches")
         self.reports = BatchTable(spark, f"{root}/reports")
         self.runs = BatchTable(spark, f"{root}/runs")
@@ -48,11 +56,11 @@ class Store:
         self.file_reports = BatchTable(spark, f"{root}/file_reports")
         self.file_log = BatchTable(spark, f"{root}/file_log")
         self.search_errors = BatchTable(spark, f"{root}/search_errors")
-        self.breakdowns = BatchTable(spark, f"{root}/breakdowns", "part")
+        self.breakdowns = BatchTable(spark, f"{root}/breakdowns", "edition")
         self.rejects = BatchTable(spark, f"{root}/rejects", "part")
         self.quarantine = BatchTable(spark, f"{root}/quarantine")
         self.versions = BatchTable(spark, f"{root}/versions", "edition")
-        self.ledger = Ledger(spark, f"{root}/ledger", key_schema)
+        self.ledger = Ledger(spark, f"{root}/ledger", key_schema, self.lease)
         self.ledger_filters = BatchTable(spark, f"{root}/ledger_filters", "edition")
         self.ledger_sketches = BatchTable(spark, f"{root}/ledger_sketches", "edition")
         self.run_sketches = BatchTable(spark, f"{root}/run_sketches")
@@ -89,3 +97,16 @@ class Store:
     ) -> Stored:
         """Store the reports of these runs, even the empty ones, in the same way."""
         return self.reports.write_all(new, run_ids, newest_first(new), largest)
+
+
+def as_only_writer(
+    job: Callable[Concatenate[Store, _Arguments], _Result],
+) -> Callable[Concatenate[Store, _Arguments], _Result]:
+    """Make a job hold its store's lease, so that it raises `BusyError` while another one runs."""
+
+    @wraps(job)
+    def holding_lease(store: Store, *args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        with store.lease.held():
+            return job(store, *args, **kwargs)
+
+    return holding_lease

@@ -9,8 +9,9 @@ from postsieve import filesystem
 from postsieve.errors import InputError
 from postsieve.plans.cycle import backfill
 from postsieve.plans.files import filter_files
+from postsieve.scratch import materialize
 from postsieve.sources.compacting_table import CompactingTable
-from postsieve.sources.csv_folder import RAW_FILES, watch_raw_files, zero_byte_files
+from postsieve.sources.csv_folder import RAW_FILES, DataFolder, watch_raw_files
 from postsieve.sources.store import Store
 from postsieve.streaming.deliveries import Delivery, Schedule
 
@@ -26,11 +27,12 @@ def stream_unseen(files: DataFrame, store: Store, schedule: Schedule) -> Streami
 
 def watch_folder(root: str, store: Store, schedule: Schedule) -> StreamingQuery:
     """`stream_unseen` for the raw files that arrive in a real folder, zero-byte ones included."""
-    filter_delivery = _file_filter(store, schedule)
+    folder, filter_delivery = DataFolder(store.spark, root), _file_filter(store, schedule)
 
     def handle(delivery: Delivery) -> None:
-        empty = zero_byte_files(store.spark, root, RAW_FILES)
-        filter_delivery(Delivery(delivery.rows.unionByName(empty), delivery.number))
+        empty = folder.listing(RAW_FILES).where("size = 0")
+        listed = materialize(delivery.rows.unionByName(empty), "arrivals")
+        filter_delivery(Delivery(folder.read(RAW_FILES, listed), delivery.number))
 
     return schedule.start(watch_raw_files(store.spark, root), handle)
 

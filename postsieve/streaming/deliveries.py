@@ -35,7 +35,7 @@ class Delivery:
         Earlier deliveries are never replayed, so this is also when their parts are compacted.
         """
         table.compact_if_due(before=self.number)
-        for section in table.sections(before=self.number):
+        for section in table.sections(before=self.number, near=rows):
             known = narrow_to(section.select(*table.key), self.rows, table.key[:1])
             rows = join_on(rows, known, table.key, "left_anti")
         return rows
@@ -49,7 +49,8 @@ def delivery_table(
     spark: SparkSession, path: str, schema: str, key: Sequence[str]
 ) -> CompactingTable:
     """A table to which each delivery of a stream appends."""
-    return CompactingTable(BatchTable(spark, path, "delivery"), f"{path}_compacted", schema, key)
+    parts = BatchTable(spark, path, "delivery", is_disposable=True)
+    return CompactingTable(parts, f"{path}_compacted", schema, key)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -16,7 +16,7 @@ from postsieve.frames import small_table
 from postsieve.operators import joins, settings
 from postsieve.reports import titles
 from postsieve.session import configured
-from postsieve.sources import batch_table
+from postsieve.sources import batch_table, compacting_table, csv_folder
 
 DAY = date(2025, 4, 2)
 NOON = datetime(2025, 4, 2, 12)
@@ -80,6 +80,20 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(values(rows, *columns))
 
 
+@contextmanager
+def bytes_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Count the bytes that Hadoop reads from local files. It does not count vectored reads."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+
+    def so_far() -> int:
+        return sum(own.getBytesRead() for own in statistics() if own.getScheme() == "file")
+
+    with configured(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = so_far()
+        yield lambda: after - before
+        after = so_far()
+
+
 @contextmanager
 def beyond_every_limit(spark: SparkSession) -> Iterator[None]:
     """Make every size check fail, so that small rows take the ways meant for large data."""
@@ -92,5 +106,7 @@ def beyond_every_limit(spark: SparkSession) -> Iterator[None]:
         patch.setattr(settings, "MAX_INLINE_ROWS", 1)
         patch.setattr(settings, "MAX_BROADCAST_ROWS", 1)
         patch.setattr(batch_table, "ROWS_PER_TASK", 0)
+        patch.setattr(compacting_table, "MAX_LOOSE_ROWS", 20)
+        patch.setattr(csv_folder, "WHOLE_FILE_BYTES", 2000)
         patch.setattr(titles, "MAX_GATHERED_PATTERNS", 8)
         yield

@@ -27,7 +27,9 @@ def test_moving_in_from_a_csv_folder_and_running_daily_and_weekly(spark, tmp_pat
     feed = [posting(n, url) for n, url in enumerate(["u/ledger", "u/file", "u/new", "u/new"])]
     feed.append(posting(9, "u/undated", date_posted=None))
     table(spark, FEED_SCHEMA, feed).write.parquet(str(tmp_path / "feed"))
-    search = "--store @store --searches @searches.toml --feed @feed --as-of 2025-04-02T18:00"
+    assert "has 1 days" in run("store-feed --feed @feed --to @days")
+    assert "has 4 URLs" in run("remember-feed --store @listed --feed @days")
+    search = "--store @store --searches @searches.toml --feed @days --as-of 2025-04-02T18:00"
 
     printed = run(f"24h {search} --data @data --to @out")
     assert "cook | Port | 5\nfound 5 rows; removed 1 duplicates, 1 undated" in printed
@@ -55,13 +57,26 @@ def test_filtering_and_viewing_csv_files(tmp_path, run):
     report = "location,job_url,company,title\nPort"
     put_file(tmp_path, "data/output/jobs_new_1.csv", report, modified=1)
 
+    assert "Port" in run("view --data @data")
     assert "run `seen` first" in run("filter --store @store --data @data", status=1)
     run("seen --store @store")
     assert "1 rows: 0 seen, 1 new" in run("filter --store @store --data @data")
     assert "3 rows: 2 seen, 1 new" in run("filter --store @store --data @data --all")
     assert "wrote 1 rows of run 2" in run("export --store @store --to @out")
-    assert "Port" in run("view --data @data")
+    assert "Port" in run("view --data @data jobs_new_1.csv")
     assert "does not exist" in run("view --data @data jobs_new_2.csv", status=1)
+    assert (tmp_path / "data/seen_jobs.csv").read_text().split() == ['"job_url"', '"a"', '"b"']
+
+
+def test_a_data_folder_needs_no_store(tmp_path, run):
+    header = "location,job_url,company,title\n"
+    put_file(tmp_path, "data/raw/jobs_1.csv", f"{header}Port,a", modified=1)
+    assert "total | 1" in run("seen --data @data")
+    put_file(tmp_path, "data/raw/jobs_2.csv", f"{header}Port,a\nPort,b,Acme,Cook", modified=2)
+    assert "1 seen, 1 new; the ledger went from 1 to 2" in run("filter --data @data")
+    assert run("view --data @data").splitlines()[1:] == ["Port | b | Acme | Cook"]
+    assert "raw/jobs_2.csv | new | ok | 2 | 1" in run("sync --store @store --data @data")
+    assert "name a --store" in run("filter", status=1)
 
 
 def test_any_file_is_filtered_and_viewed_whole_by_its_own_path(tmp_path, run):

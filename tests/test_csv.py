@@ -1,5 +1,6 @@
 """The CSV dialect and the folder reader. The damaged files here are made up for the tests."""
 
+import csv
 import random
 from collections import Counter
 from datetime import datetime
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from postsieve import filesystem
 from postsieve.errors import MissingInputError, MissingLedgerError, UnusableFileError
+from postsieve.reports.files import audit_files, header_drift
 from postsieve.session import configured
-from postsieve.sources import csv_lines, csv_records
+from postsieve.sources import csv_folder, csv_lines, csv_records
 from postsieve.sources.csv_folder import RAW_FILES, latest_path, read_folder
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
 from postsieve.sources.named_csv import write_named_files
-from tests.helpers import bag, files, put_file, urls, values
+from tests.helpers import bag, files, put_file, stop, urls, values
 
 BOM = "\N{BYTE ORDER MARK}"
 
@@ -123,7 +125,7 @@ def test_a_real_folder_gives_every_file_with_its_time(spark, tmp_path):
         put_file(root, path, text, modified=3600 if text else 7200)
 
     folder = read_folder(spark, str(root))
-    assert set(values(folder)) == {
+    assert set(values(folder, "path", "modified_at", "content")) == {
         (path, datetime(1970, 1, 1, 1 if text else 2), text) for path, text in contents.items()
     }
     assert latest_path(folder, RAW_FILES) == "raw/jobs_a 0.csv"
@@ -142,7 +144,14 @@ def test_a_ledger_survives_csv(spark, tmp_path, kept):
     assert bag(scan_ledger(spark, str(tmp_path / "ledger")), "job_url") == Counter(kept)
 
 
-def test_one_file_is_written_in_order_by_many_tasks(spark, tmp_path, monkeypatch, as_if_large):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_one_file_is_written_in_order_by_many_tasks(
+    spark, tmp_path, monkeypatch, as_if_large, is_mounted
+):
+    if is_mounted:
+        monkeypatch.setattr(filesystem, "join_files", stop)
+    else:
+        monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
     parts, child_names = [], filesystem.child_names
 
     def noting(*args) -> list[str]:
@@ -171,13 +180,32 @@ def test_reading_by_lines_agrees_with_reading_whole_files(spark, tmp_path, monke
     headers = ["job_url\n", f'{BOM}\r\n"a\nb",job_url,c\r\n', "job_url,b,c\n", BOM, ""]
     for n in range(80):
         body = "".join(rng.choices(bits, k=rng.choice([0, 5, 20, 40])))
-        put_file(tmp_path, f"{n}.csv", headers[n % 5] + body, modified=1)
-    whole, whole_statuses = csv_records.stage_records(read_folder(spark, str(tmp_path)))
-
+        put_file(tmp_path, f"raw/jobs_{n}.csv", headers[n % 5] + body, modified=1)
+
+    def findings() -> list[Counter]:
+        folder = read_folder(spark, str(tmp_path))
+        records, statuses = csv_records.stage_records(folder)
+        index = csv_records.url_index(folder, RAW_FILES)
+        reports = (csv_records.file_facts(index), audit_files(folder), header_drift(folder))
+        fields = csv_records.parse_fields(records)
+        fields = fields.withColumn("extra_columns", F.to_json("extra_columns"))
+        return list(map(bag, (fields, statuses, csv_records.indexed_urls(index), *reports)))
+
+    of_whole_files = findings()
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 0)
     monkeypatch.setattr(csv_lines, "LINES_PER_STRETCH", 3)
-    records, statuses = csv_lines.scan_urls(spark, str(tmp_path))
-    assert bag(statuses) == bag(whole_statuses)
-    assert bag(records) == bag(whole, *records.columns)
+    monkeypatch.setattr(csv_lines, "RECORDS_PER_ROW", 2)
+    assert findings() == of_whole_files
+
+
+def test_a_raw_file_too_large_for_one_value_is_read_whole_by_many_tasks(spark, tmp_path):
+    rows = [(f"u{n}", 'say "hi",\r\n' * (n % 3) or None, str(n)) for n in range(25_000)]
+    with (tmp_path / "jobs.csv").open("w", newline="") as stream:
+        csv.writer(stream).writerows([("job_url", "description", "my note"), *rows])
+    limits = ("spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    with configured(spark, dict.fromkeys(limits, "100000")):
+        batch = csv_records.scan_batch(read_folder(spark, str(tmp_path)), "jobs.csv")
+        assert values(batch) == rows and len(bag(batch.select(F.spark_partition_id()))) > 1
 
 
 def test_a_hand_edited_ledger_is_read_by_its_header(spark, tmp_path):

@@ -4,27 +4,52 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.columns import FEED_SCHEMA
+from postsieve.columns import FEED_SCHEMA, SEARCH_COLUMNS
 from postsieve.operators import joins
 from postsieve.operators.components import connected_components
 from postsieve.operators.history import posting_versions
 from postsieve.operators.joins import join_on, narrow_to, spread_join
 from postsieve.operators.ranking import number_rows
+from postsieve.operators.search import (
+    SearchSpec,
+    collect_batch,
+    filter_recent,
+    run_hits,
+    search_match,
+    tag_search,
+)
 from postsieve.operators.settings import contains_join
 from postsieve.queries import cleaning, novelty, searches
+from postsieve.scratch import write_table
+from postsieve.session import configured
+from postsieve.sources import segments
+from postsieve.sources.daily_feed import DailyFeed
 from postsieve.sources.tables import Tables
-from tests.helpers import NOON, bag, posting, results, table, urls, values
+from tests.helpers import DAY, NOON, bag, posting, results, table, urls, values
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_shuffled(collected: DataFrame) -> int:
+    """What the exchanges in the plan of a collected DataFrame have written."""
+    nodes, n_bytes = [collected._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            n_bytes += node.metrics().apply("shuffleBytesWritten").value()
+        nodes += map(node.children().apply, range(node.children().size()))
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+    return n_bytes
+
+
 @pytest.fixture
 def skewed(spark):
     keys = ["hot", None] * 400 + [f"k{n}" for n in range(400)]
@@ -116,6 +141,7 @@ def test_a_large_ledger_is_not_shuffled_for_a_small_batch(spark, sample_dir, as_
 
 def test_a_compacted_ledger_is_never_shuffled(spark, store, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_NARROWING_KEYS", 0)
+    monkeypatch.setattr(segments, "MAX_LOOKUP_ROWS", 0)
     store.ledger.absorb(urls(spark, "a", "b"))
     store.ledger.compact(n_buckets=8)
     new = store.ledger.unseen(results(spark, {1: ["a", "c"]}))
@@ -124,6 +150,51 @@ def test_a_compacted_ledger_is_never_shuffled(spark, store, as_if_large, monkeyp
     assert values(new, "job_url") == ["c"]
 
 
+def test_a_daily_run_opens_only_its_days_and_the_undated(spark, tmp_path):
+    days = [None, *(DAY - timedelta(days=n) for n in range(-1, 30))]
+    rows = [posting(n, f"u{n}", date_posted=day, rating=n) for n, day in enumerate(days)]
+    whole, feed = table(spark, f"{FEED_SCHEMA}, rating int", rows), DailyFeed(spark, str(tmp_path))
+    feed.add(whole.where("date_posted IS NULL"))
+    assert values(feed.recent(NOON, 24), "date_posted") == [None]
+    feed.add(whole.union(whole))
+
+    recent, spec = feed.recent(NOON, 24), SearchSpec.from_lists(spark, ["cook"], ["Port"])
+    opened = {Path(file).parent.name for file in run_hits(recent, spec, NOON, 24).inputFiles()}
+    assert opened == {f"date_posted={day}" for day in (*days[2:4], "__HIVE_DEFAULT_PARTITION__")}
+    assert bag(recent, *whole.columns) == bag(filter_recent(whole, NOON, 24))
+    assert bag(feed.read(), *whole.columns) == bag(whole)
+
+
+def test_only_the_descriptions_of_hits_are_shuffled(spark, tmp_path, as_if_large):
+    rng = random.Random(1)
+    rows = [posting(n, f"u{n}", description=rng.randbytes(500).hex()) for n in range(3000)]
+    feed = write_table(table(spark, FEED_SCHEMA, rows), str(tmp_path / "feed"))
+    batch = collect_batch(feed, SearchSpec.from_lists(spark, ["cook"], ["Port"]), NOON, 24)
+    assert sorted(row.posting_id for row in batch.collect()) == list(range(20))
+    assert bytes_shuffled(batch) < 40 * 1000
+
+
+def test_ten_thousand_titles_match_exactly_with_a_small_shuffle(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(300)]
+    terms = {" ".join(rng.sample(words, rng.randint(1, 5))) for _ in range(12_500)}
+    texts = [f"senior {term} {rng.choice(words)}" for term in rng.sample(sorted(terms), 1000)]
+    rows, listed = table(spark, "text string", zip(texts)), table(spark, "term string", zip(terms))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matched = contains_join(rows, "text", listed, "term", spread_by=["text"])
+        found = Counter(map(tuple, matched.collect()))
+    assert len(terms) > 10_000
+    assert found == Counter((text, term) for text in texts for term in terms if term in text)
+    assert bytes_shuffled(matched) < 10 * sum(map(len, texts))
+
+
+def test_hits_are_tagged_with_their_search_in_the_place_of_older_tags(spark):
+    feed = tag_search(table(spark, FEED_SCHEMA, [posting(1, "a")]), "older", "search")
+    assert values(feed, *SEARCH_COLUMNS) == [("older", "search")]
+    hits = search_match(feed, SearchSpec.from_lists(spark, ["COOK", "ok", "baker"], ["port"]))
+    assert sorted(values(hits, *SEARCH_COLUMNS)) == [("COOK", "port"), ("ok", "port")]
+
+
 @pytest.mark.parametrize(
     "query", [searches.weekly_batch, searches.saved_search_batches, searches.search_yield]
 )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postsieve import filesystem
 from postsieve.operators.cleaning import newest_first
 from postsieve.scratch import scratch_folder, scratch_scope
+from postsieve.sources import batch_table
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.keyed_table import KeyedTable
 from tests.helpers import DAY, SHORT_RESULTS, bag, results, table, urls, values
@@ -43,6 +44,29 @@ def test_a_failed_write_leaves_the_stored_batches_as_they_were(spark, tmp_path):
     assert values(batches.read()) == [("a", 1)]
 
 
+def test_any_number_of_batches_is_written_and_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "MAX_BATCHES_PER_WRITE", 2)
+    batches = BatchTable(spark, str(tmp_path))
+    stored = batches.write_all(results(spark, {n: ["a"] * (n + 2) for n in range(-1, 4)}))
+    assert stored.sizes == batches.sizes() == {n: n + 2 for n in range(-1, 4)}
+    assert bag(stored.rows, "run_id") == stored.sizes
+
+
+def test_batches_that_plain_spark_wrote_are_taken_over(spark, tmp_path):
+    results(spark, {1: ["a", "b"]}).write.parquet(str(tmp_path / "old"), partitionBy="run_id")
+    batches = BatchTable(spark, str(tmp_path / "old"))
+    batches.write_next(urls(spark, "c"))
+    assert batches.sizes() == {1: 2, 2: 1}
+
+
+def test_a_table_that_is_replaced_again_and_again_keeps_two_snapshots(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["job_url"])
+    for version in range(4):
+        keyed.replace(urls(spark, f"u{version}"), version)
+    assert sorted(path.name for path in tmp_path.glob("snapshots/v*")) == ["version=2", "version=3"]
+    assert values(keyed.read(before=3)) == [("u2",)]
+
+
 def test_the_files_of_a_batch_hold_it_newest_first(spark, tmp_path, as_if_large):
     days = [DAY - timedelta(days=n * 7 % 40) for n in range(200)]
     rows = table(spark, SHORT_RESULTS, [(n, n % 2, f"u{n}", day) for n, day in enumerate(days)])
