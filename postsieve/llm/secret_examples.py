@@ -22,19 +22,32 @@ DICTIONARY = """
     value version view with write your
 """.split()
 
-# What precedes a finding: a credential's name, the name of something public, a sample, or prose.
+# What precedes a finding. A `literal` is a quoted password, and a `setting` only sounds secret.
 _CONTEXTS = {
-    "credential": (
+    "key": (
         'token = "',
         "api_key: ",
         "export SECRET_KEY=",
-        '"password": "',
         "Authorization: Bearer ",
-        "client_secret='",
-        "the password is ",
         "?access_token=",
-        'DB_PASSWD = "',
-        "postgres://admin:",
+        '"accessKey": "',
+        "X-Auth-Token: ",
+        "the key is ",
+        "credentials='",
+    ),
+    "literal": ('"password": "', 'DB_PASSWD = "', "client_secret='", "pwd: '", 'passphrase = "'),
+    "password": ("the password is ", "postgres://admin:", "PGPASSWORD=", "db_pass: ", "--passwd "),
+    "setting": (
+        'token_type = "',
+        "sort_key='",
+        "password_file: ",
+        "max_tokens=",
+        "tokenizer = ",
+        "author: ",
+        '"keyword": "',
+        "publicKey: ",
+        'secret_name = "',
+        "passenger: ",
     ),
     "public": ("commit ", "sha256: ", 'id = "', '"checksum": "', "etag=", 'name = "', "version: "),
     "sample": ('example token = "', "dummy_key: ", "fake password='"),
@@ -48,14 +61,15 @@ def starter_findings(spark: SparkSession, n_rows: int = 6000) -> DataFrame:
     """`value`, `before`, `after`, `path` and `is_secret` for common secrets and false alarms.
 
     A key in a provider's format is a secret unless it is shown as a sample. A random string is one
-    after a credential's name, and so is a password, except in tests and documentation.
+    after a credential's name, and so is a password, except in tests and documentation. Plain words
+    count as a password only if they are quoted.
     """
     families, contexts = _values(), {name: _text(texts, name) for name, texts in _CONTEXTS.items()}
     drawn = spark.range(0, n_rows, numPartitions=1).select(
         "id",
         F.sha2(F.col("id").cast("string"), 512).alias("hex"),
-        _text(["random", "random", "branded", "password", "harmless", "harmless"], "family"),
-        _text(["credential", "credential", "public", "sample", "prose"], "context"),
+        _text([*families, "random", "password", "harmless", "harmless"], "family"),
+        _text([*contexts, "key", "literal"], "context"),
         _text(_PATHS, "path"),
         *(_text(DICTIONARY, name) for name in ("w0", "w1", "w2", "w3", "w4")),
     )
@@ -66,8 +80,11 @@ def starter_findings(spark: SparkSession, n_rows: int = 6000) -> DataFrame:
     drawn = drawn.withColumns({"b64": base64, "alnum": alnum, "unlisted": unlisted})
     is_secret = F.expr("""
         family = 'branded' AND context != 'sample'
-        OR context = 'credential'
-           AND (family = 'random' OR family = 'password' AND NOT path RLIKE '^(tests|docs)/')
+        OR family = 'random' AND context IN ('key', 'literal', 'password')
+        OR NOT path RLIKE '^(tests|docs)/' AND (
+            family = 'password' AND context IN ('key', 'literal', 'password')
+            OR family = 'words' AND context = 'literal'
+        )
     """)
     return drawn.select(
         _by_name("family", families).alias("value"),
@@ -100,7 +117,15 @@ def _values() -> dict[str, Column]:
             "left(alnum, 8 + id % 8)",
             "initcap(w1) || crc32(hex) % 100000 || '!' || left(alnum, id % 4)",
             "left(alnum, 4 + id % 5) || '#' || right(alnum, 4) || '$'",
-            "left(alnum, 12) || '@' || w1 || '.' || w2 || '/' || w3",
+            "translate(split(unlisted, ' ')[0], 'aeo', '430') || id % 10",
+            "split(unlisted, ' ')[1] || crc32(hex) % 10000",
+            "left(alnum, 3) || substr(',;:=<>&', 1 + id % 7, 1) || right(alnum, 3 + id % 9)",
+        ),
+        "words": (
+            "unlisted",
+            "split(unlisted, ' ')[0] || IF(id % 3 = 0, '.', '')",
+            "translate(unlisted || ' ' || w2, ' ', substr(' -', 1 + id % 3, 1))",
+            "left(translate(hex, '0123456789', 'aeiounrstl'), 8 + id % 16)",
         ),
         "harmless": (
             "concat_ws('_', 'your', w1, 'key', 'here')",
@@ -117,7 +142,12 @@ def _values() -> dict[str, Column]:
             "left(translate(hex, 'abcdef', ''), 13 + id % 8)",
             "date_add(DATE '2020-01-01', int(id)) || 'T10-30-' || id % 60",
             "w1 || w2 || id % 100 || '@' || w3 || '.org'",
-            "left(translate(hex, '0123456789', 'aeiounrstl'), 8 + id % 16)",
+            "w1 || '.' || w2 || '_' || w3 || id % 10",
+            "replace(initcap(unlisted), ' ') || '.' || w2 || '(' || w3 || ')'",
+            "format_string(array('<%s>', '{{ %s }}', '{%s}', '$%S', '[%S]', '%s[')[id % 6], w1)",
+            "array('None', 'null', 'true', 'False', '*****', '...', '%s', '?', 'a', 'of')[id % 10]",
+            "string(crc32(hex) % 5000)",
+            "concat_ws(' ', initcap(w1), array('your', 'must', 'invalid', 'password')[id % 4], w2)",
         ),
     }
     arrays = {name: F.expr(f"array({', '.join(options)})") for name, options in recipes.items()}

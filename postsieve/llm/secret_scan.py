@@ -7,49 +7,63 @@ redacting are therefore a projection that runs in the JVM, with no shuffle and n
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.documents import whole_row, whole_text, with_text
 from postsieve.llm.secret_examples import DICTIONARY
-from postsieve.llm.spans import CONTEXT_CHARS, any_of, bind, find_spans, replace_spans
+from postsieve.llm.spans import CONTEXT_CHARS, any_of, bind, find_spans, merge_spans, replace_spans
 from postsieve.llm.training import bounded_sample
 from postsieve.scratch import materialize
 
 MARKER = "<SECRET>"
 
-_CREDENTIAL = any_of("key token secret password passwd pwd bearer credential auth".split())
-# A word that names a credential, or the place after one that was itself the last candidate.
-_NAME = (
-    rf"(?:(?<!\w)(?=\w*?(?i:{_CREDENTIAL}))\w++"
-    rf"|\G(?<=(?i:{_CREDENTIAL})\w{{0,{CONTEXT_CHARS}}}))"
+# A private key runs to its end line, whatever lies between. One that is cut off runs over its
+# header lines and Base64, with line breaks that may be written as escapes.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----"
+    r"|(?:[A-Z][A-Za-z-]{0,30}+: [^\n\\]*+|[\w+/=]++|\s++|\\[rn/])*+)"
 )
-_GAP = r"""["']?+\s++"""
-_ASSIGNMENT = r"""(?:=|:(?!//))[ \t]*+["']?+"""
-_STATEMENT = r"""(?:(?i:is)\s++)?+["'`]?+"""
-_CHARACTER = r"""[^\s"'`,;:=<>]"""
-_VALUE = _CHARACTER + "{8,}+"
-# The start of any long token with a digit or an inner capital.
-_LONG = r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]|AKIA))"
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-_ASSIGNED = _ASSIGNMENT + _VALUE + "={0,2}"
-# A value without a sign must not swallow the start of another candidate.
-_STATED = (
-    rf"{_STATEMENT}(?!{_CHARACTER}*?(?:{_LONG}|{_PRIVATE_KEY})){_VALUE}(?:(?!{_ASSIGNED})=){{0,2}}"
+# Any long token with a digit or an inner capital.
+_TOKEN = (
+    r"(?:(?<![\w+/-])(?!(?<=:)//)|(?<=://))(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]|AKIA))"
+    r"[\w+/-]++(?:\.[\w-]{8,}+)*+(?:={1,2}+(?![\w+/-]))?"
 )
-_CANDIDATE = "|".join(
-    (
-        _PRIVATE_KEY + r"[\w+/=\s]*+(?:-----END [A-Z ]{1,32}-----)?",
-        _ASSIGNED,
-        _LONG + r"[\w+/-]++(?:\.[\w-]{8,}+)*+(?:={1,2}+(?![\w+/-]))?",
-        rf"{_NAME}{_GAP}(?:{_ASSIGNED}|{_STATED})",
-    )
+
+# A value of any length that is assigned to, or stated after, a name that hints at a credential.
+_HINT = "(?i:pass|pwd|key|token|secret|bearer|credential|auth)"
+_SIGN = r"""["']?+\]?+[ \t]*+(?::=|=>|=(?!=)|:(?![/:]))[ \t]*+"""
+_SCHEME = r"""(?:(?i:bearer|basic|token) (?=[^\s"'`]))?+"""
+_STATEMENT = r"\s++(?:(?i:is):?\s++)?+"
+_NO_VALUE = rf"""[(\[=:]|\w*?{_HINT}[a-zA-Z_]{{0,{CONTEXT_CHARS}}}+["']?[\s=:]"""
+_QUOTED = r""""(?:[^"\\\n]++|\\.)++"|'(?:[^'\\\n]++|\\.)++'|`[^`\n]++`"""
+_BARE = r"""["'`]?+(?:[^\s"'`,;&]++|[,;&](?![\s"'`]|\w++=|\z))++"""
+_NAMED = (
+    rf"(?<!\w)(?=\w*?{_HINT})\w++(?:{_SIGN}{_SCHEME}|{_STATEMENT}(?!{_NO_VALUE}))"
+    rf"(?:{_QUOTED}|{_BARE})"
+)
+_URL_USER = r"://[^\s/:@]*+:"
+
+# The two are searched apart, so that a harmless value cannot hide a key that it overlaps.
+_BY_SHAPE = f"{_PRIVATE_KEY}|{_TOKEN}"
+_BY_NAME = rf"{_NAMED}|{_URL_USER}[^\s/@]++(?=@)"
+# The part of a match by name that comes before its value.
+_LEAD = rf"""^(?:{_URL_USER}|\w++(?:{_SIGN}|{_STATEMENT})["'`]?+{_SCHEME})"""
+
+# The last word of a name, once it is cut into words: of a password, of a key, and of a mere index.
+_PASSWORD_NAME = rf"(?:passw(?:or)?[dt]|passphrase|\b(?:pass|pwd|secret))\W+(?:is\W+)?|{_URL_USER}"
+_KEY_WORD = (
+    r"\b(?:(?:api|access|auth|secret|private)?(?:key|token)|bearer|credentials?|auth(?:orization)?)"
 )
-# The part of a candidate that comes before its value.
-_LEAD = rf"^(?:\w*+{_GAP}(?:{_ASSIGNMENT}|{_STATEMENT})|{_ASSIGNMENT})"
+_INDEXES = any_of("sort primary foreign partition public cache row map pad bos eos unk".split())
+_PLACEHOLDER = any_of("your here enter password passphrase must invalid required todo none".split())
+_TEMPLATE = r"\$\{|\{\{|^(?:<.*>|\{.*\}|\[.*\]|%\(?\w*\)?s|\$[A-Z_]+|\$\(.*)$"
+_CODE = r"^[A-Za-z_]\w*+(?:[(\[]|(?:\.[A-Za-z_]\w*+)++(?:[()\[]|$))"
 
 # How the keys of well-known providers begin.
 _BRANDED = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abp]-|eyJ|-----B)"
@@ -64,12 +78,23 @@ class SecretModel:
     trees: tuple[str, ...]
     dictionary: tuple[str, ...]
 
+    @classmethod
+    def of(cls, forest: RandomForestClassificationModel, dictionary: Sequence[str]) -> Self:
+        """Write out a forest that was fitted on `labelled_features`."""
+        described = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
+        return cls(tuple(map(_tree_as_sql, described)), tuple(dictionary))
+
+    def score_of(self, features: str) -> str:
+        """SQL for the share of trees that accept an array of features."""
+        votes = " + ".join(self.trees)
+        return f"transform(array({features}), f -> ({votes}) / {len(self.trees)})[0]"
+
 
 def train_secret_model(
     findings: DataFrame,
     dictionary: Sequence[str] = tuple(DICTIONARY),
     n_trees: int = 21,
-    max_depth: int = 9,
+    max_depth: int = 11,
     max_findings: int = 100_000,
 ) -> SecretModel:
     """Fit the forest on findings: `value`, the text `before` and `after`, `path` and `is_secret`.
@@ -77,23 +102,26 @@ def train_secret_model(
     At most `max_findings` are used. Rows without a value or a label are left out, and it is an
     error if none remains.
     """
+    examples = labelled_features(findings, dictionary, max_findings)
+    if examples.isEmpty():
+        raise ValueError("there are no labelled findings to learn from")
+    forest = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=1
+    ).fit(examples.select(array_to_vector("f").alias("features"), "label"))
+    return SecretModel.of(forest, dictionary)
+
+
+def labelled_features(findings: DataFrame, dictionary: Sequence[str], limit: int) -> DataFrame:
+    """The features `f` and the `label` of up to `limit` findings that have a value and a label."""
     columns = ["value", "before", "after", "path"]
     # Spark copies the expressions of computed columns into each filter on them, which for findings
     # made by rule is more code than the JVM takes in one method.
     findings = materialize(findings.select(*columns, "is_secret"), "findings")
     labelled = findings.where((F.length("value") > 0) & F.col("is_secret").isNotNull())
-    sample = bounded_sample(labelled.fillna("", columns), F.xxhash64(*columns), max_findings)
-    examples = sample.select(
-        array_to_vector(_features(*map(F.col, columns), dictionary)).alias("features"),
+    return bounded_sample(labelled.fillna("", columns), F.xxhash64(*columns), limit).select(
+        _features(*map(F.col, columns), dictionary).alias("f"),
         F.col("is_secret").cast("double").alias("label"),
     )
-    if sample.isEmpty():
-        raise ValueError("there are no labelled findings to learn from")
-    forest = RandomForestClassifier(
-        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=1
-    ).fit(examples)
-    described = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
-    return SecretModel(tuple(map(_tree_as_sql, described)), tuple(dictionary))
 
 
 def scan_secrets(
@@ -102,7 +130,10 @@ def scan_secrets(
     """Every row's `doc_id`, `n_candidates`, `secrets` and redacted `text`.
 
     A secret has a `start`, an `end` and a `score`, the share of trees that accept it, of at least
-    `threshold`. A null text is empty, and so is a null or absent path. Ids may be null or repeat.
+    `threshold`. Secrets that overlap are given as one. Texts and values may have any length.
+
+    A null text is empty, and so is a null or absent path. Ids may be null or repeat. Other columns
+    are ignored, and an empty table gives no rows.
     """
     scanned = _scanned(docs, model, path_column, threshold)
     return scanned.select("row.doc_id", "n_candidates", "secrets", F.col("new_text").alias("text"))
@@ -111,29 +142,40 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, model: SecretModel, path_column: str = "source", threshold: float = 0.5
 ) -> DataFrame:
-    """All rows and columns of `docs`, with `MARKER` for each secret and `n_chars` to match."""
+    """All rows and columns of `docs`, with `MARKER` for each secret and `n_chars` to match.
+
+    A row without a secret is unchanged, so a null text stays null. Repeated rows all stay, other
+    columns may have any names, and an empty table gives no rows.
+    """
     return with_text(_scanned(docs, model, path_column, threshold))
 
 
 def _scanned(docs: DataFrame, model: SecretModel, path_column: str, threshold: float) -> DataFrame:
     path = F.concat_ws("", F.col(path_column)) if path_column in docs.columns else F.lit("")
 
-    def candidate(span: Column) -> Column:
-        def described(parts: Column) -> Column:
-            return _features(parts[0], parts[1], span["after"], path, model.dictionary)
+    def candidate(span: Column, lead: Column) -> Column:
+        """The value of a match lies between its `lead` and any closing quote."""
 
-        lead = F.regexp_extract(span["value"], _LEAD, 0)
-        value, before = F.substr(span["value"], F.length(lead) + 1), F.concat(span["before"], lead)
-        # However far a value is indented or aligned, the forest sees it next to its name.
-        features = bind(F.array(value, F.regexp_replace(before, r"\s{2,}", " ")), described)
-        start = span["start"] + F.length(lead)
-        return F.struct(start.alias("start"), span["end"].alias("end"), features.alias("f"))
-
-    candidates = F.transform(find_spans(whole_text(), _CANDIDATE), candidate)
-    score = f"transform(array(c.f), f -> ({' + '.join(model.trees)}) / {len(model.trees)})[0]"
+        def described(parts: Column) -> Column:
+            value, start = parts["value"], span["start"] + F.length(lead)
+            features = _features(value, parts["before"], span["after"], path, model.dictionary)
+            end = start + F.length(value)
+            return F.struct(start.alias("start"), end.alias("end"), features.alias("f"))
+
+        value = F.regexp_replace(F.substr(span["value"], F.length(lead) + 1), r"""["'`]\z""", "")
+        before = F.concat(span["before"], lead)
+        return bind(F.struct(value.alias("value"), before.alias("before")), described)
+
+    by_shape, by_name = (find_spans(whole_text(), pattern) for pattern in (_BY_SHAPE, _BY_NAME))
+    candidates = F.concat(
+        F.transform(by_shape, lambda span: candidate(span, F.lit(""))),
+        F.transform(by_name, lambda span: candidate(span, F.regexp_extract(span.value, _LEAD, 0))),
+    )
+    score = model.score_of("c.f")
     scored = F.expr(f"transform(candidates, c -> struct(c.start, c.end, {score} AS score))")
-    secrets = F.filter("scored", lambda found: found["score"] >= threshold)
-    text, n_candidates = F.coalesce("row.text", F.lit("")), F.size("scored").cast("long")
+    secrets = merge_spans(F.filter("scored", lambda found: found["score"] >= threshold))
+    text = F.coalesce("row.text", F.lit(""))
+    n_candidates = F.size(F.array_distinct("scored.start")).cast("long")
     return (
         docs.select(whole_row(), candidates.alias("candidates"))
         .select("row", scored.alias("scored"))
@@ -145,7 +187,7 @@ def _scanned(docs: DataFrame, model: SecretModel, path_column: str, threshold: f
 def _features(
     value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]
 ) -> Column:
-    length = F.length(value)
+    length = F.greatest(F.length(value), F.lit(1))
 
     def per_character(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -159,22 +201,32 @@ def _features(
         per_character("(?i)[a-z&&[^aeiouy]](?=[a-z&&[^aeiouy]])"),
         per_character(r"(.)(?=\1)"),
     ]
-    shape = [share("[0-9]"), share("[A-Z]"), share("[^a-zA-Z0-9]"), value.rlike(_BRANDED)]
+    shares = [share(kind) for kind in ("[0-9]", "[A-Z]", "[a-z]", "[^a-zA-Z0-9]", " ", "[_/.-]")]
+    forms = (_BRANDED, _TEMPLATE, _CODE, f"(?i)(?<![a-z]){_PLACEHOLDER}(?![a-z0-9])")
+    shape = [*shares, *map(value.rlike, forms)]
     paths = [
         path.rlike("(?i)test|example|sample|fixture|mock|docs?/|readme"),
         path.rlike(r"(?i)\.env|config|secret|credential|\.(?:ya?ml|ini|properties|pem)$"),
     ]
-    neighbours = [
-        before.rlike(rf"(?i)(?:{_CREDENTIAL}\w*\W{{1,6}}(?:is\W+)?|://[^\s/:]+:)\z"),
-        before.rlike(f"(?i){_CREDENTIAL}"),
-        before.rlike(rf"(?i)(?<![a-z]){_PUBLIC}\W{{1,6}}\z"),
-        before.rlike(rf"{_ASSIGNMENT}\z"),
-        before.rlike(rf"(?i){_SAMPLE}[\W_]\w*\W*\z"),
-        after.rlike(rf"(?i)^\W*(?:is an? )?{_SAMPLE}"),
-    ]
+
+    def neighbours(words: Column) -> Column:
+        endings = (
+            _PASSWORD_NAME,
+            rf"{_KEY_WORD}\W+(?:(?:is|basic)\W+)?",
+            rf"\b(?:{_INDEXES}\W*(?:key|token)|{_PUBLIC})\W+",
+            rf"{_SAMPLE}\W\w*\W*",
+            r"[=:]\W*",
+            "[\"'`]",
+        )
+        flags = [words.rlike(rf"(?:{ending})\z") for ending in endings]
+        flags += [words.rlike(rf"{_PASSWORD_NAME}|{_KEY_WORD}\b")]
+        return F.array(*flags, after.rlike(rf"(?i)^\W*(?:is an? )?{_SAMPLE}")).cast("array<double>")
+
+    # Names are cut into words, so that `apiKey` names a key and `keyboard` does not.
+    words = F.lower(F.regexp_replace(before, r"\s{2,}|_|(?<=[a-z0-9])(?=[A-Z])", " "))
     coverage = share(f"(?i){any_of(map(re.escape, dictionary))}")
-    features = [length, coverage, *transitions, *shape, *paths, *neighbours]
-    return F.array(*(feature.cast("double") for feature in features))
+    features = [length, coverage, *transitions, *shape, *paths]
+    return F.concat(F.array(*(own.cast("double") for own in features)), bind(words, neighbours))
 
 
 def _tree_as_sql(lines: Iterator[str]) -> str:

@@ -4,6 +4,7 @@ Positions count code points from 0, and a span's end is exclusive.
 """
 
 from collections.abc import Callable, Iterable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def find_spans(text: Column, pattern: str) -> Column:
             )
 
         steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
-        return F.transform(bind(steps, _running_sums), span)
+        return F.transform(bind(steps, lambda numbers: _running(add, numbers)), span)
 
     def if_any(values: Column) -> Column:
         spans = bind(F.split(text, pattern, -1), lambda gaps: locate(values, gaps))
@@ -49,6 +50,21 @@ def find_spans(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
+def merge_spans(spans: Column) -> Column:
+    """The spans in order and apart: the first of some that overlap is stretched over them all."""
+
+    def merged(ordered: Column, reach: Column) -> Column:
+        firsts = F.filter(ordered, lambda own, n: (n == 0) | (own["start"] >= F.get(reach, n - 1)))
+        ends = F.filter(reach, lambda at, n: F.coalesce(F.get(ordered, n + 1)["start"], at) >= at)
+        return F.zip_with(firsts, ends, lambda span, end: span.withField("end", end))
+
+    def if_several(ordered: Column) -> Column:
+        apart = bind(_running(F.greatest, ordered["end"]), lambda reach: merged(ordered, reach))
+        return F.when(F.size(ordered) > 1, apart).otherwise(ordered)
+
+    return bind(F.sort_array(spans), if_several)
+
+
 def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:
     """The text with `marker(span)` in place of each span. Spans must be in order and apart."""
 
@@ -70,12 +86,14 @@ def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column
     return bind(spans, if_any)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Prefix sums in a logarithmic number of passes, each adding the sum from twice as far back."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Running sums or maxima in a logarithmic number of passes, each reaching twice as far back."""
 
-    def double_reach(sums: Column, step: Column) -> Column:
+    def double_reach(so_far: Column, step: Column) -> Column:
         back = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, n: own + F.coalesce(F.get(sums, n - back), F.lit(0)))
+        return F.transform(
+            so_far, lambda own, n: combine(own, F.coalesce(F.get(so_far, n - back), F.lit(0)))
+        )
 
     steps = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
     return F.aggregate(steps, numbers, double_reach)
