@@ -5,9 +5,11 @@ counts of all votes estimates how reliable each labeler is, which gives every ca
 probability. A classifier that also sees shapes and neighbouring words learns from those.
 """
 
+import json
+
 import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from postsieve.scratch import materialize
 
 # Neighbouring words are hashed into this many classes, which bounds the distinct training rows.
 WORD_CLASSES = 64
+N_FEATURES = 1 << 14
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
@@ -28,14 +31,19 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     Spans are in the order of their starts. `base` spans are the valid matches of `BASE_KINDS`, and
     are always given, even where they overlap. Other spans need a score of `threshold`, and yield to
     a base span or an earlier span that they overlap. Null and empty texts have none. Ids may be
-    null or repeat. No text is shuffled.
+    null or repeat. Texts of any length are searched whole, and none is shuffled. Other columns are
+    ignored, and an empty table gives no rows.
     """
     found = docs.select(document_key()).join(_spans(docs, threshold), "document", "left")
     return found.select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """All rows and columns of `docs`, with markers such as `<EMAIL>` and `n_chars` to match."""
+    """All rows and columns of `docs`, with markers such as `<EMAIL>` and `n_chars` to match.
+
+    A row without a span is unchanged, so a null text stays null. Repeated rows all stay, other
+    columns may have any names, and an empty table gives no rows.
+    """
     wrapped = docs.select(document_key(), whole_row())
     found = wrapped.join(_spans(docs, threshold), "document", "left")
     text = replace_spans(
@@ -103,17 +111,31 @@ def _scored(candidates: DataFrame) -> DataFrame:
     votes = {name: F.col("votes")[name] for name in reliabilities}
     logit = sum(votes[name] * float(np.log(p / (1 - p))) for name, p in reliabilities.items())
     cast = (F.when(vote != 0, F.concat(F.lit(name), vote)) for name, vote in votes.items())
-    terms = F.concat("clues", F.array_compact(F.array(*cast)))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14)
+    spelled = F.concat("clues", F.array_compact(F.array(*cast)))
+    terms = F.transform(spelled, lambda term: F.hash(term))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES)
 
     # A case weighs by the logarithm of its count, so that a flood of copies drowns nothing out.
     examples = cases.withColumns(
         {"terms": terms, "posterior": 1 / (1 + F.exp(-logit)), "weight": 1 + F.log("count")}
     )
     classifier = fit_soft_labels(hashing.transform(examples))
-    scored = classifier.transform(hashing.transform(candidates.withColumn("terms", terms)))
-    score = vector_to_array(F.col("probability"))[1]
-    return scored.select(*candidates.columns, score.alias("score"))
+    return candidates.withColumn("score", probability_of(terms, classifier))
+
+
+def probability_of(terms: Column, classifier: LogisticRegressionModel) -> Column:
+    """What a classifier of integer terms that went through `HashingTF` gives, as plain SQL.
+
+    The fitted model itself must not be sent to tasks. Its training summary holds the session, which
+    cannot be serialised once that has observed a write.
+    """
+    listed = json.dumps(classifier.coefficients.toArray().tolist())
+    weights = F.from_json(F.lit(listed), "array<double>")
+
+    def add(logit: Column, term: Column) -> Column:
+        return logit + weights[F.pmod(F.hash(term), F.lit(classifier.numFeatures))]
+
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(classifier.intercept), add)))
 
 
 def _spans(docs: DataFrame, threshold: float) -> DataFrame:

@@ -10,21 +10,39 @@ from pyspark.sql import functions as F
 
 from postsieve.llm.spans import any_of
 
-# Gazetteers: common names in English, French, German and Spanish, and words that are not names.
+# Gazetteers: common names from many countries, and words that are not names.
 GIVEN_NAMES = """
-    Alice Andrew Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth
-    Emily Emma Hans Isabel James Jane Javier Jean Jennifer Jessica John Jose José Joseph Juan Julia
-    Jürgen Karen Klaus Laura Linda Louis Lucas Luis Maria María Marie Mark Mary Matthew Michael
-    Miguel Mohammed Olivia Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan Susan
-    Thomas William
+    Abdul Adam Ahmed Aisha Akira Alejandro Alexander Alexei Ali Alice Amanda Amina Amit Amy Ana
+    Ananya Andrea Andreas Andrew Angela Anil Anna Anne Anthony Antonio Arjun Ashley Barbara Benjamin
+    Brian Camille Carlos Carmen Catherine Charles Charlotte Chinedu Chloe Christine Christopher
+    Claire Daniel David Deepak Diego Dmitri Edward Elena Elizabeth Emily Emma Eric Eva Fatima
+    Fernando Francesca Francisco François Gabriel George Giovanni Giulia Giuseppe Hannah Hans Hassan
+    Helen Henry Hiroshi Ibrahim Ingrid Irina Isabel Ivan Jacob Jacques James Jane Jason Javier Jean
+    Jennifer Jessica Jing John Jonathan Jorge Jose Joseph Joshua José João Juan Julia Jürgen Karen
+    Katarzyna Kenji Kevin Klaus Kwame Lars Laura Leila Linda Lisa Louis Luca Lucas Lucía Luis Manuel
+    Marco Margaret Maria Marie Mark Mary María Matthew Mehmet Mei Melissa Michael Michelle Miguel
+    Mohammed Muhammad Nancy Natalia Neha Ngozi Nicolas Nicole Noah Olga Oliver Olivia Omar Pablo
+    Patricia Patrick Paul Pedro Peter Pierre Piotr Pooja Priya Rachel Rahul Raj Rajesh Ravi Rebecca
+    Richard Robert Ryan Samuel Sandra Sanjay Sara Sarah Sergei Sofia Sophie Stefan Stephanie Stephen
+    Steven Susan Takashi Thomas Ursula Vladimir Wei William Wolfgang Yuki Yusuf Zainab
 """.split()
 FAMILY_NAMES = """
-    Anderson Becker Bernard Brown Chen Davis Doe Dubois Dupont Durand Fernandez Fernández Fischer
-    Garcia García Gonzalez González Johnson Jones Khan Kim Lee Leroy Lopez López Martin Martinez
-    Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Perez Pérez Rodriguez Rodríguez Sanchez
-    Sánchez Schmidt Schneider Singh Smith Taylor Thompson Wagner Wang Weber Williams Wilson
+    Adams Ahmad Allen Alvarez Anderson Baker Bauer Becker Bernard Bianchi Brown Campbell Carter Chan
+    Chen Choi Clark Cohen Collins Costa Cruz Davies Davis Demir Diallo Diaz Doe Dubois Dupont Durand
+    Díaz Edwards Evans Fernandez Fernández Ferreira Fischer Flores Garcia García Gomez Gonzalez
+    González Gupta Gómez Harris Hernandez Hernández Huang Hughes Hussain Ito Ivanov Iyer Jackson
+    Johnson Jones Joshi Kaur Kelly Khan Kim Kobayashi Koch Kumar Laurent Lee Lefebvre Leroy Lewis Li
+    Liu Lopez López Martin Martinez Martínez Mehta Mensah Meyer Miller Mitchell Moore Morales Moreau
+    Morris Murphy Müller Nair Nakamura Nelson Nguyen Novak Nowak Okafor Oliveira Ortiz Parker Patel
+    Pereira Perez Petrov Pham Phillips Pérez Rahman Ramirez Rao Reddy Reyes Richter Rivera Roberts
+    Robinson Rodriguez Rodríguez Rogers Rossi Ruiz Russo Sanchez Santos Sato Schmidt Schneider
+    Schulz Scott Shah Sharma Silva Singh Smith Souza Stewart Sullivan Suzuki Sánchez Takahashi
+    Tanaka Taylor Thompson Torres Tran Turner Verma Wagner Walker Wang Watanabe Weber Williams
+    Wilson Wong Wright Wu Yamamoto Yang Yilmaz Zhang Zhao Zhou
 """.split()
 STREET_WORDS = "Avenue Ave Boulevard Blvd Calle Court Drive Lane Road Rd Rue Street St Way".split()
+# The small words within names of people and streets.
+PARTICLES = "al bin da de del della den der des di dos du el la las le los ter van von zu".split()
 INSTITUTION_WORDS = """
     Airport Bank City College Commons Company Corporation County Foundation Hospital Hotel Inc
     Institute License Ltd Museum Public Reserved School Software States University
@@ -33,7 +51,20 @@ MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton web yahoo".
 TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 OPENERS = "Ask By Call Contact Dear Email From Hello Hi Meet Thanks The To With".split()
 
-_NAME = r"\p{Lu}\p{Ll}++"
+# One whole word of a name, such as Ada, McDonald, O'Brien or Jean-Luc, and a further one.
+_NAME = r"(?:[ODdl]['’])?+(?:\p{Lu}[\p{Ll}\p{M}]++(?:-(?=\p{Lu}\p{Ll}))?+)++(?![\p{L}\p{N}_])"
+_NEXT_NAME = rf"(?:(?: {any_of(PARTICLES)}(?= )){{0,3}}+ {_NAME})"
+_CAPITAL = r"(?=\p{Lu})(?<![\p{L}\p{M}\p{N}_]|\p{L}-)"
+# How family names are formed in many languages, which no list could hold.
+_FAMILY_FORM = (
+    r"(?<!\p{L})(?:Ma?c|O['’])\p{Lu}"
+    r"|(?:sson|[lnr]sen|[sw]sk[ia]|wicz|vich|vić|enko|escu|oğlu|poulos|shvili|mann)$"
+)
+# Streets where the number comes first, as in French, or last, as in German and Spanish.
+_FRENCH_STREET = "(?:rue|avenue|boulevard|impasse|allée|chemin|quai|place)"
+_GERMAN_STREET = r"(?:[Ss]tra(?:ß|ss)e|[Ss]tr\.|[Ww]eg|[Gg]asse|[Aa]llee|[Pp]latz|[Dd]amm)"
+_SPANISH_STREET = "(?:Calle|Avenida|Plaza|Paseo|Carrera)"
+_HOUSE = r"[0-9]{1,5}+[a-zA-Z]?+(?![\p{L}\p{N}])"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -76,11 +107,16 @@ LEARNED_KINDS = {
         "born|birth|birthday|dob|geboren|nacimiento|naissance",
     ),
     "address": Kind(
-        rf"(?<![\w.-])[0-9]{{1,5}}(?: {_NAME}){{2,4}}", "[0-9]", "address|adresse|lives?|ship to"
+        rf"(?=[0-9])(?<![\w.-]){_HOUSE}"
+        rf"(?:(?: {_NAME}){{2,}}+|(?: bis)?,? {_FRENCH_STREET}{_NEXT_NAME}++)"
+        rf"|{_CAPITAL}(?:{_SPANISH_STREET}{_NEXT_NAME}++,?"
+        rf"|[\p{{L}}-]+?(?:er )?{_GERMAN_STREET}) {_HOUSE}",
+        "[0-9]",
+        "address|adresse|dirección|lives?|wohnt|habite|ship to",
     ),
     "person": Kind(
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{any_of(OPENERS + TITLES)})"
-        rf"(?: {_NAME}){{1,2}}",
+        rf"{_CAPITAL}(?!{any_of(OPENERS + TITLES)}(?!\p{{L}}))"
+        rf"(?:{_NAME}{_NEXT_NAME}++|(?<=\b{any_of(TITLES)}\.? ){_NAME})",
         " ",
         "name is|named|signed|patient|customer|dear|sincerely|regards",
     ),
@@ -116,13 +152,17 @@ def labelers() -> dict[str, Column]:
     cued = _by_kind(**{name: follows(k.cue, 2 * (name != "person")) for name, k in KINDS.items()})
     titled = person & before.rlike(rf"(?<!\p{{L}}){any_of(TITLES)}\.? \z")
     given, family = person & has(GIVEN_NAMES), person & has(FAMILY_NAMES)
-    street = (kind == "address") & has(STREET_WORDS)
+    formed = person & value.rlike(_FAMILY_FORM)
+    abroad = value.rlike(f" {_FRENCH_STREET} |{_GERMAN_STREET} [0-9]|^{_SPANISH_STREET} ")
+    street = (kind == "address") & (has(STREET_WORDS) | abroad)
     dialled = (kind == "landline") & value.rlike(r"^(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}$")
-    supported = cued | titled | given | family | street | dialled | F.col("valid").isNotNull()
+    named = titled | given | family | formed
+    supported = cued | named | street | dialled | F.col("valid").isNotNull()
 
     by_pattern = {
         "form": _vote(F.col("valid"), 1) + _vote(~F.col("valid"), -1),
         "dialling_format": _vote(dialled, 1),
+        "family_name_form": _vote(formed, 1),
         "repetition": _vote(value.rlike(r"^(\p{L}+) \1(?: |$)|^\D*+(\d)(?:\D*+\2)++$"), -1),
     }
     by_gazetteer = {

@@ -7,15 +7,27 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from postsieve.llm import queries
-from postsieve.llm.pii import find_personal_data, redact_personal_data
-from postsieve.llm.secret_examples import starter_findings
-from postsieve.llm.secret_scan import MARKER, redact_secrets, scan_secrets, train_secret_model
+from postsieve.llm.pii import find_personal_data, probability_of, redact_personal_data
+from postsieve.llm.secret_examples import DICTIONARY, starter_findings
+from postsieve.llm.secret_scan import (
+    MARKER,
+    SecretModel,
+    labelled_features,
+    redact_secrets,
+    scan_secrets,
+    train_secret_model,
+)
+from postsieve.llm.training import fit_soft_labels
 from postsieve.session import configured
-from tests.helpers import bag, values
+from tests.helpers import bag, table, urls, values
 from tests.llm.corpus import documents, odd_rows
+from tests.llm.handwritten_findings import HARMLESS, LEAKS
 
 HEX = hashlib.sha1(b"made up").hexdigest()
 RANDOM = re.sub(r"\W", "", base64.b64encode(hashlib.sha512(b"made up").digest()).decode())
@@ -100,6 +112,61 @@ def test_short_secrets_are_found_after_a_credential_word_or_any_blanks(spark, mo
     assert values(scanned, "text") == [*(frame.format(MARKER) for frame, _ in secrets), *harmless]
 
 
+def test_quoted_passwords_and_private_keys_go_whole(spark, model):
+    # Passwords and keys that are made up for this test.
+    body = f"{RANDOM[:64]}\n{RANDOM[10:60]}=="
+    encrypted = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32].upper()}\n\n{body}"
+
+    def block(kind: str, content: str) -> str:
+        return f"-----BEGIN {kind}-----\n{content}\n-----END {kind}-----"
+
+    quoted = ["hunt3r2", "aB3,xY9:kL2;pQ7", "x7Kq2Zp9;Lm4Qw8Rt", "correct horse battery staple"]
+    secrets = [('password = "{}" # ours', value) for value in quoted] + [
+        ("Here:\n{}\nThanks", block("RSA PRIVATE KEY", encrypted)),
+        ("{}", block("PGP PRIVATE KEY BLOCK", f"Version: GnuPG v2.0 (GNU/Linux)\n\n{body}\n=a1B2")),
+        ('{{"private_key": "{}\\n", "id": 7}}', block("PRIVATE KEY", body).replace("\n", "\\n")),
+        ("cut off: {}", f"-----BEGIN RSA PRIVATE KEY-----\n{encrypted}"),
+    ]
+    harmless = [
+        "tokenizer = AutoTokenizer.from_pretrained(name)",
+        "max_tokens=config.max_len2",
+        "author: JohnSmith1984",
+        "keyboard: Logitech-K380",
+    ]
+    texts = [*(frame.format(value) for frame, value in secrets), *harmless]
+    redacted = values(scan_secrets(documents(spark, texts), model), "text")
+    expected = [*(frame.format(MARKER) for frame, _ in secrets), *harmless]
+    for text, wanted in zip(redacted, expected, strict=True):
+        assert text.replace("\\n", "") == wanted.replace("\\n", "")
+
+
+def test_precision_and_recall_on_lines_written_by_hand(spark, model):
+    leaks = [frame.replace("§", value) for frame, value in LEAKS]
+    redacted = values(scan_secrets(documents(spark, [*leaks, *HARMLESS]), model), "text")
+    cleaned = [frame.replace("§", MARKER) for frame, _ in LEAKS]
+    missed = [text for text, wanted in zip(redacted, cleaned) if text != wanted]
+    alarms = [line for line, text in zip(HARMLESS, redacted[len(leaks) :]) if text != line]
+    n_found = len(leaks) - len(missed)
+    assert n_found >= 0.9 * len(leaks) and n_found >= 0.9 * (n_found + len(alarms))
+
+
+def test_the_forest_as_sql_votes_as_its_trees_do(spark):
+    examples = labelled_features(starter_findings(spark, 400), DICTIONARY, 400)
+    examples = examples.withColumn("features", array_to_vector("f"))
+    forest = RandomForestClassifier(numTrees=5, maxDepth=6, seed=3).fit(examples)
+    score = F.expr(SecretModel.of(forest, DICTIONARY).score_of("f"))
+    for features, share in values(examples.select("features", score)):
+        assert share == sum(tree.predict(features) for tree in forest.trees) / 5
+
+
+def test_the_ready_made_scan_takes_the_tokens_out_of_the_sample(spark, sample_dir):
+    texts = dict(values(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    redacted = dict(values(queries.redacted_secrets(spark, sample_dir), "doc_id", "text"))
+    token = re.compile('(?<=token = ")[0-9a-f]{40}')
+    assert redacted != texts
+    assert redacted == {doc_id: token.sub(MARKER, text) for doc_id, text in texts.items()}
+
+
 def test_the_forest_is_right_on_findings_that_it_never_saw(spark, model):
     fresh = starter_findings(spark, 7000).offset(6000)
     docs = fresh.select(
@@ -160,6 +227,34 @@ def test_the_classifier_adds_spans_that_the_rules_lack(spark):
     assert values(redacted.orderBy("doc_id"), "text") == [*redactions.values(), *clean]
 
 
+def test_names_and_addresses_go_whole_in_a_session_that_has_stored_a_batch(spark, store):
+    store.batches.write(urls(spark, "a"), 1)
+    redactions = {
+        "I met Mary McDonald there.": "I met <PERSON> there.",
+        "by Anna Maria Lopez Garcia, who": "by <PERSON>, who",
+        "Dear John O'Brien,": "Dear <PERSON>,",
+        "and Priya Sharma said": "and <PERSON> said",
+        "ask Jean-Luc van der Meer or Mr. Quillon.": "ask <PERSON> or Mr. <PERSON>.",
+        "said Zofia Wiśniewska today": "said <PERSON> today",
+        "in der Hauptstraße 12, hinten": "in der <ADDRESS>, hinten",
+        "an der Berliner Allee 7a links": "an der <ADDRESS> links",
+        "au 12 rue de la Paix, merci": "au <ADDRESS>, merci",
+        "en la Calle de Alcalá, 42 hoy": "en la <ADDRESS> hoy",
+    }
+    redacted = redact_personal_data(documents(spark, list(redactions))).orderBy("doc_id")
+    assert values(redacted, "text") == list(redactions.values())
+
+
+def test_a_classifier_as_sql_scores_as_the_model_does(spark):
+    rows = [([n % 7, 100 + n % 3, -n % 5, n % 7], n % 7 / 7, 1.0) for n in range(40)]
+    examples = table(spark, "terms array<int>, posterior double, weight double", rows)
+    examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=64).transform(examples)
+    classifier = fit_soft_labels(examples)
+    scored = examples.select("features", probability_of(F.col("terms"), classifier))
+    for features, score in values(scored):
+        assert score == pytest.approx(classifier.predictProbability(features)[1])
+
+
 def test_the_ready_made_query_lists_base_spans_by_kind(spark, sample_dir):
     texts = dict(values(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     rows = values(queries.personal_data(spark, sample_dir))
@@ -174,6 +269,7 @@ def test_the_ready_made_query_lists_base_spans_by_kind(spark, sample_dir):
 
 def test_empty_tables_give_no_rows(spark, model):
     assert values(find_personal_data(documents(spark, []))) == []
+    assert values(redact_personal_data(documents(spark, []))) == []
     assert values(scan_secrets(documents(spark, []), model)) == []
     with pytest.raises(ValueError, match="no labelled findings"):
         train_secret_model(starter_findings(spark, 0))
