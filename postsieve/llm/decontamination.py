@@ -24,6 +24,13 @@ from postsieve.scratch import materialize
 # The scan screens seeds with a bitmap of at most 2 ** 28 bits, 32 MB, however large the benchmark.
 MAX_SCREEN_BITS = 28
 
+# Scripts that are written without spaces, and about how many of their characters make a word.
+UNSPACED_SCRIPTS = {
+    r"\p{Han}": 1,
+    r"\p{Hiragana}\p{Katakana}": 2,
+    r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}": 4,
+}
+
 _TILES = "tiles array<struct<item_start: int, text_start: int, length: int>>"
 
 
@@ -32,15 +39,18 @@ def find_leaks(
 ) -> DataFrame:
     """`document`, `item_id`, `coverage` and `tiles` wherever tiles cover enough of an item.
 
-    Words are runs of letters and digits in lower case, or single Chinese characters, and tiles
-    count in words. An item shorter than `min_match` words, or null, matches nothing. Items with the
-    same words are reported once, by the least id, and so are repeated rows of `docs`.
+    Words are runs of letters and digits in lower case, or single characters of `UNSPACED_SCRIPTS`,
+    and tiles count in words. A tile has at least `min_match` words, or as many characters as that
+    many spoken words have. A shorter item is one tile and must occur whole, so leave items such as
+    "yes" out of the benchmark. One that is null or has no words matches nothing. Items with the
+    same words are reported once, by the least id, and so are repeated rows of `docs`. Texts and
+    items of any length are taken whole.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     items = materialize(_items(benchmark, min_match), "items")
-    hits = materialize(_screened_seeds(docs, items, min_match), "hits")
-    probes = materialize(_probes(items, min_match, min_coverage), "probes")
+    hits = materialize(_screened_seeds(docs, items), "hits")
+    probes = materialize(_probes(items, min_coverage), "probes")
     probed = hits.select("document", "seed").distinct()
     probed = spread_join(probed, probes, ["seed"], "inner", spread_by=["document"])
     pairs = materialize(probed.select("document", "item").distinct(), "pairs")
@@ -54,7 +64,7 @@ def find_leaks(
         .agg(F.flatten(F.collect_set(F.array("text_start", "item_start"))).alias("shared"))
     )
     candidates = pairs.join(shared, ["document", "item"])
-    tiled = _tiled(candidates.select("document", "item_id", "words", "shared"), min_match)
+    tiled = _tiled(candidates.select("document", "item_id", "words", "shared", "width"))
     return tiled.where(F.col("coverage") >= min_coverage)
 
 
@@ -64,7 +74,8 @@ def mark_contaminated(
     """Every row's `doc_id`, `contaminated`, `n_items`, and its best `coverage` and `item_id`.
 
     Clean rows, among them null and empty texts, have no item and the coverage 0. Of equally
-    covered items the least id is given. Ids may be null or repeat.
+    covered items the least id is given. Ids may be null or repeat. Other columns are ignored. An
+    empty benchmark leaves every row clean, and no documents give no rows.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"]
     leaks = (
@@ -85,74 +96,88 @@ def mark_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5
 ) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item, with all their columns."""
+    """The rows that hold no benchmark item, with all their columns, whatever their names.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table gives no rows.
+    """
     return without_documents(docs, find_leaks(docs, benchmark, min_match, min_coverage))
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
-    """Chinese and Japanese have no spaces, and a whole clause would otherwise be one word."""
-    spaced = pc.replace_substring_regex(texts, r"\p{Han}", r" \0 ")
+    """In a script without spaces, a whole clause would otherwise be one word."""
+    spaced = pc.replace_substring_regex(texts, f"[{''.join(UNSPACED_SCRIPTS)}]", r" \0 ")
     return plain_words(Ragged.from_arrow(spaced)).hashes()
 
 
+def _seed_widths(texts: pa.Array, n_words: np.ndarray, min_match: int) -> np.ndarray:
+    """The shortest tile of each item. Five Thai letters are one word, and would match by chance."""
+    n_spoken = n_words.astype(float)
+    for script, per_word in UNSPACED_SCRIPTS.items():
+        n_spoken -= pc.count_substring_regex(texts, f"[{script}]").to_numpy() * (1 - 1 / per_word)
+    stretch = np.clip(np.rint(n_words / np.maximum(n_spoken, 1)), 1, max(UNSPACED_SCRIPTS.values()))
+    return np.clip(n_words, 1, min_match * stretch.astype(np.int64))
+
+
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def work(texts: pa.Array) -> Columns:
         words = _word_hashes(texts)
-        hashed = {"words": words, "seeds": window_hashes(words, min_match)}
-        return {name: _signed(rows).to_lists() for name, rows in hashed.items()}
+        widths, seeds = _seed_widths(texts, words.lengths, min_match), {}
+        for width in np.unique(widths).tolist():
+            rows = np.flatnonzero(widths == width)
+            seeds.update(zip(rows, _signed(window_hashes(words.take(rows), width)).rows()))
+        in_order = [seeds[row] for row in range(len(words))]
+        return {"words": _signed(words).to_lists(), "seeds": in_order, "width": widths}
 
     texts = benchmark.select("item_id", whole_text())
-    items = map_column(texts, "text", work, "words array<long>, seeds array<long>")
+    items = map_column(texts, "text", work, "words array<long>, seeds array<long>, width int")
     items = items.where(F.size("seeds") > 0).withColumn("item", F.xxhash64("words"))
     return first_per_group(items, ["item"], [F.asc_nulls_last("item_id")])
 
 
-def _probes(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _probes(items: DataFrame, min_coverage: float) -> DataFrame:
     """Each item's seeds, less its commonest as long as those alone cannot cover enough of it.
 
     A phrase that many items and documents share then does not pair them all, yet no leak is lost.
     """
-    places = items.select(
-        "item",
-        F.size("words").alias("n_words"),
-        F.posexplode(F.arrays_zip("words", "seeds")["seeds"]).alias("place", "seed"),
+    seeds = items.select(
+        "item", "width", F.size("words").alias("n_words"), F.posexplode("seeds").alias("at", "seed")
     )
-    counts = places.groupBy("seed").count()
-    counted = spread_join(places, counts, ["seed"], "left", spread_by=["item"], counts=counts)
+    counts = seeds.groupBy("seed").count()
+    counted = spread_join(seeds, counts, ["seed"], "inner", spread_by=["item"], counts=counts)
 
     item = Window.partitionBy("item")
-    rank = F.row_number().over(item.orderBy(F.desc_nulls_last("count"), "place"))
-    covered_at = F.min("rank").over(item.orderBy("place").rowsBetween(1 - min_match, 0))
-    coverage = F.row_number().over(item.orderBy("covered_at")) / F.col("n_words")
-    enough_at = F.min(F.when(F.col("coverage") >= min_coverage, F.col("covered_at"))).over(item)
-    return (
-        counted.withColumn("rank", rank)
-        .withColumn("covered_at", covered_at)
-        .withColumn("coverage", coverage)
-        .withColumn("enough_at", enough_at)
-        .where("seed IS NOT NULL AND rank >= enough_at")
-        .select("item", "seed")
-        .distinct()
+    ranked = counted.withColumn("rank", F.row_number().over(item.orderBy(F.desc("count"), "at")))
+    # The rank of the seed with which the commonest ones come to cover enough words.
+    enough = (
+        ranked.withColumn("word", F.explode(F.sequence("at", F.col("at") + F.col("width") - 1)))
+        .groupBy("item", "n_words", "word")
+        .agg(F.min("rank").alias("rank"))
+        .withColumn("coverage", F.row_number().over(item.orderBy("rank")) / F.col("n_words"))
+        .where(F.col("coverage") >= min_coverage)
+        .groupBy("item")
+        .agg(F.min("rank").alias("enough_at"))
     )
+    return ranked.join(enough, "item").where("rank >= enough_at").select("item", "seed").distinct()
 
 
-def _screened_seeds(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+def _screened_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The seeds of the documents that the benchmark may have, with the word where each starts."""
-    n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0] or 0
-    bits = min(max((n_seeds << 12).bit_length(), 6), MAX_SCREEN_BITS)
+    n_seeds, widths = items.agg(F.sum(F.size("seeds")), F.collect_set("width")).first()
+    bits = min(max(((n_seeds or 0) << 12).bit_length(), 6), MAX_SCREEN_BITS)
     screen = docs.sparkSession.sparkContext.broadcast(_screen(items, bits))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches, "text"):
-            seeds = window_hashes(_word_hashes(block["text"]), min_match)
-            slots = seeds.values >> 64 - bits
-            at = np.flatnonzero(screen.value[slots >> 6] >> (slots & 63) & 1)
-            rows = seeds.row_at(at)
-            yield {
-                "document": block["document"].take(rows),
-                "seed": _signed(seeds).values[at],
-                "text_start": at - seeds.offsets[rows],
-            }
+            words = _word_hashes(block["text"])
+            for seeds in (window_hashes(words, width) for width in widths):
+                slots = seeds.values >> 64 - bits
+                at = np.flatnonzero(screen.value[slots >> 6] >> (slots & 63) & 1)
+                rows = seeds.row_at(at)
+                yield {
+                    "document": block["document"].take(rows),
+                    "seed": _signed(seeds).values[at],
+                    "text_start": at - seeds.offsets[rows],
+                }
 
     texts = docs.select(document_key(), whole_text())
     schema = f"{texts.select('document').schema.toDDL()}, seed long, text_start int"
@@ -172,11 +197,11 @@ def _screen(items: DataFrame, bits: int) -> np.ndarray:
     return screen.view(np.uint64)
 
 
-def _tiled(candidates: DataFrame, min_match: int) -> DataFrame:
+def _tiled(candidates: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches, "shared"):
             words, shared = Ragged.from_arrow(block["words"]), Ragged.from_arrow(block["shared"])
-            tiles = [_tiles(*pair, min_match) for pair in zip(words.rows(), shared.rows())]
+            tiles = list(map(_tiles, words.rows(), shared.rows(), block["width"].to_pylist()))
             covered = [sum(found.length for found in row) for row in tiles]
             yield {
                 "document": block["document"],

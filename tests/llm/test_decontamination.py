@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from postsieve.llm import decontamination
+from postsieve.llm import decontamination, queries
 from postsieve.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
 from postsieve.llm.kernels.tiling import tile
 from tests.helpers import bag, table, values
@@ -64,7 +64,7 @@ def test_reordered_passages_are_caught_among_odd_rows(spark):
         61: (" (and so on) ".join(reversed(sentences)), 1.0),
         None: (" ".join(sentences[:3]), 0.5),
     }
-    clean = [*odd_rows(), (63, " ".join(sentences[:2] * 5)), (64, "too short")]
+    clean = [*odd_rows(), (63, " ".join(sentences[:2] * 5)), (64, "short too")]
     rows = [*clean, *((doc_id, text) for doc_id, (text, _) in leaky.items()), (60, leaky[60][0])]
     items = [(9, item), (8, item), (8, item), (None, prose(33)), (2, None), (3, "Too short.")]
     docs, benchmark = documents(spark, rows), table(spark, ITEMS, items)
@@ -92,3 +92,27 @@ def test_items_without_spaces_are_found_even_if_reordered(spark):
     texts = [f"老师说{second}如果{first}呢", f"先生が{japanese}と聞いた", "火车很快，三小时就到了。"]
     marked = mark_contaminated(documents(spark, texts), benchmark).orderBy("doc_id")
     assert values(marked, "item_id") == [1, 2, None]
+
+
+def test_short_items_and_unspaced_alphabets_are_found(spark):
+    train, distance = "รถไฟวิ่งด้วยความเร็วหกสิบกิโลเมตร", "หลังจากสามชั่วโมงจะไปได้ไกลเท่าไร"
+    kana = "きのうはともだちとこうえんであそびましたか"
+    items = [(1, "Capital of Burkina Faso?"), (2, "Xylography"), (3, train + distance), (4, kana)]
+    expected = {
+        f"{prose(1)} Name the capital of Burkina-Faso! {prose(2)}": 1,
+        "the capital of Burkina is not Faso": None,
+        "On xylography.": 2,
+        f"ครูถามว่า{distance}ถ้า{train}นะ": 3,
+        "สามชั่วโมงนี้รถไฟมาหกสิบคันความเร็วไกลเท่าไรกิโลเมตรหลังจากวิ่งด้วย": None,
+        f"せんせいが{kana}ときいた": 4,
+    }
+    marked = mark_contaminated(documents(spark, list(expected)), table(spark, ITEMS, items))
+    assert values(marked.orderBy("doc_id"), "item_id") == list(expected.values())
+
+
+def test_the_ready_made_query_marks_every_sample_document_that_quotes_an_item(spark, sample_dir):
+    items = values(queries.read_table(spark, sample_dir, "benchmark"), "text")
+    texts = values(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    quoting = {doc_id for doc_id, text in texts if any(item in text for item in items)}
+    marked = dict(values(queries.benchmark_contamination(spark, sample_dir), "doc_id", "coverage"))
+    assert quoting and len(marked) == len(texts) and {marked[doc_id] for doc_id in quoting} == {1}
