@@ -9,9 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 
 ITERATIONS = 30
-# Rows of unknown truth together weigh no more than this many rows, or a tenth of the known ones if
-# that is more. Else their sheer number bends the classes away from what the labels mean (Nigam,
-# McCallum, Thrun and Mitchell, 2000).
 UNKNOWN_WEIGHT = 100
 
 
@@ -67,16 +64,24 @@ class VoteTree:
 
 
 def fit_vote_tree(
-    fired: np.ndarray, counts: np.ndarray, known: np.ndarray, votes_for: np.ndarray
+    fired: np.ndarray,
+    counts: np.ndarray,
+    known: np.ndarray,
+    votes_for: np.ndarray,
+    unknown_weight: float = UNKNOWN_WEIGHT,
 ) -> VoteTree:
     """Fit to distinct rows of firings, their counts, and their truth where `known` is not NaN.
 
     Voter `j` says `votes_for[j]`, 0 or 1, when it fires. Voters are first taken as independent.
     The tree is then the one that keeps the strongest correlations (Chow and Liu, 1968).
+
+    Rows of unknown truth together weigh no more than `unknown_weight` rows, or a tenth of the known
+    ones if that is more. Else their sheer number bends the classes away from what the labels mean
+    (Nigam, McCallum, Thrun and Mitchell, 2000). With infinity, every row weighs the same.
     """
     unknown = np.isnan(known)
     if n_known := counts[~unknown].sum():
-        share = max(n_known / 10, UNKNOWN_WEIGHT) / max(counts[unknown].sum(), 1)
+        share = max(n_known / 10, unknown_weight) / max(counts[unknown].sum(), 1)
         counts = counts * np.where(unknown, min(share, 1), 1)
     belief = sigmoid(2.0 * fired @ (2 * votes_for - 1) - 1)
     parents = np.arange(len(votes_for))

@@ -82,9 +82,9 @@ class Evidence:
         self.texts, self._abuse = texts, abuse
         lexicons = {**abuse, "courtesies": COURTESIES}
         every = pa.array([term for lexicon in lexicons.values() for term in lexicon]).unique()
-        terms = Terms(texts)
-        places, entries = terms.occurrences(every)
-        self.words, self._places = terms.words, {}
+        self.terms = Terms(texts)
+        places, entries = self.terms.occurrences(every)
+        self.words, self._places = self.terms.words, {}
         for name, lexicon in lexicons.items():
             listed = pc.is_in(every, pa.array(lexicon, pa.string())).to_numpy(zero_copy_only=False)
             self._places[name] = places[listed[entries]]
@@ -100,6 +100,12 @@ class Evidence:
     def has(self, lexicon: str) -> np.ndarray:
         return self.per_text(self._places[lexicon]) > 0
 
+    def tallies(self) -> np.ndarray:
+        """For each text, its words of each lexicon of abuse, then its matches of each pattern."""
+        words = [self.per_text(np.unique(self._places[name])) for name in self._abuse]
+        matches = [pc.count_substring_regex(self.texts, pattern) for pattern in PATTERNS.values()]
+        return np.transpose([*words, *matches])
+
     def matches(self, pattern: str) -> np.ndarray:
         return pc.match_substring_regex(self.texts, pattern).to_numpy(zero_copy_only=False)
 

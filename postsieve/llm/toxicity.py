@@ -19,21 +19,46 @@ from pyspark.sql.types import StructType
 from postsieve.frames import no_rows, small_table
 from postsieve.llm.blocks import Columns, blocks_of, map_batches, map_column
 from postsieve.llm.documents import document_key, whole_text
-from postsieve.llm.label_models import VoteTree, fit_vote_tree, sigmoid
-from postsieve.llm.toxic_voters import LEXICONS, Evidence, Terms, voters
+from postsieve.llm.label_models import UNKNOWN_WEIGHT, VoteTree, fit_vote_tree, sigmoid
+from postsieve.llm.toxic_voters import LEXICONS, PATTERNS, Evidence, Terms, voters
 from postsieve.llm.training import bounded_sample, fit_soft_labels
 from postsieve.operators.ranking import first_per_group
+from postsieve.operators.unions import stack
 from postsieve.scratch import materialize
 
-# In mining, one document counts for a term at most this many times.
-MAX_MENTIONS = 5
+# The classifier is also shown each lexicon and pattern alone, as this many texts that are toxic as
+# often as the label model finds that voter right. So it heeds voters that its sample never fires.
+PRIOR_EXAMPLES = 10.0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A weight for each term, and the label model of the `voters` from which they were learned."""
+class Features:
+    """What the classifier sees of a text: its `terms`, and what each lexicon and pattern finds."""
 
     terms: list[str]
+    lexicons: dict[str, list[str]]
+
+    def __len__(self) -> int:
+        return len(self.terms) + len(self.lexicons) + len(PATTERNS)
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`(text, feature, value)` in order. Long texts have more chance hits, and are damped."""
+        evidence = Evidence(texts, self.lexicons)
+        tallies = evidence.tallies()
+        by_voter = (*np.nonzero(tallies), tallies[tallies > 0])
+        by_term = evidence.terms.counts(self.terms, even=True)
+        rows, entries, counts = map(np.append, by_term, by_voter)
+        entries[len(by_term[0]) :] += len(self.terms)
+        order = np.argsort(rows, kind="stable")
+        values = counts / np.sqrt(1 + evidence.words.lengths[rows] / 100)
+        return rows[order], entries[order], values[order]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A weight for each feature, and the label model of the `voters` they were learned from."""
+
+    features: Features
     weights: np.ndarray
     intercept: float
     voters: list[str]
@@ -44,15 +69,22 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
     max_examples: int = 10_000,
-    max_terms: int = 5_000,
+    max_mentions: float = 5,
+    unknown_weight: float = UNKNOWN_WEIGHT,
 ) -> ToxicityModel:
     """Learn from the texts of `docs`, and from `labels` (`doc_id`, `toxic`) if there are any.
 
     Labels add two mined lexicons to the voters, strike out listed terms that are harmless in this
     corpus, and fix the truth of their documents in the label model, which is fitted on the votes of
-    all documents. The mining and the classifier each see at most `max_examples` documents and keep
-    at most `max_terms` terms. Copies count once. Null labels and labels of unknown documents are
-    ignored, and of conflicting ones toxic wins.
+    all documents. Copies count once. Null labels and labels of unknown documents are ignored, and
+    of conflicting ones toxic wins. An empty table gives a model that scores everything 0.
+
+    Args:
+        max_examples: the most documents that the mining and the classifier each see. Up to half of
+            the classifier's are likely toxic, and weighted back, so rare toxicity is still learned.
+        max_mentions: how often one document can count for a term in mining, so that a single text
+            that repeats a word does not make it toxic. Infinity counts every mention.
+        unknown_weight: see `fit_vote_tree`. Infinity weighs labelled and other documents alike.
     """
     spark = docs.sparkSession
     texts = docs.select(document_key(), whole_text())
@@ -62,45 +94,65 @@ def train_toxicity_model(
 
     drawn = F.broadcast(bounded_sample(labels, F.xxhash64("doc_id"), max_examples))
     labelled = docs.select("doc_id", whole_text()).join(drawn, "doc_id").select("text", "known")
-    lexicons = _lexicons(_tally(_without_copies(labelled), "known"), max_terms)
+    lexicons = _lexicons(_tally(_without_copies(labelled), "known", max_mentions))
 
-    voted = _votes(texts, lexicons).withColumn("doc_id", F.col("document.doc_id"))
+    # Rows with null ids have no label, and are dealt out by their texts.
+    spread = F.when(F.isnull("doc_id"), F.col("digest")).otherwise(0)
+    voted = _votes(texts, lexicons).select("document.*", "votes").withColumn("spread", spread)
     distinct = (
-        voted.join(labels, "doc_id", "left")
-        .groupBy("document.digest", "votes")
+        voted.join(labels.withColumn("spread", F.col("doc_id") * 0), ["doc_id", "spread"], "left")
+        .groupBy("digest", "votes")
         .agg(F.min("doc_id").alias("doc_id"), F.max("known").alias("known"))
     )
     distinct = materialize(distinct, "votes")
-    label_model, posteriors = _fit_label_model(distinct, list(lexicons))
+    label_model, posteriors = _fit_label_model(distinct, list(lexicons), unknown_weight)
 
-    drawn = bounded_sample(distinct, F.col("digest"), max_examples).join(posteriors, "votes")
-    drawn = drawn.select(
+    judged = distinct.join(F.broadcast(posteriors), "votes").select(
         F.struct("doc_id", "digest").alias("document"),
         F.coalesce("known", "posterior").alias("posterior"),
     )
-    examples = texts.join(F.broadcast(drawn), "document").select("text", "posterior")
+    drawn = F.broadcast(_sample_by_posterior(judged, max_examples))
+    examples = texts.join(drawn, "document").select("text", "posterior", "weight")
     examples = materialize(_without_copies(examples), "examples")
-    listed = {term for lexicon in lexicons.values() for term in lexicon}
-    terms = sorted(listed.union(_telling_terms(_tally(examples, "posterior"), max_terms)))
-    weights, intercept = _fit_classifier(examples, terms)
-    return ToxicityModel(terms, weights, intercept, list(voters(list(lexicons))), label_model)
+    mined = _telling_terms(_tally(examples, "posterior", max_mentions))
+    listed = {name: lexicons[name] for name in LEXICONS}
+    features = Features(sorted({*mined, *chain.from_iterable(lexicons.values())}), listed)
+    accuracies = dict(zip(voters(list(lexicons)), label_model.accuracies.tolist()))
+    weights, intercept = _fit_classifier(examples, features, accuracies)
+    return ToxicityModel(features, weights, intercept, list(accuracies), label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row's `doc_id` and `score` from 0 to 1, which depends on its whole text alone.
 
-    A null or empty text scores like any text without a known term. Ids may be null or repeat.
+    A null or empty text scores like any text in which nothing is found. Ids may be null or repeat.
+    Texts may have any length, other columns are ignored, and an empty table gives no rows.
     """
-    terms, weights, intercept = model.terms, model.weights, model.intercept
+    features, weights, intercept = model.features, model.weights, model.intercept
 
     def work(texts: pa.Array) -> Columns:
-        rows, entries, values = _features(texts, terms)
+        rows, entries, values = features.of(texts)
         logits = np.bincount(rows, weights[entries] * values, minlength=len(texts))
         return {"score": sigmoid(intercept + logits)}
 
     return map_column(docs.select("doc_id", whole_text()), "text", work, "score double")
 
 
+def _sample_by_posterior(judged: DataFrame, limit: int) -> DataFrame:
+    """Draw likely and unlikely toxic rows apart, with a `weight` that undoes the difference."""
+    is_likely = F.col("posterior") >= 0.5
+    sizes = judged.agg(F.count_if(is_likely), F.count_if(~is_likely)).first()
+    n_drawn = [min(own, max(limit // 2, limit - other)) for own, other in (sizes, sizes[::-1])]
+    stands_for = [size / n if n else np.inf for size, n in zip(sizes, n_drawn)]
+    samples = (
+        bounded_sample(judged.where(side), F.col("document.digest"), n).withColumn(
+            "weight", F.lit(own / min(stands_for))
+        )
+        for side, n, own in zip((is_likely, ~is_likely), n_drawn, stands_for)
+    )
+    return stack(*samples)
+
+
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Keep one text of those that share their least or greatest shingle hash, as near copies do."""
     shingles = F.arrays_zip(*(F.slice("words", first, F.size("words")) for first in (1, 2, 3)))
@@ -113,17 +165,17 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return signed.select(*sample.columns)
 
 
-def _lexicons(tallies: DataFrame, max_terms: int) -> dict[str, list[str]]:
+def _lexicons(tallies: DataFrame) -> dict[str, list[str]]:
     listed = tallies.where(F.col("term").isin(*chain.from_iterable(LEXICONS.values())))
     harmless = {row.term for row in listed.where("toxic < mentions / 2").collect()}
-    mined = _telling_terms(tallies, max_terms)
+    mined = _telling_terms(tallies)
     return {name: sorted(set(terms) - harmless) for name, terms in LEXICONS.items()} | {
         "mined_words": [term for term in mined if not term.endswith("*")],
         "mined_stems": [term for term in mined if term.endswith("*")],
     }
 
 
-def _tally(sample: DataFrame, target: str) -> DataFrame:
+def _tally(sample: DataFrame, target: str, max_mentions: float) -> DataFrame:
     """Every `term`, its `mentions`, and how many of those are `toxic` by the `target` column."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -131,7 +183,7 @@ def _tally(sample: DataFrame, target: str) -> DataFrame:
             terms = Terms(block["text"])
             distinct = terms.distinct()
             rows, entries, counts = terms.counts(distinct)
-            mentions = np.minimum(counts, MAX_MENTIONS)
+            mentions = np.minimum(counts, max_mentions)
             toxic = mentions * block[target].to_numpy()[rows]
             yield {
                 "term": distinct,
@@ -144,8 +196,8 @@ def _tally(sample: DataFrame, target: str) -> DataFrame:
     return materialize(tallies.groupBy("term").agg(*sums), "terms")
 
 
-def _telling_terms(tallies: DataFrame, max_terms: int) -> list[str]:
-    """The terms that occur mostly in toxic texts, and more so than chance explains."""
+def _telling_terms(tallies: DataFrame) -> list[str]:
+    """The terms of a bounded sample that occur mostly in toxic texts, and not just by chance."""
     totals = tallies.agg(F.count("*"), F.sum("mentions"), F.sum("toxic"))
     n_terms, all_mentions, all_toxic = totals.first()
     if not n_terms or not 0 < all_toxic < all_mentions:
@@ -158,7 +210,7 @@ def _telling_terms(tallies: DataFrame, max_terms: int) -> list[str]:
     surprise = log_ratio(toxic, usual) + log_ratio(F.col("mentions") - toxic, 1 - usual)
     mostly_toxic = toxic / F.col("mentions") >= (2 + usual) / 3
     telling = tallies.where(mostly_toxic & (surprise >= float(np.log(n_terms))))
-    return [row.term for row in telling.orderBy(F.desc(surprise), "term").take(max_terms)]
+    return sorted(row.term for row in telling.select("term").collect())
 
 
 def _votes(texts: DataFrame, lexicons: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -172,34 +224,44 @@ def _votes(texts: DataFrame, lexicons: Mapping[str, Sequence[str]]) -> DataFrame
     return map_column(texts, "text", work, "votes long")
 
 
-def _fit_label_model(voted: DataFrame, lexicons: Sequence[str]) -> tuple[VoteTree, DataFrame]:
+def _fit_label_model(
+    voted: DataFrame, lexicons: Sequence[str], unknown_weight: float
+) -> tuple[VoteTree, DataFrame]:
     """The model, and the `posterior` of each combination of `votes`. The voters bound those."""
     votes_for = np.array([voter.toxic for voter in voters(lexicons).values()])
     counted = voted.groupBy("votes", "known").count().toArrow()
     votes, known, counts = (column.to_numpy() for column in counted.columns)
     fired = (votes[:, None] >> np.arange(len(votes_for)) & 1).astype(np.bool_)
-    model = fit_vote_tree(fired, counts, known, votes_for)
+    model = fit_vote_tree(fired, counts, known, votes_for, unknown_weight)
     posteriors = dict(zip(votes.tolist(), model.posterior(fired).tolist())).items()
     return model, small_table(voted.sparkSession, "votes long, posterior double", posteriors)
 
 
-def _features(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, ...]:
-    """`(text, term, value)`. Counts are damped by length, as long texts have more chance hits."""
-    terms = Terms(texts)
-    rows, entries, counts = terms.counts(vocabulary, even=True)
-    return rows, entries, counts / np.sqrt(1 + terms.words.lengths[rows] / 100)
-
-
-def _fit_classifier(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, float]:
+def _fit_classifier(
+    examples: DataFrame, features: Features, accuracies: Mapping[str, float]
+) -> tuple[np.ndarray, float]:
     if examples.isEmpty():
-        return np.zeros(len(terms)), -np.inf
-
-    def work(texts: pa.Array) -> Columns:
-        rows, entries, values = _features(texts, terms)
-        cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-        parts = zip(np.split(entries, cuts), np.split(values, cuts))
-        return {"features": [(0, len(terms), at.tolist(), own.tolist()) for at, own in parts]}
-
-    featured = map_column(examples, "text", work, StructType().add("features", VectorUDT()))
-    classifier = fit_soft_labels(featured.withColumn("weight", F.lit(1.0)))
+        return np.zeros(len(features)), -np.inf
+
+    def shown_up_to(n_shown: int) -> DataFrame:
+        def of_texts(texts: pa.Array) -> Columns:
+            rows, entries, values = features.of(texts)
+            cuts = np.searchsorted(rows, np.arange(1, len(texts)))
+            parts = zip(np.split(entries, cuts), np.split(values * (entries < n_shown), cuts))
+            return {"features": [(0, len(features), at.tolist(), x.tolist()) for at, x in parts]}
+
+        return map_column(examples, "text", of_texts, vector)
+
+    def of_voters(entries: pa.Array) -> Columns:
+        return {"features": [(0, len(features), at, [1.0]) for at in entries.to_pylist()]}
+
+    alone = enumerate(map(accuracies.get, [*features.lexicons, *PATTERNS]), len(features.terms))
+    priors = small_table(examples.sparkSession, "entry int, posterior double", alone).coalesce(1)
+    priors = priors.withColumns({"entry": F.array("entry"), "weight": F.lit(PRIOR_EXAMPLES)})
+    vector = StructType().add("features", VectorUDT())
+    # Each text is also shown without what the voters found, or they would leave the terms nothing
+    # to explain.
+    texts = stack(shown_up_to(len(features)), shown_up_to(len(features.terms)))
+    texts = texts.withColumn("weight", F.col("weight") / 2)
+    classifier = fit_soft_labels(stack(texts, map_column(priors, "entry", of_voters, vector)))
     return classifier.coefficients.toArray(), classifier.intercept

@@ -4,13 +4,16 @@ The abusive texts are made up for the tests.
 """
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from postsieve.llm import queries
 from postsieve.llm.label_models import fit_reliabilities, fit_vote_tree
-from postsieve.llm.toxicity import score_toxicity, train_toxicity_model
+from postsieve.llm.toxic_voters import PATTERNS, STEM_LENGTHS
+from postsieve.llm.toxicity import Features, ToxicityModel, score_toxicity, train_toxicity_model
 from tests.helpers import bag, table, values
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -77,3 +80,40 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     outcomes = bag(scores.join(labels, "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] >= 4 * (outcomes[1, 0] + outcomes[0, 1])
+
+
+def test_voters_count_even_if_the_corpus_never_fired_them(spark, sample_dir):
+    tables = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    abusive = ["I will kill you. You should die.", "What a shitty bastard.", "Quel connard !"]
+    docs = documents(spark, [*abusive, "", "Thank you, that was kind."])
+    scores = values(score_toxicity(docs, train_toxicity_model(*tables)), "score")
+    assert min(scores[:3]) >= 0.3 > 0.1 > max(scores[3:])
+
+
+def test_rare_toxicity_is_learned_from_a_small_sample(spark):
+    toxic = [with_words(seed, "idiot", "worthless", "zorblax", "zorblax") for seed in range(15)]
+    docs = documents(spark, [*toxic, *(with_words(seed) for seed in range(15, 3000))])
+    model = train_toxicity_model(docs, max_examples=60, max_mentions=np.inf, unknown_weight=np.inf)
+    scores = values(score_toxicity(docs, model), "score")
+    assert "zorblax" in model.features.terms and min(scores[:15]) > 0.3 > 0.01 > max(scores[15:])
+
+
+def test_scores_are_those_of_counting_word_by_word(spark):
+    terms, lexicons = ["fool", "idio*", "idiot*"], {"names": ["fool", "idiot*"], "other": ["vile"]}
+    features = Features(terms, lexicons)
+    weights = np.random.default_rng(0).normal(size=len(features))
+    texts = [with_words(1, "Idiots,", "fool", "fools", "vile", "idiom"), "Shut up, you IDIOT!", ""]
+
+    def plain_score(text: str) -> float:
+        words, counts = re.findall(r"\w+", text.lower()), Counter()
+        for word in words:
+            own = {word, *(f"{word[:n]}*" for n in STEM_LENGTHS if len(word) > n)}
+            counts.update(dict.fromkeys(known := own & set(terms), max(len(known), 1) ** -0.5))
+            counts.update(name for name, lexicon in lexicons.items() if own & set(lexicon))
+        found = [counts[name] for name in (*terms, *lexicons)]
+        found += [len(re.findall(pattern, text)) for pattern in PATTERNS.values()]
+        return 1 / (1 + np.exp(2 - weights @ found / (1 + len(words) / 100) ** 0.5))
+
+    model = ToxicityModel(features, weights, -2, voters=[], label_model=None)
+    scores = values(score_toxicity(documents(spark, texts), model), "score")
+    assert scores == pytest.approx(list(map(plain_score, texts)))
