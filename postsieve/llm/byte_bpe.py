@@ -28,7 +28,8 @@ DECODE_STEP = 4096
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id` and the `ids` of each whole text, as tiktoken gives them without special tokens.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids, and a text may have any length. Ids of documents are only
+    carried along. Other columns are ignored, and an empty table gives no rows.
     """
 
     def work(texts: pa.Array) -> Columns:
@@ -51,7 +52,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode and decode in one pass: `doc_id`, `packed_ids` (little-endian uint32), `decoded`."""
+    """Encode and decode in one pass: `doc_id`, `packed_ids` (little-endian uint32), `decoded`.
+
+    A null text has no ids and decodes as empty. All other odd rows are treated as in encoding.
+    """
 
     def work(texts: pa.Array) -> Columns:
         codec = _codec(vocabulary)

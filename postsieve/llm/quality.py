@@ -71,7 +71,8 @@ def assess_quality(
 
     `bands` may come from `fit_bands` on another corpus; by default they are fitted on `docs`.
     Rows with a null or absent `lang` are banded by script alone. Null and empty texts fail the base
-    rules. Ids may be null or repeat.
+    rules. Ids may be null or repeat, and texts of any length are measured whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     banded = _with_bands(measure_documents(docs, vocabularies), rules, bands)
     reason = _reason(rules)
@@ -93,6 +94,8 @@ def drop_low_quality(
     """The rows of `docs` that `assess_quality` keeps, with all their columns.
 
     The rows wait beside their measures until the bands are known, so that no text is shuffled.
+    Null and empty texts go, and repeated rows stay or go together. Other columns may have any
+    names, and an empty table gives no rows.
     """
     banded = _with_bands(measure_documents(docs, vocabularies, whole_row()), rules)
     return banded.where(_reason(rules).isNull()).select("row.*")

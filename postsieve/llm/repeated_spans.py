@@ -45,10 +45,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Every row's `doc_id`, `n_removed` sentences, `n_sentences` and remaining `text`.
 
     A sentence goes if it is in a span that occurs in a document with a lesser id, or earlier in its
-    own. Spans are compared without white space.
+    own. Spans are compared without white space. What counts as a sentence is up to the `rule`. By
+    default that includes clauses and pieces of run-on sentences, so both counts are of those, and
+    a passage can be cut from the middle of a sentence that is otherwise unique.
 
     Rows with one id do not count against each other. A row with a null id has no place in the order
-    and loses only its own repeats. A null text comes back empty.
+    and loses only its own repeats. A null text comes back empty, and texts may have any length.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     spans = _spans(texts.where(F.col("doc_id").isNotNull()), rule)

@@ -33,6 +33,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     chain of links joins. No link is missed. Null and empty texts have the fingerprint zero and are
     linked like any other. Ids may repeat; null ids are not counted as the least, so a group that
     has no other has a null `component_id`. `group`, one of the group's fingerprints, is never null.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {golay.MAX_DISTANCE}")
@@ -56,7 +57,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: one that has the group's least id."""
+    """Exactly one row of each group, with all its columns: one that has the group's least id.
+
+    Null and empty texts form one group, and of repeated rows one stays. Other columns may have any
+    names, and an empty table gives no rows.
+    """
     groups = near_duplicates(docs, shingle_words, max_distance)
     least = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     winners = materialize(first_per_group(least, ["group"], ["document"]), "winners")

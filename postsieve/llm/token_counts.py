@@ -29,7 +29,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 2048) ->
     The counts are those of the tokenizers library for a `.json` file and of sentencepiece for a
     `.model`, with no special tokens added. As there, a special string inside a text is one token to
     the first and plain text to the second. A null or empty text has none. Ids may be null or
-    repeat, and nothing is shuffled.
+    repeat, texts may have any length, and nothing is shuffled. Other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def work(texts: pa.Array) -> Columns:

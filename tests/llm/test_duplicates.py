@@ -3,14 +3,14 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
-from postsieve.llm import repeated_spans, simhash
+from postsieve.llm import queries, repeated_spans, simhash
 from postsieve.llm.kernels import golay
 from postsieve.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.helpers import bag, table, values
@@ -117,6 +117,34 @@ def test_the_shortest_spans_remove_what_all_runs_would(spark, as_if_large, least
     assert sorted(values(found)) == without_repeats(rows, least, size)
 
 
+def clauses_of(text: str, max_words: int = 16) -> list[str]:
+    """Cut at marks and line breaks, and then before the least of every `max_words` words."""
+    pieces = []
+    for clause in re.sub(r"""[.!?;:,]["')\]]?(?=\s)""", "\\g<0>\n", text).split("\n"):
+        words = clause.split()
+        hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words]
+        windows = (range(at, at + max_words) for at in range(1, len(words) - max_words + 1))
+        cuts = sorted({0, len(words), *(min(window, key=hashes.__getitem__) for window in windows)})
+        pieces += ["".join(words[start:stop]) for start, stop in pairwise(cuts)]
+    return pieces
+
+
+def test_the_ready_made_queries_agree_with_trying_every_run_and_pair(spark, tmp_path):
+    rng = random.Random(3)
+    stock = [prose(seed, 48).replace(".", rng.choice([*".,;\n", ""])) for seed in range(12)]
+    texts = [" ".join(rng.choice(stock)[rng.randrange(150) :] for _ in range(3)) for _ in range(40)]
+    texts += texts[:3]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = sorted(values(queries.texts_without_repeats(spark, str(tmp_path))))
+    expected = without_repeats(list(enumerate(map(clauses_of, texts))), 2, 100)
+    for (*counts, text), (*plain_counts, plain_text) in zip(found, expected, strict=True):
+        assert counts == plain_counts and "".join(text.split()) == plain_text.replace(" ", "")
+    assert sorted(values(queries.near_duplicate_groups(spark, str(tmp_path)))) == [
+        (n, f"{fingerprint(text):016x}", texts.index(text)) for n, text in enumerate(texts)
+    ]
+
+
 def test_a_passage_stays_only_in_its_first_document(spark):
     passage, chinese = prose(20, 56), "今天的天气非常好我们一起去公园散步吧。" * 2 + "好的！"
     rows = [
