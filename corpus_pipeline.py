@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever those are called. Every
+stage takes texts of any length whole, accepts null and repeated ids, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,30 @@ from postsieve.scratch import scratch_folder, scratch_scope, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty texts among them."""
     return quality.drop_low_quality(docs, queries.fertility_vocabularies())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies; of repeated rows, one."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark. Null texts and items hold none."""
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker."""
+    """Replace credentials by a marker. Every row stays, and a null text stays null."""
     return secret_scan.redact_secrets(docs, queries.starter_secret_model(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's packed token ids, with digests of them and of their decoded text."""
+    """Give each document's packed token ids, with digests of them and of their decoded text.
+
+    A null text counts as empty, and repeated rows each get their own.
+    """
     return queries.with_digests(byte_bpe.round_trip(docs, Vocabulary.read(queries.BYTE_VOCABULARY)))
 
 
