@@ -26,7 +26,6 @@ from postsieve.llm.kernels import one_permutation
 from postsieve.llm.kernels.ragged import Ragged, cuts_by_size
 from postsieve.operators.components import connected_components
 from postsieve.operators.joins import narrow_to, spread_join
-from postsieve.operators.ranking import top_per_group
 from postsieve.scratch import materialize
 
 # A node is first tried against the hubs with which it shares the most bands, and against this many
@@ -135,11 +134,13 @@ def _groups(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
     texts = _texts_of(docs, nodes.join(members, "node", "left_semi"))
 
     alone = texts.select("node", "n_shingles", F.col("node").alias("label"))
-    labels = _joined_by(alone, _confirmed_links(_stars(members).join(alone, "node"), texts, rule))
-    in_doubt = materialize(_in_divided_buckets(members, labels), "doubts")
+    stars = materialize(_stars(members).join(alone, "node"), "circles")
+    labels = _joined_by(alone, _confirmed_links(stars, texts, rule))
+    in_doubt = _in_divided_buckets(members, labels).join(texts.select("node", "text"), "node")
+    in_doubt = materialize(in_doubt, "texts")
     if in_doubt.isEmpty():
         return labels
-    circles = _circles(_rare_shingles(in_doubt.join(texts.select("node", "text"), "node"), rule))
+    circles = _circles(_rare_shingles(in_doubt, rule))
     return _joined_by(labels, _confirmed_links(circles, texts, rule))
 
 
@@ -153,8 +154,10 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _stars(members: DataFrame) -> DataFrame:
     """A `circle` for each hub, in which the hub is the probe and is to meet every other `node`."""
-    edges = members.where("node != hub").groupBy("node", "hub").count()
-    edges = top_per_group(edges, ["node"], [F.desc("count"), "hub"], FIRST_HUBS, "choice")
+    # A node has one row per band, so a single shuffle serves for counting and for choosing.
+    edges = members.where("node != hub").repartition("node").groupBy("node", "hub").count()
+    choice = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "hub"))
+    edges = edges.withColumn("choice", choice).where(F.col("choice") <= FIRST_HUBS)
     ends = edges.selectExpr("hub AS circle", "explode(array(node, hub)) AS node")
     return ends.distinct().withColumn("is_probe", F.col("node") == F.col("circle"))
 
@@ -186,7 +189,7 @@ def _rare_shingles(texts: DataFrame, rule: Resemblance) -> DataFrame:
         sets = rule.sets_of(block)
         return {"shingle": sets.with_values(sets.values.view(np.int64)).to_lists()}
 
-    shingles = map_column(materialize(texts, "texts"), "text", cut, "shingle array<long>")
+    shingles = map_column(texts, "text", cut, "shingle array<long>")
     shingles = shingles.withColumn("shingle", F.explode("shingle"))
     shared = materialize(shingles.groupBy("shingle").count().where("count > 1"), "shingles")
     counted = spread_join(shingles, shared, ["shingle"], "inner", spread_by=["node"], counts=shared)
@@ -201,23 +204,20 @@ def _rare_shingles(texts: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _circles(rare: DataFrame) -> DataFrame:
-    """Put groups that share rare shingles into one `circle`. All but its largest are probes.
+    """Put the texts with a rare shingle that spans groups into the `circle` of its least label.
 
-    The members of the largest are linked already, so they meet the probes but not each other.
+    A circle's largest group is linked already, so it meets the others, the probes, but not itself.
     """
     meeting = rare.groupBy("shingle").agg(
-        F.min("label").alias("b"),
+        F.min("label").alias("circle"),
         (F.bool_or("is_rarest") & (F.min("label") != F.max("label"))).alias("may_link"),
     )
     met = spread_join(rare, meeting.where("may_link"), ["shingle"], "inner", spread_by=["node"])
-    met = materialize(met.select("node", "n_shingles", "label", "b").distinct(), "meetings")
-    circles = connected_components(met.selectExpr("label AS a", "b")).toDF("label", "circle")
-    nodes = met.drop("b").distinct()
-    groups = nodes.groupBy("label").count().join(circles, "label")
+    met = materialize(met.select("circle", "node", "n_shingles", "label").distinct(), "circles")
+    groups = met.groupBy("circle", "label").count()
     largest = groups.groupBy("circle").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    groups = spread_join(groups, largest, ["circle"], "inner", spread_by=["label"])
-    roles = groups.select("label", "circle", (F.col("label") != F.col("main")).alias("is_probe"))
-    return spread_join(nodes, roles, ["label"], "inner", spread_by=["node"])
+    met = spread_join(met, largest, ["circle"], "inner", spread_by=["node"])
+    return met.withColumn("is_probe", F.col("label") != F.col("main"))
 
 
 def _confirmed_links(circles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
@@ -242,7 +242,7 @@ def _tiles(circles: DataFrame, texts: DataFrame) -> DataFrame:
         weight = F.when(counted, F.col("n_shingles") + _TEXT_OVERHEAD).otherwise(0)
         return F.ceil(F.sum(weight) / SLICE_SHINGLES)
 
-    circles, is_probe = materialize(circles, "circles"), F.col("is_probe")
+    is_probe = F.col("is_probe")
     sizes = circles.groupBy("circle").agg(
         n_slices(is_probe).alias("n_probing"), n_slices(~is_probe).alias("n_rest")
     )
