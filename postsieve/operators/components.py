@@ -32,16 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_normalised(edges), "edges")
     passes = []
     while not edges.isEmpty():
-        labels = materialize(_choose_labels(edges, seed=len(passes)), "labels")
+        labels = materialize(_choose_labels(edges, seed=len(passes)), "labels", like=edges)
         half_done = _relabel(edges.withColumn("old_a", F.col("a")), "a", labels, "b")
-        edges = materialize(_normalised(_relabel(half_done, "b", labels, "old_a")), "edges")
+        contracted = _normalised(_relabel(half_done, "b", labels, "old_a"))
+        edges = materialize(contracted, "edges", like=edges)
         passes.append(labels)
 
     if not passes:
         return no_rows(edges.sparkSession, "node long, label long")
     labels = passes.pop()
     for earlier in reversed(passes):
-        labels = materialize(_relabel(earlier, "label", labels, "node"), "labels")
+        labels = materialize(_relabel(earlier, "label", labels, "node"), "labels", like=earlier)
     return labels
 
 

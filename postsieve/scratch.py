@@ -8,6 +8,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from postsieve import filesystem
+from postsieve.frames import estimated_bytes
+
+BYTES_PER_TASK = 8 << 20
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -47,11 +50,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, like: DataFrame | None = None) -> DataFrame:
     """Compute rows once and read them back, cutting their lineage.
 
-    Unlike `checkpoint()`, a written table gives later steps column pruning and true sizes.
+    Unlike `checkpoint()`, a written table gives later steps column pruning and true sizes. If the
+    rows are about as much work as a stored table that they are `like`, its size sets the number of
+    writing tasks. Otherwise every small step of a loop may leave a file per shuffle partition.
     """
+    if like is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(cores, estimated_bytes(like) // BYTES_PER_TASK))
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
