@@ -82,7 +82,8 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
         F.min("document").alias("document"),
         F.first("buckets").alias("buckets"),
     )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize(numbered, "nodes", like=signed)
 
     grouped = nodes.join(_groups(docs, nodes, rule), "node")
     least = grouped.groupBy("label").agg(F.min("first_id").alias("least_id"))
@@ -128,25 +129,25 @@ def _groups(docs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
     """For each `node` that shares a bucket, a `label` that is equal just within its group."""
     keyed = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("count"), F.min("node").alias("hub"))
-    shared = materialize(shared.where("count > 1"), "buckets")
+    shared = materialize(shared.where("count > 1"), "buckets", like=nodes)
     members = spread_join(keyed, shared, ["bucket"], "inner", spread_by=["node"], counts=shared)
-    members = materialize(members.drop("count"), "members")
-    texts = _texts_of(docs, nodes.join(members, "node", "left_semi"))
+    members = materialize(members.drop("count"), "members", like=nodes)
+    wanted = nodes.select("node", "n_shingles", "document").join(members, "node", "left_semi")
+    texts = _texts_of(docs, materialize(wanted, "candidates", like=members))
 
     alone = texts.select("node", "n_shingles", F.col("node").alias("label"))
-    stars = materialize(_stars(members).join(alone, "node"), "circles")
+    stars = materialize(_stars(members).join(alone, "node"), "circles", like=members)
     labels = _joined_by(alone, _confirmed_links(stars, texts, rule))
     in_doubt = _in_divided_buckets(members, labels).join(texts.select("node", "text"), "node")
-    in_doubt = materialize(in_doubt, "texts")
+    in_doubt = materialize(in_doubt, "texts", like=texts)
     if in_doubt.isEmpty():
         return labels
     circles = _circles(_rare_shingles(in_doubt, rule))
     return _joined_by(labels, _confirmed_links(circles, texts, rule))
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `node`, `n_shingles` and `text` of some nodes. A text is smaller than its set."""
-    wanted = materialize(nodes.select("node", "n_shingles", "document"), "candidates")
     texts = narrow_to(docs.select(document_key(), whole_text()), wanted, ["document"])
     texts = texts.dropDuplicates(["document"]).join(wanted, "document")
     return materialize(texts.drop("document"), "texts")
@@ -165,9 +166,9 @@ def _stars(members: DataFrame) -> DataFrame:
 def _joined_by(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Give one `label` to all the labels that a chain of links joins."""
     merged = connected_components(links).toDF("label", "merged")
-    labels = spread_join(labels, merged, ["label"], "left", spread_by=["node"])
-    labels = labels.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-    return materialize(labels, "labels")
+    joined = spread_join(labels, merged, ["label"], "left", spread_by=["node"])
+    joined = joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+    return materialize(joined, "labels", like=labels)
 
 
 def _in_divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -191,7 +192,8 @@ def _rare_shingles(texts: DataFrame, rule: Resemblance) -> DataFrame:
 
     shingles = map_column(texts, "text", cut, "shingle array<long>")
     shingles = shingles.withColumn("shingle", F.explode("shingle"))
-    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"), "shingles")
+    shared = shingles.groupBy("shingle").count().where("count > 1")
+    shared = materialize(shared, "shingles", like=texts)
     counted = spread_join(shingles, shared, ["shingle"], "inner", spread_by=["node"], counts=shared)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     place, needed = F.col("place"), F.col("n_shingles") * rule.percent
@@ -200,7 +202,7 @@ def _rare_shingles(texts: DataFrame, rule: Resemblance) -> DataFrame:
         .where(place * 100 >= needed)
         .withColumn("is_rarest", place * (100 + rule.percent) >= 2 * needed)
     )
-    return materialize(rare.drop("count", "place"), "shingles")
+    return materialize(rare.drop("count", "place"), "shingles", like=texts)
 
 
 def _circles(rare: DataFrame) -> DataFrame:
@@ -213,7 +215,8 @@ def _circles(rare: DataFrame) -> DataFrame:
         (F.bool_or("is_rarest") & (F.min("label") != F.max("label"))).alias("may_link"),
     )
     met = spread_join(rare, meeting.where("may_link"), ["shingle"], "inner", spread_by=["node"])
-    met = materialize(met.select("circle", "node", "n_shingles", "label").distinct(), "circles")
+    met = met.select("circle", "node", "n_shingles", "label").distinct()
+    met = materialize(met, "circles", like=rare)
     groups = met.groupBy("circle", "label").count()
     largest = groups.groupBy("circle").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
     met = spread_join(met, largest, ["circle"], "inner", spread_by=["node"])
