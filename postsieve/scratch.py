@@ -59,7 +59,7 @@ def materialize(rows: DataFrame, purpose: str, like: DataFrame | None = None) ->
     """
     if like is not None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        rows = rows.coalesce(max(cores, estimated_bytes(like) // BYTES_PER_TASK))
+        rows = rows.coalesce(min(max(cores, estimated_bytes(like) // BYTES_PER_TASK), 1 << 30))
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
