@@ -150,7 +150,7 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `node`, `n_shingles` and `text` of some nodes. A text is smaller than its set."""
     texts = narrow_to(docs.select(document_key(), whole_text()), wanted, ["document"])
     texts = texts.dropDuplicates(["document"]).join(wanted, "document")
-    return materialize(texts.drop("document"), "texts")
+    return materialize(texts.drop("document"), "texts", like=docs)
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -235,7 +235,8 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, rule: Resemblance) ->
 
     # A task that is run again may pick other links for the same groups. Storing them before any
     # shuffle keeps the halves of two attempts from being mixed.
-    return materialize(map_batches(_tiles(circles, texts), confirm, "a long, b long"), "links")
+    links = map_batches(_tiles(circles, texts), confirm, "a long, b long")
+    return materialize(links, "links", like=texts)
 
 
 def _tiles(circles: DataFrame, texts: DataFrame) -> DataFrame:
