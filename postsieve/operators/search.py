@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postsieve.columns import SEARCH_COLUMNS
 from postsieve.frames import small_table
 from postsieve.functions.dates import LOOK_BACKS, first_day, moment
+from postsieve.operators.as_of import contenders_at
 from postsieve.operators.cleaning import clean_batch, distinct_postings, drop_undated, is_undated
 from postsieve.operators.joins import narrow_to, spread_join
 from postsieve.operators.ranking import first_per_group, number_rows, top_per_group
@@ -259,7 +260,7 @@ def posting_details(feed: DataFrame) -> DataFrame:
 
 
 def _whole(winners: DataFrame, feed: DataFrame, hits: DataFrame) -> DataFrame:
-    """The feed is narrowed to the hits as it is scanned, so no other description is shuffled."""
+    """The feed is narrowed to the hits as it is scanned, so few other descriptions are shuffled."""
     wanted = narrow_to(drop_undated(feed), hits, ["posting_id"])
     return posting_details(wanted).join(winners, "posting_id")
 
@@ -278,7 +279,7 @@ def _within_runs(matched: DataFrame, runs: DataFrame, search: Sequence[str], cap
     """Repeat each matched posting with the `run_id` of every run whose capped search may keep it.
 
     A dated posting meets only the runs that look at its day. An undated one is recent for every
-    later run, so those that cannot make any run's cap are dropped before they meet the runs.
+    later run, so these are ranked by when they were listed, and a run meets only the leaders.
     """
     runs = runs.select("run_id", "started_at", "hours_old")
     opens = first_day(F.col("started_at"), F.col("hours_old"))
@@ -287,10 +288,9 @@ def _within_runs(matched: DataFrame, runs: DataFrame, search: Sequence[str], cap
     days = runs.where(opens <= closes).withColumn("date_posted", day)
     dated = look_up(drop_undated(matched), days, "date_posted", "inner", spread_by=["posting_id"])
 
-    undated = materialize(matched.where(is_undated(matched)), "undated")
-    leaders = top_per_group(undated, search, ["posting_id"], cap, "_rank").groupBy(*search)
-    bounds = leaders.agg(F.max("posting_id").alias("_last"), F.max("listed_at").alias("_full_at"))
-    bounded = spread_join(undated, bounds, search, "inner", spread_by=["posting_id"])
-    contenders = bounded.where("posting_id <= _last OR listed_at < _full_at")
-    per_run = dated.unionByName(for_each(contenders.select(*matched.columns), runs))
+    undated = matched.where(is_undated(matched))
+    contenders = contenders_at(
+        undated, runs, search, ["posting_id"], cap, known_from="listed_at", at="started_at"
+    )
+    per_run = dated.unionByName(contenders)
     return per_run.where("listed_at <= started_at").drop("listed_at", "started_at", "hours_old")
