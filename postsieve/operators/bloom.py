@@ -1,54 +1,33 @@
-"""A compact summary of a ledger: a split-block Bloom filter kept as a table.
+"""A compact summary of a ledger: a Bloom filter of its URLs, which no machine ever holds whole."""
 
-Each URL hashes to one block of eight 64-bit words and sets one bit in each word. A block is a row,
-so the filter is built by an aggregation and consulted by a join, and no machine ever holds it all.
-"""
-
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.operators.key_filter import WORDS, block_of, build_filter, may_hold
 from postsieve.operators.novelty import distinct_keys, non_null_keys
 
 # A block and its number take 72 bytes, which makes 3 bytes per URL. At that load about 1 unseen URL
 # in 7,000 is taken for a seen one.
 URLS_PER_BLOCK = 24
-_WORDS = tuple(f"word_{position}" for position in range(8))
 
 
 def build_summary(ledger: DataFrame) -> DataFrame:
     """One row per block that any of the ledger's URLs falls into."""
     urls = non_null_keys(ledger)
     n_blocks = urls.count() // URLS_PER_BLOCK + 1
-    return (
-        _probes(urls, n_blocks)
-        .groupBy("block")
-        .agg(*(F.bit_or(_mask(position)).alias(word) for position, word in enumerate(_WORDS)))
-        .withColumn("n_blocks", F.lit(n_blocks).cast("long"))
-    )
+    blocks = build_filter(urls, F.col("job_url"), n_blocks)
+    return blocks.withColumn("n_blocks", F.lit(n_blocks).cast("long"))
 
 
 def screen_unseen(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """The distinct URLs that the summary proves unseen. A seen URL is never among them."""
-    any_block = summary.select("n_blocks").first()
+    any_block, url = summary.select("n_blocks").first(), F.col("job_url")
     if any_block is None:
         return distinct_keys(rows)
-    bits_set = (F.col(word).bitwiseAND(_mask(n)) != 0 for n, word in enumerate(_WORDS))
     return (
-        _probes(distinct_keys(rows), any_block.n_blocks)
+        distinct_keys(rows)
+        .withColumn("block", block_of(url, any_block.n_blocks))
         .join(summary, "block", "left")
-        .where(~F.coalesce(reduce(and_, bits_set), F.lit(False)))
+        .where(~F.coalesce(may_hold(map(F.col, WORDS), url), F.lit(False)))
         .select("job_url")
     )
-
-
-def _probes(urls: DataFrame, n_blocks: int) -> DataFrame:
-    block = F.pmod(F.xxhash64(F.lit("block"), "job_url"), n_blocks)
-    return urls.withColumns({"block": block, "bits": F.xxhash64(F.lit("bits"), "job_url")})
-
-
-def _mask(position: int) -> Column:
-    """Each word's bit is chosen by its own six bits of the hash."""
-    return F.expr(f"shiftleft(1L, cast(shiftright(bits, {6 * position}) & 63 AS int))")

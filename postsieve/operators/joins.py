@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.frames import fits_broadcast
+from postsieve.operators.key_filter import WORDS, block_of, build_filter, may_hold
 
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 20_000
@@ -17,6 +18,10 @@ MAX_SLICES = 20_000
 MAX_HOT_KEYS = 10_000
 # Bounds the broadcast of a small batch's keys, as 8-byte hashes.
 MAX_NARROWING_KEYS = 1_000_000
+# Bounds the broadcast of a larger batch's Bloom filter at 36 MB. At this many keys in a block of 72
+# bytes, under 1% of the other keys pass.
+MAX_FILTERED_KEYS = 24_000_000
+KEYS_PER_BLOCK = 48
 
 
 def join_on(
@@ -36,10 +41,13 @@ def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
 
     An anti or left join cannot broadcast its left side, however small. After this, joining a small
     batch to a huge table scans that table but does not shuffle it. `rows` should be cheap to count.
+    No row with a wanted key is ever lost. Few keys are sent as hashes, and more as a Bloom filter.
     """
-    if fits_broadcast(table) or rows.count() > MAX_NARROWING_KEYS:
+    if fits_broadcast(table) or (n_rows := rows.count()) > MAX_FILTERED_KEYS:
         return table
     key_hash = _hash_of(on, like=rows)
+    if n_rows > MAX_NARROWING_KEYS:
+        return _sifted(table, rows, key_hash, n_rows // KEYS_PER_BLOCK + 1)
     wanted = F.broadcast(rows.select(key_hash.alias("_key_hash")))
     return table.join(wanted, key_hash == F.col("_key_hash"), "left_semi")
 
@@ -90,6 +98,17 @@ def spread_join(
     return joined.drop("_key_hash", "_salt")
 
 
+def _sifted(table: DataFrame, rows: DataFrame, key_hash: Column, n_blocks: int) -> DataFrame:
+    """The rows of `table` that pass a Bloom filter of the keys of `rows`."""
+    key = F.col("_key_hash")
+    blocks = build_filter(rows.select(key_hash.alias("_key_hash")), key, n_blocks)
+    blocks = F.broadcast(blocks.toDF(*(f"_{name}" for name in blocks.columns)))
+    words = (F.col(f"_{word}") for word in WORDS)
+    passes = (block_of(key, n_blocks) == F.col("_block")) & may_hold(words, key)
+    hashed = table.withColumn("_key_hash", key_hash)
+    return hashed.join(blocks, passes, "left_semi").drop("_key_hash")
+
+
 def _hash_of(key: Sequence[str], like: DataFrame) -> Column:
     """A hash that is equal on both sides of a join, even if one has `int` and the other `long`."""
     kinds = dict(like.dtypes)

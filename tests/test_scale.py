@@ -139,8 +139,25 @@ def test_a_large_ledger_is_not_shuffled_for_a_small_batch(spark, sample_dir, as_
     assert narrowed.count() < tables.seen.count() / 2
 
 
-def test_a_compacted_ledger_is_never_shuffled(spark, store, as_if_large, monkeypatch):
+def test_over_a_million_keys_narrow_a_table_by_a_filter(spark, as_if_large):
+    large = spark.range(6_000_000).selectExpr("id", "id AS block", "id AS word_0")
+    wanted = spark.range(0, 6_000_000, 5).select(F.col("id").cast("int"))
+    narrowed = narrow_to(large, wanted, ["id"])
+    assert narrowed.columns == large.columns
+    assert "Exchange" not in plan_of(narrowed).partition("BroadcastExchange")[0]
+    n_passed = dict(values(narrowed.groupBy(F.col("id") % 5 == 0).count()))
+    assert n_passed[True] == 1_200_000 and n_passed[False] < 4_800_000 / 100
+
+
+def test_a_filtered_ledger_hides_just_the_seen_urls(spark, store, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_NARROWING_KEYS", 0)
+    store.ledger.absorb(urls(spark, "a", "b", ""))
+    new = store.ledger.unseen(results(spark, {1: ["a", "c", None, ""]}))
+    assert bag(new, "job_url") == Counter(["c", None])
+
+
+def test_a_compacted_ledger_is_never_shuffled(spark, store, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 0)
     monkeypatch.setattr(segments, "MAX_LOOKUP_ROWS", 0)
     store.ledger.absorb(urls(spark, "a", "b"))
     store.ledger.compact(n_buckets=8)
@@ -165,7 +182,11 @@ def test_a_daily_run_opens_only_its_days_and_the_undated(spark, tmp_path):
     assert bag(feed.read(), *whole.columns) == bag(whole)
 
 
-def test_only_the_descriptions_of_hits_are_shuffled(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("max_hashes", [joins.MAX_NARROWING_KEYS, 0])
+def test_only_the_descriptions_of_hits_are_shuffled(
+    spark, tmp_path, as_if_large, monkeypatch, max_hashes
+):
+    monkeypatch.setattr(joins, "MAX_NARROWING_KEYS", max_hashes)
     rng = random.Random(1)
     rows = [posting(n, f"u{n}", description=rng.randbytes(500).hex()) for n in range(3000)]
     feed = write_table(table(spark, FEED_SCHEMA, rows), str(tmp_path / "feed"))
