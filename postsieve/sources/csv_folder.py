@@ -21,7 +21,8 @@ from postsieve.filesystem import literally
 from postsieve.frames import no_rows, small_table
 from postsieve.operators.joins import narrow_to
 from postsieve.operators.unions import stack
-from postsieve.sources.listing import list_files
+from postsieve.scratch import materialize_with
+from postsieve.sources.listing import fetch_files, list_files
 
 # Where a data folder keeps its batches, its reports and its ledger.
 RAW_FILES = "raw/jobs_*.csv"
@@ -33,7 +34,8 @@ WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 # A larger file is read by many tasks, which takes more steps.
 WHOLE_FILE_BYTES = 32 << 20
-# Up to this many files are opened by name. More are picked out of a scan of the whole folder.
+# Up to this many files are named to Spark's reader, which lists them in the driver. More are opened
+# by the executors in a mounted folder, and elsewhere picked out of a scan of the whole folder.
 MAX_NAMED_FILES = 20_000
 
 _REAL_FILES_SCHEMA = f"{FILES_SCHEMA}, size long, location string"
@@ -55,12 +57,15 @@ class DataFolder:
 
     def read(self, glob: str, listed: DataFrame | None = None) -> DataFrame:
         """The files that match, or just those that are `listed`, which is a part of the listing."""
+        mounted = filesystem.mounted_path(self.spark, self.root)
         if listed is None:
+            if mounted and self.listing(glob).count() > MAX_NAMED_FILES:
+                return self._fetched(self.listing(glob), mounted)
             return read_folder(self.spark, self.root).where(matches(glob))
         millis = F.expr(f"timestampdiff(MILLISECOND, {_EPOCH}, modified_at)")
         named = listed.select("path", "size", millis).take(MAX_NAMED_FILES + 1)
         if len(named) > MAX_NAMED_FILES:
-            return _only(self.read(glob), listed)
+            return self._fetched(listed, mounted) if mounted else _only(self.read(glob), listed)
         root = filesystem.qualified_path(self.spark, self.root)
         empty = [(f"{root}/{path}", size, millis) for path, size, millis in named if not size]
         empty = small_table(self.spark, "location string, size long, millis long", empty)
@@ -71,6 +76,19 @@ class DataFolder:
         """The matching file that was modified last, as a table of one file or of none."""
         return self.read(glob, _latest_first(self.listing(glob)).limit(1))
 
+    def _fetched(self, listed: DataFrame, mounted: str) -> DataFrame:
+        """The listed files, however many, with no list of them in the driver."""
+        is_whole = F.col("size") <= _whole_file_limit(self.spark)
+        listed, totals = materialize_with(
+            listed.select("path", "modified_at", "size"),
+            "listing",
+            n_bytes=F.sum(F.when(is_whole, F.col("size"))),
+        )
+        whole = fetch_files(listed.where(is_whole), mounted, totals["n_bytes"] or 0)
+        root = filesystem.qualified_path(self.spark, self.root)
+        large = listed.where(~is_whole).withColumn("location", F.concat(F.lit(f"{root}/"), "path"))
+        return stack(whole.withColumn("content", _content_text()), large)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -151,6 +169,14 @@ def _content_size() -> Column:
     return F.octet_length("content").cast("long")
 
 
+def _content_text() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string"))
+
+
+def _whole_file_limit(spark: SparkSession) -> int:
+    return min(WHOLE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+
+
 def _latest_first(files: DataFrame) -> DataFrame:
     return files.orderBy(F.desc("modified_at"), F.desc("path"))
 
@@ -165,8 +191,7 @@ def _with_content(spark: SparkSession, root: str, places: Sequence[str]) -> Data
         return no_rows(spark, _REAL_FILES_SCHEMA)
     globs = list(map(literally, places))
     files = _located(spark.read.load(globs, "binaryFile", recursiveFileLookup=True))
-    limit = min(WHOLE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
-    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    limit, content = _whole_file_limit(spark), _content_text().alias("content")
     return stack(
         _described(files.where(F.col("size") <= limit), root, content),
         _described(files.where(F.col("size") > limit), root, F.col("location")),

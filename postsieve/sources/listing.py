@@ -1,11 +1,13 @@
-"""Listing a folder as a table, on the executors wherever they can reach it by plain file calls."""
+"""Listing and opening files on the executors, wherever plain file calls can reach the folder."""
 
 import os
 from collections.abc import Iterator
 from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postsieve import filesystem
 from postsieve.frames import small_table
@@ -14,6 +16,8 @@ from postsieve.shipping import ship_package
 LISTING_SCHEMA = "location string, size long, millis long"
 
 _NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 << 20
+_BYTES_PER_TASK = 128 << 20
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +36,40 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(_statuses, LISTING_SCHEMA)
 
 
+def fetch_files(listed: DataFrame, mounted: str, n_bytes: int) -> DataFrame:
+    """Add the binary `content` of each file whose `path` is listed, relative to a mounted folder.
+
+    No other file is opened, and nothing is listed again. The files, of `n_bytes` in all, are dealt
+    to tasks by their paths. One that has vanished since it was listed fails the job.
+    """
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for contents in _contents(mounted, batch["path"].to_pylist()):
+                yield batch.slice(start, len(contents)).append_column("content", pa.array(contents))
+                start += len(contents)
+
+    spark = listed.sparkSession
+    ship_package(spark)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    schema = StructType([*listed.schema]).add("content", "binary")
+    return listed.repartition(n_tasks, "path").mapInArrow(fetch, schema)
+
+
+def _contents(folder: str, paths: list[str]) -> Iterator[list[bytes]]:
+    """The bytes of the files in their order, a few megabytes at a time."""
+    held, n_held = [], 0
+    for path in paths:
+        held.append(Path(folder, path).read_bytes())
+        n_held += len(held[-1])
+        if n_held >= _BYTES_PER_BATCH:
+            yield held
+            held, n_held = [], 0
+    if held:
+        yield held
+
+
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for names in map(_walk, batch["folder"].to_pylist()):

@@ -17,7 +17,7 @@ from postsieve.sources.csv_folder import RAW_FILES, DataFolder
 from postsieve.sources.ledger import Ledger
 from postsieve.sources.manifest import Manifest
 from postsieve.sources.store import Store
-from tests.helpers import NOON, Stopped, bytes_read, put_file, stop, table, values
+from tests.helpers import NOON, Stopped, bag, bytes_read, put_file, stop, table, values
 
 FUTURE = int(datetime(2100, 1, 1).timestamp())
 
@@ -47,9 +47,13 @@ def synced(store: Store, folder: DataFolder) -> dict[str, tuple]:
     return {Path(path).stem.removeprefix("jobs_"): tuple(rest) for path, *rest in rows}
 
 
-@pytest.mark.parametrize("max_named", [csv_folder.MAX_NAMED_FILES, 1])
-def test_a_sync_tells_each_kind_of_change(data, folder, store, monkeypatch, max_named):
+@pytest.mark.parametrize(
+    "max_named, is_mounted", [(csv_folder.MAX_NAMED_FILES, True), (1, True), (1, False)]
+)
+def test_a_sync_tells_each_kind_of_change(data, folder, store, monkeypatch, max_named, is_mounted):
     monkeypatch.setattr(csv_folder, "MAX_NAMED_FILES", max_named)
+    if not is_mounted:
+        monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
     for name, text in dict(same="a", gone="b\nc", longer="d", later="e", bad='"f').items():
         put_file(data, f"raw/jobs_{name}.csv", f"job_url\n{text}", modified=1)
     put_file(data, "raw/jobs_zero.csv", "", modified=1)
@@ -118,6 +122,38 @@ def test_a_hundred_thousand_files_are_listed_without_the_driver(data, folder, mo
     assert values(folder.latest(RAW_FILES), "content") == ["job_url\na"]
 
 
+def test_a_large_sync_opens_only_changed_files_and_lists_none_in_the_driver(
+    data, folder, store, monkeypatch
+):
+    monkeypatch.setattr(csv_folder, "MAX_NAMED_FILES", 1)
+    monkeypatch.setattr(csv_folder, "read_folder", stop)
+    monkeypatch.setattr(csv_folder, "_with_content", stop)
+    fetch_files, opened = csv_folder.fetch_files, []
+
+    def recorded(listed, *rest):
+        opened.append(sorted(Path(path).stem[-1] for path in values(listed, "path")))
+        return fetch_files(listed, *rest)
+
+    monkeypatch.setattr(csv_folder, "fetch_files", recorded)
+    for modified, names in enumerate(["abc", "cd"], start=1):
+        for name in names:
+            put_file(data, f"raw/jobs_{name}.csv", f"job_url\n{name}{modified}", modified)
+        sync_raw_files(store, folder)
+    assert opened == [list("abc"), list("cd")]
+    assert sorted(values(store.ledger.entries(), "job_url")) == ["a1", "b1", "c1", "c2", "d2"]
+
+
+def test_files_opened_by_the_executors_equal_those_of_a_scan(data, folder, monkeypatch):
+    texts = {"zero": "", "é +%20": "\ufeffjob_url\r\né", "long": "job_url\n" + "u\n" * 50}
+    for name, text in texts.items():
+        put_file(data, f"raw/jobs_{name}.csv", text, modified=1)
+    (data / "raw/jobs_bytes.csv").write_bytes(b"job_url\n\xff")
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", 50)
+    scanned = folder.read(RAW_FILES)
+    monkeypatch.setattr(csv_folder, "MAX_NAMED_FILES", 1)
+    assert bag(folder.read(RAW_FILES), *scanned.columns) == bag(scanned)
+
+
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_filter_view_and_seen_work_in_the_folder_itself(data, folder, monkeypatch, is_mounted):
     if not is_mounted:
