@@ -83,6 +83,19 @@ def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
     return links[:, links[0] != links[1]]
 
 
+def star_links(links: np.ndarray) -> np.ndarray:
+    """Connect the same nodes as the two rows of `links` do, by a link from each to its least."""
+    nodes, places = np.unique(links, return_inverse=True)
+    ends, roots = places.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])

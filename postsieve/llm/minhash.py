@@ -20,13 +20,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsieve.frames import estimated_bytes
 from postsieve.llm.blocks import BLOCK_BYTES, Columns, map_batches, map_column
 from postsieve.llm.documents import document_key, whole_text, without_documents
 from postsieve.llm.kernels import one_permutation
 from postsieve.llm.kernels.ragged import Ragged, cuts_by_size
 from postsieve.operators.components import connected_components
 from postsieve.operators.joins import narrow_to, spread_join
-from postsieve.scratch import materialize
+from postsieve.scratch import BYTES_PER_TASK, materialize
 
 # A node is first tried against the hubs with which it shares the most bands, and against this many
 # of them. What that leaves open goes to the exact search, so the number changes no result.
@@ -35,6 +36,8 @@ FIRST_HUBS = 3
 # has, which also bounds the texts in a slice.
 SLICE_SHINGLES = 100_000
 _TEXT_OVERHEAD = 200
+# A task folds about this many links at a time.
+FOLDED_LINKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -165,12 +168,30 @@ def _stars(members: DataFrame) -> DataFrame:
 
 def _joined_by(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Give one `label` to all the labels that a chain of links joins."""
-    merged = connected_components(links).toDF("label", "merged")
+    merged = connected_components(_folded(links)).toDF("label", "merged")
     joined = spread_join(labels, merged, ["label"], "left", spread_by=["node"])
     joined = joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
     return materialize(joined, "labels", like=labels)
 
 
+def _folded(links: DataFrame) -> DataFrame:
+    """Fold the chains among each task's stored links into stars, which need fewer global passes."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(np.stack([batch[end].to_numpy() for end in "ab"]))
+            n_held += len(batch)
+            if n_held >= FOLDED_LINKS:
+                yield dict(zip("ab", one_permutation.star_links(np.hstack(held))))
+                held, n_held = [], 0
+        if held:
+            yield dict(zip("ab", one_permutation.star_links(np.hstack(held))))
+
+    n_tasks = estimated_bytes(links) // BYTES_PER_TASK + 1
+    return map_batches(links.coalesce(n_tasks), fold, "a long, b long")
+
+
 def _in_divided_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `labels` for the nodes that share a bucket with a node of another label."""
     spans = members.join(labels, "node").groupBy("bucket")

@@ -89,6 +89,17 @@ def test_a_full_matrix_gives_one_link_per_node():
     assert links.shape == (2, 89) and set(links.ravel()) == set(range(90))
 
 
+@pytest.mark.parametrize("n_links", [0, 1, 150, 300, 2000])
+def test_stars_lead_every_linked_node_to_the_least_that_it_reaches(n_links):
+    links = np.random.default_rng(n_links).integers(-200, 200, (2, n_links))
+    least = {node: node for node in links.ravel().tolist()}
+    for a, b in links.T.tolist():
+        low, high = sorted([least[a], least[b]])
+        least = {node: low if own == high else own for node, own in least.items()}
+    expected = sorted([node, own] for node, own in least.items() if node != own)
+    assert one_permutation.star_links(links).T.tolist() == expected
+
+
 def test_awkward_groups_equal_those_of_all_pairs(spark):
     rows = awkward_corpus()
     assert groups_of(spark, rows) == by_brute_force(rows)
@@ -97,6 +108,8 @@ def test_awkward_groups_equal_those_of_all_pairs(spark):
 def test_small_slices_and_one_hub_change_nothing(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(minhash, "SLICE_SHINGLES", 3000)
     monkeypatch.setattr(minhash, "FIRST_HUBS", 1)
+    monkeypatch.setattr(minhash, "FOLDED_LINKS", 1)
+    monkeypatch.setattr(minhash, "BYTES_PER_TASK", 100)
     rows = awkward_corpus()
     assert groups_of(spark, rows) == by_brute_force(rows)
 
