@@ -17,6 +17,8 @@ MIN_USES = 5
 SAMPLE_STEP = 512
 
 _SLOT_BITS = 18
+# Pairs are looked up this many at a time, so that the steps between stay in the processor's cache.
+_CACHED_PAIRS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -76,23 +78,32 @@ def _replace_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pass: the shorter sequence, and the pairs for which its new symbols stand."""
     bits = 8 * sequence.itemsize
-    pairs = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << bits | sequence[1:]
-    distinct, counts = np.unique(pairs, return_counts=True)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    rising = frequent[np.lexsort((_slots(distinct[frequent]), counts[frequent]))]
-    chosen = distinct[rising[max(len(rising) - allowance, 0) :]]
+    pairs = np.left_shift(sequence[:-1], bits, dtype=f"u{2 * sequence.itemsize}")
+    pairs |= sequence[1:]
+    frequent, counts = _frequent(pairs)
+    rising = np.argsort(counts << _SLOT_BITS | _slots(frequent), kind="stable")
+    chosen = frequent[rising[max(len(rising) - allowance, 0) :]]
 
     numbers = _numbers_in(chosen, pairs)
     at = _winners(numbers)
     which = numbers[at].astype(np.int64) - 1
     worthwhile = np.bincount(which, minlength=len(chosen)) >= MIN_USES
-    at, which = at[worthwhile[which]], which[worthwhile[which]]
+    is_used = worthwhile.take(which)
+    at, which = at[is_used], which[is_used]
 
     sequence[at] = (next_symbol + np.cumsum(worthwhile) - 1)[which]
     made = chosen[worthwhile]
     return np.delete(sequence, at + 1), np.stack([made >> bits, made], 1).astype(sequence.dtype)
 
 
+def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur `MIN_USES` times or more, and how often. The rest are never counted."""
+    ordered, reach = np.sort(pairs), MIN_USES - 1
+    goes_on = np.pad(ordered[reach:] == ordered[:-reach], 1)
+    starts, stops = np.flatnonzero(goes_on[1:] != goes_on[:-1]).reshape(-1, 2).T
+    return ordered[starts], stops - starts + reach
+
+
 def _winners(numbers: np.ndarray) -> np.ndarray:
     """The places whose number beats both neighbours', and then those that do so among the rest."""
     priority = np.pad(numbers * 2, 1)
@@ -115,5 +126,9 @@ def _numbers_in(chosen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Each pair's place in `chosen`, from 1, or 0. Of two that share a slot, one waits a pass."""
     table = np.zeros(1 << _SLOT_BITS, np.uint16)
     table[_slots(chosen)] = np.arange(1, len(chosen) + 1)
-    numbers = table.take(_slots(pairs))
-    return numbers * (np.pad(chosen, (1, 0)).take(numbers) == pairs)
+    owners, numbers = np.pad(chosen, (1, 0)), np.empty(len(pairs), np.uint16)
+    for start in range(0, len(pairs), _CACHED_PAIRS):
+        some = pairs[start : start + _CACHED_PAIRS]
+        found = table.take(_slots(some), mode="wrap")
+        numbers[start : start + len(some)] = found * (owners.take(found, mode="wrap") == some)
+    return numbers

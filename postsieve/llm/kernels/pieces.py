@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ import xxhash
 
 from postsieve.llm.kernels.ragged import Ragged, ranges
 
-# The punctuation of ordinary prose, less the apostrophe, for which pre-tokenizers have own rules.
-PLAIN_MARKS = '!"(),-.:;?'
+# ASCII punctuation, less the apostrophe, for which pre-tokenizers have their own rules, and the
+# brackets in which special tokens are written.
+PLAIN_MARKS = "".join(mark for mark in punctuation if mark not in "'<>[]")
 # The lower-case Latin, Greek and Cyrillic letters.
 PLAIN_LETTERS = frozenset(c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll")
 

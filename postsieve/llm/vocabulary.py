@@ -3,8 +3,10 @@
 import base64
 import codecs
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import compress
 from pathlib import Path
 from string import ascii_letters, whitespace
 from typing import Self
@@ -13,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from postsieve.llm.kernels.pieces import (
     PLAIN_LETTERS,
@@ -22,7 +24,7 @@ from postsieve.llm.kernels.pieces import (
     split_chunks,
     split_pre_tokens,
 )
-from postsieve.llm.kernels.ragged import Ragged
+from postsieve.llm.kernels.ragged import Ragged, offsets_of
 from postsieve.llm.worker_state import kept_between_tasks
 
 MAX_FILE_BYTES = 64 << 20
@@ -36,6 +38,11 @@ _BYTE_ALPHABET = "".join(
     chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(0x100)
 )
 
+# The same with the space left as it is, to part the words that go to the library in one call.
+_SPACED_ALPHABET = _BYTE_ALPHABET.replace(_BYTE_ALPHABET[ord(" ")], " ")
+_WORDS_PER_CALL = 32
+_TEXTS_PER_CALL = 256
+
 _PROBE_CHUNKS = ("It's", " one", " of", " the", "  12", " 345,", "\n\nor", " so.", "\n (é)", " ")
 
 
@@ -88,16 +95,7 @@ def library_encoder(vocabulary: Vocabulary) -> Memo:
         ).encode_ordinary
         return Memo(lambda pieces: Ragged.from_lists([encode(piece) for piece in pieces]))
 
-    # Spark gives a task one core, so the library is not to start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = vocabulary.tokenizer()
-
-    def encode_all(pieces: list[str]) -> Ragged:
-        batches = (pieces[start : start + 1024] for start in range(0, len(pieces), 1024))
-        encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in batches)
-        return Ragged.from_lists([encoding.ids for batch in encoded for encoding in batch])
-
-    return Memo(encode_all)
+    return Memo(partial(_encode_each, vocabulary.tokenizer()))
 
 
 @kept_between_tasks(maxsize=1)
@@ -106,7 +104,7 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[Ragged], Ragged]:
 
     Three quarters of the library's time go into normalising and cutting text. For a tokenizer that
     ignores case and white space, plain words are therefore cut by array operations and handed
-    straight to its model, once each however they are capitalised or punctuated.
+    straight to its model, many to a call, and once each however they are capitalised or punctuated.
     """
     if vocabulary.name.endswith(".json") and (memo := _pre_token_encoder(vocabulary.tokenizer())):
         return lambda texts: memo.apply(split_pre_tokens(texts))
@@ -128,19 +126,40 @@ def byte_fallbacks(vocabulary: Vocabulary) -> np.ndarray:
     return np.array(["�" in texts.get(token, "") for token in range(max(texts) + 1)])
 
 
+def _in_batches(pieces: list[str], size: int) -> Iterator[list[str]]:
+    return (pieces[start : start + size] for start in range(0, len(pieces), size))
+
+
+def _encode_each(tokenizer: Tokenizer, pieces: list[str]) -> Ragged:
+    # Spark gives a task one core, so the library is not to start threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    encoded = map(encode, _in_batches(pieces, _TEXTS_PER_CALL))
+    return Ragged.from_lists([encoding.ids for batch in encoded for encoding in batch])
+
+
 def _pre_token_encoder(tokenizer: Tokenizer) -> Memo | None:
     """An encoder for `split_pre_tokens`, unless a trial shows that the tokenizer cuts otherwise."""
+    bare, suffix = Tokenizer(tokenizer.model), getattr(tokenizer.model, "end_of_word_suffix", "")
+    bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+    tokens = bare.get_vocab()
+    token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+    token_bytes[list(tokens.values())] = [len(token.removesuffix(suffix or "")) for token in tokens]
+
+    def merge_all(words: list[str]) -> Ragged:
+        """Merge many words to a call, and tell where each ends by the bytes of its tokens."""
+        lines = (" ".join(some).encode() for some in _in_batches(words, _WORDS_PER_CALL))
+        spelled = [codecs.charmap_decode(line, "strict", _SPACED_ALPHABET)[0] for line in lines]
+        ids = _encode_each(bare, spelled).values
+        word_ends = offsets_of(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
+        ends = np.searchsorted(offsets_of(token_bytes[ids])[:-1], word_ends)
+        return Ragged(ids[: ends[-1]], ends)
 
     def encode_all(pieces: list[str]) -> Ragged:
-        merge, ids, ends = tokenizer.model.tokenize, [], [0]
-        for piece in pieces:
-            if PLAIN_LETTERS.issuperset(piece):
-                spelled, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTE_ALPHABET)
-                ids += [token.id for token in merge(spelled)]
-            else:
-                ids += tokenizer.encode(piece, add_special_tokens=False).ids
-            ends.append(len(ids))
-        return Ragged(np.array(ids, np.int32), np.array(ends))
+        is_plain = np.fromiter(map(PLAIN_LETTERS.issuperset, pieces), np.bool_, len(pieces))
+        plain, others = (list(compress(pieces, which.tolist())) for which in (is_plain, ~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return merge_all(plain).followed_by(_encode_each(tokenizer, others)).take(places)
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     parts = [*added, *PLAIN_LETTERS, *PLAIN_MARKS, PLAIN_MARKS, *whitespace, 3 * ascii_letters]

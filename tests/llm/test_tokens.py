@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import accumulate
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer, models
 from postsieve.llm import byte_bpe, queries, token_counts, token_shards
 from postsieve.llm.kernels.array_merging import MergeTable
 from postsieve.llm.kernels.grammar import compress
-from postsieve.llm.kernels.pieces import Memo, split_chunks
+from postsieve.llm.kernels.pieces import PLAIN_LETTERS, Memo, split_chunks
 from postsieve.llm.kernels.ragged import Ragged
 from postsieve.llm.kernels.transducer import Transducer
 from postsieve.llm.kernels.utf8 import Utf8Stream
@@ -204,7 +205,8 @@ def test_texts_cut_by_arrays_encode_as_the_library_encodes_them_whole(name):
     rng, vocabulary = random.Random(5), Vocabulary.read(name)
     parts = [*"aZsTJ'.,-(\"<|1 \n\x0b\x1c\xa0\u030c\u0338İ", "ll", "RE", "<|endoftext|>"]
     texts = [text or "" for text in ODD_TEXTS]
-    texts += ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
+    for choices in (parts, [*parts, *punctuation], [*sorted(PLAIN_LETTERS), *" " * 100]):
+        texts += ["".join(rng.choices(choices, k=rng.randrange(12))) for _ in range(5000)]
     encoded = text_encoder(vocabulary)(Ragged.from_arrow(pa.array(texts)))
     whole = Tokenizer.from_buffer(vocabulary.content).encode_batch(texts, add_special_tokens=False)
     assert [row.tolist() for row in encoded.rows()] == [encoding.ids for encoding in whole]
