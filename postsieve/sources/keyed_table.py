@@ -1,72 +1,159 @@
-"""A Parquet table with one row per key, changed by upserts."""
+"""A Parquet table with one row per key, changed by upserts.
+
+The rows lie in layers, of which a later one hides the same keys in all earlier ones: a snapshot,
+then ever smaller levels of merged changes, then the loose changes. A level is rewritten only when
+the changes after it reach its own order of size, and so is the snapshot. Small upserts therefore
+never rewrite a large table, and a read opens logarithmically many layers.
+"""
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postsieve import filesystem
 from postsieve.operators.joins import join_on
 from postsieve.operators.ranking import first_per_group
+from postsieve.operators.unions import stack
 from postsieve.sources.batch_table import BatchTable
 
+# Each level holds up to this many times the rows of the next. The snapshot is written anew once it
+# has no more than this many times the rows of all the changes.
+FAN_OUT = 4
+
+
+class Layer(NamedTuple):
+    """The rows that one of a keyed table's folders holds under a version."""
+
+    table: BatchTable
+    version: int
+    n_rows: int
+
+
+class Layers(NamedTuple):
+    """A state of the table: its `snapshot` if any, `levels` by number, and the `loose` changes."""
+
+    snapshot: Layer | None
+    levels: dict[int, Layer]
+    loose: list[Layer]
+
+    @property
+    def changes(self) -> list[Layer]:
+        return [*self.levels.values(), *self.loose]
+
+
+def level_for(level_sizes: dict[int, int], n_loose_rows: int) -> int:
+    """The lowest level with room for the loose rows, its own rows and those of all lower levels."""
+    level, n_rows = 0, n_loose_rows
+    while (n_rows := n_rows + level_sizes.get(level, 0)) > FAN_OUT**level:
+        level += 1
+    return level
+
 
 class KeyedTable:
     """A snapshot and the rows upserted since, in numbered versions that must not decrease.
 
-    An upsert writes only its own rows. Once `max_changes` of them have piled up, the next one
-    also writes a fresh snapshot, which keeps reads cheap. Writing a version again replaces it.
+    An upsert writes only its own rows. Once `max_changes` of them have piled up, the next one also
+    merges them, which keeps reads cheap. Writing the latest version again replaces it. A merge
+    counts only once it is complete, so an upsert can stop at any point.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 30):
+        self.spark = spark
+        self.path = path
         self.key = key
         self.max_changes = max_changes
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", "version", is_disposable=True)
-        self._changes = BatchTable(spark, f"{path}/changes", "version", is_disposable=True)
+        self._snapshots = self._table("snapshots")
+        self._changes = self._table("changes")
 
     def latest_version(self) -> int | None:
         """The version written last; None before the first upsert."""
         return max(self._snapshots.ids() + self._changes.ids(), default=None)
 
+    def layers(self, before: float = math.inf) -> Layers:
+        """Where the rows `before` a version are. It takes a few listings and no job."""
+
+        def between(table: BatchTable, since: float) -> list[Layer]:
+            sizes = table.sizes().items()
+            return [Layer(table, version, n) for version, n in sizes if since < version < before]
+
+        if not (snapshots := between(self._snapshots, -math.inf)):
+            return Layers(None, {}, [])
+        levels, since = {}, snapshots[-1].version
+        for level, table in self._levels().items():
+            for latest in between(table, since)[-1:]:
+                levels[level], since = latest, latest.version
+        return Layers(snapshots[-1], levels, between(self._changes, since))
+
     def read(self, schema: StructType | str | None = None, before: float = math.inf) -> DataFrame:
         """The current rows, or those `before` a version. An unwritten table needs its `schema`."""
-        snapshot, changes = self._versions(before)
+        layers = self.layers(before)
+        snapshot = [layers.snapshot.version] if layers.snapshot else []
         rows = self._snapshots.read(snapshot, schema).drop("version")
-        if not changes:
-            return rows
-        changed = self._changes.read(changes, schema)
-        if len(changes) > 1:
-            changed = first_per_group(changed, self.key, [F.desc("version")])
-        return self._overlay(rows, changed.drop("version"))
+        return self._overlay(rows, self._newest(layers.changes, schema)) if layers.changes else rows
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert rows with distinct keys, or put them in the place of those stored."""
-        snapshot, changes = self._versions(before=version)
-        if not snapshot:
+        earlier = self.layers(before=version)
+        if not earlier.snapshot:
             self.replace(rows, version)
             return
         self._changes.write(rows, version)
-        if len(changes) >= self.max_changes:
+        if len(earlier.loose) < self.max_changes:
+            return
+        if FAN_OUT * sum(layer.n_rows for layer in earlier.changes) >= earlier.snapshot.n_rows:
             changed = self._changes.read([version], rows.schema).drop("version")
             self.replace(self._overlay(self.read(before=version), changed), version)
+        elif earlier.loose:
+            self._merge(earlier)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make these rows the whole table.
 
-        A repeat of this version needs the snapshot before it. What this process wrote earlier goes.
+        A repeat of this version needs the state before it. What this process wrote earlier goes.
         """
         self._snapshots.write(rows, version)
-        for needed in self._versions(before=version)[0]:
-            for table in (self._snapshots, self._changes):
-                table.discard([older for older in table.ids() if older < needed])
+        self._retire_before(self.layers(before=version))
 
-    def _versions(self, before: float) -> tuple[list[int], list[int]]:
-        """The last snapshot before a version, if any, and the changes between the two."""
-        snapshot = [version for version in self._snapshots.ids() if version < before][-1:]
-        since = snapshot[0] if snapshot else math.inf
-        return snapshot, [version for version in self._changes.ids() if since < version < before]
+    def _merge(self, layers: Layers) -> None:
+        """Merge the loose changes, none of which can be written again, into a level."""
+        # What this merge supersedes stays until the next, which lets running readers finish.
+        self._retire_before(layers)
+        sizes = {level: layer.n_rows for level, layer in layers.levels.items()}
+        target = level_for(sizes, sum(layer.n_rows for layer in layers.loose))
+        outgrown = [layer for level, layer in layers.levels.items() if level <= target]
+        merged = self._newest([*outgrown, *layers.loose])
+        self._table(f"levels/{target}").write(merged, layers.loose[-1].version)
+
+    def _retire_before(self, layers: Layers) -> None:
+        """Remove what this process wrote and neither this state nor any later one reads."""
+        if not layers.snapshot:
+            return
+        needed = [layers.snapshot, *layers.changes]
+        for table in (self._snapshots, self._changes, *self._levels().values()):
+            kept = {layer.version for layer in needed if layer.table == table}
+            table.discard([n for n in table.ids() if n <= needed[-1].version and n not in kept])
+
+    def _newest(self, layers: list[Layer], schema: StructType | str | None = None) -> DataFrame:
+        """Each key's row from the latest of some layers that has it."""
+        tables = dict.fromkeys(layer.table for layer in layers)
+        versions = {table: [n for own, n, _ in layers if own == table] for table in tables}
+        rows = stack(*(table.read(versions[table], schema) for table in tables))
+        if len(layers) > 1:
+            rows = first_per_group(rows, self.key, [F.desc("version")])
+        return rows.drop("version")
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         kept = join_on(old, new.select(*self.key), self.key, "left_anti", null_safe=True)
         return kept.unionByName(new, allowMissingColumns=True)
+
+    def _levels(self) -> dict[int, BatchTable]:
+        """The folder of every level that was ever written, from the highest."""
+        numbers = map(int, filesystem.child_names(self.spark, f"{self.path}/levels"))
+        return {level: self._table(f"levels/{level}") for level in sorted(numbers, reverse=True)}
+
+    def _table(self, name: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/{name}", "version", is_disposable=True)
