@@ -95,6 +95,22 @@ class Cells:
             yield self.rows.take(slice(start, min(start + _WORKING_ROWS, stop)))
 
 
+def findable(rows: Rows, distances: np.ndarray, depth: int) -> np.ndarray:
+    """The places of the rows that some search to a `depth` could return.
+
+    Rows with one label and vector always tie, and ties go to the least ids. So only the first
+    `depth` of them can be found, and one more by a query that is itself among those. Sorting by
+    their `distances` from the codewords brings equal vectors together, which are then compared.
+    """
+    order = np.lexsort((rows.ids, rows.labels, *distances))
+    keys = np.vstack([distances.view(np.int64), rows.labels])[:, order]
+    alike = np.flatnonzero((keys[:, 1:] == keys[:, :-1]).all(axis=0))
+    copies = alike[(rows.vectors[order[alike]] == rows.vectors[order[alike + 1]]).all(axis=1)] + 1
+    firsts = np.arange(len(order))
+    firsts[copies] = 0
+    return order[np.arange(len(order)) - np.maximum.accumulate(firsts) <= depth]
+
+
 def multi_sequence(bounds: np.ndarray) -> Iterator[tuple[float, int]]:
     """Every cell's bound and number, from the highest bound, given those of the two halves.
 

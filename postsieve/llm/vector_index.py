@@ -3,6 +3,7 @@
 The index is a table with every row's cell. A search deals the rows into stripes by their ids and
 the queries into blocks, so that no label, cell or repeated vector can crowd a task. Each task holds
 one block and streams one stripe past it, and only each query's best rows are shuffled afterwards.
+A task folds the copies of a vector to the few that can win a tie, so the others are never scored.
 """
 
 import math
@@ -17,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.blocks import Columns, map_batches, map_column
-from postsieve.llm.kernels.multi_index import NO_LIMIT, Cells, Codebooks, Rows, WindowSearch
+from postsieve.llm.kernels.multi_index import (
+    NO_LIMIT,
+    Cells,
+    Codebooks,
+    Rows,
+    WindowSearch,
+    findable,
+)
 from postsieve.llm.kernels.ragged import Ragged, ranges
 from postsieve.llm.training import bounded_sample
 from postsieve.operators.ranking import first_per_group, top_per_group
@@ -86,13 +94,17 @@ class VectorIndex:
                 highs = _padded(team["highs"], n_windows, -NO_LIMIT)
                 yield WindowSearch(packing.rows(team), lows, highs, depth, same_label)
 
+        def cells_of(batch: pa.RecordBatch) -> Cells:
+            codes, distances = _pairs(batch["codes"]), _pairs(batch["distances"])
+            kept = findable(rows := packing.rows(batch), distances, depth)
+            return Cells(books, rows.take(kept), codes[:, kept], distances[:, kept])
+
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             searches = []
             for batch in _gathered(batches, HELD_NUMBERS // packing.width):
                 searches += teams(batch.filter(pc.is_valid(batch["lows"])))
                 if len(rows := batch.filter(pc.is_null(batch["lows"]))):
-                    halves = (_pairs(rows[name]) for name in ("codes", "distances"))
-                    cells = Cells(books, packing.rows(rows), *halves)
+                    cells = cells_of(rows)
                     for search in searches:
                         search.scan(cells)
             for search in searches:

@@ -15,6 +15,7 @@ from postsieve.llm.kernels.multi_index import (
     Codebooks,
     Rows,
     WindowSearch,
+    findable,
     multi_sequence,
 )
 from postsieve.session import configured
@@ -70,6 +71,32 @@ def test_a_search_of_clustered_rows_stops_early_and_misses_nothing():
     assert search.n_scored < 0.25 * scores.size
 
 
+@pytest.mark.parametrize("same_label", [True, False])
+def test_folding_the_copies_of_a_vector_saves_work_and_changes_no_result(same_label):
+    vectors = np.floor(256 * clustered(6000, 8, 0.3))
+    vectors[::3] = 300
+    rows = Rows(np.arange(len(vectors)), np.arange(len(vectors)) % 2, vectors)
+    books, limits = Codebooks.fit(vectors[:500], 8), np.full((90, 1), NO_LIMIT)
+    codes, distances = books.encode(vectors)
+    kept = findable(rows, distances, depth=5)
+    assert len(kept) == 4000 + 2 * 6
+
+    def search_of(places: np.ndarray | slice) -> WindowSearch:
+        search = WindowSearch(rows.take(slice(90)), 1 - limits, limits, 5, same_label)
+        search.scan(Cells(books, rows.take(places), codes[:, places], distances[:, places]))
+        return search
+
+    folded, whole = search_of(kept), search_of(slice(None))
+    assert folded.ids.tolist() == whole.ids.tolist()
+    # The 30 queries that are copies themselves cannot skip the cell of the copies.
+    assert whole.n_scored - folded.n_scored >= 30 * (len(vectors) - len(kept))
+
+
+def test_different_vectors_at_equal_distances_are_not_folded():
+    rows = Rows(np.arange(9), np.zeros(9, np.int64), np.eye(9))
+    assert len(findable(rows, np.ones((2, 9)), depth=1)) == 9
+
+
 @pytest.mark.parametrize("spread", [0.05, 0.5])
 def test_triples_equal_those_of_scoring_every_row(spark, spread):
     rows = [(n, n % 7, row) for n, row in enumerate(clustered(900, 15, spread).tolist(), -200)]
