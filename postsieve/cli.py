@@ -12,7 +12,6 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from postsieve import filesystem
 from postsieve.columns import SEARCH_COLUMNS, VIEW_COLUMNS
 from postsieve.errors import BusyError, InputError, MissingInputError, UnusableFileError
 from postsieve.functions.dates import DAILY_HOURS, LOOK_BACKS, WEEKLY_HOURS
@@ -26,10 +25,11 @@ from postsieve.queries.catalogue import all_queries
 from postsieve.reports.views import preview_top, view_columns
 from postsieve.session import build_session
 from postsieve.sources.boards import BoardClient
-from postsieve.sources.csv_folder import LEDGER_FILE, DataFolder, read_files, read_folder
+from postsieve.sources.csv_folder import DataFolder, read_files, read_folder
 from postsieve.sources.csv_records import scan_batch
 from postsieve.sources.daily_feed import DailyFeed
 from postsieve.sources.ledger_export import scan_ledger, write_ledger
+from postsieve.sources.ledger_file import LedgerFile
 from postsieve.sources.store import Store
 from postsieve.streaming.cycles import watch_folder
 from postsieve.streaming.deliveries import Schedule
@@ -304,9 +304,7 @@ def _print_collection(store: Store, run_id: int) -> None:
 def _history(spark: SparkSession, data: str | None) -> History:
     if data is None:
         return History()
-    path = f"{data}/{LEDGER_FILE}"
-    ledger = scan_ledger(spark, path, strict=False) if filesystem.exists(spark, path) else None
-    return History(DataFolder(spark, data), ledger)
+    return History(DataFolder(spark, data), LedgerFile(spark, data, strict=False))
 
 
 def _stored_report(store: Store, run_id: int | None) -> tuple[int, DataFrame]:

@@ -3,6 +3,7 @@
 Nothing here can remove a file or folder other than one that this process has made.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -48,6 +49,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def edition_of(spark: SparkSession, path: str) -> str:
+    """A digest of a file's place, size and modification time, which an edit of it changes."""
+    filesystem, location = _locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    facts = f"{status.getLen()} {status.getModificationTime()} {status.getPath().toString()}"
+    return hashlib.sha256(facts.encode()).hexdigest()
+
+
 def list_files(spark: SparkSession, glob: str) -> DataFrame:
     """The `location`, `size` and modification `millis` of the files at or under a glob.
 

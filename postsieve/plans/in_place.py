@@ -1,7 +1,8 @@
 """The `filter`, `view` and `seen` jobs on a data folder itself, with nothing left to publish.
 
 The folder's `seen_jobs.csv` is the ledger, so a URL that is taken out of it by hand is new again.
-If a store is named too, the URLs of both count as seen, and both get the new ones.
+If a store is named too, the URLs of both count as seen, and both get the new ones. The file is then
+read only if someone else has changed it, and written only if it lacks something.
 """
 
 import logging
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from postsieve import filesystem
 from postsieve.columns import VIEW_COLUMNS
 from postsieve.errors import MissingLedgerError
-from postsieve.frames import no_rows
 from postsieve.functions.dates import STAMP_FORMAT
 from postsieve.operators.cleaning import newest_first
 from postsieve.operators.unions import url_membership
@@ -34,7 +34,8 @@ from postsieve.sources.csv_folder import (
 )
 from postsieve.sources.csv_records import latest_batch, rejected, scan_batch
 from postsieve.sources.lease import Lease
-from postsieve.sources.ledger_export import scan_ledger, write_ledger_file
+from postsieve.sources.ledger_export import write_ledger_file
+from postsieve.sources.ledger_file import LedgerFile
 from postsieve.sources.manifest import Manifest
 from postsieve.sources.named_csv import write_named_files
 from postsieve.sources.store import Store
@@ -62,13 +63,15 @@ def filter_folder(
         InputError: there is no ledger, or it or a single file to filter is missing or unusable.
             Nothing has been written.
     """
-    spark = folder.spark
-    if not _has_ledger_file(folder) and not (store and store.ledger.exists()):
+    spark, seen = folder.spark, LedgerFile(folder.spark, folder.root)
+    if not seen.exists() and not (store and store.ledger.exists()):
         raise MissingLedgerError(f"{folder.root} has no {LEDGER_FILE}; run `seen` first")
     store = store or Store(spark, scratch_folder(spark, "store"))
     with Lease(spark, folder.root).held(), store.lease.held():
         batch = _single_file(folder, paths) if paths is not None and len(paths) < 2 else None
-        store.ledger.absorb(_ledger_file(folder))
+        with seen.absorbing(store.ledger) as urls:
+            if urls is not None:
+                store.ledger.absorb(urls)
         if batch is None:
             report = filter_files(store, read_folder(spark, folder.root), paths, run_id)
         else:
@@ -76,7 +79,7 @@ def filter_folder(
         rows, names = report.rows.withColumn("run_id", F.lit(0)), {0: _report_name(folder, at)}
         output = f"{folder.root}/output"
         write_named_files(rows, "run_id", names, output, newest_first(rows), as_latest=True)
-        write_ledger_file(store.ledger.entries(), folder.root)
+        seen.write_from(store.ledger)
     return report
 
 
@@ -98,13 +101,13 @@ def rebuild_folder(folder: DataFolder, store: Store | None = None) -> Rebuild:
     Raises:
         UnusableFileError: the ledger is damaged. It is left as it is, since URLs would be lost.
     """
+    seen = LedgerFile(folder.spark, folder.root)
     with Lease(folder.spark, folder.root).held():
-        old = _ledger_file(folder)
         if store:
-            rebuild = rebuild_ledger(store, History(folder, old))
-            write_ledger_file(store.ledger.entries(), folder.root)
+            rebuild = rebuild_ledger(store, History(folder, seen))
+            seen.write_from(store.ledger)
             return rebuild
-        manifest = Manifest(folder.spark, f"{folder.root}/{MANIFEST_FOLDER}")
+        old, manifest = seen.urls(), Manifest(folder.spark, f"{folder.root}/{MANIFEST_FOLDER}")
         manifest.commit(manifest.scan(folder))
         urls = materialize(url_membership(in_raw=manifest.urls(), in_ledger=old), "urls")
         write_ledger_file(urls, folder.root)
@@ -114,16 +117,6 @@ def rebuild_folder(folder: DataFolder, store: Store | None = None) -> Rebuild:
         return Rebuild(rejected(files), breakdown_rows(files, source_totals(urls)))
 
 
-def _has_ledger_file(folder: DataFolder) -> bool:
-    return filesystem.exists(folder.spark, f"{folder.root}/{LEDGER_FILE}")
-
-
-def _ledger_file(folder: DataFolder) -> DataFrame:
-    if _has_ledger_file(folder):
-        return scan_ledger(folder.spark, f"{folder.root}/{LEDGER_FILE}")
-    return no_rows(folder.spark, "job_url string")
-
-
 def _single_file(folder: DataFolder, paths: Sequence[str]) -> DataFrame:
     if paths:
         return scan_batch(read_files(folder.spark, paths, folder.root), paths[0])

@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve import filesystem
 from postsieve.errors import MissingInputError
 from postsieve.operators.cleaning import newest_first
 from postsieve.operators.novelty import ledger_merge
 from postsieve.sources.batch_table import BatchTable
-from postsieve.sources.csv_folder import LEDGER_FILE
 from postsieve.sources.lease import Lease
-from postsieve.sources.ledger_export import scan_ledger, write_ledger_file
+from postsieve.sources.ledger_export import write_ledger_file
+from postsieve.sources.ledger_file import LedgerFile
 from postsieve.sources.named_csv import write_named_files
 from postsieve.sources.store import Store
 
@@ -33,18 +31,16 @@ def publish_runs(store: Store, folder: str, run_ids: Sequence[int] | None = None
     if unknown := sorted(set(run_ids or ()) - {run.run_id for run in runs}):
         raise MissingInputError(f"{store.root} has no labels for run {unknown[0]}")
 
+    seen = LedgerFile(store.spark, folder)
     with Lease(store.spark, folder).held():
-        seen = _all_seen(store, f"{folder}/{LEDGER_FILE}")
+        others = None if seen.is_within(store.ledger) else seen.urls()
         _publish(store.batches, {run.run_id: run.batch_label for run in runs}, f"{folder}/raw")
         _publish(store.reports, {run.run_id: run.report_label for run in runs}, f"{folder}/output")
-        write_ledger_file(seen, folder)
-
-
-def _all_seen(store: Store, ledger_file: str) -> DataFrame:
-    seen = store.ledger.entries().select("job_url")
-    if filesystem.exists(store.spark, ledger_file):
-        seen = ledger_merge(seen, scan_ledger(store.spark, ledger_file))
-    return seen
+        if others is None:
+            seen.write_from(store.ledger)
+        else:
+            own = store.ledger.entries().select("job_url")
+            write_ledger_file(ledger_merge(own, others), folder)
 
 
 def _publish(table: BatchTable, labels: dict[int, str], folder: str) -> None:

@@ -6,6 +6,7 @@ with the files that are new or changed, and not with all history.
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postsieve.frames import small_table
 from postsieve.operators.cleaning import union_results
-from postsieve.operators.novelty import distinct_keys, first_sightings
+from postsieve.operators.novelty import first_sightings
 from postsieve.operators.unions import add_up
 from postsieve.reports.files import breakdown_rows
 from postsieve.scratch import materialize
@@ -21,6 +22,7 @@ from postsieve.session import meanwhile
 from postsieve.sources.batch_table import Stored
 from postsieve.sources.csv_folder import Archive, DataFolder
 from postsieve.sources.csv_records import indexed_urls, rejected
+from postsieve.sources.ledger_file import LedgerFile
 from postsieve.sources.manifest import Scan
 from postsieve.sources.store import Store, as_only_writer
 
@@ -35,11 +37,12 @@ class History:
 
     Attributes:
         files: a data folder, or a table of its files. The raw files count.
-        ledger: an older ledger, as a table with `job_url`.
+        ledger: an older ledger, as a file that is read only when it has changed, or as a table
+            with `job_url`.
     """
 
     files: DataFolder | DataFrame | None = None
-    ledger: DataFrame | None = None
+    ledger: LedgerFile | DataFrame | None = None
 
 
 NO_HISTORY = History()
@@ -108,11 +111,14 @@ def absorb_history(store: Store, history: History = NO_HISTORY) -> None:
     that have a stored report but were never recorded. A stored batch that was never reported is
     left alone, so its postings are not lost.
     """
-    older = _older_state(store, history.ledger)
-    if history.files is not None:
-        sync_raw_files(store, history.files, older)
-    elif older is not None:
-        store.ledger.absorb(older)
+    given = history.ledger
+    pending = given.absorbing(store.ledger) if isinstance(given, LedgerFile) else nullcontext(given)
+    with pending as urls:
+        older = _older_state(store, urls)
+        if history.files is not None:
+            sync_raw_files(store, history.files, older)
+        elif older is not None:
+            store.ledger.absorb(older)
 
 
 @as_only_writer
@@ -128,7 +134,7 @@ def rebuild_ledger(store: Store, history: History = NO_HISTORY) -> Rebuild:
     if sync and sync.scan.number == 1:
         n_raw = sync.added.n_rows + sync.added.n_left_out.total()
     else:
-        n_raw = distinct_keys(ledger.manifest.urls()).count()
+        n_raw = ledger.manifest.count_urls()
 
     files, sizes = ledger.manifest.files(), (n_raw, n_before, ledger.size())
     totals = small_table(store.spark, "raw long, ledger long, total long", [sizes])

@@ -1,12 +1,16 @@
 """What is known of each raw file of a folder, so that only new and changed ones are read again."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsieve import filesystem
+from postsieve.operators.joins import narrow_to
+from postsieve.operators.novelty import distinct_keys
 from postsieve.operators.unions import stack
-from postsieve.scratch import materialize_with
+from postsieve.scratch import materialize, materialize_with
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.csv_folder import RAW_FILES, Archive, DataFolder
 from postsieve.sources.csv_records import file_facts, indexed_urls, url_index
@@ -35,6 +39,14 @@ class Scan:
     has_changes: bool
 
 
+class _Tally(NamedTuple):
+    """The files and their distinct URLs as of a scan. It is the name of an empty file."""
+
+    scan: int
+    n_files: int
+    n_urls: int
+
+
 class Manifest:
     """The path, size, time, status and URLs of every raw file when it was last read.
 
@@ -42,6 +54,7 @@ class Manifest:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._tallies = spark, f"{path}/tallies"
         self._files = KeyedTable(spark, f"{path}/files", ["path"])
         self._index = BatchTable(spark, f"{path}/urls", "scan")
 
@@ -51,8 +64,27 @@ class Manifest:
 
     def urls(self) -> DataFrame:
         """The `path` and `job_url` of all that those files hold, without reading any of them."""
-        index = self._index.read(schema=_INDEX_SCHEMA)
-        return indexed_urls(index.join(self.files(), ["path", "scan"], "left_semi"))
+        return self._urls_of(self._index.ids())
+
+    def count_urls(self) -> int:
+        """How many distinct URLs those files hold. The count is kept, and carried forward.
+
+        If nothing has changed since the last count, nothing is read. If files were only added, the
+        older URLs are narrowed to theirs before any shuffle. Otherwise all are counted again.
+        """
+        scan = self._files.latest_version() or 0
+        names = filesystem.child_names(self._spark, self._tallies)
+        last = max((_Tally(*map(int, name.split("_"))) for name in names), default=_Tally(0, 0, 0))
+        if last.scan == scan:
+            return last.n_urls
+        was_counted = F.col("scan") <= last.scan
+        n_files, n_counted = self.files().agg(F.count("*"), F.count_if(was_counted)).first()
+        if 0 < n_counted == last.n_files:
+            n_urls = last.n_urls + self._n_urls_added_after(last.scan)
+        else:
+            n_urls = distinct_keys(self.urls()).count()
+        filesystem.create_mark(self._spark, f"{self._tallies}/{scan}_{n_files}_{n_urls}")
+        return n_urls
 
     def scan(self, folder: DataFolder | Archive) -> Scan:
         """Compare a folder's listing with the manifest, and read the new and changed raw files."""
@@ -80,6 +112,18 @@ class Manifest:
         if scan.has_changes:
             self._files.upsert(scan.files.where("change != 'unchanged'"), scan.number)
 
+    def _urls_of(self, scans: list[int]) -> DataFrame:
+        index = self._index.read(scans, _INDEX_SCHEMA)
+        return indexed_urls(index.join(self.files(), ["path", "scan"], "left_semi"))
+
+    def _n_urls_added_after(self, scan: int) -> int:
+        scans = self._index.ids()
+        later = materialize(distinct_keys(self._urls_of([n for n in scans if n > scan])), "urls")
+        index = self._index.read([n for n in scans if n <= scan], _INDEX_SCHEMA)
+        earlier = index.select("path", "scan", F.explode("urls").alias("job_url"))
+        known = narrow_to(earlier, later, ["job_url"]).join(self.files(), ["path", "scan"], "semi")
+        return later.join(distinct_keys(known), "job_url", "left_anti").count()
+
     def _read(self, files: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
         index = self._index.write(url_index(files, RAW_FILES), number).rows
         return index, file_facts(index).withColumn("scan", F.lit(number).cast("long"))
