@@ -69,9 +69,12 @@ def spread_join(
     `lookup` rows are repeated once per slice. `spread_by` names columns that tell the rows of one
     key apart. They decide a row's slice, so a task that is run again sends it to the same place.
     A caller who has counted the rows already passes the keys and their `count` as `counts`.
+
+    `rows` are never broadcast. Left to itself, Spark may choose either side of an inner join for
+    that, and it takes exploded rows to be as few as those that they were exploded from.
     """
     if fits_broadcast(lookup):
-        return join_on(rows, lookup, on, how, null_safe=null_safe)
+        return join_on(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
 
     key_hash = _hash_of(on, like=rows)
     n_slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
@@ -94,6 +97,8 @@ def spread_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if how == "inner":
+        dealt = dealt.hint("merge")
     joined = join_on(dealt, repeated, ["_key_hash", "_salt", *on], how, null_safe=null_safe)
     return joined.drop("_key_hash", "_salt")
 
