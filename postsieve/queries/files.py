@@ -131,11 +131,10 @@ def publish_data_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     emit_new(store, store_results(store, results, runs))
     publish_runs(store, folder)
 
-    cut = materialize(csv_records.cut_records(read_folder(spark, folder)), "records")
+    cut = csv_records.cut_records(read_folder(spark, folder))
     typed = (F.col(name).try_cast(POSTING_TYPES.get(name, "string")) for name in BATCH_COLUMNS)
     number = (F.col("record_no") + 1).cast("long").alias("record_no")
-    records = csv_records.parse_fields(cut).select("path", number, *typed)
-    return stack(records, cut.where(F.col("record_no").isNull()).select("path"))
+    return csv_records.parse_fields(cut, keep_empty_files=True).select("path", number, *typed)
 
 
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,18 @@
 Whether a line starts a record depends on whether the lines before it leave a quote open. So each
 stretch of lines is traced both ways, as if entered outside a quote (0) and inside one (1). One row
 per stretch then settles which way is true and how many records came before.
+
+The text is stored once, by the tasks that read it. Only the records that reach from one stretch
+into another are shuffled.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,6 +23,8 @@ from postsieve.functions import csv_text
 from postsieve.operators.joins import spread_join
 from postsieve.operators.unions import stack
 from postsieve.scratch import materialize
+from postsieve.session import configured
+from postsieve.shipping import ship_package
 from postsieve.sources.csv_folder import scanned_location
 
 LINES_PER_STRETCH = 1000
@@ -20,23 +32,27 @@ RECORDS_PER_ROW = 500
 
 _STRETCH = ["location", "offset", "stretch"]
 _WAYS = (0, 1)
+_TRACED_SCHEMA = (
+    "location string, size long, offset long, stretch long, n_bytes long, lines array<string>, "
+    "alone array<int>, n_begun array<int>, starts array<array<int>>"
+)
 
 
 def inspect_large_files(files: DataFrame) -> DataFrame | None:
     """What `csv_records.inspect_files` gives, for the files with a `location`; None if none has."""
     if "location" not in files.columns:
         return None
-    large = files.where(F.col("location").isNotNull()).drop("content")
+    spark, large = files.sparkSession, files.where(F.col("location").isNotNull()).drop("content")
     if not (locations := {location for (location,) in large.select("location").collect()}):
         return None
-    scan = files.sparkSession.read.text(sorted(map(literally, locations)), lineSep="\n")
-    records, cut_off = _records(_lines(scan))
-
-    fields, number = csv_text.split_fields(F.col("record")), F.col("record_no")
-    header = F.transform(fields, csv_text.field_value).alias("header")
-    headers = records.where(number < 0).select("location", header)
-    widths = records.groupBy("location").agg(F.max(F.size(fields)).alias("width"))
-    for facts in (cut_off, headers, widths):
+    scan = spark.read.text(sorted(map(literally, locations)), lineSep="\n")
+    with configured(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        traced = materialize(_traced(scan), "lines")
+    stretches = materialize(_stretches(traced), "stretches")
+    rows = _rows_of_records(traced, stretches.where(~F.col("is_cut_off")))
+
+    cut_off = stretches.select("location", "is_cut_off").distinct()
+    for facts in (cut_off, _shapes(rows)):
         large = large.join(facts, "location", "left")
     status = (
         F.when(F.col("is_cut_off") | (F.col("width") > F.size("header")), "malformed")
@@ -46,90 +62,151 @@ def inspect_large_files(files: DataFrame) -> DataFrame | None:
     )
     large = materialize(large.withColumn("status", status), "files")
 
-    first_record = (number - number % RECORDS_PER_ROW).alias("first_record")
-    texts = F.sort_array(F.collect_list(F.struct(number, "record")))["record"].alias("records")
-    rows = records.where(number >= 0).groupBy("location", first_record).agg(texts)
-    usable = large.where(F.col("status") == "ok")
+    is_usable, rows = F.col("status") == "ok", rows.where(F.col("first_record") >= 0)
+    usable = large.where(is_usable)
     rows = spread_join(rows, usable, ["location"], "inner", spread_by=["first_record"])
-    filled = usable.join(records.where(number == 0), "location", "left_semi")
-    no_records = F.when(F.col("status") == "ok", F.array()).cast("array<string>")
-    rest = large.join(filled, "path", "left_anti")
+    no_records = F.when(is_usable, F.array()).cast("array<string>")
+    rest = large.where(~(is_usable & F.col("is_filled")))
     return stack(rows, rest.withColumns({"first_record": F.lit(0), "records": no_records}))
 
 
-def _lines(scan: DataFrame) -> DataFrame:
-    """The `text` of every line of a text scan, with its line break and without a byte-order mark.
+def _traced(scan: DataFrame) -> DataFrame:
+    """The `lines` of a text scan in stretches, without line breaks or a byte-order mark.
 
-    `offset` and then `line` give the order within a `location`.
+    `offset` and then `stretch` give the order within a `location`. For each way, a stretch has the
+    `starts` of its lines outside a quote, from 1, its `n_begun` records, and how it ends `alone`.
     """
-    scanned = scan.select(
+    text = F.make_valid_utf8("value")
+    line = F.concat(text, F.lit("\n"))
+    lines = scan.select(
         scanned_location().alias("location"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    lines, place = materialize(scanned, "lines"), F.struct("offset", "line")
-    # Only a file's size, with or without three bytes of mark, shows if its last line has a break.
-    lacks_break = (F.max("size") - F.sum(F.octet_length("value") + 1)).isin(-1, 2)
-    ends = lines.groupBy("location").agg(F.when(lacks_break, F.max(place)).alias("unbroken"))
-    ends = materialize(ends, "files")
-    lines = spread_join(lines, ends, ["location"], "inner", spread_by=["line"])
-    ending = F.when(place == F.col("unbroken"), "").otherwise("\n")
-    text = F.concat(F.make_valid_utf8("value"), ending)
-    return lines.select("location", "offset", "line", text.alias("text"))
-
-
-def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The text of each `record`, numbered from the header's -1, and if a file `is_cut_off`."""
-    traced = materialize(_traced(lines), "lines")
-    stretches = materialize(_stretches(traced), "stretches")
-    sound = stretches.where(~F.col("is_cut_off"))
-    way, key = F.col("way"), ["location", "record_no"]
-    placed = spread_join(traced, sound, _STRETCH, "inner", spread_by=["line"])
-    placed = placed.withColumn("record_no", F.col("n_earlier") + F.col("n_begun")[way] - 2)
-
-    is_piece = F.col("open_before")[way] + F.col("open")[way] > 0
-    whole = placed.where(~is_piece & ~_is_blank()).select(*key, "text")
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "line", "text")))["text"]
-    joined = placed.where(is_piece).groupBy(*key).agg(F.array_join(pieces, "").alias("text"))
-    record = F.regexp_replace("text", r"\r?\n\z", "").alias("record")
-    records = materialize(stack(whole, joined).select(*key, record), "records")
-    return records, stretches.select("location", "is_cut_off").distinct()
-
-
-def _traced(lines: DataFrame) -> DataFrame:
-    """For each way: if a quote is `open_before` and `open` after a line, and `n_begun` records."""
-    window, text = Window.partitionBy(*_STRETCH).orderBy("line"), F.col("text")
-    alone = (csv_text.leaves_quote_open(own) for own in (text, F.concat(F.lit('"'), text)))
-    before = F.coalesce(F.lag("open").over(window), F.lit(list(_WAYS)))
-    begins = ((F.col("open_before")[way] == 0) & ~_is_blank() for way in _WAYS)
-    return (
-        lines.withColumn("stretch", F.expr(f"line DIV {LINES_PER_STRETCH}"))
-        .withColumn("alone", F.array(*alone).cast("array<int>"))
-        .withColumn("open", F.array(*(_open_after(window, way) for way in _WAYS)))
-        .withColumn("open_before", before)
-        .withColumn("n_begun", F.array(*(F.count_if(flag).over(window) for flag in begins)))
-        .drop("alone")
+        F.monotonically_increasing_id().alias("stretch"),
+        (F.octet_length("value") + 1).cast("long").alias("n_bytes"),
+        text.alias("text"),
+        csv_text.leaves_quote_open(line).cast("int").alias("outside"),
+        csv_text.leaves_quote_open(F.concat(F.lit('"'), line)).cast("int").alias("inside"),
+        (~_is_blank(line)).cast("int").alias("filled"),
     )
+    ship_package(scan.sparkSession)
+    return lines.mapInArrow(partial(_pack, n_lines=LINES_PER_STRETCH), _TRACED_SCHEMA)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], n_lines: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = (pc.not_equal(own[1:], own[:-1]) for own in (batch["location"], batch["offset"]))
+        cuts = np.flatnonzero(pc.or_(*changes).to_numpy(zero_copy_only=False)) + 1
+        firsts = np.union1d(cuts, np.arange(0, len(batch), n_lines))
+        edges = [*firsts.tolist(), len(batch)]
+        flags = np.array([batch[name].to_numpy() for name in ("outside", "inside", "filled")])
+        alone, n_begun, starts = zip(*(_trace(*flags[:, a:b]) for a, b in pairwise(edges)))
+        numbers = pa.list_(pa.int32())
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(firsts) for name in batch.schema.names[:4]},
+                "n_bytes": np.add.reduceat(batch["n_bytes"].to_numpy(), firsts),
+                "lines": pa.ListArray.from_arrays(edges, batch["text"]),
+                "alone": pa.array(alone, numbers),
+                "n_begun": pa.array(n_begun, numbers),
+                "starts": pa.array(starts, pa.list_(numbers)),
+            }
+        )
+
+
+def _trace(outside: np.ndarray, inside: np.ndarray, filled: np.ndarray) -> tuple[list, list, list]:
+    """`alone`, `n_begun` and `starts` of one stretch, by the rule of `_open_after`."""
+    n_flips = np.cumsum(outside > inside)
+    settling = np.maximum.accumulate((outside == inside) * np.arange(1, len(filled) + 1))
+    alone, n_begun, starts = [], [], []
+    for way in _WAYS:
+        is_open = (np.append(way, outside - n_flips)[settling] + n_flips) % 2
+        unquoted = np.flatnonzero(np.append(way, is_open[:-1]) == 0)
+        alone.append(int(is_open[-1]))
+        n_begun.append(int(filled[unquoted].sum()))
+        starts.append((unquoted + 1).tolist())
+    return alone, n_begun, starts
 
 
 def _stretches(traced: DataFrame) -> DataFrame:
     """Each stretch's true `way`, its `n_earlier` records, and whether its file `is_cut_off`."""
     window = Window.partitionBy("location").orderBy("offset", "stretch")
     whole_file = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_own = F.col("n_begun")[F.col("way")]
+    # Only a file's size, with or without three bytes of mark, shows if its last line has a break.
+    lacks_break = (F.col("size") - F.sum("n_bytes").over(whole_file)).isin(-1, 2)
     return (
-        traced.groupBy(*_STRETCH)
-        .agg(F.max_by("open", "line").alias("alone"), F.max_by("n_begun", "line").alias("n_begun"))
+        traced.drop("lines", "starts")
         .withColumn("open", _open_after(window, 0))
         .withColumn("way", F.lag("open", 1, 0).over(window))
-        .withColumn("n_earlier", F.sum(n_own).over(window) - n_own)
+        .withColumn("n_own", F.col("n_begun")[F.col("way")])
+        .withColumn("n_earlier", F.sum("n_own").over(window) - F.col("n_own"))
         .withColumn("is_cut_off", F.last("open").over(whole_file) == 1)
-        .select(*_STRETCH, "way", "n_earlier", "is_cut_off")
+        .withColumn("is_unbroken", lacks_break & F.lead("stretch").over(window).isNull())
+        .select(*_STRETCH, "way", "open", "n_own", "n_earlier", "is_cut_off", "is_unbroken")
+    )
+
+
+def _rows_of_records(traced: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The text of consecutive `records` from `first_record` on. The header, -1, has its own row."""
+    lines = traced.select(*_STRETCH, "lines", "starts")
+    placed = spread_join(lines, stretches, _STRETCH, "inner", spread_by=["stretch"])
+    edges = F.array_append(F.col("starts")[F.col("way")], F.size("lines") + 1)
+    placed = placed.withColumns({"edges": edges, "first": F.col("n_earlier") - 1})
+    return stack(_within_stretches(placed), _across_stretches(placed))
+
+
+def _within_stretches(placed: DataFrame) -> DataFrame:
+    starts = F.slice("edges", 1, F.greatest(F.size("edges") - 1 - F.col("open"), F.lit(0)))
+    texts = F.transform(starts, lambda start, n: _text(start, F.get("edges", n + 1)))
+    records = F.transform(F.filter(texts, lambda text: ~_is_blank(text)), _without_break)
+
+    first, beyond = F.col("first"), F.col("first") + F.size("records")
+    marks = F.sequence(first - F.pmod(first, RECORDS_PER_ROW), beyond - 1, F.lit(RECORDS_PER_ROW))
+    start, end = F.greatest(first, "mark"), F.col("mark") + RECORDS_PER_ROW
+    some = F.slice("records", (start - first + 1).cast("int"), (end - start).cast("int"))
+    return (
+        placed.select("location", "first", records.alias("records"))
+        .withColumn("mark", F.explode(F.when(beyond > first, marks)))
+        .select("location", start.alias("first_record"), some.alias("records"))
     )
 
 
+def _across_stretches(placed: DataFrame) -> DataFrame:
+    """A stretch may go on with an earlier record, and may leave its own last record open."""
+
+    def piece(number: Column, start: Column, beyond: Column) -> Column:
+        return F.struct(number.alias("first_record"), _text(start, beyond).alias("text"))
+
+    earlier, edge = F.col("first") - 1, partial(F.element_at, "edges")
+    head = F.when(F.col("way") == 1, piece(earlier, F.lit(1), edge(1)))
+    leaves_own_open = (F.col("open") == 1) & (F.col("n_own") > 0)
+    tail = F.when(leaves_own_open, piece(earlier + F.col("n_own"), edge(-2), edge(-1)))
+    pieces = placed.select(*_STRETCH, F.inline(F.array_compact(F.array(head, tail))))
+    texts = F.sort_array(F.collect_list(F.struct("offset", "stretch", "text")))["text"]
+    record = _without_break(F.array_join(texts, ""))
+    return pieces.groupBy("location", "first_record").agg(F.array(record).alias("records"))
+
+
+def _shapes(rows: DataFrame) -> DataFrame:
+    """Each file's `header`, the `width` of its widest record, and whether it `is_filled`."""
+    is_header = F.col("first_record") < 0
+    names = F.transform(csv_text.split_fields(F.col("records")[0]), csv_text.field_value)
+    widths = F.transform("records", lambda record: F.size(csv_text.split_fields(record)))
+    facts = {
+        "header": F.when(is_header, names),
+        "width": F.array_max(widths),
+        "is_filled": ~is_header,
+    }
+    return rows.withColumns(facts).groupBy("location").agg(*(F.max(n).alias(n) for n in facts))
+
+
+def _text(start: Column, beyond: Column) -> Column:
+    """One or more of a stretch's lines as they stand in the file."""
+    lines = F.transform(F.sequence(start, beyond - 1), lambda n: F.element_at("lines", n))
+    ending = F.when(F.col("is_unbroken") & (beyond > F.size("lines")), "").otherwise("\n")
+    return F.concat(F.array_join(lines, "\n"), ending)
+
+
 def _open_after(window: WindowSpec, way: int) -> Column:
     """1 if a quote is open after the rows so far, from how each would end `alone` either way.
 
@@ -141,5 +218,9 @@ def _open_after(window: WindowSpec, way: int) -> Column:
     return F.pmod(F.coalesce(settled, F.lit(way)) + n_flips, 2).cast("int")
 
 
-def _is_blank() -> Column:
-    return F.col("text").isin("", "\n", "\r\n")
+def _without_break(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r?\n\z", "")
+
+
+def _is_blank(text: Column) -> Column:
+    return text.isin("", "\n", "\r\n")

@@ -68,14 +68,19 @@ def stage_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged.where(F.col("record_no").isNotNull()), statuses
 
 
-def parse_fields(records: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+def parse_fields(
+    records: DataFrame, null_tokens: Sequence[str] = (), *, keep_empty_files: bool = False
+) -> DataFrame:
     """The batch columns of cut records as text, and a map of their file's `extra_columns`.
 
-    Only empty fields are null, unless `null_tokens` such as `N/A` are given.
+    Only empty fields are null, unless `null_tokens` such as `N/A` are given. With
+    `keep_empty_files`, a file without records gives one row with a null `record_no` and no values.
     """
     known = [_value(F.col("positions")[n]).alias(name) for n, name in enumerate(BATCH_COLUMNS)]
     extra = F.transform_values("extra_positions", lambda _name, position: _value(position))
-    return _with_values(records.where(F.col("record_no").isNotNull()), null_tokens).select(
+    if not keep_empty_files:
+        records = records.where(F.col("record_no").isNotNull())
+    return _with_values(records, null_tokens).select(
         "path", "modified_at", "record_no", *known, extra.alias("extra_columns")
     )
 
