@@ -45,6 +45,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session like this one but for some settings, for work that outlasts a block."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
     """Run an independent job beside a block. The block's end waits for it and raises its error."""

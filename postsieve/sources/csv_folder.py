@@ -22,6 +22,7 @@ from postsieve.frames import no_rows, small_table
 from postsieve.operators.joins import narrow_to
 from postsieve.operators.unions import stack
 from postsieve.scratch import materialize_with
+from postsieve.session import configured, session_with
 from postsieve.sources.listing import fetch_files, list_files
 
 # Where a data folder keeps its batches, its reports and its ledger.
@@ -154,9 +155,11 @@ def watch_raw_files(spark: SparkSession, root: str) -> DataFrame:
     Each must appear whole, by a rename. A delivery has all that have arrived, because Spark would
     cut between files of equal time in no particular order.
     """
-    name = RAW_FILES.rpartition("/")[2]
-    reader = spark.readStream.options(pathGlobFilter=name, **WATCH_OPTIONS)
-    arriving = reader.load(f"{literally(root)}/{RAW_FILES}", "binaryFile", _BINARY_SCHEMA)
+    folder, _, name = RAW_FILES.rpartition("/")
+    settings = {**_listing_tasks(spark), "spark.sql.files.openCostInBytes": "4k"}
+    reader = session_with(spark, settings).readStream.options(pathGlobFilter=name, **WATCH_OPTIONS)
+    # Spark lists each match of a glob on its own. This one matches just the folder, once it exists.
+    arriving = reader.load(f"{literally(root)}/{{{folder}}}", "binaryFile", _BINARY_SCHEMA)
     return _described(_located(arriving), root).where(matches(RAW_FILES))
 
 
@@ -165,6 +168,12 @@ def scanned_location() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
+def _listing_tasks(spark: SparkSession) -> dict[str, str]:
+    """By default Spark starts a task for each named file, up to 10,000, only to learn its size."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 def _content_size() -> Column:
     return F.octet_length("content").cast("long")
 
@@ -190,7 +199,8 @@ def _with_content(spark: SparkSession, root: str, places: Sequence[str]) -> Data
     if not places:
         return no_rows(spark, _REAL_FILES_SCHEMA)
     globs = list(map(literally, places))
-    files = _located(spark.read.load(globs, "binaryFile", recursiveFileLookup=True))
+    with configured(spark, _listing_tasks(spark)):
+        files = _located(spark.read.load(globs, "binaryFile", recursiveFileLookup=True))
     limit, content = _whole_file_limit(spark), _content_text().alias("content")
     return stack(
         _described(files.where(F.col("size") <= limit), root, content),

@@ -27,9 +27,11 @@ def stream_unseen(files: DataFrame, store: Store, schedule: Schedule) -> Streami
 
 def watch_folder(root: str, store: Store, schedule: Schedule) -> StreamingQuery:
     """`stream_unseen` for the raw files that arrive in a real folder, zero-byte ones included."""
-    folder, filter_delivery = DataFolder(store.spark, root), _file_filter(store, schedule)
+    filter_delivery = _file_filter(store, schedule)
 
     def handle(delivery: Delivery) -> None:
+        # The stream's own session gives each task many small files.
+        folder = DataFolder(delivery.rows.sparkSession, root)
         empty = folder.listing(RAW_FILES).where("size = 0")
         listed = materialize(delivery.rows.unionByName(empty), "arrivals")
         filter_delivery(Delivery(folder.read(RAW_FILES, listed), delivery.number))
