@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.novelty import distinct_keys
-from postsieve.scratch import scratch_folder, scratch_scope
+from postsieve.operators.novelty import distinct_keys, first_sightings
+from postsieve.scratch import materialize_with, scratch_folder, scratch_scope
 from postsieve.sources.batch_table import BatchTable
 from postsieve.sources.store import Store, as_only_writer
 
@@ -15,15 +15,18 @@ def remember_feed(store: Store, feed: DataFrame) -> None:
 
     Each day is a run, whose id is its number of days since 1970, and a part of the ledger, which
     compacts itself on the way. The feed is read once. A day that comes again adds only what is new.
+
+    The ledger is searched once for all days, since a URL that it lacks is new only on its first.
     """
     day = F.unix_date(F.col("listed_at").cast("date")).cast("long")
     urls = distinct_keys(feed.withColumn("run_id", day), ["run_id", "job_url"])
     with scratch_scope():
+        urls, found = materialize_with(urls, "urls", days=F.collect_set("run_id"))
+        new = first_sightings(store.ledger.unseen(urls)).hint("rebalance", "run_id")
         deliveries = BatchTable(store.spark, scratch_folder(store.spark, "deliveries"))
-        for run_id in deliveries.write_all(urls.hint("rebalance", "run_id")).ids:
+        for run_id in deliveries.write_all(new, list(found["days"])).ids:
             with scratch_scope():
-                new = store.ledger.unseen(deliveries.read([run_id], urls.schema))
-                store.ledger.record(new, [run_id])
+                store.ledger.record(deliveries.read([run_id], urls.schema), [run_id])
 
 
 def first_days(store: Store) -> DataFrame:
