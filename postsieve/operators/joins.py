@@ -16,8 +16,9 @@ MAX_SLICES = 20_000
 # Bounds the broadcast of hot keys at two numbers each. A key that is not among the hottest this
 # many holds under 0.01% of the rows and is joined unsliced.
 MAX_HOT_KEYS = 10_000
-# Bounds the broadcast of a small batch's keys, as 8-byte hashes.
-MAX_NARROWING_KEYS = 1_000_000
+# Bounds the broadcast of a small batch's key hashes at 6 MB. The driver collects them and builds a
+# hash table of about 50 bytes a key, over thirty times what a key takes in a Bloom filter.
+MAX_NARROWING_KEYS = 100_000
 # Bounds the broadcast of a larger batch's Bloom filter at 36 MB. At this many keys in a block of 72
 # bytes, under 1% of the other keys pass.
 MAX_FILTERED_KEYS = 24_000_000
@@ -61,6 +62,7 @@ def spread_join(
     spread_by: Sequence[str],
     null_safe: bool = False,
     counts: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of `rows` are salted.
 
@@ -71,9 +73,10 @@ def spread_join(
     A caller who has counted the rows already passes the keys and their `count` as `counts`.
 
     `rows` are never broadcast. Left to itself, Spark may choose either side of an inner join for
-    that, and it takes exploded rows to be as few as those that they were exploded from.
+    that, and it takes exploded rows to be as few as those that they were exploded from. For the
+    same reason, a caller whose `lookup` is exploded turns `may_broadcast` off.
     """
-    if fits_broadcast(lookup):
+    if may_broadcast and fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), on, how, null_safe=null_safe)
 
     key_hash = _hash_of(on, like=rows)
@@ -97,7 +100,7 @@ def spread_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    if how == "inner":
+    if how == "inner" or not may_broadcast:
         dealt = dealt.hint("merge")
     joined = join_on(dealt, repeated, ["_key_hash", "_salt", *on], how, null_safe=null_safe)
     return joined.drop("_key_hash", "_salt")

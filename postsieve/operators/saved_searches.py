@@ -26,6 +26,7 @@ from postsieve.operators.search import (
 )
 from postsieve.operators.settings import contains_join
 from postsieve.scratch import materialize
+from postsieve.session import small_tasks
 
 _SEARCH = ("spec_id", "title_pos", "location_pos")
 _LIST = ("hours_old", "site", "location_key", "term")
@@ -47,7 +48,10 @@ def collect_saved(feed: DataFrame, specs: DataFrame, times: Sequence[datetime])
     requests = requests.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("cap")))))
     pages = lists.withColumn("page", _page(F.col("hit_rank")))
     within_cap = F.col("hit_rank") <= F.col("cap")
-    per_site = spread_join(requests, pages, [*_LIST, "page"], "inner", spread_by=_SEARCH)
+    # A posting is in a list for each of its terms, times and look-backs, but Spark counts it once.
+    per_site = spread_join(
+        requests, pages, [*_LIST, "page"], "inner", spread_by=_SEARCH, may_broadcast=False
+    )
     per_site = per_site.where(within_cap).drop("hit_rank")
     hits = cap_per_search(per_site, largest_cap, [*_SEARCH, "as_of"]).where(within_cap)
 
@@ -56,7 +60,8 @@ def collect_saved(feed: DataFrame, specs: DataFrame, times: Sequence[datetime])
     ).select("spec_id", "as_of", "posting_id", *SEARCH_COLUMNS)
     details = posting_details(_in_reach(feed, times))
     if not fits_broadcast(details):
-        batches = materialize(batches, "hits")  # Salting reads them twice.
+        with small_tasks(feed.sparkSession):
+            batches = materialize(batches, "hits")  # Salting reads them twice.
     return spread_join(batches, details, ["posting_id"], "inner", spread_by=["spec_id"])
 
 

@@ -10,6 +10,7 @@ from postsieve.frames import no_rows
 from postsieve.functions.dates import moment
 from postsieve.operators.saved_searches import collect_saved
 from postsieve.plans.cycle import Report, emit_new
+from postsieve.session import small_tasks
 from postsieve.sources.store import Store, as_only_writer
 
 USER_KEY_SCHEMA = "spec_id long, job_url string"
@@ -36,4 +37,5 @@ def run_saved_searches(
     run_id = (F.col("as_of") - moment(_EPOCH)).cast("long")
     batches = collect_saved(feed, specs, times).withColumn("run_id", run_id)
     run_ids = sorted({(time - _EPOCH) // timedelta(seconds=1) for time in times})
-    return emit_new(store, store.write_raw_batch(batches, run_ids))
+    with small_tasks(store.spark):  # Many users get the same postings.
+        return emit_new(store, store.write_raw_batch(batches, run_ids))

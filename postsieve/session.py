@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -45,6 +45,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep tasks small in a block whose rows multiply after a shuffle, or repeat the same text.
+
+    Spark merges shuffle partitions by their compressed size. A task of the usual size would sort a
+    gigabyte of such rows, and each time that it spills costs heap that Spark does not account for.
+    """
+    return configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"})
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A further session like this one but for some settings, for work that outlasts a block."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsieve.operators.joins import spread_join
+from postsieve.operators.joins import narrow_to, spread_join
 from postsieve.session import configured
 
 
@@ -28,3 +28,20 @@ def test_exploded_rows_are_not_broadcast_whether_or_not_the_lookup_is(spark, thr
         joined = spread_join(rows, lookup, ["key"], "inner", spread_by=["id"])
         assert len(joined.collect()) == 5000
     assert rows_broadcast(joined) <= 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_an_exploded_lookup_can_be_kept_from_being_broadcast(spark, how):
+    rows = spark.range(3).toDF("key")
+    lookup = spark.range(5).withColumn("key", F.expr("explode(sequence(0L, 999L))"))
+    joined = spread_join(rows, lookup, ["key"], how, spread_by=["key"], may_broadcast=False)
+    assert sorted(joined.collect()) == [(key, n) for key in range(3) for n in range(5)]
+    assert rows_broadcast(joined) == 0
+
+
+def test_many_exploded_keys_narrow_a_table_without_each_being_broadcast(spark, as_if_large):
+    wanted = spark.range(200).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS key")
+    narrowed = narrow_to(spark.range(0, 400_000, 100).toDF("key"), wanted, ["key"])
+    kept = {key for (key,) in narrowed.collect()}
+    assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2050
+    assert rows_broadcast(narrowed) < 5000

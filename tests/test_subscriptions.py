@@ -1,6 +1,8 @@
 """The cycles of many users are joined on the executors. All postings here are made up."""
 
+import random
 from datetime import timedelta
+from itertools import product
 
 from postsieve.columns import FEED_SCHEMA
 from postsieve.operators.saved_searches import collect_saved
@@ -23,3 +25,29 @@ def test_the_hits_of_several_days_are_not_broadcast_and_are_reported_once(spark,
         assert rows_broadcast(batches) <= 1000
         report = run_saved_searches(open_user_store(spark, str(tmp_path)), feed, specs, times)
     assert (report.n_seen, report.n_new) == (1500, 1500)
+
+
+def test_the_ranked_lists_of_a_small_feed_are_not_broadcast_for_many_days(spark):
+    feed = table(spark, FEED_SCHEMA, [posting(n, f"u{n}") for n in range(50)])
+    lists = ("array('c', 'co', 'cook') AS titles", "array('port') AS locations")
+    numbers = ("id AS spec_id", "50 AS results_per_search", "168 AS hours_old")
+    specs = spark.range(2).selectExpr(*numbers, *lists, "array('indeed') AS sites")
+    times = [NOON + timedelta(days=days) for days in range(5)]
+    batches = collect_saved(feed, specs, times)
+    found = [(r.spec_id, r.as_of, r.posting_id, r.search_title) for r in batches.collect()]
+    assert sorted(found) == list(product(range(2), times, range(50), ["c"]))
+    assert rows_broadcast(batches) <= 50
+
+
+def test_the_postings_that_many_users_share_are_sorted_by_small_tasks(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [posting(n, f"u{n}", description=rng.randbytes(20_000).hex()) for n in range(50)]
+    lists = ("array('cook') AS titles", "array('port') AS locations", "array('indeed') AS sites")
+    numbers = ("id AS spec_id", "50 AS results_per_search", "168 AS hours_old")
+    feed, specs = table(spark, FEED_SCHEMA, rows), spark.range(10).selectExpr(*numbers, *lists)
+    store = open_user_store(spark, str(tmp_path))
+    # Tasks are then sized by bytes alone, as they are once there is enough data for every core.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        report = run_saved_searches(store, feed, specs, [NOON])
+    assert report.n_new == 500
+    assert len(store.batches.read().inputFiles()) >= 4
