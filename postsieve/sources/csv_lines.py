@@ -32,6 +32,11 @@ RECORDS_PER_ROW = 500
 
 _STRETCH = ["location", "offset", "stretch"]
 _WAYS = (0, 1)
+_TRACING_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # By default Python is handed 10,000 lines at a time, and holds several copies of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 _TRACED_SCHEMA = (
     "location string, size long, offset long, stretch long, n_bytes long, lines array<string>, "
     "alone array<int>, n_begun array<int>, starts array<array<int>>"
@@ -46,7 +51,7 @@ def inspect_large_files(files: DataFrame) -> DataFrame | None:
     if not (locations := {location for (location,) in large.select("location").collect()}):
         return None
     scan = spark.read.text(sorted(map(literally, locations)), lineSep="\n")
-    with configured(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with configured(spark, _TRACING_SETTINGS):
         traced = materialize(_traced(scan), "lines")
     stretches = materialize(_stretches(traced), "stretches")
     rows = _rows_of_records(traced, stretches.where(~F.col("is_cut_off")))

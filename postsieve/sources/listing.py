@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from postsieve.shipping import ship_package
 LISTING_SCHEMA = "location string, size long, millis long"
 
 _NAMES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 8 << 20
+_BYTES_PER_BATCH = 1 << 20
 _BYTES_PER_TASK = 128 << 20
 
 
@@ -47,7 +47,7 @@ def fetch_files(listed: DataFrame, mounted: str, n_bytes: int) -> DataFrame:
         for batch in batches:
             start = 0
             for contents in _contents(mounted, batch["path"].to_pylist()):
-                yield batch.slice(start, len(contents)).append_column("content", pa.array(contents))
+                yield batch.slice(start, len(contents)).append_column("content", _binary(contents))
                 start += len(contents)
 
     spark = listed.sparkSession
@@ -58,11 +58,15 @@ def fetch_files(listed: DataFrame, mounted: str, n_bytes: int) -> DataFrame:
 
 
 def _contents(folder: str, paths: list[str]) -> Iterator[list[bytes]]:
-    """The bytes of the files in their order, a few megabytes at a time."""
+    """The bytes of the files in their order, a megabyte at a time. A larger file comes alone."""
     held, n_held = [], 0
     for path in paths:
-        held.append(Path(folder, path).read_bytes())
-        n_held += len(held[-1])
+        content = Path(folder, path).read_bytes()
+        if held and n_held + len(content) > _BYTES_PER_BATCH:
+            yield held
+            held, n_held = [], 0
+        held.append(content)
+        n_held += len(content)
         if n_held >= _BYTES_PER_BATCH:
             yield held
             held, n_held = [], 0
@@ -70,6 +74,16 @@ def _contents(folder: str, paths: list[str]) -> Iterator[list[bytes]]:
         yield held
 
 
+def _binary(contents: list[bytes]) -> pa.Array:
+    """An array over the joined bytes, so a file that comes alone is not copied.
+
+    `pa.array` would grow its buffer by doubling, in a pool that the worker keeps after the task.
+    """
+    offsets = pa.array(accumulate(map(len, contents), initial=0), pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(b"".join(contents))]
+    return pa.Array.from_buffers(pa.binary(), len(contents), buffers)
+
+
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for names in map(_walk, batch["folder"].to_pylist()):
